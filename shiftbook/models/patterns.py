@@ -26,11 +26,13 @@ def work_patterns(shifts: DataFrame, clusters: int = 6, seed: int = 0) -> DataFr
         )
         .where(F.col("shift_count") >= SHIFTS_FOR_A_PATTERN)
     ).withColumn("features", array_to_vector("shares"))
-    if profiles.isEmpty():
-        members = profiles.withColumn("cluster", F.lit(0))
-    else:
-        kmeans = KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster")
-        members = kmeans.fit(profiles).transform(profiles)
+    clusters = min(clusters, profiles.select("shares").distinct().count())
+    if clusters < 2:
+        return profiles.select(
+            "employee_id", "shift_count", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance")
+        )
+    kmeans = KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster")
+    members = kmeans.fit(profiles).transform(profiles)
 
     # The model's own centres lag one step behind its last assignment, so the means are taken anew.
     places = range(len(traits))

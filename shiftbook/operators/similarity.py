@@ -117,7 +117,7 @@ def _links_with_crowds(pairs: DataFrame, crowded: DataFrame, least: int) -> Link
             (F.sum("members") - 1).alias("partners"), F.min("b").alias("b")
         )
     )
-    in_crowds = profiles.join(reach, "kind")
+    in_crowds = profiles.join(reach.where(F.col("partners") > 0), "kind")
     kind_edges = neighbours.join(kinds.select("kind", "member"), "kind")
     return Links(
         _add_up(_ends(member_edges).unionByName(in_crowds.select("member", "partners"))),

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from shiftbook.functions.clock import date_literal
 from shiftbook.functions.values import or_zero
-from shiftbook.steps import side_by_side
 from shiftbook.plans.warehouse import Warehouse
 from shiftbook.sources.scratch import materialize
 from shiftbook.sources.tables import Table
+from shiftbook.steps import side_by_side
 
 
 def archive_departed(live: Warehouse, archive: Warehouse, roster: DataFrame, cutoff: date) -> None:
@@ -21,7 +21,7 @@ def archive_departed(live: Warehouse, archive: Warehouse, roster: DataFrame, cut
     employee. Wherever a run stops, no row is lost, no live shift lacks its employee, and running
     again finishes the move.
     """
-    employees, worktimes = live.employees.read(), live.worktimes.read()
+    employees, worktimes = live.clean()
     recent = worktimes.where(
         (F.col("month_start") >= date_literal(cutoff.replace(day=1)))
         & (F.col("start_date") >= date_literal(cutoff))

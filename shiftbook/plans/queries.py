@@ -18,13 +18,13 @@ from shiftbook.functions.clock import timestamp_literal
 from shiftbook.operators.frames import labelled, union_all
 from shiftbook.operators.merge import compare
 from shiftbook.plans import archive, export, load, staging, updates
-from shiftbook.steps import side_by_side
 from shiftbook.plans.trial import restore_inbox, restore_inboxes, trial_warehouse
 from shiftbook.reports.totals import monthly_totals, restate
 from shiftbook.shifts import worked_shifts
 from shiftbook.sources.dataset import read_staging, read_stored, read_table
 from shiftbook.sources.delimited import restore_files
 from shiftbook.sources.scratch import materialize, scratch_folder, scratch_table
+from shiftbook.steps import side_by_side
 from shiftbook.validation.rules import valid_employees, valid_worktimes
 
 
@@ -94,7 +94,7 @@ def reset_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.reset()
     stages["reset"] = warehouse.summary()
     warehouse.adopt(**staged)
-    load.cleanse_staged(warehouse)
+    load.cleanse(warehouse, *warehouse.staged())
     stages["reloaded"] = warehouse.summary()
     return labelled("stage", stages).select("stage", "table_name", "row_count", "max_id")
 

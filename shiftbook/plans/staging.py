@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from shiftbook.deliveries.admission import LOADED, admitted_rows, file_verdicts, require_all_loaded
 from shiftbook.deliveries.feeds import Feed
 from shiftbook.functions.values import or_zero
+from shiftbook.operators.ordered import number_rows
 from shiftbook.plans.warehouse import Warehouse
-from shiftbook.schemas import FILE_LEDGER
+from shiftbook.schemas import FILE_LEDGER, LINES
 from shiftbook.sources.delimited import number_lines, read_lines, watch_inbox
 from shiftbook.streaming.job import StreamJob
 
@@ -73,3 +74,33 @@ class IncrementalImport(StreamJob):
             )
             .withColumn("rows_after", self.result().agg(F.count("*")).scalar())
         )
+
+
+class DeliveryRecord(StreamJob):
+    """Keep every line of a growing inbox, loadable or not, in the table ``<feed>_lines``.
+
+    Files are numbered on in the order of arrival. A file arrived when it was last modified, read
+    as a wall-clock time in the session's zone.
+    """
+
+    def __init__(self, spark: SparkSession, target: str, feed: Feed, inbox: str):
+        super().__init__(spark, target)
+        self.inbox = inbox
+        self.checkpoint += f"_{feed.name}_lines"
+        self.lines = self.table(f"{feed.name}_lines", f"{LINES.toDDL()}, file_name string")
+
+    def process(self, batch: DataFrame, tag: str) -> None:
+        lines = number_lines(batch, self.inbox).withColumnRenamed("file_id", "file_name")
+        arrival = F.max("modified_at").cast("timestamp_ntz").alias("received_at")
+        (last_id,) = self.lines.read().agg(or_zero(F.max("file_id"))).first()
+        files = lines.groupBy("file_name").agg(arrival)
+        numbered = number_rows(files, ["received_at", "file_name"], "file_id", last_id + 1)
+        self.lines.append(lines.join(numbered, "file_name").select(*LINES.names, "file_name"), tag)
+
+    def result(self) -> DataFrame:
+        """The recorded lines."""
+        return self.lines.read()
+
+    def run(self) -> None:
+        """Record whatever is new."""
+        self.drain(watch_inbox(self.spark, self.inbox))

@@ -9,9 +9,9 @@ from pyspark.sql.types import DateType, StructType
 from shiftbook import schemas
 from shiftbook.operators.frames import labelled
 from shiftbook.operators.keys import broken_keys, dangling_keys, require_none
-from shiftbook.steps import side_by_side
 from shiftbook.shifts import with_month
 from shiftbook.sources.tables import Table
+from shiftbook.steps import side_by_side
 from shiftbook.validation.log import records
 from shiftbook.validation.rules import RULES
 
@@ -45,6 +45,14 @@ class Warehouse:
         partition_by = "month_start" if name == "worktimes" else None
         return Table(self.spark, f"{self.root}/{name}", partition_by)
 
+    def staged(self) -> tuple[DataFrame, DataFrame]:
+        """The employees and the shifts in staging."""
+        return self.temp_employees.read(), self.temp_worktimes.read()
+
+    def clean(self) -> tuple[DataFrame, DataFrame]:
+        """The clean employees and the clean shifts."""
+        return self.employees.read(), self.worktimes.read()
+
     def reset(self) -> None:
         """Recreate the five tables empty, whether or not they exist."""
         self.validation_errors.clear(schemas.ERROR_LOG, tag=_RESETTING)
@@ -77,7 +85,7 @@ class Warehouse:
 
     def check_keys(self) -> None:
         """Fail unless the clean tables keep their primary keys and every shift has its employee."""
-        employees, worktimes = self.employees.read(), self.worktimes.read()
+        employees, worktimes = self.clean()
         require_none(
             {
                 "null or repeated employee ids": broken_keys(employees, "employee_id"),
@@ -109,14 +117,14 @@ class Warehouse:
             .groupBy("entity", "record_id")
             .agg(F.concat_ws(",", *codes).alias("rules"))
         )
-        clean = records(self.employees.read(), self.worktimes.read()).withColumn("rules", F.lit(""))
+        clean = records(*self.clean()).withColumn("rules", F.lit(""))
         return clean.unionByName(rejected).withColumn("accepted", F.col("rules") == "")
 
     def reconciliation(self) -> DataFrame:
         """Per staged record, its rows in staging, in the clean tables and in the log."""
         places = {
-            "staged_rows": records(self.temp_employees.read(), self.temp_worktimes.read()),
-            "clean_rows": records(self.employees.read(), self.worktimes.read()),
+            "staged_rows": records(*self.staged()),
+            "clean_rows": records(*self.clean()),
             "error_rows": self.validation_errors.read().select("entity", "record_id"),
         }
         return (

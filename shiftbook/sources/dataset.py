@@ -1,9 +1,13 @@
-"""A data folder: the archived files, staging and the stored tables, each as ``<name>.parquet``."""
+"""The input of the ready-made queries: archived lines, staging and the stored tables.
+
+A data folder holds each table as ``<name>.parquet``. A warehouse can be read in its place.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftbook import schemas
 from shiftbook.shifts import worked_shifts
+from shiftbook.sources.tables import Table
 
 TABLES = {
     "employee_lines": schemas.LINES,
@@ -16,10 +20,20 @@ TABLES = {
     "report_requests": schemas.REPORT_REQUESTS,
 }
 
+_NAMES_IN_A_WAREHOUSE = {
+    "stored_employees": "employees",
+    "stored_worktimes": "worktimes",
+    "stored_errors": "validation_errors",
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a data folder, under its fixed schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """One table of a data folder or a warehouse, under its fixed schema."""
+    schema = TABLES[name]
+    table = Table(spark, f"{data_dir}/{_NAMES_IN_A_WAREHOUSE.get(name, name)}")
+    if table.exists():
+        return table.read().select(*schema.names)
+    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_archive(spark: SparkSession, data_dir: str) -> list[DataFrame]:

@@ -57,7 +57,7 @@ def number_lines(text: DataFrame, inbox: str) -> DataFrame:
     return (
         scanned.join(materialize(splits), ["path", "split"])
         .where(place > 0)
-        .select("file_id", (F.col("lines_before") + place).alias("line_no"), "raw_line")
+        .select("file_id", (F.col("lines_before") + place).alias("line_no"), "modified_at", "raw_line")
     )
 
 
@@ -112,6 +112,7 @@ def _with_origin(text: DataFrame) -> DataFrame:
     return text.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("value").alias("raw_line"),
     )
 

@@ -6,15 +6,21 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shiftbook.sources.dataset import TABLES
+from shiftbook.sources.tables import Table
+
+# Without this, Spark would merge the tiny partitions of a test into a single one.
+MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
 
 def sample_data(scale: str) -> str:
@@ -41,6 +47,14 @@ def write_data_folder(folder: Path, **tables: Iterable[tuple]) -> str:
     return str(folder)
 
 
+def write_delivery(path: Path, rows: Iterable[tuple]) -> str:
+    """A file as senders write it: a byte-order mark, a header, CRLF and no final line end."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    lines = ["header", *(";".join(map(str, row)) for row in rows)]
+    path.write_bytes("\r\n".join(lines).encode("utf-8-sig"))
+    return str(path)
+
+
 def stored_shift(shift_id: int, employee: int | None, start: datetime | str, hours: float) -> tuple:
     """A row of the clean shift table."""
     start = datetime.fromisoformat(start) if isinstance(start, str) else start
@@ -96,6 +110,21 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def crash_before_publishing(table: Table) -> Iterator[None]:
+    """Expect the block to die when a table's new rows are written but not yet visible."""
+    publish = Table._publish
+
+    def publish_or_crash(self: Table, version) -> None:
+        if self.path == table.path and version.folders:
+            raise OSError("simulated crash")
+        publish(self, version)
+
+    with patch.object(Table, "_publish", publish_or_crash):
+        with pytest.raises(Exception, match="simulated crash"):
+            yield
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan, as adapted if the DataFrame has been collected."""
     return result._jdf.queryExecution().executedPlan().toString()

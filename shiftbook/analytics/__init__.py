@@ -1 +1 @@
-"""Working time beyond the monthly reports: by day and week, by pay band, and across the workforce."""
+"""Working time beyond the monthly reports: by day, week and pay band, and across the workforce."""

@@ -51,7 +51,7 @@ def streaks(shifts: DataFrame, least_days: int = 6) -> DataFrame:
 
 
 def movement(worktimes: DataFrame) -> DataFrame:
-    """Per month, empty ones included, how many employees joined, stayed, returned or dropped out."""
+    """Per month, empty ones too, how many employees joined, stayed, returned or dropped out."""
     month, move = F.col("month_start"), F.col("move")
     active = with_month(attended(worktimes)).select("employee_id", "month_start").distinct()
     previous = F.lag(month).over(Window.partitionBy("employee_id").orderBy(month))
@@ -64,7 +64,7 @@ def movement(worktimes: DataFrame) -> DataFrame:
             .otherwise("returned"),
         )
         .groupBy(month)
-        .agg(F.count("*").alias("active"), *(F.count_if(move == kind).alias(kind) for kind in kinds))
+        .agg(F.count("*").alias("active"), *(F.count_if(move == way).alias(way) for way in kinds))
     )
     # What is left is one entry per month, so the whole history fits in a single map.
     history = counts.agg(

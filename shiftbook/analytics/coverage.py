@@ -41,7 +41,9 @@ def staffing_by_hour(shifts: DataFrame) -> DataFrame:
     pieces = cut(shifts, DAY, "day").withColumns(
         {"first": period_of(since, HOUR), "last": period_of(until - 1, HOUR)}
     )
-    idle = or_zero(F.when(hour == first, F.col("before"))) + or_zero(F.when(hour == last, F.col("after")))
+    not_yet_in = F.when(hour == first, F.col("before")).otherwise(0)
+    already_out = F.when(hour == last, F.col("after")).otherwise(0)
+    idle = not_yet_in + already_out
     work = (
         pieces.groupBy("day", "first", "last")
         .agg(
@@ -68,7 +70,7 @@ def staffing_by_hour(shifts: DataFrame) -> DataFrame:
 
 
 def daily_peaks(shifts: DataFrame) -> DataFrame:
-    """Per date, the most shifts running at once, when that was first reached, and those at midnight."""
+    """Per date, the most shifts running at once, when that began, and how many ran at midnight."""
     running, second = F.col("running"), F.col("at") - F.col("day") * DAY
     return (
         timeline(cut(shifts, DAY, "day"), ["day"])
@@ -79,5 +81,6 @@ def daily_peaks(shifts: DataFrame) -> DataFrame:
             timestamp_of(F.max_by("at", running * DAY - second)).alias("peak_at"),
             or_zero(F.max(F.when(second == 0, running))).alias("midnight_shifts"),
         )
-        .select(date_of(F.col("day")).alias("work_date"), "peak_shifts", "peak_at", "midnight_shifts")
+        .withColumn("day", date_of(F.col("day")))
+        .withColumnRenamed("day", "work_date")
     )

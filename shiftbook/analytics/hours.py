@@ -154,7 +154,7 @@ def pay_bands(shifts: DataFrame) -> DataFrame:
 
 
 def working_days(shifts: DataFrame) -> DataFrame:
-    """Each employee's own 24-hour days, every one opened by the first shift after the last ended."""
+    """Each employee's own 24-hour days, each opened by the first shift after the last one ended."""
     starts = shifts.select(
         "employee_id", F.col("start").alias("at"), F.lit(1).alias("shift_count"), "seconds"
     )

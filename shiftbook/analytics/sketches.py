@@ -1,6 +1,6 @@
 """Estimates from one pass over the shifts. Only sketches of a fixed size are shuffled."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftbook.shifts import attended, with_month
@@ -21,9 +21,10 @@ _TRACKED_PER_HEAVY_BADGE = 40
 def active_employees(worktimes: DataFrame) -> DataFrame:
     """Per date worked, about how many different employees worked in the last 1, 7 and 30 days."""
     age = F.col("age")
-    unions = {
-        days: F.hll_union_agg(F.when(age < days, F.col("employees"))) for days in TRAILING_DAYS
-    }
+
+    def estimate(days: int) -> Column:
+        return F.hll_sketch_estimate(F.hll_union_agg(F.when(age < days, F.col("employees"))))
+
     return (
         attended(worktimes)
         .groupBy("start_date")
@@ -32,7 +33,7 @@ def active_employees(worktimes: DataFrame) -> DataFrame:
         .groupBy(F.date_add("start_date", age).alias("work_date"))
         .agg(
             F.min(age).alias("age"),
-            *(F.hll_sketch_estimate(union).alias(f"active_{days}d") for days, union in unions.items()),
+            *(estimate(days).alias(f"active_{days}d") for days in TRAILING_DAYS),
         )
         .where(age == 0)
         .drop("age")
@@ -43,6 +44,7 @@ def length_percentiles(shifts: DataFrame) -> DataFrame:
     """About the median and the upper percentiles of shift length, per start month and overall."""
     month = F.format_string("%04d-%02d", F.year("month_start"), F.month("month_start"))
     shares = [percent / 100 for percent in PERCENTILES]
+    names = [f"p{percent}_seconds" for percent in PERCENTILES]
     return (
         with_month(shifts)
         .rollup("month_start")
@@ -53,13 +55,13 @@ def length_percentiles(shifts: DataFrame) -> DataFrame:
         .select(
             F.when(F.col("month_start").isNull(), "all").otherwise(month).alias("period"),
             "shift_count",
-            *(F.col("lengths")[at].alias(f"p{percent}_seconds") for at, percent in enumerate(PERCENTILES)),
+            *(F.col("lengths")[index].alias(name) for index, name in enumerate(names)),
         )
     )
 
 
 def heavy_badges(worktimes: DataFrame, share: float = 0.01) -> DataFrame:
-    """Every employee id with at least ``share`` of a month's rows, and none with under half that."""
+    """Every employee id with at least ``share`` of a month's rows, and none below half of that."""
     most = int(2 / share)
     tracked = int(_TRACKED_PER_HEAVY_BADGE / share)
     leaders = F.call_function("approx_top_k", "employee_id", F.lit(most), F.lit(tracked))

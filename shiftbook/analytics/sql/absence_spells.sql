@@ -7,7 +7,9 @@ WITH worked AS (
     FROM worked
     GROUP BY employee_id
 ), away AS (
-    SELECT *, on_date - row_number() OVER (PARTITION BY employee_id ORDER BY on_date)::INTEGER AS spell
+    SELECT
+        *,
+        on_date - row_number() OVER (PARTITION BY employee_id ORDER BY on_date)::INTEGER AS spell
     FROM (
         SELECT *, unnest(generate_series(first_worked, horizon, INTERVAL 1 DAY))::DATE AS on_date
         FROM spans

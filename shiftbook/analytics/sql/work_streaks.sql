@@ -8,7 +8,9 @@ SELECT
     sum(seconds)::BIGINT AS seconds
 FROM (
     SELECT
-        *, start_date - dense_rank() OVER (PARTITION BY employee_id ORDER BY start_date)::INTEGER AS run
+        *,
+        dense_rank() OVER (PARTITION BY employee_id ORDER BY start_date)::INTEGER AS place,
+        start_date - place AS run
     FROM worked_shifts
 )
 GROUP BY employee_id, run

@@ -6,8 +6,9 @@ WITH people AS (
     GROUP BY employee_id
 ), calendar AS (
     SELECT
-        unnest(generate_series(min(list_min(worked)), max(list_max(worked)), INTERVAL 1 MONTH))::DATE
-            AS month_start
+        unnest(
+            generate_series(min(list_min(worked)), max(list_max(worked)), INTERVAL 1 MONTH)
+        )::DATE AS month_start
     FROM people
 ), states AS (
     SELECT

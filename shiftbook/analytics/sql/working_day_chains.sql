@@ -1,6 +1,8 @@
 -- uses: worked_shifts
 WITH RECURSIVE openings AS (
-    SELECT employee_id, 1 AS day_no, min(start_ts) AS opens_at FROM worked_shifts GROUP BY employee_id
+    SELECT employee_id, 1 AS day_no, min(start_ts) AS opens_at
+    FROM worked_shifts
+    GROUP BY employee_id
     UNION ALL
     SELECT o.employee_id, day_no + 1, min(start_ts)
     FROM openings o

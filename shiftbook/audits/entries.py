@@ -74,7 +74,8 @@ def stratified_sample(shifts: DataFrame, size: int, seed: int) -> DataFrame:
         raise ValueError(f"Raise {setting} to {size}, or each stratum would be sorted in one task.")
     stratum = ["month_start", "has_overtime"]
     shifts = with_month(shifts).withColumn("has_overtime", F.col("seconds") > REGULAR_SHIFT)
-    weights = shifts.groupBy(*stratum).agg(F.greatest(F.count("*") / size, F.lit(1.0)).alias("weight"))
+    weight = F.greatest(F.count("*") / size, F.lit(1.0))
+    weights = shifts.groupBy(*stratum).agg(weight.alias("weight"))
     by_lot = Window.partitionBy(*stratum).orderBy(F.xxhash64(F.lit(seed), "id"), "id")
     return (
         shifts.withColumn("draw", F.row_number().over(by_lot))
@@ -86,8 +87,9 @@ def stratified_sample(shifts: DataFrame, size: int, seed: int) -> DataFrame:
 
 def _with_median(lengths: DataFrame, value: Column, name: str) -> DataFrame:
     employee = Window.partitionBy("employee_id")
+    is_past_half = F.col("reached") * 2 >= F.col("total")
     return (
         lengths.withColumn("reached", F.sum("count").over(employee.orderBy(value)))
-        .withColumn(name, F.min(F.when(F.col("reached") * 2 >= F.col("total"), value)).over(employee))
+        .withColumn(name, F.min(F.when(is_past_half, value)).over(employee))
         .drop("reached")
     )

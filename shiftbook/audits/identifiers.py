@@ -26,8 +26,8 @@ def orphaned_shifts(employees: DataFrame, worktimes: DataFrame) -> DataFrame:
 
 def lost_id_ranges(stored: DataFrame, staged: DataFrame, log: DataFrame) -> DataFrame:
     """The ranges of shift numbers that are neither stored, staged nor logged as rejected."""
-    logged = log.select(F.nullif(F.regexp_extract("message", _LOGGED_SHIFT, 1), F.lit("")).alias("id"))
-    ids = union_all(rows.select(F.col("id").cast("long")) for rows in (stored, staged, logged))
+    logged = log.select(F.regexp_extract("message", _LOGGED_SHIFT, 1).try_cast("long").alias("id"))
+    ids = union_all(rows.select("id") for rows in (stored, staged, logged))
     return (
         missing_runs(ids.where(F.col("id") >= 0), "id")
         .toDF("first_id", "last_id")

@@ -13,7 +13,7 @@ COINCIDENCES_FOR_A_LINK = 5
 
 
 def likely_duplicates(employees: DataFrame) -> DataFrame:
-    """Employees chained by names that are equal or one typing slip apart, ignoring case and spacing.
+    """Employees chained by names at most one typing slip apart, ignoring case and spacing.
 
     Namesakes are reduced to one node first, so a common name costs no more than a rare one.
     """
@@ -34,6 +34,6 @@ def co_clockers(shifts: DataFrame, coincidences: int = COINCIDENCES_FOR_A_LINK)
         F.col("employee_id").alias("member"), F.struct("start", "stop").alias("item")
     )
     links = shared_item_links(clockings, coincidences)
-    components = connected_components(links.edges).select(F.col("node").alias("member"), "component")
+    components = connected_components(links.edges).withColumnRenamed("node", "member")
     members = links.partners.join(components, "member").withColumnRenamed("member", "employee_id")
     return with_groups(materialize(members), "employee_id")

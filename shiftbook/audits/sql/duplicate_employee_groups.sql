@@ -6,7 +6,8 @@ WITH RECURSIVE named AS (
     SELECT employee_id, place, plain[:place - 1] || plain[place + 1:] AS rest
     FROM (SELECT *, unnest(generate_series(1, length(plain))) AS place FROM named)
 ), one_way AS (
-    SELECT x.employee_id AS a, y.employee_id AS b FROM shortened x JOIN shortened y USING (place, rest)
+    SELECT x.employee_id AS a, y.employee_id AS b
+    FROM shortened x JOIN shortened y USING (place, rest)
     UNION
     SELECT x.employee_id, y.employee_id FROM shortened x JOIN named y ON y.plain = x.rest
 ), links AS (

@@ -3,7 +3,8 @@ FROM (
     SELECT 'stored' AS check_name, employee_id, id
     FROM stored_worktimes ANTI JOIN stored_employees USING (employee_id)
     UNION ALL
-    SELECT 'staged', employee_id, id FROM temp_worktimes ANTI JOIN temp_employees USING (employee_id)
+    SELECT 'staged', employee_id, id
+    FROM temp_worktimes ANTI JOIN temp_employees USING (employee_id)
     UNION ALL
     SELECT 'roster_swap', employee_id, id
     FROM stored_worktimes ANTI JOIN temp_employees USING (employee_id)

@@ -6,7 +6,16 @@ from inspect import isfunction
 
 from pyspark.sql import DataFrame
 
-AREAS = ("plans", "deliveries", "validation", "reports", "analytics", "audits", "streaming", "models")
+AREAS = (
+    "plans",
+    "deliveries",
+    "validation",
+    "reports",
+    "analytics",
+    "audits",
+    "streaming",
+    "models",
+)
 
 
 def queries_of(area: str) -> dict[str, Callable[..., DataFrame]]:

@@ -26,6 +26,7 @@ _PARSERS = {int: int, date: date.fromisoformat, datetime: datetime.fromisoformat
 _OPTIONS = {
     "warehouse": {"help": "folder of the tables"},
     "data_dir": {"help": "a data folder or a warehouse"},
+    "table": {"help": "name of a table of the warehouse"},
     "report": {"choices": list(REPORTS)},
     "feed": {"choices": list(_FEEDS)},
     "inbox": {"help": "a delivered file, or a folder of them"},
@@ -132,6 +133,18 @@ def _export(spark: SparkSession, options: Namespace) -> None:
     export.export_feed(worktimes, WORKTIME_FEED, options.to)
 
 
+def _check_keys(spark: SparkSession, options: Namespace) -> None:
+    """Fail unless the clean tables keep their primary keys and their foreign key."""
+    Warehouse(spark, options.warehouse).check_keys()
+
+
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge a table's small files, and list the folders that it no longer needs."""
+    table = Warehouse(spark, options.warehouse).table(options.table)
+    table.compact()
+    print(*table.unused_folders(), sep="\n")
+
+
 def _cleanse_database(spark: SparkSession, options: Namespace) -> None:
     """Validate the staging tables of a relational database and write the outcome back."""
     login = json.loads(options.login.read_text(encoding="utf-8")) if options.login else {}
@@ -158,6 +171,8 @@ _COMMANDS = {
     "merge": (_merge, "warehouse"),
     "archive": (_archive, "warehouse --to --cutoff"),
     "export": (_export, "warehouse --to"),
+    "check-keys": (_check_keys, "warehouse"),
+    "compact": (_compact, "warehouse table"),
     "cleanse-database": (_cleanse_database, "url --login --text-type"),
     "query": (_query, ""),
 }

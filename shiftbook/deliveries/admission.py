@@ -12,11 +12,11 @@ from shiftbook.deliveries.feeds import (
     EMPLOYEE_FEED,
     WORKTIME_FEED,
     Feed,
+    is_data_line,
     is_well_formed,
-    parse_lines,
     well_formed_lines,
+    with_fields,
 )
-from shiftbook.functions.values import or_zero
 from shiftbook.operators.first_come import losers
 from shiftbook.operators.frames import labelled
 from shiftbook.operators.ordered import sum_before
@@ -76,8 +76,11 @@ def replay(employee_lines: DataFrame, worktime_lines: DataFrame) -> DataFrame:
     Unlike in :func:`file_verdicts`, a refused file takes no keys from the files after it.
     """
     file = ["feed", "file_id"]
-    feeds = [(EMPLOYEE_FEED, employee_lines), (WORKTIME_FEED, worktime_lines)]
-    claims = materialize(labelled("feed", {feed.name: _claims(lines, feed) for feed, lines in feeds}))
+    by_feed = {
+        EMPLOYEE_FEED.name: _claims(employee_lines, EMPLOYEE_FEED),
+        WORKTIME_FEED.name: _claims(worktime_lines, WORKTIME_FEED),
+    }
+    claims = materialize(labelled("feed", by_feed))
     files = materialize(_inspect(claims, file))
     beaten = losers(_of_sound_files(claims, files, file).toDF("queue", "turn", "key"))
     verdicts = files.join(
@@ -90,16 +93,17 @@ def replay(employee_lines: DataFrame, worktime_lines: DataFrame) -> DataFrame:
 
 
 def _claims(lines: DataFrame, feed: Feed) -> DataFrame:
-    """The lines per file and key. Malformed lines have no key; every file has an empty claim."""
-    claims = (
-        parse_lines(lines, feed)
-        .groupBy("file_id", F.when(is_well_formed(), F.col(feed.key)).alias("key"))
+    """The data lines per file and key. Headers, blank lines and malformed lines have no key."""
+    key = F.when(is_data_line() & is_well_formed(), F.col(feed.key))
+    malformed_line = F.when(is_data_line() & ~is_well_formed(), F.col("line_no"))
+    return (
+        with_fields(lines, feed)
+        .groupBy("file_id", key.alias("key"))
         .agg(
-            F.count("*").alias("lines"),
-            F.min(F.when(~is_well_formed(), F.col("line_no"))).alias("malformed_line"),
+            F.count_if(is_data_line()).alias("lines"),
+            F.min(malformed_line).alias("malformed_line"),
         )
     )
-    return claims.unionByName(lines.select("file_id").distinct(), allowMissingColumns=True)
 
 
 def _inspect(claims: DataFrame, file: list[str]) -> DataFrame:
@@ -112,7 +116,7 @@ def _inspect(claims: DataFrame, file: list[str]) -> DataFrame:
     )
     return claims.groupBy(*file).agg(
         verdict.otherwise(LOADED).alias("verdict"),
-        or_zero(F.sum("lines")).alias("data_lines"),
+        F.sum("lines").alias("data_lines"),
         reason.alias("reason"),
     )
 

@@ -19,9 +19,11 @@ MAX_FIELD_WIDTH = 255
 
 @dataclass(frozen=True)
 class Feed:
-    """A kind of delivered file and the staging schema that its lines fill."""
+    """A kind of delivered file, with the tables that keep its lines and stage its rows."""
 
     name: str
+    lines_table: str
+    staging_table: str
     schema: StructType
 
     @property
@@ -45,26 +47,32 @@ class Feed:
         return SEPARATOR.join(self.fields)
 
 
-EMPLOYEE_FEED = Feed("employee", schemas.EMPLOYEES)
-WORKTIME_FEED = Feed("worktime", schemas.STAGED_WORKTIMES)
+EMPLOYEE_FEED = Feed("employee", "employee_lines", "temp_employees", schemas.EMPLOYEES)
+WORKTIME_FEED = Feed("worktime", "worktime_lines", "temp_worktimes", schemas.STAGED_WORKTIMES)
 FEEDS = (EMPLOYEE_FEED, WORKTIME_FEED)
 
 
-def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """The data lines, that is all but headers and blank lines, with their fields added.
+def is_data_line() -> Column:
+    """Whether a line is neither the header nor blank."""
+    return (F.col("line_no") != 1) & (F.trim("raw_line") != "")
+
 
-    A field that does not fit is null, and ``faulty_field`` names the leftmost such field.
-    """
-    data_lines = lines.where((F.col("line_no") != 1) & (F.trim("raw_line") != ""))
+def with_fields(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Add each line's fields. One that does not fit is null; ``faulty_field`` names the first."""
     values = {}
     for position, name in enumerate(feed.fields):
         text = F.coalesce(F.get("texts", position), F.lit(""))
         values[name] = _id_value(text) if name in feed.id_fields else _text_value(text)
-    split = data_lines.withColumn("texts", F.split("raw_line", SEPARATOR, len(feed.fields)))
+    split = lines.withColumn("texts", F.split("raw_line", SEPARATOR, len(feed.fields)))
     faulty = F.coalesce(*(F.when(F.isnull(name), name) for name in feed.fields))
     return evaluate_once(split, **values).drop("texts").withColumn("faulty_field", faulty)
 
 
+def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
+    """The data lines, :func:`with_fields`."""
+    return with_fields(lines.where(is_data_line()), feed)
+
+
 def is_well_formed() -> Column:
     """Whether every field of a parsed line fits."""
     return F.col("faulty_field").isNull()
@@ -77,7 +85,8 @@ def well_formed_lines(lines: DataFrame, feed: Feed) -> DataFrame:
 
 def malformed_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """The lines that would fail an import, each with its leftmost faulty column and the reason."""
-    reason = F.when(F.col("faulty_field").isin(feed.id_fields), "conversion").otherwise("truncation")
+    is_id = F.col("faulty_field").isin(feed.id_fields)
+    reason = F.when(is_id, "conversion").otherwise("truncation")
     return (
         parse_lines(lines, feed)
         .where(~is_well_formed())

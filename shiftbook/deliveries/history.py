@@ -23,7 +23,7 @@ _POSITION = ["file_id", "line_no"]
 
 
 def repeated_keys(lines: DataFrame, feed: Feed) -> DataFrame:
-    """The keys on several lines. A ``version_count`` above 1 tells a conflict from a plain repeat."""
+    """The keys on several lines. A ``version_count`` above 1 tells a conflict from a repeat."""
     return (
         well_formed_lines(lines, feed)
         .groupBy(F.col(feed.key).alias("record_id"))
@@ -101,7 +101,10 @@ def hours_at_close(worktime_lines: DataFrame, month: int, year: int, close: date
         with_moments(check_shift_rows(well_formed_lines(worktime_lines, WORKTIME_FEED)))
         .select("id", "received_at", version.alias("version"))
         .groupBy("id")
-        .agg(F.max(F.when(was_known, F.col("version"))).alias("close"), F.max("version").alias("final"))
+        .agg(
+            F.max(F.when(was_known, F.col("version"))).alias("close"),
+            F.max("version").alias("final"),
+        )
     )
 
     def totals(view: str) -> list[Column]:

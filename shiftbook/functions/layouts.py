@@ -20,7 +20,7 @@ END_OF_DAY = "24:00:00"
 def delivered_date(text: Column) -> Column:
     """The date that a delivered field names, if it is a real one."""
     padded = F.lpad(F.rtrim(text), 10, "0")
-    year, month, day = F.substring(padded, 7, 4), F.substring(padded, 4, 2), F.substring(padded, 1, 2)
+    day, month, year = padded.substr(1, 2), padded.substr(4, 2), padded.substr(7, 4)
     return F.when(text.rlike(DELIVERED_DATE), F.concat_ws("-", year, month, day).try_cast("date"))
 
 

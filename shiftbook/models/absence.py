@@ -19,8 +19,8 @@ from shiftbook.sources.scratch import materialize
 
 ACTIVE_DAYS = 28
 HABIT_DAYS = 182
-TRAINING_DATES = 20
-DAYS_BETWEEN_TRAINING_DATES = 14
+TRAINING_DAYS = 280
+DAYS_BETWEEN_EXAMPLES = 14
 
 
 def absence_chances(worktimes: DataFrame, cutoff: date) -> DataFrame:
@@ -31,8 +31,10 @@ def absence_chances(worktimes: DataFrame, cutoff: date) -> DataFrame:
     horizon = calendar.monthrange(cutoff.year, cutoff.month)[1] - cutoff.day + 1
     # Days are counted back from the cut-off. Earlier questions are asked on the same weekday.
     latest = math.ceil(horizon / 7) * 7
-    questions = [0, *(latest + step * DAYS_BETWEEN_TRAINING_DATES for step in range(TRAINING_DATES))]
+    questions = [0, *range(latest, latest + TRAINING_DAYS, DAYS_BETWEEN_EXAMPLES)]
     cutoff_day, asked = date_literal(cutoff), F.col("asked")
+    ago = F.col("worked") - asked
+    past = F.when(ago > 0, ago)
     in_view = F.col("start_date").between(
         F.date_sub(cutoff_day, questions[-1] + HABIT_DAYS), F.last_day(cutoff_day)
     )
@@ -42,39 +44,39 @@ def absence_chances(worktimes: DataFrame, cutoff: date) -> DataFrame:
         .groupBy("employee_id")
         .agg(F.collect_set(F.datediff(cutoff_day, "start_date")).alias("worked"))
         .withColumn("asked", F.explode(F.lit(questions)))
-        .withColumn("worked", F.transform("worked", lambda ago: ago - asked))
-        .withColumn("past", F.filter("worked", lambda ago: ago.between(1, HABIT_DAYS)))
-        .withColumn("gap", F.array_min("past"))
-        .where(F.col("gap") <= ACTIVE_DAYS)
-        .select(
-            "employee_id",
-            "asked",
-            "gap",
-            _features(F.col("past"), F.col("gap")).alias("features"),
-            (~F.exists("worked", lambda ago: ago.between(1 - horizon, 0))).alias("absent"),
+        .withColumn("worked", F.explode("worked"))
+        .where(ago.between(1 - horizon, HABIT_DAYS))
+        .groupBy("employee_id", "asked")
+        .agg(
+            F.min(past).alias("gap"),
+            _features(past).alias("features"),
+            F.bool_and(ago > 0).alias("absent"),
         )
-    ).withColumns({"features": array_to_vector("features"), "label": F.col("absent").cast("double")})
-    return _predict(examples.where(asked > 0), examples.where(asked == 0)).select(
-        "employee_id", F.date_sub(cutoff_day, "gap").alias("last_work_date"), "probability", "absent"
-    )
-
-
-def _features(past: Column, gap: Column) -> Column:
-    """How long someone has been away, how many of their usual days that is, and how settled they are."""
-    span = F.array_max(past) - gap + 1
-    weeks = span / 7 + 1
+        .where(F.col("gap") <= ACTIVE_DAYS)
+    ).withColumn("features", array_to_vector("features"))
+    last_work_date = F.date_sub(cutoff_day, "gap").alias("last_work_date")
+    predicted = _predict(examples.where(asked > 0), examples.where(asked == 0))
+    return predicted.select("employee_id", last_work_date, "probability", "absent")
 
-    def recurrences_missed(total: Column, ago: Column) -> Column:
-        return total + F.ceil((gap - 1 - (ago - 1) % 7) / 7)
 
-    missed = F.aggregate(past, F.lit(0).cast("long"), recurrences_missed) / weeks
-    recent = F.size(F.filter(past, lambda ago: ago <= ACTIVE_DAYS))
-    return F.array(*map(F.log, (gap, missed + 1, F.size(past) / weeks, recent, span)))
+def _features(days_ago: Column) -> Column:
+    """Aggregate work dates into: days away, usual days missed, pace, recent work and tenure."""
+    gap = F.min(days_ago)
+    tenure = F.max(days_ago) - gap + 1
+    weeks = tenure / 7 + 1
+    # Each day away counts by how often the employee used to work on that weekday.
+    missed = sum(
+        F.count_if(days_ago % 7 == first % 7) * F.ceil((gap - first) / 7) for first in range(1, 8)
+    )
+    recent = F.count_if(days_ago <= ACTIVE_DAYS)
+    features = (gap, missed / weeks + 1, F.count(days_ago) / weeks, recent, tenure)
+    return F.array(*map(F.log, features))
 
 
 def _predict(training: DataFrame, questions: DataFrame) -> DataFrame:
     examples, absences = training.agg(F.count("*"), F.count_if("absent")).first()
     if absences in (0, examples):
         return questions.withColumn("probability", F.lit((absences + 1) / (examples + 2)))
-    model = LogisticRegression(regParam=0.001, family="binomial").fit(training)
+    labelled = training.withColumn("label", F.col("absent").cast("double"))
+    model = LogisticRegression(regParam=0.001, family="binomial").fit(labelled)
     return model.transform(questions).withColumn("probability", vector_to_array("probability")[1])

@@ -46,9 +46,10 @@ def anomaly_scores(shifts: DataFrame) -> DataFrame:
             F.coalesce(_band(rest, REST_LIMITS), F.lit(len(REST_LIMITS))).alias("rest_band"),
         )
     )
+    facts = ["start_ts", "seconds", "rest_seconds", "similar_shifts"]
     return (
         described.join(materialize(_scores(described)), ["employee_id", *_DESCRIPTION])
-        .select("id", "employee_id", "start_ts", "seconds", "rest_seconds", "similar_shifts", "score")
+        .select("id", "employee_id", *facts, "score")
         .orderBy(F.desc("score"), "id")
     )
 

@@ -71,11 +71,11 @@ def employee_and_date_effects(shifts: DataFrame, penalty: float = PENALTY) -> Da
         adjusted = (effect + mean).alias("adjusted_hours")
         return rows.select(member.cast("string").alias("member"), "shift_count", adjusted)
 
-    day = F.col("day")
+    day, own_effect = F.col("day"), employee_effect(surplus, date_effects)
     return labelled(
         "kind",
         {
-            "employee": report(employees, F.col("employee_id"), employee_effect(surplus, date_effects)),
+            "employee": report(employees, F.col("employee_id"), own_effect),
             "date": report(dates, F.date_from_unix_date(day), calendar.lookup(date_effects)(day)),
         },
     )

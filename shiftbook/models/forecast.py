@@ -9,14 +9,16 @@ from shiftbook.functions.clock import HOUR, date_literal
 from shiftbook.shifts import LONGEST_REAL_SHIFT
 
 
-def daily_hours_forecast(shifts: DataFrame, first_day: date, days: int = 28, weeks: int = 4) -> DataFrame:
-    """For ``days`` dates from ``first_day``, the ``forecast_hours`` and the ``actual_hours`` so far.
+def daily_hours_forecast(
+    shifts: DataFrame, first_day: date, days: int = 28, weeks: int = 4
+) -> DataFrame:
+    """For ``days`` dates from ``first_day``, the ``forecast_hours`` and the ``actual_hours``.
 
     The forecast is the median of the same weekday in the ``weeks`` before ``first_day``. That
     follows the weekly rhythm and the current headcount, and one holiday does not move it.
     """
     origin, ahead = date_literal(first_day), F.col("ahead")
-    in_view = F.col("start_date").between(F.date_sub(origin, 7 * weeks), F.date_add(origin, days - 1))
+    in_view = F.col("start_date").between(origin - 7 * weeks, origin + (days - 1))
     worked = shifts.where(in_view & (F.col("seconds") <= LONGEST_REAL_SHIFT)).select(
         F.datediff("start_date", origin).alias("ahead"), "seconds"
     )

@@ -37,7 +37,8 @@ def work_patterns(shifts: DataFrame, clusters: int = 6, seed: int = 0) -> DataFr
     # The model's own centres lag one step behind its last assignment, so the means are taken anew.
     places = range(len(traits))
     shares, mean = F.col("shares"), F.col("mean")
-    means = members.groupBy("cluster").agg(F.array(*(F.avg(shares[at]) for at in places)).alias("mean"))
+    mean_shares = F.array(*(F.avg(shares[at]) for at in places))
+    means = members.groupBy("cluster").agg(mean_shares.alias("mean"))
     distance = F.sqrt(sum((shares[at] - mean[at]) ** 2 for at in places))
     return members.join(F.broadcast(means), "cluster").select(
         "employee_id", "shift_count", "cluster", distance.alias("distance")

@@ -26,7 +26,9 @@ def work_pattern_clusters(spark: SparkSession, data_dir: str, clusters: int = 6)
     return work_patterns(read_shifts(spark, data_dir), clusters)
 
 
-def predict_next_month_absence(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def predict_next_month_absence(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF
+) -> DataFrame:
     """Predict which recently active employees will be on next month's absence report."""
     return absence_chances(read_table(spark, data_dir, "stored_worktimes"), cutoff)
 
@@ -46,7 +48,9 @@ def shift_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomaly_scores(read_shifts(spark, data_dir))
 
 
-def suggest_employee_for_orphans(spark: SparkSession, data_dir: str, suggestions: int = 3) -> DataFrame:
+def suggest_employee_for_orphans(
+    spark: SparkSession, data_dir: str, suggestions: int = 3
+) -> DataFrame:
     """Suggest whose shift a rejected row with an unknown employee id probably is."""
     stored = read_table(spark, data_dir, "stored_worktimes")
     return suggest_owners(*read_staging(spark, data_dir), stored, suggestions)

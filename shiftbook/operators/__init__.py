@@ -1 +1 @@
-"""Building blocks that know nothing of shifts and stay exact when one key holds most of the rows."""
+"""Building blocks that know nothing of shifts and stay exact when one key holds most rows."""

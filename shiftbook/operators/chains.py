@@ -30,7 +30,7 @@ def chained_windows(
     sums: Sequence[str],
     windows_per_block: int = WINDOWS_PER_BLOCK,
 ) -> DataFrame:
-    """One row per key and window over events ``at`` whole seconds: ``opens_at`` and the ``sums``."""
+    """From events ``at`` whole seconds, each key's windows with ``opens_at`` and the ``sums``."""
     blocks = materialize(_candidate_windows(events, key, length, sums, windows_per_block))
     entries = _follow(_routes(blocks, key, length, windows_per_block), key)
     too_early = F.filter("candidates", lambda window: window["opens_at"] < F.col("free_from"))

@@ -6,8 +6,6 @@ from pyspark.sql import functions as F
 from shiftbook.functions.values import bit
 from shiftbook.operators.frames import union_all
 
-_WORD_BITS = 6
-
 # Ever wider blocks of numbers, by their low bits. Each holds at most 2^21 runs or narrower blocks.
 _BLOCK_BITS = (21, 42, 63)
 
@@ -18,14 +16,7 @@ def missing_runs(numbers: DataFrame, column: str) -> DataFrame:
     Numbers are packed 64 to a word before anything is shuffled. A block reports the gaps inside
     it and passes on only its two ends, from which the next level finds the gaps between blocks.
     """
-    number = F.col(column)
-    words = numbers.groupBy(F.shiftright(number, _WORD_BITS).alias("word")).agg(
-        F.bit_or(bit(number % 64)).alias("bits")
-    )
-    lows = _numbers_in(F.col("bits").bitwiseAND(F.bitwise_not(F.shiftleft("bits", 1))))
-    highs = _numbers_in(F.col("bits").bitwiseAND(F.bitwise_not(F.shiftrightunsigned("bits", 1))))
-    spans = words.select(F.inline(F.arrays_zip(lows, highs)).alias("low", "high"))
-
+    spans = _runs_within_words(numbers, F.col(column))
     gaps = []
     for bits in _BLOCK_BITS:
         spans = spans.withColumn("block", F.shiftright("low", bits)).repartition("block")
@@ -35,6 +26,19 @@ def missing_runs(numbers: DataFrame, column: str) -> DataFrame:
     return union_all(gaps).where(F.col("first") <= F.col("last"))
 
 
-def _numbers_in(bits: Column) -> Column:
-    places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda place: F.getbit(bits, place) == 1)
-    return F.transform(places, lambda place: F.shiftleft("word", _WORD_BITS) + place)
+def _runs_within_words(numbers: DataFrame, number: Column) -> DataFrame:
+    """The runs of consecutive numbers, from ``low`` to ``high``, cut at every multiple of 64."""
+    run_starts = F.col("bits").bitwiseAND(F.bitwise_not(F.shiftleft("bits", 1)))
+    rest = F.call_function("shiftrightunsigned", "bits", "place")
+    # Adding 1 clears exactly the lowest run of ones. It overflows only if that run is 63 long.
+    length = F.coalesce(
+        F.bit_count(rest.bitwiseAND(F.bitwise_not(F.try_add(rest, F.lit(1))))), F.lit(63)
+    )
+    low = F.col("word") + F.col("place")
+    return (
+        numbers.groupBy((number - number % 64).alias("word"))
+        .agg(F.bit_or(bit(number % 64)).alias("bits"))
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where(F.getbit(run_starts, "place") == 1)
+        .select(low.alias("low"), (low + (length - 1)).alias("high"))
+    )

@@ -89,7 +89,7 @@ def short_gaps(
 def overlaps(
     intervals: DataFrame, keys: Sequence[str], identifier: str, block: int = BLOCK
 ) -> DataFrame:
-    """The intervals that overlap others of their key, with ``overlap_count`` and ``shared_seconds``.
+    """The intervals that overlap others of their key: ``overlap_count`` and ``shared_seconds``.
 
     An interval overlaps those that are running when it starts and those that start before it
     stops. Both figures are differences of running totals, looked up at its two ends.

@@ -1,17 +1,14 @@
 """Moving people who have left, with all their shifts, out of the live tables."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftbook.functions.clock import date_literal
-from shiftbook.functions.values import or_zero
 from shiftbook.plans.warehouse import Warehouse
-from shiftbook.sources.scratch import materialize
+from shiftbook.sources.scratch import materialize, scratch_scope
 from shiftbook.sources.tables import Table
-from shiftbook.steps import side_by_side
 
 
 def archive_departed(live: Warehouse, archive: Warehouse, roster: DataFrame, cutoff: date) -> None:
@@ -27,20 +24,19 @@ def archive_departed(live: Warehouse, archive: Warehouse, roster: DataFrame, cut
         & (F.col("start_date") >= date_literal(cutoff))
     )
     staying = roster.select("employee_id").union(recent.select("employee_id")).distinct()
-    departed = materialize(employees.join(staying, "employee_id", "left_anti"))
-    their_shifts = worktimes.join(departed, "employee_id", "left_semi").select(*worktimes.columns)
-
-    months, *_ = side_by_side(
-        live.spark,
-        partial(live.worktimes.partitions_of, their_shifts),
-        partial(_add_missing, archive.employees, departed),
-        partial(_add_missing, archive.worktimes, their_shifts),
-    )
-    if departed.isEmpty():
-        return
-    remaining = live.worktimes.read(months).join(departed, "employee_id", "left_anti")
-    live.worktimes.replace_partitions(months, remaining.select(*worktimes.columns))
-    live.employees.replace(employees.join(departed, "employee_id", "left_anti"))
+    with scratch_scope():
+        departed = materialize(employees.join(staying, "employee_id", "left_anti"))
+        their_shifts = materialize(
+            worktimes.join(departed, "employee_id", "left_semi").select(*worktimes.columns)
+        )
+        _add_missing(archive.employees, departed)
+        _add_missing(archive.worktimes, their_shifts)
+        if departed.isEmpty():
+            return
+        months = live.worktimes.partitions_of(their_shifts)
+        remaining = live.worktimes.read(months).join(departed, "employee_id", "left_anti")
+        live.worktimes.replace_partitions(months, remaining.select(*worktimes.columns))
+        live.employees.replace(employees.join(departed, "employee_id", "left_anti"))
 
 
 def archive_contents(archive: Warehouse) -> DataFrame:
@@ -48,12 +44,12 @@ def archive_contents(archive: Warehouse) -> DataFrame:
     shifts = (
         archive.worktimes.read()
         .groupBy("employee_id")
-        .agg(F.count("*").alias("rows"), F.max("start_date").alias("last_start_date"))
+        .agg(F.count("*").alias("archived_rows"), F.max("start_date").alias("last_start_date"))
     )
     return (
         archive.employees.read()
         .join(shifts, "employee_id", "left")
-        .select("employee_id", "full_name", or_zero("rows").alias("archived_rows"), "last_start_date")
+        .fillna({"archived_rows": 0})
     )
 
 

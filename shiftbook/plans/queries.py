@@ -82,12 +82,13 @@ def files_to_monthly_reports(
     inboxes, folder = restore_inboxes(spark, data_dir), scratch_folder(spark, "reports")
     reports = load.close_month(trial_warehouse(spark), *inboxes, month, year, folder)
     reports["absent"] = reports["absent"].withColumn("hours", F.lit(None))
-    return labelled("report", {name: rows.toDF("ID", "Osoba", "hours") for name, rows in reports.items()})
+    alike = {name: rows.toDF("ID", "Osoba", "hours") for name, rows in reports.items()}
+    return labelled("report", alike)
 
 
 def reset_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh a full warehouse: empty its five tables, then load the staged delivery anew."""
-    staged = {name: read_table(spark, data_dir, name) for name in map(staging.staging_name, FEEDS)}
+    staged = {feed.staging_table: read_table(spark, data_dir, feed.staging_table) for feed in FEEDS}
     warehouse = trial_warehouse(spark)
     warehouse.adopt(**staged, **_stored_tables(spark, data_dir))
     stages = {"before": warehouse.summary()}
@@ -163,7 +164,8 @@ def export_delimited_files(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "export")
     for rows, feed in zip(read_stored(spark, data_dir), FEEDS, strict=True):
         export.export_feed(rows, feed, folder)
-    return labelled("feed", {feed.name: export.exported_lines(spark, feed, folder) for feed in FEEDS})
+    written = {feed.name: export.exported_lines(spark, feed, folder) for feed in FEEDS}
+    return labelled("feed", written)
 
 
 def _stored_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

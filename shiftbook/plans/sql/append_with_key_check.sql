@@ -3,7 +3,8 @@ WITH ids AS (
     SELECT 'employees' AS table_name, s.employee_id AS stored_id, n.employee_id AS new_id
     FROM stored_employees s FULL JOIN clean_employees n ON n.employee_id = s.employee_id
     UNION ALL
-    SELECT 'worktimes', s.id, n.id FROM stored_worktimes s FULL JOIN clean_worktimes n ON n.id = s.id
+    SELECT 'worktimes', s.id, n.id
+    FROM stored_worktimes s FULL JOIN clean_worktimes n ON n.id = s.id
     UNION ALL
     SELECT 'validation_errors', id, NULL FROM stored_errors
     UNION ALL

@@ -10,6 +10,7 @@ from shiftbook.operators.ordered import number_rows
 from shiftbook.plans.warehouse import Warehouse
 from shiftbook.schemas import FILE_LEDGER, LINES
 from shiftbook.sources.delimited import number_lines, read_lines, watch_inbox
+from shiftbook.sources.scratch import scratch_scope
 from shiftbook.streaming.job import StreamJob
 
 
@@ -19,16 +20,12 @@ def import_files(warehouse: Warehouse, feed: Feed, inbox: str, strict: bool = Fa
     Every file's verdict and reason goes to the side table ``<feed>_files``. With ``strict``, one
     refused file fails the import and leaves the staging table as it was.
     """
-    lines = read_lines(warehouse.spark, inbox)
-    verdicts = warehouse.table(f"{feed.name}_files").replace(file_verdicts(lines, feed))
-    if strict:
-        require_all_loaded(verdicts)
-    return warehouse.table(staging_name(feed)).replace(admitted_rows(lines, feed, verdicts))
-
-
-def staging_name(feed: Feed) -> str:
-    """The name of the table that a feed is staged in."""
-    return f"temp_{feed.name}s"
+    with scratch_scope():
+        lines = read_lines(warehouse.spark, inbox)
+        verdicts = warehouse.table(f"{feed.name}_files").replace(file_verdicts(lines, feed))
+        if strict:
+            require_all_loaded(verdicts)
+        return warehouse.table(feed.staging_table).replace(admitted_rows(lines, feed, verdicts))
 
 
 class IncrementalImport(StreamJob):
@@ -43,8 +40,8 @@ class IncrementalImport(StreamJob):
         super().__init__(spark, target)
         self.feed = feed
         self.inbox = inbox
-        self.checkpoint += f"_{feed.name}"
-        self.staged = self.table(staging_name(feed), feed.schema)
+        self.checkpoint += f"_{feed.staging_table}"
+        self.staged = self.table(feed.staging_table, feed.schema)
         self.ledger = self.table(f"{feed.name}_ledger", FILE_LEDGER)
 
     def process(self, batch: DataFrame, tag: str) -> None:
@@ -86,8 +83,8 @@ class DeliveryRecord(StreamJob):
     def __init__(self, spark: SparkSession, target: str, feed: Feed, inbox: str):
         super().__init__(spark, target)
         self.inbox = inbox
-        self.checkpoint += f"_{feed.name}_lines"
-        self.lines = self.table(f"{feed.name}_lines", f"{LINES.toDDL()}, file_name string")
+        self.checkpoint += f"_{feed.lines_table}"
+        self.lines = self.table(feed.lines_table, f"{LINES.toDDL()}, file_name string")
 
     def process(self, batch: DataFrame, tag: str) -> None:
         lines = number_lines(batch, self.inbox).withColumnRenamed("file_id", "file_name")

@@ -20,7 +20,7 @@ def trial_warehouse(spark: SparkSession) -> Warehouse:
 def restore_inbox(spark: SparkSession, data_dir: str, feed: Feed) -> str:
     """A scratch folder that holds all the archived files of a feed."""
     inbox = scratch_folder(spark, "inbox")
-    restore_files(read_table(spark, data_dir, f"{feed.name}_lines"), inbox)
+    restore_files(read_table(spark, data_dir, feed.lines_table), inbox)
     return inbox
 
 

@@ -4,7 +4,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
 
 from shiftbook import schemas
 from shiftbook.operators.frames import labelled
@@ -20,7 +19,7 @@ SCHEMAS = {
     "temp_employees": schemas.EMPLOYEES,
     "temp_worktimes": schemas.STAGED_WORKTIMES,
     "employees": schemas.EMPLOYEES,
-    "worktimes": StructType(list(schemas.WORKTIMES)).add("month_start", DateType()),
+    "worktimes": schemas.WORKTIMES_BY_MONTH,
     "validation_errors": schemas.ERROR_LOG,
 }
 
@@ -28,6 +27,19 @@ _RESETTING = "resetting"
 _RESET = "reset"
 
 
+def primary_key_faults(employees: DataFrame, worktimes: DataFrame) -> dict[str, DataFrame]:
+    """The ids of employees and of shifts that are null or repeated."""
+    return {
+        "null or repeated employee ids": broken_keys(employees, "employee_id"),
+        "null or repeated shift ids": broken_keys(worktimes, "id"),
+    }
+
+
+def foreign_key_faults(employees: DataFrame, worktimes: DataFrame) -> dict[str, DataFrame]:
+    """The employee ids that are on shifts but belong to no employee."""
+    return {"unknown employees on shifts": dangling_keys(worktimes, employees, "employee_id")}
+
+
 class Warehouse:
     """Two staging tables, two clean tables and the error log. Shifts are laid out by month."""
 
@@ -84,15 +96,9 @@ class Warehouse:
             self.table(name).read().createOrReplaceTempView(name)
 
     def check_keys(self) -> None:
-        """Fail unless the clean tables keep their primary keys and every shift has its employee."""
-        employees, worktimes = self.clean()
-        require_none(
-            {
-                "null or repeated employee ids": broken_keys(employees, "employee_id"),
-                "null or repeated shift ids": broken_keys(worktimes, "id"),
-                "unknown employees on shifts": dangling_keys(worktimes, employees, "employee_id"),
-            }
-        )
+        """Fail unless the clean tables keep their primary keys and their foreign key."""
+        tables = self.clean()
+        require_none(primary_key_faults(*tables) | foreign_key_faults(*tables))
 
     def summary(self, *names: str) -> DataFrame:
         """The row count and the range and sum of the keys of the named tables, or of all five."""

@@ -13,7 +13,9 @@ from shiftbook.reports.totals import monthly_totals
 from shiftbook.shifts import in_month, with_moments
 
 
-def absent_employees(employees: DataFrame, worktimes: DataFrame, month: int, year: int) -> DataFrame:
+def absent_employees(
+    employees: DataFrame, worktimes: DataFrame, month: int, year: int
+) -> DataFrame:
     """The employees who started no shift in the month."""
     return _named(employees.join(_who_worked(worktimes, month, year), "employee_id", "left_anti"))
 
@@ -26,7 +28,7 @@ def present_employees(
 
 
 def work_hours(employees: DataFrame, worktimes: DataFrame, month: int, year: int) -> DataFrame:
-    """The hours of each employee present, highest first; null if no shift of theirs has a length."""
+    """The hours of each employee present, highest first; null if none of their shifts has any."""
     totals = monthly_totals(with_moments(in_month(worktimes, month, year)))
     return _ranking(employees, totals, "Godziny", hours(F.col("seconds")))
 

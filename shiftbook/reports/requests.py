@@ -27,7 +27,8 @@ def answer_requests(requests: DataFrame, employees: DataFrame, worktimes: DataFr
     totals = monthly_totals(with_moments(in_months(worktimes, months)))
     # The null month stands for all those that do not exist, in which everybody is absent.
     every_month = F.concat(literal_array(months, "date"), F.array(F.lit(None).cast("date")))
-    attendance = employees.withColumn("month_start", F.explode(every_month)).join(totals, KEYS, "left")
+    grid = employees.withColumn("month_start", F.explode(every_month))
+    attendance = grid.join(totals, KEYS, "left")
     figure = F.when(report == "hours", hours(F.col("seconds"))).when(
         report == "overtime", decimal_hours(F.col("overtime_microhours"))
     )

@@ -54,7 +54,11 @@ def restate(table: Table, changes: DataFrame, tag: str | None = None) -> DataFra
     amounts = materialize(_add_up(amounts))
     add_to_totals(table, amounts, tag)
 
-    reported = {"shift_count": "shifts", "seconds": "seconds", "overtime_seconds": "overtime_seconds"}
+    reported = {
+        "shift_count": "shifts",
+        "seconds": "seconds",
+        "overtime_seconds": "overtime_seconds",
+    }
     has_changed = F.greatest(*(F.abs(name) for name in reported)) > 0
     changed = amounts.where(has_changed).select(*KEYS, F.struct(*reported).alias("change"))
     columns = []

@@ -43,6 +43,9 @@ WORKTIMES = (
     .add("stop_time", StringType())
 )
 
+# Clean shifts as a warehouse lays them out, one folder per month of their start.
+WORKTIMES_BY_MONTH = StructType(list(WORKTIMES)).add("month_start", DateType())
+
 # An error log that holds free text only.
 MESSAGES = StructType().add("id", LongType()).add("message", StringType())
 

@@ -4,12 +4,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results never depend on these settings. The adaptive ones let Spark split the join partition
-# of a hot key, such as a shared badge, even where that costs one more shuffle.
+# Results never depend on these settings.
 SETTINGS = {
+    # Split the join partition of a hot key, such as a shared badge, even at the cost of a shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Room for the list of splits of a very large import; anything bigger is shuffled instead.
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

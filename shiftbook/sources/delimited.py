@@ -57,7 +57,8 @@ def number_lines(text: DataFrame, inbox: str) -> DataFrame:
     return (
         scanned.join(materialize(splits), ["path", "split"])
         .where(place > 0)
-        .select("file_id", (F.col("lines_before") + place).alias("line_no"), "modified_at", "raw_line")
+        .withColumn("line_no", F.col("lines_before") + place)
+        .select("file_id", "line_no", "modified_at", "raw_line")
     )
 
 

@@ -46,9 +46,17 @@ class Location:
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(self._path.toString())
 
-    def new_temporary_folder(self, label: str) -> str:
-        """Make a uniquely named folder inside this one that lasts until the application ends."""
-        folder = self._new_path(self._path, f"{label}-{uuid4().hex}")
-        self._files.mkdirs(folder)
-        self._files.deleteOnExit(folder)
-        return folder.toString()
+
+class TemporaryFolder(Location):
+    """A new, uniquely named folder inside ``parent``. It is the only thing this library deletes."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
+        super().__init__(spark, self.path)
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Delete the folder now instead of when the application ends."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

@@ -2,13 +2,16 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftbook.sources.locations import Location
+from shiftbook.sources.locations import TemporaryFolder
 from shiftbook.sources.tables import Table
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may go without one."""
@@ -23,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder on shared storage that is removed when the application ends."""
-    return Location(spark, shared_folder(spark)).new_temporary_folder(label)
+    return TemporaryFolder(spark, shared_folder(spark), label).path
 
 
 def scratch_table(spark: SparkSession, label: str, partition_by: str | None = None) -> Table:
@@ -40,9 +43,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     is the one plan in which it can split the partition of a hot key.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = TemporaryFolder(spark, shared_folder(spark), "step")
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
+    rows.write.mode("append").parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Delete what a block materializes when the block ends, not only when the application does."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
 
 
 @contextmanager

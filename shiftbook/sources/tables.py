@@ -92,7 +92,7 @@ class Table:
     def replace_partitions(
         self, partitions: Iterable, rows: DataFrame, tag: str | None = None
     ) -> None:
-        """Take some partitions out and put ``rows`` in, in one step. Other files are not touched."""
+        """Take some partitions out and put ``rows`` in, in one step; other files are untouched."""
         if not self.has_tag(tag):
             self._write(rows, self._holds_any(partitions), tag)
 

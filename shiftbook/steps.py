@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -12,6 +13,7 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
 
     Returns their results in order. If one fails, its error is raised after all have ended.
     """
+    in_this_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, in_this_job_group(step)) for step in steps]
     return [step.result() for step in running]

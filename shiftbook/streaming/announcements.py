@@ -55,10 +55,8 @@ class EmployeeWait(StreamJob):
             arrived = self._decide(batch.where(is_shift))
             self.final.append(arrived.where(is_known), tag)
 
-            concerned = self.held.read().join(news, "employee_id", "left_semi")
-            revised = self._decide(concerned, "released_at").where(
-                ~F.equal_null("released_at", "was_released_at")
-            )
+            earlier = self.held.read().withColumnRenamed("released_at", "before")
+            revised = self._decide(earlier, "before").where(~F.equal_null("released_at", "before"))
             months = self.held.partitions_of(revised)
             held = self._decide(self.held.read(months)).unionByName(arrived.where(~is_known))
             self.held.replace_partitions(months, held, tag)
@@ -67,7 +65,8 @@ class EmployeeWait(StreamJob):
         lines = self.final.read().unionByName(self.held.read())
         return lines.select(*_LINE, "status", "released_at")
 
-    def _decide(self, lines: DataFrame, *remembered: str) -> DataFrame:
+    def _decide(self, lines: DataFrame, *also_kept: str) -> DataFrame:
+        """The outcome of shift lines by all the announcements read so far."""
         announced_at, received_at = F.col("announced_at"), F.col("received_at")
         in_time = announced_at <= received_at + self.patience
         status = F.when(announced_at <= received_at, "known").when(in_time, "waited")
@@ -80,7 +79,7 @@ class EmployeeWait(StreamJob):
                 F.when(in_time, F.greatest(announced_at, received_at)).alias("released_at"),
                 received_at,
                 month_of(received_at).alias("arrival_month"),
-                *(F.col(name).alias(f"was_{name}") for name in remembered),
+                *also_kept,
             )
         )
 

@@ -1,13 +1,13 @@
 """Jobs on streams of clean shifts (:data:`shiftbook.schemas.WORKTIMES`)."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiftbook.functions.clock import HOUR, month_of, timestamp_of
 from shiftbook.functions.hours import REGULAR_SHIFT, excess
 from shiftbook.operators.intervals import fuse
 from shiftbook.shifts import worked_shifts
-from shiftbook.sources.scratch import cached
+from shiftbook.sources.scratch import cached, materialize
 from shiftbook.streaming.job import StreamJob
 
 LONGEST_BREAK = 2 * HOUR
@@ -37,25 +37,30 @@ class DutySessions(StreamJob):
         )
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        reach = batch.groupBy(F.col("employee_id").alias("arriving")).agg(
-            (F.min("start") - self.gap).alias("since"), (F.max("stop") + self.gap).alias("until")
-        )
         is_within_reach = [
             F.col("employee_id") == F.col("arriving"),
             F.col("stop") >= F.col("since"),
             F.col("start") <= F.col("until"),
         ]
         with cached(batch):
-            oldest_month = reach.agg(month_of(timestamp_of(F.min("since")))).scalar()
+            reach = materialize(
+                batch.groupBy(F.col("employee_id").alias("arriving")).agg(
+                    (F.min("start") - self.gap).alias("since"),
+                    (F.max("stop") + self.gap).alias("until"),
+                )
+            )
+            oldest_month = reach.agg(_month(F.min("since"))).scalar()
             recent = self.sessions.read().where(F.col("end_month") >= oldest_month)
             months = self.sessions.partitions_of(recent.join(reach, is_within_reach, "left_semi"))
+
             stored = self.sessions.read(months).drop("end_month")
             touched = stored.join(reach, is_within_reach, "left_semi").unionByName(batch)
-            sessions = stored.join(reach, is_within_reach, "left_anti").unionByName(
+            sessions = (
                 fuse(touched, ["employee_id"], self.gap, ["shift_count", "seconds"])
+                .unionByName(stored.join(reach, is_within_reach, "left_anti"))
+                .withColumn("end_month", _month(F.col("stop")))
             )
-            end_month = month_of(timestamp_of(F.col("stop")))
-            self.sessions.replace_partitions(months, sessions.withColumn("end_month", end_month), tag)
+            self.sessions.replace_partitions(months, sessions, tag)
 
     def result(self) -> DataFrame:
         return self.sessions.read().select(
@@ -105,7 +110,8 @@ class OvertimeAlerts(StreamJob):
         so_far = F.sum("overtime").over(Window.partitionBy(*employee_year).orderBy("start_date"))
 
         def by_date(rows: DataFrame) -> DataFrame:
-            return rows.groupBy(*employee_year, "start_date").agg(F.sum("overtime").alias("overtime"))
+            dates = rows.groupBy(*employee_year, "start_date")
+            return dates.agg(F.sum("overtime").alias("overtime"))
 
         with cached(batch):
             self.days.append(by_date(batch), tag)
@@ -127,3 +133,7 @@ class OvertimeAlerts(StreamJob):
 
     def result(self) -> DataFrame:
         return self.alerts.read()
+
+
+def _month(moment: Column) -> Column:
+    return month_of(timestamp_of(moment))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from shiftbook.sources.scratch import scratch_scope
 from shiftbook.sources.tables import Table
 
 _IDS_PER_RANGE = 2**20
@@ -47,12 +48,12 @@ class StreamJob(ABC):
         """What the job has made of everything that has arrived so far."""
 
     def start(self, *streams: DataFrame, every: str | None = "1 minute") -> StreamingQuery:
-        """Go on from the checkpoint, with a batch ``every`` so often or until nothing is waiting."""
+        """Go on from the checkpoint: with a batch ``every`` so often, or until nothing waits."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(lambda batch, number: self.process(batch, f"batch {number}"))
+            .foreachBatch(self._run_batch)
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
             .start()
@@ -68,3 +69,7 @@ class StreamJob(ABC):
         if not table.exists():
             table.clear(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
         return table
+
+    def _run_batch(self, batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            self.process(batch, f"batch {number}")

@@ -36,7 +36,7 @@ def stream_rejection_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_await_employee(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold the shifts of employees not yet announced for fourteen days instead of rejecting them."""
+    """Hold shifts for fourteen days if their employee has not been announced yet."""
     job = EmployeeWait(spark, scratch_folder(spark, "waiting"))
     return backfill(job, *read_archive(spark, data_dir), arrival="file_id")
 

@@ -7,7 +7,9 @@ SELECT
     max(so_far)::BIGINT AS year_seconds
 FROM (
     SELECT
-        *, sum(overtime) OVER (PARTITION BY employee_id, year(start_date) ORDER BY start_date) AS so_far
+        *,
+        sum(overtime) OVER (PARTITION BY employee_id, year(start_date) ORDER BY start_date)
+            AS so_far
     FROM worked_shifts
 )
 WHERE so_far > 540000

@@ -2,7 +2,9 @@
 WITH outcomes AS (
     SELECT received_at, if(codes = [], 'valid', 'invalid') AS outcome FROM checked_shift_rows
     UNION ALL
-    SELECT received_at, 'malformed' FROM data_lines WHERE feed = 'worktime' AND faulty_at IS NOT NULL
+    SELECT received_at, 'malformed'
+    FROM data_lines
+    WHERE feed = 'worktime' AND faulty_at IS NOT NULL
 )
 SELECT
     (received_at::DATE - age::INTEGER)::TIMESTAMP AS window_start,

@@ -10,11 +10,11 @@ from shiftbook.functions.clock import timestamp_of
 from shiftbook.functions.hours import decimal_hours, hours
 from shiftbook.reports.totals import KEYS, MEASURES, add_to_totals, monthly_totals
 from shiftbook.shifts import with_moments, with_month, worked_shifts
-from shiftbook.sources.scratch import cached
+from shiftbook.sources.scratch import cached, materialize
 from shiftbook.steps import side_by_side
 from shiftbook.streaming.job import StreamJob
-from shiftbook.validation.log import violations
-from shiftbook.validation.rules import accepted, check_worktimes, valid_employees, valid_worktimes
+from shiftbook.validation.log import violations, with_messages
+from shiftbook.validation.rules import accepted, check_shift_rows, check_worktimes, valid_employees
 
 
 class ShiftValidation(StreamJob):
@@ -23,12 +23,14 @@ class ShiftValidation(StreamJob):
     def __init__(self, spark: SparkSession, target: str, staged_employees: DataFrame):
         super().__init__(spark, target)
         self.employees = valid_employees(staged_employees)
-        self.clean = self.table("clean", f"{schemas.WORKTIMES.toDDL()}, month_start date", "month_start")
-        self.log = self.table("log", "id bigint, employee_id bigint, rule_id string, message string")
+        self.clean = self.table("clean", schemas.WORKTIMES_BY_MONTH, partition_by="month_start")
+        self.log = self.table(
+            "log", "id bigint, employee_id bigint, rule_id string, message string"
+        )
 
     def process(self, batch: DataFrame, tag: str) -> None:
         with cached(check_worktimes(batch, self.employees)) as checked:
-            messages = violations(checked.select("id", "employee_id", "rules"), "id")
+            messages = with_messages(violations(checked.select("id", "employee_id", "rules")), "id")
             side_by_side(
                 self.spark,
                 partial(self.clean.append, with_month(accepted(checked)), tag),
@@ -60,9 +62,10 @@ class RunningTotals(StreamJob):
         )
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        shifts = worked_shifts(valid_worktimes(batch, self.employees))
-        with cached(monthly_totals(shifts)) as amounts:
-            add_to_totals(self.totals, amounts, tag)
+        # The roster is checked against the sums, so a shared badge is looked up once a month.
+        amounts = monthly_totals(worked_shifts(accepted(check_shift_rows(batch))))
+        valid = amounts.join(self.employees, "employee_id", "left_semi")
+        add_to_totals(self.totals, materialize(valid), tag)
 
     def result(self) -> DataFrame:
         return (

@@ -5,15 +5,17 @@ from pyspark.sql import functions as F
 
 from shiftbook.functions.hours import excess
 from shiftbook.functions.values import bit, or_zero
+from shiftbook.operators.frames import labelled
 from shiftbook.shifts import with_month, worked_shifts
-from shiftbook.validation.log import records
 from shiftbook.validation.rules import (
+    EMPLOYEE,
     RULES,
+    WORKTIME,
     Rule,
     accepted,
     check_employees,
+    check_roster,
     check_shift_rows,
-    check_worktimes,
     is_accepted,
     valid_employees,
     violates,
@@ -38,11 +40,13 @@ def rule_summary(staged_employees: DataFrame, staged_worktimes: DataFrame) -> Da
         )
 
     employees = check_employees(staged_employees)
-    worktimes = check_worktimes(staged_worktimes, accepted(employees))
+    shift_counts = check_shift_rows(staged_worktimes).groupBy("employee_id", "rules").count()
+    counts = {
+        EMPLOYEE: employees.groupBy("rules").count(),
+        WORKTIME: check_roster(shift_counts, accepted(employees)).drop("employee_id"),
+    }
     return (
-        records(employees, worktimes, "rules")
-        .groupBy("entity", "rules")
-        .count()
+        labelled("entity", counts)
         .agg(F.array(*map(score, RULES)).alias("scores"))
         .select(F.inline("scores"))
         .withColumn("rate", F.try_divide("violations", "checked_rows"))
@@ -75,7 +79,8 @@ def absences_from_rejects(
 ) -> DataFrame:
     """The employees and months that would show as absent only because every shift was rejected."""
     employee_month = ["employee_id", "month_start"]
-    started = with_month(check_shift_rows(staged_worktimes).dropna(subset=["start_date", "start_time"]))
+    shifts = with_month(check_shift_rows(staged_worktimes))
+    started = shifts.dropna(subset=["start_date", "start_time"])
     days = F.bit_or(bit(F.dayofmonth("start_date")))
     only_rejected = (
         started.groupBy(*employee_month)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shiftbook import schemas
 from shiftbook.operators.frames import evaluate_once, labelled
 from shiftbook.operators.ordered import number_rows
-from shiftbook.sources.scratch import materialize
+from shiftbook.sources.scratch import cached, materialize
 from shiftbook.validation.rules import EMPLOYEE, RULES, WORKTIME, is_accepted
 
 _NUMBER = "-?[0-9]+"
@@ -26,23 +26,24 @@ def records(employees: DataFrame, worktimes: DataFrame, *columns: str) -> DataFr
     )
 
 
-def violations(checked: DataFrame, key: str) -> DataFrame:
-    """One row for each rule that a checked row violates, with its ``rule_id`` and ``message``."""
+def violations(checked: DataFrame) -> DataFrame:
+    """One row for each rule that a checked row violates, named in ``rule_id``."""
+    rejected = checked.where(~is_accepted())
+    return rejected.withColumn("rule_id", F.explode(F.split("rules", ","))).drop("rules")
+
+
+def with_messages(violated: DataFrame, key: str) -> DataFrame:
+    """Add the ``message`` of each violation; ``key`` is the column of the record's id."""
     templates = F.create_map(*(F.lit(text) for rule in RULES for text in (rule.code, rule.message)))
-    return (
-        checked.where(~is_accepted())
-        .withColumn("rule_id", F.explode(F.split("rules", ",")))
-        .withColumn("message", F.printf(templates[F.col("rule_id")], key, "employee_id"))
-        .drop("rules")
-    )
+    return violated.withColumn("message", F.printf(templates[F.col("rule_id")], key, "employee_id"))
 
 
 def error_log(employees: DataFrame, worktimes: DataFrame, first_id: int = 1) -> DataFrame:
     """The log of checked employees and shifts, numbered without gaps by entity, record and rule."""
-    entries = violations(records(employees, worktimes, "employee_id", "rules"), "record_id")
-    # Codes sort in rule order within a record, because R1 never comes with another rule.
-    numbered = number_rows(entries.drop("employee_id"), [*_RECORD, "rule_id"], "id", first_id)
-    return numbered.select(*schemas.ERROR_LOG.names)
+    with cached(violations(records(employees, worktimes, "employee_id", "rules"))) as entries:
+        # Codes sort in rule order within a record, because R1 never comes with another rule.
+        numbered = number_rows(entries, [*_RECORD, "rule_id"], "id", first_id)
+    return with_messages(numbered, "record_id").select(*schemas.ERROR_LOG.names)
 
 
 def parse_messages(log: DataFrame) -> DataFrame:
@@ -76,7 +77,7 @@ def parse_messages(log: DataFrame) -> DataFrame:
 
 
 def triage(log: DataFrame, stored: DataFrame, staged: DataFrame) -> DataFrame:
-    """Say of each log row whether its record has been ``loaded`` or ``staged`` since, or is ``open``.
+    """Say of each log row whether its record is now ``loaded`` or ``staged``, or still ``open``.
 
     ``stored`` and ``staged`` are results of :func:`records`. They are narrowed to the records that
     the log names before anything else is done with them.

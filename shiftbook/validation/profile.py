@@ -38,17 +38,20 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
 
 def layout_census(staged_worktimes: DataFrame) -> DataFrame:
     """The shapes in which dates and times arrive: ``7:05:00 AM`` has the shape ``9:99:99 a``."""
-    value = F.coalesce("value", F.lit(""))
-    shape = F.regexp_replace(F.regexp_replace(value, "[0-8]", "9"), r"\p{L}+", "a")
-    return (
-        staged_worktimes.unpivot("employee_id", list(TIME_FIELDS), "column_name", "value")
+    layout = ["column_name", "shape"]
+    shape = F.regexp_replace(F.translate("value", "012345678", "9" * 9), r"\p{L}+", "a")
+    cells = staged_worktimes.fillna("").unpivot("employee_id", TIME_FIELDS, "column_name", "value")
+    # A minimum of text makes Spark sort its input, so it is taken over the distinct values only.
+    values = (
+        cells.groupBy("column_name", "value")
+        .count()
         .groupBy("column_name", shape.alias("shape"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("employee_id").alias("employee_count"),
-            F.min(value).alias("example"),
-        )
+        .agg(F.sum("count").alias("row_count"), F.min("value").alias("example"))
+    )
+    senders = cells.groupBy("column_name", shape.alias("shape")).agg(
+        F.count_distinct("employee_id").alias("employee_count")
     )
+    return values.join(senders, layout).select(*layout, "row_count", "employee_count", "example")
 
 
 def _cells(table: DataFrame) -> DataFrame:

@@ -69,7 +69,7 @@ def repair_rejected_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def error_log_triage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the free-text log of earlier loads into rules and records, and show what is still open."""
+    """Turn the free-text log of earlier loads into rules and records, and show what is open."""
     return log.triage(
         read_table(spark, data_dir, "stored_errors"),
         stored=log.records(*read_stored(spark, data_dir)),

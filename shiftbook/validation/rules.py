@@ -99,17 +99,22 @@ def check_shift_rows(staged: DataFrame) -> DataFrame:
     ).select(*staged.columns, "rules")
 
 
-def check_worktimes(staged: DataFrame, clean_employees: DataFrame) -> DataFrame:
-    """Like :func:`check_shift_rows`, but a shift that passes must also have a clean employee."""
+def check_roster(checked_shifts: DataFrame, clean_employees: DataFrame) -> DataFrame:
+    """Reject those of the shifts accepted so far whose employee is not a clean one."""
     known = clean_employees.select("employee_id", F.lit(True).alias("is_known"))
     rules = F.when(is_accepted() & F.col("is_known").isNull(), "R1").otherwise(F.col("rules"))
     return (
-        check_shift_rows(staged)
-        .join(known, "employee_id", "left")
-        .select(*staged.columns, rules.alias("rules"))
+        checked_shifts.join(known, "employee_id", "left")
+        .withColumn("rules", rules)
+        .select(*checked_shifts.columns)
     )
 
 
+def check_worktimes(staged: DataFrame, clean_employees: DataFrame) -> DataFrame:
+    """Staged shifts with all the ``rules`` they violate."""
+    return check_roster(check_shift_rows(staged), clean_employees)
+
+
 def valid_employees(staged: DataFrame) -> DataFrame:
     """The staged employees that pass."""
     return accepted(check_employees(staged))

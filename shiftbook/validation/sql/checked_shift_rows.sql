@@ -1,7 +1,8 @@
 -- Every staged shift with its readable moments and the rules it violates on its own.
 -- uses: staged_shifts
 WITH layout AS (
-    SELECT '^(\d{1,2}\.\d{2}\.\d{4}) +((?:[01]?\d|2[0-3]):[0-5]\d:[0-5]\d)(?:[.,](\d+))?$' AS pattern
+    SELECT '^(\d{1,2}\.\d{2}\.\d{4}) +((?:[01]?\d|2[0-3]):[0-5]\d:[0-5]\d)(?:[.,](\d+))?$'
+        AS pattern
 ), parts AS (
     SELECT
         staged_shifts.*,

@@ -1,4 +1,4 @@
-"""Small tables full of edge cases. Every name and all the corrupted text is made up for the tests."""
+"""Small tables full of edge cases. All names and corrupted texts are made up for the tests."""
 
 import random
 from datetime import date, datetime, timedelta
@@ -219,7 +219,7 @@ def _stored_errors() -> list[tuple]:
 
 def _as_lines(files: list[tuple[datetime, list[str]]], header: str) -> list[tuple]:
     return [
-        (int((arrival - datetime(2022, 12, 6)).total_seconds()) * 10**6 + place, number, arrival, line)
+        ((arrival - datetime(2022, 12, 6)).days * 10**11 + place, number, arrival, line)
         for place, (arrival, lines) in enumerate(files)
         for number, line in enumerate([["\ufeff" + header, header, ""][place % 3], *lines], 1)
     ]

@@ -18,8 +18,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # Tiny inputs gain nothing from the optimising compiler but wait for it.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-Xms4g -XX:+UseParallelGC",
+            "spark.sql.codegen.cache.maxEntries": "3000",
             "spark.log.level": "OFF",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Europe/Warsaw",

@@ -29,23 +29,34 @@ def test_a_report_is_shown_highest_first(run, loaded):
 
 
 def test_a_query_runs_on_a_warehouse_with_its_own_options(spark, run, loaded, tmp_path):
-    run("query", "present_employees_report", loaded.root, "--month", 3, "--output", tmp_path / "out")
+    run(
+        "query", "present_employees_report", loaded.root, "--month", 3, "--output", tmp_path / "out"
+    )
     assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [(8, "Uma Ryś")]
 
 
 def test_a_new_roster_is_imported_merged_and_exported(run, warehouse, tmp_path):
-    run("import", warehouse.root, "employee", write_delivery(tmp_path / "new.csv", [(1, "Jan Sowa")]))
+    run(
+        "import",
+        warehouse.root,
+        "employee",
+        write_delivery(tmp_path / "new.csv", [(1, "Jan Sowa")]),
+    )
     assert "updated" in run("merge", warehouse.root)
     run("archive", warehouse.root, "--to", tmp_path / "archive", "--cutoff", "2030-01-01")
     run("export", warehouse.root, "--to", tmp_path)
-    lines = {line for path in tmp_path.glob("employee/*.csv") for line in path.read_text().splitlines()}
+    lines = {
+        line for path in tmp_path.glob("employee/*.csv") for line in path.read_text().splitlines()
+    }
     assert lines == {"employee_id;full_name", "1;Jan Sowa"}
 
 
 def test_new_files_are_imported_and_appended_to_empty_tables(spark, run, loaded, tmp_path):
     tables = tmp_path / "tables"
     run("reset", tables)
-    for feed, rows in (("employee", golden.STAGED_EMPLOYEES), ("worktime", golden.STAGED_WORKTIMES)):
+    for feed, rows in (
+        ("employee", golden.STAGED_EMPLOYEES), ("worktime", golden.STAGED_WORKTIMES)
+    ):
         write_delivery(tmp_path / feed / "first.csv", rows)
         run("import-new", tables, feed, tmp_path / feed)
     run("append", tables, "--strict")

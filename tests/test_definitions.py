@@ -23,7 +23,9 @@ def check(spark, name, data_dir):
 @pytest.fixture(scope="module")
 def outcomes(request, spark, folders):
     """The selected cases, run a few at a time because each is too small to fill the machine."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     pool = ThreadPoolExecutor(max_workers=6)
     yield {
         (case["name"], case["kind"]): pool.submit(check, spark, case["name"], folders[case["kind"]])

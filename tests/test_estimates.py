@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
+import numpy as np
 import pytest
 
 from shiftbook import schemas
@@ -38,7 +39,9 @@ def test_active_employees_are_within_five_percent(worktimes):
     assert [row[0] for row in found] == sorted(by_date)
     for day, *estimates in found:
         for days, estimate in zip(sketches.TRAILING_DAYS, estimates, strict=True):
-            exact = len(set().union(*(by_date.get(day - timedelta(age), ()) for age in range(days))))
+            exact = len(
+                set().union(*(by_date.get(day - timedelta(age), ()) for age in range(days)))
+            )
             assert abs(estimate - exact) <= max(0.05 * exact, 2)
 
 
@@ -49,11 +52,11 @@ def test_percentiles_are_within_half_a_percent_of_rank(worktimes):
         lengths["all"].append(seconds)
     found = rows_of(sketches.length_percentiles(shifts))
     assert [row[:2] for row in found] == sorted((period, len(of)) for period, of in lengths.items())
-    for period, count, *estimates in found:
+    for period, _, *estimates in found:
         assert estimates == sorted(estimates)
         for percent, estimate in zip(sketches.PERCENTILES, estimates, strict=True):
-            assert sum(value < estimate for value in lengths[period]) <= (percent + 0.5) / 100 * count
-            assert sum(value <= estimate for value in lengths[period]) >= (percent - 0.5) / 100 * count
+            assert np.mean(np.less(lengths[period], estimate)) <= percent / 100 + 0.005
+            assert np.mean(np.less_equal(lengths[period], estimate)) >= percent / 100 - 0.005
 
 
 def test_heavy_badges_are_all_found_and_light_ones_never(worktimes):
@@ -74,7 +77,8 @@ def test_a_sample_is_even_and_depends_only_on_the_seed(worktimes):
         strata[day.replace(day=1), seconds > 8 * 3600].append(number)
     sample = rows_of(stratified_sample(shifts, 100, seed=1))
     assert rows_of(stratified_sample(shifts.repartition(7, "seconds"), 100, seed=1)) == sample
-    assert rows_of(stratified_sample(shifts, 3, seed=1)) != rows_of(stratified_sample(shifts, 3, seed=2))
+    one, another = (rows_of(stratified_sample(shifts, 3, seed)) for seed in (1, 2))
+    assert one != another
     for stratum, ids in strata.items():
         drawn = {row[0]: row[-1] for row in sample if row[2:4] == stratum}
         assert len(drawn) == min(100, len(ids))

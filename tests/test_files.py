@@ -38,14 +38,18 @@ def numbered_lines(spark, inbox):
 
 
 def test_fields_are_split_by_position_and_checked(spark):
-    lines = frame(spark, enumerate(["0;header", "", "  ", *LINES], 1), "line_no long, raw_line string")
+    lines = frame(
+        spark, enumerate(["0;header", "", "  ", *LINES], 1), "line_no long, raw_line string"
+    )
     parsed = rows_of(parse_lines(lines, EMPLOYEE_FEED))
     assert {row[1]: row[2:] for row in parsed} == LINES
 
 
 @pytest.mark.parametrize("line_end", ["\r\n", "\n"])
 def test_lines_keep_their_numbers_when_many_tasks_read_a_file(spark, tmp_path, line_end):
-    lines = ["", "header", *(f"{number};{'ż' * (number % 9)}" * (number % 4) for number in range(300))]
+    lines = [
+        "", "header", *(f"{number};{'ż' * (number % 9)}" * (number % 4) for number in range(300))
+    ]
     (tmp_path / "site a+b 100%.csv").write_bytes(line_end.join(lines).encode("utf-8-sig"))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
         found = numbered_lines(spark, tmp_path)
@@ -91,7 +95,9 @@ def test_a_faulty_file_is_refused_whole_and_named(warehouse, tmp_path):
 @pytest.mark.parametrize("stops_at", ["ledger", "staged"])
 def test_a_stopped_incremental_run_is_finished_without_doubling_rows(spark, tmp_path, stops_at):
     def job():
-        return IncrementalImport(spark, str(tmp_path / "tables"), EMPLOYEE_FEED, str(tmp_path / "in"))
+        return IncrementalImport(
+            spark, str(tmp_path / "tables"), EMPLOYEE_FEED, str(tmp_path / "in")
+        )
 
     write_delivery(tmp_path / "in" / "b.csv", [(1, "Ewa"), (2, "Jan")])
     with crash_before_publishing(getattr(job(), stops_at)):

@@ -53,7 +53,7 @@ def test_effects_solve_the_ridge_regression(spark, folders, kind):
 
 def test_clusters_are_tight_and_their_distances_true(worktimes):
     shifts = worked_shifts(worktimes)
-    table = shifts.select("employee_id", "start_date", "start_time", "seconds").toArrow().to_pandas()
+    table = shifts.toArrow().to_pandas()
     quarter = table.start_time.str[:2].astype(int) // 6
     traits = table[["employee_id"]].assign(
         **{f"quarter_{number}": quarter == number for number in range(4)},
@@ -68,7 +68,9 @@ def test_clusters_are_tight_and_their_distances_true(worktimes):
     assert found.shift_count.to_dict() == counts[counts >= 20].to_dict()
     means = shares.groupby(found.cluster).mean().reindex(range(6))
     distances = np.linalg.norm(shares.to_numpy()[:, None] - means.to_numpy(), axis=2)
-    assert list(found.distance) == pytest.approx(distances[range(len(found)), found.cluster], abs=1e-9)
+    assert list(found.distance) == pytest.approx(
+        distances[range(len(found)), found.cluster], abs=1e-9
+    )
     assert (found.distance**2).sum() <= 0.3 * ((shares - shares.mean()) ** 2).sum().sum()
     assert (np.nanargmin(distances, axis=1) == found.cluster).mean() >= 0.95
 
@@ -120,9 +122,19 @@ def test_lengths_beat_the_overall_median_without_seeing_held_out_stops(worktimes
 
 
 def test_lengths_fall_back_on_ever_wider_circles(spark):
-    history = weekday_shifts(1, 8, 8) + weekday_shifts(1, 18, 3, weeks=1) + weekday_shifts(2, 22, 10, weeks=2)
-    starts = [(1, "17:55:00"), (1, "12:00:00"), (9, "22:05:00"), (9, "03:00:00"), (9, "3:00"), (None, "03:00:00")]
-    unfinished = [(-n, employee, CUTOFF, time, None, None) for n, (employee, time) in enumerate(starts, 1)]
+    history = weekday_shifts(1, 8, 8) + weekday_shifts(1, 18, 3, weeks=1)
+    history += weekday_shifts(2, 22, 10, weeks=2)
+    starts = [
+        (1, "17:55:00"),
+        (1, "12:00:00"),
+        (9, "22:05:00"),
+        (9, "03:00:00"),
+        (9, "3:00"),
+        (None, "03:00:00"),
+    ]
+    unfinished = [
+        (-n, employee, CUTOFF, time, None, None) for n, (employee, time) in enumerate(starts, 1)
+    ]
     found = rows_of(estimate_lengths(frame(spark, history + unfinished, schemas.WORKTIMES), CUTOFF))
     assert {row[0]: row[3] / 3600 for row in found} == {-1: 3, -2: 8, -3: 10, -4: 8}
 
@@ -138,7 +150,8 @@ def test_planted_oddities_lead_the_anomaly_ranking(spark):
         stored_shift(-4, 4, "2023-02-10 08:10:00", 8),
         stored_shift(-5, 9, "2023-02-13 17:00:00", 10),
     ]
-    ranking = anomaly_scores(worked_shifts(frame(spark, rows + planted, schemas.WORKTIMES))).collect()
+    shifts = worked_shifts(frame(spark, rows + planted, schemas.WORKTIMES))
+    ranking = anomaly_scores(shifts).collect()
     assert sorted(row.id for row in ranking) == sorted(row[0] for row in rows + planted)
     assert {row.id for row in ranking[:5]} == {row[0] for row in planted}
 
@@ -154,9 +167,12 @@ def test_an_orphan_goes_to_someone_with_the_habit_who_is_free_that_day(spark):
         for number, (claimed, time) in enumerate(claims)
     ]
     found = suggest_owners(
-        roster, frame(spark, staged, schemas.STAGED_WORKTIMES), frame(spark, known, schemas.WORKTIMES)
+        roster, frame(spark, staged, schemas.STAGED_WORKTIMES), frame(
+            spark, known, schemas.WORKTIMES
+        )
     )
-    assert rows_of(found.select("id", "place", "suggested_employee_id", F.round("confidence", 1))) == [
+    suggestions = found.select("id", "place", "suggested_employee_id", F.round("confidence", 1))
+    assert rows_of(suggestions) == [
         (0, 1, 1700, 1.0),
         (1, 1, 1500, 1.0),
         (1, 2, 1234, 0.0),
@@ -172,7 +188,9 @@ def test_hidden_owners_are_mostly_among_the_suggestions(spark, worktimes):
     roster, staged = read_staging(spark, sample_data("sf0.01"))
     owned = rows_of(staged.join(roster, "employee_id").select("id", "employee_id"))
     owners = dict(random.Random(5).sample(owned, 300))
-    hidden = staged.withColumn("employee_id", F.when(~F.col("id").isin(*owners), F.col("employee_id")))
+    hidden = staged.withColumn(
+        "employee_id", F.when(~F.col("id").isin(*owners), F.col("employee_id"))
+    )
     found = rows_of(suggest_owners(roster, hidden, worktimes).select("id", "suggested_employee_id"))
     answered = {number for number, _ in found if number in owners}
     assert len(set(found) & owners.items()) >= 0.5 * len(answered) > 100

@@ -117,7 +117,9 @@ def test_missing_runs_across_word_and_block_borders(spark, dice):
     borders = [100, 2**21, 2**22, 2**42, 2**43, 2**63 - 101]
     numbers = [border + dice.randrange(-100, 101) for border in borders for _ in range(250)]
     numbers += [*range(640, 832), 0, 2**63 - 1, 2**30]
-    expected = [(low + 1, high - 1) for low, high in pairwise(sorted(set(numbers))) if high > low + 1]
+    expected = [
+        (low + 1, high - 1) for low, high in pairwise(sorted(set(numbers))) if high > low + 1
+    ]
     assert rows_of(missing_runs(frame(spark, zip(numbers), "n long"), "n")) == expected
 
 
@@ -137,13 +139,18 @@ def test_first_come_first_served(spark, dice, claims_per_task):
 
 
 def test_numbering_and_running_aggregates_go_on_across_ranges(spark, dice):
-    rows = sorted((dice.choice([1, 1, 1, n % 9]), n, dice.choice([None, -n, n])) for n in range(200))
-    table, value = frame(spark, dice.sample(rows, 200), "key long, n long, value long"), F.col("value")
+    rows = sorted(
+        (dice.choice([1, 1, 1, n % 9]), n, dice.choice([None, -n, n])) for n in range(200)
+    )
+    table = frame(spark, dice.sample(rows, 200), "key long, n long, value long")
+    value = F.col("value")
     with settings(spark, MANY_PARTITIONS):
         numbers = rows_of(number_rows(table, ["key", "n"], "found", first=5))
         sums = rows_of(sum_before(table, ["key"], ["n"], value, "found"))
         maxima = rows_of(max_before(table, ["key"], ["n"], value, "found"))
-    earlier = [[v for k, m, v in rows if k == key and m < n and v is not None] for key, n, _ in rows]
+    earlier = [
+        [v for k, m, v in rows if k == key and m < n and v is not None] for key, n, _ in rows
+    ]
     assert [row[-1] for row in numbers] == list(range(5, 205))
     assert [row[-1] for row in sums] == [sum(values) for values in earlier]
     assert [row[-1] for row in maxima] == [max(values, default=None) for values in earlier]
@@ -162,7 +169,9 @@ def test_one_edit_links(spark, dice):
     texts = sorted({*dice.sample(words, 90), "x", "y", "pq", "qp"})
     edges = rows_of(one_edit_links(frame(spark, enumerate(texts), "node long, text string")))
     pairs = combinations(range(len(texts)), 2)
-    assert groups_of(edges) == groups_of((a, b) for a, b in pairs if one_edit_apart(texts[a], texts[b]))
+    assert groups_of(edges) == groups_of(
+        (a, b) for a, b in pairs if one_edit_apart(texts[a], texts[b])
+    )
 
 
 @pytest.mark.parametrize("few_holders", [1, 7, 1000])
@@ -174,6 +183,8 @@ def test_shared_item_links_are_exact_wherever_crowds_begin(spark, dice, few_hold
     held |= {member: {100, 101, 102, member} for member in range(200, 220)}
     linked = [(a, b) for a, b in combinations(held, 2) if len(held[a] & held[b]) >= 3]
     rows = [(member, item) for member, items in held.items() for item in items]
-    links = shared_item_links(frame(spark, rows + rows[::9], "member long, item long"), 3, few_holders)
+    links = shared_item_links(
+        frame(spark, rows + rows[::9], "member long, item long"), 3, few_holders
+    )
     assert dict(rows_of(links.partners)) == Counter(member for pair in linked for member in pair)
     assert groups_of(rows_of(links.edges)) == groups_of(linked)

@@ -66,7 +66,10 @@ def run_in_disorder(spark, data_dir, folder, name):
     kind, streamed, looked_up = JOBS[name]
     dice, tables = random.Random(3), awkward.tables()
     feeds = [
-        (Arrivals(spark, folder / table, TABLES[table]), dice.sample(tables[table], len(tables[table])))
+        (
+            Arrivals(spark, folder / table, TABLES[table]),
+            dice.sample(tables[table], len(tables[table])),
+        )
         for table in streamed
     ]
 
@@ -89,7 +92,9 @@ def finished(spark, folders, tmp_path_factory):
     """Every job after rows in random order, a crash and two restarts. They run side by side."""
     with ThreadPoolExecutor(len(JOBS)) as pool:
         return {
-            name: pool.submit(run_in_disorder, spark, folders["awkward"], tmp_path_factory.mktemp(name), name)
+            name: pool.submit(
+                run_in_disorder, spark, folders["awkward"], tmp_path_factory.mktemp(name), name
+            )
             for name in JOBS
         }
 
@@ -108,11 +113,15 @@ def test_every_malformed_line_is_quarantined_once(spark, finished, folders):
 def test_a_late_shift_fuses_sessions_of_different_months(spark, tmp_path):
     job = DutySessions(spark, str(tmp_path / "target"))
     shifts = Arrivals(spark, tmp_path / "shifts", schemas.WORKTIMES)
-    apart = [stored_shift(1, 1, "2023-01-31 12:00:00", 8), stored_shift(2, 1, "2023-02-01 06:00:00", 1)]
+    apart = [
+        stored_shift(1, 1, "2023-01-31 12:00:00", 8), stored_shift(2, 1, "2023-02-01 06:00:00", 1)
+    ]
     job.drain(shifts.add(apart))
     assert job.result().count() == 2
     job.drain(shifts.add([stored_shift(3, 1, "2023-01-31 22:00:00", 6)]))
-    assert rows_of(job.result()) == [(1, datetime(2023, 1, 31, 12), datetime(2023, 2, 1, 7), 3, 54000)]
+    assert rows_of(job.result()) == [
+        (1, datetime(2023, 1, 31, 12), datetime(2023, 2, 1, 7), 3, 54000)
+    ]
 
 
 def test_an_alert_is_raised_at_once_and_moved_by_a_late_shift(spark, tmp_path):
@@ -135,7 +144,9 @@ def test_an_alert_is_raised_at_once_and_moved_by_a_late_shift(spark, tmp_path):
 
 def test_a_waiting_shift_is_released_and_then_released_sooner(spark, tmp_path):
     job = EmployeeWait(spark, str(tmp_path / "target"))
-    roster, shifts = (Arrivals(spark, tmp_path / name, schemas.LINES) for name in ("roster", "shifts"))
+    roster, shifts = (
+        Arrivals(spark, tmp_path / name, schemas.LINES) for name in ("roster", "shifts")
+    )
     shifts.add([(1, 2, datetime(2023, 1, 10), "5;7")])
 
     def outcome_after(announced_at):

@@ -31,7 +31,9 @@ def test_a_table_that_was_never_finished_does_not_exist(spark, tmp_path):
 
 
 def test_a_failed_write_leaves_the_old_rows(table):
-    failing = table.read().withColumn("note", F.when(F.col("id") == 2, F.raise_error("lost")).otherwise("x"))
+    failing = table.read().withColumn(
+        "note", F.when(F.col("id") == 2, F.raise_error("lost")).otherwise("x")
+    )
     with pytest.raises(Exception, match="lost"):
         table.replace(failing)
     assert rows_of(table.read()) == ROWS

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftbook.functions.clock import DAY, HOUR, date_of, period_of, timestamp_of
-from shiftbook.functions.values import bit, or_zero
+from shiftbook.functions.values import bit, or_zero, sums
 from shiftbook.operators.intervals import covered_seconds, cut, short_gaps, timeline
 from shiftbook.shifts import with_month
 
@@ -33,39 +33,42 @@ def short_rests(shifts: DataFrame, required_rest: int = DAILY_REST) -> DataFrame
 def staffing_by_hour(shifts: DataFrame) -> DataFrame:
     """Per clock hour, the shifts and the distinct employees on duty and the seconds worked.
 
-    Shifts are not expanded into hours. A day has only so many spans of hours, so they are counted
-    by span, and an employee's hours of a day are a 24-bit set; only those counts are expanded.
+    Shifts are not expanded into hours. The hours of a day that a shift or an employee covers are
+    a set of 24 bits. One pass counts shifts and employees by their set, and only that is expanded.
     """
     since, until = (F.col(end) - F.col("day") * DAY for end in ("piece_start", "piece_stop"))
     first, last, hour = F.col("first"), F.col("last"), F.col("hour")
-    pieces = cut(shifts, DAY, "day").withColumns(
-        {"first": period_of(since, HOUR), "last": period_of(until - 1, HOUR)}
-    )
+    is_an_employee = F.col("employee_id").isNotNull()
     not_yet_in = F.when(hour == first, F.col("before")).otherwise(0)
     already_out = F.when(hour == last, F.col("after")).otherwise(0)
-    idle = not_yet_in + already_out
-    work = (
-        pieces.groupBy("day", "first", "last")
+    return (
+        cut(shifts, DAY, "day")
+        .withColumns({"first": period_of(since, HOUR), "last": period_of(until - 1, HOUR)})
+        .withColumns({"before": since - first * HOUR, "after": (last + 1) * HOUR - until})
+        .withColumn("hours", bit(last + 1) - bit(first))
+        .groupingSets(
+            [["day", "first", "last"], ["day", "employee_id"]],
+            *("day", "first", "last", "employee_id"),
+        )
         .agg(
-            F.count("*").alias("shift_count"),
-            F.sum(since - first * HOUR).alias("before"),
-            F.sum((last + 1) * HOUR - until).alias("after"),
+            F.bit_or("hours").alias("hours"),
+            F.count("*").alias("shifts"),
+            *sums("before", "after"),
+        )
+        .groupBy("day", "hours", "first", "last")
+        .agg(
+            F.count_if(is_an_employee).alias("employees"),
+            F.sum(F.when(~is_an_employee, F.col("shifts"))).alias("shifts"),
+            *sums("before", "after"),
         )
-        .withColumn("hour", F.explode(F.sequence(first, last)))
-        .select("day", "hour", "shift_count", (F.col("shift_count") * HOUR - idle).alias("seconds"))
-    )
-    people = (
-        pieces.groupBy("day", "employee_id")
-        .agg(F.bit_or(bit(last + 1) - bit(first)).alias("hours"))
-        .groupBy("day", "hours")
-        .agg(F.count("*").alias("employee_count"))
         .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
         .where(F.getbit("hours", hour) == 1)
-    )
-    return (
-        work.unionByName(people, allowMissingColumns=True)
         .groupBy(timestamp_of(F.col("day") * DAY + hour * HOUR).alias("hour_start"))
-        .agg(*(F.sum(name).alias(name) for name in ("shift_count", "employee_count", "seconds")))
+        .agg(
+            F.sum("shifts").alias("shift_count"),
+            F.sum("employees").alias("employee_count"),
+            F.sum(F.col("shifts") * HOUR - not_yet_in - already_out).alias("seconds"),
+        )
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shiftbook.functions.clock import DAY, HOUR, WEEK, date_of, period_of, timestamp_of, week_of
 from shiftbook.functions.hours import REGULAR_SHIFT, excess
+from shiftbook.functions.values import sums
 from shiftbook.operators.chains import chained_windows
 from shiftbook.operators.intervals import cut
 from shiftbook.reports.totals import monthly_totals
@@ -50,15 +51,15 @@ def workforce_totals(shifts: DataFrame) -> DataFrame:
         *(F.lit("year"), F.format_string("%04d", year)),
         *(F.lit("all"), F.lit("all")),
     )
-    sums = [F.sum(name).alias(name) for name in ("shift_count", "seconds", "overtime_seconds")]
+    totals = sums("shift_count", "seconds", "overtime_seconds")
     return (
         monthly_totals(shifts)
         .select("*", F.explode(periods).alias("level", "period"))
         .groupBy("level", "period", "employee_id")
-        .agg(*sums)
+        .agg(*totals)
         .groupBy("level", "period")
         .agg(
-            *sums,
+            *totals,
             F.count("*").alias("employee_count"),
             F.count_if(F.col("overtime_seconds") > 0).alias("overtime_employee_count"),
         )

@@ -19,6 +19,7 @@ from shiftbook.plans.warehouse import Warehouse
 from shiftbook.reports.monthly import REPORTS
 from shiftbook.session import build_session
 from shiftbook.sources.database import Database
+from shiftbook.validation.impact import rule_summary
 
 _FEEDS = {feed.name: feed for feed in FEEDS}
 _PARSERS = {int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
@@ -104,6 +105,7 @@ def _merge(spark: SparkSession, options: Namespace) -> None:
     """Validate staging and merge it into the clean tables, replacing corrected rows."""
     warehouse = Warehouse(spark, options.warehouse)
     employees, worktimes = warehouse.staged()
+    rule_summary(employees, worktimes).show()
     updates.merge_employees(warehouse, employees).groupBy("action").count().show()
     updates.merge_worktimes(warehouse, employees, worktimes).groupBy("action").count().show()
 

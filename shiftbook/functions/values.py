@@ -11,6 +11,11 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def sums(*names: str) -> list[Column]:
+    """The sum of each column, under the column's own name."""
+    return [F.sum(name).alias(name) for name in names]
+
+
 def bit(place: Column) -> Column:
     """A 64-bit number with one bit set, from which ``bit_or`` builds a set of small numbers."""
     return F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))

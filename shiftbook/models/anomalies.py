@@ -3,10 +3,13 @@
 A shift is described by its start hour, length, kind of day and preceding rest *together*, so an
 ordinary start and an ordinary length can still be a strange pair. Its chance is the share of the
 employee's other shifts with that description, blended with the share among their peers, who are
-the employees with the same most frequent description. A newcomer is thus judged mostly by their
-peers and a veteran by their own past.
+the other employees with the same most frequent description. A newcomer is thus measured mostly by
+their peers and a veteran by their own past. Among descriptions that neither has seen, those rank
+highest whose parts are rare in the whole workforce.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,8 +24,10 @@ REST_LIMITS = (0, 6, 11, 30)
 # The peers weigh as much as this many of the employee's own shifts.
 PEER_WEIGHT = 20
 
+# They never weigh less than this share, or every rarity of a shared badge would outrank all else.
+LEAST_PEER_SHARE = 0.1
+
 _DESCRIPTION = ["start_hour", "length_band", "on_weekend", "rest_band"]
-_DESCRIPTIONS = 24 * (len(LENGTH_LIMITS) + 1) * 2 * (len(REST_LIMITS) + 1)
 
 
 def anomaly_scores(shifts: DataFrame) -> DataFrame:
@@ -55,37 +60,47 @@ def anomaly_scores(shifts: DataFrame) -> DataFrame:
 
 
 def _scores(described: DataFrame) -> DataFrame:
-    """The score of each description of each employee, of which there is a fixed number at most."""
+    """The score of each description of each employee. There are only 2,400 descriptions."""
     employee = Window.partitionBy("employee_id")
-    own, own_total = F.col("own"), F.sum("own").over(employee)
+    own, total, share = F.col("own"), F.col("total"), F.col("share")
     commonest = F.first(F.struct(*_DESCRIPTION)).over(employee.orderBy(own.desc(), *_DESCRIPTION))
     habits = materialize(
         described.groupBy("employee_id", *_DESCRIPTION)
         .agg(F.count("*").alias("own"))
-        .withColumn("peers", commonest)
-    )
-    among_peers = F.col("among_peers")
-    peer_chance = (among_peers - 1 + 1 / _DESCRIPTIONS) / F.sum(among_peers).over(
-        Window.partitionBy("peers")
-    )
-    peers = (
-        habits.groupBy("peers", *_DESCRIPTION)
-        .agg(F.sum(own).alias("among_peers"))
-        .withColumn("peer_chance", peer_chance)
+        .withColumns({"total": F.sum(own).over(employee), "group": commonest})
+        .withColumn("share", own / total)
     )
-    chance = (own - 1 + F.col("peer_chance") * PEER_WEIGHT) / (own_total - 1 + PEER_WEIGHT)
-    usual = F.sum(own * F.col("surprise")).over(employee) / own_total
+    # In the employee's own place among their peers stands the workforce at large.
+    of_others = F.greatest(F.col("group_shares") - share, F.lit(0))
+    peer_chance = (of_others + F.col("base_chance")) / F.col("group_size")
+    own_chance = (own - 1) / F.greatest(total - 1, F.lit(1))
+    peer_share = F.greatest(PEER_WEIGHT / (total - 1 + PEER_WEIGHT), F.lit(LEAST_PEER_SHARE))
+    usual = F.sum(share * F.col("surprise")).over(employee)
     return (
-        habits.join(peers, ["peers", *_DESCRIPTION])
-        .withColumn("surprise", -F.log2(chance))
+        habits.join(_peer_groups(habits), ["group", *_DESCRIPTION])
+        .withColumn("surprise", -F.log2(peer_share * peer_chance + (1 - peer_share) * own_chance))
         .select(
             "employee_id",
             *_DESCRIPTION,
             (own - 1).alias("similar_shifts"),
-            F.round(F.col("surprise") - usual, 6).alias("score"),
+            F.round(F.col("surprise") - usual, 4).alias("score"),
         )
     )
 
 
+def _peer_groups(habits: DataFrame) -> DataFrame:
+    """How common each description is in each group and by its parts; employees weigh alike."""
+    groups = habits.groupBy("group", *_DESCRIPTION).agg(F.sum("share").alias("group_shares"))
+    headcount = habits.agg(F.sum("share")).scalar()
+    parts = (F.sum("shares").over(Window.partitionBy(part)) / headcount for part in _DESCRIPTION)
+    workforce = (
+        groups.groupBy(*_DESCRIPTION)
+        .agg(F.sum("group_shares").alias("shares"))
+        .select(*_DESCRIPTION, math.prod(parts).alias("base_chance"))
+    )
+    size = F.sum("group_shares").over(Window.partitionBy("group"))
+    return materialize(groups.withColumn("group_size", size).join(workforce, _DESCRIPTION))
+
+
 def _band(seconds: Column, limits: tuple[int, ...]) -> Column:
     return sum((seconds >= limit * HOUR).cast("int") for limit in limits)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftbook.functions.clock import period_of
+from shiftbook.functions.values import sums
 from shiftbook.sources.scratch import materialize
 
 WINDOWS_PER_BLOCK = 16
@@ -27,11 +28,11 @@ def chained_windows(
     events: DataFrame,
     key: str,
     length: int,
-    sums: Sequence[str],
+    measures: Sequence[str],
     windows_per_block: int = WINDOWS_PER_BLOCK,
 ) -> DataFrame:
-    """From events ``at`` whole seconds, each key's windows with ``opens_at`` and the ``sums``."""
-    blocks = materialize(_candidate_windows(events, key, length, sums, windows_per_block))
+    """From events ``at`` whole seconds, each key's windows: ``opens_at`` and summed measures."""
+    blocks = materialize(_candidate_windows(events, key, length, measures, windows_per_block))
     entries = _follow(_routes(blocks, key, length, windows_per_block), key)
     too_early = F.filter("candidates", lambda window: window["opens_at"] < F.col("free_from"))
     taken = _path(F.size(too_early), windows_per_block)
@@ -40,7 +41,7 @@ def chained_windows(
 
 
 def _candidate_windows(
-    events: DataFrame, key: str, length: int, sums: Sequence[str], windows_per_block: int
+    events: DataFrame, key: str, length: int, measures: Sequence[str], windows_per_block: int
 ) -> DataFrame:
     """Per block, the window that each event would open, with the index of its successor."""
     at, block_length = F.col("at"), length * windows_per_block
@@ -54,12 +55,12 @@ def _candidate_windows(
         F.count("*").over(to_end).cast("int").alias("successor"),
         *(
             (F.sum(name).over(to_end) - F.sum(name).over(to_here) + F.col(name)).alias(name)
-            for name in sums
+            for name in measures
         ),
     )
     return (
         events.groupBy(key, "at")
-        .agg(*(F.sum(name).alias(name) for name in sums))
+        .agg(*sums(*measures))
         .withColumn("block", F.explode(seen_from))
         .withColumn("candidate", candidate)
         .where(F.col("block") == period_of(at, block_length))

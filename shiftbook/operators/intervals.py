@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shiftbook.functions.clock import WEEK, period_of
-from shiftbook.functions.values import or_zero
+from shiftbook.functions.values import or_zero, sums
 from shiftbook.sources.scratch import materialize
 
 BLOCK = WEEK
@@ -42,7 +42,7 @@ def timeline(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (
         pieces.select(*keys, ends.alias("at", "change", "opened"))
         .groupBy(*keys, "at")
-        .agg(F.sum("change").alias("change"), F.sum("opened").alias("opened"))
+        .agg(*sums("change", "opened"))
         .withColumn("running", F.sum("change").over(_rows_up_to(keys, "at", 0)))
     )
 
@@ -116,14 +116,14 @@ def overlaps(
 
 
 def fuse(
-    intervals: DataFrame, keys: Sequence[str], gap: int, sums: Sequence[str], block: int = BLOCK
+    intervals: DataFrame, keys: Sequence[str], gap: int, measures: Sequence[str], block: int = BLOCK
 ) -> DataFrame:
-    """Join the intervals of a key that lie at most ``gap`` seconds apart, adding up ``sums``.
+    """Join the intervals of a key that lie at most ``gap`` seconds apart, adding up ``measures``.
 
     They are joined within each block first. What is left lies more than ``gap`` apart, so the
     last step, over a whole key, sees a few rows per day. Results may be fused again.
     """
-    totals = [F.max("stop").alias("stop"), *(F.sum(name).alias(name) for name in sums)]
+    totals = [F.max("stop").alias("stop"), *sums(*measures)]
 
     def fuse_within(rows: DataFrame, group: Sequence[str]) -> DataFrame:
         reached = F.max("stop").over(_rows_up_to(group, "start", -1))

@@ -54,7 +54,7 @@ def shared_item_links(holdings: DataFrame, least: int, few_holders: int = FEW_HO
         .where("is_shared")
         .drop("is_shared")
     )
-    shared = materialize(holdings.join(shared_items, "item").distinct())
+    shared = materialize(holdings.join(shared_items, "item")).distinct()
     is_crowded = F.col("holders") > few_holders
     quiet, crowded = shared.where(~is_crowded).select("item", "member"), shared.where(is_crowded)
     pairs = (

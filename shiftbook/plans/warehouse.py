@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shiftbook import schemas
 from shiftbook.operators.frames import labelled
 from shiftbook.operators.keys import broken_keys, dangling_keys, require_none
+from shiftbook.reports.table_functions import create_report_functions
 from shiftbook.shifts import with_month
 from shiftbook.sources.tables import Table
 from shiftbook.steps import side_by_side
@@ -90,10 +91,11 @@ class Warehouse:
         ]
         side_by_side(self.spark, *writes)
 
-    def create_views(self) -> None:
-        """Make the tables, as they are now, available to ``spark.sql`` under their names."""
+    def register_for_sql(self) -> None:
+        """Make the tables as they are now, and the reports on them, available to ``spark.sql``."""
         for name in SCHEMAS:
             self.table(name).read().createOrReplaceTempView(name)
+        create_report_functions(*self.clean())
 
     def check_keys(self) -> None:
         """Fail unless the clean tables keep their primary keys and their foreign key."""

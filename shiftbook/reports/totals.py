@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftbook.functions.hours import REGULAR_SHIFT, excess, microhours
+from shiftbook.functions.values import sums
 from shiftbook.operators.merge import fold_into, rows_added, rows_removed
 from shiftbook.shifts import with_month, worked_shifts
 from shiftbook.sources.scratch import materialize
@@ -69,4 +70,4 @@ def restate(table: Table, changes: DataFrame, tag: str | None = None) -> DataFra
 
 
 def _add_up(amounts: DataFrame) -> DataFrame:
-    return amounts.groupBy(*KEYS).agg(*(F.sum(name).alias(name) for name in MEASURES))
+    return amounts.groupBy(*KEYS).agg(*sums(*MEASURES))

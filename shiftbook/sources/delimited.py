@@ -22,8 +22,15 @@ LINES_PER_PART = 500_000
 ANY_FILE_AGE = "36500d"
 
 
+def require_inbox(spark: SparkSession, inbox: str) -> None:
+    """Fail unless there is such a file or folder."""
+    if not Location(spark, inbox).exists():
+        raise FileNotFoundError(f"There is no file or folder {inbox}.")
+
+
 def read_lines(spark: SparkSession, inbox: str) -> DataFrame:
     """Every line of every delivery in ``inbox``, which may also be a single file."""
+    require_inbox(spark, inbox)
     text = spark.read.option("recursiveFileLookup", True).text(inbox)
     return number_lines(_with_origin(text), inbox)
 

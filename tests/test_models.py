@@ -156,6 +156,14 @@ def test_planted_oddities_lead_the_anomaly_ranking(spark):
     assert {row.id for row in ranking[:5]} == {row[0] for row in planted}
 
 
+def test_a_shared_badge_does_not_crowd_out_forgotten_clock_outs(worktimes):
+    ranking = anomaly_scores(worked_shifts(worktimes)).toArrow().to_pandas()
+    badge = ranking.employee_id.mode()[0]
+    assert (ranking.employee_id[:100] == badge).mean() <= (ranking.employee_id == badge).mean()
+    forgotten = ranking.index[ranking.seconds > 24 * 3600]
+    assert np.median(forgotten) <= 0.02 * len(ranking)
+
+
 def test_an_orphan_goes_to_someone_with_the_habit_who_is_free_that_day(spark):
     habits = {1234: 8, 1500: 8, 1600: 8, 1700: 22}
     roster = frame(spark, [(employee, "Ewa") for employee in habits], schemas.EMPLOYEES)

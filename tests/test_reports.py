@@ -27,6 +27,18 @@ def test_reports_match_the_figures_worked_out_by_hand(loaded, month, year):
     assert figures(monthly.overtime(*arguments)) == overtime
 
 
+@pytest.mark.parametrize(("month", "year"), [(1, 2023), (13, 2023)])
+def test_the_reports_can_be_called_from_sql(spark, loaded, month, year):
+    def call(report):
+        return spark.sql(f"SELECT * FROM {report}({month}, {year})")
+
+    loaded.register_for_sql()
+    absent, worked, overtime = golden.REPORTS[month, year]
+    assert [row[0] for row in rows_of(call("absent_employees_report"))] == absent
+    assert figures(call("work_hours_report")) == worked
+    assert figures(call("overtime_report")) == overtime
+
+
 def test_everyone_is_either_present_or_absent(loaded):
     arguments = (*loaded.clean(), 1, 2023)
     not_present = loaded.employees.read().subtract(monthly.present_employees(*arguments))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shiftbook.functions.clock import HOUR
 from shiftbook.functions.hours import REGULAR_SHIFT
 from shiftbook.operators.intervals import overlaps
+from shiftbook.operators.ordered import first_rows
 from shiftbook.shifts import with_month
 from shiftbook.sources.scratch import materialize
 
@@ -67,20 +68,16 @@ def stratified_sample(shifts: DataFrame, size: int, seed: int) -> DataFrame:
     """``size`` shifts from each month with overtime and without, and the ``weight`` of each.
 
     The shifts with the smallest hash of seed and id are drawn, so the sample does not depend on
-    how the rows are ordered or split. Each task passes on only its own ``size`` smallest.
+    how the rows are ordered or split.
     """
-    setting = "spark.sql.optimizer.windowGroupLimitThreshold"
-    if size > int(shifts.sparkSession.conf.get(setting)):
-        raise ValueError(f"Raise {setting} to {size}, or each stratum would be sorted in one task.")
     stratum = ["month_start", "has_overtime"]
-    shifts = with_month(shifts).withColumn("has_overtime", F.col("seconds") > REGULAR_SHIFT)
+    shifts = with_month(shifts).withColumns(
+        {"has_overtime": F.col("seconds") > REGULAR_SHIFT, "lot": F.xxhash64(F.lit(seed), "id")}
+    )
     weight = F.greatest(F.count("*") / size, F.lit(1.0))
-    weights = shifts.groupBy(*stratum).agg(weight.alias("weight"))
-    by_lot = Window.partitionBy(*stratum).orderBy(F.xxhash64(F.lit(seed), "id"), "id")
     return (
-        shifts.withColumn("draw", F.row_number().over(by_lot))
-        .where(F.col("draw") <= size)
-        .join(weights, stratum)
+        first_rows(shifts, stratum, ["lot", "id"], size)
+        .join(shifts.groupBy(*stratum).agg(weight.alias("weight")), stratum)
         .select("id", "employee_id", *stratum, "seconds", "weight")
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftbook.catalog import QUERIES
 from shiftbook.deliveries.admission import RefusedFilesError
-from shiftbook.deliveries.feeds import EMPLOYEE_FEED, FEEDS, WORKTIME_FEED
+from shiftbook.deliveries.feeds import EMPLOYEE_FEED, FEEDS, WORKTIME_FEED, Feed
 from shiftbook.operators.keys import KeyViolationError
 from shiftbook.plans import archive, export, external, load, staging, updates
 from shiftbook.plans.warehouse import Warehouse
@@ -68,6 +68,7 @@ def _load(spark: SparkSession, options: Namespace) -> None:
     """Import both feeds into empty tables and validate them."""
     warehouse = Warehouse(spark, options.warehouse)
     load.run_load(warehouse, options.employees, options.worktimes, options.strict, options.resume)
+    _show_refused(warehouse, *FEEDS)
     warehouse.summary().show()
 
 
@@ -75,6 +76,7 @@ def _import(spark: SparkSession, options: Namespace) -> None:
     """Replace a staging table by the files that may load."""
     warehouse = Warehouse(spark, options.warehouse)
     staging.import_files(warehouse, _FEEDS[options.feed], options.inbox, options.strict)
+    _show_refused(warehouse, _FEEDS[options.feed])
 
 
 def _import_new(spark: SparkSession, options: Namespace) -> None:
@@ -120,6 +122,7 @@ def _close_month(spark: SparkSession, options: Namespace) -> None:
     """Load both feeds and publish a month's three reports."""
     warehouse, inboxes = Warehouse(spark, options.warehouse), (options.employees, options.worktimes)
     load.close_month(warehouse, *inboxes, options.month, options.year, options.to, options.strict)
+    _show_refused(warehouse, *FEEDS)
 
 
 def _archive(spark: SparkSession, options: Namespace) -> None:
@@ -209,6 +212,14 @@ def _settings_of(query: Callable[..., DataFrame]) -> dict[str, object]:
     return {one.name: one.default for one in parameters if type(one.default) in _PARSERS}
 
 
+def _show_refused(warehouse: Warehouse, *feeds: Feed) -> None:
+    for feed in feeds:
+        refused = staging.refused_files(warehouse, feed)
+        if count := refused.count():
+            print(f"{count} {feed.name} file(s) refused:")
+            refused.orderBy("file_id").show(truncate=False)
+
+
 def _deliver(rows: DataFrame, options: Namespace) -> None:
     if options.output:
         rows.write.parquet(options.output)

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from shiftbook.deliveries.feeds import EMPLOYEE_FEED, WORKTIME_FEED, Feed, well_formed_lines
 from shiftbook.functions.clock import date_literal, month_of, timestamp_literal
 from shiftbook.functions.values import lower_median, or_zero
+from shiftbook.operators.keys import broken_keys
 from shiftbook.operators.ordered import max_before, sum_before
 from shiftbook.shifts import first_of_month, with_moments
+from shiftbook.sources.scratch import materialize
 from shiftbook.validation.rules import (
     check_employees,
     check_shift_rows,
@@ -24,8 +26,10 @@ _POSITION = ["file_id", "line_no"]
 
 def repeated_keys(lines: DataFrame, feed: Feed) -> DataFrame:
     """The keys on several lines. A ``version_count`` above 1 tells a conflict from a repeat."""
+    rows = well_formed_lines(lines, feed)
+    # Distinct counts are costly, so they are taken only for the keys that a plain count picks out.
     return (
-        well_formed_lines(lines, feed)
+        rows.join(materialize(broken_keys(rows, feed.key)), feed.key, "left_semi")
         .groupBy(F.col(feed.key).alias("record_id"))
         .agg(
             F.count("*").alias("line_count"),
@@ -34,7 +38,6 @@ def repeated_keys(lines: DataFrame, feed: Feed) -> DataFrame:
             F.min("file_id").alias("first_file_id"),
             F.max("file_id").alias("last_file_id"),
         )
-        .where(F.col("line_count") > 1)
     )
 
 

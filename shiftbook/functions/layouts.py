@@ -33,14 +33,15 @@ def delivered_time(text: Column) -> Column:
 
 def sortable_time(time: Column) -> Column:
     """A result of :func:`delivered_time` as text that sorts by time, however long the fraction."""
-    fraction = F.rtrim(F.substr(time, F.lit(10)), F.lit("0"))
-    return F.concat(F.substring(time, 1, 8), fraction)
+    without_trailing_zeros = F.regexp_replace(time, r"[.,]([0-9]*?)0*\z", "$1")
+    return F.when(_has_fraction(time), without_trailing_zeros).otherwise(time)
 
 
 def stored_time(time: Column) -> Column:
     """A result of :func:`delivered_time` as HH:mm:ss, with six decimals unless they are zero."""
-    whole, microseconds = F.substring(time, 1, 8), F.rpad(F.substring(time, 10, 6), 6, "0")
-    return F.when(microseconds != "000000", F.concat_ws(".", whole, microseconds)).otherwise(whole)
+    microseconds = F.nullif(F.rpad(time.substr(10, 6), 6, "0"), F.lit("000000"))
+    uniform = F.concat_ws(".", time.substr(1, 8), microseconds)
+    return F.when(_has_fraction(time), uniform).otherwise(time)
 
 
 def lenient_date(text: Column) -> Column:
@@ -60,3 +61,7 @@ def lenient_second_of_day(text: Column) -> Column:
     return F.when(field == END_OF_DAY, DAY).when(
         field.rlike(SHORT_TIME), hour * HOUR + minute * MINUTE + F.coalesce(second, F.lit(0))
     )
+
+
+def _has_fraction(time: Column) -> Column:
+    return F.octet_length(time) > len("HH:mm:ss")

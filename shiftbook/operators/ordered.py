@@ -27,6 +27,19 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1
     return placed.withColumn(name, firsts[its_range.cast("int")] + F.col(name) % 2**_ROW_BITS)
 
 
+def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
+    """The first ``count`` rows of each non-null key, in an order that has no ties.
+
+    Up to a threshold, Spark trims each task's rows before the shuffle. Beyond it, a window would
+    bring a whole key together, so the rows are counted by ranges instead.
+    """
+    if count <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
+    counted = sum_before(rows, keys, order, F.lit(1), "_earlier")
+    return counted.where(F.col("_earlier") < count).drop("_earlier")
+
+
 def sum_before(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
 ) -> DataFrame:

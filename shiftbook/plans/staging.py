@@ -11,6 +11,7 @@ from shiftbook.plans.warehouse import Warehouse
 from shiftbook.schemas import FILE_LEDGER, LINES
 from shiftbook.sources.delimited import number_lines, read_lines, watch_inbox
 from shiftbook.sources.scratch import scratch_scope
+from shiftbook.sources.tables import Table
 from shiftbook.streaming.job import StreamJob
 
 
@@ -22,12 +23,21 @@ def import_files(warehouse: Warehouse, feed: Feed, inbox: str, strict: bool = Fa
     """
     with scratch_scope():
         lines = read_lines(warehouse.spark, inbox)
-        verdicts = warehouse.table(f"{feed.name}_files").replace(file_verdicts(lines, feed))
+        verdicts = _verdict_table(warehouse, feed).replace(file_verdicts(lines, feed))
         if strict:
             require_all_loaded(verdicts)
         return warehouse.table(feed.staging_table).replace(admitted_rows(lines, feed, verdicts))
 
 
+def refused_files(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """The files that the last :func:`import_files` of a feed refused, and why."""
+    return _verdict_table(warehouse, feed).read().where(F.col("verdict") != LOADED)
+
+
+def _verdict_table(warehouse: Warehouse, feed: Feed) -> Table:
+    return warehouse.table(f"{feed.name}_files")
+
+
 class IncrementalImport(StreamJob):
     """Append the files of a growing inbox to ``staged``, reading each file once.
 

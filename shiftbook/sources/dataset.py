@@ -28,11 +28,15 @@ _NAMES_IN_A_WAREHOUSE = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a data folder or a warehouse, under its fixed schema."""
+    """One table of a data folder or a warehouse, under its fixed schema.
+
+    A warehouse's partition column is kept, so that a query on one month reads only that month.
+    """
     schema = TABLES[name]
     table = Table(spark, f"{data_dir}/{_NAMES_IN_A_WAREHOUSE.get(name, name)}")
     if table.exists():
-        return table.read().select(*schema.names)
+        layout = [table.partition_by] if table.partition_by else []
+        return table.read().select(*schema.names, *layout)
     return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
 
 

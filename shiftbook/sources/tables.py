@@ -14,7 +14,8 @@ a time.
 """
 
 import json
-from collections.abc import Callable, Iterable
+from bisect import bisect_left
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
@@ -32,9 +33,18 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 class _Version:
     number: int = 0
     schema: dict | None = None
+    partition_by: str | None = None
     folders: list[str] = field(default_factory=list)
     tag: str | None = None
 
+    def folders_of(self, partitions: Iterable) -> list[str]:
+        values = {_NULL_PARTITION if value is None else str(value) for value in partitions}
+        return [folder for folder in self.folders if folder.rpartition("=")[2] in values]
+
+    def folders_of_last(self, writes: int) -> list[str]:
+        recent = {f"write={self.number - age}" for age in range(writes)}
+        return [folder for folder in self.folders if folder.partition("-")[0] in recent]
+
 
 class Table:
     """A table in a folder, optionally partitioned by one date or integer column.
@@ -46,11 +56,16 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self.path = path
-        self.partition_by = partition_by
+        self._partition_by = partition_by
+
+    @property
+    def partition_by(self) -> str | None:
+        """The partition column, which needs naming only when the table is created."""
+        return self._partition_by or self._latest().partition_by
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return self._latest().number > 0
+        return self._version_file(1).exists()
 
     def has_tag(self, tag: str | None) -> bool:
         """Whether the latest version was written under this tag."""
@@ -59,30 +74,25 @@ class Table:
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The rows of the latest version, or of some of its partitions."""
         version = self._latest()
-        if not version.number:
-            raise FileNotFoundError(f"No table has been written to {self.path}.")
-        schema = StructType.fromJson(version.schema)
-        folders = version.folders
-        if partitions is not None:
-            folders = list(filter(self._holds_any(partitions), folders))
-        if not folders:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(StructType(list(schema)).add("write", StringType()))
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return reader.option("basePath", self.path).parquet(*paths).select(*schema.names)
+        folders = version.folders if partitions is None else version.folders_of(partitions)
+        return self._scan(version, folders)
 
     def partitions_of(self, rows: DataFrame) -> list[str | None]:
         """The partitions that some rows fall in: one value per folder, however many the rows."""
-        values = rows.select(self.partition_by).distinct()
-        return [row[0] for row in values.select(F.col(self.partition_by).cast("string")).collect()]
+        value = F.col(self.partition_by)
+        return [
+            row[0] for row in rows.select(value).distinct().select(value.cast("string")).collect()
+        ]
 
     def clear(self, schema: StructType, tag: str | None = None) -> None:
         """Make the table empty under a schema, whether or not it exists."""
-        self._publish(_Version(self._latest().number + 1, schema.jsonValue(), [], tag))
+        number = self._latest().number + 1
+        self._publish(_Version(number, schema.jsonValue(), self.partition_by, [], tag))
 
-    def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
-        self._write(rows, lambda folder: True, tag)
+        version = self._latest()
+        self._exchange(version, version.folders, rows, tag=None)
         return self.read()
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
@@ -93,16 +103,20 @@ class Table:
         self, partitions: Iterable, rows: DataFrame, tag: str | None = None
     ) -> None:
         """Take some partitions out and put ``rows`` in, in one step; other files are untouched."""
-        if not self.has_tag(tag):
-            self._write(rows, self._holds_any(partitions), tag)
+        version = self._latest()
+        if tag is None or tag != version.tag:
+            self._exchange(version, version.folders_of(partitions), rows, tag)
 
-    def compact(self) -> None:
-        """Rewrite the many small files of past appends as few large ones."""
-        layout = [self.partition_by] if self.partition_by else []
-        self.replace(self.read().hint("rebalance", *layout), self._latest().tag)
+    def compact(self, last_writes: int | None = None) -> None:
+        """Rewrite the small files of the last writes, or of all of them, as few large ones."""
+        version = self._latest()
+        folders = version.folders_of_last(last_writes or version.number)
+        layout = [version.partition_by] if version.partition_by else []
+        rows = self._scan(version, folders).hint("rebalance", *layout)
+        self._exchange(version, folders, rows, version.tag)
 
     def unused_folders(self) -> list[str]:
-        """The folders of older versions and failed writes that the latest version does not need."""
+        """The folders of older versions and failed writes. Ask only while no job is writing."""
         used = set(self._latest().folders)
         writes = [name for name in self._names("") if name.startswith("write=")]
         used_writes = {folder.partition("/")[0] for folder in used}
@@ -110,22 +124,30 @@ class Table:
         unused += [part for write in used_writes for part in self._parts(write) if part not in used]
         return sorted(f"{self.path}/{folder}" for folder in unused)
 
-    def _write(self, rows: DataFrame, is_dropped: Callable[[str], bool], tag: str | None) -> None:
-        previous = self._latest()
-        write = f"write={previous.number + 1}-{uuid4().hex[:8]}"
-        rows.write.parquet(f"{self.path}/{write}", partitionBy=self.partition_by)
-        kept = [folder for folder in previous.folders if not is_dropped(folder)]
-        folders = kept + self._parts(write)
-        self._publish(_Version(previous.number + 1, rows.schema.jsonValue(), folders, tag))
+    def _scan(self, version: _Version, folders: list[str]) -> DataFrame:
+        if not version.number:
+            raise FileNotFoundError(f"No table has been written to {self.path}.")
+        schema = StructType.fromJson(version.schema)
+        if not folders:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(StructType(list(schema)).add("write", StringType()))
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return reader.option("basePath", self.path).parquet(*paths).select(*schema.names)
+
+    def _exchange(
+        self, version: _Version, dropped: list[str], rows: DataFrame, tag: str | None
+    ) -> None:
+        """Follow ``version`` by one in which ``rows`` stand for the ``dropped`` folders."""
+        number, partition_by = version.number + 1, self.partition_by
+        write = f"write={number}-{uuid4().hex[:8]}"
+        rows.write.parquet(f"{self.path}/{write}", partitionBy=partition_by)
+        folders = sorted({*version.folders, *self._parts(write)}.difference(dropped))
+        self._publish(_Version(number, rows.schema.jsonValue(), partition_by, folders, tag))
 
     def _parts(self, write: str) -> list[str]:
         if not self.partition_by:
             return [write]
-        return [f"{write}/{name}" for name in sorted(self._names(write)) if "=" in name]
-
-    def _holds_any(self, partitions: Iterable) -> Callable[[str], bool]:
-        values = {_NULL_PARTITION if value is None else str(value) for value in partitions}
-        return lambda folder: folder.rpartition("=")[2] in values
+        return [f"{write}/{name}" for name in self._names(write) if "=" in name]
 
     def _names(self, folder: str) -> list[str]:
         return Location(self.spark, f"{self.path}/{folder}").names()
@@ -134,11 +156,16 @@ class Table:
         return Location(self.spark, f"{self.path}/_versions/{number:08d}.json")
 
     def _latest(self) -> _Version:
-        names = [name for name in self._names("_versions") if name.endswith(".json")]
-        if not names:
-            return _Version()
-        number = max(int(name.removesuffix(".json")) for name in names)
-        return _Version(**json.loads(self._version_file(number).read_text()))
+        """Versions count up from 1, so bisection finds the last without listing them all."""
+
+        def is_missing(number: int) -> bool:
+            return not self._version_file(number).exists()
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        last = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+        return _Version(**json.loads(self._version_file(last).read_text())) if last else _Version()
 
     def _publish(self, version: _Version) -> None:
         self._version_file(version.number).create_text(json.dumps(asdict(version)))

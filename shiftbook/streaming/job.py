@@ -30,10 +30,14 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
+    # Each batch leaves small files, which are merged after this many batches.
+    batches_per_compaction = 200
+
     def __init__(self, spark: SparkSession, target: str):
         self.spark = spark
         self.target = target
         self.checkpoint = f"{target}/_checkpoint"
+        self._tables: list[Table] = []
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that is declared on the stream itself."""
@@ -68,8 +72,12 @@ class StreamJob(ABC):
         table = Table(self.spark, f"{self.target}/{name}", partition_by)
         if not table.exists():
             table.clear(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+        self._tables.append(table)
         return table
 
     def _run_batch(self, batch: DataFrame, number: int) -> None:
         with scratch_scope():
             self.process(batch, f"batch {number}")
+        if (number + 1) % self.batches_per_compaction == 0:
+            for table in self._tables:
+                table.compact(last_writes=self.batches_per_compaction)

@@ -63,6 +63,13 @@ def test_new_files_are_imported_and_appended_to_empty_tables(spark, run, loaded,
     assert rows_of(Table(spark, f"{tables}/worktimes").read()) == rows_of(loaded.worktimes.read())
 
 
+def test_a_refused_file_is_named(run, tmp_path):
+    faulty = write_delivery(tmp_path / "staff.csv", [("x", "Ewa")])
+    shown = run("import", tmp_path / "tables", "employee", faulty)
+    assert "staff.csv" in shown
+    assert "line 2 is malformed" in shown
+
+
 def test_a_refused_file_ends_a_strict_run_with_its_reason(spark, tmp_path, capsys):
     faulty = write_delivery(tmp_path / "staff.csv", [(1, "Ewa"), (1, "Jan")])
     assert main(["import", str(tmp_path / "tables"), "employee", faulty, "--strict"]) == 1

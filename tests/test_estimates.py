@@ -11,7 +11,7 @@ from shiftbook.analytics import sketches
 from shiftbook.audits.entries import stratified_sample
 from shiftbook.shifts import worked_shifts
 from shiftbook.sources.dataset import read_table
-from tests.support import frame, rows_of, stored_shift
+from tests.support import MANY_PARTITIONS, frame, rows_of, settings, stored_shift
 
 
 @pytest.fixture(scope="module", params=["generated", "awkward", "crowded"])
@@ -88,7 +88,8 @@ def test_a_sample_is_even_and_depends_only_on_the_seed(worktimes):
             assert 25 <= sum(number < ids[len(ids) // 2] for number in drawn) <= 75
 
 
-def test_a_sample_that_spark_could_not_trim_per_task_is_refused(spark):
-    shifts = worked_shifts(frame(spark, [], schemas.WORKTIMES))
-    with pytest.raises(ValueError, match="windowGroupLimitThreshold"):
-        stratified_sample(shifts, 5000, seed=1)
+def test_a_sample_too_large_to_trim_per_task_is_the_same_sample(spark, worktimes):
+    shifts = worked_shifts(worktimes)
+    trimmed = rows_of(stratified_sample(shifts, 50, seed=1))
+    with settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": 10, **MANY_PARTITIONS}):
+        assert rows_of(stratified_sample(shifts, 50, seed=1)) == trimmed

@@ -110,6 +110,16 @@ def test_every_malformed_line_is_quarantined_once(spark, finished, folders):
     assert rows_of(quarantine.read()) == rows_of(malformed_lines(lines, WORKTIME_FEED))
 
 
+def test_the_small_files_of_batches_are_merged_now_and_then(spark, tmp_path):
+    job = LineLanding(spark, str(tmp_path / "target"))
+    job.batches_per_compaction = 2
+    lines = Arrivals(spark, tmp_path / "lines", schemas.LINES)
+    for file_id in range(5):
+        job.drain(lines.add([(file_id, 2, datetime(2023, 1, 10), "5;7")]))
+    assert [row[0] for row in rows_of(job.result())] == list(range(5))
+    assert len(job.result().inputFiles()) == 3
+
+
 def test_a_late_shift_fuses_sessions_of_different_months(spark, tmp_path):
     job = DutySessions(spark, str(tmp_path / "target"))
     shifts = Arrivals(spark, tmp_path / "shifts", schemas.WORKTIMES)

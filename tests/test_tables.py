@@ -62,6 +62,15 @@ def test_a_tagged_append_takes_effect_once_even_across_a_compaction(spark, table
     assert len(table.read().inputFiles()) == 3
 
 
+def test_a_table_remembers_its_layout_and_finds_its_latest_version(spark, table):
+    reopened, schema = Table(spark, table.path), table.read().schema
+    for number in range(20):
+        reopened.clear(schema, tag=str(number))
+        assert table.has_tag(str(number))
+    reopened.append(frame(spark, ROWS, SCHEMA))
+    assert rows_of(table.read([FEBRUARY])) == [ROWS[1]]
+
+
 def test_unused_folders_are_named_and_left_alone(spark, table):
     table.replace_partitions([JANUARY], frame(spark, [(4, JANUARY, "d")], SCHEMA))
     (unused,) = map(Path, table.unused_folders())

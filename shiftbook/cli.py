@@ -43,6 +43,7 @@ _OPTIONS = {
     "--delivery": {"help": "a name for the delivery, which makes a stopped run safe to repeat"},
     "--login": {"type": Path, "help": "JSON file of JDBC properties, such as user and password"},
     "--text-type": {"default": Database.text_type, "help": "SQL type for Unicode text"},
+    "--create-tables": {"action": "store_true", "help": "first create the three output tables"},
     "--output": {"help": "write all rows to this new Parquet folder instead of showing some"},
     "--show": {"type": int, "default": 50, "help": "how many rows to show"},
 }
@@ -152,8 +153,15 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
 
 def _cleanse_database(spark: SparkSession, options: Namespace) -> None:
     """Validate the staging tables of a relational database and write the outcome back."""
-    login = json.loads(options.login.read_text(encoding="utf-8")) if options.login else {}
-    external.cleanse_database(Database(spark, options.url, login, text_type=options.text_type))
+    database = _database(spark, options)
+    if options.create_tables:
+        external.create_clean_tables(database)
+    external.cleanse_database(database)
+
+
+def _copy_database(spark: SparkSession, options: Namespace) -> None:
+    """Fill a warehouse with the five tables of a relational database."""
+    external.copy_to_warehouse(_database(spark, options), Warehouse(spark, options.warehouse))
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
@@ -178,7 +186,8 @@ _COMMANDS = {
     "export": (_export, "warehouse --to"),
     "check-keys": (_check_keys, "warehouse"),
     "compact": (_compact, "warehouse table"),
-    "cleanse-database": (_cleanse_database, "url --login --text-type"),
+    "cleanse-database": (_cleanse_database, "url --login --text-type --create-tables"),
+    "copy-database": (_copy_database, "url warehouse --login --text-type"),
     "query": (_query, ""),
 }
 
@@ -212,6 +221,11 @@ def _settings_of(query: Callable[..., DataFrame]) -> dict[str, object]:
     return {one.name: one.default for one in parameters if type(one.default) in _PARSERS}
 
 
+def _database(spark: SparkSession, options: Namespace) -> Database:
+    login = json.loads(options.login.read_text(encoding="utf-8")) if options.login else {}
+    return Database(spark, options.url, login, text_type=options.text_type)
+
+
 def _show_refused(warehouse: Warehouse, *feeds: Feed) -> None:
     for feed in feeds:
         refused = staging.refused_files(warehouse, feed)

@@ -10,9 +10,13 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions Spark averages the sizes that it reports, which would hide the skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Let cached results be merged into partitions of a useful size too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Room for the list of splits of a very large import; anything bigger is shuffled instead.
     "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # These are batch jobs that nobody watches, and recording call sites slows building their plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

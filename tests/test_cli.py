@@ -1,7 +1,10 @@
 """The command line. The names are made up for the tests."""
 
+from pathlib import Path
+
 import pytest
 
+from shiftbook.catalog import QUERIES
 from shiftbook.cli import main
 from shiftbook.sources.tables import Table
 from tests import golden
@@ -54,9 +57,8 @@ def test_a_new_roster_is_imported_merged_and_exported(run, warehouse, tmp_path):
 def test_new_files_are_imported_and_appended_to_empty_tables(spark, run, loaded, tmp_path):
     tables = tmp_path / "tables"
     run("reset", tables)
-    for feed, rows in (
-        ("employee", golden.STAGED_EMPLOYEES), ("worktime", golden.STAGED_WORKTIMES)
-    ):
+    delivery = {"employee": golden.STAGED_EMPLOYEES, "worktime": golden.STAGED_WORKTIMES}
+    for feed, rows in delivery.items():
         write_delivery(tmp_path / feed / "first.csv", rows)
         run("import-new", tables, feed, tmp_path / feed)
     run("append", tables, "--strict")
@@ -74,3 +76,9 @@ def test_a_refused_file_ends_a_strict_run_with_its_reason(spark, tmp_path, capsy
     faulty = write_delivery(tmp_path / "staff.csv", [(1, "Ewa"), (1, "Jan")])
     assert main(["import", str(tmp_path / "tables"), "employee", faulty, "--strict"]) == 1
     assert "staff.csv: key 1 is repeated" in capsys.readouterr().err
+
+
+def test_the_documentation_lists_every_query_as_the_help_does():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    rows = [line for line in listing.splitlines() if line.startswith("| `")]
+    assert rows == [f"| `{name}` | {query.__doc__} |" for name, query in QUERIES.items()]

@@ -23,12 +23,24 @@ CUTOFF = date(2023, 3, 1)
 BEFORE_CUTOFF = "start_date < DATE '2023-03-01'"
 IS_REAL = f"seconds <= {LONGEST_REAL_SHIFT}"
 
+# Rows that are no shifts: without an employee, reversed, unreadable and blank.
+ODD_ROWS = [
+    stored_shift(90_001, None, "2023-02-14 03:00:00", 8),
+    stored_shift(90_002, 1, "2023-02-14 03:00:00", -2),
+    (90_003, 1, date(2023, 2, 14), "3:00", date(2023, 2, 14), "24:00:00"),
+    (90_004, None, None, None, None, None),
+]
+
 
 @pytest.fixture(scope="module")
 def worktimes(spark):
     return read_table(spark, sample_data("sf0.01"), "stored_worktimes")
 
 
+def with_odd_rows(spark, rows):
+    return frame(spark, [*rows, *ODD_ROWS], schemas.WORKTIMES)
+
+
 def weekday_shifts(employee, hour, hours, weeks=6):
     days = [datetime(2023, 1, 2, hour) + timedelta(day) for day in range(7 * weeks) if day % 7 < 5]
     return [stored_shift(employee * 100 + n, employee, day, hours) for n, day in enumerate(days)]
@@ -77,7 +89,7 @@ def test_clusters_are_tight_and_their_distances_true(worktimes):
 
 def test_fewer_patterns_than_clusters_are_found_exactly(spark):
     rows = [row for n in range(6) for row in weekday_shifts(n, hour=8 + n % 2 * 14, hours=8)]
-    found = rows_of(work_patterns(worked_shifts(frame(spark, rows, schemas.WORKTIMES))))
+    found = rows_of(work_patterns(worked_shifts(with_odd_rows(spark, rows))))
     assert [row[2] for row in found] in ([0, 1] * 3, [1, 0] * 3)
     assert [row[3] for row in found] == [0] * 6
 
@@ -97,6 +109,32 @@ def test_absence_is_predicted_well_and_without_a_look_ahead(worktimes):
     assert [row[2] for row in blind] == pytest.approx(chances, abs=1e-9)
 
 
+def test_a_silent_regular_is_likelier_gone_than_a_casual_silent_for_as_long(spark):
+    def every(days, employee, last_ago):
+        starts = (datetime(2023, 3, 1, 8) - timedelta(ago) for ago in range(last_ago, 400, days))
+        return [stored_shift(0, employee, start, 8) for start in starts]
+
+    rows = every(1, 1, 1) + every(1, 2, 12) + every(14, 3, 12)
+    for number in range(10, 40):
+        rows += every(1, number, 40 + 7 * number + number % 5) + every(14, -number, 1 + number % 14)
+    found = absence_chances(with_odd_rows(spark, rows), CUTOFF)
+    chance = dict(rows_of(found.select("employee_id", "probability")))
+    assert chance[2] > 0.5 > max(chance[1], chance[3])
+
+
+def test_without_history_absence_is_an_even_bet(spark):
+    found = rows_of(absence_chances(with_odd_rows(spark, []), CUTOFF))
+    assert found == [(1, date(2023, 2, 14), 0.5, True)]
+
+
+def test_the_forecast_ignores_a_holiday_and_a_forgotten_clock_out(spark):
+    rows = [row for row in weekday_shifts(1, 8, 8, weeks=9) if row[2] != date(2023, 2, 15)]
+    rows.append(stored_shift(-1, 2, "2023-03-01 08:00:00", 40))
+    shifts = worked_shifts(with_odd_rows(spark, rows))
+    found = rows_of(daily_hours_forecast(shifts, CUTOFF, days=7))
+    assert [row[1:] for row in found] == [(8, 8)] * 3 + [(0, 0)] * 2 + [(8, 0)] * 2
+
+
 def test_the_forecast_beats_last_months_mean_without_a_look_ahead(worktimes):
     shifts = worked_shifts(worktimes)
     worked = dict(rows_of(shifts.where(IS_REAL).groupBy("start_date").agg(F.sum("seconds") / 3600)))
@@ -135,7 +173,7 @@ def test_lengths_fall_back_on_ever_wider_circles(spark):
     unfinished = [
         (-n, employee, CUTOFF, time, None, None) for n, (employee, time) in enumerate(starts, 1)
     ]
-    found = rows_of(estimate_lengths(frame(spark, history + unfinished, schemas.WORKTIMES), CUTOFF))
+    found = rows_of(estimate_lengths(with_odd_rows(spark, history + unfinished), CUTOFF))
     assert {row[0]: row[3] / 3600 for row in found} == {-1: 3, -2: 8, -3: 10, -4: 8}
 
 
@@ -150,7 +188,7 @@ def test_planted_oddities_lead_the_anomaly_ranking(spark):
         stored_shift(-4, 4, "2023-02-10 08:10:00", 8),
         stored_shift(-5, 9, "2023-02-13 17:00:00", 10),
     ]
-    shifts = worked_shifts(frame(spark, rows + planted, schemas.WORKTIMES))
+    shifts = worked_shifts(with_odd_rows(spark, rows + planted))
     ranking = anomaly_scores(shifts).collect()
     assert sorted(row.id for row in ranking) == sorted(row[0] for row in rows + planted)
     assert {row.id for row in ranking[:5]} == {row[0] for row in planted}
@@ -175,9 +213,7 @@ def test_an_orphan_goes_to_someone_with_the_habit_who_is_free_that_day(spark):
         for number, (claimed, time) in enumerate(claims)
     ]
     found = suggest_owners(
-        roster, frame(spark, staged, schemas.STAGED_WORKTIMES), frame(
-            spark, known, schemas.WORKTIMES
-        )
+        roster, frame(spark, staged, schemas.STAGED_WORKTIMES), with_odd_rows(spark, known)
     )
     suggestions = found.select("id", "place", "suggested_employee_id", F.round("confidence", 1))
     assert rows_of(suggestions) == [

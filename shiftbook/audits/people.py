@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftbook.functions.clock import MINUTE
 from shiftbook.functions.names import comparable
 from shiftbook.operators.components import connected_components, with_groups
 from shiftbook.operators.similarity import one_edit_links, shared_item_links
+from shiftbook.shifts import is_typed_by_hand
 from shiftbook.sources.scratch import materialize
 
 COINCIDENCES_FOR_A_LINK = 5
@@ -30,7 +30,7 @@ def co_clockers(shifts: DataFrame, coincidences: int = COINCIDENCES_FOR_A_LINK)
 
     Shifts that start on a whole minute were typed by hand and prove nothing.
     """
-    clockings = shifts.where(F.col("start") % MINUTE != 0).select(
+    clockings = shifts.where(~is_typed_by_hand()).select(
         F.col("employee_id").alias("member"), F.struct("start", "stop").alias("item")
     )
     links = shared_item_links(clockings, coincidences)

@@ -79,4 +79,6 @@ def _predict(training: DataFrame, questions: DataFrame) -> DataFrame:
         return questions.withColumn("probability", F.lit((absences + 1) / (examples + 2)))
     labelled = training.withColumn("label", F.col("absent").cast("double"))
     model = LogisticRegression(regParam=0.001, family="binomial").fit(labelled)
-    return model.transform(questions).withColumn("probability", vector_to_array("probability")[1])
+    # Further digits would only reflect the order in which tasks added up their gradients.
+    probability = F.round(vector_to_array("probability")[1], 6)
+    return model.transform(questions).withColumn("probability", probability)

@@ -28,6 +28,14 @@ def labelled(name: str, parts: dict[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(label).alias(name), "*") for label, rows in parts.items())
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions, for work that is far heavier than its input.
+
+    Spark merges small partitions unless their number is spelled out.
+    """
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that Spark knows to be empty while it plans."""
     columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from shiftbook.functions.values import bit
 from shiftbook.operators.frames import union_all
 
-# Ever wider blocks of numbers, by their low bits. Each holds at most 2^21 runs or narrower blocks.
-_BLOCK_BITS = (21, 42, 63)
+# Ever wider blocks of numbers, by their low bits. Each holds at most 2^16 runs or narrower blocks.
+_BLOCK_BITS = (16, 32, 48, 63)
 
 
 def missing_runs(numbers: DataFrame, column: str) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftbook.functions.values import or_zero, set_fingerprint
-from shiftbook.operators.frames import union_all
+from shiftbook.operators.frames import shuffle_partitions
+from shiftbook.operators.ordered import first_rows
 from shiftbook.sources.scratch import materialize
 
 # An item with more holders than this is crowded: its holders are never paired one by one.
@@ -65,91 +66,103 @@ def shared_item_links(holdings: DataFrame, least: int, few_holders: int = FEW_HO
         .agg(F.count("*").alias("quiet_items"))
     )
     if crowded.isEmpty():
-        edges = pairs.where(F.col("quiet_items") >= least).select("a", "b")
+        edges = materialize(pairs.where(F.col("quiet_items") >= least).select("a", "b"))
         return Links(_add_up(_ends(edges)), edges)
     return _links_with_crowds(pairs, crowded, least)
 
 
 def _links_with_crowds(pairs: DataFrame, crowded: DataFrame, least: int) -> Links:
-    profiles = materialize(crowded.groupBy("member").agg(set_fingerprint("item").alias("kind")))
+    """Links that crowded items make alone, between kinds, and those that need quiet items too."""
+    profiles = materialize(crowded.groupBy("member").agg(set_fingerprint("item").alias("held")))
+    # A kind is named by its first member.
     kinds = materialize(
-        profiles.groupBy("kind").agg(F.min("member").alias("member"), F.count("*").alias("members"))
+        profiles.groupBy("held").agg(F.min("member").alias("kind"), F.count("*").alias("members"))
     )
-    items = materialize(crowded.join(kinds, "member").select("kind", "item", "holders"))
-
-    # A fingerprint sorts by its size first, so kind_a is the kind with fewer items to look up.
-    has_both = F.col("of_a").isNotNull() & F.col("of_b").isNotNull()
-    pairs = materialize(
-        pairs.join(profiles.toDF("a", "of_a"), "a", "left")
-        .join(profiles.toDF("b", "of_b"), "b", "left")
-        .withColumn("kind_a", F.when(has_both, F.least("of_a", "of_b")))
-        .withColumn("kind_b", F.when(has_both, F.greatest("of_a", "of_b")))
-        .drop("of_a", "of_b")
-    )
-    candidates = _promising_kinds(items, least).union(pairs.select("kind_a", "kind_b").dropna())
-    held = items.select("kind", "item")
-    common = materialize(
-        candidates.distinct()
-        .join(held.toDF("kind_a", "item"), "kind_a")
-        .join(held.toDF("kind_b", "item"), ["kind_b", "item"])
-        .groupBy("kind_a", "kind_b")
-        .agg(F.count("*").alias("crowded_items"))
+    kind_of = materialize(profiles.join(kinds, "held").select("member", "kind"))
+    overlap = _KindOverlap(
+        crowded.withColumnRenamed("member", "kind").join(kinds, "kind", "left_semi"), least
     )
 
-    still_needed = least - or_zero("crowded_items")
-    member_edges = materialize(
-        pairs.join(common, ["kind_a", "kind_b"], "left")
-        .where(still_needed.between(1, F.col("quiet_items")))
-        .select("a", "b")
-    )
-    linked = common.where(F.col("crowded_items") >= least)
-    neighbours = (
-        linked.select("kind_a", "kind_b")
-        .union(linked.select("kind_b", "kind_a"))
-        .distinct()
-        .toDF("own_kind", "kind")
-        .join(kinds, "kind")
-        .select(F.col("own_kind").alias("kind"), F.col("member").alias("b"), "members")
+    of_kinds = (
+        pairs.join(kind_of.toDF("a", "of_a"), "a", "left")
+        .join(kind_of.toDF("b", "of_b"), "b", "left")
+        .withColumn("both", F.sort_array(F.array("of_a", "of_b")))
+        .withColumns({"kind_a": F.get("both", 0), "kind_b": F.get("both", 1)})
     )
+    quiet_items_decide = (least - F.col("common")).between(1, F.col("quiet_items"))
+    member_edges = materialize(overlap.look_up(of_kinds).where(quiet_items_decide).select("a", "b"))
+
+    kind_edges = materialize(overlap.linked_kinds().toDF("a", "b"))
+    reversed_edges = kind_edges.where(F.col("a") != F.col("b")).select("b", "a")
     # A kind with any link holds enough items to be linked to itself, so each member met itself.
-    reach = materialize(
-        neighbours.groupBy("kind").agg(
-            (F.sum("members") - 1).alias("partners"), F.min("b").alias("b")
-        )
+    reach = (
+        kind_edges.union(reversed_edges)
+        .join(kinds, F.col("b") == F.col("kind"))
+        .groupBy(F.col("a").alias("kind"))
+        .agg((F.sum("members") - 1).alias("partners"))
+        .where(F.col("partners") > 0)
     )
-    in_crowds = profiles.join(reach.where(F.col("partners") > 0), "kind")
-    kind_edges = neighbours.join(kinds.select("kind", "member"), "kind")
+    in_crowds = kind_of.join(materialize(reach), "kind")
     return Links(
         _add_up(_ends(member_edges).unionByName(in_crowds.select("member", "partners"))),
-        union_all(
-            [member_edges]
-            + [rows.select(F.col("member").alias("a"), "b") for rows in (in_crowds, kind_edges)]
-        ),
+        member_edges.union(kind_edges).union(in_crowds.select("member", "kind")),
     )
 
 
-def _promising_kinds(items: DataFrame, least: int) -> DataFrame:
-    """The pairs of kinds that may share ``least`` items, by prefix filtering.
+class _KindOverlap:
+    """How many items two kinds have in common, found by prefix filtering.
 
-    Such kinds share an item even after each sets aside its ``least - 1`` most crowded ones. See
-    Chaudhuri, Ganti and Kaushik, "A primitive operator for similarity joins in data cleaning"
-    (ICDE 2006). The remaining holders of an item are dealt into tiles so that many tasks share it.
+    Every kind sets aside its ``least - 1`` most crowded items, which are too few to make a link.
+    Kinds meet only over an item that one of them has kept, so the largest crowds form no pairs.
+    See Chaudhuri, Ganti and Kaushik, "A primitive operator for similarity joins in data cleaning"
+    (ICDE 2006).
     """
-    by_crowding = Window.partitionBy("kind").orderBy(F.desc("holders"), "item")
-    set_aside = items.withColumn("place", F.row_number().over(by_crowding)).where(
-        F.col("place") < least
-    )
-    prefixes = materialize(items.join(set_aside, ["kind", "item"], "left_anti").drop("holders"))
-    tiles = prefixes.groupBy("item").agg(F.ceil(F.count("*") / _ROWS_PER_TILE).alias("tiles"))
-    prefixes = prefixes.join(materialize(tiles), "item")
-    own_tile = F.pmod(F.xxhash64("kind"), F.col("tiles"))
+
+    def __init__(self, items: DataFrame, least: int):
+        self._least = least
+        items = materialize(items.withColumn("rarity", -F.col("holders")))
+        most_crowded = first_rows(items, ["kind"], ["rarity", "item"], least - 1)
+        self._aside = materialize(
+            most_crowded.groupBy("kind").agg(F.collect_list("item").alias("aside"))
+        )
+        kept = F.coalesce(~F.array_contains("aside", F.col("item")), F.lit(True)).alias("kept")
+        marked = items.join(self._aside, "kind", "left").select("item", "kind", kept)
+        self._meetings = materialize(_count_meetings(materialize(marked)))
+
+    def linked_kinds(self) -> DataFrame:
+        """The kinds with enough in common, as ``kind_a`` and a ``kind_b`` that is not smaller."""
+        counted = self._with_common(self._meetings)
+        return counted.where(F.col("common") >= self._least).select("kind_a", "kind_b")
+
+    def look_up(self, pairs: DataFrame) -> DataFrame:
+        """Add ``common`` to rows with such a ``kind_a`` and ``kind_b``; 0 if either is null."""
+        return self._with_common(pairs.join(self._meetings, ["kind_a", "kind_b"], "left"))
+
+    def _with_common(self, pairs: DataFrame) -> DataFrame:
+        both_set_aside = F.array_size(F.array_intersect("aside_a", "aside_b"))
+        return (
+            pairs.join(self._aside.toDF("kind_a", "aside_a"), "kind_a", "left")
+            .join(self._aside.toDF("kind_b", "aside_b"), "kind_b", "left")
+            .withColumn("common", or_zero("meetings") + or_zero(both_set_aside))
+        )
+
+
+def _count_meetings(items: DataFrame) -> DataFrame:
+    """The kept items that kinds share. An item's keepers are dealt into tiles for many tasks."""
+    tiles = F.ceil(F.count("*") / _ROWS_PER_TILE).alias("tiles")
+    items = items.join(materialize(items.where("kept").groupBy("item").agg(tiles)), "item")
+    own_tile = F.pmod(F.xxhash64("kind"), F.col("tiles")).alias("tile")
     every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    left = prefixes.select("item", own_tile.alias("tile"), F.col("kind").alias("kind_a"))
-    right = prefixes.select("item", every_tile.alias("tile"), F.col("kind").alias("kind_b"))
+    keeper, other = F.col("keeper"), F.col("kind")
     return (
-        left.join(right, ["item", "tile"])
-        .where(F.col("kind_a") <= F.col("kind_b"))
-        .select("kind_a", "kind_b")
+        items.where("kept")
+        .select("item", own_tile, other.alias("keeper"))
+        .repartition(shuffle_partitions(items), "item", "tile")
+        .hint("shuffle_hash")
+        .join(items.withColumn("tile", every_tile), ["item", "tile"])
+        .where(~F.col("kept") | (keeper <= other))
+        .groupBy(F.least(keeper, other).alias("kind_a"), F.greatest(keeper, other).alias("kind_b"))
+        .agg(F.count("*").alias("meetings"))
     )
 
 

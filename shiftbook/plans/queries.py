@@ -50,13 +50,13 @@ def incremental_file_load(
     arrival = F.min("received_at")
     runs_missed = sum((arrival >= timestamp_literal(time)).cast("int") for time in run_times)
     files = materialize(lines.groupBy("file_id").agg((runs_missed + 1).alias("run_no")))
+    arrivals = materialize(lines.join(files, "file_id"))
     job = staging.IncrementalImport(
         spark, scratch_folder(spark, "import"), WORKTIME_FEED, scratch_folder(spark, "inbox")
     )
     runs = []
     for run_no in range(1, len(run_times) + 1):
-        arrived = files.where(F.col("run_no") == run_no)
-        restore_files(lines.join(arrived, "file_id", "left_semi"), job.inbox)
+        restore_files(arrivals.where(F.col("run_no") == run_no), job.inbox)
         runs.append(job.run().select(F.lit(run_no).alias("run_no"), "*"))
     return union_all(runs)
 

@@ -16,7 +16,9 @@ SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Room for the list of splits of a very large import; anything bigger is shuffled instead.
     "spark.sql.autoBroadcastJoinThreshold": "64m",
-    # These are batch jobs that nobody watches, and recording call sites slows building their plans.
+    # Keep the generated code of long jobs from one batch or pass to the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The jobs run unattended, and recording call sites slows the building of their plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

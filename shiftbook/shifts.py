@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from datetime import MAXYEAR, MINYEAR, date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftbook.functions.clock import HOUR, date_literal, moment, month_of
+from shiftbook.functions.clock import HOUR, MINUTE, date_literal, moment, month_of
 from shiftbook.operators.frames import evaluate_once
 
 # A shift longer than this is taken for a missed clock-out by everything that learns from lengths.
@@ -39,6 +39,11 @@ def worked_shifts(worktimes: DataFrame) -> DataFrame:
     return with_moments(attended(worktimes)).where(F.col("seconds") >= 0)
 
 
+def is_typed_by_hand() -> Column:
+    """Whether a shift starts on a whole minute, which a time clock seldom records."""
+    return F.col("start") % MINUTE == 0
+
+
 def first_of_month(month: int | None, year: int | None) -> date | None:
     """The first day of a month, or ``None`` if there is no such month."""
     if month in range(1, 13) and year in range(MINYEAR, MAXYEAR + 1):

@@ -11,12 +11,16 @@ the header, which is how a cluster writes a large one.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shiftbook.operators.frames import shuffle_partitions
 from shiftbook.sources.locations import Location
 from shiftbook.sources.scratch import materialize
 
 SEPARATOR = ";"
 LINE_END = "\r\n"
-LINES_PER_PART = 500_000
+
+# The lines in one part of a restored file.
+SHORTEST_PART = 5_000
+LONGEST_PART = 2_000_000
 
 # The file source skips files that are a week older than its newest one unless told otherwise.
 ANY_FILE_AGE = "36500d"
@@ -83,11 +87,13 @@ def write_lines(lines: DataFrame, header: str, folder: str) -> None:
     ).csv(folder)
 
 
-def restore_files(lines: DataFrame, inbox: str, lines_per_part: int = LINES_PER_PART) -> None:
+def restore_files(lines: DataFrame, inbox: str, longest_part: int = LONGEST_PART) -> None:
     """Put archived deliveries back into an inbox, under names that sort like their ``file_id``.
 
     A long file comes back in parts, each under the file's header, so that many tasks write it.
     """
+    writers = shuffle_partitions(lines)
+    lines_per_part = min(max(lines.count() // (4 * writers), SHORTEST_PART), longest_part)
     is_header = F.col("line_no") == 1
     lines = lines.withColumn("part", F.floor(F.col("line_no") / lines_per_part))
     header = F.coalesce(F.max("header").over(Window.partitionBy("file_id")), F.lit(""))
@@ -97,7 +103,6 @@ def restore_files(lines: DataFrame, inbox: str, lines_per_part: int = LINES_PER_
         .select("file_id", "part", header.alias("raw_line"))
         .distinct()
     )
-    writers = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         lines.where(~is_header)
         .unionByName(headers, allowMissingColumns=True)

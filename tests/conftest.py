@@ -19,7 +19,6 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-Xms4g -XX:+UseParallelGC",
-            "spark.sql.codegen.cache.maxEntries": "3000",
             "spark.log.level": "OFF",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Europe/Warsaw",

@@ -63,7 +63,7 @@ def test_restored_files_read_back_in_order_even_from_parts(spark, tmp_path):
         for file_id in file_ids
         for number in range(1, 40 if file_id == 9 else 3)
     ]
-    restore_files(frame(spark, archived, schemas.LINES), str(tmp_path), lines_per_part=2)
+    restore_files(frame(spark, archived, schemas.LINES), str(tmp_path), longest_part=2)
     found = numbered_lines(spark, tmp_path)
     assert [row[1:] for row in found] == [(number, line) for _, number, _, line in archived]
 

@@ -114,7 +114,7 @@ def test_connected_components_of_long_chains_stars_and_random_links(spark, dice)
 
 
 def test_missing_runs_across_word_and_block_borders(spark, dice):
-    borders = [100, 2**21, 2**22, 2**42, 2**43, 2**63 - 101]
+    borders = [100, *(2**bits for bits in (16, 17, 21, 22, 32, 33, 42, 43, 48, 49)), 2**63 - 101]
     numbers = [border + dice.randrange(-100, 101) for border in borders for _ in range(250)]
     numbers += [*range(640, 832), 0, 2**63 - 1, 2**30]
     expected = [

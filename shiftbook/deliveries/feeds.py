@@ -8,9 +8,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructType
 
 from shiftbook import schemas
+from shiftbook.functions.layouts import written_date
 from shiftbook.operators.frames import evaluate_once
 from shiftbook.sources.delimited import SEPARATOR
 
@@ -100,11 +101,17 @@ def malformed_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def as_delivered(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Clean rows in the form of staging, their dates written as d.MM.yyyy."""
+    dates = [name for name in feed.fields if rows.schema[name].dataType == DateType()]
+    return rows.select(*feed.fields).withColumns({name: written_date(name) for name in dates})
+
+
 def format_lines(rows: DataFrame, feed: Feed) -> DataFrame:
     """Clean rows as ``raw_line``. A null becomes an empty field and a line break a space."""
-    fields = (F.coalesce(_as_text(rows.schema[name]), F.lit("")) for name in feed.fields)
+    fields = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in feed.fields)
     line = F.regexp_replace(F.concat_ws(SEPARATOR, *fields), r"[\r\n]", " ")
-    return rows.select(line.alias("raw_line"))
+    return as_delivered(rows, feed).select(line.alias("raw_line"))
 
 
 def _id_value(text: Column) -> Column:
@@ -115,11 +122,3 @@ def _id_value(text: Column) -> Column:
 
 def _text_value(text: Column) -> Column:
     return F.when(F.length(text) <= MAX_FIELD_WIDTH, text)
-
-
-def _as_text(field: StructField) -> Column:
-    value = F.col(field.name)
-    if field.dataType != DateType():
-        return value.cast("string")
-    day, month, year = (part(value).cast("string") for part in (F.dayofmonth, F.month, F.year))
-    return F.concat(day, F.lit("."), F.lpad(month, 2, "0"), F.lit("."), F.lpad(year, 4, "0"))

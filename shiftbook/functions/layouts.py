@@ -24,6 +24,12 @@ def delivered_date(text: Column) -> Column:
     return F.when(text.rlike(DELIVERED_DATE), F.concat_ws("-", year, month, day).try_cast("date"))
 
 
+def written_date(calendar_date: Column | str) -> Column:
+    """A date as d.MM.yyyy. Unlike ``date_format``, this does not go through the session zone."""
+    day, month, year = (part(calendar_date).cast("string") for part in (F.day, F.month, F.year))
+    return F.concat(day, F.lit("."), F.lpad(month, 2, "0"), F.lit("."), F.lpad(year, 4, "0"))
+
+
 def delivered_time(text: Column) -> Column:
     """A delivered time with a two-digit hour and its fraction as written."""
     time = F.ltrim(text)

@@ -61,6 +61,14 @@ def incremental_file_load(
     return union_all(runs)
 
 
+def record_worktime_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep every line of the shift files, loadable or not, under its file's name and its number."""
+    inbox = restore_inbox(spark, data_dir, WORKTIME_FEED)
+    job = staging.DeliveryRecord(spark, scratch_folder(spark, "record"), WORKTIME_FEED, inbox)
+    job.run()
+    return job.result().select("file_name", "line_no", "raw_line")
+
+
 def cleanse_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate staging, write the clean tables and the log, and give every record its verdict."""
     warehouse = trial_warehouse(spark)

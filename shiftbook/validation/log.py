@@ -6,10 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftbook import schemas
+from shiftbook.deliveries.feeds import WORKTIME_FEED, as_delivered
 from shiftbook.operators.frames import evaluate_once, labelled
 from shiftbook.operators.ordered import number_rows
 from shiftbook.sources.scratch import cached, materialize
-from shiftbook.validation.rules import EMPLOYEE, RULES, WORKTIME, is_accepted
+from shiftbook.validation.rules import (
+    EMPLOYEE,
+    RULES,
+    WORKTIME,
+    accepted,
+    check_employees,
+    check_worktimes,
+    is_accepted,
+)
 
 _NUMBER = "-?[0-9]+"
 _RECORD = ["entity", "record_id"]
@@ -46,6 +55,14 @@ def error_log(employees: DataFrame, worktimes: DataFrame, first_id: int = 1) ->
     return with_messages(numbered, "record_id").select(*schemas.ERROR_LOG.names)
 
 
+def stored_violations(stored_employees: DataFrame, stored_worktimes: DataFrame) -> DataFrame:
+    """What the log would say if the clean tables, with their edits by hand, were delivered anew."""
+    employees = check_employees(stored_employees)
+    worktimes = check_worktimes(as_delivered(stored_worktimes, WORKTIME_FEED), accepted(employees))
+    entries = violations(records(employees, worktimes, "employee_id", "rules"))
+    return with_messages(entries, "record_id").drop("employee_id")
+
+
 def parse_messages(log: DataFrame) -> DataFrame:
     """Each log row's ``rule_id``, ``entity``, ``record_id`` and ``named_employee_id``.
 

@@ -36,6 +36,11 @@ def rule_violation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return impact.rule_summary(*read_staging(spark, data_dir))
 
 
+def stored_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find stored rows that no longer pass the rules, and that a reload would therefore drop."""
+    return log.stored_violations(*read_stored(spark, data_dir))
+
+
 def hours_lost_to_rejected_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the work that drops out of the reports because its employee is rejected or missing."""
     return impact.lost_hours(*read_staging(spark, data_dir))

@@ -10,20 +10,35 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shiftbook import schemas
 from shiftbook.catalog import QUERIES
 from shiftbook.deliveries.admission import RefusedFilesError
 from shiftbook.deliveries.feeds import EMPLOYEE_FEED, FEEDS, WORKTIME_FEED, Feed
 from shiftbook.operators.keys import KeyViolationError
 from shiftbook.plans import archive, export, external, load, staging, updates
 from shiftbook.plans.warehouse import Warehouse
+from shiftbook.reports import published
 from shiftbook.reports.monthly import REPORTS
 from shiftbook.session import build_session
 from shiftbook.sources.database import Database
+from shiftbook.streaming import announcements, duty, lines, staged
 from shiftbook.validation.impact import rule_summary
 
 _FEEDS = {feed.name: feed for feed in FEEDS}
 _PARSERS = {int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
+_STREAM_JOBS = {
+    "land": lines.LineLanding,
+    "latest": lines.LatestShifts,
+    "distinct": lines.FirstSightings,
+    "rejection-rate": lines.RejectionRate,
+    "await-employee": announcements.EmployeeWait,
+    "validate": staged.ShiftValidation,
+    "totals": staged.RunningTotals,
+    "sessions": duty.DutySessions,
+    "overtime-alerts": duty.OvertimeAlerts,
+}
+
 _OPTIONS = {
     "warehouse": {"help": "folder of the tables"},
     "data_dir": {"help": "a data folder or a warehouse"},
@@ -31,6 +46,9 @@ _OPTIONS = {
     "report": {"choices": list(REPORTS)},
     "feed": {"choices": list(_FEEDS)},
     "inbox": {"help": "a delivered file, or a folder of them"},
+    "publication": {"choices": ["attendance", "shifts"]},
+    "job": {"choices": list(_STREAM_JOBS)},
+    "sources": {"nargs": "+", "help": "one folder of arriving Parquet files for each input"},
     "url": {"help": "JDBC URL of the database"},
     "--employees": {"required": True, "help": "the employee file, or a folder of them"},
     "--worktimes": {"required": True, "help": "the shift file, or a folder of them"},
@@ -40,6 +58,9 @@ _OPTIONS = {
     "--to": {"required": True, "help": "folder to write to"},
     "--strict": {"action": "store_true", "help": "fail instead of setting faulty input aside"},
     "--resume": {"action": "store_true", "help": "go on with a load that stopped"},
+    "--redo": {"type": date.fromisoformat, "help": "replace only the month of this date"},
+    "--roster": {"help": "Parquet table of staged employees, for the jobs that validate"},
+    "--every": {"help": "keep running with this trigger, such as '5 minutes'"},
     "--delivery": {"help": "a name for the delivery, which makes a stopped run safe to repeat"},
     "--login": {"type": Path, "help": "JSON file of JDBC properties, such as user and password"},
     "--text-type": {"default": Database.text_type, "help": "SQL type for Unicode text"},
@@ -49,12 +70,16 @@ _OPTIONS = {
 }
 
 
+class UsageError(Exception):
+    """The options of a command do not fit together."""
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
     try:
         options.run(build_session(), options)
-    except (RefusedFilesError, KeyViolationError, FileNotFoundError) as error:
+    except (UsageError, RefusedFilesError, KeyViolationError, FileNotFoundError) as error:
         print(f"shiftbook: {error}", file=sys.stderr)
         return 1
     return 0
@@ -126,6 +151,28 @@ def _close_month(spark: SparkSession, options: Namespace) -> None:
     _show_refused(warehouse, *FEEDS)
 
 
+def _publish(spark: SparkSession, options: Namespace) -> None:
+    """Write every employee's attendance, or every shift's detail, as a table by month."""
+    employees, worktimes = Warehouse(spark, options.warehouse).clean()
+    if options.publication == "attendance":
+        published.publish_attendance(employees, worktimes, options.to, options.redo)
+    else:
+        published.publish_shift_details(worktimes, options.to, options.redo)
+
+
+def _stream(spark: SparkSession, options: Namespace) -> None:
+    """Run a streaming job on whatever has arrived, and show its result."""
+    kind = _STREAM_JOBS[options.job]
+    needs_roster = issubclass(kind, staged.RosterJob)
+    if len(options.sources) != len(kind.inputs) or needs_roster != bool(options.roster):
+        roster = "with" if needs_roster else "without"
+        raise UsageError(f"{options.job} takes {len(kind.inputs)} source(s), {roster} --roster.")
+    lookups = [spark.read.schema(schemas.EMPLOYEES).parquet(options.roster)] if needs_roster else []
+    job = kind(spark, options.to, *lookups)
+    job.start(*job.watch(*options.sources), every=options.every).awaitTermination()
+    _deliver(job.result(), options)
+
+
 def _archive(spark: SparkSession, options: Namespace) -> None:
     """Move people who are off the staged roster and no longer work to another warehouse."""
     live, departed = Warehouse(spark, options.warehouse), Warehouse(spark, options.to)
@@ -182,6 +229,8 @@ _COMMANDS = {
     "cleanse": (_cleanse, "warehouse"),
     "append": (_append, "warehouse --strict --delivery"),
     "merge": (_merge, "warehouse"),
+    "publish": (_publish, "warehouse publication --to --redo"),
+    "stream": (_stream, "job sources --to --roster --every --output --show"),
     "archive": (_archive, "warehouse --to --cutoff"),
     "export": (_export, "warehouse --to"),
     "check-keys": (_check_keys, "warehouse"),

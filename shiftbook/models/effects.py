@@ -3,7 +3,7 @@
 The model is ``hours = mean + employee effect + date effect``, fitted by ridge regression. Given the
 date effects, each employee's effect follows from their own shifts, so employees are eliminated
 from the equations. What remains has one unknown per date and is solved by conjugate gradients.
-Each step is one distributed pass, and only a vector as long as the calendar leaves the cluster.
+Each step is one distributed pass, and only one number per date is collected or broadcast.
 """
 
 from collections.abc import Callable
@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftbook.functions.clock import HOUR
-from shiftbook.functions.values import literal_array
+from shiftbook.functions.values import literal_array, sums
 from shiftbook.operators.frames import labelled
+from shiftbook.operators.ordered import number_rows
 from shiftbook.shifts import LONGEST_REAL_SHIFT
 from shiftbook.sources.scratch import materialize
 
@@ -27,43 +28,35 @@ def employee_and_date_effects(shifts: DataFrame, penalty: float = PENALTY) -> Da
     """Per employee and per start date, the mean shift length in hours plus its own effect."""
     if penalty <= 0:
         raise ValueError("The effects are unique only under a positive penalty.")
-    employees = materialize(
+    cells = materialize(
         shifts.where(F.col("seconds") <= LONGEST_REAL_SHIFT)
         .groupBy("employee_id", F.unix_date("start_date").alias("day"))
-        .agg(F.count("*").alias("shifts"), F.sum("seconds").alias("seconds"))
-        .groupBy("employee_id")
-        .agg(
-            F.sum("shifts").alias("shift_count"),
-            (F.sum("seconds") / HOUR).alias("hours"),
-            F.collect_list(F.struct("day", "shifts", "seconds")).alias("days"),
-        )
+        .agg(F.count("*").alias("shift_count"), F.sum("seconds").alias("seconds"))
     )
-    dates = (
-        employees.select(F.inline("days"))
-        .groupBy("day")
-        .agg(F.sum("shifts").alias("shift_count"), (F.sum("seconds") / HOUR).alias("hours"))
+    totals = sums("shift_count", "seconds")
+    dates = number_rows(cells.groupBy("day").agg(*totals), ["day"], "slot", first=0)
+    employees = materialize(
+        cells.join(F.broadcast(dates.select("day", "slot")), "day")
+        .groupBy("employee_id")
+        .agg(*totals, F.collect_list(F.struct("slot", "shift_count")).alias("cells"))
     )
-    calendar = _Calendar(dates.collect())
-    mean = float(calendar.hours.sum() / max(calendar.shifts.sum(), 1))
-    surplus = F.col("hours") - F.col("shift_count") * mean
+    shifts_on = _by_slot(dates, F.col("shift_count"))
+    hours_on = _by_slot(dates, F.col("seconds")) / HOUR
+    mean = float(hours_on.sum() / max(shifts_on.sum(), 1))
+    surplus = F.col("seconds") / HOUR - F.col("shift_count") * mean
 
     def employee_effect(to_explain: Column, date_effects: np.ndarray) -> Column:
-        effect_on = calendar.lookup(date_effects)
-        explained = F.aggregate(
-            "days", F.lit(0.0), lambda total, day: total + day["shifts"] * effect_on(day["day"])
-        )
-        return (to_explain - explained) / (F.col("shift_count") + penalty)
+        return (to_explain - _explained_by(date_effects)) / (F.col("shift_count") + penalty)
 
     def sum_by_date(effect: Column) -> np.ndarray:
-        cells = employees.select(effect.alias("effect"), "days").select("effect", F.inline("days"))
-        sums = cells.groupBy("day").agg(F.sum(F.col("shifts") * F.col("effect")))
-        return calendar.vector(sums.collect())
+        spread = employees.withColumn("effect", effect).select("effect", F.inline("cells"))
+        return _by_slot(spread, F.col("shift_count") * F.col("effect"))
 
-    diagonal = calendar.shifts + penalty
+    diagonal = shifts_on + penalty
     by_employees_alone = sum_by_date(employee_effect(surplus, np.zeros_like(diagonal)))
     date_effects = _conjugate_gradients(
         lambda effects: diagonal * effects + sum_by_date(employee_effect(F.lit(0.0), effects)),
-        calendar.hours - calendar.shifts * mean - by_employees_alone,
+        hours_on - shifts_on * mean - by_employees_alone,
         diagonal,
     )
 
@@ -71,37 +64,29 @@ def employee_and_date_effects(shifts: DataFrame, penalty: float = PENALTY) -> Da
         adjusted = (effect + mean).alias("adjusted_hours")
         return rows.select(member.cast("string").alias("member"), "shift_count", adjusted)
 
-    day, own_effect = F.col("day"), employee_effect(surplus, date_effects)
+    of_employee = employee_effect(surplus, date_effects)
+    of_date = literal_array(date_effects.tolist(), "double")[F.col("slot")]
     return labelled(
         "kind",
         {
-            "employee": report(employees, F.col("employee_id"), own_effect),
-            "date": report(dates, F.date_from_unix_date(day), calendar.lookup(date_effects)(day)),
+            "employee": report(employees, F.col("employee_id"), of_employee),
+            "date": report(dates, F.date_from_unix_date("day"), of_date),
         },
     )
 
 
-class _Calendar:
-    """Moves numbers per day between rows of ``(day, value)``, arrays and column expressions."""
-
-    def __init__(self, dates: list):
-        days = [date.day for date in dates] or [0]
-        self.first = min(days)
-        self.length = max(days) - self.first + 1
-        self.shifts = self.vector([(date.day, date.shift_count) for date in dates])
-        self.hours = self.vector([(date.day, date.hours) for date in dates])
+def _by_slot(rows: DataFrame, value: Column) -> np.ndarray:
+    """The sum of a value for each date, from rows that cover every date's ``slot``."""
+    totals = sorted(rows.groupBy("slot").agg(F.sum(value)).collect())
+    return np.array([total for _, total in totals], dtype=float)
 
-    def vector(self, values: list) -> np.ndarray:
-        """One number for each day from the first to the last; 0 where none is given."""
-        dense = np.zeros(self.length)
-        for day, value in values:
-            dense[day - self.first] = value
-        return dense
 
-    def lookup(self, vector: np.ndarray) -> Callable[[Column], Column]:
-        """A function from a column of days to their entries in the vector."""
-        values = literal_array(vector.tolist(), "double")
-        return lambda day: values[day - self.first]
+def _explained_by(date_effects: np.ndarray) -> Column:
+    """The sum of the date effects over an employee's shifts."""
+    effects = literal_array(date_effects.tolist(), "double")
+    return F.aggregate(
+        "cells", F.lit(0.0), lambda total, cell: total + cell["shift_count"] * effects[cell["slot"]]
+    )
 
 
 def _conjugate_gradients(
@@ -110,7 +95,7 @@ def _conjugate_gradients(
     """Solve a positive definite system, using ``diagonal`` as the preconditioner."""
     solution, residual = np.zeros_like(target), target
     direction = scaled = residual / diagonal
-    while np.abs(scaled).max() > _TOLERANCE_HOURS:
+    while np.abs(scaled).max(initial=0) > _TOLERANCE_HOURS:
         product = multiply(direction)
         energy = residual @ scaled
         step = energy / (direction @ product)

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftbook import schemas
 from shiftbook.deliveries.feeds import EMPLOYEE_FEED, WORKTIME_FEED, well_formed_lines
 from shiftbook.functions.clock import month_of
 from shiftbook.operators.merge import fold_into
@@ -29,6 +30,8 @@ class EmployeeWait(StreamJob):
     because an announcement that is read later may yet release them, or release them sooner.
     """
 
+    inputs = (schemas.LINES, schemas.LINES)
+
     def __init__(self, spark: SparkSession, target: str, patience: timedelta = PATIENCE):
         super().__init__(spark, target)
         self.patience = patience

@@ -27,12 +27,10 @@ def backfill(
     cuts = sorted(set(quantiles or []))[1:]
 
     folders = [scratch_folder(spark, "arrivals") for _ in tables]
-    sources = list(zip(tables, folders, strict=True))
-    streams = [spark.readStream.schema(table.schema).parquet(folder) for table, folder in sources]
     for low, high in pairwise([None, *cuts, None]):
         from_low = F.lit(True) if low is None else position >= low
         below_high = F.lit(True) if high is None else position < high
-        for table, folder in sources:
+        for table, folder in zip(tables, folders, strict=True):
             table.where(from_low & below_high).write.mode("append").parquet(folder)
-        job.drain(*streams)
+        job.drain(*job.watch(*folders))
     return job.result()

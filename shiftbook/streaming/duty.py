@@ -1,8 +1,9 @@
-"""Jobs on streams of clean shifts (:data:`shiftbook.schemas.WORKTIMES`)."""
+"""Jobs on streams of clean shifts."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shiftbook import schemas
 from shiftbook.functions.clock import HOUR, month_of, timestamp_of
 from shiftbook.functions.hours import REGULAR_SHIFT, excess
 from shiftbook.operators.intervals import fuse
@@ -21,6 +22,8 @@ class DutySessions(StreamJob):
     rewrite every session in every batch, and would hold a shared badge in one task.
     """
 
+    inputs = (schemas.WORKTIMES,)
+
     def __init__(self, spark: SparkSession, target: str, gap: int = LONGEST_BREAK):
         super().__init__(spark, target)
         self.gap = gap
@@ -78,6 +81,8 @@ class OvertimeAlerts(StreamJob):
     Overtime is remembered by date, so a late shift can move the date of the crossing earlier.
     """
 
+    inputs = (schemas.WORKTIMES,)
+
     def __init__(self, spark: SparkSession, target: str, limit: int = YEARLY_OVERTIME_LIMIT):
         super().__init__(spark, target)
         self.limit = limit

@@ -28,6 +28,9 @@ def id_bucket(key: str) -> Column:
 class StreamJob(ABC):
     """A job whose tables and checkpoint all live in a folder of its own, ``target``."""
 
+    # The schema of each stream that the job is started on.
+    inputs: tuple[StructType, ...] = ()
+
     output_mode = "append"
 
     # Each batch leaves small files, which are merged after this many batches.
@@ -51,6 +54,11 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has made of everything that has arrived so far."""
 
+    def watch(self, *folders: str) -> list[DataFrame]:
+        """The job's input streams, from one folder of arriving Parquet files each."""
+        sources = zip(self.inputs, folders, strict=True)
+        return [self.spark.readStream.schema(schema).parquet(folder) for schema, folder in sources]
+
     def start(self, *streams: DataFrame, every: str | None = "1 minute") -> StreamingQuery:
         """Go on from the checkpoint: with a batch ``every`` so often, or until nothing waits."""
         trigger = {"processingTime": every} if every else {"availableNow": True}

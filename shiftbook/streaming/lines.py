@@ -1,10 +1,11 @@
-"""Jobs on streams of delivered lines (:data:`shiftbook.schemas.LINES`)."""
+"""Jobs on streams of delivered lines."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftbook import schemas
 from shiftbook.deliveries.feeds import (
     WORKTIME_FEED,
     is_well_formed,
@@ -28,6 +29,8 @@ _FIELDS = (
 class LineLanding(StreamJob):
     """Land each well-formed shift line and quarantine each malformed one, whatever its file."""
 
+    inputs = (schemas.LINES,)
+
     def __init__(self, spark: SparkSession, target: str):
         super().__init__(spark, target)
         self.landed = self.table("landed", f"{_POSITION}, {_FIELDS}")
@@ -50,6 +53,8 @@ class LineLanding(StreamJob):
 class LatestShifts(StreamJob):
     """Keep the last delivered version of every shift, even if an older one is read later."""
 
+    inputs = (schemas.LINES,)
+
     def __init__(self, spark: SparkSession, target: str):
         super().__init__(spark, target)
         schema = f"{_FIELDS}, {_POSITION}, line_count bigint, bucket int"
@@ -84,6 +89,8 @@ class FirstSightings(StreamJob):
     copy of every record in the state store, and merges copies before they are shuffled.
     """
 
+    inputs = (schemas.LINES,)
+
     def __init__(self, spark: SparkSession, target: str):
         super().__init__(spark, target)
         self.records = self.table("records", f"{_FIELDS}, bucket int", partition_by="bucket")
@@ -109,6 +116,7 @@ class RejectionRate(StreamJob):
     The counts live in Spark's state store, which needs just one entry per day.
     """
 
+    inputs = (schemas.LINES,)
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, target: str):

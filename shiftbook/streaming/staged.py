@@ -17,12 +17,21 @@ from shiftbook.validation.log import violations, with_messages
 from shiftbook.validation.rules import accepted, check_shift_rows, check_worktimes, valid_employees
 
 
-class ShiftValidation(StreamJob):
-    """Append each shift that passes to a clean table, and each violation to a log."""
+class RosterJob(StreamJob):
+    """A job that accepts only the shifts of those staged employees who pass validation."""
+
+    inputs = (schemas.STAGED_WORKTIMES,)
 
     def __init__(self, spark: SparkSession, target: str, staged_employees: DataFrame):
         super().__init__(spark, target)
         self.employees = valid_employees(staged_employees)
+
+
+class ShiftValidation(RosterJob):
+    """Append each shift that passes to a clean table, and each violation to a log."""
+
+    def __init__(self, spark: SparkSession, target: str, staged_employees: DataFrame):
+        super().__init__(spark, target, staged_employees)
         self.clean = self.table("clean", schemas.WORKTIMES_BY_MONTH, partition_by="month_start")
         self.log = self.table(
             "log", "id bigint, employee_id bigint, rule_id string, message string"
@@ -50,12 +59,11 @@ class ShiftValidation(StreamJob):
         return clean.unionByName(logged, allowMissingColumns=True)
 
 
-class RunningTotals(StreamJob):
+class RunningTotals(RosterJob):
     """Keep the hours and overtime of every employee and month current."""
 
     def __init__(self, spark: SparkSession, target: str, staged_employees: DataFrame):
-        super().__init__(spark, target)
-        self.employees = valid_employees(staged_employees)
+        super().__init__(spark, target, staged_employees)
         measures = ", ".join(f"{name} bigint" for name in MEASURES)
         self.totals = self.table(
             "totals", f"employee_id bigint, month_start date, {measures}", "month_start"

@@ -65,6 +65,31 @@ def test_new_files_are_imported_and_appended_to_empty_tables(spark, run, loaded,
     assert rows_of(Table(spark, f"{tables}/worktimes").read()) == rows_of(loaded.worktimes.read())
 
 
+def test_one_month_of_attendance_is_published(spark, run, loaded, tmp_path):
+    run("publish", loaded.root, "attendance", "--to", tmp_path, "--redo", "2023-03-01")
+    published = Table(spark, str(tmp_path)).read()
+    assert rows_of(published.where("NOT absent").select("employee_id", "shift_count")) == [(8, 1)]
+
+
+def test_a_stream_takes_what_has_arrived_and_needs_its_roster(run, loaded, tmp_path, capsys):
+    for name, rows in zip(("roster", "shifts"), loaded.staged(), strict=True):
+        rows.write.parquet(str(tmp_path / name))
+    command = ["stream", "totals", str(tmp_path / "shifts"), "--to", str(tmp_path / "totals")]
+    assert main(command) == 1
+    assert "with --roster" in capsys.readouterr().err
+    assert "17.333333" in run(*command, "--roster", tmp_path / "roster")
+
+
+def test_compacting_keeps_the_rows_and_lists_the_old_folders(run, loaded, warehouse):
+    unused = run("compact", warehouse.root, "worktimes").split()
+    run("check-keys", warehouse.root)
+    assert rows_of(warehouse.worktimes.read()) == rows_of(loaded.worktimes.read())
+    assert unused
+    assert not any(
+        old in name for old in unused for name in warehouse.worktimes.read().inputFiles()
+    )
+
+
 def test_a_refused_file_is_named(run, tmp_path):
     faulty = write_delivery(tmp_path / "staff.csv", [("x", "Ewa")])
     shown = run("import", tmp_path / "tables", "employee", faulty)

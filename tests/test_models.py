@@ -48,7 +48,8 @@ def weekday_shifts(employee, hour, hours, weeks=6):
 
 @pytest.mark.parametrize("kind", ["generated", "awkward"])
 def test_effects_solve_the_ridge_regression(spark, folders, kind):
-    shifts = read_shifts(spark, folders[kind])
+    strays = [stored_shift(1, 0, day, 3) for day in ("0001-01-01", "9999-12-31")]
+    shifts = read_shifts(spark, folders[kind]).union(worked_shifts(with_odd_rows(spark, strays)))
     rows = rows_of(shifts.where(IS_REAL).select("employee_id", "start_date", "seconds"))
     terms = [(("employee", str(employee)), ("date", str(day))) for employee, day, _ in rows]
     members = sorted({member for pair in terms for member in pair})

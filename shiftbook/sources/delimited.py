@@ -52,11 +52,15 @@ def number_lines(text: DataFrame, inbox: str) -> DataFrame:
     place in its split plus the lines of the splits before, so no file is ever sorted or gathered.
     Parts count as one file in the order of their names, under the header of the first.
     """
-    scanned = materialize(text.withColumn("position", F.monotonically_increasing_id()))
+    scanned = materialize(
+        text.withColumns(
+            {"position": F.monotonically_increasing_id(), "origin": F.xxhash64("path", "split")}
+        )
+    )
     in_order = Window.partitionBy("file_id").orderBy("path", "split")
     repeats_header = ((F.col("split") == 0) & (F.row_number().over(in_order) > 1)).cast("int")
     splits = (
-        scanned.groupBy("path", "split")
+        scanned.groupBy("origin", "path", "split")
         .agg(F.min("position").alias("first"), F.count("*").alias("lines"))
         .withColumn("file_id", _delivery_name(F.col("path"), Location(text.sparkSession, inbox)))
         .withColumns(
@@ -65,9 +69,10 @@ def number_lines(text: DataFrame, inbox: str) -> DataFrame:
         .withColumn("lines_before", F.sum("lines").over(in_order) - F.col("lines"))
     )
     place = F.col("position") - F.col("first") + 1
+    # The hash spares each line its path. Positions are unique, so a collision could do no harm.
     return (
-        scanned.join(materialize(splits), ["path", "split"])
-        .where(place > 0)
+        scanned.join(materialize(splits.drop("path", "split")), "origin")
+        .where(place.between(1, F.col("lines")))
         .withColumn("line_no", F.col("lines_before") + place)
         .select("file_id", "line_no", "modified_at", "raw_line")
     )

@@ -34,6 +34,7 @@ NAMES = [
     "Two\r\nLines",
     "A",
     "B",
+    "\x00Żak",
 ]
 
 DATES = [

@@ -89,9 +89,21 @@ def test_scratch_tables_live_in_the_shared_folder_and_only_for_their_scope(spark
     assert kept.count() == 3
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
+def session_without_a_shared_folder(master):
     session = Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
-    session.sparkContext.master = "yarn"
+    session.sparkContext.master = master
+    return session
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session)
+        shared_folder(session_without_a_shared_folder("yarn"))
+
+
+def test_a_local_session_without_a_shared_folder_gets_a_temporary_one(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    session = session_without_a_shared_folder("local[2]")
+    shared_folder(session)
+    (folder,) = tmp_path.iterdir()
+    session.sparkContext.setCheckpointDir.assert_called_once_with(str(folder))

@@ -21,6 +21,10 @@ class Location:
         """How many names lead here from the root of the file system."""
         return self._files.makeQualified(self._path).depth()
 
+    def uri(self) -> str:
+        """The full address, by which other libraries find the same place."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString().rstrip("/")
+
     def names(self) -> list[str]:
         """The names directly inside this folder; none if it is missing."""
         if not self.exists():
@@ -29,18 +33,26 @@ class Location:
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
+        return self.read_bytes().decode()
+
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
         stream = self._files.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        """Create a small UTF-8 file, as ``create_bytes`` does."""
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create a small file that appears whole or not at all. An existing file is an error."""
         draft = self._new_path(self._path.getParent(), f"_{uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._files.rename(draft, self._path):

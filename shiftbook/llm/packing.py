@@ -41,14 +41,18 @@ def pack_documents(
     ``ids`` are little-endian unsigned 32-bit integers, not yet padded. Every id of every document
     lies in exactly one piece. A null or empty text is just ``end_id``, repeated rows are packed
     repeatedly, a null id is passed on, and other columns are ignored. A task that runs again packs
-    alike, because it takes its rows in a fixed order.
+    alike: it takes its rows in a fixed, scrambled order, which also keeps repeats apart.
     """
     if capacity < 1 or classes < 1 or not 0 <= slack <= 1:
         raise ValueError("Capacity and classes must be positive, and slack a share.")
     encoder = share_encoder(docs.sparkSession, tokenizer_path, end_id)
     new_packer = partial(HarmonicPacker, capacity, classes, slack)
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    ordered = docs.sortWithinPartitions(F.xxhash64("doc_id"), "text")
+    ordered = (
+        docs.select(F.col("doc_id").cast("long"), "text")
+        .sortWithinPartitions("doc_id", "text")
+        .withColumn("turn", F.xxhash64(F.monotonically_increasing_id()))
+        .sortWithinPartitions("turn")
+    )
     return map_texts(ordered, partial(_pack_partition, encoder, new_packer), SEQUENCES)
 
 

@@ -3,10 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftbook.llm.packing import pack_documents, pieces_of
+from shiftbook.llm import stages
+from shiftbook.llm.class_model import train_class_model
+from shiftbook.llm.line_frequency import apply_quality_rules
+from shiftbook.llm.mixing import plan_mix
+from shiftbook.llm.near_duplicates import near_duplicate_groups
+from shiftbook.llm.neighbours import build_index
+from shiftbook.llm.secret_examples import starter_scanner
+from shiftbook.llm.snapshots import format_conversations
+from shiftbook.llm.text import word_count
 from shiftbook.llm.token_store import write_token_store
 from shiftbook.llm.tokenizer import tokenizer_file
-from shiftbook.sources.scratch import scratch_folder
+from shiftbook.llm.toxicity import labelled_examples
+from shiftbook.sources.scratch import materialize, scratch_folder
 
 
 def token_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,10 +32,31 @@ def token_store(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def class_ngram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents with a class trigram model that has not seen a seventh of them."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    model = train_class_model(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose five-word shingles are at least 75% alike."""
+    return near_duplicate_groups(_table(spark, data_dir, "documents"))
+
+
 def harmonic_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 ids, and give each piece's place and checksum."""
-    docs = _table(spark, data_dir, "documents")
-    return pieces_of(pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=1)).select(
+    return stages.pack_sequences(spark, _table(spark, data_dir, "documents"), data_dir).select(
         "doc_id",
         "start",
         "length",
@@ -38,5 +68,48 @@ def harmonic_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def maximal_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render the conversations that no longer one begins with, each only once."""
+    return format_conversations(_table(spark, data_dir, "conversations"))
+
+
+def line_frequency_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its measures, its loss to boilerplate lines and its verdict."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "source")
+    return apply_quality_rules(docs).drop("text", "source", "clean_text")
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List everything that looks like a credential, and whether the forest takes it for one."""
+    docs = _table(spark, data_dir, "documents")
+    return starter_scanner(docs).findings(docs)
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, find the twenty others with the largest inner product."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return build_index(vectors).search(vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reweigh the sources at an unchanged total, and give the words taken of each document."""
+    docs = _table(spark, data_dir, "documents")
+    sized = materialize(docs.select("doc_id", "source", word_count("text").alias("size")))
+    mix = plan_mix(sized, stages.SOURCE_WEIGHTS, size=F.col("size"))
+    copies = F.size("quotas")
+    return (
+        mix.draw(sized)
+        .join(F.broadcast(mix.summary()), F.col("source").eqNullSafe(F.col("quota")))
+        .withColumns({"taken": copies * F.col("size"), "copies": copies})
+        .select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+    )
+
+
+def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grade every document from 0, harmless, to 3, learning from the ones flagged in ``labels``."""
+    docs, labels = (_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return labelled_examples(docs, labels, "toxic").graded_by_abuse().fit().score(docs)
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

@@ -19,9 +19,11 @@ def given(name: str) -> Column:
 def restore(rows: DataFrame, **results: Column) -> DataFrame:
     """The columns that were set aside, then the results. A result takes its namesake's place."""
     names = [name.removeprefix(_PREFIX) for name in rows.columns if name.startswith(_PREFIX)]
-    columns = {name.lower(): given(name).alias(name) for name in names}
-    columns.update({name: value.alias(name) for name, value in results.items()})
-    return rows.select(*columns.values())
+    columns = {name.lower(): (name, given(name)) for name in names}
+    columns.update({name: (name, value) for name, value in results.items()})
+    # Renamed only afterwards, or a result could take a caller's column for a working one.
+    chosen = rows.select(*(value.alias(_PREFIX + name) for name, value in columns.values()))
+    return chosen.toDF(*(name for name, _ in columns.values()))
 
 
 def _named(name: str) -> Column:

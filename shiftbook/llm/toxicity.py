@@ -1,8 +1,9 @@
 """Grading how toxic a text is, by ordinal regression on the terms that it holds.
 
-A term is a run of letters and digits in lower case, or the stem of a long one. Only presence counts,
-so a few insults weigh as much in a long text as in a short one. Spark screens all terms of the
-labelled texts, the regression sees the telling ones, and scoring is one pass without a shuffle.
+A term is a run of letters and digits in lower case, the stem of a long one, or the recurrence of
+either. Only presence counts, so a few insults weigh as much in a long text as in a short one. Spark
+screens all terms of the labelled texts, the regression sees the telling ones, and scoring is one
+pass without a shuffle.
 """
 
 import math
@@ -12,7 +13,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftbook.llm.batches import (
@@ -113,19 +114,23 @@ def labelled_examples(
     """Examples from a seeded sample of at most ``max_labelled`` labels, where grade 0 is harmless.
 
     Null grades are no labels. Of several for one id or one text the highest counts, and copies of a
-    text are one example. Features are the ``max_terms`` terms whose presence goes with the grade
-    most clearly, by at least ``least_evidence`` standard errors.
+    text are one example. Features are the ``max_terms`` terms that are most clearly commoner in
+    some grade, by at least ``least_evidence`` standard errors.
     """
     graded = labels.groupBy("doc_id").agg(F.max(F.col(grade).cast("int")).alias("grade")).dropna()
     sample = materialize(graded.orderBy(F.xxhash64("doc_id")).limit(max_labelled))
-    mean, spread = sample.agg(F.avg("grade"), F.stddev_pop("grade")).first()
+    sizes = dict(sample.groupBy("grade").count().collect())
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
 
-    excess = F.abs(F.sum("grades") - F.sum("texts") * (mean or 0))
+    def excess_in(own: int) -> Column:
+        share, holders = sizes[own] / (sum(sizes.values()) + 1), F.sum("texts")
+        inside = F.sum(F.when(F.col("grade") == own, F.col("texts")))
+        return (inside - share * holders) / F.sqrt(share * (1 - share) * holders)
+
     telling = (
-        map_texts(texts, _term_totals, "term string, texts long, grades double")
+        map_texts(texts, _term_totals, "term string, grade int, texts long")
         .groupBy("term")
-        .agg((excess / F.sqrt(F.sum("texts")) / (spread or 1)).alias("evidence"))
+        .agg(F.array_max(F.array(F.lit(0), *map(excess_in, sizes))).alias("evidence"))
         .where(F.col("evidence") >= least_evidence)
         .orderBy(F.desc("evidence"), "term")
     )
@@ -135,13 +140,13 @@ def labelled_examples(
         for chunk in chunks:
             held = _presence(chunk["text"], terms)
             offsets = offsets_of(np.bincount(held.rows, minlength=len(chunk)))
-            features = to_lists(held.features, offsets)
+            features = to_lists(held.features[np.lexsort((held.features, held.rows))], offsets)
             yield chunk.select(["content", "grade"]).append_column("features", features)
 
     texts = texts.withColumn("content", F.xxhash64("text"))
     found = (
         map_texts(texts, with_features, "content long, grade int, features array<int>")
-        .groupBy("content", F.sort_array("features").alias("features"))
+        .groupBy("content", "features")
         .agg(F.max("grade").alias("grade"))
         .toArrow()
         .sort_by("content")
@@ -166,10 +171,14 @@ def _terms_of(texts: pa.Array) -> tuple[pa.Array, SparseRows]:
     terms = pa.concat_arrays([whole, stems]).dictionary_encode()
     term_of = terms.indices.to_numpy().reshape(2, -1)[:, places]
     exists = lengths[places] > [[0], [_STEM]]
-    pairs = np.sort(((rows << 32) | term_of)[exists])
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    shape = (len(texts), len(terms.dictionary))
-    return terms.dictionary, SparseRows(pairs >> 32, pairs & (2**32 - 1), shape)
+    pairs, times = np.unique(((rows << 32) | term_of)[exists], return_counts=True)
+    rows, held = pairs >> 32, pairs & (2**32 - 1)
+
+    recurring, again = np.unique(held[times > 1], return_inverse=True)
+    recurrences = pc.binary_join_element_wise(terms.dictionary.take(recurring), "+", "")
+    rows, held = np.append(rows, rows[times > 1]), np.append(held, len(terms.dictionary) + again)
+    names = pa.concat_arrays([terms.dictionary, recurrences])
+    return names, SparseRows(rows, held, (len(texts), len(names)))
 
 
 def _presence(texts: pa.Array, terms: pa.Array) -> SparseRows:
@@ -182,6 +191,8 @@ def _presence(texts: pa.Array, terms: pa.Array) -> SparseRows:
 def _term_totals(chunks: Batches) -> Batches:
     for chunk in chunks:
         terms, held = _terms_of(chunk["text"])
-        texts = np.bincount(held.features, minlength=len(terms))
-        grades = held.sums(chunk["grade"].to_numpy())
-        yield pa.record_batch({"term": terms, "texts": texts, "grades": grades}).filter(texts > 0)
+        grades = chunk["grade"].to_numpy()
+        for grade in np.unique(grades):
+            texts = held.sums(grades == grade).astype(np.int64)
+            totals = {"term": terms, "grade": np.full(len(terms), grade), "texts": texts}
+            yield pa.record_batch(totals).filter(texts > 0)

@@ -2,17 +2,19 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 from unittest.mock import patch
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -25,6 +27,8 @@ MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
 def sample_data(scale: str) -> str:
     """The folder of the generated tables of one size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {scale}.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -130,6 +134,41 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def on_every_action(spark: SparkSession, look: Callable[[DataFrame], None]) -> Iterator[None]:
+    """Show ``look`` every DataFrame that the block writes or collects."""
+
+    def watched(action):
+        def run(target, *arguments, **options):
+            look(target._df if isinstance(target, DataFrameWriter) else target)
+            return action(target, *arguments, **options)
+
+        return run
+
+    actions = {DataFrameWriter: ("parquet", "text", "csv"), type(spark.range(0)): ("collect", "toArrow")}
+    with ExitStack() as patches:
+        for owner, names in actions.items():
+            for name in names:
+                patches.enter_context(patch.object(owner, name, watched(getattr(owner, name))))
+        yield
+
+
+@contextmanager
+def rows_moved(spark: SparkSession, folder: Path) -> Iterator[Counter]:
+    """Count the rows of the files below a folder that the block's actions ``read`` and ``wrote``."""
+    moved, before = Counter(), set(folder.rglob("*.parquet"))
+
+    def rows_in(files: Iterable[Path]) -> int:
+        return sum(pq.read_metadata(file).num_rows for file in files if folder in file.parents)
+
+    def count_inputs(rows: DataFrame) -> None:
+        moved["read"] += rows_in(Path(unquote(urlparse(uri).path)) for uri in rows.inputFiles())
+
+    with on_every_action(spark, count_inputs):
+        yield moved
+    moved["wrote"] = rows_in(set(folder.rglob("*.parquet")) - before)
+
+
 def _same(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-12)

@@ -6,14 +6,18 @@ import pytest
 
 from shiftbook.catalog import QUERIES
 from shiftbook.statements import has_statement, statement
-from tests.support import assert_matches_sql, plan_of
+from tests.support import assert_matches_sql, on_every_action, plan_of
 
 FORBIDDEN_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def require_scalable(rows):
+    plan = plan_of(rows)
+    assert not [step for step in FORBIDDEN_STEPS if step in plan]
+
+
 def check(spark, name, data_dir):
     result = QUERIES[name](spark, data_dir)
-    assert not [step for step in FORBIDDEN_STEPS if step in plan_of(result)]
     if has_statement(name):
         assert_matches_sql(result, data_dir, statement(name))
     else:
@@ -22,16 +26,20 @@ def check(spark, name, data_dir):
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, folders):
-    """The selected cases, run a few at a time because each is too small to fill the machine."""
+    """The selected cases, run a few at a time because each is too small to fill the machine.
+
+    Every plan that they write or collect on the way is checked, not only that of the result.
+    """
     cases = [
         item.callspec.params for item in request.session.items if item.module is request.module
     ]
     pool = ThreadPoolExecutor(max_workers=6)
-    yield {
-        (case["name"], case["kind"]): pool.submit(check, spark, case["name"], folders[case["kind"]])
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
+    with on_every_action(spark, require_scalable):
+        yield {
+            (name, kind): pool.submit(check, spark, name, folders[kind])
+            for name, kind in ((case["name"], case["kind"]) for case in cases)
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)

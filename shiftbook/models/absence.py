@@ -18,34 +18,35 @@ from shiftbook.shifts import attended
 from shiftbook.sources.scratch import materialize
 
 ACTIVE_DAYS = 28
-HABIT_DAYS = 182
-TRAINING_DAYS = 280
 DAYS_BETWEEN_EXAMPLES = 14
+TRAINING_DATES = 32
 
 
-def absence_chances(worktimes: DataFrame, cutoff: date) -> DataFrame:
+def absence_chances(
+    worktimes: DataFrame, cutoff: date, training_dates: int = TRAINING_DATES
+) -> DataFrame:
     """Per active employee, the ``probability`` of no shift from ``cutoff`` to the end of its month.
 
     ``absent`` says whether the rows hold no such shift, for checking a prediction afterwards.
+    Features cover an employee's whole history. The labelled examples are bounded: of every
+    fourteenth day in the history, the ``training_dates`` with the most recent work are asked about.
     """
     horizon = calendar.monthrange(cutoff.year, cutoff.month)[1] - cutoff.day + 1
-    # Days are counted back from the cut-off. Earlier questions are asked on the same weekday.
-    latest = math.ceil(horizon / 7) * 7
-    questions = [0, *range(latest, latest + TRAINING_DAYS, DAYS_BETWEEN_EXAMPLES)]
     cutoff_day, asked = date_literal(cutoff), F.col("asked")
-    ago = F.col("worked") - asked
-    past = F.when(ago > 0, ago)
-    in_view = F.col("start_date").between(
-        F.date_sub(cutoff_day, questions[-1] + HABIT_DAYS), F.last_day(cutoff_day)
-    )
-    examples = materialize(
+    # Days are counted back from the cut-off.
+    calendars = materialize(
         attended(worktimes)
-        .where(in_view)
+        .where(F.col("start_date") <= F.last_day(cutoff_day))
         .groupBy("employee_id")
         .agg(F.collect_set(F.datediff(cutoff_day, "start_date")).alias("worked"))
-        .withColumn("asked", F.explode(F.lit(questions)))
+    )
+    questions = [0, *_busiest_dates(calendars, math.ceil(horizon / 7) * 7, training_dates)]
+    ago = F.col("worked") - asked
+    past = F.when(ago > 0, ago)
+    examples = materialize(
+        calendars.withColumn("asked", F.explode(F.lit(questions)))
         .withColumn("worked", F.explode("worked"))
-        .where(ago.between(1 - horizon, HABIT_DAYS))
+        .where(ago > -horizon)
         .groupBy("employee_id", "asked")
         .agg(
             F.min(past).alias("gap"),
@@ -59,6 +60,15 @@ def absence_chances(worktimes: DataFrame, cutoff: date) -> DataFrame:
     return predicted.select("employee_id", last_work_date, "probability", "absent")
 
 
+def _busiest_dates(calendars: DataFrame, latest: int, count: int) -> list[int]:
+    """Dates on the cut-off's weekday, in days before it, whose answer is known by then."""
+    worked = F.col("worked")
+    next_question = worked - 1 - (worked - 1 - latest) % DAYS_BETWEEN_EXAMPLES
+    days = calendars.select(F.explode(worked).alias("worked")).where(worked > latest)
+    work = days.groupBy(next_question.alias("asked")).count()
+    return [row.asked for row in work.orderBy(F.desc("count"), "asked").take(count)]
+
+
 def _features(days_ago: Column) -> Column:
     """Aggregate work dates into: days away, usual days missed, pace, recent work and tenure."""
     gap = F.min(days_ago)

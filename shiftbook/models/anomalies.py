@@ -5,7 +5,9 @@ ordinary start and an ordinary length can still be a strange pair. Its chance is
 employee's other shifts with that description, blended with the share among their peers, who are
 the other employees with the same most frequent description. A newcomer is thus measured mostly by
 their peers and a veteran by their own past. Among descriptions that neither has seen, those rank
-highest whose parts are rare in the whole workforce.
+highest whose parts are rare in the whole workforce. That chance is multiplied by the chance of the
+weekday among the employee's other shifts of that start hour and kind of day. Beyond the last band,
+every doubling of a length adds a bit.
 """
 
 import math
@@ -48,46 +50,62 @@ def anomaly_scores(shifts: DataFrame) -> DataFrame:
             nearest_slot(F.col("start"), HOUR).alias("start_hour"),
             _band(F.col("seconds"), LENGTH_LIMITS).alias("length_band"),
             is_weekend("start_date").alias("on_weekend"),
+            F.weekday("start_date").alias("weekday"),
             F.coalesce(_band(rest, REST_LIMITS), F.lit(len(REST_LIMITS))).alias("rest_band"),
         )
     )
     facts = ["start_ts", "seconds", "rest_seconds", "similar_shifts"]
+    doublings = F.log2(F.greatest(F.col("seconds") / (LENGTH_LIMITS[-1] * HOUR), F.lit(1)))
     return (
-        described.join(materialize(_scores(described)), ["employee_id", *_DESCRIPTION])
-        .select("id", "employee_id", *facts, "score")
+        described.join(materialize(_scores(described)), ["employee_id", *_DESCRIPTION, "weekday"])
+        .select("id", "employee_id", *facts, F.round(F.col("score") + doublings, 4).alias("score"))
         .orderBy(F.desc("score"), "id")
     )
 
 
 def _scores(described: DataFrame) -> DataFrame:
-    """The score of each description of each employee. There are only 2,400 descriptions."""
+    """The score of each employee's descriptions on each weekday. There are only 8,400 of those."""
     employee = Window.partitionBy("employee_id")
     own, total, share = F.col("own"), F.col("total"), F.col("share")
     commonest = F.first(F.struct(*_DESCRIPTION)).over(employee.orderBy(own.desc(), *_DESCRIPTION))
     habits = materialize(
-        described.groupBy("employee_id", *_DESCRIPTION)
-        .agg(F.count("*").alias("own"))
-        .withColumns({"total": F.sum(own).over(employee), "group": commonest})
-        .withColumn("share", own / total)
+        described.groupBy("employee_id", *_DESCRIPTION, "weekday")
+        .count()
+        .withColumns({"own": _own_shifts(*_DESCRIPTION), "total": _own_shifts()})
+        .withColumns({"group": commonest, "weekday_odds": _weekday_odds()})
+        .withColumn("share", F.col("count") / total)
     )
     # In the employee's own place among their peers stands the workforce at large.
-    of_others = F.greatest(F.col("group_shares") - share, F.lit(0))
+    of_others = F.greatest(F.col("group_shares") - own / total, F.lit(0))
     peer_chance = (of_others + F.col("base_chance")) / F.col("group_size")
     own_chance = (own - 1) / F.greatest(total - 1, F.lit(1))
     peer_share = F.greatest(PEER_WEIGHT / (total - 1 + PEER_WEIGHT), F.lit(LEAST_PEER_SHARE))
+    chance = peer_share * peer_chance + (1 - peer_share) * own_chance
     usual = F.sum(share * F.col("surprise")).over(employee)
     return (
         habits.join(_peer_groups(habits), ["group", *_DESCRIPTION])
-        .withColumn("surprise", -F.log2(peer_share * peer_chance + (1 - peer_share) * own_chance))
+        .withColumn("surprise", -F.log2(chance * F.col("weekday_odds")))
         .select(
             "employee_id",
             *_DESCRIPTION,
-            (own - 1).alias("similar_shifts"),
-            F.round(F.col("surprise") - usual, 4).alias("score"),
+            "weekday",
+            (F.col("count") - 1).alias("similar_shifts"),
+            (F.col("surprise") - usual).alias("score"),
         )
     )
 
 
+def _own_shifts(*alike_in: str) -> Column:
+    return F.sum("count").over(Window.partitionBy("employee_id", *alike_in))
+
+
+def _weekday_odds() -> Column:
+    """The chance of a weekday as a multiple of an even spread, with a prior worth one shift."""
+    days = F.when(F.col("on_weekend"), 2).otherwise(5)
+    others_that_day = _own_shifts("start_hour", "weekday") - 1
+    return (others_that_day * days + 1) / _own_shifts("start_hour", "on_weekend")
+
+
 def _peer_groups(habits: DataFrame) -> DataFrame:
     """How common each description is in each group and by its parts; employees weigh alike."""
     groups = habits.groupBy("group", *_DESCRIPTION).agg(F.sum("share").alias("group_shares"))

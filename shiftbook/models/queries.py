@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftbook.models.absence import absence_chances
+from shiftbook.models.absence import TRAINING_DATES, absence_chances
 from shiftbook.models.anomalies import anomaly_scores
 from shiftbook.models.effects import employee_and_date_effects
 from shiftbook.models.forecast import daily_hours_forecast
@@ -27,15 +27,17 @@ def work_pattern_clusters(spark: SparkSession, data_dir: str, clusters: int = 6)
 
 
 def predict_next_month_absence(
-    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, training_dates: int = TRAINING_DATES
 ) -> DataFrame:
     """Predict which recently active employees will be on next month's absence report."""
-    return absence_chances(read_table(spark, data_dir, "stored_worktimes"), cutoff)
+    return absence_chances(read_table(spark, data_dir, "stored_worktimes"), cutoff, training_dates)
 
 
-def forecast_daily_hours(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def forecast_daily_hours(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, weeks: int = 4
+) -> DataFrame:
     """Forecast the workforce's hours for each day of the next four weeks."""
-    return daily_hours_forecast(read_shifts(spark, data_dir), cutoff)
+    return daily_hours_forecast(read_shifts(spark, data_dir), cutoff, weeks=weeks)
 
 
 def estimate_missing_stops(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:

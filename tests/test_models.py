@@ -123,6 +123,19 @@ def test_a_silent_regular_is_likelier_gone_than_a_casual_silent_for_as_long(spar
     assert chance[2] > 0.5 > max(chance[1], chance[3])
 
 
+def test_rows_of_any_age_shape_the_features_and_the_training(spark):
+    def days(employee, agos):
+        return [stored_shift(0, employee, datetime(2023, 3, 1) - timedelta(n), 8) for n in agos]
+
+    # Nobody has left in 600 days, and employees 2 and 3 differ only in rows over 500 days old.
+    rows = days(1, range(1, 8)) + days(2, range(1, 500)) + days(3, range(1, 900))
+    for number in range(10, 30):
+        rows += days(number, range(600, 900)) + days(-number, range(14 * number + 491)[-7:])
+    found = absence_chances(frame(spark, rows, schemas.WORKTIMES), CUTOFF)
+    newcomer, veteran, longer_serving = (row[2] for row in rows_of(found))
+    assert newcomer > 0.5 > veteran != longer_serving
+
+
 def test_without_history_absence_is_an_even_bet(spark):
     found = rows_of(absence_chances(with_odd_rows(spark, []), CUTOFF))
     assert found == [(1, date(2023, 2, 14), 0.5, True)]
@@ -195,6 +208,18 @@ def test_planted_oddities_lead_the_anomaly_ranking(spark):
     assert {row.id for row in ranking[:5]} == {row[0] for row in planted}
 
 
+def test_an_off_weekday_leads_the_ranking_and_longer_is_always_stranger(spark):
+    mondays = [datetime(2018, 1, 1, 8) + timedelta(weeks=week) for week in range(50)]
+    rows = [stored_shift(100 * e + n, e, day, 8) for e in range(5) for n, day in enumerate(mondays)]
+    thursday = stored_shift(-1, 1, "2018-03-08 08:00:00", 8)
+    first, second = anomaly_scores(worked_shifts(with_odd_rows(spark, [*rows, thursday]))).take(2)
+    assert (first.id, first.similar_shifts) == (-1, 0) and first.score > second.score + 3
+
+    forgotten = [stored_shift(-e, e, "2019-01-07 08:00:00", h) for e, h in ((3, 25), (2, 8760))]
+    ranking = anomaly_scores(worked_shifts(with_odd_rows(spark, rows + forgotten))).take(2)
+    assert [row.id for row in ranking] == [-2, -3]
+
+
 def test_a_shared_badge_does_not_crowd_out_forgotten_clock_outs(worktimes):
     ranking = anomaly_scores(worked_shifts(worktimes)).toArrow().to_pandas()
     badge = ranking.employee_id.mode()[0]
@@ -229,8 +254,21 @@ def test_an_orphan_goes_to_someone_with_the_habit_who_is_free_that_day(spark):
     ]
 
 
-def test_hidden_owners_are_mostly_among_the_suggestions(spark, worktimes):
-    roster, staged = read_staging(spark, sample_data("sf0.01"))
+def test_alike_orphans_are_spread_over_the_free_and_accepted_employees(spark):
+    names = {1111: "Ewa", 2222: "Jan", 3333: "Ola", 4444: "Rejected 4"}
+    shifts = [row for employee in names for row in weekday_shifts(employee, 8, 8)]
+    known = with_odd_rows(spark, [row for row in shifts if row[2] != date(2023, 1, 11)])
+    staged = [as_staged(stored_shift(n, None, "2023-01-11 08:00:00", 8)) for n in range(3)]
+    roster = frame(spark, names.items(), schemas.EMPLOYEES)
+    found = suggest_owners(roster, frame(spark, staged, schemas.STAGED_WORKTIMES), known, 9).collect()
+    assert sorted(row.suggested_employee_id for row in found if row.place == 1) == [1111, 2222, 3333]
+    assert len(found) == 9
+
+
+@pytest.mark.parametrize("scale, share", [("sf0.01", 0.65), ("sf0.1", 0.4)])
+def test_hidden_owners_are_often_among_the_suggestions(spark, scale, share):
+    roster, staged = read_staging(spark, sample_data(scale))
+    worktimes = read_table(spark, sample_data(scale), "stored_worktimes")
     owned = rows_of(staged.join(roster, "employee_id").select("id", "employee_id"))
     owners = dict(random.Random(5).sample(owned, 300))
     hidden = staged.withColumn(
@@ -238,4 +276,4 @@ def test_hidden_owners_are_mostly_among_the_suggestions(spark, worktimes):
     )
     found = rows_of(suggest_owners(roster, hidden, worktimes).select("id", "suggested_employee_id"))
     answered = {number for number, _ in found if number in owners}
-    assert len(set(found) & owners.items()) >= 0.5 * len(answered) > 100
+    assert len(set(found) & owners.items()) >= share * len(answered) > 100

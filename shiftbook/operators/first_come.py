@@ -1,24 +1,21 @@
 """First come, first served, where a claimant gets all of its keys or none of them.
 
-Whether one claimant wins depends on whether the earlier ones did, in chains of any length. Two
-things keep this from being one long sequential job. Keys wanted by exactly the same claimants are
-interchangeable, so one stands for them all. And each task settles a whole stretch of consecutive
-claimants, as far as it can without knowing the outcome of earlier stretches.
+Whether one claimant wins depends on whether the earlier ones did, in chains of any length. Joins
+settle those who are first for all their keys, and everyone whom they beat. The rest fall into groups
+that share no key, which are settled side by side. A group too long for one task is cut into
+stretches, and all that one hands to the next is the held keys that are still wanted.
 """
 
-import math
-from collections.abc import Iterator
-from itertools import groupby
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftbook.functions.values import set_fingerprint
+from shiftbook.operators.components import connected_components
 from shiftbook.operators.frames import union_all
-from shiftbook.sources.scratch import materialize
+from shiftbook.operators.ordered import sum_before
+from shiftbook.sources.scratch import materialize, scratch_table
 
-CLAIMS_PER_TASK = 500_000
+CLAIMS_PER_TASK = 20_000
 
 _CLAIMANT = ["queue", "turn"]
 _KEY = ["queue", "key"]
@@ -29,23 +26,23 @@ def losers(claims: DataFrame, claims_per_task: int = CLAIMS_PER_TASK) -> DataFra
 
     ``claims`` has one row per ``queue``, ``turn`` and ``key``. Queues are independent.
     """
-    pending = materialize(_contested(claims))
-    lost = [pending.select(*_CLAIMANT).where(F.lit(False))]
-    while tasks := math.ceil(pending.count() / claims_per_task):
-        settled = materialize(_settle_stretches(pending, tasks))
-        if tasks == 1:
-            lost.append(settled.where(~F.col("wins")).drop("wins"))
-            break
-        winners = settled.where("wins")
-        held = pending.join(winners, _CLAIMANT, "left_semi").select(*_KEY)
-        decided = materialize(pending.join(held, _KEY, "left_semi").select(*_CLAIMANT).distinct())
-        lost.append(decided.join(winners, _CLAIMANT, "left_anti"))
-        pending = materialize(pending.join(decided, _CLAIMANT, "left_anti"))
-    return union_all(lost)
+    contested = _with_first_and_last(_contested(claims))
+    is_first = F.bool_and(F.col("turn") == F.col("first")).alias("is_first")
+    sure = contested.groupBy(*_CLAIMANT).agg(is_first).where("is_first")
+    held = contested.join(sure, _CLAIMANT, "left_semi").select(*_KEY)
+    decided = materialize(contested.join(held, _KEY, "left_semi").groupBy(*_CLAIMANT).agg(is_first))
+    lost = decided.where(~F.col("is_first")).select(*_CLAIMANT)
+
+    pending = contested.join(decided, _CLAIMANT, "left_anti").drop("first", "last")
+    pending = _with_first_and_last(pending).where(F.col("first") < F.col("last"))
+    if pending.isEmpty():
+        return lost
+    winners = _winners(_in_stretches(pending, claims_per_task))
+    return lost.union(pending.select(*_CLAIMANT).subtract(winners))
 
 
 def _contested(claims: DataFrame) -> DataFrame:
-    """The claims on one key of each distinct set of two or more rivals."""
+    """The claims on one key of each distinct set of two or more rivals, which stands for all."""
     stand_ins = (
         claims.groupBy(*_KEY)
         .agg(set_fingerprint("turn").alias("rivals"))
@@ -56,28 +53,60 @@ def _contested(claims: DataFrame) -> DataFrame:
     return claims.join(stand_ins, _KEY, "left_semi")
 
 
-def _settle_stretches(pending: DataFrame, tasks: int) -> DataFrame:
-    """The claimants whose outcome is certain. That includes all those of the first stretch."""
-
-    def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = (row for batch in batches for row in batch.itertuples(index=False))
-        held, doubtful, outcomes, first_here = set(), set(), [], None
-        for claimant, its_rows in groupby(rows, lambda row: (row.queue, row.turn)):
-            first_here = first_here or claimant
-            rivals = {(row.queue, row.key): (row.queue, row.first_turn) for row in its_rows}
-            if not held.isdisjoint(rivals):
-                outcomes.append((*claimant, False))
-            elif min(rivals.values()) < first_here or not doubtful.isdisjoint(rivals):
-                doubtful.update(rivals)
-            else:
-                held.update(rivals)
-                outcomes.append((*claimant, True))
-        yield pd.DataFrame(outcomes, columns=["queue", "turn", "wins"])
-
-    first_turns = pending.groupBy(*_KEY).agg(F.min("turn").alias("first_turn"))
+def _with_first_and_last(claims: DataFrame) -> DataFrame:
+    claims = materialize(claims)
+    ends = claims.groupBy(*_KEY).agg(F.min("turn").alias("first"), F.max("turn").alias("last"))
+    return claims.join(materialize(ends), _KEY)
+
+
+def _in_stretches(pending: DataFrame, claims_per_task: int) -> DataFrame:
+    """Add each claimant's ``group`` and the number of its ``stretch`` there."""
+    own, first = (F.struct("queue", F.col(turn).alias("turn")) for turn in ("turn", "first"))
+    groups = connected_components(pending.select(own.alias("a"), first.alias("b")))
+    sizes = pending.groupBy(*_CLAIMANT).count()
+    claimants = sizes.join(groups.select("node.*", F.col("component.turn").alias("group")), _CLAIMANT)
+    placed = sum_before(claimants, ["queue", "group"], ["turn"], F.col("count"), "earlier")
+    stretch = F.floor(F.col("earlier") / claims_per_task).alias("stretch")
+    return pending.join(placed.select(*_CLAIMANT, "group", stretch), _CLAIMANT)
+
+
+def _winners(claims: DataFrame) -> DataFrame:
+    """Settle the first stretches of all groups, then the second ones. Each is read on its own."""
+    stretches = scratch_table(claims.sparkSession, "stretches", partition_by="stretch")
+    claims = stretches.replace(claims)
+    border, winners = claims.select(*_KEY, "last").limit(0), []
+    for number in sorted(stretches.partitions_of(claims), key=int):
+        own = stretches.read([number])
+        beaten = own.join(border, _KEY, "left_semi").select(*_CLAIMANT)
+        winners.append(materialize(_settle(own.join(beaten, _CLAIMANT, "left_anti"))))
+        held = border.union(own.join(winners[-1], _CLAIMANT, "left_semi").select(*_KEY, "last"))
+        closed = own.where(F.col("turn") == F.col("last")).select(*_KEY)
+        border = materialize(held.join(closed, _KEY, "left_anti"))
+    return union_all(winners)
+
+
+def _settle(stretches: DataFrame) -> DataFrame:
+    """The winners of stretches whose keys nobody holds yet."""
+
+    def take_turn(state: Column, claimant: Column) -> Column:
+        held = F.filter(state["held"], lambda claim: claim["last"] >= claimant["turn"])
+        after_losing = F.struct(held.alias("held"), state["won"].alias("won"))
+        after_winning = F.struct(
+            F.concat(held, claimant["claims"]).alias("held"),
+            F.array_append(state["won"], claimant["turn"]).alias("won"),
+        )
+        is_beaten = F.arrays_overlap(held["key"], claimant["claims"]["key"])
+        return F.when(is_beaten, after_losing).otherwise(after_winning)
+
+    key, turn = (dict(stretches.dtypes)[name] for name in ("key", "turn"))
+    start = F.struct(
+        F.array().cast(f"array<struct<key: {key}, last: {turn}>>").alias("held"),
+        F.array().cast(f"array<{turn}>").alias("won"),
+    )
     return (
-        pending.join(first_turns if tasks == 1 else materialize(first_turns), _KEY)
-        .repartitionByRange(tasks, *_CLAIMANT)
-        .sortWithinPartitions(*_CLAIMANT)
-        .mapInPandas(settle, pending.select(*_CLAIMANT, F.lit(True).alias("wins")).schema)
+        stretches.groupBy("queue", "group", "turn")
+        .agg(F.collect_list(F.struct("key", "last")).alias("claims"))
+        .groupBy("queue", "group")
+        .agg(F.sort_array(F.collect_list(F.struct("turn", "claims"))).alias("in_turn"))
+        .select("queue", F.explode(F.aggregate("in_turn", start, take_turn)["won"]).alias("turn"))
     )

@@ -95,20 +95,18 @@ def overlaps(
     stops. Both figures are differences of running totals, looked up at its two ends.
     """
     in_block = [*keys, "block"]
-    pieces = cut(intervals.select(identifier, *keys, "start", "stop"), block, "block")
+    pieces = materialize(cut(intervals.select(identifier, *keys, "start", "stop"), block, "block"))
     points = materialize(_crowding(timeline(pieces, in_block), in_block))
+    crowded_blocks = materialize(points.select(*in_block).distinct())
 
-    def totals_at(end: str, name: str) -> DataFrame:
-        totals = F.struct("running", "opened", "opened_before", "shared_before")
-        return points.select(*in_block, F.col("at").alias(end), totals.alias(name))
-
-    older = F.col("head.running") - F.col("head.opened")
-    opened_within = F.col("tail.opened_before") - F.col("head.opened_before")
-    met = opened_within + F.when(F.col("piece_start") == F.col("start"), older - 1).otherwise(0)
-    shared = F.col("tail.shared_before") - F.col("head.shared_before")
+    ends = F.stack(F.lit(2), "piece_start", F.lit(-1), "piece_stop", F.lit(1)).alias("at", "sign")
+    sign, older = F.col("sign"), F.col("running") - F.col("opened")
+    met = sign * F.col("opened_before") + or_zero(F.when(F.col("at") == F.col("start"), older - 1))
+    shared = sign * F.col("shared_before")
     return (
-        pieces.join(totals_at("piece_start", "head"), [*in_block, "piece_start"])
-        .join(totals_at("piece_stop", "tail"), [*in_block, "piece_stop"])
+        pieces.join(crowded_blocks, in_block, "left_semi")
+        .select(identifier, *in_block, "start", ends)
+        .join(points, [*in_block, "at"])
         .groupBy(identifier, *keys)
         .agg(F.sum(met).alias("overlap_count"), F.sum(shared).alias("shared_seconds"))
         .where(F.col("overlap_count") > 0)

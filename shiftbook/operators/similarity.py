@@ -2,17 +2,20 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftbook.functions.values import or_zero, set_fingerprint
 from shiftbook.operators.frames import shuffle_partitions
-from shiftbook.operators.ordered import first_rows
+from shiftbook.operators.ordered import number_rows
 from shiftbook.sources.scratch import materialize
 
 # An item with more holders than this is crowded: its holders are never paired one by one.
 FEW_HOLDERS = 16
 
+# Someone with more crowded items than this is compared item by item, not by pairs of items.
+MANY_ITEMS = 1024
+
 _ROWS_PER_TILE = 512
 
 
@@ -42,12 +45,14 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     )
 
 
-def shared_item_links(holdings: DataFrame, least: int, few_holders: int = FEW_HOLDERS) -> Links:
+def shared_item_links(
+    holdings: DataFrame, least: int, few_holders: int = FEW_HOLDERS, many_items: int = MANY_ITEMS
+) -> Links:
     """Link the members (``member``, ``item``) who hold at least ``least`` distinct items in common.
 
     Items with few holders are counted pair by pair. For crowded items, members who hold exactly
     the same ones form a *kind*, and links are counted between kinds, so a million members who
-    share the same items cost no more than two.
+    share the same items cost no more than two. Neither limit changes the result.
     """
     shared_items = materialize(
         holdings.groupBy("item")
@@ -68,10 +73,10 @@ def shared_item_links(holdings: DataFrame, least: int, few_holders: int = FEW_HO
     if crowded.isEmpty():
         edges = materialize(pairs.where(F.col("quiet_items") >= least).select("a", "b"))
         return Links(_add_up(_ends(edges)), edges)
-    return _links_with_crowds(pairs, crowded, least)
+    return _links_with_crowds(pairs, crowded, least, many_items)
 
 
-def _links_with_crowds(pairs: DataFrame, crowded: DataFrame, least: int) -> Links:
+def _links_with_crowds(pairs: DataFrame, crowded: DataFrame, least: int, many_items: int) -> Links:
     """Links that crowded items make alone, between kinds, and those that need quiet items too."""
     profiles = materialize(crowded.groupBy("member").agg(set_fingerprint("item").alias("held")))
     # A kind is named by its first member.
@@ -79,9 +84,8 @@ def _links_with_crowds(pairs: DataFrame, crowded: DataFrame, least: int) -> Link
         profiles.groupBy("held").agg(F.min("member").alias("kind"), F.count("*").alias("members"))
     )
     kind_of = materialize(profiles.join(kinds, "held").select("member", "kind"))
-    overlap = _KindOverlap(
-        crowded.withColumnRenamed("member", "kind").join(kinds, "kind", "left_semi"), least
-    )
+    their_items = crowded.withColumnRenamed("member", "kind").join(kinds, "kind", "left_semi")
+    overlap = _KindOverlap(their_items, least, many_items)
 
     of_kinds = (
         pairs.join(kind_of.toDF("a", "of_a"), "a", "left")
@@ -110,59 +114,80 @@ def _links_with_crowds(pairs: DataFrame, crowded: DataFrame, least: int) -> Link
 
 
 class _KindOverlap:
-    """How many items two kinds have in common, found by prefix filtering.
+    """How many items two kinds have in common, without pairing those who share only one.
 
-    Every kind sets aside its ``least - 1`` most crowded items, which are too few to make a link.
-    Kinds meet only over an item that one of them has kept, so the largest crowds form no pairs.
-    See Chaudhuri, Ganti and Kaushik, "A primitive operator for similarity joins in data cleaning"
-    (ICDE 2006).
+    Items are dealt into ``least - 1`` classes, so of ``least`` common ones, two are in the same
+    class. Kinds meet only over such a pair of items, which few have in common by chance. The deal
+    goes by crowd size, so the few items that everyone holds make no pair. A *large* kind, such as a
+    shared badge, would have too many pairs; it meets the others item by item.
     """
 
-    def __init__(self, items: DataFrame, least: int):
+    def __init__(self, items: DataFrame, least: int, many_items: int):
         self._least = least
-        items = materialize(items.withColumn("rarity", -F.col("holders")))
-        most_crowded = first_rows(items, ["kind"], ["rarity", "item"], least - 1)
-        self._aside = materialize(
-            most_crowded.groupBy("kind").agg(F.collect_list("item").alias("aside"))
+        items = materialize(items)
+        sizes = materialize(items.groupBy("kind").count())
+        is_large = ((F.col("count") > many_items) | (least < 2)).alias("is_large")
+        ranked = number_rows(items.select("holders", "item").distinct(), ["holders", "item"], "rank")
+        marked = items.join(ranked, "item").join(sizes, "kind").select("kind", "rank", is_large)
+        marked = materialize(marked)
+
+        small = marked.where(~F.col("is_large"))
+        self._sets = materialize(small.groupBy("kind").agg(F.collect_list("rank").alias("ranks")))
+        by_item = _meetings(marked.select("rank", "kind", "is_large"))
+        with_itself = sizes.select("kind", "kind", "count")
+        self._counted = materialize(by_item.groupBy(*by_item.columns).count().union(with_itself))
+
+    def candidates(self) -> DataFrame:
+        """The small kinds that share two items of one class."""
+        rank = F.col("rank")
+
+        def pairs_up(other: Column) -> Column:
+            return (other > rank) & ((other - rank) % max(1, self._least - 1) == 0)
+
+        signed = (
+            self._sets.where(F.size("ranks") >= self._least)
+            .withColumn("rank", F.explode("ranks"))
+            .withColumn("other", F.explode(F.filter("ranks", pairs_up)))
         )
-        kept = F.coalesce(~F.array_contains("aside", F.col("item")), F.lit(True)).alias("kept")
-        marked = items.join(self._aside, "kind", "left").select("item", "kind", kept)
-        self._meetings = materialize(_count_meetings(materialize(marked)))
+        return _meetings(signed.select(F.xxhash64(rank, "other"), "kind", F.lit(True))).distinct()
 
     def linked_kinds(self) -> DataFrame:
         """The kinds with enough in common, as ``kind_a`` and a ``kind_b`` that is not smaller."""
-        counted = self._with_common(self._meetings)
-        return counted.where(F.col("common") >= self._least).select("kind_a", "kind_b")
+        counted = self._with_common(self.candidates()).select("kind_a", "kind_b", "common")
+        return counted.union(self._counted).where(F.col("common") >= self._least).drop("common")
 
     def look_up(self, pairs: DataFrame) -> DataFrame:
         """Add ``common`` to rows with such a ``kind_a`` and ``kind_b``; 0 if either is null."""
-        return self._with_common(pairs.join(self._meetings, ["kind_a", "kind_b"], "left"))
+        counted = self._with_common(pairs).join(self._counted, ["kind_a", "kind_b"], "left")
+        return counted.withColumn("common", F.coalesce("count", "common"))
 
     def _with_common(self, pairs: DataFrame) -> DataFrame:
-        both_set_aside = F.array_size(F.array_intersect("aside_a", "aside_b"))
         return (
-            pairs.join(self._aside.toDF("kind_a", "aside_a"), "kind_a", "left")
-            .join(self._aside.toDF("kind_b", "aside_b"), "kind_b", "left")
-            .withColumn("common", or_zero("meetings") + or_zero(both_set_aside))
+            pairs.join(self._sets.toDF("kind_a", "ranks_a"), "kind_a", "left")
+            .join(self._sets.toDF("kind_b", "ranks_b"), "kind_b", "left")
+            .withColumn("common", or_zero(F.array_size(F.array_intersect("ranks_a", "ranks_b"))))
         )
 
 
-def _count_meetings(items: DataFrame) -> DataFrame:
-    """The kept items that kinds share. An item's keepers are dealt into tiles for many tasks."""
+def _meetings(visits: DataFrame) -> DataFrame:
+    """From rows of place, kind and whether it is a host: each two kinds at a place with a host.
+
+    A place's hosts are dealt into tiles, for many tasks.
+    """
+    visits = visits.toDF("place", "kind", "is_host")
     tiles = F.ceil(F.count("*") / _ROWS_PER_TILE).alias("tiles")
-    items = items.join(materialize(items.where("kept").groupBy("item").agg(tiles)), "item")
+    visits = visits.join(materialize(visits.where("is_host").groupBy("place").agg(tiles)), "place")
     own_tile = F.pmod(F.xxhash64("kind"), F.col("tiles")).alias("tile")
     every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    keeper, other = F.col("keeper"), F.col("kind")
+    host, other = F.col("host"), F.col("kind")
     return (
-        items.where("kept")
-        .select("item", own_tile, other.alias("keeper"))
-        .repartition(shuffle_partitions(items), "item", "tile")
+        visits.where("is_host")
+        .select("place", own_tile, other.alias("host"))
+        .repartition(shuffle_partitions(visits), "place", "tile")
         .hint("shuffle_hash")
-        .join(items.withColumn("tile", every_tile), ["item", "tile"])
-        .where(~F.col("kept") | (keeper <= other))
-        .groupBy(F.least(keeper, other).alias("kind_a"), F.greatest(keeper, other).alias("kind_b"))
-        .agg(F.count("*").alias("meetings"))
+        .join(visits.withColumn("tile", every_tile), ["place", "tile"])
+        .where(~F.col("is_host") | (host < other))
+        .select(F.least(host, other).alias("kind_a"), F.greatest(host, other).alias("kind_b"))
     )
 
 

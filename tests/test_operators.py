@@ -3,18 +3,19 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise, product
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from shiftbook.operators import intervals
+from shiftbook.operators import intervals, similarity
 from shiftbook.operators.chains import chained_windows
 from shiftbook.operators.components import connected_components
 from shiftbook.operators.first_come import losers
 from shiftbook.operators.gaps import missing_runs
 from shiftbook.operators.ordered import max_before, number_rows, sum_before
 from shiftbook.operators.similarity import one_edit_links, shared_item_links
-from tests.support import MANY_PARTITIONS, frame, rows_of, settings
+from tests.support import MANY_PARTITIONS, frame, rows_moved, rows_of, settings
 
 BLOCK = 10
 
@@ -123,10 +124,11 @@ def test_missing_runs_across_word_and_block_borders(spark, dice):
     assert rows_of(missing_runs(frame(spark, zip(numbers), "n long"), "n")) == expected
 
 
-@pytest.mark.parametrize("claims_per_task", [60, 10_000])
+@pytest.mark.parametrize("claims_per_task", [25, 10_000])
 def test_first_come_first_served(spark, dice, claims_per_task):
     wanted = {("chain", turn): {turn, turn + 1, turn + 100, turn + 101} for turn in range(40)}
     wanted |= {("mixed", turn): set(dice.sample(range(60), 3)) for turn in range(-5, 30)}
+    wanted |= {("braid", turn): {turn, turn + 1, turn + 4, -(turn % 13)} for turn in range(1, 30)}
     held, expected = set(), []
     for (queue, turn), keys in sorted(wanted.items()):
         if held & (claims := {(queue, key) for key in keys}):
@@ -138,6 +140,17 @@ def test_first_come_first_served(spark, dice, claims_per_task):
     assert rows_of(found) == expected
 
 
+def test_the_rows_moved_grow_no_faster_than_a_chain(spark):
+    def cost(length):
+        claims = [("chain", turn, key) for turn in range(length) for key in (turn, turn + 1)]
+        with rows_moved(spark, Path(spark.conf.get("spark.checkpoint.dir"))) as moved:
+            found = losers(frame(spark, claims, "queue string, turn long, key long"), 301)
+            assert rows_of(found) == [("chain", turn) for turn in range(1, length, 2)]
+        return moved.total()
+
+    assert cost(1200) < 4.4 * cost(300)
+
+
 def test_numbering_and_running_aggregates_go_on_across_ranges(spark, dice):
     rows = sorted(
         (dice.choice([1, 1, 1, n % 9]), n, dice.choice([None, -n, n])) for n in range(200)
@@ -174,8 +187,8 @@ def test_one_edit_links(spark, dice):
     )
 
 
-@pytest.mark.parametrize("few_holders", [1, 7, 1000])
-def test_shared_item_links_are_exact_wherever_crowds_begin(spark, dice, few_holders):
+@pytest.mark.parametrize("limits", [(1, 1000), (1, 7), (7, 4), (1000, 1000)])
+def test_shared_item_links_are_exact_wherever_crowds_begin(spark, dice, limits):
     held = {
         member: {*dice.sample(range(6), dice.randrange(5)), *dice.sample(range(10, 70), 6)}
         for member in range(60)
@@ -183,8 +196,22 @@ def test_shared_item_links_are_exact_wherever_crowds_begin(spark, dice, few_hold
     held |= {member: {100, 101, 102, member} for member in range(200, 220)}
     linked = [(a, b) for a, b in combinations(held, 2) if len(held[a] & held[b]) >= 3]
     rows = [(member, item) for member, items in held.items() for item in items]
-    links = shared_item_links(
-        frame(spark, rows + rows[::9], "member long, item long"), 3, few_holders
-    )
+    links = shared_item_links(frame(spark, rows + rows[::9], "member long, item long"), 3, *limits)
     assert dict(rows_of(links.partners)) == Counter(member for pair in linked for member in pair)
     assert groups_of(rows_of(links.edges)) == groups_of(linked)
+
+
+def test_people_in_random_crowds_are_seldom_candidates(spark, dice, monkeypatch):
+    held = [set(dice.sample(range(300), 12)) for _ in range(2000)]
+    linked = [(a, b) for a, b in combinations(range(2000), 2) if len(held[a] & held[b]) >= 5]
+    counts, meetings = [], similarity._meetings
+
+    def counted(visits):
+        counts.append(meetings(visits).count())
+        return meetings(visits)
+
+    monkeypatch.setattr(similarity, "_meetings", counted)
+    rows = [(member, item) for member, items in enumerate(held) for item in items]
+    links = shared_item_links(frame(spark, rows, "member long, item long"), 5)
+    assert dict(rows_of(links.partners)) == Counter(member for pair in linked for member in pair)
+    assert sum(counts) < 70_000

@@ -38,8 +38,9 @@ def delivered_time(text: Column) -> Column:
 
 
 def sortable_time(time: Column) -> Column:
-    """A result of :func:`delivered_time` as text that sorts by time, however long the fraction."""
-    without_trailing_zeros = F.regexp_replace(time, r"[.,]([0-9]*?)0*\z", "$1")
+    """A result of :func:`delivered_time` as text that sorts by time, to the nanosecond."""
+    nanoseconds = time.substr(1, len("HH:mm:ss.fffffffff"))
+    without_trailing_zeros = F.regexp_replace(nanoseconds, r"[.,]([0-9]*?)0*\z", "$1")
     return F.when(_has_fraction(time), without_trailing_zeros).otherwise(time)
 
 

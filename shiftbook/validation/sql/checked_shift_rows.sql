@@ -20,8 +20,8 @@ WITH layout AS (
             AS start_ts,
         if(stop_fits, try_strptime(split_part(stop_text, '|', 1), '%d.%m.%Y %H:%M:%S'), NULL)
             AS stop_ts,
-        rpad(if(start_ts IS NULL, '', split_part(start_text, '|', 2)), 255, '0') AS start_fraction,
-        rpad(if(stop_ts IS NULL, '', split_part(stop_text, '|', 2)), 255, '0') AS stop_fraction
+        rpad(if(start_ts IS NULL, '', split_part(start_text, '|', 2)), 9, '0') AS start_fraction,
+        rpad(if(stop_ts IS NULL, '', split_part(stop_text, '|', 2)), 9, '0') AS stop_fraction
     FROM parts
 )
 SELECT

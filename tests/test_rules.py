@@ -63,8 +63,9 @@ def test_an_unreadable_stop_is_also_out_of_order(spark):
     assert set(rows_of(checked.select("id", "rules"))) == {(1, "W3"), (2, "W4,W5"), (3, "W3,W4")}
 
 
-def test_fractions_of_any_length_decide_the_order(spark):
+def test_fractions_decide_the_order_to_the_nanosecond(spark):
     cases = [(".5", ",50", ""), (".5", ".49", "W5"), (".0000001", "", "W5"), (".000", "", "")]
+    cases += [(".000000001", "", "W5"), (".0000000009", "", ""), (".1234567899", ".123456789", "")]
     staged = [
         (number, 1, "2.01.2023", f"8:00:00{start}", "2.01.2023", f"08:00:00{stop}")
         for number, (start, stop, _) in enumerate(cases)

@@ -9,26 +9,28 @@ from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shiftbook import schemas
 from shiftbook.catalog import QUERIES
-from shiftbook.deliveries.admission import RefusedFilesError
+from shiftbook.deliveries.admission import LOADED, RefusedFilesError
 from shiftbook.deliveries.feeds import EMPLOYEE_FEED, FEEDS, WORKTIME_FEED, Feed
 from shiftbook.operators.keys import KeyViolationError
-from shiftbook.plans import archive, export, external, load, staging, updates
+from shiftbook.plans import archive, export, external, load, reconcile, recovery, staging, updates
 from shiftbook.plans.warehouse import Warehouse
 from shiftbook.reports import published
 from shiftbook.reports.monthly import REPORTS
 from shiftbook.session import build_session
 from shiftbook.sources.database import Database
+from shiftbook.sources.delimited import list_deliveries
 from shiftbook.streaming import announcements, duty, lines, staged
-from shiftbook.validation.impact import rule_summary
 
 _FEEDS = {feed.name: feed for feed in FEEDS}
 _PARSERS = {int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 _STREAM_JOBS = {
-    "land": lines.LineLanding,
+    "land": lines.FileLanding,
+    "land-lines": lines.LineLanding,
     "latest": lines.LatestShifts,
     "distinct": lines.FirstSightings,
     "rejection-rate": lines.RejectionRate,
@@ -48,7 +50,7 @@ _OPTIONS = {
     "inbox": {"help": "a delivered file, or a folder of them"},
     "publication": {"choices": ["attendance", "shifts"]},
     "job": {"choices": list(_STREAM_JOBS)},
-    "sources": {"nargs": "+", "help": "one folder of arriving Parquet files for each input"},
+    "sources": {"nargs": "+", "help": "a folder for each input: Parquet, or for land text"},
     "url": {"help": "JDBC URL of the database"},
     "--employees": {"required": True, "help": "the employee file, or a folder of them"},
     "--worktimes": {"required": True, "help": "the shift file, or a folder of them"},
@@ -64,6 +66,7 @@ _OPTIONS = {
     "--delivery": {"help": "a name for the delivery, which makes a stopped run safe to repeat"},
     "--login": {"type": Path, "help": "JSON file of JDBC properties, such as user and password"},
     "--text-type": {"default": Database.text_type, "help": "SQL type for Unicode text"},
+    "--time-type": {"default": external.TIME_TYPE, "help": "SQL type for times of day"},
     "--create-tables": {"action": "store_true", "help": "first create the three output tables"},
     "--output": {"help": "write all rows to this new Parquet folder instead of showing some"},
     "--show": {"type": int, "default": 50, "help": "how many rows to show"},
@@ -79,7 +82,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         options.run(build_session(), options)
-    except (UsageError, RefusedFilesError, KeyViolationError, FileNotFoundError) as error:
+    except (UsageError, RefusedFilesError, KeyViolationError, OSError) as error:
         print(f"shiftbook: {error}", file=sys.stderr)
         return 1
     return 0
@@ -109,6 +112,8 @@ def _import_new(spark: SparkSession, options: Namespace) -> None:
     """Add to a staging table the files that no earlier run has read."""
     feed = _FEEDS[options.feed]
     staging.IncrementalImport(spark, options.warehouse, feed, options.inbox).run().show()
+    for delivery in list_deliveries(spark, options.inbox).dropna().toLocalIterator():
+        print(f"Not read, because Spark skips its name: {delivery.hidden_name}")
 
 
 def _record(spark: SparkSession, options: Namespace) -> None:
@@ -130,12 +135,23 @@ def _append(spark: SparkSession, options: Namespace) -> None:
 
 
 def _merge(spark: SparkSession, options: Namespace) -> None:
-    """Validate staging and merge it into the clean tables, replacing corrected rows."""
+    """Validate staging, merge it into the clean tables and log its rejects."""
     warehouse = Warehouse(spark, options.warehouse)
-    employees, worktimes = warehouse.staged()
-    rule_summary(employees, worktimes).show()
-    updates.merge_employees(warehouse, employees).groupBy("action").count().show()
-    updates.merge_worktimes(warehouse, employees, worktimes).groupBy("action").count().show()
+    actions = updates.merge_delivery(warehouse, *warehouse.staged(), options.delivery)
+    actions.groupBy("entity", "action").count().show()
+
+
+def _recover(spark: SparkSession, options: Namespace) -> None:
+    """Repair the rows that a load rejected, and add those that then pass."""
+    warehouse = Warehouse(spark, options.warehouse)
+    recovery.recover_rejects(warehouse)
+    recovery.recovery_report(warehouse).groupBy("entity", "recovered").count().show()
+
+
+def _reconcile(spark: SparkSession, options: Namespace) -> None:
+    """Write what became of every line of the files of a load."""
+    warehouse, inboxes = Warehouse(spark, options.warehouse), (options.employees, options.worktimes)
+    reconcile.reconcile_files(warehouse, *inboxes, options.to).groupBy("feed", "fate").count().show()
 
 
 def _report(spark: SparkSession, options: Namespace) -> None:
@@ -202,7 +218,7 @@ def _cleanse_database(spark: SparkSession, options: Namespace) -> None:
     """Validate the staging tables of a relational database and write the outcome back."""
     database = _database(spark, options)
     if options.create_tables:
-        external.create_clean_tables(database)
+        external.create_clean_tables(database, options.time_type)
     external.cleanse_database(database)
 
 
@@ -228,14 +244,16 @@ _COMMANDS = {
     "record": (_record, "warehouse feed inbox"),
     "cleanse": (_cleanse, "warehouse"),
     "append": (_append, "warehouse --strict --delivery"),
-    "merge": (_merge, "warehouse"),
+    "merge": (_merge, "warehouse --delivery"),
+    "recover": (_recover, "warehouse"),
+    "reconcile": (_reconcile, "warehouse --employees --worktimes --to"),
     "publish": (_publish, "warehouse publication --to --redo"),
     "stream": (_stream, "job sources --to --roster --every --output --show"),
     "archive": (_archive, "warehouse --to --cutoff"),
     "export": (_export, "warehouse --to"),
     "check-keys": (_check_keys, "warehouse"),
     "compact": (_compact, "warehouse table"),
-    "cleanse-database": (_cleanse_database, "url --login --text-type --create-tables"),
+    "cleanse-database": (_cleanse_database, "url --login --text-type --time-type --create-tables"),
     "copy-database": (_copy_database, "url warehouse --login --text-type"),
     "query": (_query, ""),
 }
@@ -277,9 +295,10 @@ def _database(spark: SparkSession, options: Namespace) -> Database:
 
 def _show_refused(warehouse: Warehouse, *feeds: Feed) -> None:
     for feed in feeds:
-        refused = staging.refused_files(warehouse, feed)
+        verdicts = staging.verdict_table(warehouse, feed)
+        refused = verdicts.read().where(F.col("verdict") != LOADED)
         if count := refused.count():
-            print(f"{count} {feed.name} file(s) refused:")
+            print(f"{count} {feed.name} file(s) refused, all listed in the table {verdicts.path}:")
             refused.orderBy("file_id").show(truncate=False)
 
 

@@ -1,8 +1,8 @@
 """Which files may load. A file loads whole or not at all.
 
 A file is *sound* if all its data lines are well-formed and no key occurs twice in it. Its verdict
-is the first that applies of ``malformed``, ``repeated_key``, ``key_taken`` and ``loaded``. Files
-take their turns in the order of ``file_id``, which may be a number or a name.
+is the first that applies of ``hidden``, ``malformed``, ``repeated_key``, ``key_taken`` and
+``loaded``. Files take their turns in the order of ``file_id``, which may be a number or a name.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -12,15 +12,16 @@ from shiftbook.deliveries.feeds import (
     EMPLOYEE_FEED,
     WORKTIME_FEED,
     Feed,
-    is_data_line,
+    holds_data,
     is_well_formed,
-    well_formed_lines,
-    with_fields,
+    split_lines,
 )
+from shiftbook.functions.values import or_zero
 from shiftbook.operators.first_come import losers
-from shiftbook.operators.frames import labelled
+from shiftbook.operators.frames import labelled, union_all
 from shiftbook.operators.ordered import sum_before
 from shiftbook.sources.scratch import materialize
+from shiftbook.sources.tables import Table
 
 LOADED = "loaded"
 
@@ -32,19 +33,21 @@ class RefusedFilesError(Exception):
 
 
 def file_verdicts(lines: DataFrame, feed: Feed, staged: DataFrame | None = None) -> DataFrame:
-    """One row per file: ``verdict``, ``data_lines`` and, if it is refused, the ``reason``.
+    """From split lines, each file's ``verdict``, ``data_lines`` and, if refused, the ``reason``.
 
     A sound file loads unless one of its keys is in ``staged`` or in an earlier sound file.
     """
-    claims = materialize(_claims(lines, feed))
-    files = materialize(_inspect(claims, ["file_id"]))
+    taken_keys = []
+    if staged is not None:
+        staged_keys = staged.select(F.col(feed.key).alias("key"))
+        taken_keys.append(materialize(staged_keys.join(_keys(lines, feed), "key", "left_semi")))
+    claims = materialize(_claims(lines, feed, *taken_keys))
+    files = _inspect(claims, ["file_id"])
     sound_claims = _of_sound_files(claims, files, ["file_id"])
     # A key has one claim per file, so this window is never larger than the list of files.
     turn = F.row_number().over(Window.partitionBy("key").orderBy("file_id"))
     too_late = sound_claims.withColumn("turn", turn).where(F.col("turn") > 1).drop("turn")
-    if staged is not None:
-        staged_keys = staged.select(F.col(feed.key).alias("key"))
-        too_late = too_late.unionByName(sound_claims.join(staged_keys, "key"))
+    too_late = union_all([too_late, *(sound_claims.join(keys, "key") for keys in taken_keys)])
     taken = too_late.groupBy("file_id").agg(F.min("key").alias("taken_key"))
     is_taken = F.col("taken_key").isNotNull()
     taken_reason = F.format_string("key %d was delivered before", "taken_key")
@@ -56,18 +59,31 @@ def file_verdicts(lines: DataFrame, feed: Feed, staged: DataFrame | None = None)
     )
 
 
+def with_unread_files(verdicts: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Verdicts for all the deliveries of an inbox, also those from which no line was read."""
+    hidden = F.col("hidden_name")
+    return deliveries.join(verdicts, "file_id", "full").select(
+        "file_id",
+        F.coalesce(F.when(hidden.isNotNull(), "hidden"), "verdict", F.lit(LOADED)).alias("verdict"),
+        or_zero("data_lines").alias("data_lines"),
+        F.coalesce(F.concat(F.lit("Spark skips the name "), hidden), "reason").alias("reason"),
+    )
+
+
 def admitted_rows(lines: DataFrame, feed: Feed, verdicts: DataFrame) -> DataFrame:
-    """The staging rows of the files that load."""
+    """The staging rows among the split lines of the files that load."""
     loaded = verdicts.where(F.col("verdict") == LOADED)
-    return well_formed_lines(lines.join(loaded, "file_id", "left_semi"), feed).select(*feed.fields)
+    return lines.where(holds_data()).join(loaded, "file_id", "left_semi").select(*feed.fields)
 
 
-def require_all_loaded(verdicts: DataFrame) -> None:
+def require_all_loaded(verdicts: Table) -> None:
     """Fail if any file is refused, naming the first of them and their reasons."""
-    refused = verdicts.where(F.col("verdict") != LOADED)
+    refused = verdicts.read().where(F.col("verdict") != LOADED)
     if first := refused.orderBy("file_id").take(_FILES_NAMED_IN_ERROR):
         named = "; ".join(f"{file.file_id}: {file.reason}" for file in first)
-        raise RefusedFilesError(f"{refused.count()} file(s) refused. {named}")
+        raise RefusedFilesError(
+            f"{refused.count()} file(s) refused, all listed in the table {verdicts.path}. {named}"
+        )
 
 
 def replay(employee_lines: DataFrame, worktime_lines: DataFrame) -> DataFrame:
@@ -77,8 +93,8 @@ def replay(employee_lines: DataFrame, worktime_lines: DataFrame) -> DataFrame:
     """
     file = ["feed", "file_id"]
     by_feed = {
-        EMPLOYEE_FEED.name: _claims(employee_lines, EMPLOYEE_FEED),
-        WORKTIME_FEED.name: _claims(worktime_lines, WORKTIME_FEED),
+        feed.name: _claims(split_lines(lines, feed), feed)
+        for feed, lines in ((EMPLOYEE_FEED, employee_lines), (WORKTIME_FEED, worktime_lines))
     }
     claims = materialize(labelled("feed", by_feed))
     files = materialize(_inspect(claims, file))
@@ -92,17 +108,23 @@ def replay(employee_lines: DataFrame, worktime_lines: DataFrame) -> DataFrame:
     )
 
 
-def _claims(lines: DataFrame, feed: Feed) -> DataFrame:
-    """The data lines per file and key. Headers, blank lines and malformed lines have no key."""
-    key = F.when(is_data_line() & is_well_formed(), F.col(feed.key))
-    malformed_line = F.when(is_data_line() & ~is_well_formed(), F.col("line_no"))
+def _keys(lines: DataFrame, feed: Feed) -> DataFrame:
+    return lines.where(holds_data() & is_well_formed()).select(F.col(feed.key).alias("key"))
+
+
+def _claims(lines: DataFrame, feed: Feed, *taken_keys: DataFrame) -> DataFrame:
+    """The data lines per file and contested key. A file's other lines share one row without a key.
+
+    Only the search for keys seen twice shuffles all keys, and it carries nothing else along.
+    """
+    sightings = union_all([_keys(lines, feed), *taken_keys]).groupBy("key").count()
+    contested = materialize(sightings.where(F.col("count") > 1).select("key"))
+    own_key = F.when(holds_data() & is_well_formed(), F.col(feed.key))
+    malformed_line = F.when(holds_data() & ~is_well_formed(), F.col("line_no"))
     return (
-        with_fields(lines, feed)
-        .groupBy("file_id", key.alias("key"))
-        .agg(
-            F.count_if(is_data_line()).alias("lines"),
-            F.min(malformed_line).alias("malformed_line"),
-        )
+        lines.join(contested, own_key == F.col("key"), "left")
+        .groupBy("file_id", "key")
+        .agg(F.count_if(holds_data()).alias("lines"), F.min(malformed_line).alias("malformed_line"))
     )
 
 

@@ -69,6 +69,16 @@ def with_fields(lines: DataFrame, feed: Feed) -> DataFrame:
     return evaluate_once(split, **values).drop("texts").withColumn("faulty_field", faulty)
 
 
+def split_lines(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Every line :func:`with_fields` in place of its text. It need not be numbered yet."""
+    return with_fields(lines, feed).withColumn("is_blank", F.trim("raw_line") == "").drop("raw_line")
+
+
+def holds_data() -> Column:
+    """Whether a split line is neither the header nor blank."""
+    return (F.col("line_no") != 1) & ~F.col("is_blank")
+
+
 def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """The data lines, :func:`with_fields`."""
     return with_fields(lines.where(is_data_line()), feed)

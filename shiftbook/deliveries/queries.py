@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftbook.deliveries import admission, history
-from shiftbook.deliveries.feeds import FEEDS, Feed, malformed_lines
+from shiftbook.deliveries.feeds import FEEDS, Feed, malformed_lines, split_lines
 from shiftbook.operators.frames import labelled
 from shiftbook.sources.dataset import read_archive, read_table
 from shiftbook.sources.scratch import scratch_table
@@ -24,7 +24,11 @@ def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_admission_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell the senders which files an import would refuse, and the first line or key at fault."""
-    return _per_feed(spark, data_dir, admission.file_verdicts)
+
+    def verdicts(lines: DataFrame, feed: Feed) -> DataFrame:
+        return admission.file_verdicts(split_lines(lines, feed), feed)
+
+    return _per_feed(spark, data_dir, verdicts)
 
 
 def replay_file_loads(spark: SparkSession, data_dir: str) -> DataFrame:

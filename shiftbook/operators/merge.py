@@ -5,21 +5,26 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiftbook.sources.scratch import materialize
 from shiftbook.sources.tables import Table
 
 
 def compare(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     """Each incoming row with the ``previous`` row of its key, if any, and the ``action`` it takes.
 
-    The action is ``inserted``, ``updated`` or ``unchanged``. A null differs from any value.
+    The action is ``inserted``, ``updated`` or ``unchanged``. A null differs from any value. The
+    stored rows are narrowed to the incoming keys first. Spark broadcasts those if they are few, and
+    then a small delivery shuffles none of the history.
     """
+    incoming = materialize(incoming)
     whole_row = F.struct(*incoming.columns)
     action = (
         F.when(F.col("previous").isNull(), "inserted")
         .when(F.col("previous").eqNullSafe(whole_row), "unchanged")
         .otherwise("updated")
     )
-    previous = stored.select(key, whole_row.alias("previous"))
+    touched = stored.join(materialize(incoming.select(key)), key, "left_semi")
+    previous = touched.select(key, whole_row.alias("previous"))
     return incoming.join(previous, key, "left").withColumn("action", action)
 
 

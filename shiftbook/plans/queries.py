@@ -17,14 +17,15 @@ from shiftbook.deliveries.feeds import EMPLOYEE_FEED, FEEDS, WORKTIME_FEED
 from shiftbook.functions.clock import timestamp_literal
 from shiftbook.operators.frames import labelled, union_all
 from shiftbook.operators.merge import compare
-from shiftbook.plans import archive, export, load, staging, updates
+from shiftbook.plans import archive, export, load, reconcile, recovery, staging, updates
 from shiftbook.plans.trial import restore_inbox, restore_inboxes, trial_warehouse
 from shiftbook.reports.totals import monthly_totals, restate
 from shiftbook.shifts import worked_shifts
 from shiftbook.sources.dataset import read_staging, read_stored, read_table
-from shiftbook.sources.delimited import restore_files
+from shiftbook.sources.delimited import as_archived, restore_files
 from shiftbook.sources.scratch import materialize, scratch_folder, scratch_table
 from shiftbook.steps import side_by_side
+from shiftbook.validation.log import RECORD, named_records
 from shiftbook.validation.rules import valid_employees, valid_worktimes
 
 
@@ -62,11 +63,12 @@ def incremental_file_load(
 
 
 def record_worktime_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep every line of the shift files, loadable or not, under its file's name and its number."""
-    inbox = restore_inbox(spark, data_dir, WORKTIME_FEED)
+    """Keep every line of the shift files, loadable or not, with its file's number and arrival."""
+    inbox = scratch_folder(spark, "inbox")
+    restore_files(read_table(spark, data_dir, "worktime_lines"), inbox, stamped=True)
     job = staging.DeliveryRecord(spark, scratch_folder(spark, "record"), WORKTIME_FEED, inbox)
     job.run()
-    return job.result().select("file_name", "line_no", "raw_line")
+    return job.result()
 
 
 def cleanse_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +96,28 @@ def files_to_monthly_reports(
     return labelled("report", alike)
 
 
+def reconcile_files_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the files, then say of every line whether it reached the tables or must come again."""
+    warehouse, inboxes = trial_warehouse(spark), restore_inboxes(spark, data_dir)
+    load.run_load(warehouse, *inboxes)
+    fates = reconcile.reconcile_files(warehouse, *inboxes, f"{warehouse.root}/fates")
+    return union_all(
+        as_archived(
+            fates.where(F.col("feed") == feed.name), read_table(spark, data_dir, feed.lines_table)
+        )
+        for feed in FEEDS
+    )
+
+
+def recover_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load staging, then repair its rejects, load those that now pass, and say what is left."""
+    warehouse, (employees, worktimes) = trial_warehouse(spark), read_staging(spark, data_dir)
+    warehouse.adopt(temp_employees=employees, temp_worktimes=worktimes)
+    load.cleanse(warehouse, *warehouse.staged())
+    recovery.recover_rejects(warehouse)
+    return recovery.recovery_report(warehouse)
+
+
 def reset_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh a full warehouse: empty its five tables, then load the staged delivery anew."""
     staged = {feed.staging_table: read_table(spark, data_dir, feed.staging_table) for feed in FEEDS}
@@ -115,6 +139,23 @@ def append_with_key_check(spark: SparkSession, data_dir: str, strict: bool = Fal
     return updates.append_delivery(warehouse, *read_staging(spark, data_dir), strict)
 
 
+def merge_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the whole delivery into the stored tables, and give every record's action and log."""
+    warehouse = trial_warehouse(spark)
+    warehouse.adopt(**_stored_tables(spark, data_dir))
+    actions = updates.merge_delivery(warehouse, *read_staging(spark, data_dir), delivery="staged")
+    in_order = F.sort_array(F.collect_list(F.struct("id", "message")))["message"]
+    new_entries = warehouse.validation_errors.read().where(F.col("entity").isNotNull())
+    messages = new_entries.groupBy(*RECORD).agg(F.array_join(in_order, "|").alias("messages"))
+    return (
+        named_records(*warehouse.clean())
+        .withColumn("in_table", F.lit(True))
+        .join(actions.join(messages, RECORD, "left"), RECORD, "full")
+        .select(*RECORD, "action", "in_table", "full_name", "messages")
+        .fillna({"action": "kept", "in_table": False, "messages": ""})
+    )
+
+
 def upsert_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the validated roster into the stored employees, and say what became of each."""
     warehouse = trial_warehouse(spark)
@@ -131,9 +172,10 @@ def upsert_employees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_worktimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge validated new, late and corrected shifts into the stored ones, each with its action."""
-    warehouse = trial_warehouse(spark)
-    warehouse.adopt(worktimes=read_table(spark, data_dir, "stored_worktimes"))
-    changes = updates.merge_worktimes(warehouse, *read_staging(spark, data_dir))
+    warehouse, (employees, worktimes) = trial_warehouse(spark), read_staging(spark, data_dir)
+    stored = read_table(spark, data_dir, "stored_worktimes")
+    warehouse.adopt(employees=valid_employees(employees), worktimes=stored)
+    changes = updates.merge_worktimes(warehouse, employees, worktimes)
     return (
         warehouse.worktimes.read()
         .join(changes.select("id", "action"), "id", "left")

@@ -1,17 +1,26 @@
 """Importing delivered files into a staging table, all at once or as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftbook.deliveries.admission import LOADED, admitted_rows, file_verdicts, require_all_loaded
-from shiftbook.deliveries.feeds import Feed
+from shiftbook.deliveries.admission import (
+    LOADED,
+    admitted_rows,
+    file_verdicts,
+    require_all_loaded,
+    with_unread_files,
+)
+from shiftbook.deliveries.feeds import Feed, split_lines
 from shiftbook.functions.values import or_zero
 from shiftbook.operators.ordered import number_rows
 from shiftbook.plans.warehouse import Warehouse
 from shiftbook.schemas import FILE_LEDGER, LINES
-from shiftbook.sources.delimited import number_lines, read_lines, watch_inbox
-from shiftbook.sources.scratch import scratch_scope
+from shiftbook.sources.delimited import list_deliveries, number_lines, read_lines, watch_inbox
+from shiftbook.sources.scratch import materialize, scratch_scope
 from shiftbook.sources.tables import Table
+from shiftbook.steps import side_by_side
 from shiftbook.streaming.job import StreamJob
 
 
@@ -21,20 +30,26 @@ def import_files(warehouse: Warehouse, feed: Feed, inbox: str, strict: bool = Fa
     Every file's verdict and reason goes to the side table ``<feed>_files``. With ``strict``, one
     refused file fails the import and leaves the staging table as it was.
     """
+    spark, verdicts = warehouse.spark, verdict_table(warehouse, feed)
     with scratch_scope():
-        lines = read_lines(warehouse.spark, inbox)
-        verdicts = _verdict_table(warehouse, feed).replace(file_verdicts(lines, feed))
+        lines, deliveries = side_by_side(
+            spark,
+            partial(read_split_lines, spark, feed, inbox),
+            partial(list_deliveries, spark, inbox),
+        )
+        recorded = verdicts.replace(with_unread_files(file_verdicts(lines, feed), deliveries))
         if strict:
             require_all_loaded(verdicts)
-        return warehouse.table(feed.staging_table).replace(admitted_rows(lines, feed, verdicts))
+        return warehouse.table(feed.staging_table).replace(admitted_rows(lines, feed, recorded))
 
 
-def refused_files(warehouse: Warehouse, feed: Feed) -> DataFrame:
-    """The files that the last :func:`import_files` of a feed refused, and why."""
-    return _verdict_table(warehouse, feed).read().where(F.col("verdict") != LOADED)
+def read_split_lines(spark: SparkSession, feed: Feed, inbox: str) -> DataFrame:
+    """The numbered lines of an inbox, each parsed once."""
+    return read_lines(spark, inbox, partial(split_lines, feed=feed))
 
 
-def _verdict_table(warehouse: Warehouse, feed: Feed) -> Table:
+def verdict_table(warehouse: Warehouse, feed: Feed) -> Table:
+    """What the last :func:`import_files` of a feed made of each file, and why."""
     return warehouse.table(f"{feed.name}_files")
 
 
@@ -43,21 +58,25 @@ class IncrementalImport(StreamJob):
 
     Spark's checkpoint remembers which files were read and ``ledger`` what became of them. A
     batch's verdicts are recorded before its rows, so a run that stopped between the two does not
-    decide on the files again; it only adds the rows. Both feeds may share a ``target``.
+    decide on the files again; it only adds the rows. Both feeds may share a ``target``. If that is a
+    warehouse, a job made after a reset starts afresh. A hidden file waits until it is renamed.
     """
 
     def __init__(self, spark: SparkSession, target: str, feed: Feed, inbox: str):
         super().__init__(spark, target)
         self.feed = feed
         self.inbox = inbox
-        self.checkpoint += f"_{feed.staging_table}"
+        since_reset = Warehouse(spark, target).since_reset
+        self.checkpoint += since_reset(f"_{feed.staging_table}")
         self.staged = self.table(feed.staging_table, feed.schema)
-        self.ledger = self.table(f"{feed.name}_ledger", FILE_LEDGER)
+        self.ledger = self.table(since_reset(f"{feed.name}_ledger"), FILE_LEDGER)
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        lines = number_lines(batch, self.inbox)
-        if not self.ledger.has_tag(tag):
-            verdicts = file_verdicts(lines, self.feed, self.staged.read())
+        lines = number_lines(split_lines(batch, self.feed), self.inbox)
+        if self.ledger.tag() != tag:
+            verdicts = materialize(file_verdicts(lines, self.feed, self.staged.read()))
+            read = list_deliveries(self.spark, self.inbox).join(verdicts, "file_id", "left_semi")
+            verdicts = with_unread_files(verdicts, read)
             self.ledger.append(verdicts.withColumn("batch", F.lit(tag)), tag)
         recorded = self.ledger.read().where(F.col("batch") == tag)
         self.staged.append(admitted_rows(lines, self.feed, recorded), tag)
@@ -86,7 +105,7 @@ class IncrementalImport(StreamJob):
 class DeliveryRecord(StreamJob):
     """Keep every line of a growing inbox, loadable or not, in the table ``<feed>_lines``.
 
-    Files are numbered on in the order of arrival. A file arrived when it was last modified, read
+    Files are numbered on in the order of arrival. A time of modification is read
     as a wall-clock time in the session's zone.
     """
 
@@ -98,11 +117,12 @@ class DeliveryRecord(StreamJob):
 
     def process(self, batch: DataFrame, tag: str) -> None:
         lines = number_lines(batch, self.inbox).withColumnRenamed("file_id", "file_name")
-        arrival = F.max("modified_at").cast("timestamp_ntz").alias("received_at")
+        arrival = F.max("received_at").alias("received_at")
         (last_id,) = self.lines.read().agg(or_zero(F.max("file_id"))).first()
         files = lines.groupBy("file_name").agg(arrival)
         numbered = number_rows(files, ["received_at", "file_name"], "file_id", last_id + 1)
-        self.lines.append(lines.join(numbered, "file_name").select(*LINES.names, "file_name"), tag)
+        recorded = lines.drop("received_at").join(numbered, "file_name")
+        self.lines.append(recorded.select(*LINES.names, "file_name"), tag)
 
     def result(self) -> DataFrame:
         """The recorded lines."""

@@ -4,20 +4,23 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shiftbook.operators.frames import labelled
+from shiftbook.operators.frames import labelled, no_rows
 from shiftbook.operators.keys import broken_keys, require_none
 from shiftbook.operators.merge import apply_changes, compare
 from shiftbook.plans.load import checked_delivery
-from shiftbook.plans.warehouse import Warehouse
+from shiftbook.plans.warehouse import Warehouse, foreign_key_faults
 from shiftbook.shifts import with_month
 from shiftbook.sources.scratch import materialize
 from shiftbook.sources.tables import Table
 from shiftbook.steps import side_by_side
-from shiftbook.validation.log import error_log
+from shiftbook.validation.log import RECORD, error_log, records
 from shiftbook.validation.rules import accepted, valid_employees, valid_worktimes
 
 _KEYS = {"employees": "employee_id", "worktimes": "id"}
+_ACTIONS = StructType().add("entity", "string").add("record_id", "long").add("action", "string")
+_DELIVERY_TAG = "delivery "
 
 
 def append_delivery(
@@ -31,11 +34,12 @@ def append_delivery(
 
     Rows whose key is stored already go to the side tables ``refused_employees`` and
     ``refused_worktimes``; with ``strict`` they fail the run before anything is written. Give the
-    ``delivery`` a name to make a stopped run safe to repeat: tables that took it are skipped.
+    ``delivery`` a name to make any run safe to repeat: tables that took it are skipped.
     """
-    spark, log = warehouse.spark, warehouse.validation_errors
+    tag = _tag_of(delivery)
+    is_new = not _is_finished(warehouse, tag)
     before = warehouse.summary(*_KEYS, "validation_errors")
-    pending = [name for name in _KEYS if not warehouse.table(name).has_tag(delivery)]
+    pending = [name for name in _KEYS if is_new and not (tag and warehouse.table(name).tag() == tag)]
 
     with checked_delivery(staged_employees, staged_worktimes) as (employees, worktimes):
         offered = {"employees": accepted(employees), "worktimes": with_month(accepted(worktimes))}
@@ -45,29 +49,59 @@ def append_delivery(
             clashes = offered[name].join(stored_keys, _KEYS[name])
             return materialize(clashes.where(F.lit(name in pending)))
 
-        def number_log() -> DataFrame:
-            (last_id,) = log.read().agg(F.max("id")).first()
-            return error_log(employees, worktimes, first_id=(last_id or 0) + 1)
-
+        number_log = partial(_next_messages, warehouse, employees, worktimes)
         *found, messages = side_by_side(
-            spark, *(partial(find_refused, name) for name in _KEYS), number_log
+            warehouse.spark, *(partial(find_refused, name) for name in _KEYS), number_log
         )
         refused = dict(zip(_KEYS, found, strict=True))
         if strict:
             require_none({f"keys already in {name}": rows for name, rows in refused.items()})
         for name in pending:
-            warehouse.table(f"refused_{name}").append(refused[name], delivery)
+            warehouse.table(f"refused_{name}").append(refused[name], tag)
             new_rows = offered[name].join(refused[name], _KEYS[name], "left_anti")
-            warehouse.table(name).append(new_rows, delivery)
-    log.append(messages, delivery)
+            warehouse.table(name).append(new_rows, tag)
+    if is_new:
+        warehouse.validation_errors.append(messages, tag)
 
     refusals = labelled("table_name", {name: rows.select() for name, rows in refused.items()})
     return _growth(before, warehouse.summary(*_KEYS, "validation_errors"), refusals)
 
 
+def merge_delivery(
+    warehouse: Warehouse,
+    staged_employees: DataFrame,
+    staged_worktimes: DataFrame,
+    delivery: str | None = None,
+) -> DataFrame:
+    """Validate a delivery, merge both tables and log every reject; return each record's action.
+
+    All checks run before the first write, employees are published before shifts, and the log comes
+    last. A stopped run of a named ``delivery`` is finished by repeating it. Repeating a finished
+    one, even after others, changes nothing and returns no rows.
+    """
+    tag = _tag_of(delivery)
+    if _is_finished(warehouse, tag):
+        return no_rows(warehouse.spark, _ACTIONS)
+    with checked_delivery(staged_employees, staged_worktimes) as (employees, worktimes):
+        roster_changes, shift_changes, messages = side_by_side(
+            warehouse.spark,
+            partial(_changes, warehouse.employees, accepted(employees), "employee_id"),
+            partial(_changes, warehouse.worktimes, with_month(accepted(worktimes)), "id"),
+            partial(_next_messages, warehouse, employees, worktimes),
+        )
+    apply_changes(warehouse.employees, roster_changes, "employee_id")
+    apply_changes(warehouse.worktimes, shift_changes, "id")
+    warehouse.validation_errors.append(messages, tag)
+    rejected = messages.select(*RECORD, F.lit("rejected").alias("action")).distinct()
+    return records(roster_changes, shift_changes, "action").unionByName(rejected)
+
+
 def merge_employees(warehouse: Warehouse, staged_employees: DataFrame) -> DataFrame:
     """Add the valid newcomers and update changed names; return each valid row and its action."""
-    return _merge(warehouse.employees, valid_employees(staged_employees), "employee_id")
+    changes = _changes(warehouse.employees, valid_employees(staged_employees), "employee_id")
+    require_none({"repeated incoming employee ids": broken_keys(changes, "employee_id")})
+    apply_changes(warehouse.employees, changes, "employee_id")
+    return changes
 
 
 def merge_worktimes(
@@ -75,17 +109,39 @@ def merge_worktimes(
 ) -> DataFrame:
     """Add valid new shifts and replace corrected ones whole; return each with its action.
 
-    Merge the roster first, so that every merged shift finds its employee.
+    This is one half of :func:`merge_delivery`, and logs nothing. Unless the roster has been merged,
+    so that every shift finds its employee stored, it fails before anything is written.
     """
     incoming = valid_worktimes(staged_worktimes, valid_employees(staged_employees))
-    return _merge(warehouse.worktimes, with_month(incoming), "id")
+    changes = _changes(warehouse.worktimes, with_month(incoming), "id")
+    repeated = {"repeated incoming shift ids": broken_keys(changes, "id")}
+    require_none(repeated | foreign_key_faults(warehouse.employees.read(), changes))
+    apply_changes(warehouse.worktimes, changes, "id")
+    return changes
 
 
-def _merge(table: Table, incoming: DataFrame, key: str) -> DataFrame:
-    changes = materialize(compare(table.read(), incoming, key))
-    require_none({f"repeated incoming {key}": broken_keys(changes, key)})
-    apply_changes(table, changes, key)
-    return changes
+def _changes(table: Table, incoming: DataFrame, key: str) -> DataFrame:
+    return materialize(compare(table.read(), incoming, key))
+
+
+def _next_messages(warehouse: Warehouse, employees: DataFrame, worktimes: DataFrame) -> DataFrame:
+    (last_id,) = warehouse.validation_errors.read().agg(F.max("id")).first()
+    return error_log(employees, worktimes, first_id=(last_id or 0) + 1)
+
+
+def _tag_of(delivery: str | None) -> str | None:
+    return None if delivery is None else _DELIVERY_TAG + delivery
+
+
+def _is_finished(warehouse: Warehouse, tag: str | None) -> bool:
+    """Whether a delivery has written the log, which is its last step.
+
+    The log's tag names the latest such delivery. That goes into a ledger before the next can run.
+    """
+    ledger, latest = warehouse.deliveries(), warehouse.validation_errors.tag() or ""
+    if latest.startswith(_DELIVERY_TAG):
+        ledger.append(warehouse.spark.range(1).select(F.lit(latest).alias("tag")), latest)
+    return ledger.exists() and not ledger.read().where(F.col("tag") == tag).isEmpty()
 
 
 def _growth(before: DataFrame, after: DataFrame, refusals: DataFrame) -> DataFrame:

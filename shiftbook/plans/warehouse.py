@@ -10,10 +10,10 @@ from shiftbook.operators.frames import labelled
 from shiftbook.operators.keys import broken_keys, dangling_keys, require_none
 from shiftbook.reports.table_functions import create_report_functions
 from shiftbook.shifts import with_month
+from shiftbook.sources.locations import Location
 from shiftbook.sources.tables import Table
 from shiftbook.steps import side_by_side
-from shiftbook.validation.log import records
-from shiftbook.validation.rules import RULES
+from shiftbook.validation.log import logged_rules, records
 
 # The tables in the order that a load fills them. The first column of each is its primary key.
 SCHEMAS = {
@@ -67,19 +67,33 @@ class Warehouse:
         return self.employees.read(), self.worktimes.read()
 
     def reset(self) -> None:
-        """Recreate the five tables empty, whether or not they exist."""
+        """Recreate the five tables empty, whether or not they exist, and forget what was loaded."""
         self.validation_errors.clear(schemas.ERROR_LOG, tag=_RESETTING)
+        Location(self.spark, f"{self.root}/_resets/{self._resets() + 1}").create_text("")
         for name, schema in SCHEMAS.items():
             self.table(name).clear(schema, tag=_RESET)
 
+    def since_reset(self, name: str) -> str:
+        """The name for a ledger or a checkpoint, which every reset replaces by a new one."""
+        return f"{name}_{resets}" if (resets := self._resets()) else name
+
+    def deliveries(self) -> Table:
+        """The ledger of the deliveries that were appended or merged since the last reset."""
+        return self.table(self.since_reset("deliveries"))
+
     def is_set_up(self) -> bool:
         """Whether the last reset ran to its end. It touches the log first and last to show that."""
-        return self.validation_errors.exists() and not self.validation_errors.has_tag(_RESETTING)
+        return self.validation_errors.exists() and self.validation_errors.tag() != _RESETTING
 
     def is_filled(self, name: str) -> bool:
         """Whether a write to a table has finished since the last reset, even one of no rows."""
         table = self.table(name)
-        return table.exists() and not table.has_tag(_RESET)
+        return table.exists() and table.tag() != _RESET
+
+    def require_loaded(self) -> None:
+        """Fail unless a load has run to its end."""
+        if not (self.is_set_up() and self.is_filled("validation_errors")):
+            raise FileNotFoundError(f"No load has finished in {self.root}.")
 
     def adopt(self, **tables: DataFrame) -> None:
         """Replace the named tables by rows from elsewhere. Columns that those lack are null."""
@@ -119,12 +133,7 @@ class Warehouse:
 
     def verdicts(self) -> DataFrame:
         """Every validated record with the ``rules`` it violated and whether it was ``accepted``."""
-        codes = (F.when(F.bool_or(F.col("rule_id") == rule.code), rule.code) for rule in RULES)
-        rejected = (
-            self.validation_errors.read()
-            .groupBy("entity", "record_id")
-            .agg(F.concat_ws(",", *codes).alias("rules"))
-        )
+        rejected = logged_rules(self.validation_errors.read())
         clean = records(*self.clean()).withColumn("rules", F.lit(""))
         return clean.unionByName(rejected).withColumn("accepted", F.col("rules") == "")
 
@@ -141,3 +150,6 @@ class Warehouse:
             .agg(*(F.count_if(F.col("place") == place).alias(place) for place in places))
             .where(F.col("staged_rows") > 0)
         )
+
+    def _resets(self) -> int:
+        return len(Location(self.spark, f"{self.root}/_resets").names())

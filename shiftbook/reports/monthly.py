@@ -48,6 +48,11 @@ def overtime(
 REPORTS = {"absent": absent_employees, "hours": work_hours, "overtime": overtime}
 
 
+def highest_first(report: DataFrame) -> DataFrame:
+    """A report by descending figure, if it has one, and then by employee."""
+    return report.orderBy(*map(F.desc_nulls_last, report.columns[2:]), "ID")
+
+
 def _who_worked(worktimes: DataFrame, month: int, year: int) -> DataFrame:
     return in_month(worktimes, month, year).select("employee_id").distinct()
 
@@ -59,5 +64,4 @@ def _named(employees: DataFrame, *figures: Column) -> DataFrame:
 
 
 def _ranking(employees: DataFrame, totals: DataFrame, name: str, figure: Column) -> DataFrame:
-    report = _named(employees.join(totals, "employee_id"), figure.alias(name))
-    return report.orderBy(F.desc_nulls_last(name), "ID")
+    return highest_first(_named(employees.join(totals, "employee_id"), figure.alias(name)))

@@ -5,13 +5,19 @@ CSV reader judges a row only by the columns that a query happens to use, so the
 pass one check and fail the next.
 
 A *delivery* is one entry of an inbox folder: a file, or a folder of parts that each begin with
-the header, which is how a cluster writes a large one.
+the header, which is how a cluster writes a large one. It arrived when it was last modified, unless
+a folder on its path says otherwise by ending in ``@yyyy-MM-ddTHH_mm_ss``.
 """
 
+import re
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiftbook.operators.frames import shuffle_partitions
+from shiftbook.operators.ordered import sum_before
 from shiftbook.sources.locations import Location
 from shiftbook.sources.scratch import materialize
 
@@ -25,6 +31,9 @@ LONGEST_PART = 2_000_000
 # The file source skips files that are a week older than its newest one unless told otherwise.
 ANY_FILE_AGE = "36500d"
 
+_ORIGIN = ("path", "split", "modified_at")
+_HIDDEN = re.compile(r"\.|_[^=]*\Z")
+
 
 def require_inbox(spark: SparkSession, inbox: str) -> None:
     """Fail unless there is such a file or folder."""
@@ -32,11 +41,32 @@ def require_inbox(spark: SparkSession, inbox: str) -> None:
         raise FileNotFoundError(f"There is no file or folder {inbox}.")
 
 
-def read_lines(spark: SparkSession, inbox: str) -> DataFrame:
-    """Every line of every delivery in ``inbox``, which may also be a single file."""
+def read_lines(
+    spark: SparkSession, inbox: str, parse: Callable[[DataFrame], DataFrame] = lambda text: text
+) -> DataFrame:
+    """Every line of every delivery in ``inbox``, which may also be a single file.
+
+    ``parse`` is applied once, before the lines are stored to be numbered.
+    """
     require_inbox(spark, inbox)
     text = spark.read.option("recursiveFileLookup", True).text(inbox)
-    return number_lines(_with_origin(text), inbox)
+    return number_lines(parse(_with_origin(text)), inbox)
+
+
+def list_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
+    """The ``file_id`` of every delivery, and a ``hidden_name`` if Spark would skip any of its lines.
+
+    Spark passes over names that begin with a dot or an underscore. Empty files of such names, like
+    ``_SUCCESS``, are markers and no deliveries.
+    """
+    folder = Location(spark, inbox)
+    deliveries = dict.fromkeys(name for name in folder.names() if not _HIDDEN.match(name))
+    suspects = folder.matches("{[._]*,*/[._]*,*/*/[._]*}") if folder.is_folder() else folder.names()
+    for path in suspects:
+        if _HIDDEN.match(path.rpartition("/")[2]):
+            deliveries[path.partition("/")[0]] = path
+    columns = (pa.array(values, pa.string()) for values in (deliveries.keys(), deliveries.values()))
+    return spark.createDataFrame(pa.table(list(columns), ["file_id", "hidden_name"]))
 
 
 def watch_inbox(spark: SparkSession, inbox: str) -> DataFrame:
@@ -46,7 +76,7 @@ def watch_inbox(spark: SparkSession, inbox: str) -> DataFrame:
 
 
 def number_lines(text: DataFrame, inbox: str) -> DataFrame:
-    """Give scanned text its ``file_id`` (the delivery's name) and its ``line_no`` in the delivery.
+    """Give scanned text its ``file_id`` (the delivery's name), ``line_no`` and ``received_at``.
 
     Many tasks read a large file, each one split of it from top to bottom. A line's number is its
     place in its split plus the lines of the splits before, so no file is ever sorted or gathered.
@@ -60,21 +90,22 @@ def number_lines(text: DataFrame, inbox: str) -> DataFrame:
     in_order = Window.partitionBy("file_id").orderBy("path", "split")
     repeats_header = ((F.col("split") == 0) & (F.row_number().over(in_order) > 1)).cast("int")
     splits = (
-        scanned.groupBy("origin", "path", "split")
+        scanned.groupBy("origin", "path", "split", "modified_at")
         .agg(F.min("position").alias("first"), F.count("*").alias("lines"))
         .withColumn("file_id", _delivery_name(F.col("path"), Location(text.sparkSession, inbox)))
         .withColumns(
             {"first": F.col("first") + repeats_header, "lines": F.col("lines") - repeats_header}
         )
+        .withColumn("received_at", _arrival(F.col("path"), F.col("modified_at")))
         .withColumn("lines_before", F.sum("lines").over(in_order) - F.col("lines"))
     )
     place = F.col("position") - F.col("first") + 1
     # The hash spares each line its path. Positions are unique, so a collision could do no harm.
     return (
-        scanned.join(materialize(splits.drop("path", "split")), "origin")
+        scanned.join(materialize(splits.drop(*_ORIGIN)), "origin")
         .where(place.between(1, F.col("lines")))
         .withColumn("line_no", F.col("lines_before") + place)
-        .select("file_id", "line_no", "modified_at", "raw_line")
+        .select("file_id", "line_no", "received_at", *text.drop(*_ORIGIN).columns)
     )
 
 
@@ -92,10 +123,13 @@ def write_lines(lines: DataFrame, header: str, folder: str) -> None:
     ).csv(folder)
 
 
-def restore_files(lines: DataFrame, inbox: str, longest_part: int = LONGEST_PART) -> None:
+def restore_files(
+    lines: DataFrame, inbox: str, longest_part: int = LONGEST_PART, stamped: bool = False
+) -> None:
     """Put archived deliveries back into an inbox, under names that sort like their ``file_id``.
 
     A long file comes back in parts, each under the file's header, so that many tasks write it.
+    With ``stamped``, the parts are named for their time of arrival.
     """
     writers = shuffle_partitions(lines)
     lines_per_part = min(max(lines.count() // (4 * writers), SHORTEST_PART), longest_part)
@@ -103,16 +137,22 @@ def restore_files(lines: DataFrame, inbox: str, longest_part: int = LONGEST_PART
     lines = lines.withColumn("part", F.floor(F.col("line_no") / lines_per_part))
     header = F.coalesce(F.max("header").over(Window.partitionBy("file_id")), F.lit(""))
     headers = (
-        lines.select("file_id", "part", F.when(is_header, F.col("raw_line")).alias("header"))
-        .distinct()
-        .select("file_id", "part", header.alias("raw_line"))
-        .distinct()
+        lines.groupBy("file_id", "part")
+        .agg(
+            F.max(F.when(is_header, F.col("raw_line"))).alias("header"),
+            F.max("received_at").alias("received_at"),
+        )
+        .select("file_id", "part", "received_at", header.alias("raw_line"))
     )
+    part = _sortable_name("part")
+    if stamped:
+        arrival = F.max("received_at").over(Window.partitionBy("file_id", "part"))
+        part = F.concat_ws("@", part, F.translate(arrival.cast("string"), " :", "T_"))
     (
         lines.where(~is_header)
         .unionByName(headers, allowMissingColumns=True)
         .repartition(writers, "file_id", "part")
-        .withColumns({"file": _sortable_name("file_id"), "part": _sortable_name("part")})
+        .withColumns({"file": _sortable_name("file_id"), "part": part})
         .sortWithinPartitions("file", "part", F.asc_nulls_first("line_no"))
         .select("file", "part", "raw_line")
         .write.mode("append")
@@ -121,6 +161,27 @@ def restore_files(lines: DataFrame, inbox: str, longest_part: int = LONGEST_PART
     )
 
 
+def as_archived(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """Give rows read from restored files the ``file_id`` and ``line_no`` of the archived ``lines``.
+
+    The line numbers differ only in files whose archived ones have gaps.
+    """
+    digits = F.substring_index("file_id", "=", -1)
+    file_id = F.conv(digits, 16, -10).cast("long").bitwiseXOR(F.lit(-(2**63)))
+    body = lines.where(F.col("line_no") != 1).select("file_id", F.col("line_no").alias("archived"))
+    has_gaps = (F.min("archived") != 2) | (F.max("archived") != F.count("*") + 1)
+    uneven = materialize(body.groupBy("file_id").agg(has_gaps.alias("has_gaps")).where("has_gaps"))
+    rows = rows.withColumn("file_id", file_id)
+    if uneven.isEmpty():
+        return rows
+    ranked = sum_before(body.join(uneven, "file_id"), ["file_id"], ["archived"], F.lit(1), "earlier")
+    return (
+        rows.join(ranked.withColumn("line_no", F.col("earlier") + 2), ["file_id", "line_no"], "left")
+        .withColumn("line_no", F.coalesce("archived", "line_no"))
+        .select(*rows.columns)
+    )
+
+
 def _sortable_name(number: str) -> Column:
     """Sixteen hex digits that sort like the signed number: its sign bit is flipped."""
     return F.lpad(F.hex(F.col(number).bitwiseXOR(F.lit(-(2**63)))), 16, "0")
@@ -135,6 +196,12 @@ def _with_origin(text: DataFrame) -> DataFrame:
     )
 
 
+def _arrival(uri: Column, modified_at: Column) -> Column:
+    stamp = F.regexp_extract(uri, r"@([0-9-]{10}T[0-9_.]+)/", 1)
+    stated = F.translate(stamp, "_", ":").try_cast("timestamp_ntz")
+    return F.coalesce(stated, modified_at.cast("timestamp_ntz"))
+
+
 def _delivery_name(uri: Column, inbox: Location) -> Column:
     names = F.split(F.regexp_replace(uri, r"\A[^/]*(?://[^/]*)?/", ""), "/")
     name = F.coalesce(F.get(names, inbox.depth()), F.element_at(names, -1))

@@ -1,5 +1,6 @@
 """Paths on whatever file system Spark is configured for: local, HDFS or an object store."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -17,6 +18,10 @@ class Location:
         """Whether anything is there."""
         return self._files.exists(self._path)
 
+    def is_folder(self) -> bool:
+        """Whether a folder is there."""
+        return self._files.isDirectory(self._path)
+
     def depth(self) -> int:
         """How many names lead here from the root of the file system."""
         return self._files.makeQualified(self._path).depth()
@@ -31,6 +36,14 @@ class Location:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 
+    def matches(self, pattern: str) -> list[str]:
+        """The relative paths of the folders and non-empty files below here that match a glob."""
+        own = self._files.makeQualified(self._path).toUri().getPath()
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", own)
+        found = self._files.globStatus(self._new_path(f"{literal}/{pattern}")) or []
+        filled = (entry for entry in found if entry.isDirectory() or entry.getLen())
+        return [entry.getPath().toUri().getPath()[len(own) + 1 :] for entry in filled]
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         return self.read_bytes().decode()

@@ -18,10 +18,9 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shiftbook-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

@@ -15,7 +15,7 @@ a time.
 
 import json
 from bisect import bisect_left
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
@@ -67,9 +67,9 @@ class Table:
         """Whether any write has finished."""
         return self._version_file(1).exists()
 
-    def has_tag(self, tag: str | None) -> bool:
-        """Whether the latest version was written under this tag."""
-        return tag is not None and self._latest().tag == tag
+    def tag(self) -> str | None:
+        """The tag under which the latest version was written."""
+        return self._latest().tag
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The rows of the latest version, or of some of its partitions."""
@@ -107,12 +107,11 @@ class Table:
         if tag is None or tag != version.tag:
             self._exchange(version, version.folders_of(partitions), rows, tag)
 
-    def compact(self, last_writes: int | None = None) -> None:
+    def compact(self, last_writes: int | None = None, fold: Callable = lambda rows: rows) -> None:
         """Rewrite the small files of the last writes, or of all of them, as few large ones."""
         version = self._latest()
         folders = version.folders_of_last(last_writes or version.number)
-        layout = [version.partition_by] if version.partition_by else []
-        rows = self._scan(version, folders).hint("rebalance", *layout)
+        rows = fold(self._scan(version, folders)).hint("rebalance")
         self._exchange(version, folders, rows, version.tag)
 
     def unused_folders(self) -> list[str]:
@@ -140,6 +139,7 @@ class Table:
         """Follow ``version`` by one in which ``rows`` stand for the ``dropped`` folders."""
         number, partition_by = version.number + 1, self.partition_by
         write = f"write={number}-{uuid4().hex[:8]}"
+        rows = rows.hint("rebalance", partition_by) if partition_by else rows
         rows.write.parquet(f"{self.path}/{write}", partitionBy=partition_by)
         folders = sorted({*version.folders, *self._parts(write)}.difference(dropped))
         self._publish(_Version(number, rows.schema.jsonValue(), partition_by, folders, tag))

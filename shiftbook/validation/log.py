@@ -20,8 +20,9 @@ from shiftbook.validation.rules import (
     is_accepted,
 )
 
+RECORD = ["entity", "record_id"]
+
 _NUMBER = "-?[0-9]+"
-_RECORD = ["entity", "record_id"]
 
 
 def records(employees: DataFrame, worktimes: DataFrame, *columns: str) -> DataFrame:
@@ -35,6 +36,20 @@ def records(employees: DataFrame, worktimes: DataFrame, *columns: str) -> DataFr
     )
 
 
+def named_records(employees: DataFrame, worktimes: DataFrame) -> DataFrame:
+    """:func:`records` with all their columns. A shift has its employee's ``full_name``, if any."""
+    shifts = worktimes.join(employees, "employee_id", "left")
+    people = employees.withColumns({"entity": F.lit(EMPLOYEE), "record_id": F.col("employee_id")})
+    shifts = shifts.withColumns({"entity": F.lit(WORKTIME), "record_id": F.col("id")})
+    return people.unionByName(shifts, allowMissingColumns=True)
+
+
+def logged_rules(log: DataFrame) -> DataFrame:
+    """Each record that a log names, with the ``rules`` that it violated."""
+    codes = (F.when(F.bool_or(F.col("rule_id") == rule.code), rule.code) for rule in RULES)
+    return log.groupBy(*RECORD).agg(F.concat_ws(",", *codes).alias("rules"))
+
+
 def violations(checked: DataFrame) -> DataFrame:
     """One row for each rule that a checked row violates, named in ``rule_id``."""
     rejected = checked.where(~is_accepted())
@@ -51,7 +66,7 @@ def error_log(employees: DataFrame, worktimes: DataFrame, first_id: int = 1) ->
     """The log of checked employees and shifts, numbered without gaps by entity, record and rule."""
     with cached(violations(records(employees, worktimes, "employee_id", "rules"))) as entries:
         # Codes sort in rule order within a record, because R1 never comes with another rule.
-        numbered = number_rows(entries, [*_RECORD, "rule_id"], "id", first_id)
+        numbered = number_rows(entries, [*RECORD, "rule_id"], "id", first_id)
     return with_messages(numbered, "record_id").select(*schemas.ERROR_LOG.names)
 
 
@@ -102,12 +117,12 @@ def triage(log: DataFrame, stored: DataFrame, staged: DataFrame) -> DataFrame:
     parsed = materialize(parse_messages(log))
     whereabouts = (
         labelled("status", {"loaded": stored, "staged": staged})
-        .join(parsed.select(*_RECORD).distinct(), _RECORD, "left_semi")
-        .groupBy(*_RECORD)
+        .join(parsed.select(*RECORD).distinct(), RECORD, "left_semi")
+        .groupBy(*RECORD)
         .agg(F.min("status").alias("status"))
     )
     otherwise = F.when(F.col("rule_id").isNull(), "unrecognised").otherwise("open")
-    return parsed.join(materialize(whereabouts), _RECORD, "left").select(
+    return parsed.join(materialize(whereabouts), RECORD, "left").select(
         "id",
         "rule_id",
         "record_id",

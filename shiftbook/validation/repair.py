@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftbook.functions.clock import DAY, HOUR, day_of, timestamp_of
-from shiftbook.functions.layouts import lenient_date, lenient_second_of_day
+from shiftbook.functions.layouts import lenient_date, lenient_second_of_day, written_date
 from shiftbook.functions.names import letters_only
 from shiftbook.functions.values import or_zero
 from shiftbook.operators.frames import evaluate_once
@@ -57,3 +57,29 @@ def propose_times(staged_worktimes: DataFrame, longest: int = LONGEST_REPAIRED_S
         F.when(repaired, timestamp_of(start)).alias("start_ts"),
         F.when(repaired, timestamp_of(stop)).alias("stop_ts"),
     )
+
+
+def with_repaired_names(staged_employees: DataFrame) -> DataFrame:
+    """The staged employees, under the proposed name where there is one."""
+    letters = F.when(F.col("rules") == "E3", letters_only(F.coalesce("full_name", F.lit(""))))
+    return (
+        check_employees(staged_employees)
+        .withColumn("letters", letters)
+        .withColumn("full_name", F.coalesce(F.nullif("letters", F.lit("")), "full_name"))
+        .select(*staged_employees.columns)
+    )
+
+
+def with_repaired_times(staged_worktimes: DataFrame) -> DataFrame:
+    """The staged shifts, with the proposed start and stop written out where there are any."""
+    proposals = propose_times(staged_worktimes).where("repaired").select("id", "start_ts", "stop_ts")
+    fields = {}
+    for end in ("start", "stop"):
+        moment = F.col(f"{end}_ts")
+        fields[f"{end}_date"] = written_date(moment.cast("date"))
+        fields[f"{end}_time"] = F.right(moment.cast("string"), F.lit(len("HH:mm:ss")))
+    return (
+        staged_worktimes.join(proposals, "id", "left")
+        .withColumns({name: F.coalesce(text, name) for name, text in fields.items()})
+        .select(*staged_worktimes.columns)
+    )

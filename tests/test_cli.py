@@ -23,7 +23,7 @@ def run(spark, capsys):
 def test_a_month_is_closed_from_files(spark, run, inboxes, tmp_path):
     files = ["--employees", inboxes[0], "--worktimes", inboxes[1]]
     run("close-month", tmp_path / "tables", *files, "--month", 1, "--year", 2023, "--to", tmp_path)
-    assert rows_of(Table(spark, str(tmp_path / "absent")).read()) == [(5, " "), (8, "Uma Ryś")]
+    assert rows_of(spark.read.parquet(str(tmp_path / "absent"))) == [(5, " "), (8, "Uma Ryś")]
 
 
 def test_a_report_is_shown_highest_first(run, loaded):
@@ -65,6 +65,12 @@ def test_new_files_are_imported_and_appended_to_empty_tables(spark, run, loaded,
     assert rows_of(Table(spark, f"{tables}/worktimes").read()) == rows_of(loaded.worktimes.read())
 
 
+def test_rejects_are_recovered_and_files_reconciled(run, warehouse, inboxes, tmp_path):
+    files = ["--employees", inboxes[0], "--worktimes", inboxes[1]]
+    assert "rejected" in run("reconcile", warehouse.root, *files, "--to", tmp_path / "fates")
+    assert "true" in run("recover", warehouse.root)
+
+
 def test_one_month_of_attendance_is_published(spark, run, loaded, tmp_path):
     run("publish", loaded.root, "attendance", "--to", tmp_path, "--redo", "2023-03-01")
     published = Table(spark, str(tmp_path)).read()
@@ -95,6 +101,7 @@ def test_a_refused_file_is_named(run, tmp_path):
     shown = run("import", tmp_path / "tables", "employee", faulty)
     assert "staff.csv" in shown
     assert "line 2 is malformed" in shown
+    assert "tables/employee_files" in shown
 
 
 def test_a_refused_file_ends_a_strict_run_with_its_reason(spark, tmp_path, capsys):

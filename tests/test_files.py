@@ -8,12 +8,15 @@ import pytest
 from shiftbook import schemas
 from shiftbook.deliveries.admission import RefusedFilesError
 from shiftbook.deliveries.feeds import EMPLOYEE_FEED, FEEDS, parse_lines
+from shiftbook.deliveries.queries import late_arrival_report
 from shiftbook.plans.export import export_feed
 from shiftbook.plans.load import run_load
+from shiftbook.plans.queries import record_worktime_files
+from shiftbook.plans.reconcile import reconcile_files
 from shiftbook.plans.staging import DeliveryRecord, IncrementalImport, import_files
 from shiftbook.plans.warehouse import Warehouse
 from shiftbook.sources.dataset import read_table
-from shiftbook.sources.delimited import read_lines, restore_files
+from shiftbook.sources.delimited import as_archived, read_lines, restore_files
 from tests import golden
 from tests.support import crash_before_publishing, frame, rows_of, settings, write_delivery
 
@@ -68,6 +71,58 @@ def test_restored_files_read_back_in_order_even_from_parts(spark, tmp_path):
     assert [row[1:] for row in found] == [(number, line) for _, number, _, line in archived]
 
 
+def test_restored_lines_get_their_archived_numbers_back_across_gaps(spark, tmp_path):
+    places = [(-5, 1), (-5, 2), (2**40, -3), (2**40, 1), (2**40, 7), (2**40, 2**35)]
+    lines = frame(spark, [(*at, datetime(2023, 1, 1), str(at)) for at in places], schemas.LINES)
+    restore_files(lines, str(tmp_path))
+    found = as_archived(read_lines(spark, str(tmp_path)).where("line_no > 1"), lines)
+    assert rows_of(found.drop("received_at")) == [(*at, str(at)) for at in places if at[1] != 1]
+
+
+def test_hidden_and_empty_deliveries_get_a_verdict(warehouse, tmp_path):
+    inbox = tmp_path / "the inbox"
+    for number, name in enumerate(["a.csv", "_site7.csv", "c/part-0.csv", "c/.part-1.csv"]):
+        write_delivery(inbox / name, [(number, "Ewa")])
+    for name in ("empty.csv", "_SUCCESS"):
+        (inbox / name).touch()
+    with pytest.raises(RefusedFilesError, match=r"2 file.*employee_files.*_site7\.csv"):
+        import_files(warehouse, EMPLOYEE_FEED, str(inbox), strict=True)
+    assert rows_of(import_files(warehouse, EMPLOYEE_FEED, str(inbox))) == [(0, "Ewa")]
+    assert rows_of(warehouse.table("employee_files").read()) == [
+        ("_site7.csv", "hidden", 0, "Spark skips the name _site7.csv"),
+        ("a.csv", "loaded", 1, None),
+        ("c", "hidden", 1, "Spark skips the name c/.part-1.csv"),
+        ("empty.csv", "loaded", 0, None),
+    ]
+
+
+def test_after_a_reset_an_incremental_import_reads_the_files_again(spark, warehouse, tmp_path):
+    write_delivery(tmp_path / "in" / "a.csv", [(1, "Ewa")])
+    for _ in range(2):
+        warehouse.reset()
+        job = IncrementalImport(spark, warehouse.root, EMPLOYEE_FEED, str(tmp_path / "in"))
+        assert rows_of(job.run()) == [(1, 1, 1, 1)]
+
+
+def test_every_line_meets_its_fate(spark, inboxes, tmp_path):
+    write_delivery(tmp_path / "staff" / "a.csv", [(1, "Ewa"), (2, "Jan 2")])
+    write_delivery(tmp_path / "staff" / "b.csv", [("01", "Ewa"), (2, "Jan"), (3, "Ola"), ("x", "")])
+    warehouse, files = Warehouse(spark, str(tmp_path / "tables")), (str(tmp_path / "staff"), inboxes[1])
+    with pytest.raises(FileNotFoundError, match="No load"):
+        reconcile_files(warehouse, *files, str(tmp_path / "fates"))
+    run_load(warehouse, *files)
+    fates = reconcile_files(warehouse, *files, str(tmp_path / "fates"))
+    assert rows_of(fates.where("feed = 'employee'").drop("feed")) == [
+        ("a.csv", 2, 1, "clean", ""),
+        ("a.csv", 3, 2, "rejected", "E3"),
+        ("b.csv", 2, 1, "duplicate", ""),
+        ("b.csv", 3, 2, "conflict", "E3"),
+        ("b.csv", 4, 3, "lost", None),
+        ("b.csv", 5, None, "malformed", None),
+    ]
+    assert spark.read.parquet(str(tmp_path / "fates/feed=employee/file_id=b.csv")).count() == 4
+
+
 def test_a_faulty_file_is_refused_whole_and_named(warehouse, tmp_path):
     inbox = tmp_path / "inbox"
     write_delivery(inbox / "a.csv", [(1, "Ewa"), (2, "Jan")])
@@ -122,6 +177,14 @@ def test_recorded_files_are_numbered_on_in_the_order_of_arrival(spark, tmp_path)
     ]
 
 
+@pytest.mark.parametrize("kind", ["generated", "awkward"])
+def test_recorded_lines_tell_the_same_history_as_the_archive(spark, folders, tmp_path, kind):
+    recorded = record_worktime_files(spark, folders[kind])
+    recorded.write.parquet(str(tmp_path / "worktime_lines.parquet"))
+    expected = rows_of(late_arrival_report(spark, folders[kind]))
+    assert rows_of(late_arrival_report(spark, str(tmp_path))) == expected
+
+
 def test_every_exported_file_has_a_header_and_crlf_and_no_quoting(spark, tmp_path):
     employees = frame(spark, [(1, ' "Ż"; \\ '), (2, None), (3, "a\r\nb")], schemas.EMPLOYEES)
     export_feed(employees.repartitionByRange(3, "employee_id"), EMPLOYEE_FEED, str(tmp_path))

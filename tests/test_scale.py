@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shiftbook import schemas
 from shiftbook.analytics.hours import top_overtime
 from shiftbook.audits.entries import double_entries, stratified_sample
+from shiftbook.operators.merge import compare
 from shiftbook.shifts import worked_shifts
 from shiftbook.sources.scratch import materialize, scratch_scope, shared_folder
 from shiftbook.steps import side_by_side
@@ -96,14 +97,26 @@ def session_without_a_shared_folder(master):
     return session
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session_without_a_shared_folder("yarn"))
+        shared_folder(session_without_a_shared_folder(master))
 
 
-def test_a_local_session_without_a_shared_folder_gets_a_temporary_one(tmp_path, monkeypatch):
+def test_a_local_session_without_a_shared_folder_is_left_as_it_is(tmp_path, monkeypatch):
     monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
     session = session_without_a_shared_folder("local[2]")
-    shared_folder(session)
-    (folder,) = tmp_path.iterdir()
-    session.sparkContext.setCheckpointDir.assert_called_once_with(str(folder))
+    assert shared_folder(session) == str(tmp_path)
+    session.sparkContext.setCheckpointDir.assert_not_called()
+
+
+def test_a_small_delivery_is_compared_without_shuffling_the_history(spark):
+    history = materialize(shifts_on(spark, F.lit("2023-01-02").cast("date")))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        changes = compare(history, history.where("id < 8"), "id")
+        plan = plan_of(changes).splitlines()
+        assert changes.count() == 8
+    narrowing = next(n for n, step in enumerate(plan) if "LeftSemi" in step)
+    scan = next(n for n, step in enumerate(plan) if n > narrowing and "FileScan" in step)
+    assert "BroadcastHashJoin" in plan[narrowing]
+    assert not any("Exchange" in step for step in plan[narrowing:scan])

@@ -66,7 +66,7 @@ def test_a_table_remembers_its_layout_and_finds_its_latest_version(spark, table)
     reopened, schema = Table(spark, table.path), table.read().schema
     for number in range(20):
         reopened.clear(schema, tag=str(number))
-        assert table.has_tag(str(number))
+        assert table.tag() == str(number)
     reopened.append(frame(spark, ROWS, SCHEMA))
     assert rows_of(table.read([FEBRUARY])) == [ROWS[1]]
 
@@ -79,6 +79,10 @@ def test_unused_folders_are_named_and_left_alone(spark, table):
     assert unused.exists()
 
 
+def test_a_write_by_many_tasks_leaves_one_file_for_each_small_partition(spark, table):
+    assert len(table.replace(frame(spark, ROWS * 50, SCHEMA).repartition(8)).inputFiles()) == 3
+
+
 def test_a_second_writer_is_noticed(spark, table, monkeypatch):
     publish = table._publish
 

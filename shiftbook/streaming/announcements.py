@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from shiftbook import schemas
 from shiftbook.deliveries.feeds import EMPLOYEE_FEED, WORKTIME_FEED, well_formed_lines
-from shiftbook.functions.clock import month_of
-from shiftbook.operators.merge import fold_into
-from shiftbook.sources.scratch import cached
-from shiftbook.streaming.job import StreamJob, id_bucket
+from shiftbook.operators.frames import union_all
+from shiftbook.sources.scratch import materialize
+from shiftbook.streaming.job import EMPLOYEE_BUCKETS, StreamJob, employee_bucket
 from shiftbook.validation.rules import valid_employees
 
 PATIENCE = timedelta(days=14)
@@ -18,7 +17,7 @@ PATIENCE = timedelta(days=14)
 _LINE = ["file_id", "line_no", "id", "employee_id"]
 _OUTCOME = (
     "file_id bigint, line_no bigint, id bigint, employee_id bigint, status string, "
-    "released_at timestamp_ntz, received_at timestamp_ntz, arrival_month date"
+    "released_at timestamp_ntz, received_at timestamp_ntz, bucket int"
 )
 
 
@@ -27,69 +26,75 @@ class EmployeeWait(StreamJob):
 
     Start it on a stream of employee lines and one of shift lines. A line whose employee was
     ``known`` on arrival is final. All others, ``waited`` or still ``unmatched``, are kept apart,
-    because an announcement that is read later may yet release them, or release them sooner.
+    because an announcement that is read later may yet release them, or release them sooner. They
+    are revisited only for the employees whose earliest announcement a batch changes.
     """
 
     inputs = (schemas.LINES, schemas.LINES)
 
-    def __init__(self, spark: SparkSession, target: str, patience: timedelta = PATIENCE):
+    def __init__(
+        self,
+        spark: SparkSession,
+        target: str,
+        patience: timedelta = PATIENCE,
+        buckets: int = EMPLOYEE_BUCKETS,
+    ):
         super().__init__(spark, target)
-        self.patience = patience
-        self.announced = self.table(
-            "announced", "employee_id bigint, bucket int, announced_at timestamp_ntz", "bucket"
-        )
+        self.patience, self.buckets = patience, buckets
+        announcement = "employee_id bigint, bucket int, announced_at timestamp_ntz"
+        self.announced = self.table("announced", announcement, "bucket", _earliest)
         self.final = self.table("final", _OUTCOME)
-        self.held = self.table("held", _OUTCOME, partition_by="arrival_month")
+        self.held = self.table("held", _OUTCOME, partition_by="bucket")
 
     def prepare(self, employee_lines: DataFrame, worktime_lines: DataFrame) -> DataFrame:
         roster = valid_employees(well_formed_lines(employee_lines, EMPLOYEE_FEED))
         shifts = well_formed_lines(worktime_lines, WORKTIME_FEED).select(*_LINE, "received_at")
         announcements = roster.select("employee_id", F.col("received_at").alias("announced_at"))
-        return shifts.unionByName(announcements, allowMissingColumns=True)
+        both = shifts.unionByName(announcements, allowMissingColumns=True)
+        return both.withColumn("bucket", employee_bucket(self.buckets))
 
     def process(self, batch: DataFrame, tag: str) -> None:
         is_shift, is_known = F.col("announced_at").isNull(), F.col("status") == "known"
-        with cached(batch):
-            news = batch.where(~is_shift).select(
-                "employee_id", id_bucket("employee_id").alias("bucket"), "announced_at"
-            )
-            fold_into(self.announced, news, _earliest)
-
-            arrived = self._decide(batch.where(is_shift))
-            self.final.append(arrived.where(is_known), tag)
-
-            earlier = self.held.read().withColumnRenamed("released_at", "before")
-            revised = self._decide(earlier, "before").where(~F.equal_null("released_at", "before"))
-            months = self.held.partitions_of(revised)
-            held = self._decide(self.held.read(months)).unionByName(arrived.where(~is_known))
-            self.held.replace_partitions(months, held, tag)
+        batch = materialize(batch)
+        stored = self.announced.read(self.announced.partitions_of(batch))
+        stored = stored.join(batch.select("employee_id").distinct(), "employee_id", "left_semi")
+        news = batch.where(~is_shift).select(*stored.columns)
+        announced = materialize(_earliest(stored.union(news)))
+        # News that set the earliest time, which a repeated batch finds again.
+        changed = materialize(announced.join(news, stored.columns, "left_semi"))
+        self.announced.append(changed, tag)
+
+        arrived = self._decide(batch.where(is_shift), announced)
+        self.final.append(arrived.where(is_known), tag)
+
+        earlier = self.held.read(self.held.partitions_of(changed))
+        revised = materialize(self._decide(earlier.join(changed, "employee_id", "left_semi"), changed))
+        buckets = self.held.partitions_of(revised)
+        others = self.held.read(buckets).join(changed, "employee_id", "left_anti")
+        self.held.replace_partitions(buckets, union_all([revised, others, arrived.where(~is_known)]), tag)
 
     def result(self) -> DataFrame:
         lines = self.final.read().unionByName(self.held.read())
         return lines.select(*_LINE, "status", "released_at")
 
-    def _decide(self, lines: DataFrame, *also_kept: str) -> DataFrame:
-        """The outcome of shift lines by all the announcements read so far."""
+    def _decide(self, lines: DataFrame, announced: DataFrame) -> DataFrame:
+        """The outcome of shift lines, given the earliest announcement of their employees."""
         announced_at, received_at = F.col("announced_at"), F.col("received_at")
         in_time = announced_at <= received_at + self.patience
         status = F.when(announced_at <= received_at, "known").when(in_time, "waited")
         return (
             lines.drop("announced_at")
-            .join(self.announced.read(), "employee_id", "left")
+            .join(announced, ["employee_id", "bucket"], "left")
             .select(
                 *_LINE,
                 status.otherwise("unmatched").alias("status"),
                 F.when(in_time, F.greatest(announced_at, received_at)).alias("released_at"),
                 received_at,
-                month_of(received_at).alias("arrival_month"),
-                *also_kept,
+                "bucket",
             )
         )
 
 
-def _earliest(stored: DataFrame, news: DataFrame) -> DataFrame:
-    return (
-        stored.unionByName(news)
-        .groupBy("employee_id", "bucket")
-        .agg(F.min("announced_at").alias("announced_at"))
-    )
+def _earliest(announcements: DataFrame) -> DataFrame:
+    earliest = F.min("announced_at").alias("announced_at")
+    return announcements.groupBy("employee_id", "bucket").agg(earliest)

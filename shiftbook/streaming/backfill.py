@@ -1,5 +1,6 @@
 """Feeding stored history to a streaming job, to give it a past or to try it out."""
 
+from collections.abc import Callable
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -12,8 +13,16 @@ from shiftbook.streaming.job import StreamJob
 INSTALMENTS = 3
 
 
+def _append_parquet(rows: DataFrame, folder: str) -> None:
+    rows.write.mode("append").parquet(folder)
+
+
 def backfill(
-    job: StreamJob, *tables: DataFrame, arrival: str, instalments: int = INSTALMENTS
+    job: StreamJob,
+    *tables: DataFrame,
+    arrival: str,
+    instalments: int = INSTALMENTS,
+    deliver: Callable[[DataFrame, str], None] = _append_parquet,
 ) -> DataFrame:
     """Stream whole tables through a job in instalments of about equal size, and return its result.
 
@@ -31,6 +40,6 @@ def backfill(
         from_low = F.lit(True) if low is None else position >= low
         below_high = F.lit(True) if high is None else position < high
         for table, folder in zip(tables, folders, strict=True):
-            table.where(from_low & below_high).write.mode("append").parquet(folder)
+            deliver(table.where(from_low & below_high), folder)
         job.drain(*job.watch(*folders))
     return job.result()

@@ -4,22 +4,29 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiftbook import schemas
-from shiftbook.functions.clock import HOUR, month_of, timestamp_of
+from shiftbook.functions.clock import HOUR, WEEK, period_of, timestamp_of
 from shiftbook.functions.hours import REGULAR_SHIFT, excess
+from shiftbook.functions.values import or_zero, sums
 from shiftbook.operators.intervals import fuse
 from shiftbook.shifts import worked_shifts
-from shiftbook.sources.scratch import cached, materialize
-from shiftbook.streaming.job import StreamJob
+from shiftbook.sources.scratch import materialize
+from shiftbook.streaming.job import EMPLOYEE_BUCKETS, StreamJob, employee_bucket
 
 LONGEST_BREAK = 2 * HOUR
 YEARLY_OVERTIME_LIMIT = 150 * HOUR
 
+_SESSION = ["employee_id", "start", "stop"]
+_MEASURES = ["shift_count", "seconds"]
+_LONG_SESSIONS = -1
+_EMPLOYEE_YEAR = ["part", "employee_id", "work_year"]
+
 
 class DutySessions(StreamJob):
     """Join an employee's shifts that lie at most ``gap`` seconds apart into sessions.
 
     A late shift may fuse sessions of any age. Spark's ``session_window`` would either drop it or
-    rewrite every session in every batch, and would hold a shared badge in one task.
+    rewrite every session in every batch, and would hold a shared badge in one task. Here a batch
+    reads only the weeks around its shifts, and cancels each fused session by a negative row.
     """
 
     inputs = (schemas.WORKTIMES,)
@@ -27,118 +34,130 @@ class DutySessions(StreamJob):
     def __init__(self, spark: SparkSession, target: str, gap: int = LONGEST_BREAK):
         super().__init__(spark, target)
         self.gap = gap
-        self.sessions = self.table(
-            "sessions",
-            "employee_id bigint, start bigint, stop bigint, shift_count bigint, seconds bigint, "
-            "end_month date",
-            partition_by="end_month",
-        )
+        columns = ", ".join(f"{name} bigint" for name in (*_SESSION, "week", *_MEASURES))
+        self.sessions = self.table("sessions", columns, "week", _net_sessions)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return worked_shifts(stream).select(
-            "employee_id", "start", "stop", F.lit(1).alias("shift_count"), "seconds"
-        )
+        return worked_shifts(stream).select(*_SESSION, F.lit(1).alias("shift_count"), "seconds")
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        is_within_reach = [
-            F.col("employee_id") == F.col("arriving"),
-            F.col("stop") >= F.col("since"),
-            F.col("start") <= F.col("until"),
-        ]
-        with cached(batch):
-            reach = materialize(
-                batch.groupBy(F.col("employee_id").alias("arriving")).agg(
-                    (F.min("start") - self.gap).alias("since"),
-                    (F.max("stop") + self.gap).alias("until"),
-                )
-            )
-            oldest_month = reach.agg(_month(F.min("since"))).scalar()
-            recent = self.sessions.read().where(F.col("end_month") >= oldest_month)
-            months = self.sessions.partitions_of(recent.join(reach, is_within_reach, "left_semi"))
-
-            stored = self.sessions.read(months).drop("end_month")
-            touched = stored.join(reach, is_within_reach, "left_semi").unionByName(batch)
-            sessions = (
-                fuse(touched, ["employee_id"], self.gap, ["shift_count", "seconds"])
-                .unionByName(stored.join(reach, is_within_reach, "left_anti"))
-                .withColumn("end_month", _month(F.col("stop")))
-            )
-            self.sessions.replace_partitions(months, sessions, tag)
+        batch = materialize(batch)
+        since, until = F.col("start") - self.gap, F.col("stop") + self.gap
+        weeks = F.sequence(period_of(since, WEEK), period_of(until, WEEK) + 1)
+        reach = materialize(
+            batch.withColumn("week", F.explode(F.array_append(weeks, _LONG_SESSIONS)))
+            .groupBy("employee_id", "week")
+            .agg(F.min(since).alias("since"), F.max(until).alias("until"))
+        )
+        nearby = self.sessions.read(self.sessions.partitions_of(reach))
+        is_reached = (F.col("stop") >= F.col("since")) & (F.col("start") <= F.col("until"))
+        touched = _net_sessions(nearby.join(reach, ["employee_id", "week"]).where(is_reached))
+        touched = materialize(touched.drop("week"))
+
+        fused = fuse(touched.unionByName(batch), ["employee_id"], self.gap, _MEASURES)
+        cancelled = touched.withColumns({name: -F.col(name) for name in _MEASURES})
+        changes = fused.unionByName(cancelled).withColumn("week", _filing_week())
+        self.sessions.append(_net_sessions(changes), tag)
 
     def result(self) -> DataFrame:
-        return self.sessions.read().select(
+        return _net_sessions(self.sessions.read()).select(
             "employee_id",
             timestamp_of(F.col("start")).alias("session_start"),
             timestamp_of(F.col("stop")).alias("session_end"),
-            "shift_count",
-            "seconds",
+            *_MEASURES,
         )
 
 
 class OvertimeAlerts(StreamJob):
     """Raise an alert in the batch that takes an employee's overtime for a year past ``limit``.
 
-    Overtime is remembered by date, so a late shift can move the date of the crossing earlier.
+    A batch adds to the standing of its employees' years. Overtime is also remembered by date, which
+    is read only where a crossing appears or a late shift can move it earlier.
     """
 
     inputs = (schemas.WORKTIMES,)
 
-    def __init__(self, spark: SparkSession, target: str, limit: int = YEARLY_OVERTIME_LIMIT):
+    def __init__(
+        self,
+        spark: SparkSession,
+        target: str,
+        limit: int = YEARLY_OVERTIME_LIMIT,
+        buckets: int = EMPLOYEE_BUCKETS,
+    ):
         super().__init__(spark, target)
-        self.limit = limit
+        self.limit, self.buckets = limit, buckets
+        keys = "part int, employee_id bigint, work_year int"
         self.days = self.table(
-            "overtime_days",
-            "employee_id bigint, work_year int, start_date date, overtime bigint",
-            partition_by="work_year",
+            "overtime_days", f"{keys}, start_date date, overtime bigint", "part", _by_date
         )
-        self.alerts = self.table(
-            "alerts",
-            "employee_id bigint, work_year int, crossed_on date, seconds_at_crossing bigint, "
-            "year_seconds bigint",
-            partition_by="work_year",
+        self.standings = self.table(
+            "standings",
+            f"{keys}, year_seconds bigint, crossed_on date, seconds_at_crossing bigint",
+            "part",
+            _latest_standings,
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        year = F.year("start_date")
         return (
             worked_shifts(stream)
             .where(F.col("seconds") > REGULAR_SHIFT)
-            .select(
-                "employee_id",
-                F.year("start_date").alias("work_year"),
-                "start_date",
-                excess(F.col("seconds")).alias("overtime"),
-            )
+            .withColumns({"part": year * self.buckets + employee_bucket(self.buckets)})
+            .withColumns({"work_year": year, "overtime": excess(F.col("seconds"))})
         )
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        employee_year = ["employee_id", "work_year"]
-        so_far = F.sum("overtime").over(Window.partitionBy(*employee_year).orderBy("start_date"))
-
-        def by_date(rows: DataFrame) -> DataFrame:
-            dates = rows.groupBy(*employee_year, "start_date")
-            return dates.agg(F.sum("overtime").alias("overtime"))
-
-        with cached(batch):
-            self.days.append(by_date(batch), tag)
-            years = self.days.partitions_of(batch)
-            changed = batch.select(*employee_year).distinct()
-            alerts = (
-                by_date(self.days.read(years).join(changed, employee_year, "left_semi"))
-                .withColumn("so_far", so_far)
-                .where(F.col("so_far") > self.limit)
-                .groupBy(*employee_year)
-                .agg(
-                    F.min("start_date").alias("crossed_on"),
-                    F.min("so_far").alias("seconds_at_crossing"),
-                    F.max("so_far").alias("year_seconds"),
-                )
-            )
-            unchanged = self.alerts.read(years).join(changed, employee_year, "left_anti")
-            self.alerts.replace_partitions(years, unchanged.unionByName(alerts), tag)
+        days = materialize(_by_date(batch))
+        self.days.append(days, tag)
+        stored = self.standings.read(self.standings.partitions_of(days))
+        before = _latest_standings(stored.join(days, _EMPLOYEE_YEAR, "left_semi"))
+        total = or_zero("year_seconds") + F.col("overtime")
+        is_early = F.coalesce(F.col("earliest") <= F.col("crossed_on"), F.lit(True))
+        standings = materialize(
+            days.groupBy(*_EMPLOYEE_YEAR)
+            .agg(*sums("overtime"), F.min("start_date").alias("earliest"))
+            .join(before, _EMPLOYEE_YEAR, "left")
+            .withColumns({"year_seconds": total, "may_move": (total > self.limit) & is_early})
+        )
+        settled = standings.where(~F.col("may_move")).select(*stored.columns)
+        self.standings.append(settled.unionByName(self._crossings(standings.where("may_move"))), tag)
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        alerts = _latest_standings(self.standings.read().where(F.col("crossed_on").isNotNull()))
+        return alerts.select(*_EMPLOYEE_YEAR[1:], "crossed_on", "seconds_at_crossing", "year_seconds")
+
+    def _crossings(self, years: DataFrame) -> DataFrame:
+        days = self.days.read(self.days.partitions_of(years))
+        so_far = F.sum("overtime").over(Window.partitionBy(*_EMPLOYEE_YEAR).orderBy("start_date"))
+        return (
+            _by_date(days.join(years, _EMPLOYEE_YEAR, "left_semi"))
+            .withColumn("so_far", so_far)
+            .where(F.col("so_far") > self.limit)
+            .groupBy(*_EMPLOYEE_YEAR)
+            .agg(
+                F.min("start_date").alias("crossed_on"),
+                F.min("so_far").alias("seconds_at_crossing"),
+                F.max("so_far").alias("year_seconds"),
+            )
+        )
+
+
+def _filing_week() -> Column:
+    """The week in which a session ends. The few that outlast a week are kept apart, always read."""
+    is_long = F.col("stop") - F.col("start") > WEEK
+    return F.when(is_long, _LONG_SESSIONS).otherwise(period_of(F.col("stop"), WEEK))
+
+
+def _net_sessions(rows: DataFrame) -> DataFrame:
+    net = rows.groupBy(*_SESSION, "week").agg(*sums(*_MEASURES))
+    return net.where(F.col("shift_count") != 0)
+
+
+def _by_date(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_EMPLOYEE_YEAR, "start_date").agg(*sums("overtime"))
 
 
-def _month(moment: Column) -> Column:
-    return month_of(timestamp_of(moment))
+def _latest_standings(rows: DataFrame) -> DataFrame:
+    """A year's total only grows, so the largest is the latest."""
+    standing = F.max(F.struct("year_seconds", "crossed_on", "seconds_at_crossing")).alias("standing")
+    return rows.groupBy(*_EMPLOYEE_YEAR).agg(standing).select(*_EMPLOYEE_YEAR, "standing.*")

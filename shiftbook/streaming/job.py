@@ -1,12 +1,15 @@
 """What all streaming jobs have in common.
 
 Shifts arrive months late and must still count, so no job sets a watermark or drops a row. What a
-job has to remember lives in its own partitioned tables. A batch rewrites only the partitions it
-changes, and tags each write with its number, so a batch that Spark repeats after a failure has
-its effect once. Batch boundaries, arrival order and restarts therefore never change a result.
+job has to remember lives in its own partitioned tables. A batch should cost what it brings, so it
+reads only the partitions that it touches, and as a rule appends its changes. Those are folded into
+the older rows when they are read, and for good when the table is compacted. Each write is tagged with
+the batch's number, so a batch that Spark repeats after a failure has its effect once. Batch
+boundaries, arrival order and restarts therefore never change a result.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +19,18 @@ from pyspark.sql.types import StructType
 from shiftbook.sources.scratch import scratch_scope
 from shiftbook.sources.tables import Table
 
-_IDS_PER_RANGE = 2**20
-_ID_BUCKETS = 1024
+# Raise it for a large workforce, but never for a job that has already run.
+EMPLOYEE_BUCKETS = 16
+
+_IDS_PER_RANGE = 2**14
+_ID_BUCKETS = 4096
+
+Fold = Callable[[DataFrame], DataFrame]
+
+
+def employee_bucket(buckets: int) -> Column:
+    """A partition for ``employee_id``."""
+    return F.pmod(F.xxhash64("employee_id"), buckets).cast("int")
 
 
 def id_bucket(key: str) -> Column:
@@ -33,14 +46,15 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
-    # Each batch leaves small files, which are merged after this many batches.
+    # Each batch leaves small files, which are merged after this many batches. Every second merge
+    # reaches twice as far back, every fourth four times, so a row is rewritten only log(n) times.
     batches_per_compaction = 200
 
     def __init__(self, spark: SparkSession, target: str):
         self.spark = spark
         self.target = target
         self.checkpoint = f"{target}/_checkpoint"
-        self._tables: list[Table] = []
+        self._folds: dict[Table, Fold] = {}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that is declared on the stream itself."""
@@ -75,17 +89,26 @@ class StreamJob(ABC):
         """Process whatever is waiting, then stop."""
         self.start(*streams, every=None).awaitTermination()
 
-    def table(self, name: str, schema: StructType | str, partition_by: str | None = None) -> Table:
-        """One of the job's tables, created empty if it is new."""
+    def table(
+        self,
+        name: str,
+        schema: StructType | str,
+        partition_by: str | None = None,
+        fold: Fold = lambda rows: rows,
+    ) -> Table:
+        """One of the job's tables, created empty if it is new. ``fold`` merges rows of one key."""
         table = Table(self.spark, f"{self.target}/{name}", partition_by)
         if not table.exists():
             table.clear(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
-        self._tables.append(table)
+        self._folds[table] = fold
         return table
 
     def _run_batch(self, batch: DataFrame, number: int) -> None:
         with scratch_scope():
             self.process(batch, f"batch {number}")
-        if (number + 1) % self.batches_per_compaction == 0:
-            for table in self._tables:
-                table.compact(last_writes=self.batches_per_compaction)
+        merges, since_last = divmod(number + 1, self.batches_per_compaction)
+        if not since_last:
+            # The largest power of two that divides the count. Each earlier merge was a write too.
+            reach = merges & -merges
+            for table, fold in self._folds.items():
+                table.compact(reach * (self.batches_per_compaction + 1) - 1, fold)

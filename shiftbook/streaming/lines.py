@@ -13,7 +13,8 @@ from shiftbook.deliveries.feeds import (
     parse_lines,
     well_formed_lines,
 )
-from shiftbook.operators.merge import fold_into, upsert
+from shiftbook.operators.merge import upsert
+from shiftbook.sources.delimited import number_lines, watch_inbox
 from shiftbook.sources.scratch import cached
 from shiftbook.steps import side_by_side
 from shiftbook.streaming.job import StreamJob, id_bucket
@@ -30,12 +31,13 @@ class LineLanding(StreamJob):
     """Land each well-formed shift line and quarantine each malformed one, whatever its file."""
 
     inputs = (schemas.LINES,)
+    position = _POSITION
 
     def __init__(self, spark: SparkSession, target: str):
         super().__init__(spark, target)
-        self.landed = self.table("landed", f"{_POSITION}, {_FIELDS}")
+        self.landed = self.table("landed", f"{self.position}, {_FIELDS}")
         self.quarantine = self.table(
-            "quarantine", f"{_POSITION}, column_name string, reason string, raw_line string"
+            "quarantine", f"{self.position}, column_name string, reason string, raw_line string"
         )
 
     def process(self, batch: DataFrame, tag: str) -> None:
@@ -50,36 +52,41 @@ class LineLanding(StreamJob):
         return self.landed.read()
 
 
+class FileLanding(LineLanding):
+    """The same for files as senders deliver them to an inbox. ``file_id`` is a delivery's name."""
+
+    position = "file_id string, line_no bigint"
+
+    def watch(self, *folders: str) -> list[DataFrame]:
+        """The text of the deliveries that arrive in one inbox."""
+        (self._inbox,) = folders
+        return [watch_inbox(self.spark, self._inbox)]
+
+    def process(self, batch: DataFrame, tag: str) -> None:
+        super().process(number_lines(batch, self._inbox), tag)
+
+
 class LatestShifts(StreamJob):
-    """Keep the last delivered version of every shift, even if an older one is read later."""
+    """Keep the last delivered version of every shift, even if an older one is read later.
+
+    An upsert appends the batch's last version of each id, and reads and rewrites nothing.
+    """
 
     inputs = (schemas.LINES,)
 
     def __init__(self, spark: SparkSession, target: str):
         super().__init__(spark, target)
-        schema = f"{_FIELDS}, {_POSITION}, line_count bigint, bucket int"
-        self.current = self.table("current", schema, partition_by="bucket")
+        schema = f"{_FIELDS}, {_POSITION}, line_count bigint"
+        self.current = self.table("current", schema, fold=_last_versions)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        lines = well_formed_lines(stream, WORKTIME_FEED).drop("received_at")
-        return lines.withColumns({"line_count": F.lit(1), "bucket": id_bucket("id")})
+        return well_formed_lines(stream, WORKTIME_FEED).withColumn("line_count", F.lit(1))
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        def latest(stored: DataFrame, new: DataFrame) -> DataFrame:
-            version = F.struct("file_id", "line_no", *WORKTIME_FEED.fields[1:])
-            return (
-                stored.unionByName(new)
-                .groupBy("bucket", "id")
-                .agg(F.max(version).alias("version"), F.sum("line_count").alias("line_count"))
-                .select("*", "version.*")
-                .select(*stored.columns)
-            )
-
-        with cached(batch):
-            fold_into(self.current, batch, latest, tag)
+        self.current.append(_last_versions(batch), tag)
 
     def result(self) -> DataFrame:
-        return self.current.read().drop("bucket")
+        return _last_versions(self.current.read())
 
 
 class FirstSightings(StreamJob):
@@ -150,3 +157,13 @@ class RejectionRate(StreamJob):
 
     def result(self) -> DataFrame:
         return self.windows.read().drop("year")
+
+
+def _last_versions(rows: DataFrame) -> DataFrame:
+    version = F.struct("file_id", "line_no", *WORKTIME_FEED.fields[1:])
+    return (
+        rows.groupBy("id")
+        .agg(F.max(version).alias("version"), F.sum("line_count").alias("line_count"))
+        .select("*", "version.*")
+        .select(*WORKTIME_FEED.fields, "file_id", "line_no", "line_count")
+    )

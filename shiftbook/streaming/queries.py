@@ -3,18 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftbook.sources.dataset import read_archive, read_staging, read_table
+from shiftbook.sources.delimited import as_archived, restore_files
 from shiftbook.sources.scratch import scratch_folder
 from shiftbook.streaming.announcements import EmployeeWait
 from shiftbook.streaming.backfill import backfill
 from shiftbook.streaming.duty import DutySessions, OvertimeAlerts
-from shiftbook.streaming.lines import FirstSightings, LatestShifts, LineLanding, RejectionRate
+from shiftbook.streaming.lines import FileLanding, FirstSightings, LatestShifts, RejectionRate
 from shiftbook.streaming.staged import RunningTotals, ShiftValidation
 
 
 def stream_import_worktime_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land shift lines as they arrive, passing on good ones and quarantining malformed ones."""
-    job = LineLanding(spark, scratch_folder(spark, "landing"))
-    return backfill(job, read_table(spark, data_dir, "worktime_lines"), arrival="file_id")
+    """Land shift files as they arrive, passing on good lines and quarantining malformed ones."""
+    job = FileLanding(spark, scratch_folder(spark, "landing"))
+    lines = read_table(spark, data_dir, "worktime_lines")
+    return as_archived(backfill(job, lines, arrival="file_id", deliver=restore_files), lines)
 
 
 def stream_upsert_latest_shift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import random
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,10 +14,23 @@ from shiftbook.sources.dataset import TABLES, read_table
 from shiftbook.statements import statement
 from shiftbook.streaming.announcements import EmployeeWait
 from shiftbook.streaming.duty import DutySessions, OvertimeAlerts
-from shiftbook.streaming.lines import FirstSightings, LatestShifts, LineLanding, RejectionRate
+from shiftbook.streaming.lines import (
+    FileLanding,
+    FirstSightings,
+    LatestShifts,
+    LineLanding,
+    RejectionRate,
+)
 from shiftbook.streaming.staged import RunningTotals, ShiftValidation
 from tests import awkward
-from tests.support import arrow_table, assert_matches_sql, rows_of, stored_shift
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    rows_moved,
+    rows_of,
+    stored_shift,
+    write_delivery,
+)
 
 # Each job by the definition of its result, with the tables that it streams and those it looks up.
 JOBS = {
@@ -75,7 +88,9 @@ def run_in_disorder(spark, data_dir, folder, name):
 
     def job():
         lookups = [read_table(spark, data_dir, table) for table in looked_up]
-        return kind(spark, str(folder / "target"), *lookups)
+        started = kind(spark, str(folder / "target"), *lookups)
+        started.batches_per_compaction = 1
+        return started
 
     def instalment(number):
         return [arrivals.add(rows[number::3]) for arrivals, rows in feeds]
@@ -117,7 +132,67 @@ def test_the_small_files_of_batches_are_merged_now_and_then(spark, tmp_path):
     for file_id in range(5):
         job.drain(lines.add([(file_id, 2, datetime(2023, 1, 10), "5;7")]))
     assert [row[0] for row in rows_of(job.result())] == list(range(5))
-    assert len(job.result().inputFiles()) == 3
+    assert len(job.result().inputFiles()) == 2
+
+
+def test_delivered_files_are_landed_as_they_arrive(spark, tmp_path):
+    def land(job):
+        job.drain(*job.watch(str(tmp_path / "in")))
+        return job
+
+    # The file contents are made up for the test.
+    write_delivery(tmp_path / "in" / "a.csv", [(5, 7, "2.01.2023"), ("x", 7)])
+    with pytest.raises(StreamingQueryException, match="simulated crash"):
+        land(crash_after_its_batch(FileLanding(spark, str(tmp_path / "target"))))
+    write_delivery(tmp_path / "in" / "b.csv", [(), (5, 8)])
+    job = land(FileLanding(spark, str(tmp_path / "target")))
+    landed = [row[:5] for row in rows_of(job.result())]
+    assert landed == [("a.csv", 2, 5, 7, "2.01.2023"), ("b.csv", 3, 5, 8, "")]
+    assert rows_of(job.quarantine.read()) == [("a.csv", 3, "id", "conversion", "x;7")]
+
+
+def cost_of_one_more(spark, folder, kind, history, latest):
+    """The rows of its own tables that a job reads and writes for a tiny batch after a large one."""
+    job = kind(spark, str(folder / "target"))
+    inputs = [Arrivals(spark, folder / str(n), schema) for n, schema in enumerate(kind.inputs)]
+    job.drain(*map(Arrivals.add, inputs, history))
+    with rows_moved(spark, folder / "target") as moved:
+        job.drain(*map(Arrivals.add, inputs, latest))
+    return moved["read"], moved["wrote"]
+
+
+def many_lines():
+    return [(1, n + 2, datetime(2023, 1, 10), f"{n};{n % 800}") for n in range(40_000)]
+
+
+def a_year_of_shifts():
+    days = [datetime(2022, 1, 1, 8) + timedelta(day) for day in range(250)]
+    return [stored_shift(0, employee, day, 9) for employee in range(160) for day in days]
+
+
+def test_a_correction_of_one_shift_reads_and_rewrites_no_other(spark, tmp_path):
+    correction = [(2, 2, datetime(2023, 2, 1), "5;8")]
+    assert cost_of_one_more(spark, tmp_path, LatestShifts, [many_lines()], [correction]) == (0, 1)
+
+
+@pytest.mark.parametrize("is_announcement, most", [(False, (0, 1)), (True, (8000, 4000))])
+def test_held_lines_are_revisited_only_for_an_announcement(spark, tmp_path, is_announcement, most):
+    line = (2, 2, datetime(2023, 1, 11))
+    latest = [[(*line, "7;Ewa")], []] if is_announcement else [[], [(*line, "5;7")]]
+    read, wrote = cost_of_one_more(spark, tmp_path, EmployeeWait, [[], many_lines()], latest)
+    assert read <= most[0] and wrote <= most[1]
+
+
+def test_a_late_shift_reads_two_weeks_and_replaces_one_session(spark, tmp_path):
+    late = [stored_shift(1, 7, "2022-03-02 18:00:00", 1)]
+    cost = cost_of_one_more(spark, tmp_path, DutySessions, [a_year_of_shifts()], [late])
+    assert cost == (14 * 160, 2)
+
+
+def test_overtime_after_the_crossing_reads_no_days(spark, tmp_path):
+    latest = [stored_shift(1, 7, "2022-12-01 08:00:00", 9)]
+    read, wrote = cost_of_one_more(spark, tmp_path, OvertimeAlerts, [a_year_of_shifts()], [latest])
+    assert 0 < read < 30 and wrote == 2
 
 
 def test_a_late_shift_fuses_sessions_of_different_months(spark, tmp_path):

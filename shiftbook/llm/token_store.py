@@ -40,6 +40,7 @@ _INDEX = (
     "doc_id long, shard int, file string, byte_offset long, byte_length long, "
     "shard_start long, n_tokens long"
 )
+_IDS_DRAWN_PER_SHARD = 32
 _SHORT_TEXT_BYTES = 8192
 _LEAST_SAMPLES = 32
 _TOKENS_PER_READ = 1 << 20
@@ -73,12 +74,12 @@ def write_token_store(
 
     count = docs.count()
     shards = max(shuffle_partitions(docs), math.ceil(count / docs_per_shard))
-    bounds = docs.approxQuantile("doc_id", [i / shards for i in range(1, shards)], 0.1 / shards)
-    is_drawn = F.pmod(F.xxhash64("doc_id"), F.lit(count // training_docs + 1)) == 0
-    sample = docs.where(is_drawn & F.octet_length("text").between(1, _SHORT_TEXT_BYTES))
-    dictionary = _train(sample.limit(training_docs), encoder, id_type, dictionary_bytes, level)
+    bounds = _shard_bounds(_drawn(docs, count, _IDS_DRAWN_PER_SHARD * shards), shards)
+    is_short = F.octet_length("text").between(1, _SHORT_TEXT_BYTES)
+    sample = _drawn(docs, count, training_docs).where(is_short).limit(training_docs)
+    dictionary = _train(sample, encoder, id_type, dictionary_bytes, level)
 
-    compress = partial(_compress, encoder, id_type, dictionary, level, np.array(bounds))
+    compress = partial(_compress, encoder, id_type, dictionary, level, bounds)
     (
         map_texts(docs, compress, _FRAMES)
         .repartitionById(shards, "shard")
@@ -136,6 +137,21 @@ class TokenStore:
         return found.ids
 
 
+def _drawn(docs: DataFrame, count: int, wanted: int) -> DataFrame:
+    return docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(count // wanted + 1)) == 0)
+
+
+def _shard_bounds(sample: DataFrame, shards: int) -> np.ndarray:
+    """Ids that cut a sample into equal ranges. Spark's sampling would encode all texts twice."""
+    ids = sample.select(F.col("doc_id").cast("double")).dropna().distinct().toArrow()[0].to_numpy()
+    return np.sort(ids)[np.arange(1, shards) * len(ids) // shards] if len(ids) else ids
+
+
+def _shard_folder(root: str) -> tuple[FileSystem, str]:
+    """The shards as PyArrow reaches them. It knows Hadoop's ``s3a`` by another name."""
+    return FileSystem.from_uri(f"{root}/shards".replace("s3a://", "s3://", 1))
+
+
 def _serialize(encoder: Encoder, texts: pa.Array, id_type: str) -> list[np.ndarray]:
     ids, offsets = encoder.encode(texts)
     return np.split(ids.astype(id_type), offsets[1:-1])
@@ -186,7 +202,7 @@ def _compress(
 
 def _write_shard(root: str, batches: Batches) -> Batches:
     """Write a task's frames one after the other and return their index."""
-    files, path = FileSystem.from_uri(f"{root}/shards")
+    files, path = _shard_folder(root)
     for shard, parts in groupby(batches, key=lambda batch: batch["shard"][0].as_py()):
         name, tokens = f"{shard:06d}-{uuid4().hex}.bin", 0
         files.create_dir(path)
@@ -213,7 +229,7 @@ def _write_shard(root: str, batches: Batches) -> Batches:
 def _read_frames(
     root: str, id_type: str, dictionary: bytes, as_bytes: bool, batches: Batches
 ) -> Batches:
-    files, path = FileSystem.from_uri(f"{root}/shards")
+    files, path = _shard_folder(root)
     codec = zstandard.ZstdDecompressor(**_codec_options(dictionary))
     for entries in _adjacent_entries(batches):
         bounds = offsets_of(entries["byte_length"].to_numpy()).tolist()

@@ -144,7 +144,7 @@ def train_class_model(
     words = map_texts(texts, _count_words, "word string, count long")
     vocabulary = materialize(words.groupBy("word").agg(F.sum("count").alias("count")))
     top = vocabulary.orderBy(F.desc("count"), "word").limit(max(single_words, carried_words))
-    common = pa.record_batch([own.combine_chunks() for own in top.toArrow()], top.columns)
+    common = pa.record_batch([own.combine_chunks() for own in top.toArrow().columns], top.columns)
     items = Items(common["word"][:single_words], bundles)
 
     def item_pairs(chunk: pa.RecordBatch) -> np.ndarray:
@@ -241,7 +241,8 @@ def _score_common(
         words, offsets = split_words(chunk["text"])
         places = pc.index_in(words, value_set=common["word"]).fill_null(-1).to_numpy()
         rare_offsets = offsets_of(places < 0)[offsets]
-        ngrams = _ngrams(classes[items.of_texts(words, offsets)], len(log_weights), log_weights.ndim)
+        symbols = classes[items.of_texts(words, offsets)]
+        ngrams = _ngrams(symbols, len(log_weights), log_weights.ndim)
         first_tokens = offsets[:-1] + np.arange(len(chunk))
         word_logs = np.bincount(owners_of(offsets), log_counts[places], len(chunk))
         yield pa.record_batch(

@@ -3,8 +3,8 @@
 See Gao and Long, "High-dimensional approximate nearest neighbor search: with reliable and efficient
 distance comparison operations" (SIGMOD 2023). After a random rotation, the first dimensions are a
 fair sample of a distance. A candidate is abandoned once its partial distance rejects the hypothesis
-that it is near enough. Distances are between directions: with d the distance of the unit vectors, an
-inner product is |q| |x| (1 - d^2 / 2), so the score to beat sets a limit on d for every pair.
+that it is near enough. Distances are between directions: with d the distance of the unit vectors,
+an inner product is |q| |x| (1 - d^2 / 2), so the score to beat sets a limit on d for every pair.
 """
 
 import math
@@ -85,7 +85,7 @@ def _slabs(count: int, size: int) -> Iterator[slice]:
 
 
 def _largest_shares(blocks: int, width: int, margin: float) -> list[float]:
-    """How much of a squared distance the first blocks plausibly hold. That share is beta-distributed."""
+    """How much of a squared distance the first blocks plausibly hold, by its beta law."""
     means = [seen / blocks for seen in range(1, blocks)]
     deviations = (math.sqrt(2 * mean * (1 - mean) / (blocks * width + 2)) for mean in means)
     return [*(min(1.0, mean + margin * own) for mean, own in zip(means, deviations)), 1.0]
@@ -111,7 +111,9 @@ def _survivors(
     return query, row
 
 
-def _inner_products(left: np.ndarray, i: np.ndarray, right: np.ndarray, j: np.ndarray) -> np.ndarray:
+def _inner_products(
+    left: np.ndarray, i: np.ndarray, right: np.ndarray, j: np.ndarray
+) -> np.ndarray:
     """Summed from the first dimension to the last, so that equal vectors tie exactly."""
     scores, step = np.empty(len(i)), max(1, _VALUES_PER_STEP // left.shape[1])
     for first in range(0, len(i), step):

@@ -14,7 +14,7 @@ _NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 @dataclass(frozen=True)
 class Forest:
-    """The trees as SQL over an array of features ``x``. Each gives its leaf's share of positives."""
+    """The trees as SQL over the features ``x``. Each gives its leaf's share of positives."""
 
     trees: tuple[str, ...]
 
@@ -31,7 +31,9 @@ def train_forest(examples: DataFrame, trees: int, depth: int, seed: int) -> Fore
     examples = examples.select(
         array_to_vector(F.col("features")).alias("features"), F.col("label").cast("double")
     )
-    learner = RandomForestRegressor(numTrees=trees, maxDepth=depth, minInstancesPerNode=3, seed=seed)
+    learner = RandomForestRegressor(
+        numTrees=trees, maxDepth=depth, minInstancesPerNode=3, seed=seed
+    )
     nodes = iter(_NODE.findall(learner.fit(examples).toDebugString))
     return Forest(tuple(_subtree(nodes) for _ in range(trees)))
 

@@ -1,7 +1,7 @@
 """Removing the lines that a host repeats across its documents: menus, footers, licence notices.
 
-Only Spark expressions are used. Lines travel as hashes and are counted before any shuffle. Texts are
-shuffled only for a caller who asks for the cleaned ones.
+Only Spark expressions are used. Lines travel as hashes and are counted before any shuffle. Texts
+are shuffled only for a caller who asks for the cleaned ones.
 """
 
 from dataclasses import dataclass
@@ -21,9 +21,9 @@ class QualityLimits:
     """When a line is boilerplate, and when a document is rejected.
 
     A line goes if more than ``line_docs`` documents of its host hold it, and more than the share
-    ``line_share`` of them. A document is depleted if over ``lost_percent`` of its words go that way.
-    It fails the base rules with under ``min_words`` words, or over ``repeat_percent`` of them in
-    repeated windows.
+    ``line_share`` of them. A document is depleted if over ``lost_percent`` of its words go that
+    way. It fails the base rules with under ``min_words`` words, or over ``repeat_percent`` of them
+    in repeated windows.
     """
 
     line_docs: int = 4

@@ -1,4 +1,4 @@
-"""What a text shows about its own quality, in Spark expressions that are O(n log n) in its words."""
+"""What a text shows about its own quality, in Spark expressions of cost O(n log n)."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

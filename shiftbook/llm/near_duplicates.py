@@ -21,7 +21,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftbook.llm.batches import Batches, from_lists, map_texts, offsets_of, rows_to_lists, to_lists
+from shiftbook.llm.batches import (
+    Batches,
+    from_lists,
+    map_texts,
+    offsets_of,
+    ranges,
+    rows_to_lists,
+    to_lists,
+)
 from shiftbook.llm.odd_sketch import Sketcher, shingle_sets
 from shiftbook.llm.passthrough import given, restore, set_aside
 from shiftbook.operators.components import connected_components
@@ -185,12 +193,13 @@ def _tiles_across_blocks(
 
     outside = F.col("outside")
     shapes = hopeful.groupBy("leader").agg(
-        _block_count(matching, outside).alias("outer"), _block_count(matching, ~outside).alias("inner")
+        _block_count(matching, outside).alias("outer"),
+        _block_count(matching, ~outside).alias("inner"),
     )
     outer, every = F.col("outer"), F.col("outer") + F.col("inner")
     own = F.when(outside, _block_among("outer")).otherwise(outer + _block_among("inner"))
     partners = F.sequence(F.lit(0), F.when(outside, every).otherwise(outer) - 1)
-    tiles = F.transform(partners, lambda other: F.least(own, other) * every + F.greatest(own, other))
+    tiles = F.transform(partners, lambda its: F.least(own, its) * every + F.greatest(own, its))
     return hopeful.join(materialize(shapes.where(outer > 0)), "leader").select(
         "leader",
         F.explode(tiles).alias("tile"),
@@ -215,27 +224,29 @@ def _spanning_links(tile: pa.Table, matching: Matching) -> pa.Table:
     sketches = from_lists(tile["sketch"])[0].reshape(len(tile), -1)
     shingles, offsets = from_lists(tile["shingles"])
     _, codes, holders = np.unique(shingles, return_inverse=True, return_counts=True)
-    sets, sizes = np.split(codes, offsets[1:-1]), np.diff(offsets)
+    sizes = np.diff(offsets)
     reach = np.add.reduceat((holders > 1)[codes], offsets[:-1], dtype=np.int64)
     sketcher, threshold = matching.sketcher, matching.percent / 100
     gate = threshold - matching.margin * sketcher.standard_error(threshold)
 
-    def suffices(common, size, other_size):
-        return 100 * common >= matching.percent * (size + other_size - common)
+    def suffices(common: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
+        return 100 * common >= matching.percent * (sizes[one] + sizes[others] - common)
+
+    def intersections(one: int, others: np.ndarray) -> np.ndarray:
+        is_held = np.zeros(len(holders), bool)
+        is_held[codes[offsets[one] : offsets[one + 1]]] = True
+        found = is_held[codes[ranges(offsets[others], sizes[others])]]
+        return np.add.reduceat(found, offsets_of(sizes[others])[:-1], dtype=np.int64)
 
-    is_held = np.zeros(len(holders), bool)
     order = np.argsort(doc_ids != leader, kind="stable")
     for done, one in enumerate(order[:-1], start=1):
         others = order[done:][roots[order[done:]] != roots[one]]
         others = others[sketcher.similarity(sketches[one], sketches[others]) >= gate]
-        others = others[suffices(np.minimum(reach[one], reach[others]), sizes[one], sizes[others])]
-        is_held[sets[one]] = True
-        for other in others:
-            pair = (roots[one], roots[other])
-            if pair[0] != pair[1] and suffices(is_held[sets[other]].sum(), sizes[one], sizes[other]):
-                root = leader if leader in pair else min(pair)
-                roots[(roots == pair[0]) | (roots == pair[1])] = root
-        is_held[sets[one]] = False
+        others = others[suffices(np.minimum(reach[one], reach[others]), one, others)]
+        if len(others):
+            linked = others[suffices(intersections(one, others), one, others)]
+            merged = roots[np.append(linked, one)]
+            roots[np.isin(roots, merged)] = leader if leader in merged else merged.min()
     moved = roots != tile["label"].to_numpy()
     return tile.select(["leader", "doc_id"]).append_column("root", [roots]).filter(moved)
 
@@ -248,7 +259,8 @@ def _components(links: DataFrame) -> DataFrame:
     """The ``component_id`` of every linked document. Stars, the usual case, shrink in one step."""
     ends = links.select("doc_id", "root").union(links.select("root", F.lit(None)))
     labels = materialize(_labels(ends).withColumn("label", F.coalesce("label", "doc_id")))
-    between = links.join(labels.toDF("doc_id", "a"), "doc_id").join(labels.toDF("root", "b"), "root")
+    between = links.join(labels.toDF("doc_id", "a"), "doc_id")
+    between = between.join(labels.toDF("root", "b"), "root")
     merged = connected_components(between).withColumnRenamed("node", "label")
     placed = materialize(
         labels.join(merged, "label", "left").select(

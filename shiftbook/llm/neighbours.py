@@ -6,6 +6,7 @@ all vectors is simply more pages.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -63,7 +64,7 @@ class VectorIndex:
         margin: float = 3.0,
         batch_queries: int = 1024,
     ) -> DataFrame:
-        """Each query's ``k`` nearest others found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
+        """Each query's ``k`` nearest others: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
         Scores are exact, and ties go to the smaller id. A query reads its ``probes`` nearest lists,
         by default as many as ``probes_for`` finds necessary, and more if they hold too few vectors.
@@ -82,7 +83,9 @@ class VectorIndex:
         further = further.withColumn("lists", F.slice("lists", 2, len(self.list_sizes)))
         return _ranked(read(further).unionByName(first.drop("rank")), k).drop("list")
 
-    def probes_for(self, queries: DataFrame, k: int, recall: float = 0.97, trials: int = 256) -> int:
+    def probes_for(
+        self, queries: DataFrame, k: int, recall: float = 0.97, trials: int = 256
+    ) -> int:
         """How many lists hold the share ``recall`` of the true neighbours of some trial queries.
 
         The trials are searched exactly, against all vectors.
@@ -99,12 +102,15 @@ class VectorIndex:
         needed = [(closeness[m.query_id] >= closeness[m.query_id][m.list]).sum() for m in truth]
         return int(np.quantile(needed or [1], recall, method="higher"))
 
-    def _read_lists(self, routed: DataFrame, k: int, margin: float, batch_queries: int) -> DataFrame:
+    def _read_lists(
+        self, routed: DataFrame, k: int, margin: float, batch_queries: int
+    ) -> DataFrame:
         layout, keys = self.layout, ("list", "page", "batch")
         visits = routed.select("vec_id", "embedding", "floor", F.explode("lists").alias("list"))
         batches = _of_list(-(-_per_list(visits, len(self.list_sizes)) // batch_queries))
         pages = _of_list(_per_list(self.pages, len(self.list_sizes), F.max("page") + 1))
-        visits = visits.withColumn("batch", F.pmod(F.xxhash64("vec_id"), F.greatest(batches, F.lit(1))))
+        own_batch = F.pmod(F.xxhash64("vec_id"), F.greatest(batches, F.lit(1)))
+        visits = visits.withColumn("batch", own_batch)
         stored, asking = (
             rows.repartition(shuffle_partitions(rows), *keys).groupBy(*keys)
             for rows in (_fanned(self.pages, "batch", batches), _fanned(visits, "page", pages))
@@ -184,7 +190,9 @@ def _centroids(sample: np.ndarray, lists: int) -> np.ndarray:
     return centroids
 
 
-def _extended(vectors: DataFrame, compute, name: str, kind: str) -> DataFrame:
+def _extended(
+    vectors: DataFrame, compute: Callable[[pa.Array], pa.Array], name: str, kind: str
+) -> DataFrame:
     """Add a column that is computed from the embeddings, a bounded number at a time."""
 
     def extend(batches: Batches) -> Batches:
@@ -237,8 +245,8 @@ def _to_page(rows: pa.Table, layout: Layout) -> pa.Table:
 def _scan_pages(
     pages: pa.Table | pa.RecordBatch, queries: pa.Table, layout: Layout, k: int, margin: float
 ) -> pa.Table:
-    names = ["query_id", "vec_id", "score", "list"]
-    found = [pa.table([pa.array([], kind) for kind in ("int64", "int64", "double", "int32")], names)]
+    schema = pa.schema({"query_id": "int64", "vec_id": "int64", "score": "double", "list": "int32"})
+    found = [schema.empty_table()]
     if len(queries):
         asking, floors = layout.vectors(queries), queries["floor"].to_numpy()
         for row in range(len(pages)):
@@ -248,7 +256,7 @@ def _scan_pages(
             page = Vectors(ids, original, blocks.reshape(-1, len(ids), layout.block_width))
             query, vec_id, score = scan(page, asking, floors, k, margin)
             own_list = pa.repeat(pages["list"][row], len(query))
-            found.append(pa.table([asking.ids[query], vec_id, score, own_list], names))
+            found.append(pa.table([asking.ids[query], vec_id, score, own_list], schema=schema))
     return pa.concat_tables(found)
 
 

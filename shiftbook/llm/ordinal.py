@@ -43,8 +43,8 @@ def fit_cumulative_link(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds of greatest likelihood under an elastic-net penalty.
 
-    ``ranks`` must use every number from 0 to its largest. The method is coordinate descent by Newton
-    steps of at most 1, over which the curvature changes too little for a step to overshoot.
+    ``ranks`` must use every number from 0 to its largest. The method is coordinate descent by
+    Newton steps of at most 1, over which the curvature changes too little for a step to overshoot.
     """
     below = np.bincount(ranks).cumsum()[:-1]
     edges = np.concatenate(([-np.inf], np.log(below / (len(ranks) - below)), [np.inf]))

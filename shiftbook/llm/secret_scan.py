@@ -1,7 +1,7 @@
 """Finding and redacting credentials: generous patterns propose, a random forest decides.
 
-A text is cut into candidates and the gaps between them, and every candidate is judged inside its own
-row. Only Spark expressions are used, and no text is shuffled.
+A text is cut into candidates and the gaps between them, and every candidate is judged inside its
+own row. Only Spark expressions are used, and no text is shuffled.
 """
 
 from collections.abc import Sequence
@@ -76,8 +76,8 @@ class SecretScanner:
         stop = F.sum("passed").over(Window.partitionBy("row").orderBy("pos"))
         return (
             each.withColumns({"kind": F.coalesce(*kinds), "length": length, "passed": passed})
-            .withColumn("probability", chance)
-            .select("doc_id", "kind", (stop - F.col("length")).alias("start"), "length", "probability")
+            .withColumns({"start": stop - F.col("length"), "probability": chance})
+            .select("doc_id", "kind", "start", "length", "probability")
             .withColumn("is_secret", F.col("probability") >= self.threshold)
         )
 
@@ -106,7 +106,12 @@ def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
 
 
 def train_scanner(
-    findings: DataFrame, dictionary: Sequence[str], *, trees: int = 24, depth: int = 9, seed: int = 0
+    findings: DataFrame,
+    dictionary: Sequence[str],
+    *,
+    trees: int = 24,
+    depth: int = 9,
+    seed: int = 0,
 ) -> SecretScanner:
     """Learn from rows of ``candidates`` that were given ``is_secret``. Null means not labelled."""
     dictionary = tuple(sorted({*dictionary, *PLACEHOLDER_WORDS}))

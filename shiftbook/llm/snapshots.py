@@ -36,10 +36,11 @@ def format_conversations(
 ) -> DataFrame:
     """Render the conversations that are no prefix of a longer one.
 
-    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. The result
-    has ``conv_id``, ``part``, ``n_turns``, ``n_copies``, ``text`` and ``learnt_spans``, the ranges
-    of code points that count for the loss. A conversation goes on in a further part after every
-    ``turns_per_part`` turns. Of equal conversations, the one with the smallest id stands for all.
+    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. The
+    result has ``conv_id``, ``part``, ``n_turns``, ``n_copies``, ``text`` and ``learnt_spans``, the
+    ranges of code points that count for the loss. A conversation goes on in a further part after
+    every ``turns_per_part`` turns. Of equal conversations, the one with the smallest id stands for
+    all.
 
     Only the order of turn numbers matters. Null comes last, ties are broken by content, and a
     repeated row counts once. A null text is empty, a null role is "unknown", and rows without a
@@ -110,7 +111,8 @@ def _render(messages: DataFrame, template: ChatTemplate, turns_per_part: int) ->
 def _defused(text: Column, template: ChatTemplate) -> Column:
     for marker in (template.begin, template.end):
         if len(marker.strip()) > 1:
-            text = F.regexp_replace(text, f"{re.escape(marker[0])}(?={re.escape(marker[1:])})", "$0 ")
+            its_start = f"{re.escape(marker[0])}(?={re.escape(marker[1:])})"
+            text = F.regexp_replace(text, its_start, "$0 ")
     return text
 
 

@@ -41,7 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The pieces of sequences of 2,048 ids. Each repeat is packed, and a null text as its end id."""
+    """The pieces of sequences of 2,048 ids. Each repeat is packed; a null text is its end id."""
     return pieces_of(pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=1))
 
 

@@ -44,7 +44,8 @@ def test_no_single_exchange_improves_the_classes():
 def test_classes_are_the_parts_of_speech_and_word_order_matters(spark):
     model = train_class_model(documents(spark, list(map(sentences, range(200)))), classes=4)
     class_of = dict(rows_of(model.word_classes().select("word", "word_class")))
-    assert sorted([*{class_of[word] for word in part}] for part in PARTS_OF_SPEECH) == [[1], [2], [3]]
+    classes = [sorted({class_of[word] for word in part}) for part in PARTS_OF_SPEECH]
+    assert sorted(classes) == [[1], [2], [3]]
     scored = model.score(documents(spark, ["the cat sees a dog likes", "cat the a likes sees dog"]))
     (_, fluent), (_, jumbled) = rows_of(scored.select("doc_id", "perplexity"))
     assert fluent < 5 and jumbled > 100

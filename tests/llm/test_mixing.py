@@ -48,8 +48,9 @@ def test_shared_documents_go_to_the_quota_that_would_otherwise_repeat(spark):
     patterns = [["web"]] * 6 + [["books", "web"], ["web", "books", "web"], ["books"], []]
     rows = [(i, patterns[i % 10], 10) for i in range(1000)]
     docs = frame(spark, rows, "doc_id long, tags array<string>, tokens int")
+    weights = {"web": 2, "books": 1}
     with settings(spark, MANY_PARTITIONS):
-        mix = plan_mix(docs, {"web": 2, "books": 1}, sources="tags", size=F.col("tokens"), share=0.9)
+        mix = plan_mix(docs, weights, sources="tags", size=F.col("tokens"), share=0.9)
     drawn = Counter((row.doc_id % 10 // 3, *row.quotas) for row in mix.draw(docs).collect())
     assert drawn == {(0, "web"): 300, (1, "web"): 300, (2, "books"): 300, (3,): 100}
 

@@ -74,7 +74,8 @@ def test_no_link_is_lost_between_the_blocks_of_a_crowd(spark):
     tails = [" ".join(prose(2, 30 + step) + prose(3, 9 * (step % 5))) for step in range(25)]
     texts += [f"{text(4, 100)} {tail}" for tail in tails]
     one_bucket = Matching(sketcher=Sketcher(bands=16, rows=1), block_shingles=12_000)
-    assert rows_of(near_duplicate_groups(documents(spark, texts), one_bucket)) == by_all_pairs(texts)
+    found = near_duplicate_groups(documents(spark, texts), one_bucket)
+    assert rows_of(found) == by_all_pairs(texts)
 
 
 def test_a_crowd_of_copies_and_a_shared_passage_cost_a_few_places_each(spark, monkeypatch):

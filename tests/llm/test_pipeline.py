@@ -43,7 +43,8 @@ def test_every_decision_takes_effect(spark):
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[:-1])
 def test_a_stage_takes_odd_rows_and_passes_other_columns_on(spark, name, stage):
     docs = corpus(spark, {**dict(enumerate(ODD_TEXTS)), 20: text(1, 20_000), None: text(2, 60)})
-    docs = with_clashes(docs.union(docs.withColumns({"source": F.lit(None), "n_chars": F.lit(None)})))
+    unfilled = docs.withColumns({"source": F.lit(None), "n_chars": F.lit(None)})
+    docs = with_clashes(docs.union(unfilled))
     result = stage(spark, docs.union(docs), "unused")
     assert result.dtypes == docs.dtypes
     assert {value for row in result.collect() for value in row[5:]} == {"mine"}

@@ -57,7 +57,7 @@ def test_a_very_long_conversation_absorbs_its_snapshot_and_comes_in_parts(spark)
     rows += [(1, turn, "bot", own) for turn, own in enumerate(said[:1700])]
     with settings(spark, MANY_PARTITIONS):
         template = ChatTemplate("[", "] ", ";", "", learnt_role="bot")
-        parts = format_conversations(frame(spark, rows, TURNS), template, 1000).sort("part").collect()
+        parts = sorted(format_conversations(frame(spark, rows, TURNS), template, 1000).collect())
     assert [row[:3] for row in parts] == [(9, 0, 1000), (9, 1, 1000), (9, 2, 500)]
     assert [own for row in parts for own in learnt(row)] == [f"{own};" for own in said]
 

@@ -151,7 +151,8 @@ def _recover(spark: SparkSession, options: Namespace) -> None:
 def _reconcile(spark: SparkSession, options: Namespace) -> None:
     """Write what became of every line of the files of a load."""
     warehouse, inboxes = Warehouse(spark, options.warehouse), (options.employees, options.worktimes)
-    reconcile.reconcile_files(warehouse, *inboxes, options.to).groupBy("feed", "fate").count().show()
+    fates = reconcile.reconcile_files(warehouse, *inboxes, options.to)
+    fates.groupBy("feed", "fate").count().show()
 
 
 def _report(spark: SparkSession, options: Namespace) -> None:

@@ -71,7 +71,8 @@ def with_fields(lines: DataFrame, feed: Feed) -> DataFrame:
 
 def split_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """Every line :func:`with_fields` in place of its text. It need not be numbered yet."""
-    return with_fields(lines, feed).withColumn("is_blank", F.trim("raw_line") == "").drop("raw_line")
+    is_blank = F.trim("raw_line") == ""
+    return with_fields(lines, feed).withColumn("is_blank", is_blank).drop("raw_line")
 
 
 def holds_data() -> Column:

@@ -1,8 +1,8 @@
 """First come, first served, where a claimant gets all of its keys or none of them.
 
 Whether one claimant wins depends on whether the earlier ones did, in chains of any length. Joins
-settle those who are first for all their keys, and everyone whom they beat. The rest fall into groups
-that share no key, which are settled side by side. A group too long for one task is cut into
+settle those who are first for all their keys, and everyone whom they beat. The rest fall into
+groups that share no key, which are settled side by side. A group too long for one task is cut into
 stretches, and all that one hands to the next is the held keys that are still wanted.
 """
 
@@ -63,8 +63,8 @@ def _in_stretches(pending: DataFrame, claims_per_task: int) -> DataFrame:
     """Add each claimant's ``group`` and the number of its ``stretch`` there."""
     own, first = (F.struct("queue", F.col(turn).alias("turn")) for turn in ("turn", "first"))
     groups = connected_components(pending.select(own.alias("a"), first.alias("b")))
-    sizes = pending.groupBy(*_CLAIMANT).count()
-    claimants = sizes.join(groups.select("node.*", F.col("component.turn").alias("group")), _CLAIMANT)
+    groups = groups.select("node.*", F.col("component.turn").alias("group"))
+    claimants = pending.groupBy(*_CLAIMANT).count().join(groups, _CLAIMANT)
     placed = sum_before(claimants, ["queue", "group"], ["turn"], F.col("count"), "earlier")
     stretch = F.floor(F.col("earlier") / claims_per_task).alias("stretch")
     return pending.join(placed.select(*_CLAIMANT, "group", stretch), _CLAIMANT)

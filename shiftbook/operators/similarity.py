@@ -127,7 +127,8 @@ class _KindOverlap:
         items = materialize(items)
         sizes = materialize(items.groupBy("kind").count())
         is_large = ((F.col("count") > many_items) | (least < 2)).alias("is_large")
-        ranked = number_rows(items.select("holders", "item").distinct(), ["holders", "item"], "rank")
+        crowds = items.select("holders", "item").distinct()
+        ranked = number_rows(crowds, crowds.columns, "rank")
         marked = items.join(ranked, "item").join(sizes, "kind").select("kind", "rank", is_large)
         marked = materialize(marked)
 

@@ -24,7 +24,8 @@ def reconcile_files(
     inboxes = zip(FEEDS, (employee_inbox, worktime_inbox), strict=True)
     with scratch_scope():
         fates = labelled("feed", {feed.name: _fates(warehouse, feed, at) for feed, at in inboxes})
-        fates.hint("rebalance", "feed", "file_id").write.partitionBy("feed", "file_id").parquet(folder)
+        layout = ["feed", "file_id"]
+        fates.hint("rebalance", *layout).write.parquet(folder, partitionBy=layout)
     return warehouse.spark.read.schema(fates.schema).parquet(folder).select(*fates.columns)
 
 

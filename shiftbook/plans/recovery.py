@@ -45,7 +45,7 @@ def recover_rejects(warehouse: Warehouse) -> None:
 
 
 def recovery_report(warehouse: Warehouse) -> DataFrame:
-    """Each record that was rejected at first, with its rules in both passes and its clean values."""
+    """Each record rejected at first, with its rules in both passes and its clean values."""
     before = logged_rules(warehouse.validation_errors.read()).toDF(*RECORD, "rules_before")
     after = logged_rules(warehouse.table(REMAINING_ERRORS).read()).toDF(*RECORD, "rules_after")
     return (

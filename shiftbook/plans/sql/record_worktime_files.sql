@@ -17,5 +17,6 @@ SELECT
     row_number() OVER (PARTITION BY archived_id ORDER BY place NULLS FIRST) AS line_no,
     arrival AS received_at,
     content AS raw_line,
-    'file=' || lpad(hex((archived_id::HUGEINT + 9223372036854775808)::UBIGINT), 16, '0') AS file_name
+    'file=' || lpad(hex((archived_id::HUGEINT + 9223372036854775808)::UBIGINT), 16, '0')
+        AS file_name
 FROM contents JOIN files USING (archived_id)

@@ -58,8 +58,8 @@ class IncrementalImport(StreamJob):
 
     Spark's checkpoint remembers which files were read and ``ledger`` what became of them. A
     batch's verdicts are recorded before its rows, so a run that stopped between the two does not
-    decide on the files again; it only adds the rows. Both feeds may share a ``target``. If that is a
-    warehouse, a job made after a reset starts afresh. A hidden file waits until it is renamed.
+    decide on the files again; it only adds the rows. Both feeds may share a ``target``. If that is
+    a warehouse, a job made after a reset starts afresh. A hidden file waits until it is renamed.
     """
 
     def __init__(self, spark: SparkSession, target: str, feed: Feed, inbox: str):

@@ -39,7 +39,8 @@ def append_delivery(
     tag = _tag_of(delivery)
     is_new = not _is_finished(warehouse, tag)
     before = warehouse.summary(*_KEYS, "validation_errors")
-    pending = [name for name in _KEYS if is_new and not (tag and warehouse.table(name).tag() == tag)]
+    taken = [name for name in _KEYS if tag and warehouse.table(name).tag() == tag]
+    pending = [name for name in _KEYS if is_new and name not in taken]
 
     with checked_delivery(staged_employees, staged_worktimes) as (employees, worktimes):
         offered = {"employees": accepted(employees), "worktimes": with_month(accepted(worktimes))}

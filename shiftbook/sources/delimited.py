@@ -54,7 +54,7 @@ def read_lines(
 
 
 def list_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
-    """The ``file_id`` of every delivery, and a ``hidden_name`` if Spark would skip any of its lines.
+    """Every delivery's ``file_id``, and a ``hidden_name`` if Spark would skip any of its lines.
 
     Spark passes over names that begin with a dot or an underscore. Empty files of such names, like
     ``_SUCCESS``, are markers and no deliveries.
@@ -174,9 +174,9 @@ def as_archived(rows: DataFrame, lines: DataFrame) -> DataFrame:
     rows = rows.withColumn("file_id", file_id)
     if uneven.isEmpty():
         return rows
-    ranked = sum_before(body.join(uneven, "file_id"), ["file_id"], ["archived"], F.lit(1), "earlier")
+    ranked = sum_before(body.join(uneven, "file_id"), ["file_id"], ["archived"], F.lit(1), "rank")
     return (
-        rows.join(ranked.withColumn("line_no", F.col("earlier") + 2), ["file_id", "line_no"], "left")
+        rows.join(ranked.withColumn("line_no", F.col("rank") + 2), ["file_id", "line_no"], "left")
         .withColumn("line_no", F.coalesce("archived", "line_no"))
         .select(*rows.columns)
     )

@@ -68,10 +68,12 @@ class EmployeeWait(StreamJob):
         self.final.append(arrived.where(is_known), tag)
 
         earlier = self.held.read(self.held.partitions_of(changed))
-        revised = materialize(self._decide(earlier.join(changed, "employee_id", "left_semi"), changed))
+        affected = earlier.join(changed, "employee_id", "left_semi")
+        revised = materialize(self._decide(affected, changed))
         buckets = self.held.partitions_of(revised)
         others = self.held.read(buckets).join(changed, "employee_id", "left_anti")
-        self.held.replace_partitions(buckets, union_all([revised, others, arrived.where(~is_known)]), tag)
+        held = union_all([revised, others, arrived.where(~is_known)])
+        self.held.replace_partitions(buckets, held, tag)
 
     def result(self) -> DataFrame:
         lines = self.final.read().unionByName(self.held.read())

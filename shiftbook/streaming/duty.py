@@ -102,7 +102,7 @@ class OvertimeAlerts(StreamJob):
         return (
             worked_shifts(stream)
             .where(F.col("seconds") > REGULAR_SHIFT)
-            .withColumns({"part": year * self.buckets + employee_bucket(self.buckets)})
+            .withColumn("part", year * self.buckets + employee_bucket(self.buckets))
             .withColumns({"work_year": year, "overtime": excess(F.col("seconds"))})
         )
 
@@ -120,11 +120,14 @@ class OvertimeAlerts(StreamJob):
             .withColumns({"year_seconds": total, "may_move": (total > self.limit) & is_early})
         )
         settled = standings.where(~F.col("may_move")).select(*stored.columns)
-        self.standings.append(settled.unionByName(self._crossings(standings.where("may_move"))), tag)
+        moved = self._crossings(standings.where("may_move"))
+        self.standings.append(settled.unionByName(moved), tag)
 
     def result(self) -> DataFrame:
         alerts = _latest_standings(self.standings.read().where(F.col("crossed_on").isNotNull()))
-        return alerts.select(*_EMPLOYEE_YEAR[1:], "crossed_on", "seconds_at_crossing", "year_seconds")
+        return alerts.select(
+            "employee_id", "work_year", "crossed_on", "seconds_at_crossing", "year_seconds"
+        )
 
     def _crossings(self, years: DataFrame) -> DataFrame:
         days = self.days.read(self.days.partitions_of(years))
@@ -159,5 +162,5 @@ def _by_date(rows: DataFrame) -> DataFrame:
 
 def _latest_standings(rows: DataFrame) -> DataFrame:
     """A year's total only grows, so the largest is the latest."""
-    standing = F.max(F.struct("year_seconds", "crossed_on", "seconds_at_crossing")).alias("standing")
-    return rows.groupBy(*_EMPLOYEE_YEAR).agg(standing).select(*_EMPLOYEE_YEAR, "standing.*")
+    latest = F.max(F.struct("year_seconds", "crossed_on", "seconds_at_crossing")).alias("latest")
+    return rows.groupBy(*_EMPLOYEE_YEAR).agg(latest).select(*_EMPLOYEE_YEAR, "latest.*")

@@ -3,8 +3,8 @@
 Shifts arrive months late and must still count, so no job sets a watermark or drops a row. What a
 job has to remember lives in its own partitioned tables. A batch should cost what it brings, so it
 reads only the partitions that it touches, and as a rule appends its changes. Those are folded into
-the older rows when they are read, and for good when the table is compacted. Each write is tagged with
-the batch's number, so a batch that Spark repeats after a failure has its effect once. Batch
+the older rows when they are read, and for good when the table is compacted. Each write is tagged
+with the batch's number, so a batch that Spark repeats after a failure has its effect once. Batch
 boundaries, arrival order and restarts therefore never change a result.
 """
 

@@ -72,7 +72,7 @@ def with_repaired_names(staged_employees: DataFrame) -> DataFrame:
 
 def with_repaired_times(staged_worktimes: DataFrame) -> DataFrame:
     """The staged shifts, with the proposed start and stop written out where there are any."""
-    proposals = propose_times(staged_worktimes).where("repaired").select("id", "start_ts", "stop_ts")
+    proposals = propose_times(staged_worktimes).where("repaired").drop("employee_id")
     fields = {}
     for end in ("start", "stop"):
         moment = F.col(f"{end}_ts")

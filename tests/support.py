@@ -145,7 +145,10 @@ def on_every_action(spark: SparkSession, look: Callable[[DataFrame], None]) -> I
 
         return run
 
-    actions = {DataFrameWriter: ("parquet", "text", "csv"), type(spark.range(0)): ("collect", "toArrow")}
+    actions = {
+        DataFrameWriter: ("parquet", "text", "csv"),
+        type(spark.range(0)): ("collect", "toArrow"),
+    }
     with ExitStack() as patches:
         for owner, names in actions.items():
             for name in names:
@@ -155,7 +158,7 @@ def on_every_action(spark: SparkSession, look: Callable[[DataFrame], None]) -> I
 
 @contextmanager
 def rows_moved(spark: SparkSession, folder: Path) -> Iterator[Counter]:
-    """Count the rows of the files below a folder that the block's actions ``read`` and ``wrote``."""
+    """Count the rows of the files below a folder that the block ``read`` and ``wrote``."""
     moved, before = Counter(), set(folder.rglob("*.parquet"))
 
     def rows_in(files: Iterable[Path]) -> int:

@@ -20,7 +20,10 @@ STAGING = {"temp_employees": golden.STAGED_EMPLOYEES, "temp_worktimes": golden.S
 
 @pytest.fixture
 def run(spark, tmp_path):
-    return lambda name, **tables: rows_of(QUERIES[name](spark, write_data_folder(tmp_path, **tables)))
+    def run(name, **tables):
+        return rows_of(QUERIES[name](spark, write_data_folder(tmp_path, **tables)))
+
+    return run
 
 
 @pytest.fixture
@@ -104,7 +107,8 @@ def test_rolling_weekly_hours(run):
 
 def test_night_and_weekend_hours(run):
     friday_evening, new_years_eve = (1, 6, 20, 11), (1, 0, 23, 26)
-    assert run("night_and_weekend_hours", stored_worktimes=shifts(friday_evening, new_years_eve)) == [
+    worked = shifts(friday_evening, new_years_eve)
+    assert run("night_and_weekend_hours", stored_worktimes=worked) == [
         (1, DECEMBER, 0, H, 16 * H, 9 * H),
         (1, JANUARY, 2 * H, 2 * H, H, 6 * H),
     ]
@@ -190,7 +194,8 @@ def test_employee_name_history(run):
 
 def test_late_arrival_report(run):
     first = (20, line(1, 1, 21), line(2, 1, 18), line(3, 1, 6), line(4, 1, 5), line(5, -1, 2))
-    found = run("late_arrival_report", worktime_lines=files(first, (90, line(1, 1, 2), line(5, 1, 2))))
+    resent = (90, line(1, 1, 2), line(5, 1, 2))
+    found = run("late_arrival_report", worktime_lines=files(first, resent))
     assert found == [(JANUARY, 4, 1, 2, 15)]
 
 
@@ -222,7 +227,8 @@ def test_rule_violation_summary(run):
 
 
 def test_stored_rule_violations(run):
-    worked = [*shifts((1, 2, 8, 8), (2, 2, 8, 8), (1, 2, 8, -1)), (4, 1, None, None, on(2), "08:00:00")]
+    worked = shifts((1, 2, 8, 8), (2, 2, 8, 8), (1, 2, 8, -1))
+    worked.append((4, 1, None, None, on(2), "08:00:00"))
     staff = [(1, "Ewa"), (2, None)]
     found = run("stored_rule_violations", stored_employees=staff, stored_worktimes=worked)
     assert [row[1:3] for row in found] == [(2, "E2"), (2, "R1"), (3, "W5"), (4, "W3")]
@@ -237,7 +243,7 @@ def test_hours_lost_to_rejected_employees(run):
 
 def test_false_absences(run):
     stops = [(1, ""), (1, "7:00:00"), (2, ""), (2, "9:00:00"), (3, ""), (4, "")]
-    staged = [(n, e, "2.01.2023", "8:00:00", "2.01.2023", stop) for n, (e, stop) in enumerate(stops)]
+    staged = [(n, e, "2.01.2023", "8:00:00", "2.01.2023", to) for n, (e, to) in enumerate(stops)]
     staff = [(1, "Ewa"), (2, "Jan"), (3, "Ola"), (4, "Uma 4")]
     tables = {"temp_employees": staff, "temp_worktimes": staged}
     found = run("false_absences", **tables, stored_worktimes=shifts((3, 9, 8, 8), (1, 40, 8, 8)))
@@ -255,7 +261,10 @@ def test_staging_column_profile(run):
 
 
 def test_datetime_format_census(run):
-    staged = [(1, 5, "2.01.2023", "7:05:00 AM", None, "٣"), (2, None, "1.02.2023", "7:05 ż", "", "٣")]
+    staged = [
+        (1, 5, "2.01.2023", "7:05:00 AM", None, "٣"),
+        (2, None, "1.02.2023", "7:05 ż", "", "٣"),
+    ]
     assert run("datetime_format_census", temp_worktimes=staged) == [
         ("start_date", "9.99.9999", 2, 1, "1.02.2023"),
         ("start_time", "9:99 a", 1, 0, "7:05 ż"),
@@ -267,7 +276,7 @@ def test_datetime_format_census(run):
 
 def test_repair_employee_names(run):
     staff = [(0, " Zoé--O'Hara 2"), (3, "42"), (4, ""), (5, "Jan"), (-1, "Adam#")]
-    found = run("repair_employee_names", temp_employees=staff, temp_worktimes=golden.STAGED_WORKTIMES)
+    found = run("repair_employee_names", **{**STAGING, "temp_employees": staff})
     assert found == [(*staff[0], "Zoé O Hara", 7), (3, "42", None, 1)]
 
 
@@ -288,9 +297,11 @@ def test_repair_rejected_shifts(run):
 
 
 def test_run_report_requests(run):
-    calls = [("hours", 1), ("overtime", 1), ("absent", 1), ("absent", 13), ("Hours", 1), ("hours", 0)]
+    calls = [("hours", 1), ("overtime", 1), ("absent", 1), ("absent", 13)]
+    calls += [("Hours", 1), ("hours", 0)]
     requests = [(number, *call, 2023) for number, call in enumerate(calls)]
-    stored = {"stored_employees": [(1, "Ewa"), (2, "Jan")], "stored_worktimes": shifts((1, 2, 8, 26 / 3))}
+    staff, worked = [(1, "Ewa"), (2, "Jan")], shifts((1, 2, 8, 26 / 3))
+    stored = {"stored_employees": staff, "stored_worktimes": worked}
     assert run("run_report_requests", report_requests=requests, **stored) == [
         (0, "hours", 1, "Ewa", Decimal("8.666666")),
         (1, "overtime", 1, "Ewa", Decimal("0.666666")),
@@ -315,7 +326,8 @@ def test_counts_that_must_agree_with_each_other(generated):
     assert (months.active == months.joined + months.stayed + months.returned).all()
     assert (months.active.shift(fill_value=0) == months.stayed + months.dropped).all()
     keys = generated("duplicate_key_audit")
-    assert all(keys[name].between(1, keys.line_count).all() for name in ("file_count", "version_count"))
+    for name in ("file_count", "version_count"):
+        assert keys[name].between(1, keys.line_count).all()
     rules = generated("rule_violation_summary").set_index("rule_id")
     assert rules.violations.sum() == len(generated("validation_error_log"))
     shapes = generated("datetime_format_census")

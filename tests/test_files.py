@@ -107,7 +107,8 @@ def test_after_a_reset_an_incremental_import_reads_the_files_again(spark, wareho
 def test_every_line_meets_its_fate(spark, inboxes, tmp_path):
     write_delivery(tmp_path / "staff" / "a.csv", [(1, "Ewa"), (2, "Jan 2")])
     write_delivery(tmp_path / "staff" / "b.csv", [("01", "Ewa"), (2, "Jan"), (3, "Ola"), ("x", "")])
-    warehouse, files = Warehouse(spark, str(tmp_path / "tables")), (str(tmp_path / "staff"), inboxes[1])
+    warehouse = Warehouse(spark, str(tmp_path / "tables"))
+    files = (str(tmp_path / "staff"), inboxes[1])
     with pytest.raises(FileNotFoundError, match="No load"):
         reconcile_files(warehouse, *files, str(tmp_path / "fates"))
     run_load(warehouse, *files)

@@ -260,8 +260,10 @@ def test_alike_orphans_are_spread_over_the_free_and_accepted_employees(spark):
     known = with_odd_rows(spark, [row for row in shifts if row[2] != date(2023, 1, 11)])
     staged = [as_staged(stored_shift(n, None, "2023-01-11 08:00:00", 8)) for n in range(3)]
     roster = frame(spark, names.items(), schemas.EMPLOYEES)
-    found = suggest_owners(roster, frame(spark, staged, schemas.STAGED_WORKTIMES), known, 9).collect()
-    assert sorted(row.suggested_employee_id for row in found if row.place == 1) == [1111, 2222, 3333]
+    orphans = frame(spark, staged, schemas.STAGED_WORKTIMES)
+    found = suggest_owners(roster, orphans, known, suggestions=9).collect()
+    first_choices = [row.suggested_employee_id for row in found if row.place == 1]
+    assert sorted(first_choices) == [1111, 2222, 3333]
     assert len(found) == 9
 
 

@@ -1,14 +1,15 @@
 """Connected components by randomised contraction.
 
 See Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). Every node
-moves to the member of its neighbourhood with the smallest hash. That shrinks any graph, a long
-chain included, by a constant factor, so the passes are logarithmic in number and each is smaller
-than the last. No component is ever held by one task.
+moves to the node with the smallest hash within two links. That finishes a star at once and shrinks
+any graph, a long chain included, by a constant factor, so the passes are logarithmic in number and
+each is smaller than the last. No component is ever held by one task.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiftbook.operators.frames import join_back
 from shiftbook.sources.scratch import materialize
 
 
@@ -51,9 +52,13 @@ def _choose_leaders(edges: DataFrame, salt: int) -> DataFrame:
     def priority(node: str):
         return F.xxhash64(F.lit(salt), node)
 
-    best = edges.groupBy("a").agg(F.min_by("b", priority("b")).alias("b"))
-    leader = F.when(priority("b") < priority("a"), F.col("b")).otherwise(F.col("a"))
-    return best.select(F.col("a").alias("node"), leader.alias("component"))
+    def best_offers(offers: DataFrame) -> DataFrame:
+        best = offers.groupBy("a").agg(F.min_by("offer", priority("offer")).alias("offer"))
+        better = F.when(priority("offer") < priority("a"), F.col("offer")).otherwise(F.col("a"))
+        return best.select("a", better)
+
+    nearest = best_offers(edges.toDF("a", "offer")).toDF("b", "offer")
+    return best_offers(join_back(edges, nearest, "b")).toDF("node", "component")
 
 
 def _proper(edges: DataFrame) -> DataFrame:

@@ -18,6 +18,15 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
+def join_back(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate by ``key`` so that Spark can split the partition of a hot key.
+
+    It does that only if both sides come straight from a shuffle. Behind an expression, the key of
+    the summary no longer counts as partitioned, so the summary is shuffled once more.
+    """
+    return rows.join(summary.withColumn(key, F.greatest(key, key)), key, how)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more DataFrames, matched by column name."""
     return reduce(lambda left, right: left.unionByName(right), parts)

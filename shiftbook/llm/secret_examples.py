@@ -1,7 +1,7 @@
-"""Labelled findings to start from, for a team that has not yet reviewed any of its own.
+"""Labelled findings to start from, for a team that has not yet labelled any of its own.
 
 Every value is made up from a hash of its row number and is no real credential. The examples pass
-through the scanner's own patterns, so they have exactly the form of reviewed findings.
+through the scanner's own patterns, so they have exactly the form of real findings.
 """
 
 from collections.abc import Sequence

@@ -90,7 +90,7 @@ class Examples:
         return SeverityModel(self.terms.take(used), weights[used], thresholds, grades)
 
     def graded_by_abuse(self, steps: Sequence[int] = (4, 6), odds: float = 10) -> "Examples":
-        """Refine yes-or-no labels into grades, for teams whose reviewers only flag.
+        """Refine yes-or-no labels into grades, for texts that were only flagged.
 
         A term is abusive if it multiplies the odds of a flag by ``odds``. Flagged texts have grade
         1, and one more for each of the ``steps`` that their number of abusive terms reaches.

@@ -33,7 +33,7 @@ from shiftbook.llm.batches import (
 from shiftbook.llm.odd_sketch import Sketcher, shingle_sets
 from shiftbook.llm.passthrough import given, restore, set_aside
 from shiftbook.operators.components import connected_components
-from shiftbook.operators.frames import shuffle_partitions
+from shiftbook.operators.frames import join_back, shuffle_partitions
 from shiftbook.sources.scratch import materialize
 
 _SIGNATURES = "doc_id long, n_shingles long, fingerprint binary, buckets array<long>"
@@ -62,34 +62,38 @@ def near_duplicate_groups(docs: DataFrame, matching: Matching = Matching()) -> D
     """Each ``doc_id`` with ``n_shingles``, its group's smallest id and whether it is that one.
 
     A null or wordless text has no shingles and is linked with nothing. Rows that share an id are
-    one document, which has the links of each of its texts and the size of the largest. Rows without
+    one document, with the largest size and the smallest group among its texts. Rows without
     an id are left out, and other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
     signed = materialize(map_texts(docs, partial(_signatures, matching), _SIGNATURES))
-    has_words = F.col("n_shingles") > 0
-    firsts = signed.where(has_words).groupBy("fingerprint").agg(F.min("doc_id").alias("root"))
-    firsts = materialize(firsts)
-    copies = signed.where(has_words).join(firsts, "fingerprint").select("doc_id", "root")
-    representatives = signed.join(firsts.toDF("fingerprint", "doc_id"), ["fingerprint", "doc_id"])
-
-    members = _neighbourhoods(representatives, matching)
-    involved = docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    representatives = materialize(
+        signed.where(F.col("n_shingles") > 0)
+        .groupBy("fingerprint")
+        .agg(*(F.min(name).alias(name) for name in ("doc_id", "n_shingles", "buckets")))
+    )
+
+    members = materialize(_neighbourhoods(representatives))
+    sizes = members.groupBy("leader").agg(_block_count(matching).alias("blocks"))
+    crowded = materialize(sizes.where(F.col("blocks") > 1))
+    # These ids grow with the corpus, so they are joined the same way at every size.
+    wanted = members.select("doc_id").distinct().hint("merge")
+    involved = docs.join(wanted, "doc_id", "left_semi")
     sets = materialize(map_texts(involved, partial(_full_sets, matching), _SETS))
     sets = sets.where(F.size("shingles") > 0)
-    links = materialize(_compare(_blocks(members), sets, matching))
-    crowds = members.where(F.col("blocks") > 1)
-    if not crowds.isEmpty():
-        further = _compare(_tiles_across_blocks(crowds, links, sets, matching), sets, matching)
-        links = links.union(materialize(further))
+    links = materialize(_compare(_blocks(members, crowded), sets, matching))
+    if not crowded.isEmpty():
+        tiles = _tiles_across_blocks(members.join(crowded, "leader"), links, sets, matching)
+        links = links.union(materialize(_compare(tiles, sets, matching)))
 
-    links = links.select("doc_id", "root").union(copies).where(F.col("doc_id") != F.col("root"))
     component = F.coalesce("component_id", "doc_id")
+    grouped = representatives.join(_components(links), "doc_id", "left")
+    groups = grouped.select("fingerprint", component.alias("component_id"))
     return (
-        signed.groupBy("doc_id")
-        .agg(F.max("n_shingles").alias("n_shingles"))
-        .join(_components(materialize(links)), "doc_id", "left")
-        .withColumns({"component_id": component, "kept": component == F.col("doc_id")})
+        signed.join(groups, "fingerprint", "left")
+        .groupBy("doc_id")
+        .agg(F.max("n_shingles").alias("n_shingles"), F.min(component).alias("component_id"))
+        .withColumn("kept", F.col("component_id") == F.col("doc_id"))
     )
 
 
@@ -132,18 +136,15 @@ def _full_sets(matching: Matching, chunks: Batches) -> Batches:
         )
 
 
-def _neighbourhoods(representatives: DataFrame, matching: Matching) -> DataFrame:
-    """The members of each ``leader``, itself included, and how many ``blocks`` they need."""
+def _neighbourhoods(representatives: DataFrame) -> DataFrame:
+    """The members of each ``leader``, itself included. Leaders have the most bucket mates."""
     entries = representatives.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-    shared = materialize(entries.groupBy("bucket").count().where(F.col("count") > 1))
+    shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
     pull = F.sum("count").over(Window.partitionBy("doc_id"))
-    colliding = materialize(entries.join(shared, "bucket").withColumn("pull", pull))
+    colliding = materialize(join_back(entries, shared, "bucket").withColumn("pull", pull))
     leader = F.min_by("doc_id", F.struct(-F.col("pull"), "doc_id")).alias("leader")
-    leaders = materialize(colliding.groupBy("bucket").agg(leader))
-    members = colliding.join(leaders, "bucket").select("leader", "doc_id", "n_shingles").distinct()
-    members = materialize(members)
-    sizes = members.groupBy("leader").agg(_block_count(matching).alias("blocks"))
-    return members.join(materialize(sizes), "leader")
+    led = join_back(colliding, colliding.groupBy("bucket").agg(leader), "bucket")
+    return led.select("leader", "doc_id", "n_shingles").distinct()
 
 
 def _block_count(matching: Matching, counts: Column | bool = True) -> Column:
@@ -155,7 +156,8 @@ def _block_among(count: Column | str) -> Column:
     return F.pmod(F.xxhash64("doc_id"), count)
 
 
-def _blocks(members: DataFrame) -> DataFrame:
+def _blocks(members: DataFrame, crowded: DataFrame) -> DataFrame:
+    members = members.join(crowded, "leader", "left").fillna(1, "blocks")
     every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
     is_leader = F.col("doc_id") == F.col("leader")
     tiles = F.when(is_leader, every_block).otherwise(F.array(_block_among("blocks")))
@@ -172,19 +174,18 @@ def _tiles_across_blocks(
     shingles that occur under several labels, which is an exact bound on the intersection.
     """
     joined = links.where(F.col("root") == F.col("leader")).select("leader", "doc_id", "root")
-    label = F.coalesce("label", "doc_id")
+    labels = links.groupBy("doc_id").agg(F.min("root").alias("label"))
     crowds = materialize(
-        crowds.join(_labels(links), "doc_id", "left")
+        crowds.join(labels, "doc_id", "left")
         .join(joined.distinct(), ["leader", "doc_id"], "left")
-        .withColumn("label", label)
+        .withColumn("label", F.coalesce("label", "doc_id"))
         .withColumn("outside", F.col("root").isNull() & (F.col("doc_id") != F.col("leader")))
     )
     held = sets.join(crowds.select("doc_id", "label").distinct(), "doc_id").select(
         "doc_id", "label", F.explode("shingles").alias("shingle")
     )
     spread = held.groupBy("shingle").agg((F.min("label") != F.max("label")).alias("is_common"))
-    common = materialize(spread.where("is_common").select("shingle"))
-    reach = held.join(common, "shingle", "left_semi").groupBy("doc_id").count()
+    reach = join_back(held, spread.where("is_common"), "shingle").groupBy("doc_id").count()
     hopeful = materialize(
         crowds.join(reach, "doc_id").where(
             100 * F.col("count") >= matching.percent * F.col("n_shingles")
@@ -251,21 +252,9 @@ def _spanning_links(tile: pa.Table, matching: Matching) -> pa.Table:
     return tile.select(["leader", "doc_id"]).append_column("root", [roots]).filter(moved)
 
 
-def _labels(links: DataFrame) -> DataFrame:
-    return links.groupBy("doc_id").agg(F.min("root").alias("label"))
-
-
 def _components(links: DataFrame) -> DataFrame:
-    """The ``component_id`` of every linked document. Stars, the usual case, shrink in one step."""
-    ends = links.select("doc_id", "root").union(links.select("root", F.lit(None)))
-    labels = materialize(_labels(ends).withColumn("label", F.coalesce("label", "doc_id")))
-    between = links.join(labels.toDF("doc_id", "a"), "doc_id")
-    between = between.join(labels.toDF("root", "b"), "root")
-    merged = connected_components(between).withColumnRenamed("node", "label")
-    placed = materialize(
-        labels.join(merged, "label", "left").select(
-            "doc_id", F.coalesce("component", "label").alias("component")
-        )
-    )
-    smallest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return placed.join(materialize(smallest), "component").drop("component")
+    """Every linked ``doc_id`` with the smallest id that it is connected to."""
+    placed = materialize(connected_components(links.select("doc_id", "root").toDF("a", "b")))
+    smallest = placed.groupBy("component").agg(F.min("node").alias("component_id"))
+    named = join_back(placed, smallest, "component")
+    return named.select(F.col("node").alias("doc_id"), "component_id")

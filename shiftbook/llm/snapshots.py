@@ -1,18 +1,21 @@
 """Collapsing chat logs that record a conversation anew after every turn, and rendering the rest.
 
 The hash of a conversation's first k turns is the sum of their hashes, each keyed by its position.
-A sum can be rolled across tasks, so no conversation has to fit into one. Prefixes and whole
-conversations are made distinct before they meet in the anti-join, so a greeting or a conversation
-that millions share is one row there. Only Spark expressions are used.
+A sum can be rolled across tasks, which is done for conversations too long to be one part. Prefixes
+and whole conversations are made distinct before they meet in the anti-join, so a greeting or a
+conversation that millions share is one row there. Only Spark expressions are used.
 """
 
 import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shiftbook.functions.values import or_zero
 from shiftbook.llm.text import or_empty
+from shiftbook.operators.frames import union_all
 from shiftbook.operators.ordered import sum_before
 from shiftbook.sources.scratch import materialize
 
@@ -54,26 +57,45 @@ def format_conversations(
         role.alias("role"),
         text.alias("text"),
     )
-    distinct = messages.select(_MESSAGE_KEYS).distinct()
-    placed = materialize(sum_before(distinct, ["conv_id"], _MESSAGE_KEYS[1:], F.lit(1), "position"))
-    staying = placed.join(materialize(_maximal(placed)), "conv_id")
-    return _render(messages.join(staying, _MESSAGE_KEYS), template, turns_per_part)
+    lengths = messages.groupBy("conv_id").count()
+    lengthy = materialize(lengths.where(F.col("count") > turns_per_part).select("conv_id"))
+    short = messages.join(lengthy, "conv_id", "left_anti").repartition("conv_id")
+    rolled, in_parts = [_rolled(short, _sum_in_one_task)], [short.withColumn("part", F.lit(0))]
+    if not lengthy.isEmpty():
+        long = messages.join(lengthy, "conv_id", "left_semi")
+        rolled.append(materialize(_rolled(long, sum_before)))
+        part = F.expr(f"position div {turns_per_part:d}")
+        in_parts.append(long.join(rolled[-1], _MESSAGE_KEYS).withColumn("part", part))
+    maximal = _maximal(union_all(rolled))
+    return union_all(_render(own.join(maximal, "conv_id"), template) for own in in_parts)
+
+
+def _sum_in_one_task(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
+) -> DataFrame:
+    """:func:`sum_before` for keys that are known to have few rows."""
+    earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumn(name, or_zero(F.sum(value).over(earlier)))
 
 
-def _maximal(placed: DataFrame) -> DataFrame:
-    """The ``conv_id`` and ``n_copies`` of each conversation whose hash is no proper prefix's."""
-    # A step has 84 bits, so that a trillion of them still add up within a decimal.
+def _rolled(messages: DataFrame, running_sum: Callable[..., DataFrame]) -> DataFrame:
+    """Each distinct turn's ``position``, its own hash ``step`` and the ``rolled`` one before it."""
+    turns = messages.select(_MESSAGE_KEYS).distinct()
+    placed = running_sum(turns, ["conv_id"], _MESSAGE_KEYS[1:], F.lit(1), "position")
+    # A step has 84 bits, so that billions of them still add up within a decimal.
     high = F.xxhash64("position", "message").cast("decimal(19,0)")
     step = high * 2**20 + F.pmod(F.hash("position", "message"), F.lit(2**20))
-    steps = placed.select("conv_id", "position", step.cast("decimal(26,0)").alias("step"))
-    prefixes = (
-        sum_before(steps, ["conv_id"], ["position"], F.col("step"), "rolled")
-        .select(F.col("position").alias("length"), "rolled")
-        .distinct()
-    )
+    steps = placed.withColumn("step", step.cast("decimal(26,0)"))
+    return running_sum(steps, ["conv_id"], ["position"], F.col("step"), "rolled")
+
+
+def _maximal(turns: DataFrame) -> DataFrame:
+    """The ``conv_id`` and ``n_copies`` of each conversation whose hash is no proper prefix's."""
+    prefixes = turns.select(F.col("position").alias("length"), "rolled").distinct()
+    whole = F.sum("step").cast(prefixes.schema["rolled"].dataType)
     return (
-        steps.groupBy("conv_id")
-        .agg(F.count("*").alias("length"), F.sum("step").alias("rolled"))
+        turns.groupBy("conv_id")
+        .agg(F.count("*").alias("length"), whole.alias("rolled"))
         .groupBy("length", "rolled")
         .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
         .join(prefixes, ["length", "rolled"], "left_anti")
@@ -81,10 +103,10 @@ def _maximal(placed: DataFrame) -> DataFrame:
     )
 
 
-def _render(messages: DataFrame, template: ChatTemplate, turns_per_part: int) -> DataFrame:
+def _render(messages: DataFrame, template: ChatTemplate) -> DataFrame:
     role, text = (_defused(F.col(name), template) for name in ("role", "text"))
     turn = F.struct(
-        "position",
+        *_MESSAGE_KEYS[1:],
         F.concat(F.lit(template.begin), role, F.lit(template.after_role)).alias("head"),
         F.concat(text, F.lit(template.end)).alias("body"),
         (F.col("role") == template.learnt_role).alias("learnt"),
@@ -93,9 +115,8 @@ def _render(messages: DataFrame, template: ChatTemplate, turns_per_part: int) ->
     def written(own: Column) -> Column:
         return F.concat(own["head"], own["body"], F.lit(template.after_end))
 
-    part = F.expr(f"position div {turns_per_part:d}").alias("part")
     return (
-        messages.groupBy("conv_id", part, "n_copies")
+        messages.groupBy("conv_id", F.col("part").cast("long").alias("part"), "n_copies")
         .agg(F.sort_array(F.collect_set(turn)).alias("turns"))
         .select(
             "conv_id",

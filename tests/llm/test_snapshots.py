@@ -51,10 +51,11 @@ def test_rendering_of_nulls_ties_repeats_and_markers(spark):
     assert (tied.conv_id, tied.n_turns, tied.n_copies) == (2, 2, 2)
 
 
-def test_a_very_long_conversation_absorbs_its_snapshot_and_comes_in_parts(spark):
+def test_a_very_long_conversation_absorbs_its_snapshots_and_comes_in_parts(spark):
     said = ["x" * 2_000_000, *map(str, range(1, 2500))]
     rows = [(9, turn, "bot", own) for turn, own in enumerate(said)]
     rows += [(1, turn, "bot", own) for turn, own in enumerate(said[:1700])]
+    rows += [(2, turn, "bot", own) for turn, own in enumerate(said[:1000])]
     with settings(spark, MANY_PARTITIONS):
         template = ChatTemplate("[", "] ", ";", "", learnt_role="bot")
         parts = sorted(format_conversations(frame(spark, rows, TURNS), template, 1000).collect())

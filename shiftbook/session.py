@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Room for the list of splits of a very large import; anything bigger is shuffled instead.
     "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # Listing a few hundred folders directly is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Keep the generated code of long jobs from one batch or pass to the next.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The jobs run unattended, and recording call sites slows the building of their plans.

@@ -3,7 +3,8 @@
 Documents that belong to the same sources are interchangeable, so Spark sums them by that pattern
 and a min-cost flow decides how much of each pattern fills each quota, repeating as little as it
 can. A pattern's documents then queue in a seeded order, pass after pass, and each quota takes the
-next stretch of the queue. What remains is a few ticket ranges for each pattern, so that choosing
+next stretch of the queue. Near the end of a stretch, documents trade tickets so that it has its
+planned length. What remains is a few ticket ranges and trades for each pattern, so that choosing
 documents shuffles no text.
 """
 
@@ -16,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shiftbook.llm.borders import trades_at_cuts
 from shiftbook.llm.flow import Pattern, capped_targets, route
 from shiftbook.llm.passthrough import restore, set_aside
 from shiftbook.llm.text import word_count
@@ -30,6 +32,7 @@ _STRETCHES = pa.schema(
         "quota": pa.string(),
         "first": pa.int64(),
         "last": pa.int64(),
+        "length": pa.int64(),
     }
 )
 
@@ -41,7 +44,7 @@ def repeating_weights(*weights: float) -> Callable[[Sequence[str | None]], Weigh
 
 @dataclass(frozen=True)
 class Mix:
-    """A solved mix. ``ranges`` holds, for each pattern, the tickets that each quota draws."""
+    """A solved mix. ``ranges`` holds each pattern's traded tickets and those that a quota draws."""
 
     source_sizes: dict[str | None, int]
     targets: dict[str | None, float]
@@ -52,7 +55,7 @@ class Mix:
 
     def draw(self, docs: DataFrame) -> DataFrame:
         """Add ``quotas``, which names a source for each time that the mix takes the document."""
-        ticket = F.col("ticket")
+        ticket = F.coalesce(F.try_element_at("trades", F.col("ticket")), "ticket")
         drawn = F.filter("ranges", lambda own: ticket.between(own["lowest"], own["highest"]))
         queued = set_aside(docs, *_queue_keys(docs, self.sources, self.seed))
         placed = queued.join(F.broadcast(self.ranges), "pattern", "left")
@@ -84,22 +87,23 @@ def plan_mix(
     max_repeats: int = 3,
     cost_steps: int = 16,
     max_memberships: int = 100_000,
+    reach: int = 32,
     seed: int = 0,
 ) -> Mix:
     """Plan a mix of ``share`` times the corpus, with no document over ``max_repeats`` times.
 
     The column ``sources`` holds one name or an array of them; null is a source, and an empty array
     belongs to none. ``size`` defaults to the words of ``text``, and null counts as 0. A source
-    without a weight gets nothing. Each stretch ends at the document nearest to its planned length.
-    Repeated rows all count and are drawn together. The flow is solved in one process, so patterns
-    with over ``max_memberships`` names in all are refused; nothing is dropped to stay below that.
+    without a weight gets nothing. Each stretch comes as near to its planned length as the ``reach``
+    documents on either side of its end allow. Repeated rows all count and are drawn together. The
+    flow is solved in one process, so patterns with over ``max_memberships`` names in all are
+    refused; nothing is dropped to stay below that.
     """
     size = word_count("text") if size is None else F.greatest(size.cast("long"), F.lit(0))
     sized = docs.select(*_queue_keys(docs, sources, seed), size.alias("size"))
-    tickets = sized.groupBy("pattern", "ticket").agg(F.sum("size").alias("size"))
-    queue = sum_before(materialize(tickets), ["pattern"], ["ticket"], F.col("size"), "before")
+    tickets = materialize(sized.groupBy("pattern", "ticket").agg(F.sum("size").alias("size")))
 
-    found = queue.groupBy("pattern").sum("size").limit(max_memberships + 1).collect()
+    found = tickets.groupBy("pattern").sum("size").limit(max_memberships + 1).collect()
     if sum(max(1, len(pattern)) for pattern, _ in found) > max_memberships:
         raise ValueError(f"The patterns of sources hold over {max_memberships} names.")
     found.sort(key=lambda row: [_by_code_point(source) for source in row.pattern])
@@ -114,7 +118,8 @@ def plan_mix(
     targets = capped_targets(sizes, {s: weights.get(s, 0) for s in sizes}, budget, max_repeats)
     quotas = {source: round(target) for source, target in targets.items()}
     flow = route(capacities, quotas, max_repeats, cost_steps)
-    return Mix(sizes, targets, flow, _ticket_ranges(queue, capacities, flow), sources, seed)
+    stretches = docs.sparkSession.createDataFrame(_stretches(capacities, flow))
+    return Mix(sizes, targets, flow, _ticket_ranges(tickets, stretches, reach), sources, seed)
 
 
 def _by_code_point(source: str | None) -> tuple[bool, str]:
@@ -128,25 +133,38 @@ def _queue_keys(docs: DataFrame, sources: str, seed: int) -> tuple[Column, Colum
     return pattern.alias("pattern"), F.xxhash64(F.lit(seed), "doc_id").alias("ticket")
 
 
-def _ticket_ranges(
-    queue: DataFrame, capacities: dict[Pattern, int], flow: dict[Pattern, dict[str | None, int]]
-) -> DataFrame:
-    """Turn stretches of words into ranges of tickets. A document goes where its middle lies."""
+def _stretches(
+    capacities: dict[Pattern, int], flow: dict[Pattern, dict[str | None, int]]
+) -> pa.Table:
+    """The words that each quota takes in each pass over a pattern's queue of ``length`` words."""
     stretches = []
     for pattern, amounts in flow.items():
         length = capacities[pattern]
         for (quota, amount), last in zip(amounts.items(), accumulate(amounts.values())):
             first = last - amount
             for read in range(first // length * length, last, length):
-                values = (list(pattern), quota, first - read, last - read)
+                values = (list(pattern), quota, first - read, last - read, length)
                 stretches.append(dict(zip(_STRETCHES.names, values)))
-    stretches = queue.sparkSession.createDataFrame(pa.Table.from_pylist(stretches, _STRETCHES))
-    middle = F.col("before") + F.expr("size div 2")
+    return pa.Table.from_pylist(stretches, _STRETCHES)
+
+
+def _ticket_ranges(tickets: DataFrame, stretches: DataFrame, reach: int) -> DataFrame:
+    """Turn stretches of words into ranges of tickets. A document goes where its middle lies."""
+    size = F.col("size")
+    queue = sum_before(tickets.where(size > 0), ["pattern"], ["ticket"], size, "before")
+    cuts = stretches.where(F.col("last") < F.col("length")).select("pattern", "last")
+    trades = materialize(trades_at_cuts(queue, cuts.toDF("pattern", "cut"), reach))
+    ticket = F.coalesce("new_ticket", "ticket")
+    middle = F.coalesce("new_before", "before") + F.expr("size div 2")
+    traded = F.map_from_entries(F.collect_list(F.struct("ticket", "new_ticket"))).alias("trades")
+    moved = trades.where(F.col("ticket") != F.col("new_ticket")).groupBy("pattern").agg(traded)
     return materialize(
-        queue.join(F.broadcast(stretches), "pattern")
+        queue.join(trades, ["pattern", "ticket"], "left")
+        .join(F.broadcast(stretches), "pattern")
         .where((F.col("first") <= middle) & (middle < F.col("last")))
         .groupBy(*_STRETCHES.names)
-        .agg(F.min("ticket").alias("lowest"), F.max("ticket").alias("highest"))
+        .agg(F.min(ticket).alias("lowest"), F.max(ticket).alias("highest"))
         .groupBy("pattern")
         .agg(F.sort_array(F.collect_list(F.struct("quota", "lowest", "highest"))).alias("ranges"))
+        .join(moved, "pattern", "left")
     )

@@ -4,10 +4,12 @@ import random
 from collections import Counter
 from itertools import product
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shiftbook.llm import queries
+from shiftbook.llm.borders import nearest_subset
 from shiftbook.llm.flow import capped_targets, route
 from shiftbook.llm.mixing import plan_mix, repeating_weights
 from tests.llm.corpus import DOCUMENTS, text, with_clashes
@@ -73,11 +75,44 @@ def test_odd_rows_are_mixed_by_seed_and_keep_their_columns(spark):
         plan_mix(docs, weights, max_memberships=4)
 
 
-def test_the_query_misses_no_target_by_more_than_half_a_document(spark):
-    rows = queries.source_mix(spark, sample_data("sf0.01")).collect()
+@pytest.mark.parametrize("largest", [5, 3000, 10**12])
+def test_the_subset_is_as_near_as_any(largest):
+    dice = np.random.default_rng(0)
+    for _ in range(30):
+        sizes = dice.integers(1, largest, size=7)
+        goal = int(dice.integers(-2, sizes.sum() + 3))
+        best = min(abs(sizes @ taken - goal) for taken in product((0, 1), repeat=7))
+        assert abs(sizes @ nearest_subset(sizes, goal) - goal) <= best + largest // 10_000
+
+
+@pytest.mark.parametrize("documents, reach", [(90, 32), (3000, 16)])
+def test_quotas_that_share_documents_are_each_met_and_repeat_evenly(spark, documents, reach):
+    dice = random.Random(1)
+    rows = [(i, ["a", "b", "c"], dice.randint(5, 90) if i % 3 else 0) for i in range(documents)]
+    docs = frame(spark, rows, "doc_id long, tags array<string>, n int")
+    weights = {"a": 5, "b": 2, "c": 1}
+    with settings(spark, MANY_PARTITIONS):
+        mix = plan_mix(docs, weights, sources="tags", size=F.col("n"), share=1.9, reach=reach)
+    drawn = mix.draw(docs).where("n > 0").collect()
+    assert {len(row.quotas) for row in drawn} == {1, 2}
+    for quota, target in mix.targets.items():
+        assert abs(sum(row.n * row.quotas.count(quota) for row in drawn) - target) <= 1
+
+
+@pytest.mark.parametrize("seed", range(2))
+def test_a_document_far_above_the_target_gives_way_to_short_ones(spark, seed):
+    rows = [(i, "web", 10 if i else 5000) for i in range(20)]
+    docs = frame(spark, rows, "doc_id long, source string, n int")
+    mix = plan_mix(docs, {"web": 1}, size=F.col("n"), share=180 / 5190, seed=seed)
+    assert [row.n for row in mix.select(docs).collect()] == [10] * 18
+
+
+@pytest.mark.parametrize("scale, tolerance", [("sf0.001", 0.02), ("sf0.01", 0.001)])
+def test_the_query_comes_near_every_target(spark, scale, tolerance):
+    rows = queries.source_mix(spark, sample_data(scale)).collect()
     assert all(row.taken <= 3 * row.size for row in rows)
     for source in {row.source for row in rows}:
         own = [row for row in rows if row.source == source]
         assert own[0].source_size == sum(row.size for row in own)
         miss = abs(sum(row.taken for row in own) - own[0].target)
-        assert miss <= max(row.size for row in own) / 2 + 1
+        assert miss <= min(tolerance * own[0].target, max(row.size for row in own) / 2 + 1)

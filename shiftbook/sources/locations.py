@@ -22,6 +22,11 @@ class Location:
         """Whether a folder is there."""
         return self._files.isDirectory(self._path)
 
+    def is_file_of_at_most(self, size: int) -> bool:
+        """Whether a single file is there that has no more than ``size`` bytes."""
+        files, path = self._files, self._path
+        return files.isFile(path) and files.getFileStatus(path).getLen() <= size
+
     def depth(self) -> int:
         """How many names lead here from the root of the file system."""
         return self._files.makeQualified(self._path).depth()

@@ -28,6 +28,9 @@ class Matches(NamedTuple):
     score: np.ndarray
 
 
+NO_MATCHES = Matches(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+
+
 @dataclass(frozen=True)
 class Vectors:
     """Vectors as they were given, and their rotated directions as [block, vector, dimension]."""
@@ -36,6 +39,10 @@ class Vectors:
     original: np.ndarray
     blocks: np.ndarray
 
+    def take(self, rows: np.ndarray) -> "Vectors":
+        """Some of the vectors."""
+        return Vectors(self.ids[rows], self.original[rows], self.blocks[:, rows])
+
 
 def column_blocks(original: np.ndarray, rotation: np.ndarray, width: int) -> np.ndarray:
     """Rotate the directions of vectors and lay them out in blocks of ``width`` dimensions."""
@@ -57,8 +64,7 @@ def scan(page: Vectors, queries: Vectors, floors: np.ndarray, k: int, margin: fl
     """
     shares = _largest_shares(len(page.blocks), page.blocks.shape[2], margin)
     page_lengths, query_lengths = (np.linalg.norm(v.original, axis=1) for v in (page, queries))
-    floors = floors.copy()
-    best = Matches(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+    best, floors = NO_MATCHES, floors.copy()
     for slab in _slabs(len(page.ids), 2 * k):
         limits = 2 - 2 * (floors / query_lengths)[:, None] / page_lengths[slab]
         limits[queries.ids[:, None] == page.ids[slab]] = -1
@@ -67,16 +73,24 @@ def scan(page: Vectors, queries: Vectors, floors: np.ndarray, k: int, margin: fl
         row += slab.start
         scores = _inner_products(queries.original, query, page.original, row)
         found = (column[scores >= floors[query]] for column in (query, page.ids[row], scores))
-
-        both = Matches(*map(np.concatenate, zip(best, found)))
-        order = np.lexsort((both.vec_id, -both.score, both.query))
-        place = np.arange(len(order)) - np.searchsorted(both.query[order], both.query[order])
-        best = Matches(*(column[order[place < k]] for column in both))
-        last = order[place == k - 1]
-        floors[both.query[last]] = both.score[last]
+        best = best_of(best, Matches(*found), k, floors)
     return best
 
 
+def best_of(one: Matches, other: Matches, k: int, floors: np.ndarray) -> Matches:
+    """Each query's best ``k`` distinct ids. Where it has as many, its floor is raised in place."""
+    both = Matches(*map(np.concatenate, zip(one, other)))
+    order = np.lexsort((-both.score, both.vec_id, both.query))
+    is_first = np.ones(len(order), bool)
+    is_first[1:] = (np.diff(both.query[order]) != 0) | (np.diff(both.vec_id[order]) != 0)
+    order = order[is_first]
+    order = order[np.lexsort((-both.score[order], both.query[order]))]
+    place = np.arange(len(order)) - np.searchsorted(both.query[order], both.query[order])
+    last = order[place == k - 1]
+    floors[both.query[last]] = both.score[last]
+    return Matches(*(column[order[place < k]] for column in both))
+
+
 def _slabs(count: int, size: int) -> Iterator[slice]:
     first = 0
     while first < count:

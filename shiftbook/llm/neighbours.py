@@ -1,12 +1,13 @@
 """Nearest neighbours by inner product: inverted lists, each read by an adaptive dimension scan.
 
-Neither the vectors nor the queries are broadcast. A list is stored in pages and its queries come in
-batches, both of bounded size, and a task scans one page for one batch. A list that holds a third of
-all vectors is simply more pages.
+Neither the vectors nor the queries are broadcast. A list is stored in pages, and consecutive pages
+fill a shelf. A query travels once to each shelf that holds any of its lists. Shelves and batches of
+queries are of bounded size, and a task scans one shelf for one batch. A list that holds a third of
+all vectors is simply more shelves.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,12 +18,21 @@ from pyspark.sql import functions as F
 
 from shiftbook.functions.values import literal_array
 from shiftbook.llm.batches import Batches, from_lists, offsets_of, owners_of, to_lists
-from shiftbook.llm.dimension_scan import Vectors, column_blocks, directions, scan
+from shiftbook.llm.dimension_scan import (
+    NO_MATCHES,
+    Matches,
+    Vectors,
+    best_of,
+    column_blocks,
+    directions,
+    scan,
+)
 from shiftbook.operators.frames import shuffle_partitions
 from shiftbook.sources.scratch import materialize
 
-_PAGES = "list int, page long, ids array<long>, original binary, blocks binary"
-_MATCHES = "query_id long, vec_id long, score double, list int"
+_PAGES = "shelf long, list int, ids array<long>, value_type string, original binary, blocks binary"
+_MATCHES = "query_id long, vec_id long, score double"
+_PAGES_PER_SHELF = 2
 _ROWS_PER_STEP = 1024
 _TRAINING_PASSES = 10
 _TRAINING_VECTORS_PER_LIST = 8
@@ -36,7 +46,7 @@ class Layout:
     rotation: np.ndarray
     block_width: int
 
-    def vectors(self, rows: pa.Table) -> Vectors:
+    def vectors(self, rows: pa.Table | pa.RecordBatch) -> Vectors:
         """Rows of ``vec_id`` and ``embedding``, laid out for the scan."""
         original = _matrix(rows["embedding"], len(self.rotation))
         blocks = column_blocks(original, self.rotation, self.block_width)
@@ -53,6 +63,7 @@ class VectorIndex:
 
     layout: Layout
     list_sizes: np.ndarray
+    shelf_vectors: int
     pages: DataFrame
 
     def search(
@@ -62,7 +73,7 @@ class VectorIndex:
         *,
         probes: int | None = None,
         margin: float = 3.0,
-        batch_queries: int = 1024,
+        batch_queries: int = 8192,
     ) -> DataFrame:
         """Each query's ``k`` nearest others: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -81,7 +92,7 @@ class VectorIndex:
         floors = first.where(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "floor")
         further = routed.join(floors, "vec_id", "left").fillna(-math.inf, "floor")
         further = further.withColumn("lists", F.slice("lists", 2, len(self.list_sizes)))
-        return _ranked(read(further).unionByName(first.drop("rank")), k).drop("list")
+        return _ranked(read(further).unionByName(first.drop("rank")), k)
 
     def probes_for(
         self, queries: DataFrame, k: int, recall: float = 0.97, trials: int = 256
@@ -91,13 +102,18 @@ class VectorIndex:
         The trials are searched exactly, against all vectors.
         """
         layout, sample = self.layout, _sample(usable(queries), trials)
-        sample = sample.append_column("floor", [np.full(len(sample), -math.inf)])
+        if not len(sample):
+            return 1
+        asking, floors = layout.vectors(sample), np.full(len(sample), -math.inf)
 
         def exhaustive(batches: Batches) -> Batches:
             for pages in batches:
-                yield from _scan_pages(pages, sample, layout, k, math.inf).to_batches()
+                for own_list, page in _opened(pages, layout):
+                    found = _to_batch(scan(page, asking, floors, k, math.inf), asking)
+                    yield found.append_column("list", pa.repeat(own_list, len(found)))
 
-        truth = _ranked(self.pages.mapInArrow(exhaustive, _MATCHES), k).collect()
+        found = self.pages.mapInArrow(exhaustive, f"{_MATCHES}, list long")
+        truth = _ranked(found, k, "list").collect()
         closeness = dict(zip(sample["vec_id"].to_pylist(), layout.closeness(sample["embedding"])))
         needed = [(closeness[m.query_id] >= closeness[m.query_id][m.list]).sum() for m in truth]
         return int(np.quantile(needed or [1], recall, method="higher"))
@@ -105,20 +121,32 @@ class VectorIndex:
     def _read_lists(
         self, routed: DataFrame, k: int, margin: float, batch_queries: int
     ) -> DataFrame:
-        layout, keys = self.layout, ("list", "page", "batch")
-        visits = routed.select("vec_id", "embedding", "floor", F.explode("lists").alias("list"))
-        batches = _of_list(-(-_per_list(visits, len(self.list_sizes)) // batch_queries))
-        pages = _of_list(_per_list(self.pages, len(self.list_sizes), F.max("page") + 1))
-        own_batch = F.pmod(F.xxhash64("vec_id"), F.greatest(batches, F.lit(1)))
-        visits = visits.withColumn("batch", own_batch)
+        layout, keys = self.layout, ("shelf", "batch")
+        visits = self._visits(routed)
+        batches = F.ceil(F.count("*") / batch_queries).alias("batches")
+        loads = materialize(visits.groupBy("shelf").agg(batches))
+        every_batch = F.explode(F.sequence(F.lit(0), F.col("batches") - 1))
+        own_batch = F.pmod(F.xxhash64("vec_id"), "batches")
         stored, asking = (
-            rows.repartition(shuffle_partitions(rows), *keys).groupBy(*keys)
-            for rows in (_fanned(self.pages, "batch", batches), _fanned(visits, "page", pages))
+            rows.join(loads.alias("loads"), "shelf")
+            .select(*(F.col(name).alias(name) for name in rows.columns), batch.alias("batch"))
+            .repartition(shuffle_partitions(rows), *keys)
+            .groupBy(*keys)
+            for rows, batch in ((self.pages, every_batch), (visits, own_batch))
         )
         return stored.cogroup(asking).applyInArrow(
-            lambda page, batch: _scan_pages(page, batch, layout, k, margin), _MATCHES
+            lambda shelf, batch: _scan_shelf(shelf, batch, layout, k, margin), _MATCHES
         )
 
+    def _visits(self, routed: DataFrame) -> DataFrame:
+        """Each query once for every ``shelf`` that it reads, with its ``lists`` there."""
+        bounds = offsets_of(self.list_sizes)
+        first, last = (_by_list(at // self.shelf_vectors) for at in (bounds[:-1], bounds[1:] - 1))
+        shelves = F.flatten(F.transform("lists", lambda own: F.sequence(first[own], last[own])))
+        there = F.filter("lists", lambda own: F.col("shelf").between(first[own], last[own]))
+        visits = routed.withColumn("shelf", F.explode(F.array_distinct(shelves)))
+        return visits.withColumn("lists", there)
+
 
 def usable(vectors: DataFrame) -> DataFrame:
     """``vec_id`` and ``embedding`` of the rows with an id and a finite, non-zero vector."""
@@ -155,11 +183,17 @@ def build_index(
         return pa.array(layout.closeness(embeddings).argmax(axis=1), pa.int32())
 
     listed = materialize(_extended(vectors, nearest_list, "list", "int"))
-    sizes = _per_list(listed, len(layout.centroids))
-    page = F.pmod(F.xxhash64("vec_id"), _of_list(sizes // page_vectors + 1))
-    pages = listed.withColumn("page", page).groupBy("list", "page")
-    pages = pages.applyInArrow(lambda rows: _to_page(rows, layout), _PAGES)
-    return VectorIndex(layout, sizes, materialize(pages))
+    sizes = _list_sizes(listed, len(layout.centroids))
+    shelf_vectors, own = _PAGES_PER_SHELF * page_vectors, F.col("list")
+    # The lists lie one after the other, and a vector takes any place in its own.
+    place = _by_list(offsets_of(sizes))[own] + F.pmod(F.xxhash64("vec_id"), _by_list(sizes)[own])
+    pages = (
+        listed.withColumn("page", F.floor(place / page_vectors))
+        .withColumn("shelf", F.floor(place / shelf_vectors))
+        .groupBy("list", "page")
+        .applyInArrow(lambda rows: _to_page(rows, layout), _PAGES)
+    )
+    return VectorIndex(layout, sizes, shelf_vectors, materialize(pages))
 
 
 def _sample(vectors: DataFrame, size: int, count: int | None = None) -> pa.Table:
@@ -213,17 +247,13 @@ def _with_lists(
     return to_lists(order[is_read], offsets_of(is_read.sum(axis=1)))
 
 
-def _per_list(rows: DataFrame, lists: int, total: Column | None = None) -> np.ndarray:
-    found = dict(rows.groupBy("list").agg(F.count("*") if total is None else total).collect())
+def _list_sizes(rows: DataFrame, lists: int) -> np.ndarray:
+    found = dict(rows.groupBy("list").count().collect())
     return np.array([found.get(own, 0) for own in range(lists)])
 
 
-def _of_list(values: np.ndarray) -> Column:
-    return literal_array(values.tolist(), "bigint")[F.col("list")]
-
-
-def _fanned(rows: DataFrame, name: str, count: Column) -> DataFrame:
-    return rows.where(count > 0).withColumn(name, F.explode(F.sequence(F.lit(0), count - 1)))
+def _by_list(values: np.ndarray) -> Column:
+    return literal_array(values.tolist(), "bigint")
 
 
 def _to_page(rows: pa.Table, layout: Layout) -> pa.Table:
@@ -231,40 +261,58 @@ def _to_page(rows: pa.Table, layout: Layout) -> pa.Table:
     ids = rows["vec_id"].to_numpy()
     order = np.lexsort((original @ layout.rotation[:, 0], ids))
     page = layout.vectors(rows.take(order[np.unique(ids[order], return_index=True)[1]]))
+    # Vectors that came in single precision lose nothing when they are stored in it.
+    value_type = "<f4" if rows["embedding"].type.value_type == pa.float32() else "<f8"
     return pa.table(
         {
+            "shelf": rows["shelf"][:1],
             "list": rows["list"][:1],
-            "page": rows["page"][:1],
             "ids": [page.ids],
-            "original": [page.original.tobytes()],
+            "value_type": [value_type],
+            "original": [page.original.astype(value_type).tobytes()],
             "blocks": [page.blocks.tobytes()],
         }
     )
 
 
-def _scan_pages(
-    pages: pa.Table | pa.RecordBatch, queries: pa.Table, layout: Layout, k: int, margin: float
+def _opened(pages: pa.Table | pa.RecordBatch, layout: Layout) -> Iterator[tuple[int, Vectors]]:
+    """The list and the vectors of each page."""
+    for row in range(len(pages)):
+        ids = pages["ids"][row].values.to_numpy()
+        stored = np.frombuffer(pages["original"][row].as_buffer(), pages["value_type"][row].as_py())
+        blocks = np.frombuffer(pages["blocks"][row].as_buffer(), np.float32)
+        original = stored.astype(float).reshape(len(ids), -1)
+        page = Vectors(ids, original, blocks.reshape(-1, len(ids), layout.block_width))
+        yield pages["list"][row].as_py(), page
+
+
+def _scan_shelf(
+    shelf: pa.Table, queries: pa.Table, layout: Layout, k: int, margin: float
 ) -> pa.Table:
-    schema = pa.schema({"query_id": "int64", "vec_id": "int64", "score": "double", "list": "int32"})
-    found = [schema.empty_table()]
-    if len(queries):
-        asking, floors = layout.vectors(queries), queries["floor"].to_numpy()
-        for row in range(len(pages)):
-            ids = pages["ids"][row].values.to_numpy()
-            original = np.frombuffer(pages["original"][row].as_buffer()).reshape(len(ids), -1)
-            blocks = np.frombuffer(pages["blocks"][row].as_buffer(), np.float32)
-            page = Vectors(ids, original, blocks.reshape(-1, len(ids), layout.block_width))
-            query, vec_id, score = scan(page, asking, floors, k, margin)
-            own_list = pa.repeat(pages["list"][row], len(query))
-            found.append(pa.table([asking.ids[query], vec_id, score, own_list], schema=schema))
-    return pa.concat_tables(found)
-
-
-def _ranked(matches: DataFrame, k: int) -> DataFrame:
+    """Each query's best ``k`` in its lists on a shelf. A page raises the floors for the next."""
+    pages, found = list(_opened(shelf, layout)), []
+    for step in queries.combine_chunks().to_batches(_ROWS_PER_STEP):
+        asking, best, floors = layout.vectors(step), NO_MATCHES, step["floor"].to_numpy().copy()
+        lists, offsets = from_lists(step["lists"])
+        askers = owners_of(offsets)
+        for own_list, page in pages:
+            if len(rows := askers[lists == own_list]):
+                near = scan(page, asking.take(rows), floors[rows], k, margin)
+                best = best_of(best, near._replace(query=rows[near.query]), k, floors)
+        found.append(_to_batch(best, asking))
+    return pa.Table.from_batches(found)
+
+
+def _to_batch(matches: Matches, queries: Vectors) -> pa.RecordBatch:
+    query, vec_id, score = matches
+    return pa.record_batch({"query_id": queries.ids[query], "vec_id": vec_id, "score": score})
+
+
+def _ranked(matches: DataFrame, k: int, *details: str) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (
         matches.groupBy("query_id", "vec_id")
-        .agg(F.max("score").alias("score"), F.min("list").alias("list"))
-        .select("query_id", rank.alias("rank"), "vec_id", "score", "list")
+        .agg(F.max("score").alias("score"), *(F.min(name).alias(name) for name in details))
+        .select("query_id", rank.alias("rank"), "vec_id", "score", *details)
         .where(F.col("rank") <= k)
     )

@@ -60,6 +60,17 @@ def test_all_lists_without_a_margin_are_exact_with_copies_and_uneven_lengths(spa
     assert max(len(page.ids) for page in index.pages.collect()) < 130
 
 
+def test_single_precision_and_an_id_in_two_lists_lose_nothing(spark):
+    matrix = np.random.default_rng(3).normal(size=(400, 8)).astype(np.float32).astype(float)
+    rows = [(i % 390, own) for i, own in enumerate(matrix.tolist())]
+    vectors = frame(spark, rows, "vec_id long, embedding array<float>")
+    index = build_index(vectors, lists=40)
+    found = index.search(vectors.where("vec_id = 20"), 389, probes=40, margin=math.inf).collect()
+    scores = (matrix * matrix[20]).cumsum(axis=1)[:, -1]
+    assert sorted(row.vec_id for row in found) == [i for i in range(390) if i != 20]
+    assert all(row.score in scores[row.vec_id :: 390] for row in found)
+
+
 def test_clustered_vectors_need_few_lists(spark):
     dice = np.random.default_rng(2)
     matrix = dice.normal(size=(40, 32))[np.arange(4000) % 40] + 0.4 * dice.normal(size=(4000, 32))

@@ -11,6 +11,7 @@ from shiftbook.llm.near_duplicates import near_duplicate_groups
 from shiftbook.llm.neighbours import build_index
 from shiftbook.llm.secret_examples import starter_scanner
 from shiftbook.llm.snapshots import format_conversations
+from shiftbook.llm.tables import read_documents, read_table
 from shiftbook.llm.text import word_count
 from shiftbook.llm.token_store import write_token_store
 from shiftbook.llm.tokenizer import tokenizer_file
@@ -20,7 +21,7 @@ from shiftbook.sources.scratch import materialize, scratch_folder
 
 def token_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all token ids, read them back, and give each document's place and checksum."""
-    docs, folder = _table(spark, data_dir, "documents"), scratch_folder(spark, "tokens")
+    docs, folder = read_documents(spark, data_dir), scratch_folder(spark, "tokens")
     store = write_token_store(docs, folder, tokenizer_file("byte_bpe_50k.json"), end_id=2)
     return store.read(as_bytes=True).select(
         "doc_id",
@@ -34,7 +35,7 @@ def token_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_ngram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents with a class trigram model that has not seen a seventh of them."""
-    docs = _table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     model = train_class_model(docs.where(~held_out))
     return model.score(docs).select(
@@ -51,12 +52,14 @@ def class_ngram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose five-word shingles are at least 75% alike."""
-    return near_duplicate_groups(_table(spark, data_dir, "documents"))
+    return near_duplicate_groups(read_documents(spark, data_dir))
 
 
 def harmonic_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 ids, and give each piece's place and checksum."""
-    return stages.pack_sequences(spark, _table(spark, data_dir, "documents"), data_dir).select(
+    # Every task leaves its last sequence part empty, so a small table is not dealt out.
+    docs = read_table(spark, data_dir, "documents")
+    return stages.pack_sequences(spark, docs, data_dir).select(
         "doc_id",
         "start",
         "length",
@@ -70,30 +73,30 @@ def harmonic_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def maximal_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render the conversations that no longer one begins with, each only once."""
-    return format_conversations(_table(spark, data_dir, "conversations"))
+    return format_conversations(read_table(spark, data_dir, "conversations"))
 
 
 def line_frequency_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its measures, its loss to boilerplate lines and its verdict."""
-    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "source")
+    docs = read_documents(spark, data_dir).select("doc_id", "text", "source")
     return apply_quality_rules(docs).drop("text", "source", "clean_text")
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List everything that looks like a credential, and whether the forest takes it for one."""
-    docs = _table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     return starter_scanner(docs).findings(docs)
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth vector, find the twenty others with the largest inner product."""
-    vectors = _table(spark, data_dir, "embeddings")
+    vectors = read_table(spark, data_dir, "embeddings")
     return build_index(vectors).search(vectors.where(F.col("vec_id") % 20 == 0), k=20)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reweigh the sources at an unchanged total, and give the words taken of each document."""
-    docs = _table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     sized = materialize(docs.select("doc_id", "source", word_count("text").alias("size")))
     mix = plan_mix(sized, stages.SOURCE_WEIGHTS, size=F.col("size"))
     copies = F.size("quotas")
@@ -107,9 +110,5 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade every document from 0, harmless, to 3, learning from the ones flagged in ``labels``."""
-    docs, labels = (_table(spark, data_dir, name) for name in ("documents", "labels"))
+    docs, labels = read_documents(spark, data_dir), read_table(spark, data_dir, "labels")
     return labelled_examples(docs, labels, "toxic").graded_by_abuse().fit().score(docs)
-
-
-def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")

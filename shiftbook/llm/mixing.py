@@ -21,7 +21,7 @@ from shiftbook.llm.borders import trades_at_cuts
 from shiftbook.llm.flow import Pattern, capped_targets, route
 from shiftbook.llm.passthrough import restore, set_aside
 from shiftbook.llm.text import word_count
-from shiftbook.operators.ordered import sum_before
+from shiftbook.operators.ordered import number_rows, sum_before
 from shiftbook.sources.scratch import materialize
 
 Weights = Mapping[str | None, float]
@@ -44,7 +44,7 @@ def repeating_weights(*weights: float) -> Callable[[Sequence[str | None]], Weigh
 
 @dataclass(frozen=True)
 class Mix:
-    """A solved mix. ``ranges`` holds each pattern's traded tickets and those that a quota draws."""
+    """A solved mix. ``ranges`` holds each pattern's trades and the tickets that quotas draw."""
 
     source_sizes: dict[str | None, int]
     targets: dict[str | None, float]
@@ -152,6 +152,7 @@ def _ticket_ranges(tickets: DataFrame, stretches: DataFrame, reach: int) -> Data
     """Turn stretches of words into ranges of tickets. A document goes where its middle lies."""
     size = F.col("size")
     queue = sum_before(tickets.where(size > 0), ["pattern"], ["ticket"], size, "before")
+    queue = number_rows(queue, ["pattern", "ticket"], "rank")
     cuts = stretches.where(F.col("last") < F.col("length")).select("pattern", "last")
     trades = materialize(trades_at_cuts(queue, cuts.toDF("pattern", "cut"), reach))
     ticket = F.coalesce("new_ticket", "ticket")

@@ -7,9 +7,10 @@ own row. Only Spark expressions are used, and no text is shuffled.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shiftbook.functions.values import or_zero
 from shiftbook.llm.forest import Forest, train_forest
 from shiftbook.llm.passthrough import given, restore, set_aside
 from shiftbook.llm.text import or_empty
@@ -66,19 +67,26 @@ class SecretScanner:
 
         Positions count code points from 0. Other columns are ignored.
         """
-        each = self._judged(docs, path).withColumn("row", F.monotonically_increasing_id())
-        pairs = F.posexplode(F.arrays_zip("candidates", "chances"))
-        each = each.select("row", given("doc_id").alias("doc_id"), pairs)
-        found, chance = F.col("col.candidates"), F.col("col.chances")
+
+        def passed(own: Column) -> Column:
+            return (own["gap"] + F.length(own["lead"]) + F.length(own["value"])).cast("long")
+
+        stops = _running_totals(F.transform("candidates", passed)).alias("stops")
+        each = F.inline(F.arrays_zip("candidates", "chances", stops))
+        found, chance = F.col("candidates"), F.col("chances")
         kinds = (F.when(found["lead"].rlike(f"^{own[0]}"), kind) for kind, own in KINDS.items())
         length = F.length(found["value"]).cast("long")
-        passed = found["gap"] + F.length(found["lead"]) + length
-        stop = F.sum("passed").over(Window.partitionBy("row").orderBy("pos"))
         return (
-            each.withColumns({"kind": F.coalesce(*kinds), "length": length, "passed": passed})
-            .withColumns({"start": stop - F.col("length"), "probability": chance})
-            .select("doc_id", "kind", "start", "length", "probability")
-            .withColumn("is_secret", F.col("probability") >= self.threshold)
+            self._judged(docs, path)
+            .select(given("doc_id").alias("doc_id"), each)
+            .select(
+                "doc_id",
+                F.coalesce(*kinds).alias("kind"),
+                (F.col("stops") - length).alias("start"),
+                length.alias("length"),
+                chance.alias("probability"),
+                (chance >= self.threshold).alias("is_secret"),
+            )
         )
 
     def redact(self, docs: DataFrame, path: str = "source", mask: str = "[REDACTED]") -> DataFrame:
@@ -155,6 +163,17 @@ def _cut(docs: DataFrame, path: str) -> DataFrame:
     return evaluate_once(rows, candidates=F.transform("matches", candidate))
 
 
+def _running_totals(values: Column) -> Column:
+    """The sums up to each element. Every pass doubles their span, so the cost is O(n log n)."""
+
+    def doubled(sums: Column, power: Column) -> Column:
+        span = F.pow(2, power).cast("int")
+        return F.transform(sums, lambda own, index: own + or_zero(F.get(sums, index - span)))
+
+    last_power = F.floor(F.log2(F.greatest(F.size(values), F.lit(1))))
+    return F.aggregate(F.sequence(F.lit(0), last_power), values, doubled)
+
+
 def _features(found: Column, dictionary: Sequence[str]) -> Column:
     value, lead, path = found["value"], found["lead"], found["path"]
     length = F.greatest(F.length(value), F.lit(1))

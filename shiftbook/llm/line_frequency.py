@@ -20,14 +20,14 @@ from shiftbook.sources.scratch import materialize
 class QualityLimits:
     """When a line is boilerplate, and when a document is rejected.
 
-    A line goes if more than ``line_docs`` documents of its host hold it, and more than the share
-    ``line_share`` of them. A document is depleted if over ``lost_percent`` of its words go that
-    way. It fails the base rules with under ``min_words`` words, or over ``repeat_percent`` of them
-    in repeated windows.
+    A line goes if more than ``line_docs`` documents of its host hold it, however large the host. A
+    caller may also ask that more than the share ``line_share`` of them do. A document is depleted
+    if over ``lost_percent`` of its words go that way. It fails the base rules with under
+    ``min_words`` words, or over ``repeat_percent`` of them in repeated windows.
     """
 
     line_docs: int = 4
-    line_share: float = 0.01
+    line_share: float = 0.0
     lost_percent: int = 50
     min_words: int = 50
     repeat_percent: int = 50
@@ -85,17 +85,17 @@ def _frequent_lines(rows: DataFrame, limits: QualityLimits) -> DataFrame:
         .where(F.col("words") > 0)
         .withColumn("line", F.xxhash64(normalised(F.col("line"))))
     )
-    hosts = hashed.groupBy("host").agg(F.countDistinct("content").alias("host_docs"))
     shared = (
         hashed.groupBy("host", "line")
         .agg(F.countDistinct("content").alias("line_docs"))
         .where(F.col("line_docs") > limits.line_docs)
     )
-    frequent = materialize(
-        shared.join(materialize(hosts), "host")
-        .where(F.col("line_docs") > limits.line_share * F.col("host_docs"))
-        .select("host", "line")
-    )
+    if limits.line_share:
+        hosts = hashed.groupBy("host").agg(F.countDistinct("content").alias("host_docs"))
+        shared = shared.join(materialize(hosts), "host").where(
+            F.col("line_docs") > limits.line_share * F.col("host_docs")
+        )
+    frequent = materialize(shared.select("host", "line"))
     return (
         hashed.join(frequent, ["host", "line"], "left_semi")
         .groupBy(*keys)

@@ -267,6 +267,29 @@ def test_alike_orphans_are_spread_over_the_free_and_accepted_employees(spark):
     assert len(found) == 9
 
 
+def first_choices_of_a_crew(spark, hours):
+    """The first suggestion by true owner, when a crew of these hours lacks its ids for a day."""
+    shifts = [row for employee in hours for row in weekday_shifts(employee, 8, hours[employee])]
+    day = date(2023, 1, 11)
+    known = with_odd_rows(spark, [row for row in shifts if row[2] != day])
+    staged = [as_staged((row[0], None, *row[2:])) for row in shifts if row[2] == day]
+    roster = frame(spark, [(employee, "Ewa") for employee in hours], schemas.EMPLOYEES)
+    found = suggest_owners(roster, frame(spark, staged, schemas.STAGED_WORKTIMES), known)
+    owners = dict(row[:2] for row in shifts)
+    return {owners[row.id]: row.suggested_employee_id for row in found.where("place = 1").collect()}
+
+
+def test_each_orphan_of_a_crowd_meets_its_best_candidate_in_any_block(spark, monkeypatch):
+    monkeypatch.setattr("shiftbook.models.orphans.ROWS_PER_BLOCK", 7)
+    hours = {1000 + n: 8 + 7 * n / 3600 for n in range(80)}
+    assert first_choices_of_a_crew(spark, hours) == {employee: employee for employee in hours}
+
+
+def test_a_crew_larger_than_a_shortlist_is_spread_over_all_its_members(spark):
+    hours = dict.fromkeys(range(1000, 1080), 8)
+    assert sorted(first_choices_of_a_crew(spark, hours).values()) == list(hours)
+
+
 @pytest.mark.parametrize("scale, share", [("sf0.01", 0.65), ("sf0.1", 0.4)])
 def test_hidden_owners_are_often_among_the_suggestions(spark, scale, share):
     roster, staged = read_staging(spark, sample_data(scale))

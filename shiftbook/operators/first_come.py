@@ -1,9 +1,10 @@
 """First come, first served, where a claimant gets all of its keys or none of them.
 
 Whether one claimant wins depends on whether the earlier ones did, in chains of any length. Joins
-settle those who are first for all their keys, and everyone whom they beat. The rest fall into
-groups that share no key, which are settled side by side. A group too long for one task is cut into
-stretches, and all that one hands to the next is the held keys that are still wanted.
+settle those who are first for all their keys, and everyone whom they beat, and are repeated while
+they make headway. The rest fall into groups that share no key, which are settled side by side. A
+group too long for one task is cut into stretches, and all that one hands to the next is the held
+keys that are still wanted.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,10 @@ from shiftbook.sources.scratch import materialize, scratch_table
 
 CLAIMS_PER_TASK = 20_000
 
+# The joins go on while a pass settles this share of the claims. On a long chain, each pass would
+# read all of them to settle two claimants.
+LEAST_HEADWAY = 0.1
+
 _CLAIMANT = ["queue", "turn"]
 _KEY = ["queue", "key"]
 
@@ -26,19 +31,27 @@ def losers(claims: DataFrame, claims_per_task: int = CLAIMS_PER_TASK) -> DataFra
 
     ``claims`` has one row per ``queue``, ``turn`` and ``key``. Queues are independent.
     """
-    contested = _with_first_and_last(_contested(claims))
+    pending, lost = _with_first_and_last(_contested(claims)), []
+    left = pending.count()
+    while True:
+        decided = materialize(_sure_cases(pending))
+        lost.append(decided.where(~F.col("is_first")).select(*_CLAIMANT))
+        pending = pending.join(decided, _CLAIMANT, "left_anti").drop("first", "last")
+        pending = _with_first_and_last(pending).where(F.col("first") < F.col("last"))
+        before, left = left, pending.count()
+        if not left:
+            return union_all(lost)
+        if before - left < LEAST_HEADWAY * before:
+            winners = _winners(_in_stretches(pending, claims_per_task))
+            return union_all([*lost, pending.select(*_CLAIMANT).subtract(winners)])
+
+
+def _sure_cases(claims: DataFrame) -> DataFrame:
+    """Each claimant that ``is_first`` for all its keys, and those whom such a one beats."""
     is_first = F.bool_and(F.col("turn") == F.col("first")).alias("is_first")
-    sure = contested.groupBy(*_CLAIMANT).agg(is_first).where("is_first")
-    held = contested.join(sure, _CLAIMANT, "left_semi").select(*_KEY)
-    decided = materialize(contested.join(held, _KEY, "left_semi").groupBy(*_CLAIMANT).agg(is_first))
-    lost = decided.where(~F.col("is_first")).select(*_CLAIMANT)
-
-    pending = contested.join(decided, _CLAIMANT, "left_anti").drop("first", "last")
-    pending = _with_first_and_last(pending).where(F.col("first") < F.col("last"))
-    if pending.isEmpty():
-        return lost
-    winners = _winners(_in_stretches(pending, claims_per_task))
-    return lost.union(pending.select(*_CLAIMANT).subtract(winners))
+    sure = claims.groupBy(*_CLAIMANT).agg(is_first).where("is_first")
+    held = claims.join(sure, _CLAIMANT, "left_semi").select(*_KEY)
+    return claims.join(held, _KEY, "left_semi").groupBy(*_CLAIMANT).agg(is_first)
 
 
 def _contested(claims: DataFrame) -> DataFrame:

@@ -140,6 +140,16 @@ def test_first_come_first_served(spark, dice, claims_per_task):
     assert rows_of(found) == expected
 
 
+def test_a_crowd_behind_a_short_chain_is_settled_by_joins_alone(spark, monkeypatch):
+    monkeypatch.setattr(
+        "shiftbook.operators.first_come._winners", lambda _: pytest.fail("Settled in turn.")
+    )
+    claims = [("crowd", turn, key) for turn in range(3) for key in (turn, turn + 1)]
+    claims += [("crowd", turn, 1 if turn < 50 else 3) for turn in range(3, 100)]
+    found = losers(frame(spark, claims, "queue string, turn long, key long"))
+    assert rows_of(found) == [("crowd", turn) for turn in range(100) if turn not in (0, 2)]
+
+
 def test_the_rows_moved_grow_no_faster_than_a_chain(spark):
     def cost(length):
         claims = [("chain", turn, key) for turn in range(length) for key in (turn, turn + 1)]

@@ -75,6 +75,19 @@ def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return pc.list_flatten(lists).to_numpy(), offsets_of(pc.list_value_length(lists).to_numpy())
 
 
+def bytes_of(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of non-null texts, without a copy, and the offsets of the texts in them."""
+    bounds = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, 4 * texts.offset)
+    content = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+    return content[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def to_strings(content: np.ndarray, offsets: np.ndarray) -> pa.StringArray:
+    """One string for each stretch of some UTF-8 bytes."""
+    buffers = pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(content)
+    return pa.StringArray.from_buffers(len(offsets) - 1, *buffers)
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words, with A-Z in lower case, and the offsets of the texts among them.
 

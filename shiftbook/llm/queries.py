@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shiftbook.llm import stages
 from shiftbook.llm.class_model import train_class_model
+from shiftbook.llm.lexical_search import build_lexical_index
 from shiftbook.llm.line_frequency import apply_quality_rules
 from shiftbook.llm.mixing import plan_mix
 from shiftbook.llm.near_duplicates import near_duplicate_groups
@@ -13,6 +14,7 @@ from shiftbook.llm.secret_examples import starter_scanner
 from shiftbook.llm.snapshots import format_conversations
 from shiftbook.llm.tables import read_documents, read_table
 from shiftbook.llm.text import word_count
+from shiftbook.llm.token_counts import count_tokens
 from shiftbook.llm.token_store import write_token_store
 from shiftbook.llm.tokenizer import tokenizer_file
 from shiftbook.llm.toxicity import labelled_examples
@@ -112,3 +114,15 @@ def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade every document from 0, harmless, to 3, learning from the ones flagged in ``labels``."""
     docs, labels = read_documents(spark, data_dir), read_table(spark, data_dir, "labels")
     return labelled_examples(docs, labels, "toxic").graded_by_abuse().fit().score(docs)
+
+
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all documents, and find the twenty that match each benchmark item best."""
+    index = build_lexical_index(read_documents(spark, data_dir), scratch_folder(spark, "terms"))
+    return index.search(read_table(spark, data_dir, "benchmark"), k=20)
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count every document's bytes and tokens, and flag those of more than 512 tokens."""
+    counts = count_tokens(read_documents(spark, data_dir), tokenizer_file("byte_bpe_50k.json"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 512)

@@ -17,12 +17,12 @@ from shiftbook.deliveries.admission import LOADED, RefusedFilesError
 from shiftbook.deliveries.feeds import EMPLOYEE_FEED, FEEDS, WORKTIME_FEED, Feed
 from shiftbook.operators.keys import KeyViolationError
 from shiftbook.plans import archive, export, external, load, reconcile, recovery, staging, updates
-from shiftbook.plans.warehouse import Warehouse
+from shiftbook.plans.warehouse import ALL_TABLES, Warehouse
 from shiftbook.reports import published
 from shiftbook.reports.monthly import REPORTS
 from shiftbook.session import build_session
 from shiftbook.sources.database import Database
-from shiftbook.sources.delimited import list_deliveries
+from shiftbook.sources.namespace import Namespace
 from shiftbook.streaming import announcements, duty, lines, staged
 
 _FEEDS = {feed.name: feed for feed in FEEDS}
@@ -44,7 +44,8 @@ _STREAM_JOBS = {
 _OPTIONS = {
     "warehouse": {"help": "folder of the tables"},
     "data_dir": {"help": "a data folder or a warehouse"},
-    "table": {"help": "name of a table of the warehouse"},
+    "table": {"choices": list(ALL_TABLES), "metavar": "table", "help": "a table of the warehouse"},
+    "statement": {"help": "SQL over the tables and the three reports"},
     "report": {"choices": list(REPORTS)},
     "feed": {"choices": list(_FEEDS)},
     "inbox": {"help": "a delivered file, or a folder of them"},
@@ -58,6 +59,9 @@ _OPTIONS = {
     "--year": {"required": True, "type": int},
     "--cutoff": {"required": True, "type": date.fromisoformat, "help": "as yyyy-mm-dd"},
     "--to": {"required": True, "help": "folder to write to"},
+    "--database": {"help": "the name of the tables' database in Spark's catalog"},
+    "--lines": {"action": "store_true", "help": "also record what became of every line"},
+    "--compact": {"action": "store_true", "help": "merge small files once nothing is waiting"},
     "--strict": {"action": "store_true", "help": "fail instead of setting faulty input aside"},
     "--resume": {"action": "store_true", "help": "go on with a load that stopped"},
     "--redo": {"type": date.fromisoformat, "help": "replace only the month of this date"},
@@ -89,13 +93,30 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _reset(spark: SparkSession, options: Namespace) -> None:
-    """Recreate the five tables empty."""
-    Warehouse(spark, options.warehouse).reset()
+    """Drop the five tables and create them empty."""
+    warehouse = _warehouse(spark, options)
+    warehouse.reset()
+    _show_replaced(warehouse)
+
+
+def _drop(spark: SparkSession, options: Namespace) -> None:
+    """Drop the five tables and the records about them."""
+    warehouse = _warehouse(spark, options)
+    warehouse.drop()
+    _show_replaced(warehouse)
+
+
+def _sql(spark: SparkSession, options: Namespace) -> None:
+    """Enter the tables and the reports in Spark's catalog, and run a statement on them."""
+    warehouse = _warehouse(spark, options)
+    warehouse.require_loaded()
+    warehouse.register_for_sql()
+    _deliver(spark.sql(options.statement), options)
 
 
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Import both feeds into empty tables and validate them."""
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = _warehouse(spark, options)
     load.run_load(warehouse, options.employees, options.worktimes, options.strict, options.resume)
     _show_refused(warehouse, *FEEDS)
     warehouse.summary().show()
@@ -103,67 +124,68 @@ def _load(spark: SparkSession, options: Namespace) -> None:
 
 def _import(spark: SparkSession, options: Namespace) -> None:
     """Replace a staging table by the files that may load."""
-    warehouse = Warehouse(spark, options.warehouse)
-    staging.import_files(warehouse, _FEEDS[options.feed], options.inbox, options.strict)
-    _show_refused(warehouse, _FEEDS[options.feed])
+    warehouse, feed = _warehouse(spark, options), _FEEDS[options.feed]
+    staging.import_files(warehouse, feed, options.inbox, options.strict, options.lines)
+    _show_refused(warehouse, feed)
 
 
 def _import_new(spark: SparkSession, options: Namespace) -> None:
     """Add to a staging table the files that no earlier run has read."""
-    feed = _FEEDS[options.feed]
-    staging.IncrementalImport(spark, options.warehouse, feed, options.inbox).run().show()
-    for delivery in list_deliveries(spark, options.inbox).dropna().toLocalIterator():
-        print(f"Not read, because Spark skips its name: {delivery.hidden_name}")
+    job = staging.IncrementalImport(_warehouse(spark, options), _FEEDS[options.feed], options.inbox)
+    job.run().show()
+    for delivery in job.waiting():
+        print(f"{delivery.file_id} was not read: {delivery.reason}")
 
 
 def _record(spark: SparkSession, options: Namespace) -> None:
     """Keep every line of the new files, for the queries on delivery history."""
-    staging.DeliveryRecord(spark, options.warehouse, _FEEDS[options.feed], options.inbox).run()
+    target = _warehouse(spark, options).namespace
+    staging.DeliveryRecord(spark, target, _FEEDS[options.feed], options.inbox).run()
 
 
 def _cleanse(spark: SparkSession, options: Namespace) -> None:
     """Validate staging and replace the clean tables and the error log."""
-    warehouse = Warehouse(spark, options.warehouse)
-    load.cleanse(warehouse, *warehouse.staged())
-    warehouse.summary().show()
+    warehouse = _warehouse(spark, options)
+    for name, rows in load.cleanse(warehouse, *warehouse.staged()).items():
+        print(f"{name}: {rows} rows")
 
 
 def _append(spark: SparkSession, options: Namespace) -> None:
     """Validate staging and add it to the clean tables, refusing keys that they hold."""
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = _warehouse(spark, options)
     updates.append_delivery(warehouse, *warehouse.staged(), options.strict, options.delivery).show()
 
 
 def _merge(spark: SparkSession, options: Namespace) -> None:
     """Validate staging, merge it into the clean tables and log its rejects."""
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = _warehouse(spark, options)
     actions = updates.merge_delivery(warehouse, *warehouse.staged(), options.delivery)
     actions.groupBy("entity", "action").count().show()
 
 
 def _recover(spark: SparkSession, options: Namespace) -> None:
     """Repair the rows that a load rejected, and add those that then pass."""
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = _warehouse(spark, options)
     recovery.recover_rejects(warehouse)
     recovery.recovery_report(warehouse).groupBy("entity", "recovered").count().show()
 
 
 def _reconcile(spark: SparkSession, options: Namespace) -> None:
     """Write what became of every line of the files of a load."""
-    warehouse, inboxes = Warehouse(spark, options.warehouse), (options.employees, options.worktimes)
+    warehouse, inboxes = _warehouse(spark, options), (options.employees, options.worktimes)
     fates = reconcile.reconcile_files(warehouse, *inboxes, options.to)
     fates.groupBy("feed", "fate").count().show()
 
 
 def _report(spark: SparkSession, options: Namespace) -> None:
     """Report a month's absence, hours or overtime."""
-    clean = Warehouse(spark, options.warehouse).clean()
+    clean = _warehouse(spark, options).clean()
     _deliver(REPORTS[options.report](*clean, options.month, options.year), options)
 
 
 def _close_month(spark: SparkSession, options: Namespace) -> None:
     """Load both feeds and publish a month's three reports."""
-    warehouse, inboxes = Warehouse(spark, options.warehouse), (options.employees, options.worktimes)
+    warehouse, inboxes = _warehouse(spark, options), (options.employees, options.worktimes)
     load.close_month(warehouse, *inboxes, options.month, options.year, options.to, options.strict)
     _show_refused(warehouse, *FEEDS)
 
@@ -171,10 +193,11 @@ def _close_month(spark: SparkSession, options: Namespace) -> None:
 def _publish(spark: SparkSession, options: Namespace) -> None:
     """Write every employee's attendance, or every shift's detail, as a table by month."""
     employees, worktimes = Warehouse(spark, options.warehouse).clean()
+    target = Namespace(spark, options.to, options.database)
     if options.publication == "attendance":
-        published.publish_attendance(employees, worktimes, options.to, options.redo)
+        published.publish_attendance(employees, worktimes, target, options.redo)
     else:
-        published.publish_shift_details(worktimes, options.to, options.redo)
+        published.publish_shift_details(worktimes, target, options.redo)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -185,34 +208,36 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
         roster = "with" if needs_roster else "without"
         raise UsageError(f"{options.job} takes {len(kind.inputs)} source(s), {roster} --roster.")
     lookups = [spark.read.schema(schemas.EMPLOYEES).parquet(options.roster)] if needs_roster else []
-    job = kind(spark, options.to, *lookups)
+    job = kind(spark, Namespace(spark, options.to, options.database), *lookups)
     job.start(*job.watch(*options.sources), every=options.every).awaitTermination()
+    if options.compact:
+        job.compact()
     _deliver(job.result(), options)
 
 
 def _archive(spark: SparkSession, options: Namespace) -> None:
     """Move people who are off the staged roster and no longer work to another warehouse."""
-    live, departed = Warehouse(spark, options.warehouse), Warehouse(spark, options.to)
+    live, departed = _warehouse(spark, options), Warehouse(spark, options.to)
     archive.archive_departed(live, departed, live.temp_employees.read(), options.cutoff)
 
 
 def _export(spark: SparkSession, options: Namespace) -> None:
     """Write the clean tables as files in the delivery format."""
-    employees, worktimes = Warehouse(spark, options.warehouse).clean()
+    employees, worktimes = _warehouse(spark, options).clean()
     export.export_feed(employees, EMPLOYEE_FEED, options.to)
     export.export_feed(worktimes, WORKTIME_FEED, options.to)
 
 
 def _check_keys(spark: SparkSession, options: Namespace) -> None:
     """Fail unless the clean tables keep their primary keys and their foreign key."""
-    Warehouse(spark, options.warehouse).check_keys()
+    _warehouse(spark, options).check_keys()
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
-    """Merge a table's small files, and list the folders that it no longer needs."""
-    table = Warehouse(spark, options.warehouse).table(options.table)
-    table.compact()
-    print(*table.unused_folders(), sep="\n")
+    """Merge the small files that appends have left in a table."""
+    warehouse = _warehouse(spark, options)
+    warehouse.table(options.table).compact()
+    _show_replaced(warehouse)
 
 
 def _cleanse_database(spark: SparkSession, options: Namespace) -> None:
@@ -225,7 +250,7 @@ def _cleanse_database(spark: SparkSession, options: Namespace) -> None:
 
 def _copy_database(spark: SparkSession, options: Namespace) -> None:
     """Fill a warehouse with the five tables of a relational database."""
-    external.copy_to_warehouse(_database(spark, options), Warehouse(spark, options.warehouse))
+    external.copy_to_warehouse(_database(spark, options), _warehouse(spark, options))
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
@@ -237,10 +262,12 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 
 _COMMANDS = {
     "reset": (_reset, "warehouse"),
+    "drop": (_drop, "warehouse"),
+    "sql": (_sql, "warehouse statement --output --show"),
     "load": (_load, "warehouse --employees --worktimes --strict --resume"),
     "report": (_report, "warehouse report --month --year --output --show"),
     "close-month": (_close_month, "warehouse --employees --worktimes --month --year --to --strict"),
-    "import": (_import, "warehouse feed inbox --strict"),
+    "import": (_import, "warehouse feed inbox --strict --lines"),
     "import-new": (_import_new, "warehouse feed inbox"),
     "record": (_record, "warehouse feed inbox"),
     "cleanse": (_cleanse, "warehouse"),
@@ -249,7 +276,7 @@ _COMMANDS = {
     "recover": (_recover, "warehouse"),
     "reconcile": (_reconcile, "warehouse --employees --worktimes --to"),
     "publish": (_publish, "warehouse publication --to --redo"),
-    "stream": (_stream, "job sources --to --roster --every --output --show"),
+    "stream": (_stream, "job sources --to --roster --every --compact --output --show"),
     "archive": (_archive, "warehouse --to --cutoff"),
     "export": (_export, "warehouse --to"),
     "check-keys": (_check_keys, "warehouse"),
@@ -266,6 +293,8 @@ def _parser() -> ArgumentParser:
     for name, (run, option_names) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         _add_options(command, option_names)
+        if {"warehouse", "job"} & set(option_names.split()):
+            _add_options(command, "--database")
         command.set_defaults(run=run)
 
     queries = commands.choices["query"].add_subparsers(dest="query", required=True, metavar="name")
@@ -289,6 +318,10 @@ def _settings_of(query: Callable[..., DataFrame]) -> dict[str, object]:
     return {one.name: one.default for one in parameters if type(one.default) in _PARSERS}
 
 
+def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
+    return Warehouse(spark, options.warehouse, options.database)
+
+
 def _database(spark: SparkSession, options: Namespace) -> Database:
     login = json.loads(options.login.read_text(encoding="utf-8")) if options.login else {}
     return Database(spark, options.url, login, text_type=options.text_type)
@@ -303,6 +336,11 @@ def _show_refused(warehouse: Warehouse, *feeds: Feed) -> None:
             refused.orderBy("file_id").show(truncate=False)
 
 
+def _show_replaced(warehouse: Warehouse) -> None:
+    if folder := warehouse.replaced_files():
+        print(f"Files of earlier runs that no table needs any more are in {folder}")
+
+
 def _deliver(rows: DataFrame, options: Namespace) -> None:
     if options.output:
         rows.write.parquet(options.output)

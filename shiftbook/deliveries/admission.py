@@ -1,15 +1,20 @@
 """Which files may load. A file loads whole or not at all.
 
-A file is *sound* if all its data lines are well-formed and no key occurs twice in it. Its verdict
-is the first that applies of ``hidden``, ``malformed``, ``repeated_key``, ``key_taken`` and
-``loaded``. Files take their turns in the order of ``file_id``, which may be a number or a name.
+A file is *sound* if it is UTF-8 throughout, all its data lines are well-formed and no key occurs
+twice in it. Its verdict is the first that applies of ``hidden``, ``incomplete``, ``not_utf8``,
+``malformed``, ``repeated_key``, ``key_taken`` and ``loaded``. Files take their turns in the order
+of ``file_id``, which may be a number or a name.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftbook.deliveries.feeds import (
     EMPLOYEE_FEED,
+    ENCODING,
     WORKTIME_FEED,
     Feed,
     holds_data,
@@ -18,8 +23,10 @@ from shiftbook.deliveries.feeds import (
 )
 from shiftbook.functions.values import or_zero
 from shiftbook.operators.first_come import losers
-from shiftbook.operators.frames import labelled, union_all
+from shiftbook.operators.frames import labelled
+from shiftbook.operators.lookup import with_keys_of
 from shiftbook.operators.ordered import sum_before
+from shiftbook.sources.delimited import Delivery, as_rows
 from shiftbook.sources.scratch import materialize
 from shiftbook.sources.tables import Table
 
@@ -27,53 +34,91 @@ LOADED = "loaded"
 
 _FILES_NAMED_IN_ERROR = 20
 
+# Up to these numbers of files, their names are broadcast, or written into a filter.
+_FILES_BROADCAST = 100_000
+_FILES_IN_FILTER = 1000
+
 
 class RefusedFilesError(Exception):
     """A strict import met files that cannot load."""
 
 
-def file_verdicts(lines: DataFrame, feed: Feed, staged: DataFrame | None = None) -> DataFrame:
+class _Refusal(NamedTuple):
+    """A verdict, the wording of its reason, and an aggregate: the first line or key at fault."""
+
+    verdict: str
+    reason: str
+    first: Column
+
+
+def file_verdicts(
+    lines: DataFrame,
+    feed: Feed,
+    deliveries: Sequence[Delivery] = (),
+    staged: DataFrame | None = None,
+) -> DataFrame:
     """From split lines, each file's ``verdict``, ``data_lines`` and, if refused, the ``reason``.
 
-    A sound file loads unless one of its keys is in ``staged`` or in an earlier sound file.
+    A sound file loads unless one of its keys is in ``staged`` or in an earlier sound file. If the
+    lines come from a list of ``deliveries``, all of those get a verdict, read or not. Only keys and
+    file ids are shuffled, and a file's repeats of a key are counted before that.
     """
-    taken_keys = []
+    # Without the filter Spark would infer it for just one use, and shuffle the claims twice.
+    claims = _claims(lines.where(F.col("file_id").isNotNull()), _own_key(feed))
+    has_fault = F.coalesce("garbled_line", "malformed_line", _repeated_key()).isNotNull()
+    unsound = claims.where(has_fault).select("file_id").distinct().withColumn("unsound", F.lit(1))
+    is_small = 0 < len(deliveries) <= _FILES_BROADCAST
+    claims = claims.join(F.broadcast(unsound) if is_small else unsound, "file_id", "left")
     if staged is not None:
         staged_keys = staged.select(F.col(feed.key).alias("key"))
-        taken_keys.append(materialize(staged_keys.join(_keys(lines, feed), "key", "left_semi")))
-    claims = materialize(_claims(lines, feed, *taken_keys))
-    files = _inspect(claims, ["file_id"])
-    sound_claims = _of_sound_files(claims, files, ["file_id"])
-    # A key has one claim per file, so this window is never larger than the list of files.
-    turn = F.row_number().over(Window.partitionBy("key").orderBy("file_id"))
-    too_late = sound_claims.withColumn("turn", turn).where(F.col("turn") > 1).drop("turn")
-    too_late = union_all([too_late, *(sound_claims.join(keys, "key") for keys in taken_keys)])
-    taken = too_late.groupBy("file_id").agg(F.min("key").alias("taken_key"))
-    is_taken = F.col("taken_key").isNotNull()
-    taken_reason = F.format_string("key %d was delivered before", "taken_key")
-    return files.join(taken, "file_id", "left").select(
-        "file_id",
-        F.when(is_taken, "key_taken").otherwise(F.col("verdict")).alias("verdict"),
-        "data_lines",
-        F.when(is_taken, taken_reason).otherwise(F.col("reason")).alias("reason"),
-    )
+        claims = claims.unionByName(with_keys_of(staged_keys, _keys(lines, feed), "key"), True)
 
+    # A key has one claim per file, so this window is never larger than the list of files. Nulls
+    # sort first, which puts staging before the sound files and those before the others.
+    turn = F.row_number().over(Window.partitionBy("key").orderBy("unsound", "file_id"))
+    claims = claims.withColumn("taken", F.when(turn > 1, F.col("key"))).dropna(subset="file_id")
+    key_taken = _Refusal("key_taken", "key %d was delivered before", F.min("taken"))
+    if not deliveries:
+        return _inspect(claims, ["file_id"], key_taken)
+    listed, is_ready = as_rows(lines.sparkSession, deliveries), F.col("obstacle").isNull()
+    claims = claims.unionByName(listed.where(is_ready).select("file_id"), True)
+    waiting = listed.where(~is_ready).select("file_id", "obstacle", F.lit(0), "reason")
+    return _inspect(claims, ["file_id"], key_taken).union(waiting)
+
+
+def refused_files() -> Column:
+    """An aggregate of verdicts: the refused files, or null if they are too many for a filter."""
+    names = F.collect_list(F.when(F.col("verdict") != LOADED, F.col("file_id")))
+    return F.when(F.size(names) <= _FILES_IN_FILTER, names)
 
-def with_unread_files(verdicts: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Verdicts for all the deliveries of an inbox, also those from which no line was read."""
-    hidden = F.col("hidden_name")
-    return deliveries.join(verdicts, "file_id", "full").select(
-        "file_id",
-        F.coalesce(F.when(hidden.isNotNull(), "hidden"), "verdict", F.lit(LOADED)).alias("verdict"),
-        or_zero("data_lines").alias("data_lines"),
-        F.coalesce(F.concat(F.lit("Spark skips the name "), hidden), "reason").alias("reason"),
-    )
 
+def admitted_rows(
+    lines: DataFrame, feed: Feed, verdicts: DataFrame, refused: Sequence[str] | None = None
+) -> DataFrame:
+    """The staging rows among the split lines of the files that load.
 
-def admitted_rows(lines: DataFrame, feed: Feed, verdicts: DataFrame) -> DataFrame:
-    """The staging rows among the split lines of the files that load."""
+    Where the ``refused`` files are known by name, that spares the join with the verdicts.
+    """
+    rows = lines.where(holds_data())
+    if refused is not None:
+        return rows.where(~F.col("file_id").isin(*refused)).select(*feed.fields)
     loaded = verdicts.where(F.col("verdict") == LOADED)
-    return lines.where(holds_data()).join(loaded, "file_id", "left_semi").select(*feed.fields)
+    return rows.join(loaded, "file_id", "left_semi").select(*feed.fields)
+
+
+def line_report(lines: DataFrame, feed: Feed, verdicts: DataFrame) -> DataFrame:
+    """Every data line with its ``fault`` or its fields, and whether its file was ``loaded``."""
+    return (
+        lines.where(holds_data())
+        .join(verdicts, "file_id")
+        .select(
+            "file_id",
+            "line_no",
+            "fault",
+            (F.col("verdict") == LOADED).alias("loaded"),
+            *(F.when(is_well_formed(), F.col(name)).alias(name) for name in feed.fields),
+        )
+    )
 
 
 def require_all_loaded(verdicts: Table) -> None:
@@ -93,7 +138,7 @@ def replay(employee_lines: DataFrame, worktime_lines: DataFrame) -> DataFrame:
     """
     file = ["feed", "file_id"]
     by_feed = {
-        feed.name: _claims(split_lines(lines, feed), feed)
+        feed.name: _contested_claims(split_lines(lines, feed), feed)
         for feed, lines in ((EMPLOYEE_FEED, employee_lines), (WORKTIME_FEED, worktime_lines))
     }
     claims = materialize(labelled("feed", by_feed))
@@ -108,38 +153,49 @@ def replay(employee_lines: DataFrame, worktime_lines: DataFrame) -> DataFrame:
     )
 
 
+def _own_key(feed: Feed) -> Column:
+    return F.when(holds_data() & is_well_formed(), F.col(feed.key))
+
+
+def _repeated_key() -> Column:
+    return F.when(F.col("lines") > 1, F.col("key"))
+
+
 def _keys(lines: DataFrame, feed: Feed) -> DataFrame:
     return lines.where(holds_data() & is_well_formed()).select(F.col(feed.key).alias("key"))
 
 
-def _claims(lines: DataFrame, feed: Feed, *taken_keys: DataFrame) -> DataFrame:
-    """The data lines per file and contested key. A file's other lines share one row without a key.
+def _claims(lines: DataFrame, key: Column) -> DataFrame:
+    """The data lines per file and key. A file's lines without a key share one row."""
+    line = F.col("line_no")
+    return lines.groupBy("file_id", key.alias("key")).agg(
+        F.count_if(holds_data()).alias("lines"),
+        F.min(F.when(F.col("fault") == ENCODING, line)).alias("garbled_line"),
+        F.min(F.when(holds_data() & ~is_well_formed(), line)).alias("malformed_line"),
+    )
 
-    Only the search for keys seen twice shuffles all keys, and it carries nothing else along.
-    """
-    sightings = union_all([_keys(lines, feed), *taken_keys]).groupBy("key").count()
+
+def _contested_claims(lines: DataFrame, feed: Feed) -> DataFrame:
+    """:func:`_claims` in which only the keys that were seen twice count as keys."""
+    sightings = _keys(lines, feed).groupBy("key").count()
     contested = materialize(sightings.where(F.col("count") > 1).select("key"))
-    own_key = F.when(holds_data() & is_well_formed(), F.col(feed.key))
-    malformed_line = F.when(holds_data() & ~is_well_formed(), F.col("line_no"))
-    return (
-        lines.join(contested, own_key == F.col("key"), "left")
-        .groupBy("file_id", "key")
-        .agg(F.count_if(holds_data()).alias("lines"), F.min(malformed_line).alias("malformed_line"))
-    )
+    return _claims(lines.join(contested, _own_key(feed) == F.col("key"), "left"), F.col("key"))
 
 
-def _inspect(claims: DataFrame, file: list[str]) -> DataFrame:
-    """Each file's verdict if it were the only one."""
-    line = F.min("malformed_line")
-    key = F.min(F.when(F.col("lines") > 1, F.col("key")))
-    verdict = F.when(line.isNotNull(), "malformed").when(key.isNotNull(), "repeated_key")
-    reason = F.when(line.isNotNull(), F.format_string("line %d is malformed", line)).when(
-        key.isNotNull(), F.format_string("key %d is repeated", key)
+def _inspect(claims: DataFrame, file: list[str], *further: _Refusal) -> DataFrame:
+    """Each file's verdict by its own faults, and then by any ``further`` ones."""
+    refusals = (
+        _Refusal("not_utf8", "line %d is not UTF-8", F.min("garbled_line")),
+        _Refusal("malformed", "line %d is malformed", F.min("malformed_line")),
+        _Refusal("repeated_key", "key %d is repeated", F.min(_repeated_key())),
+        *further,
     )
+    verdicts = (F.when(first.isNotNull(), verdict) for verdict, _, first in refusals)
+    reasons = (F.when(at.isNotNull(), F.format_string(text, at)) for _, text, at in refusals)
     return claims.groupBy(*file).agg(
-        verdict.otherwise(LOADED).alias("verdict"),
-        F.sum("lines").alias("data_lines"),
-        reason.alias("reason"),
+        F.coalesce(*verdicts, F.lit(LOADED)).alias("verdict"),
+        or_zero(F.sum("lines")).alias("data_lines"),
+        F.coalesce(*reasons).alias("reason"),
     )
 
 

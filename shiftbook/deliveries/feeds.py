@@ -2,6 +2,9 @@
 
 Fields are bound by position. The last field takes any further separators, missing fields are
 empty, and quotes are ordinary characters. An id is a signed 32-bit integer, or empty for 0.
+
+A line has at most one fault: ``encoding`` if its bytes are not UTF-8, or else that of its leftmost
+faulty field, ``conversion`` for an id and ``truncation`` for a text that is too long.
 """
 
 from dataclasses import dataclass
@@ -17,6 +20,8 @@ from shiftbook.sources.delimited import SEPARATOR
 
 MAX_FIELD_WIDTH = 255
 
+ENCODING = "encoding"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -59,20 +64,24 @@ def is_data_line() -> Column:
 
 
 def with_fields(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Add each line's fields. One that does not fit is null; ``faulty_field`` names the first."""
+    """Add each line's fields. One that does not fit is null; ``faulty_field`` names the first.
+
+    No field fits in a line that is not UTF-8, since splitting it would replace its bad bytes.
+    """
     values = {}
     for position, name in enumerate(feed.fields):
-        text = F.coalesce(F.get("texts", position), F.lit(""))
+        text = F.when(F.col("texts").isNotNull(), F.coalesce(F.get("texts", position), F.lit("")))
         values[name] = _id_value(text) if name in feed.id_fields else _text_value(text)
-    split = lines.withColumn("texts", F.split("raw_line", SEPARATOR, len(feed.fields)))
+    texts = F.when(F.is_valid_utf8("raw_line"), F.split("raw_line", SEPARATOR, len(feed.fields)))
+    split = lines.withColumn("texts", texts)
     faulty = F.coalesce(*(F.when(F.isnull(name), name) for name in feed.fields))
     return evaluate_once(split, **values).drop("texts").withColumn("faulty_field", faulty)
 
 
 def split_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Every line :func:`with_fields` in place of its text. It need not be numbered yet."""
-    is_blank = F.trim("raw_line") == ""
-    return with_fields(lines, feed).withColumn("is_blank", is_blank).drop("raw_line")
+    """Every line with its fields and its ``fault`` in place of its text. It needs no number yet."""
+    facts = {"fault": _fault(feed), "is_blank": F.trim("raw_line") == ""}
+    return with_fields(lines, feed).withColumns(facts).drop("raw_line")
 
 
 def holds_data() -> Column:
@@ -96,18 +105,19 @@ def well_formed_lines(lines: DataFrame, feed: Feed) -> DataFrame:
 
 
 def malformed_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """The lines that would fail an import, each with its leftmost faulty column and the reason."""
-    is_id = F.col("faulty_field").isin(feed.id_fields)
-    reason = F.when(is_id, "conversion").otherwise("truncation")
+    """The lines that would fail an import, each with its leftmost faulty column and the reason.
+
+    A line that is not UTF-8 has no such column, and is shown with U+FFFD for its bad bytes.
+    """
     return (
         parse_lines(lines, feed)
         .where(~is_well_formed())
         .select(
             "file_id",
             "line_no",
-            F.col("faulty_field").alias("column_name"),
-            reason.alias("reason"),
-            "raw_line",
+            F.when(F.is_valid_utf8("raw_line"), F.col("faulty_field")).alias("column_name"),
+            _fault(feed).alias("reason"),
+            F.make_valid_utf8("raw_line").alias("raw_line"),
         )
     )
 
@@ -125,6 +135,15 @@ def format_lines(rows: DataFrame, feed: Feed) -> DataFrame:
     return as_delivered(rows, feed).select(line.alias("raw_line"))
 
 
+def _fault(feed: Feed) -> Column:
+    return (
+        F.when(is_well_formed(), None)
+        .when(~F.is_valid_utf8("raw_line"), ENCODING)
+        .when(F.col("faulty_field").isin(feed.id_fields), "conversion")
+        .otherwise("truncation")
+    )
+
+
 def _id_value(text: Column) -> Column:
     digits = F.trim(text)
     number = F.when(digits == "", 0).when(digits.rlike(r"\A[+-]?[0-9]+\z"), digits.try_cast("int"))

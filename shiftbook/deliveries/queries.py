@@ -9,12 +9,12 @@ from shiftbook.deliveries import admission, history
 from shiftbook.deliveries.feeds import FEEDS, Feed, malformed_lines, split_lines
 from shiftbook.operators.frames import labelled
 from shiftbook.sources.dataset import read_archive, read_table
-from shiftbook.sources.scratch import scratch_table
+from shiftbook.sources.scratch import write_scratch
 
 
 def malformed_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside every line that would fail an import, with its file, column and reason."""
-    return scratch_table(spark, "quarantine").replace(_per_feed(spark, data_dir, malformed_lines))
+    return write_scratch(_per_feed(spark, data_dir, malformed_lines), "quarantine")
 
 
 def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def replay_file_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 def employee_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a versioned history of employee names from the repeated roster files."""
     versions = history.name_history(read_table(spark, data_dir, "employee_lines"))
-    return scratch_table(spark, "name_history").replace(versions)
+    return write_scratch(versions, "name_history")
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,6 +67,11 @@ def timestamp_of(at: Column) -> Column:
     return timestamp_literal(datetime.min) + at.cast("interval second")
 
 
+def moment_of(timestamp: Column) -> Column:
+    """A ``timestamp_ntz`` of whole seconds as a moment."""
+    return (timestamp - timestamp_literal(datetime.min)).cast("long")
+
+
 def period_of(at: Column, length: int) -> Column:
     """The number of the hour, day or other period of ``length`` seconds that holds a moment."""
     return F.floor(at / length)

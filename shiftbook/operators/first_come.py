@@ -14,7 +14,7 @@ from shiftbook.functions.values import set_fingerprint
 from shiftbook.operators.components import connected_components
 from shiftbook.operators.frames import union_all
 from shiftbook.operators.ordered import sum_before
-from shiftbook.sources.scratch import materialize, scratch_table
+from shiftbook.sources.scratch import materialize, write_scratch
 
 CLAIMS_PER_TASK = 20_000
 
@@ -85,11 +85,10 @@ def _in_stretches(pending: DataFrame, claims_per_task: int) -> DataFrame:
 
 def _winners(claims: DataFrame) -> DataFrame:
     """Settle the first stretches of all groups, then the second ones. Each is read on its own."""
-    stretches = scratch_table(claims.sparkSession, "stretches", partition_by="stretch")
-    claims = stretches.replace(claims)
+    claims = write_scratch(claims, "stretches", partition_by="stretch")
     border, winners = claims.select(*_KEY, "last").limit(0), []
-    for number in sorted(stretches.partitions_of(claims), key=int):
-        own = stretches.read([number])
+    for (number,) in sorted(claims.select("stretch").distinct().collect()):
+        own = claims.where(F.col("stretch") == number)
         beaten = own.join(border, _KEY, "left_semi").select(*_CLAIMANT)
         winners.append(materialize(_settle(own.join(beaten, _CLAIMANT, "left_anti"))))
         held = border.union(own.join(winners[-1], _CLAIMANT, "left_semi").select(*_KEY, "last"))

@@ -1,6 +1,6 @@
 """Small helpers on whole DataFrames."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,7 +45,19 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(rows: DataFrame, bytes_each: int) -> int:
+    """How many partitions rows need by Spark's estimate of their size, at most the session's."""
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return min(estimate // bytes_each + 1, shuffle_partitions(rows))
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that Spark knows to be empty while it plans."""
     columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
     return spark.range(0).select(*columns).where(F.lit(False))
+
+
+def few_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A handful of figures as a DataFrame of constants, which needs no Python worker."""
+    values = F.array(*(F.struct(*map(F.lit, row)).cast(f"struct<{schema}>") for row in rows))
+    return spark.range(1, numPartitions=1).select(F.inline(values))

@@ -5,16 +5,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiftbook.operators.lookup import with_keys_of
 from shiftbook.sources.scratch import materialize
-from shiftbook.sources.tables import Table
+from shiftbook.sources.tables import Draft, Table
 
 
 def compare(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     """Each incoming row with the ``previous`` row of its key, if any, and the ``action`` it takes.
 
     The action is ``inserted``, ``updated`` or ``unchanged``. A null differs from any value. The
-    stored rows are narrowed to the incoming keys first. Spark broadcasts those if they are few, and
-    then a small delivery shuffles none of the history.
+    stored rows are narrowed to the incoming keys first, so a small delivery scans only the pages
+    around its keys and shuffles none of the history.
     """
     incoming = materialize(incoming)
     whole_row = F.struct(*incoming.columns)
@@ -23,7 +24,7 @@ def compare(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
         .when(F.col("previous").eqNullSafe(whole_row), "unchanged")
         .otherwise("updated")
     )
-    touched = stored.join(materialize(incoming.select(key)), key, "left_semi")
+    touched = with_keys_of(stored, materialize(incoming.select(key)), key)
     previous = touched.select(key, whole_row.alias("previous"))
     return incoming.join(previous, key, "left").withColumn("action", action)
 
@@ -38,21 +39,22 @@ def rows_removed(changes: DataFrame) -> DataFrame:
     return changes.where(F.col("action") == "updated").select("previous.*")
 
 
-def apply_changes(table: Table, changes: DataFrame, key: str) -> None:
-    """Write a result of :func:`compare`. A row may move from one partition to another.
+def draft_changes(table: Table, changes: DataFrame) -> Draft:
+    """Draft a result of :func:`compare`. A row may move from one partition to another.
 
-    Only partitions that lose a row are rewritten; new rows elsewhere just add files.
+    Only partitions that lose a row are rewritten, and a table without partitions only if it does.
+    New rows elsewhere just add files.
     """
     added, removed = rows_added(changes), rows_removed(changes)
-    if not table.partition_by:
-        table.replace(table.read().join(removed.select(key), key, "left_anti").unionByName(added))
-        return
-    partitions = table.partitions_of(removed)
-    kept = table.read(partitions).join(removed.select(key), key, "left_anti")
-    table.replace_partitions(partitions, kept.unionByName(added))
+    if table.partition_by:
+        partitions = table.partitions_of(removed)
+    else:
+        partitions = [] if removed.isEmpty() else None
+    kept = table.read(partitions).join(removed.select(table.key), table.key, "left_anti")
+    return table.draft(kept.unionByName(added), partitions)
 
 
-def fold_into(
+def combine_into(
     table: Table,
     rows: DataFrame,
     combine: Callable[[DataFrame, DataFrame], DataFrame],
@@ -69,4 +71,4 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     def overwrite(stored: DataFrame, new: DataFrame) -> DataFrame:
         return new.unionByName(stored.join(new.select(*keys), list(keys), "left_anti"))
 
-    fold_into(table, rows, overwrite)
+    combine_into(table, rows, overwrite)

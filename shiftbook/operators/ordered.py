@@ -11,17 +11,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftbook.functions.values import literal_array, or_zero
-from shiftbook.sources.scratch import materialize
+from shiftbook.sources.scratch import materialize, materialize_and_measure
 
 # monotonically_increasing_id counts rows in its low 33 bits and holds the partition above them.
 _ROW_BITS = 33
+_MOST_RANGES = 2**24
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:
-    """Add a column that counts from ``first`` without gaps, in the given order."""
-    placed = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+def number_rows(
+    rows: DataFrame, order: Sequence[str], name: str, first: int = 1, ranges: int | None = None
+) -> DataFrame:
+    """Add a column that counts from ``first`` without gaps, in the given order.
+
+    ``ranges`` is the number of tasks that sort, which is otherwise left to Spark.
+    """
+    if ranges:
+        in_order = rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+    else:
+        in_order = rows.orderBy(*order)
     its_range = F.shiftright(name, _ROW_BITS)
-    sizes = dict(placed.groupBy(its_range).count().collect())
+    # With a bin to spare for every range, the histogram is an exact count of each one's rows.
+    placed, bins = materialize_and_measure(
+        in_order.withColumn(name, F.monotonically_increasing_id()),
+        F.histogram_numeric(its_range, F.lit(_MOST_RANGES)),
+    )
+    sizes = {index: int(size) for index, size in bins or []}
     earlier_sizes = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
     firsts = literal_array(accumulate(earlier_sizes, initial=first), "bigint")
     return placed.withColumn(name, firsts[its_range.cast("int")] + F.col(name) % 2**_ROW_BITS)

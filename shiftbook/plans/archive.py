@@ -18,6 +18,8 @@ def archive_departed(live: Warehouse, archive: Warehouse, roster: DataFrame, cut
     employee. Wherever a run stops, no row is lost, no live shift lacks its employee, and running
     again finishes the move.
     """
+    live.recover()
+    archive.recover()
     employees, worktimes = live.clean()
     recent = worktimes.where(
         (F.col("month_start") >= date_literal(cutoff.replace(day=1)))

@@ -18,12 +18,13 @@ from shiftbook.functions.clock import timestamp_literal
 from shiftbook.operators.frames import labelled, union_all
 from shiftbook.operators.merge import compare
 from shiftbook.plans import archive, export, load, reconcile, recovery, staging, updates
-from shiftbook.plans.trial import restore_inbox, restore_inboxes, trial_warehouse
+from shiftbook.plans.trial import restore_inbox, restore_inboxes, stored_tables, trial_warehouse
 from shiftbook.reports.totals import monthly_totals, restate
 from shiftbook.shifts import worked_shifts
 from shiftbook.sources.dataset import read_staging, read_stored, read_table
 from shiftbook.sources.delimited import as_archived, restore_files
-from shiftbook.sources.scratch import materialize, scratch_folder, scratch_table
+from shiftbook.sources.scratch import materialize, scratch_folder, scratch_namespace
+from shiftbook.sources.tables import Table
 from shiftbook.steps import side_by_side
 from shiftbook.validation.log import RECORD, named_records
 from shiftbook.validation.rules import valid_employees, valid_worktimes
@@ -52,9 +53,8 @@ def incremental_file_load(
     runs_missed = sum((arrival >= timestamp_literal(time)).cast("int") for time in run_times)
     files = materialize(lines.groupBy("file_id").agg((runs_missed + 1).alias("run_no")))
     arrivals = materialize(lines.join(files, "file_id"))
-    job = staging.IncrementalImport(
-        spark, scratch_folder(spark, "import"), WORKTIME_FEED, scratch_folder(spark, "inbox")
-    )
+    inbox = scratch_folder(spark, "inbox")
+    job = staging.IncrementalImport(trial_warehouse(spark), WORKTIME_FEED, inbox)
     runs = []
     for run_no in range(1, len(run_times) + 1):
         restore_files(arrivals.where(F.col("run_no") == run_no), job.inbox)
@@ -119,13 +119,13 @@ def recover_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reset_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh a full warehouse: empty its five tables, then load the staged delivery anew."""
+    """Refresh a full warehouse: drop its five tables, then load the staged delivery anew."""
     staged = {feed.staging_table: read_table(spark, data_dir, feed.staging_table) for feed in FEEDS}
     warehouse = trial_warehouse(spark)
-    warehouse.adopt(**staged, **_stored_tables(spark, data_dir))
-    stages = {"before": warehouse.summary()}
+    warehouse.adopt(**staged, **stored_tables(spark, data_dir))
+    stages = {"before": materialize(warehouse.summary())}
     warehouse.reset()
-    stages["reset"] = warehouse.summary()
+    stages["reset"] = materialize(warehouse.summary())
     warehouse.adopt(**staged)
     load.cleanse(warehouse, *warehouse.staged())
     stages["reloaded"] = warehouse.summary()
@@ -135,14 +135,14 @@ def reset_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_with_key_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Append the validated delivery to the stored tables, refusing keys that they hold already."""
     warehouse = trial_warehouse(spark)
-    warehouse.adopt(**_stored_tables(spark, data_dir))
+    warehouse.adopt(**stored_tables(spark, data_dir))
     return updates.append_delivery(warehouse, *read_staging(spark, data_dir), strict)
 
 
 def merge_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the whole delivery into the stored tables, and give every record's action and log."""
     warehouse = trial_warehouse(spark)
-    warehouse.adopt(**_stored_tables(spark, data_dir))
+    warehouse.adopt(**stored_tables(spark, data_dir))
     actions = updates.merge_delivery(warehouse, *read_staging(spark, data_dir), delivery="staged")
     in_order = F.sort_array(F.collect_list(F.struct("id", "message")))["message"]
     new_entries = warehouse.validation_errors.read().where(F.col("entity").isNotNull())
@@ -189,10 +189,11 @@ def restate_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = read_table(spark, data_dir, "stored_worktimes")
     employees, worktimes = read_staging(spark, data_dir)
     incoming = valid_worktimes(worktimes, valid_employees(employees))
-    totals = scratch_table(spark, "monthly_totals", partition_by="month_start")
+    counted = monthly_totals(worked_shifts(stored))
+    totals = Table(scratch_namespace(spark, "restated"), "totals", counted.schema, "month_start")
     _, changes = side_by_side(
         spark,
-        partial(totals.replace, monthly_totals(worked_shifts(stored))),
+        partial(totals.replace, counted),
         partial(materialize, compare(stored, incoming, "id")),
     )
     return restate(totals, changes)
@@ -216,9 +217,3 @@ def export_delimited_files(spark: SparkSession, data_dir: str) -> DataFrame:
         export.export_feed(rows, feed, folder)
     written = {feed.name: export.exported_lines(spark, feed, folder) for feed in FEEDS}
     return labelled("feed", written)
-
-
-def _stored_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    employees, worktimes = read_stored(spark, data_dir)
-    errors = read_table(spark, data_dir, "stored_errors")
-    return {"employees": employees, "worktimes": worktimes, "validation_errors": errors}

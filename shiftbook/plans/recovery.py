@@ -5,61 +5,78 @@ from pyspark.sql import functions as F
 
 from shiftbook.functions.clock import timestamp_of
 from shiftbook.operators.keys import require_none
+from shiftbook.operators.merge import compare
 from shiftbook.plans.warehouse import Warehouse, foreign_key_faults, primary_key_faults
 from shiftbook.shifts import with_moments, with_month
 from shiftbook.sources.scratch import materialize, scratch_scope
-from shiftbook.validation.log import RECORD, error_log, logged_rules, named_records
+from shiftbook.steps import side_by_side
+from shiftbook.validation.log import RECORD, error_log, named_records, records
 from shiftbook.validation.repair import with_repaired_names, with_repaired_times
-from shiftbook.validation.rules import accepted, check_employees, check_worktimes
-
-REMAINING_ERRORS = "remaining_errors"
+from shiftbook.validation.rules import (
+    accepted,
+    check_employees,
+    check_worktimes,
+    is_accepted,
+    valid_employees,
+)
 
 
 def recover_rejects(warehouse: Warehouse) -> None:
-    """Repair the staged rows that are not in the clean tables, and append those that now pass.
+    """Repair the staged rows that validation rejects, and append those that now pass.
 
-    A shift that only its employee's name had blocked passes unchanged. What is still wrong goes to
-    the side table ``remaining_errors``; staging and the first log stay as they are. A run may be
-    repeated, and then adds only what a stopped one left out.
+    A shift that only its employee's name had blocked passes unchanged. A repaired row never
+    replaces a stored one. What is still wrong goes to the side table ``remaining_errors``; staging
+    and the first log stay as they are. A run may be repeated, and then adds only what a stopped one
+    left out.
     """
+    warehouse.recover()
     warehouse.require_loaded()
     staged_employees, staged_worktimes = warehouse.staged()
     clean_employees, clean_worktimes = warehouse.clean()
-    rejected_employees = staged_employees.join(clean_employees, "employee_id", "left_anti")
-    rejected_worktimes = staged_worktimes.join(clean_worktimes, "id", "left_anti")
+    first_employees = check_employees(staged_employees).where(~is_accepted())
+    first_worktimes = check_worktimes(staged_worktimes, valid_employees(staged_employees))
     with scratch_scope():
-        employees = materialize(check_employees(with_repaired_names(rejected_employees)))
-        roster = clean_employees.unionByName(accepted(employees))
-        repaired = with_repaired_times(materialize(rejected_worktimes))
-        worktimes = materialize(check_worktimes(repaired, roster))
-        require_none(
-            primary_key_faults(roster, worktimes) | foreign_key_faults(roster, accepted(worktimes))
+        employees = materialize(check_employees(with_repaired_names(first_employees.drop("rules"))))
+        people = materialize(compare(clean_employees, accepted(employees), "employee_id"))
+        roster = clean_employees.unionByName(_new_rows(people))
+
+        first_worktimes = materialize(first_worktimes.where(~is_accepted()).select("id", "rules"))
+        rejected = materialize(staged_worktimes.join(first_worktimes, "id", "left_semi"))
+        worktimes = materialize(check_worktimes(with_repaired_times(rejected), roster))
+        shifts = materialize(compare(clean_worktimes, with_month(accepted(worktimes)), "id"))
+        require_none(primary_key_faults(roster, worktimes) | foreign_key_faults(roster, shifts))
+
+        outcomes = (
+            records(first_employees, first_worktimes, "rules")
+            .toDF(*RECORD, "rules_before")
+            .join(records(employees, worktimes, "rules").toDF(*RECORD, "rules_after"), RECORD)
+            .join(records(people, shifts, "action"), RECORD, "left")
+            .withColumn("recovered", F.coalesce(F.col("action") != "updated", F.lit(False)))
         )
-        for table, rows in (
-            (warehouse.employees, accepted(employees)),
-            (warehouse.worktimes, with_month(accepted(worktimes))),
+        for draft in side_by_side(
+            warehouse.spark,
+            lambda: warehouse.employees.draft(_new_rows(people), partitions=[]),
+            lambda: warehouse.worktimes.draft(_new_rows(shifts), partitions=[]),
+            lambda: warehouse.table("remaining_errors").draft(error_log(employees, worktimes)),
+            lambda: warehouse.table("second_pass").draft(outcomes),
         ):
-            if not rows.isEmpty():
-                table.append(rows)
-        warehouse.table(REMAINING_ERRORS).replace(error_log(employees, worktimes))
+            draft.publish()
 
 
 def recovery_report(warehouse: Warehouse) -> DataFrame:
-    """Each record rejected at first, with its rules in both passes and its clean values."""
-    before = logged_rules(warehouse.validation_errors.read()).toDF(*RECORD, "rules_before")
-    after = logged_rules(warehouse.table(REMAINING_ERRORS).read()).toDF(*RECORD, "rules_after")
-    return (
-        before.join(after, RECORD, "left")
-        .fillna({"rules_after": ""})
-        .withColumn("recovered", F.col("rules_after") == "")
-        .join(named_records(*warehouse.clean()).join(before, RECORD, "left_semi"), RECORD, "left")
-        .transform(with_moments)
-        .select(
-            *before.columns,
-            "rules_after",
-            "recovered",
-            "full_name",
-            timestamp_of(F.col("start")).alias("start_ts"),
-            timestamp_of(F.col("stop")).alias("stop_ts"),
-        )
+    """Each record of the last second pass, with its rules in both passes and its clean values.
+
+    It is ``recovered`` only if the clean table holds the repaired row, not another with its key.
+    """
+    outcomes = warehouse.table("second_pass").read()
+    recovered = named_records(*warehouse.clean()).join(outcomes.where("recovered"), RECORD, "semi")
+    return with_moments(outcomes.join(recovered, RECORD, "left")).select(
+        *outcomes.columns,
+        "full_name",
+        timestamp_of(F.col("start")).alias("start_ts"),
+        timestamp_of(F.col("stop")).alias("stop_ts"),
     )
+
+
+def _new_rows(changes: DataFrame) -> DataFrame:
+    return changes.where(F.col("action") == "inserted").drop("previous", "action")

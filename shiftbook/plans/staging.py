@@ -1,6 +1,9 @@
 """Importing delivered files into a staging table, all at once or as they arrive."""
 
+from collections import Counter
+from collections.abc import Sequence
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,43 +12,63 @@ from shiftbook.deliveries.admission import (
     LOADED,
     admitted_rows,
     file_verdicts,
+    line_report,
+    refused_files,
     require_all_loaded,
-    with_unread_files,
 )
 from shiftbook.deliveries.feeds import Feed, split_lines
 from shiftbook.functions.values import or_zero
+from shiftbook.operators.frames import few_rows
 from shiftbook.operators.ordered import number_rows
 from shiftbook.plans.warehouse import Warehouse
-from shiftbook.schemas import FILE_LEDGER, LINES
-from shiftbook.sources.delimited import list_deliveries, number_lines, read_lines, watch_inbox
-from shiftbook.sources.scratch import materialize, scratch_scope
+from shiftbook.schemas import LINES
+from shiftbook.sources.delimited import (
+    Delivery,
+    as_rows,
+    list_deliveries,
+    number_lines,
+    read_lines,
+    watch_inbox,
+)
+from shiftbook.sources.footers import extent_of
+from shiftbook.sources.namespace import Target
+from shiftbook.sources.scratch import scratch_scope
 from shiftbook.sources.tables import Table
-from shiftbook.steps import side_by_side
 from shiftbook.streaming.job import StreamJob
 
+_RUN_SUMMARY = "files_read bigint, files_loaded bigint, rows_added bigint, rows_after bigint"
+
 
-def import_files(warehouse: Warehouse, feed: Feed, inbox: str, strict: bool = False) -> DataFrame:
-    """Replace a feed's staging table by the files of an inbox that may load, and return it.
+def import_files(
+    warehouse: Warehouse, feed: Feed, inbox: str, strict: bool = False, report_lines: bool = False
+) -> DataFrame:
+    """Replace a feed's staging table by the deliveries of an inbox that may load, and return it.
 
-    Every file's verdict and reason goes to the side table ``<feed>_files``. With ``strict``, one
-    refused file fails the import and leaves the staging table as it was.
+    Every delivery's verdict and reason goes to the side table ``<feed>_files``, and with
+    ``report_lines`` every data line's to ``<feed>_file_lines``. With ``strict``, one delivery that
+    is refused or incomplete fails the import and leaves the staging table as it was.
     """
     spark, verdicts = warehouse.spark, verdict_table(warehouse, feed)
+    deliveries = list_deliveries(spark, inbox)
     with scratch_scope():
-        lines, deliveries = side_by_side(
-            spark,
-            partial(read_split_lines, spark, feed, inbox),
-            partial(list_deliveries, spark, inbox),
-        )
-        recorded = verdicts.replace(with_unread_files(file_verdicts(lines, feed), deliveries))
-        if strict:
+        lines = read_split_lines(spark, feed, inbox, deliveries)
+        decided = verdicts.draft(file_verdicts(lines, feed, deliveries), refused=refused_files())
+        line_table(warehouse, feed).drop()
+        decided.publish()
+        recorded, refused = verdicts.read(), decided.metrics["refused"]
+        if report_lines:
+            line_table(warehouse, feed).replace(line_report(lines, feed, recorded))
+        if strict and refused != []:
             require_all_loaded(verdicts)
-        return warehouse.table(feed.staging_table).replace(admitted_rows(lines, feed, recorded))
+        staged = warehouse.table(feed.staging_table)
+        return staged.replace(admitted_rows(lines, feed, recorded, refused))
 
 
-def read_split_lines(spark: SparkSession, feed: Feed, inbox: str) -> DataFrame:
-    """The numbered lines of an inbox, each parsed once."""
-    return read_lines(spark, inbox, partial(split_lines, feed=feed))
+def read_split_lines(
+    spark: SparkSession, feed: Feed, inbox: str, deliveries: Sequence[Delivery] | None = None
+) -> DataFrame:
+    """The numbered lines of an inbox, or of some of its deliveries, each parsed once."""
+    return read_lines(spark, inbox, partial(split_lines, feed=feed), deliveries)
 
 
 def verdict_table(warehouse: Warehouse, feed: Feed) -> Table:
@@ -53,53 +76,62 @@ def verdict_table(warehouse: Warehouse, feed: Feed) -> Table:
     return warehouse.table(f"{feed.name}_files")
 
 
-class IncrementalImport(StreamJob):
-    """Append the files of a growing inbox to ``staged``, reading each file once.
+def line_table(warehouse: Warehouse, feed: Feed) -> Table:
+    """What the last :func:`import_files` of a feed made of each line, if it was asked to tell."""
+    return warehouse.table(f"{feed.name}_file_lines")
 
-    Spark's checkpoint remembers which files were read and ``ledger`` what became of them. A
-    batch's verdicts are recorded before its rows, so a run that stopped between the two does not
-    decide on the files again; it only adds the rows. Both feeds may share a ``target``. If that is
-    a warehouse, a job made after a reset starts afresh. A hidden file waits until it is renamed.
-    """
 
-    def __init__(self, spark: SparkSession, target: str, feed: Feed, inbox: str):
-        super().__init__(spark, target)
-        self.feed = feed
-        self.inbox = inbox
-        since_reset = Warehouse(spark, target).since_reset
-        self.checkpoint += since_reset(f"_{feed.staging_table}")
-        self.staged = self.table(feed.staging_table, feed.schema)
-        self.ledger = self.table(since_reset(f"{feed.name}_ledger"), FILE_LEDGER)
+class IncrementalImport:
+    """Append the deliveries of a growing inbox to a staging table, reading each of them once.
 
-    def process(self, batch: DataFrame, tag: str) -> None:
-        lines = number_lines(split_lines(batch, self.feed), self.inbox)
-        if self.ledger.tag() != tag:
-            verdicts = materialize(file_verdicts(lines, self.feed, self.staged.read()))
-            read = list_deliveries(self.spark, self.inbox).join(verdicts, "file_id", "left_semi")
-            verdicts = with_unread_files(verdicts, read)
-            self.ledger.append(verdicts.withColumn("batch", F.lit(tag)), tag)
-        recorded = self.ledger.read().where(F.col("batch") == tag)
-        self.staged.append(admitted_rows(lines, self.feed, recorded), tag)
+    The ``ledger`` remembers what became of every delivery that was read. One that is incomplete or
+    hidden is left for a later run, so a delivery in parts is judged whole. A run first notes the
+    deliveries that it takes on, then their verdicts, then their rows. If it stops, the next one
+    finishes that batch before any newer file has its turn. A reset starts afresh.
+    """
 
-    def result(self) -> DataFrame:
-        """The staged rows."""
-        return self.staged.read()
+    def __init__(self, warehouse: Warehouse, feed: Feed, inbox: str):
+        self.spark, self.feed, self.inbox = warehouse.spark, feed, inbox
+        self.staged = warehouse.table(feed.staging_table)
+        self.ledger = warehouse.table(f"{feed.name}_ledger")
+        self._batch = warehouse.table(f"{feed.name}_open_batch")
 
     def run(self) -> DataFrame:
-        """Import whatever is new, and return one row that says what this run did."""
-        known = self.ledger.read()
-        self.drain(watch_inbox(self.spark, self.inbox))
-        is_loaded = F.col("verdict") == LOADED
-        return (
-            self.ledger.read()
-            .join(known, ["batch", "file_id"], "left_anti")
-            .agg(
-                F.count("*").alias("files_read"),
-                F.count_if(is_loaded).alias("files_loaded"),
-                or_zero(F.sum(F.when(is_loaded, F.col("data_lines")))).alias("rows_added"),
+        """Import whatever is new and complete, and return one row that says what this run did."""
+        ready = [one for one in list_deliveries(self.spark, self.inbox) if not one.obstacle]
+        for table in (self.staged, self.ledger, self._batch):
+            table.create()
+        with scratch_scope():
+            counts = self._import_batch() if self._batch.is_filled() else Counter()
+            unread = as_rows(self.spark, ready).join(self.ledger.read(), "file_id", "left_anti")
+            if (batch := self._batch.draft(unread)).metrics["rows"]:
+                batch.publish(tag=uuid4().hex)
+                counts += self._import_batch()
+        figures = (counts["rows"], counts["loaded"], counts["added"], extent_of(self.staged).rows)
+        return few_rows(self.spark, [figures], _RUN_SUMMARY)
+
+    def waiting(self) -> list[Delivery]:
+        """The deliveries that a run would leave alone, each with the reason."""
+        return [one for one in list_deliveries(self.spark, self.inbox) if one.obstacle]
+
+    def _import_batch(self) -> Counter:
+        tag, counts, is_loaded = self._batch.tag(), Counter(), F.col("verdict") == LOADED
+        deliveries = [Delivery(row.file_id) for row in self._batch.read().collect()]
+        lines = read_split_lines(self.spark, self.feed, self.inbox, deliveries)
+        if self.ledger.tag() != tag:
+            verdicts = file_verdicts(lines, self.feed, deliveries, self.staged.read())
+            decided = self.ledger.draft(
+                verdicts.withColumn("batch", F.lit(tag)),
+                partitions=[],
+                loaded=F.count_if(is_loaded),
+                added=or_zero(F.sum(F.when(is_loaded, F.col("data_lines")))),
             )
-            .withColumn("rows_after", self.result().agg(F.count("*")).scalar())
-        )
+            decided.publish(tag)
+            counts.update(decided.metrics)
+        recorded = self.ledger.read().where(F.col("batch") == tag)
+        self.staged.append(admitted_rows(lines, self.feed, recorded), tag)
+        self._batch.drop()
+        return counts
 
 
 class DeliveryRecord(StreamJob):
@@ -109,16 +141,17 @@ class DeliveryRecord(StreamJob):
     as a wall-clock time in the session's zone.
     """
 
-    def __init__(self, spark: SparkSession, target: str, feed: Feed, inbox: str):
+    def __init__(self, spark: SparkSession, target: Target, feed: Feed, inbox: str):
         super().__init__(spark, target)
         self.inbox = inbox
         self.checkpoint += f"_{feed.lines_table}"
-        self.lines = self.table(feed.lines_table, f"{LINES.toDDL()}, file_name string")
+        schema = f"{LINES.toDDL()}, file_name string"
+        self.lines = self.table(feed.lines_table, schema, key="file_id")
 
     def process(self, batch: DataFrame, tag: str) -> None:
         lines = number_lines(batch, self.inbox).withColumnRenamed("file_id", "file_name")
         arrival = F.max("received_at").alias("received_at")
-        (last_id,) = self.lines.read().agg(or_zero(F.max("file_id"))).first()
+        last_id = extent_of(self.lines).last_key or 0
         files = lines.groupBy("file_name").agg(arrival)
         numbered = number_rows(files, ["received_at", "file_name"], "file_id", last_id + 1)
         recorded = lines.drop("received_at").join(numbered, "file_name")

@@ -1,15 +1,14 @@
 """Throwaway surroundings in which a job can be tried on archived data."""
 
-from functools import partial
-
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shiftbook.deliveries.feeds import FEEDS, Feed
+from shiftbook.operators.frames import labelled
 from shiftbook.plans.warehouse import Warehouse
-from shiftbook.sources.dataset import read_table
-from shiftbook.sources.delimited import restore_files
+from shiftbook.sources.dataset import read_archive, read_stored, read_table
+from shiftbook.sources.delimited import COMPLETION_MARKER, restore_files
+from shiftbook.sources.locations import Location
 from shiftbook.sources.scratch import scratch_folder
-from shiftbook.steps import side_by_side
 
 
 def trial_warehouse(spark: SparkSession) -> Warehouse:
@@ -17,6 +16,13 @@ def trial_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
 
 
+def stored_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The stored tables of a data folder, by the names under which a warehouse adopts them."""
+    employees, worktimes = read_stored(spark, data_dir)
+    errors = read_table(spark, data_dir, "stored_errors")
+    return {"employees": employees, "worktimes": worktimes, "validation_errors": errors}
+
+
 def restore_inbox(spark: SparkSession, data_dir: str, feed: Feed) -> str:
     """A scratch folder that holds all the archived files of a feed."""
     inbox = scratch_folder(spark, "inbox")
@@ -26,4 +32,16 @@ def restore_inbox(spark: SparkSession, data_dir: str, feed: Feed) -> str:
 
 def restore_inboxes(spark: SparkSession, data_dir: str) -> list[str]:
     """The restored inboxes of employees and of shifts."""
-    return side_by_side(spark, *(partial(restore_inbox, spark, data_dir, feed) for feed in FEEDS))
+    return as_inboxes(*read_archive(spark, data_dir))
+
+
+def as_inboxes(employee_lines: DataFrame, worktime_lines: DataFrame) -> list[str]:
+    """Two scratch inboxes that hold the files of these lines, both written by one job."""
+    spark, names = employee_lines.sparkSession, [feed.name for feed in FEEDS]
+    folder = Location(spark, scratch_folder(spark, "inboxes"))
+    lines = labelled("feed", dict(zip(names, (employee_lines, worktime_lines), strict=True)))
+    restore_files(lines, folder.path, folders=["feed"])
+    inboxes = [folder / f"feed={name}" for name in names]
+    for inbox in inboxes:
+        (inbox / COMPLETION_MARKER).touch()
+    return [inbox.path for inbox in inboxes]

@@ -1,4 +1,8 @@
-"""Changing the clean tables of a warehouse without reloading them."""
+"""Changing the clean tables of a warehouse without reloading them.
+
+A delivery should cost what it brings, not what is stored. Its keys are looked up through ranges
+that Parquet can skip by, and the last log id and the row counts come from file footers.
+"""
 
 from functools import partial
 
@@ -6,20 +10,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shiftbook.operators.frames import labelled, no_rows
+from shiftbook.operators.frames import few_rows, no_rows
 from shiftbook.operators.keys import broken_keys, require_none
-from shiftbook.operators.merge import apply_changes, compare
-from shiftbook.plans.load import checked_delivery
-from shiftbook.plans.warehouse import Warehouse, foreign_key_faults
+from shiftbook.operators.lookup import with_keys_of
+from shiftbook.operators.merge import compare, draft_changes
+from shiftbook.plans.load import check_delivery
+from shiftbook.plans.warehouse import CLEAN_TABLES, Warehouse, foreign_key_faults
 from shiftbook.shifts import with_month
-from shiftbook.sources.scratch import materialize
+from shiftbook.sources.footers import Extent, extent_of
+from shiftbook.sources.scratch import materialize, scratch_scope
 from shiftbook.sources.tables import Table
 from shiftbook.steps import side_by_side
 from shiftbook.validation.log import RECORD, error_log, records
 from shiftbook.validation.rules import accepted, valid_employees, valid_worktimes
 
-_KEYS = {"employees": "employee_id", "worktimes": "id"}
 _ACTIONS = StructType().add("entity", "string").add("record_id", "long").add("action", "string")
+_GROWTH = (
+    "table_name string, rows_before bigint, appended bigint, refused bigint, "
+    "rows_after bigint, max_id bigint"
+)
 _DELIVERY_TAG = "delivery "
 
 
@@ -36,36 +45,17 @@ def append_delivery(
     ``refused_worktimes``; with ``strict`` they fail the run before anything is written. Give the
     ``delivery`` a name to make any run safe to repeat: tables that took it are skipped.
     """
-    tag = _tag_of(delivery)
-    is_new = not _is_finished(warehouse, tag)
-    before = warehouse.summary(*_KEYS, "validation_errors")
-    taken = [name for name in _KEYS if tag and warehouse.table(name).tag() == tag]
-    pending = [name for name in _KEYS if is_new and name not in taken]
-
-    with checked_delivery(staged_employees, staged_worktimes) as (employees, worktimes):
-        offered = {"employees": accepted(employees), "worktimes": with_month(accepted(worktimes))}
-
-        def find_refused(name: str) -> DataFrame:
-            stored_keys = warehouse.table(name).read().select(_KEYS[name])
-            clashes = offered[name].join(stored_keys, _KEYS[name])
-            return materialize(clashes.where(F.lit(name in pending)))
-
-        number_log = partial(_next_messages, warehouse, employees, worktimes)
-        *found, messages = side_by_side(
-            warehouse.spark, *(partial(find_refused, name) for name in _KEYS), number_log
-        )
-        refused = dict(zip(_KEYS, found, strict=True))
-        if strict:
-            require_none({f"keys already in {name}": rows for name, rows in refused.items()})
-        for name in pending:
-            warehouse.table(f"refused_{name}").append(refused[name], tag)
-            new_rows = offered[name].join(refused[name], _KEYS[name], "left_anti")
-            warehouse.table(name).append(new_rows, tag)
-    if is_new:
-        warehouse.validation_errors.append(messages, tag)
-
-    refusals = labelled("table_name", {name: rows.select() for name, rows in refused.items()})
-    return _growth(before, warehouse.summary(*_KEYS, "validation_errors"), refusals)
+    warehouse.recover()
+    tag, before, written = _tag_of(delivery), _extents(warehouse), {}
+    if not _is_finished(warehouse, tag):
+        with scratch_scope():
+            checked = check_delivery(staged_employees, staged_worktimes)
+            written = _append(warehouse, *checked, strict, tag)
+    growth = [
+        (name, old.rows, new.rows - old.rows, written.get(f"refused_{name}", 0), *new)
+        for name, old, new in zip(CLEAN_TABLES, before, _extents(warehouse), strict=True)
+    ]
+    return few_rows(warehouse.spark, growth, _GROWTH)
 
 
 def merge_delivery(
@@ -76,32 +66,42 @@ def merge_delivery(
 ) -> DataFrame:
     """Validate a delivery, merge both tables and log every reject; return each record's action.
 
-    All checks run before the first write, employees are published before shifts, and the log comes
-    last. A stopped run of a named ``delivery`` is finished by repeating it. Repeating a finished
-    one, even after others, changes nothing and returns no rows.
+    Everything is checked and written before anything is published. Employees are published before
+    shifts, and the log last. A stopped run of a named ``delivery`` is finished by repeating it.
+    Repeating a finished one, even after others, changes nothing and returns no rows.
     """
+    warehouse.recover()
     tag = _tag_of(delivery)
     if _is_finished(warehouse, tag):
         return no_rows(warehouse.spark, _ACTIONS)
-    with checked_delivery(staged_employees, staged_worktimes) as (employees, worktimes):
-        roster_changes, shift_changes, messages = side_by_side(
+    employees, worktimes = check_delivery(staged_employees, staged_worktimes)
+    roster_changes, shift_changes, messages = side_by_side(
+        warehouse.spark,
+        partial(_changes, warehouse.employees, accepted(employees)),
+        partial(_changes, warehouse.worktimes, with_month(accepted(worktimes))),
+        partial(_next_messages, warehouse, employees, worktimes),
+    )
+    with scratch_scope():
+        roster, shifts, log = side_by_side(
             warehouse.spark,
-            partial(_changes, warehouse.employees, accepted(employees), "employee_id"),
-            partial(_changes, warehouse.worktimes, with_month(accepted(worktimes)), "id"),
-            partial(_next_messages, warehouse, employees, worktimes),
+            partial(draft_changes, warehouse.employees, roster_changes),
+            partial(draft_changes, warehouse.worktimes, shift_changes),
+            partial(warehouse.validation_errors.draft, messages, partitions=[]),
         )
-    apply_changes(warehouse.employees, roster_changes, "employee_id")
-    apply_changes(warehouse.worktimes, shift_changes, "id")
-    warehouse.validation_errors.append(messages, tag)
+        roster.publish()
+        shifts.publish()
+        log.publish(tag)
     rejected = messages.select(*RECORD, F.lit("rejected").alias("action")).distinct()
     return records(roster_changes, shift_changes, "action").unionByName(rejected)
 
 
 def merge_employees(warehouse: Warehouse, staged_employees: DataFrame) -> DataFrame:
     """Add the valid newcomers and update changed names; return each valid row and its action."""
-    changes = _changes(warehouse.employees, valid_employees(staged_employees), "employee_id")
+    warehouse.recover()
+    changes = _changes(warehouse.employees, valid_employees(staged_employees))
     require_none({"repeated incoming employee ids": broken_keys(changes, "employee_id")})
-    apply_changes(warehouse.employees, changes, "employee_id")
+    with scratch_scope():
+        draft_changes(warehouse.employees, changes).publish()
     return changes
 
 
@@ -113,23 +113,69 @@ def merge_worktimes(
     This is one half of :func:`merge_delivery`, and logs nothing. Unless the roster has been merged,
     so that every shift finds its employee stored, it fails before anything is written.
     """
+    warehouse.recover()
     incoming = valid_worktimes(staged_worktimes, valid_employees(staged_employees))
-    changes = _changes(warehouse.worktimes, with_month(incoming), "id")
+    changes = _changes(warehouse.worktimes, with_month(incoming))
     repeated = {"repeated incoming shift ids": broken_keys(changes, "id")}
     require_none(repeated | foreign_key_faults(warehouse.employees.read(), changes))
-    apply_changes(warehouse.worktimes, changes, "id")
+    with scratch_scope():
+        draft_changes(warehouse.worktimes, changes).publish()
     return changes
 
 
-def _changes(table: Table, incoming: DataFrame, key: str) -> DataFrame:
-    return materialize(compare(table.read(), incoming, key))
+def _append(
+    warehouse: Warehouse, employees: DataFrame, worktimes: DataFrame, strict: bool, tag: str | None
+) -> dict[str, int]:
+    """Append checked rows to the tables that have not taken them, and count what each one got."""
+    offered = {"employees": accepted(employees), "worktimes": with_month(accepted(worktimes))}
+
+    def is_pending(name: str) -> bool:
+        return tag is None or warehouse.table(name).tag() != tag
+
+    def find_refused(table: Table) -> DataFrame:
+        rows = offered[table.name]
+        taken = with_keys_of(table.read().select(table.key), rows, table.key)
+        return materialize(rows.join(taken, table.key, "left_semi"))
+
+    tables = [warehouse.table(name) for name in offered if is_pending(name)]
+    *refusals, messages = side_by_side(
+        warehouse.spark,
+        *(partial(find_refused, table) for table in tables),
+        partial(_next_messages, warehouse, employees, worktimes),
+    )
+    additions, faults = {}, {}
+    for table, refused in zip(tables, refusals, strict=True):
+        additions[f"refused_{table.name}"] = faults[f"keys already in {table.name}"] = refused
+        additions[table.name] = offered[table.name].join(refused, table.key, "left_anti")
+    additions["validation_errors"] = messages
+    if strict and faults:
+        require_none(faults)
+
+    writes = (
+        partial(warehouse.table(name).draft, rows, partitions=[])
+        for name, rows in additions.items()
+        if is_pending(name)
+    )
+    drafts = side_by_side(warehouse.spark, *writes)
+    for draft in drafts:
+        draft.publish(tag)
+    return {draft.table.name: draft.metrics["rows"] for draft in drafts}
+
+
+def _changes(table: Table, incoming: DataFrame) -> DataFrame:
+    return materialize(compare(table.read(), incoming, table.key))
 
 
 def _next_messages(warehouse: Warehouse, employees: DataFrame, worktimes: DataFrame) -> DataFrame:
-    (last_id,) = warehouse.validation_errors.read().agg(F.max("id")).first()
+    last_id = extent_of(warehouse.validation_errors).last_key
     return error_log(employees, worktimes, first_id=(last_id or 0) + 1)
 
 
+def _extents(warehouse: Warehouse) -> list[Extent]:
+    tables = map(warehouse.table, CLEAN_TABLES)
+    return side_by_side(warehouse.spark, *(partial(extent_of, table) for table in tables))
+
+
 def _tag_of(delivery: str | None) -> str | None:
     return None if delivery is None else _DELIVERY_TAG + delivery
 
@@ -139,22 +185,7 @@ def _is_finished(warehouse: Warehouse, tag: str | None) -> bool:
 
     The log's tag names the latest such delivery. That goes into a ledger before the next can run.
     """
-    ledger, latest = warehouse.deliveries(), warehouse.validation_errors.tag() or ""
+    ledger, latest = warehouse.table("deliveries"), warehouse.validation_errors.tag() or ""
     if latest.startswith(_DELIVERY_TAG):
         ledger.append(warehouse.spark.range(1).select(F.lit(latest).alias("tag")), latest)
     return ledger.exists() and not ledger.read().where(F.col("tag") == tag).isEmpty()
-
-
-def _growth(before: DataFrame, after: DataFrame, refusals: DataFrame) -> DataFrame:
-    facts = (
-        after.select("table_name", F.col("row_count").alias("rows_after"), "max_id")
-        .unionByName(before.select("table_name", F.col("row_count").alias("rows_before")), True)
-        .unionByName(refusals.withColumn("refused", F.lit(1)), True)
-    )
-    return facts.groupBy("table_name").agg(
-        F.max("rows_before").alias("rows_before"),
-        (F.max("rows_after") - F.max("rows_before")).alias("appended"),
-        F.count("refused").alias("refused"),
-        F.max("rows_after").alias("rows_after"),
-        F.max("max_id").alias("max_id"),
-    )

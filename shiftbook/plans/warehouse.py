@@ -1,17 +1,18 @@
-"""The five tables of a load, under one folder."""
+"""The five tables of a load: one folder, and one database of Spark's catalog."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shiftbook import schemas
 from shiftbook.operators.frames import labelled
 from shiftbook.operators.keys import broken_keys, dangling_keys, require_none
 from shiftbook.reports.table_functions import create_report_functions
 from shiftbook.shifts import with_month
-from shiftbook.sources.locations import Location
-from shiftbook.sources.tables import Table
+from shiftbook.sources.namespace import Namespace
+from shiftbook.sources.tables import REPLACED, Table
 from shiftbook.steps import side_by_side
 from shiftbook.validation.log import logged_rules, records
 
@@ -24,8 +25,30 @@ SCHEMAS = {
     "validation_errors": schemas.ERROR_LOG,
 }
 
-_RESETTING = "resetting"
-_RESET = "reset"
+CLEAN_TABLES = ("employees", "worktimes", "validation_errors")
+
+# What imports have recorded about the rows in staging.
+_ABOUT_STAGING = {
+    "employee_files": schemas.FILE_VERDICTS,
+    "worktime_files": schemas.FILE_VERDICTS,
+    "employee_file_lines": StructType([*schemas.LINE_VERDICTS, *schemas.EMPLOYEES]),
+    "worktime_file_lines": StructType([*schemas.LINE_VERDICTS, *schemas.STAGED_WORKTIMES]),
+    "employee_ledger": schemas.FILE_LEDGER,
+    "worktime_ledger": schemas.FILE_LEDGER,
+    "employee_open_batch": schemas.FILE_LEDGER[:1],
+    "worktime_open_batch": schemas.FILE_LEDGER[:1],
+}
+
+# What appends, merges and second passes have recorded about the rows in the clean tables.
+_ABOUT_CLEAN_TABLES = {
+    "deliveries": schemas.DELIVERY_LEDGER,
+    "refused_employees": schemas.EMPLOYEES,
+    "refused_worktimes": schemas.WORKTIMES_BY_MONTH,
+    "remaining_errors": schemas.ERROR_LOG,
+    "second_pass": schemas.SECOND_PASS,
+}
+
+ALL_TABLES = {**_ABOUT_STAGING, **_ABOUT_CLEAN_TABLES, **SCHEMAS}
 
 
 def primary_key_faults(employees: DataFrame, worktimes: DataFrame) -> dict[str, DataFrame]:
@@ -42,11 +65,15 @@ def foreign_key_faults(employees: DataFrame, worktimes: DataFrame) -> dict[str,
 
 
 class Warehouse:
-    """Two staging tables, two clean tables and the error log. Shifts are laid out by month."""
+    """Two staging tables, two clean tables and the error log. Shifts are laid out by month.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Each is the Parquet folder ``<root>/<table>`` and the catalog table ``<database>.<table>``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root
+        self.namespace = Namespace(spark, root, database)
         self.temp_employees = self.table("temp_employees")
         self.temp_worktimes = self.table("temp_worktimes")
         self.employees = self.table("employees")
@@ -56,7 +83,8 @@ class Warehouse:
     def table(self, name: str) -> Table:
         """One of the five tables, or a side table such as a list of refused files."""
         partition_by = "month_start" if name == "worktimes" else None
-        return Table(self.spark, f"{self.root}/{name}", partition_by)
+        key = SCHEMAS[name].names[0] if name in SCHEMAS else None
+        return Table(self.namespace, name, ALL_TABLES[name], partition_by, key)
 
     def staged(self) -> tuple[DataFrame, DataFrame]:
         """The employees and the shifts in staging."""
@@ -66,37 +94,53 @@ class Warehouse:
         """The clean employees and the clean shifts."""
         return self.employees.read(), self.worktimes.read()
 
+    def recover(self) -> None:
+        """Finish what a stopped job had begun to publish. A job that writes does this first."""
+        for name in ALL_TABLES:
+            self.table(name).recover()
+
+    def drop(self) -> None:
+        """Drop the five tables and the records about them, whether or not they exist.
+
+        The log goes first and shifts go before employees, so a drop that stops leaves neither a
+        finished load nor a shift without its employee. Nothing else in the folder is touched.
+        """
+        for name in reversed(ALL_TABLES):
+            self.table(name).drop()
+
     def reset(self) -> None:
-        """Recreate the five tables empty, whether or not they exist, and forget what was loaded."""
-        self.validation_errors.clear(schemas.ERROR_LOG, tag=_RESETTING)
-        Location(self.spark, f"{self.root}/_resets/{self._resets() + 1}").create_text("")
-        for name, schema in SCHEMAS.items():
-            self.table(name).clear(schema, tag=_RESET)
+        """Drop the five tables and create them empty."""
+        self.drop()
+        for name in SCHEMAS:
+            self.table(name).create()
 
-    def since_reset(self, name: str) -> str:
-        """The name for a ledger or a checkpoint, which every reset replaces by a new one."""
-        return f"{name}_{resets}" if (resets := self._resets()) else name
+    def forget_deliveries(self) -> None:
+        """Drop the records of what was added to the clean tables, as those are to be replaced."""
+        for name in _ABOUT_CLEAN_TABLES:
+            self.table(name).drop()
 
-    def deliveries(self) -> Table:
-        """The ledger of the deliveries that were appended or merged since the last reset."""
-        return self.table(self.since_reset("deliveries"))
+    def replaced_files(self) -> str | None:
+        """The folder of rows that earlier runs wrote and that no table holds any more, if any."""
+        folder = self.namespace.folder / REPLACED
+        return folder.path if folder.exists() else None
 
     def is_set_up(self) -> bool:
-        """Whether the last reset ran to its end. It touches the log first and last to show that."""
-        return self.validation_errors.exists() and self.validation_errors.tag() != _RESETTING
+        """Whether the last reset ran to its end. It drops the log first and creates it last."""
+        return self.validation_errors.exists()
 
     def is_filled(self, name: str) -> bool:
         """Whether a write to a table has finished since the last reset, even one of no rows."""
-        table = self.table(name)
-        return table.exists() and table.tag() != _RESET
+        return self.table(name).is_filled()
 
     def require_loaded(self) -> None:
         """Fail unless a load has run to its end."""
-        if not (self.is_set_up() and self.is_filled("validation_errors")):
+        if not self.is_filled("validation_errors"):
             raise FileNotFoundError(f"No load has finished in {self.root}.")
 
     def adopt(self, **tables: DataFrame) -> None:
         """Replace the named tables by rows from elsewhere. Columns that those lack are null."""
+        if tables.keys() & CLEAN_TABLES:
+            self.forget_deliveries()
         if "worktimes" in tables:
             tables["worktimes"] = with_month(tables["worktimes"])
         writes = [
@@ -106,10 +150,16 @@ class Warehouse:
         side_by_side(self.spark, *writes)
 
     def register_for_sql(self) -> None:
-        """Make the tables as they are now, and the reports on them, available to ``spark.sql``."""
-        for name in SCHEMAS:
-            self.table(name).read().createOrReplaceTempView(name)
-        create_report_functions(*self.clean())
+        """Enter the tables that earlier runs left in the catalog, along with the three reports.
+
+        This session may then name them without their database, and always sees their current rows.
+        """
+        for table in map(self.table, ALL_TABLES):
+            if table.exists():
+                table.register()
+                view = f"SELECT * FROM {table.sql_name}"
+                self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {table.name} AS {view}")
+        create_report_functions(self.spark, self.namespace.name)
 
     def check_keys(self) -> None:
         """Fail unless the clean tables keep their primary keys and their foreign key."""
@@ -118,18 +168,21 @@ class Warehouse:
 
     def summary(self, *names: str) -> DataFrame:
         """The row count and the range and sum of the keys of the named tables, or of all five."""
-
-        def describe(rows: DataFrame) -> DataFrame:
-            key = rows[0]
-            return rows.agg(
-                F.count("*").alias("row_count"),
-                F.min(key).alias("min_id"),
-                F.max(key).alias("max_id"),
-                F.when(F.count(key) > 0, F.try_sum(key)).otherwise(0).alias("id_sum"),
+        keys = {name: self.table(name).read() for name in names or SCHEMAS}
+        # One more row for each table keeps the empty ones in the result.
+        filler = self.spark.range(1, numPartitions=1).select(F.lit(None), F.lit(False))
+        for name, rows in keys.items():
+            keys[name] = rows.select(rows[0], F.lit(True)).union(filler).toDF("key", "is_row")
+        return (
+            labelled("table_name", keys)
+            .groupBy("table_name")
+            .agg(
+                F.count_if("is_row").alias("row_count"),
+                F.min("key").alias("min_id"),
+                F.max("key").alias("max_id"),
+                F.when(F.count("key") > 0, F.try_sum("key")).otherwise(0).alias("id_sum"),
             )
-
-        tables = {name: describe(self.table(name).read()) for name in names or SCHEMAS}
-        return labelled("table_name", tables)
+        )
 
     def verdicts(self) -> DataFrame:
         """Every validated record with the ``rules`` it violated and whether it was ``accepted``."""
@@ -150,6 +203,3 @@ class Warehouse:
             .agg(*(F.count_if(F.col("place") == place).alias(place) for place in places))
             .where(F.col("staged_rows") > 0)
         )
-
-    def _resets(self) -> int:
-        return len(Location(self.spark, f"{self.root}/_resets").names())

@@ -10,6 +10,7 @@ from shiftbook.functions.hours import decimal_hours, excess, hours
 from shiftbook.functions.values import literal_array
 from shiftbook.reports.totals import KEYS, MEASURES, monthly_totals
 from shiftbook.shifts import in_months, with_moments, with_month, worked_shifts
+from shiftbook.sources.namespace import Target, namespace_of
 from shiftbook.sources.scratch import materialize
 from shiftbook.sources.tables import Table
 
@@ -51,28 +52,30 @@ def attendance(employees: DataFrame, worktimes: DataFrame) -> DataFrame:
     )
 
 
-def publish_shift_details(worktimes: DataFrame, path: str, month: date | None = None) -> DataFrame:
-    """Write :func:`shift_details` for all months, or redo the one that holds the date ``month``."""
+def publish_shift_details(
+    worktimes: DataFrame, target: Target, month: date | None = None
+) -> DataFrame:
+    """Write the table ``shifts`` for all months, or redo the one that holds the date ``month``."""
     if month:
         worktimes = in_months(worktimes, [month.replace(day=1)])
-    return _publish(shift_details(worktimes), path, month)
+    return _publish(shift_details(worktimes), target, "shifts", month)
 
 
 def publish_attendance(
-    employees: DataFrame, worktimes: DataFrame, path: str, month: date | None = None
+    employees: DataFrame, worktimes: DataFrame, target: Target, month: date | None = None
 ) -> DataFrame:
-    """Write :func:`attendance` for all months, or redo the one that holds the date ``month``.
+    """Write the table ``attendance`` for all months, or redo the one that holds the date ``month``.
 
     Later months keep their year-to-date figures until they are redone too.
     """
     if month:
         year_so_far = [date(month.year, number, 1) for number in range(1, month.month + 1)]
         worktimes = in_months(worktimes, year_so_far)
-    return _publish(attendance(employees, worktimes), path, month)
+    return _publish(attendance(employees, worktimes), target, "attendance", month)
 
 
-def _publish(rows: DataFrame, path: str, month: date | None) -> DataFrame:
-    table = Table(rows.sparkSession, path, partition_by="month_start")
+def _publish(rows: DataFrame, target: Target, name: str, month: date | None) -> DataFrame:
+    table = Table(namespace_of(rows.sparkSession, target), name, rows.schema, "month_start")
     if not month:
         return table.replace(rows)
     first = month.replace(day=1)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shiftbook.reports import monthly, published
 from shiftbook.reports.requests import answer_requests
 from shiftbook.sources.dataset import read_stored, read_table
-from shiftbook.sources.scratch import scratch_folder, scratch_table
+from shiftbook.sources.scratch import scratch_folder, write_scratch
 
 
 def absent_employees_report(
@@ -40,7 +40,7 @@ def run_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer a batch of report calls in one run, and write each answer to its own partition."""
     requests = read_table(spark, data_dir, "report_requests")
     answers = answer_requests(requests, *read_stored(spark, data_dir))
-    return scratch_table(spark, "answers", partition_by="request_id").replace(answers)
+    return write_scratch(answers, "answers", partition_by="request_id")
 
 
 def shift_durations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,46 +1,62 @@
-"""The monthly reports for people who work in SQL."""
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from shiftbook.functions.hours import decimal_hours, hours
-from shiftbook.reports.totals import monthly_totals
-from shiftbook.shifts import with_moments
-
-_OF_THE_MONTH = """(
-    SELECT * FROM reported_totals
-    WHERE month(month_start) = report_month AND year(month_start) = report_year
-)"""
-
-_REPORTS = {
-    "absent_employees_report": f"""
-        SELECT employee_id AS ID, full_name AS Osoba
-        FROM reported_employees ANTI JOIN {_OF_THE_MONTH} USING (employee_id)
-    """,
-    "work_hours_report": f"""
-        SELECT employee_id AS ID, full_name AS Osoba, hours AS Godziny
-        FROM reported_employees JOIN {_OF_THE_MONTH} USING (employee_id)
-        ORDER BY Godziny DESC, ID
-    """,
-    "overtime_report": f"""
-        SELECT employee_id AS ID, full_name AS Osoba, overtime_hours AS Nadgodziny
-        FROM reported_employees JOIN {_OF_THE_MONTH} USING (employee_id)
-        ORDER BY Nadgodziny DESC, ID
-    """,
-}
-
-
-def create_report_functions(employees: DataFrame, worktimes: DataFrame) -> None:
-    """Let the session call the three reports, as in ``SELECT * FROM overtime_report(1, 2023)``."""
-    employees.createOrReplaceTempView("reported_employees")
-    monthly_totals(with_moments(worktimes)).withColumns(
-        {
-            "hours": hours(F.col("seconds")),
-            "overtime_hours": decimal_hours(F.col("overtime_microhours")),
-        }
-    ).createOrReplaceTempView("reported_totals")
-    for name, query in _REPORTS.items():
-        employees.sparkSession.sql(
-            f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(report_month INT, report_year INT) "
-            f"RETURNS TABLE RETURN {query}"
-        )
+"""The monthly reports as objects of the catalog, for clients that have nothing but SQL."""
+
+from pyspark.sql import SparkSession
+
+from shiftbook.functions.clock import HOUR, STORED_TIME
+from shiftbook.functions.hours import REGULAR_SHIFT
+from shiftbook.sources.namespace import sql_text
+
+_PARAMETERS = "report_month INT, report_year INT"
+
+
+def _moment(end: str) -> str:
+    """The start or the stop of a shift in whole seconds, or null if it is unreadable."""
+    time = f"CASE WHEN {end}_time RLIKE {sql_text(STORED_TIME)} THEN left({end}_time, 8) END"
+    return f"CAST({end}_date AS TIMESTAMP_NTZ) + CAST({time} AS INTERVAL HOUR TO SECOND)"
+
+
+def _microhours(seconds: str) -> str:
+    return f"{seconds} div {HOUR} * 1000000 + {seconds} % {HOUR} * 1000000 div {HOUR}"
+
+
+def _hours(microhours: str) -> str:
+    return f"CAST(CAST({microhours} AS DECIMAL(19, 0)) * 0.000001 AS DECIMAL(19, 6))"
+
+
+def _reports(database: str) -> dict[str, str]:
+    """The filter is on the partition column alone, so a call reads only its month."""
+    shifts = f"""(
+        SELECT employee_id, CAST(({_moment("stop")}) - ({_moment("start")}) AS BIGINT) AS seconds
+        FROM {database}.worktimes
+        WHERE month(month_start) = report_month AND year(month_start) = report_year
+    )"""
+
+    def highest_first(column: str, microhours: str) -> str:
+        totals = f"SELECT employee_id, {_hours(microhours)} AS total FROM {shifts} GROUP BY 1"
+        return f"""
+            SELECT employee_id AS ID, full_name AS Osoba, total AS {column}
+            FROM {database}.employees JOIN ({totals}) USING (employee_id)
+            ORDER BY {column} DESC, ID
+        """
+
+    overtime = _microhours(f"greatest(seconds - {REGULAR_SHIFT}, 0)")
+    return {
+        "absent_employees_report": f"""
+            SELECT employee_id AS ID, full_name AS Osoba
+            FROM {database}.employees ANTI JOIN {shifts} USING (employee_id)
+        """,
+        "work_hours_report": highest_first("Godziny", _microhours("sum(seconds)")),
+        "overtime_report": highest_first("Nadgodziny", f"sum({overtime})"),
+    }
+
+
+def create_report_functions(spark: SparkSession, database: str) -> None:
+    """Store the three reports in a database that has the clean tables.
+
+    Any session of the catalog can then ``USE`` it and run ``FROM overtime_report(1, 2023)``, and
+    this one can do so from any database. A call sees the tables as they are at that moment.
+    """
+    for name, query in _reports(database).items():
+        definition = f"({_PARAMETERS}) RETURNS TABLE RETURN {query}"
+        spark.sql(f"CREATE OR REPLACE FUNCTION {database}.{name}{definition}")
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}{definition}")

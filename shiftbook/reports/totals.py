@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shiftbook.functions.hours import REGULAR_SHIFT, excess, microhours
 from shiftbook.functions.values import sums
-from shiftbook.operators.merge import fold_into, rows_added, rows_removed
+from shiftbook.operators.merge import combine_into, rows_added, rows_removed
 from shiftbook.shifts import with_month, worked_shifts
 from shiftbook.sources.scratch import materialize
 from shiftbook.sources.tables import Table
@@ -39,7 +39,7 @@ def add_to_totals(table: Table, amounts: DataFrame, tag: str | None = None) -> N
     def add(stored: DataFrame, new: DataFrame) -> DataFrame:
         return _add_up(stored.unionByName(new)).where(F.col("shift_count") > 0)
 
-    fold_into(table, amounts, add, tag)
+    combine_into(table, amounts, add, tag)
 
 
 def restate(table: Table, changes: DataFrame, tag: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """The fixed schemas of every table. Nothing is inferred from data."""
 
 from pyspark.sql.types import (
+    BooleanType,
     DateType,
     IntegerType,
     LongType,
@@ -65,12 +66,36 @@ REPORT_REQUESTS = (
     .add("report_year", IntegerType())
 )
 
-# What an incremental import remembers of each file that it has read.
-FILE_LEDGER = (
+# What an import made of each delivery.
+FILE_VERDICTS = (
     StructType()
     .add("file_id", StringType())
     .add("verdict", StringType())
     .add("data_lines", LongType())
     .add("reason", StringType())
-    .add("batch", StringType())
+)
+
+# An incremental import also remembers which of its runs read the delivery.
+FILE_LEDGER = StructType(list(FILE_VERDICTS)).add("batch", StringType())
+
+# What an import made of each data line. The fields of the feed follow.
+LINE_VERDICTS = (
+    StructType()
+    .add("file_id", StringType())
+    .add("line_no", LongType())
+    .add("fault", StringType())
+    .add("loaded", BooleanType())
+)
+
+# The named deliveries that have been appended or merged.
+DELIVERY_LEDGER = StructType().add("tag", StringType())
+
+# The rules that each rejected record violated before and after its repair.
+SECOND_PASS = (
+    StructType()
+    .add("entity", StringType())
+    .add("record_id", LongType())
+    .add("rules_before", StringType())
+    .add("rules_after", StringType())
+    .add("recovered", BooleanType())
 )

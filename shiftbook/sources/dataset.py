@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftbook import schemas
 from shiftbook.shifts import worked_shifts
+from shiftbook.sources.locations import Location
+from shiftbook.sources.namespace import Namespace
 from shiftbook.sources.tables import Table
 
 TABLES = {
@@ -32,12 +34,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     A warehouse's partition column is kept, so that a query on one month reads only that month.
     """
-    schema = TABLES[name]
-    table = Table(spark, f"{data_dir}/{_NAMES_IN_A_WAREHOUSE.get(name, name)}")
-    if table.exists():
-        layout = [table.partition_by] if table.partition_by else []
-        return table.read().select(*schema.names, *layout)
-    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+    schema, path = TABLES[name], f"{data_dir}/{name}.parquet"
+    if Location(spark, path).exists():
+        return spark.read.schema(schema).parquet(path)
+    schema = schemas.WORKTIMES_BY_MONTH if name == "stored_worktimes" else schema
+    return Table(Namespace(spark, data_dir), _NAMES_IN_A_WAREHOUSE.get(name, name), schema).read()
 
 
 def read_archive(spark: SparkSession, data_dir: str) -> list[DataFrame]:

@@ -2,15 +2,19 @@
 
 Files are UTF-8 with a header line and no quoting. They are read as plain lines because Spark's
 CSV reader judges a row only by the columns that a query happens to use, so the same file could
-pass one check and fail the next.
+pass one check and fail the next. A line ends at LF or CRLF; any other CR is part of its field. The
+bytes of a line are passed on as they are, so that a wrong encoding can be told from a right one.
 
 A *delivery* is one entry of an inbox folder: a file, or a folder of parts that each begin with
-the header, which is how a cluster writes a large one. It arrived when it was last modified, unless
-a folder on its path says otherwise by ending in ``@yyyy-MM-ddTHH_mm_ss``.
+the header, which is how a cluster writes a large one. Parts arrive one by one, so a folder counts
+only once it holds the marker ``_SUCCESS``. Folders named ``column=value`` are the partitions of one
+cluster job, and its marker in the inbox counts for them all. A delivery arrived when it was last
+modified, unless a folder on its path says otherwise by ending in ``@yyyy-MM-ddTHH_mm_ss``.
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,60 +22,99 @@ from pyspark.sql import functions as F
 
 from shiftbook.operators.frames import shuffle_partitions
 from shiftbook.operators.ordered import sum_before
-from shiftbook.sources.locations import Location
+from shiftbook.sources.locations import Location, literal_path
 from shiftbook.sources.scratch import materialize
 
 SEPARATOR = ";"
 LINE_END = "\r\n"
+COMPLETION_MARKER = "_SUCCESS"
 
 # The lines in one part of a restored file.
-SHORTEST_PART = 5_000
-LONGEST_PART = 2_000_000
+LONGEST_PART = 1_000_000
 
 # The file source skips files that are a week older than its newest one unless told otherwise.
 ANY_FILE_AGE = "36500d"
 
+# Without a line separator of its own, the reader would also end a line at a lone CR.
+_TEXT_OPTIONS = {"recursiveFileLookup": True, "lineSep": "\n"}
 _ORIGIN = ("path", "split", "modified_at")
 _HIDDEN = re.compile(r"\.|_[^=]*\Z")
 
 
+class Delivery(NamedTuple):
+    """An entry of an inbox. One that cannot be read yet has an ``obstacle`` and its ``reason``."""
+
+    file_id: str
+    obstacle: str | None = None
+    reason: str | None = None
+
+
 def require_inbox(spark: SparkSession, inbox: str) -> None:
     """Fail unless there is such a file or folder."""
     if not Location(spark, inbox).exists():
         raise FileNotFoundError(f"There is no file or folder {inbox}.")
 
 
-def read_lines(
-    spark: SparkSession, inbox: str, parse: Callable[[DataFrame], DataFrame] = lambda text: text
-) -> DataFrame:
-    """Every line of every delivery in ``inbox``, which may also be a single file.
+def list_deliveries(spark: SparkSession, inbox: str) -> list[Delivery]:
+    """The deliveries of ``inbox``, which may also be a single file, in the order of their names.
 
-    ``parse`` is applied once, before the lines are stored to be numbered.
+    A folder without its marker is ``incomplete``. A delivery is ``hidden`` if Spark would skip any
+    of its lines, as it does for names that begin with a dot or an underscore. Empty files of such
+    names are no deliveries. The list is never longer than the one that Spark keeps to scan them.
     """
     require_inbox(spark, inbox)
-    text = spark.read.option("recursiveFileLookup", True).text(inbox)
-    return number_lines(parse(_with_origin(text)), inbox)
+    folder = Location(spark, inbox)
+    entries = folder.entries()
+    suspects = folder.matches("{[._]*,*/[._]*,*/*/[._]*}") if folder.is_folder() else entries
+
+    def is_marked(name: str) -> bool:
+        by_its_job = "=" in name and COMPLETION_MARKER in suspects
+        return by_its_job or f"{name}/{COMPLETION_MARKER}" in suspects
+
+    deliveries = {name: Delivery(name) for name in entries if not _HIDDEN.match(name)}
+    for name in deliveries:
+        if entries[name] and not is_marked(name):
+            deliveries[name] = Delivery(name, "incomplete", f"it has no {COMPLETION_MARKER} yet")
+    for path, is_empty in suspects.items():
+        name, last = path.partition("/")[0], path.rpartition("/")[2]
+        if _HIDDEN.match(last) and not is_empty and last != COMPLETION_MARKER:
+            deliveries[name] = Delivery(name, "hidden", f"Spark skips the name {path}")
+    return sorted(deliveries.values())
+
+
+def as_rows(spark: SparkSession, deliveries: Sequence[Delivery]) -> DataFrame:
+    """A list of deliveries as a DataFrame."""
+    schema = pa.schema([(name, pa.string()) for name in Delivery._fields])
+    return spark.createDataFrame(pa.Table.from_pylist([*map(Delivery._asdict, deliveries)], schema))
 
 
-def list_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
-    """Every delivery's ``file_id``, and a ``hidden_name`` if Spark would skip any of its lines.
+def read_lines(
+    spark: SparkSession,
+    inbox: str,
+    parse: Callable[[DataFrame], DataFrame] = lambda text: text,
+    deliveries: Sequence[Delivery] | None = None,
+) -> DataFrame:
+    """Every line of ``inbox``, or of those of some of its ``deliveries`` that have no obstacle.
 
-    Spark passes over names that begin with a dot or an underscore. Empty files of such names, like
-    ``_SUCCESS``, are markers and no deliveries.
+    Their markers were seen before their parts are listed here, so no part can be missed. ``parse``
+    is applied once, before the lines are stored to be numbered.
     """
-    folder = Location(spark, inbox)
-    deliveries = dict.fromkeys(name for name in folder.names() if not _HIDDEN.match(name))
-    suspects = folder.matches("{[._]*,*/[._]*,*/*/[._]*}") if folder.is_folder() else folder.names()
-    for path in suspects:
-        if _HIDDEN.match(path.rpartition("/")[2]):
-            deliveries[path.partition("/")[0]] = path
-    columns = (pa.array(values, pa.string()) for values in (deliveries.keys(), deliveries.values()))
-    return spark.createDataFrame(pa.table(list(columns), ["file_id", "hidden_name"]))
+    require_inbox(spark, inbox)
+    paths = [inbox]
+    if deliveries is not None:
+        is_folder = Location(spark, inbox).is_folder()
+        names = [delivery.file_id for delivery in deliveries if not delivery.obstacle]
+        paths = [f"{inbox}/{name}" if is_folder else inbox for name in names]
+    reader = spark.read.schema("value string").options(**_TEXT_OPTIONS)
+    return number_lines(parse(_with_origin(reader.text([*map(literal_path, paths)]))), inbox)
 
 
 def watch_inbox(spark: SparkSession, inbox: str) -> DataFrame:
-    """A stream of the text of new deliveries. Pass each batch to :func:`number_lines`."""
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
+    """A stream of the text of new files. Pass each batch to :func:`number_lines`.
+
+    A stream takes each part as it comes and never sees a marker, so move folders in whole.
+    """
+    reader = spark.readStream.options(**_TEXT_OPTIONS, maxFileAge=ANY_FILE_AGE)
     return _with_origin(reader.text(inbox))
 
 
@@ -124,54 +167,59 @@ def write_lines(lines: DataFrame, header: str, folder: str) -> None:
 
 
 def restore_files(
-    lines: DataFrame, inbox: str, longest_part: int = LONGEST_PART, stamped: bool = False
+    lines: DataFrame,
+    inbox: str,
+    longest_part: int = LONGEST_PART,
+    stamped: bool = False,
+    folders: Sequence[str] = (),
 ) -> None:
     """Put archived deliveries back into an inbox, under names that sort like their ``file_id``.
 
-    A long file comes back in parts, each under the file's header, so that many tasks write it.
-    With ``stamped``, the parts are named for their time of arrival.
+    A long file comes back in parts, so that many tasks write it. The first part has the file's
+    header, and the others an empty one. With ``stamped``, the parts are named for their time of
+    arrival. ``folders`` are columns whose values each get an inbox of their own, ``column=value``.
     """
-    writers = shuffle_partitions(lines)
-    lines_per_part = min(max(lines.count() // (4 * writers), SHORTEST_PART), longest_part)
-    is_header = F.col("line_no") == 1
-    lines = lines.withColumn("part", F.floor(F.col("line_no") / lines_per_part))
-    header = F.coalesce(F.max("header").over(Window.partitionBy("file_id")), F.lit(""))
-    headers = (
-        lines.groupBy("file_id", "part")
-        .agg(
-            F.max(F.when(is_header, F.col("raw_line"))).alias("header"),
-            F.max("received_at").alias("received_at"),
-        )
-        .select("file_id", "part", "received_at", header.alias("raw_line"))
-    )
-    part = _sortable_name("part")
+    part = F.floor(F.greatest("line_no", F.lit(0)) / longest_part)
+    layout, is_body = [*folders, "file", "part"], F.col("line_no") != 1
+    parts = lines.withColumns(
+        {
+            "file": _sortable_name(F.col("file_id")),
+            "part": _sortable_name(part),
+            "place": F.when(is_body, F.col("line_no")),
+        }
+    ).repartition(shuffle_partitions(lines), *layout)
+    its_part = Window.partitionBy(*layout).orderBy("place")
+    lacks_header = is_body & (F.row_number().over(its_part) == 1)
+    columns = {"raw_line": F.concat(F.when(lacks_header, LINE_END).otherwise(""), "raw_line")}
     if stamped:
-        arrival = F.max("received_at").over(Window.partitionBy("file_id", "part"))
-        part = F.concat_ws("@", part, F.translate(arrival.cast("string"), " :", "T_"))
+        whole_part = its_part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        arrival = F.max("received_at").over(whole_part).cast("string")
+        columns["part"] = F.concat_ws("@", "part", F.translate(arrival, " :", "T_"))
     (
-        lines.where(~is_header)
-        .unionByName(headers, allowMissingColumns=True)
-        .repartition(writers, "file_id", "part")
-        .withColumns({"file": _sortable_name("file_id"), "part": part})
-        .sortWithinPartitions("file", "part", F.asc_nulls_first("line_no"))
-        .select("file", "part", "raw_line")
+        parts.withColumns(columns)
+        .sortWithinPartitions(*layout, "place")
+        .select(*layout, "raw_line")
         .write.mode("append")
-        .partitionBy("file", "part")
+        .partitionBy(*layout)
         .text(inbox, lineSep=LINE_END)
     )
 
 
+def archived_file_id(name: Column | str) -> Column:
+    """The ``file_id`` that the name of a restored delivery stands for."""
+    digits = F.substring_index(name, "=", -1)
+    return F.conv(digits, 16, -10).cast("long").bitwiseXOR(F.lit(-(2**63)))
+
+
 def as_archived(rows: DataFrame, lines: DataFrame) -> DataFrame:
     """Give rows read from restored files the ``file_id`` and ``line_no`` of the archived ``lines``.
 
     The line numbers differ only in files whose archived ones have gaps.
     """
-    digits = F.substring_index("file_id", "=", -1)
-    file_id = F.conv(digits, 16, -10).cast("long").bitwiseXOR(F.lit(-(2**63)))
     body = lines.where(F.col("line_no") != 1).select("file_id", F.col("line_no").alias("archived"))
     has_gaps = (F.min("archived") != 2) | (F.max("archived") != F.count("*") + 1)
     uneven = materialize(body.groupBy("file_id").agg(has_gaps.alias("has_gaps")).where("has_gaps"))
-    rows = rows.withColumn("file_id", file_id)
+    rows = rows.withColumn("file_id", archived_file_id("file_id"))
     if uneven.isEmpty():
         return rows
     ranked = sum_before(body.join(uneven, "file_id"), ["file_id"], ["archived"], F.lit(1), "rank")
@@ -182,17 +230,20 @@ def as_archived(rows: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _sortable_name(number: str) -> Column:
+def _sortable_name(number: Column) -> Column:
     """Sixteen hex digits that sort like the signed number: its sign bit is flipped."""
-    return F.lpad(F.hex(F.col(number).bitwiseXOR(F.lit(-(2**63)))), 16, "0")
+    return F.lpad(F.hex(number.bitwiseXOR(F.lit(-(2**63)))), 16, "0")
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
+    content = F.col("value").cast("binary")
+    without_cr = F.substring(content, 1, F.length(content) - 1).cast("string")
+    line = F.when(F.col("value").endswith("\r"), without_cr).otherwise(F.col("value"))
     return text.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("value").alias("raw_line"),
+        line.alias("raw_line"),
     )
 
 

@@ -6,14 +6,27 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """A path in the form that readers take, for which ``*``, ``[`` and the like are patterns."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Location:
     """A file or folder, reached through Hadoop with the credentials of the session."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __truediv__(self, name: str) -> "Location":
+        child = object.__new__(Location)
+        child.path = f"{self.path.rstrip('/')}/{name}"
+        child._new_path, child._files = self._new_path, self._files
+        child._path = self._new_path(child.path)
+        return child
+
     def exists(self) -> bool:
         """Whether anything is there."""
         return self._files.exists(self._path)
@@ -31,6 +44,10 @@ class Location:
         """How many names lead here from the root of the file system."""
         return self._files.makeQualified(self._path).depth()
 
+    def full_path(self) -> str:
+        """The path with its scheme and from the root, as Spark's catalog takes it."""
+        return self._files.makeQualified(self._path).toString()
+
     def uri(self) -> str:
         """The full address, by which other libraries find the same place."""
         return self._files.makeQualified(self._path).toUri().toASCIIString().rstrip("/")
@@ -41,13 +58,29 @@ class Location:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 
-    def matches(self, pattern: str) -> list[str]:
-        """The relative paths of the folders and non-empty files below here that match a glob."""
+    def entries(self) -> dict[str, bool]:
+        """The names directly inside this folder, and whether each is a folder itself."""
+        listed = self._files.listStatus(self._path)
+        return {entry.getPath().getName(): entry.isDirectory() for entry in listed}
+
+    def walk(self) -> set[str]:
+        """The full paths of this file or folder and of everything below it."""
+        found, unvisited = {self.full_path()}, [self._path]
+        while unvisited:
+            for entry in self._files.listStatus(unvisited.pop()):
+                found.add((path := entry.getPath()).toString())
+                if entry.isDirectory():
+                    unvisited.append(path)
+        return found
+
+    def matches(self, pattern: str) -> dict[str, bool]:
+        """The relative paths below here that match a glob, and whether each is an empty file."""
         own = self._files.makeQualified(self._path).toUri().getPath()
-        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", own)
-        found = self._files.globStatus(self._new_path(f"{literal}/{pattern}")) or []
-        filled = (entry for entry in found if entry.isDirectory() or entry.getLen())
-        return [entry.getPath().toUri().getPath()[len(own) + 1 :] for entry in filled]
+        found = self._files.globStatus(self._new_path(f"{literal_path(own)}/{pattern}")) or []
+        return {
+            entry.getPath().toUri().getPath()[len(own) + 1 :]: entry.isFile() and not entry.getLen()
+            for entry in found
+        }
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
@@ -61,6 +94,11 @@ class Location:
         finally:
             stream.close()
 
+    def touch(self) -> None:
+        """Create an empty file, and the folders that lead to it, unless it is there."""
+        if not self.exists():
+            self._files.create(self._path, False).close()
+
     def create_text(self, text: str) -> None:
         """Create a small UTF-8 file, as ``create_bytes`` does."""
         self.create_bytes(text.encode())
@@ -74,19 +112,57 @@ class Location:
         finally:
             stream.close()
         if self.exists() or not self._files.rename(draft, self._path):
-            raise FileExistsError(self._path.toString())
+            raise FileExistsError(self.path)
+
+    def move_to(self, target: "Location") -> None:
+        """Rename this file or folder. Nothing may be at ``target`` yet."""
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise FileExistsError(f"{self.path} cannot be moved to {target.path}.")
 
 
 class TemporaryFolder(Location):
-    """A new, uniquely named folder inside ``parent``. It is the only thing this library deletes."""
+    """A new, uniquely named folder inside ``parent``, which goes when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
-        self.path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
-        super().__init__(spark, self.path)
+        super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid4().hex}")
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 
+    def discard(self, name: str) -> None:
+        """Delete one file of the folder, if it is there."""
+        self._files.delete((self / name)._path, False)
+
     def remove(self) -> None:
         """Delete the folder now instead of when the application ends."""
         self._files.delete(self._path, True)
         self._files.cancelDeleteOnExit(self._path)
+
+
+class OwnFiles:
+    """The files that this run has made. Apart from temporary folders, it deletes no others."""
+
+    def __init__(self) -> None:
+        self._paths: set[str] = set()
+
+    def add(self, made: Location) -> None:
+        """Note a folder that this run has just made, with everything in it."""
+        self._paths |= made.walk()
+
+    def move(self, source: Location, target: Location) -> None:
+        """Rename a file or folder, and follow those of its files that this run made."""
+        own, before, after = source.walk() & self._paths, source.full_path(), target.full_path()
+        source.move_to(target)
+        self._paths -= own
+        self._paths |= {after + path.removeprefix(before) for path in own}
+
+    def forget(self, place: Location) -> bool:
+        """Stop following a file or folder, and tell whether this run made all of it."""
+        paths = place.walk()
+        is_own = paths <= self._paths
+        self._paths -= paths
+        return is_own
+
+    def delete(self, place: Location) -> bool:
+        """Delete a file or folder if this run made all of it, and tell whether it did."""
+        return self.forget(place) and place._files.delete(place._path, True)

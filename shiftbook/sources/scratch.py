@@ -5,10 +5,10 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from shiftbook.sources.locations import TemporaryFolder
-from shiftbook.sources.tables import Table
+from shiftbook.sources.namespace import Namespace
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
@@ -28,9 +28,25 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return TemporaryFolder(spark, shared_folder(spark), label).path
 
 
-def scratch_table(spark: SparkSession, label: str, partition_by: str | None = None) -> Table:
-    """A table in a new scratch folder."""
-    return Table(spark, scratch_folder(spark, label), partition_by)
+def scratch_namespace(spark: SparkSession, label: str) -> Namespace:
+    """A database in a new scratch folder."""
+    return Namespace(spark, scratch_folder(spark, label))
+
+
+def scoped_folder(spark: SparkSession, parent: str, label: str) -> TemporaryFolder:
+    """A new, empty folder that goes with the enclosing :func:`scratch_scope`, if there is one."""
+    folder = TemporaryFolder(spark, parent, label)
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
+    return folder
+
+
+def write_scratch(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
+    """Write rows as Parquet to a new scratch folder, and return them as read back."""
+    spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession, label)
+    laid_out = rows.hint("rebalance", partition_by) if partition_by else rows
+    laid_out.write.parquet(folder, "append", partition_by)
+    return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -42,13 +58,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     is the one plan in which it can split the partition of a hot key.
     """
     spark = rows.sparkSession
-    folder = TemporaryFolder(spark, shared_folder(spark), "step")
-    if cleanup := _cleanup.get():
-        cleanup.callback(folder.remove)
+    folder = scoped_folder(spark, shared_folder(spark), "step")
     rows.write.mode("append").parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, object]:
+    """:func:`materialize` rows, and take one small aggregate of them without another job."""
+    observed = Observation()
+    return materialize(rows.observe(observed, measure.alias("value"))), observed.get["value"]
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Delete what a block materializes when the block ends, not only when the application does."""

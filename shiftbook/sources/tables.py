@@ -1,98 +1,140 @@
-"""Parquet tables that change all at once or not at all.
+"""Tables in Spark's session catalog, each one a plain Parquet folder.
 
-Spark's overwrite mode deletes the old rows before the new ones exist, so a job that fails leaves
-nothing to read. Here every write goes to a new folder, and only when it has finished does a small
-numbered JSON file name the folders that now make up the table::
+The folder holds the current rows and no others, so ``spark.table`` and any Parquet reader agree,
+and neither needs this library. Jobs write, audit and publish: new rows go to a draft next to the
+table, and are renamed into place only when they are complete and checked. ``INSERT OVERWRITE``
+would not do, because it deletes the old rows before the new ones exist.
 
-    worktimes/_versions/00000002.json
-    worktimes/write=1-5f0c9a1e/month_start=2023-01-01/part-....parquet
-    worktimes/write=2-b7d2440c/month_start=2023-02-01/part-....parquet
-
-Nothing is ever deleted, so a DataFrame keeps reading the version it was opened on.
-:meth:`Table.unused_folders` tells a retention job what it may remove. A table takes one writer at
-a time.
+Replaced or dropped files are deleted if this run wrote them. Any others are moved to the folder
+``_replaced``, where no reader looks, for their owner to remove. A table takes one writer at a time.
 """
 
-import json
-from bisect import bisect_left
-from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass, field
+from collections.abc import Iterable, Set
+from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from shiftbook.operators.frames import no_rows
-from shiftbook.sources.locations import Location
+from shiftbook.sources.locations import Location, OwnFiles, TemporaryFolder, literal_path
+from shiftbook.sources.namespace import Namespace, sql_text
+from shiftbook.sources.scratch import scoped_folder, scratch_scope
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+REPLACED = "_replaced"
 
+# Marks a table that a write has filled, and a drafted partition that stands for the whole of one.
+_COMPLETE = "_SUCCESS"
+_TAG = "_tag"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-@dataclass(frozen=True)
-class _Version:
-    number: int = 0
-    schema: dict | None = None
-    partition_by: str | None = None
-    folders: list[str] = field(default_factory=list)
-    tag: str | None = None
-
-    def folders_of(self, partitions: Iterable) -> list[str]:
-        values = {_NULL_PARTITION if value is None else str(value) for value in partitions}
-        return [folder for folder in self.folders if folder.rpartition("=")[2] in values]
+# A lookup by key reads whole Parquet pages, so tables with a key get short ones.
+_ROWS_PER_PAGE = 4096
 
-    def folders_of_last(self, writes: int) -> list[str]:
-        recent = {f"write={self.number - age}" for age in range(writes)}
-        return [folder for folder in self.folders if folder.partition("-")[0] in recent]
+_own_files = OwnFiles()
 
 
 class Table:
-    """A table in a folder, optionally partitioned by one date or integer column.
+    """A table with a fixed schema, optionally partitioned by one date or integer column.
 
-    A write may carry a ``tag``, such as the number of a streaming batch. Adding to a table under
-    the tag of its latest version is taken for a retry and does nothing.
+    Each file of a table with a ``key`` is sorted by it, so that Parquet's statistics find a key.
+    A write may carry a ``tag``, such as the number of a streaming batch. Writing again under the
+    table's latest tag is taken for a retry and does nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
-        self.spark = spark
-        self.path = path
-        self._partition_by = partition_by
-
-    @property
-    def partition_by(self) -> str | None:
-        """The partition column, which needs naming only when the table is created."""
-        return self._partition_by or self._latest().partition_by
+    def __init__(
+        self,
+        namespace: Namespace,
+        name: str,
+        schema: StructType | str,
+        partition_by: str | None = None,
+        key: str | None = None,
+    ):
+        self.spark, self.namespace, self.name = namespace.spark, namespace, name
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
+        self.partition_by, self.key = partition_by, key
+        self.sql_name = f"{namespace.name}.{name}"
+        self._folder = namespace.folder / name
+        self._incoming = namespace.folder / f"_incoming_{name}"
+        self.path = self._folder.path
 
     def exists(self) -> bool:
-        """Whether any write has finished."""
-        return self._version_file(1).exists()
+        """Whether the table has been created or written."""
+        return self._folder.exists()
+
+    def is_filled(self) -> bool:
+        """Whether a write has finished since the table was created, even one of no rows."""
+        return (self._folder / _COMPLETE).exists() and not self._incoming.exists()
 
     def tag(self) -> str | None:
-        """The tag under which the latest version was written."""
-        return self._latest().tag
+        """The tag of the latest write that had one, unless the table has been replaced since."""
+        note = self._folder / _TAG
+        return note.read_text() if note.exists() else None
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
-        """The rows of the latest version, or of some of its partitions."""
-        version = self._latest()
-        folders = version.folders if partitions is None else version.folders_of(partitions)
-        return self._scan(version, folders)
+        """The rows of the table as it is now, or of some of its partitions."""
+        if self._incoming.exists():
+            raise OSError(f"{self.path} is being published. If its job has stopped, run it again.")
+        if not self.exists():
+            raise FileNotFoundError(f"No table has been written to {self.path}.")
+        self._require_table()
+        folders = [self._folder]
+        if partitions is not None:
+            folders = [self._folder / name for name in self._folder_names(partitions)]
+        if not (paths := [literal_path(folder.path) for folder in folders if folder.exists()]):
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*paths).select(*self.schema.names)
 
     def partitions_of(self, rows: DataFrame) -> list[str | None]:
         """The partitions that some rows fall in: one value per folder, however many the rows."""
-        value = F.col(self.partition_by)
-        return [
-            row[0] for row in rows.select(value).distinct().select(value.cast("string")).collect()
-        ]
-
-    def clear(self, schema: StructType, tag: str | None = None) -> None:
-        """Make the table empty under a schema, whether or not it exists."""
-        number = self._latest().number + 1
-        self._publish(_Version(number, schema.jsonValue(), self.partition_by, [], tag))
+        values = rows.select(self.partition_by).distinct()
+        return [row[0] for row in values.select(values[0].cast("string")).collect()]
+
+    def create(self) -> None:
+        """Make the table ready for a job that writes it. It is empty unless it existed."""
+        self.recover()
+        self.register()
+
+    def register(self) -> None:
+        """Enter the table in the catalog: a new one as a managed table, a folder as it is."""
+        if self.namespace.has_table(self.name):
+            return
+        self._require_table()
+        self.namespace.create()
+        layout = f"PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
+        place = f"LOCATION {sql_text(self._folder.full_path())}" if self.exists() else ""
+        columns = self.schema.toDDL()
+        self.spark.sql(f"CREATE TABLE {self.sql_name} ({columns}) USING parquet {layout} {place}")
+        if place:
+            self._announce(_partitions_in(self._folder))
+        else:
+            _own_files.add(self._folder)
+
+    def recover(self) -> None:
+        """Finish publishing a draft if a job stopped while doing so. Only writers call this."""
+        if self._incoming.exists():
+            self._move_in()
+            self._announce(_partitions_in(self._folder))
+
+    def drop(self) -> None:
+        """Take the table out of the catalog and remove its rows, whether or not it exists."""
+        self.recover()
+        self._require_table()
+        is_known = self.namespace.has_table(self.name)
+        if is_known and self.spark.catalog.getTable(self.sql_name).tableType == "MANAGED":
+            if self.exists() and not _own_files.forget(self._folder):
+                self._set_aside(self._folder)
+        else:
+            self._take_out(self._folder)
+        if is_known:
+            self.spark.sql(f"DROP TABLE {self.sql_name} PURGE")
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
-        version = self._latest()
-        self._exchange(version, version.folders, rows, tag=None)
+        with scratch_scope():
+            self.draft(rows).publish()
         return self.read()
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
@@ -102,70 +144,117 @@ class Table:
     def replace_partitions(
         self, partitions: Iterable, rows: DataFrame, tag: str | None = None
     ) -> None:
-        """Take some partitions out and put ``rows`` in, in one step; other files are untouched."""
-        version = self._latest()
-        if tag is None or tag != version.tag:
-            self._exchange(version, version.folders_of(partitions), rows, tag)
-
-    def compact(self, last_writes: int | None = None, fold: Callable = lambda rows: rows) -> None:
-        """Rewrite the small files of the last writes, or of all of them, as few large ones."""
-        version = self._latest()
-        folders = version.folders_of_last(last_writes or version.number)
-        rows = fold(self._scan(version, folders)).hint("rebalance")
-        self._exchange(version, folders, rows, version.tag)
-
-    def unused_folders(self) -> list[str]:
-        """The folders of older versions and failed writes. Ask only while no job is writing."""
-        used = set(self._latest().folders)
-        writes = [name for name in self._names("") if name.startswith("write=")]
-        used_writes = {folder.partition("/")[0] for folder in used}
-        unused = [write for write in writes if write not in used_writes]
-        unused += [part for write in used_writes for part in self._parts(write) if part not in used]
-        return sorted(f"{self.path}/{folder}" for folder in unused)
-
-    def _scan(self, version: _Version, folders: list[str]) -> DataFrame:
-        if not version.number:
-            raise FileNotFoundError(f"No table has been written to {self.path}.")
-        schema = StructType.fromJson(version.schema)
-        if not folders:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(StructType(list(schema)).add("write", StringType()))
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return reader.option("basePath", self.path).parquet(*paths).select(*schema.names)
-
-    def _exchange(
-        self, version: _Version, dropped: list[str], rows: DataFrame, tag: str | None
-    ) -> None:
-        """Follow ``version`` by one in which ``rows`` stand for the ``dropped`` folders."""
-        number, partition_by = version.number + 1, self.partition_by
-        write = f"write={number}-{uuid4().hex[:8]}"
-        rows = rows.hint("rebalance", partition_by) if partition_by else rows
-        rows.write.parquet(f"{self.path}/{write}", partitionBy=partition_by)
-        folders = sorted({*version.folders, *self._parts(write)}.difference(dropped))
-        self._publish(_Version(number, rows.schema.jsonValue(), partition_by, folders, tag))
-
-    def _parts(self, write: str) -> list[str]:
-        if not self.partition_by:
-            return [write]
-        return [f"{write}/{name}" for name in self._names(write) if "=" in name]
-
-    def _names(self, folder: str) -> list[str]:
-        return Location(self.spark, f"{self.path}/{folder}").names()
-
-    def _version_file(self, number: int) -> Location:
-        return Location(self.spark, f"{self.path}/_versions/{number:08d}.json")
-
-    def _latest(self) -> _Version:
-        """Versions count up from 1, so bisection finds the last without listing them all."""
-
-        def is_missing(number: int) -> bool:
-            return not self._version_file(number).exists()
-
-        beyond = 1
-        while not is_missing(beyond):
-            beyond *= 2
-        last = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
-        return _Version(**json.loads(self._version_file(last).read_text())) if last else _Version()
-
-    def _publish(self, version: _Version) -> None:
-        self._version_file(version.number).create_text(json.dumps(asdict(version)))
+        """Take some partitions out and put ``rows`` in; the files of others are untouched."""
+        self.recover()
+        if tag is None or tag != self.tag():
+            with scratch_scope():
+                self.draft(rows, partitions).publish(tag)
+
+    def compact(self) -> None:
+        """Rewrite the small files that appends have left as few large ones."""
+        self.recover()
+        with scratch_scope():
+            self.draft(self.read().hint("rebalance")).publish(self.tag())
+
+    def draft(
+        self, rows: DataFrame, partitions: Iterable | None = None, **metrics: Column
+    ) -> "Draft":
+        """Write rows where no reader sees them yet, measuring them on the way.
+
+        Once published they replace the given ``partitions``, which may be none, or else the whole
+        table. ``metrics`` are aggregates of the rows. A draft that is not published goes with the
+        enclosing scratch scope.
+        """
+        self.recover()
+        layout = [self.partition_by] if self.partition_by else []
+        folder = scoped_folder(self.spark, self.namespace.folder.path, "_draft")
+        observed, measures = Observation(), (value.alias(name) for name, value in metrics.items())
+        rows = rows.hint("rebalance", *layout) if layout else rows
+        rows = rows.observe(observed, F.count("*").alias("rows"), *measures).to(self.schema)
+        rows = rows.sortWithinPartitions(*layout, self.key) if self.key else rows
+        options = {"parquet.page.row.count.limit": _ROWS_PER_PAGE} if self.key else {}
+        rows.write.options(**options).parquet(folder.path, "append", layout or None)
+        replaced = None if partitions is None else self._folder_names(partitions)
+        return Draft(self, folder, replaced, observed.get)
+
+    def _publish(self, draft: "Draft", tag: str | None) -> None:
+        """One rename commits the draft. From then on, any writer can finish moving it in."""
+        self._require_table()
+        if draft.replaced is None or not self.is_filled():
+            (draft.folder / _COMPLETE).touch()
+        else:
+            for name in [_COMPLETE] if draft.metrics["rows"] else draft.folder.names():
+                draft.folder.discard(name)
+            for name in draft.replaced:
+                (draft.folder / name / _COMPLETE).touch()
+        if tag is not None:
+            (draft.folder / _TAG).create_text(tag)
+        draft.folder.move_to(self._incoming)
+        _own_files.add(self._incoming)
+        self._move_in()
+
+    def _move_in(self) -> None:
+        self.register()
+        new = _partitions_in(self._incoming)
+        old = _partitions_in(self._folder) if (self._incoming / _COMPLETE).exists() else set()
+        self._merge(self._incoming, self._folder)
+        self._announce(new, old - new)
+        self._take_out(self._incoming)
+
+    def _merge(self, new: Location, old: Location) -> None:
+        """Files and complete folders replace their namesakes; other folders add to them."""
+        if new.is_folder() and old.exists() and not (new / _COMPLETE).exists():
+            for name in new.names():
+                self._merge(new / name, old / name)
+        else:
+            self._take_out(old)
+            _own_files.move(new, old)
+
+    def _take_out(self, old: Location) -> None:
+        if old.exists() and not _own_files.delete(old):
+            self._set_aside(old)
+
+    def _set_aside(self, old: Location) -> None:
+        name = old.path.removeprefix(self.namespace.folder.path).lstrip("/")
+        old.move_to(self.namespace.folder / REPLACED / uuid4().hex / name)
+
+    def _announce(self, added: Set[str], gone: Set[str] = frozenset()) -> None:
+        """Tell the catalog which partitions came and went, and to list the files again."""
+
+        def partitions(values: Set[str]) -> list[str]:
+            texts = ("NULL" if value == _NULL_PARTITION else sql_text(value) for value in values)
+            return [f"PARTITION ({self.partition_by} = {text})" for text in texts]
+
+        alter = f"ALTER TABLE {self.sql_name}"
+        if gone:
+            self.spark.sql(f"{alter} DROP IF EXISTS {', '.join(partitions(gone))}")
+        if added:
+            self.spark.sql(f"{alter} ADD IF NOT EXISTS {' '.join(partitions(added))}")
+        else:
+            self.spark.catalog.refreshTable(self.sql_name)
+
+    def _require_table(self) -> None:
+        if not (self._folder / _COMPLETE).exists() and self._folder.names():
+            raise FileExistsError(f"{self.path} holds something other than a finished table.")
+
+    def _folder_names(self, partitions: Iterable) -> list[str]:
+        values = {_NULL_PARTITION if value is None else str(value) for value in partitions}
+        return [f"{self.partition_by}={value}" for value in sorted(values)]
+
+
+@dataclass(frozen=True)
+class Draft:
+    """Rows that are written but not yet in their table, and the ``metrics`` of their write."""
+
+    table: Table
+    folder: TemporaryFolder
+    replaced: list[str] | None
+    metrics: dict
+
+    def publish(self, tag: str | None = None) -> None:
+        """Make the rows visible to every reader of the table."""
+        self.table._publish(self, tag)
+
+
+def _partitions_in(folder: Location) -> set[str]:
+    return {name.partition("=")[2] for name in folder.names() if "=" in name}

@@ -13,7 +13,8 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
 
     Returns their results in order. If one fails, its error is raised after all have ended.
     """
-    in_this_job_group = inheritable_thread_target(spark)
+    # Each step needs its own copy of the job's properties, since every query writes its id there.
+    in_this_job_group = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        running = [pool.submit(copy_context().run, in_this_job_group(step)) for step in steps]
+        running = [pool.submit(copy_context().run, step) for step in in_this_job_group]
     return [step.result() for step in running]

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from shiftbook import schemas
 from shiftbook.deliveries.feeds import EMPLOYEE_FEED, WORKTIME_FEED, well_formed_lines
 from shiftbook.operators.frames import union_all
+from shiftbook.sources.namespace import Target
 from shiftbook.sources.scratch import materialize
-from shiftbook.streaming.job import EMPLOYEE_BUCKETS, StreamJob, employee_bucket
+from shiftbook.streaming.job import EMPLOYEE_BUCKETS, StreamJob, employee_bucket, with_partitions
 from shiftbook.validation.rules import valid_employees
 
 PATIENCE = timedelta(days=14)
@@ -35,14 +36,15 @@ class EmployeeWait(StreamJob):
     def __init__(
         self,
         spark: SparkSession,
-        target: str,
+        target: Target,
         patience: timedelta = PATIENCE,
         buckets: int = EMPLOYEE_BUCKETS,
     ):
         super().__init__(spark, target)
         self.patience, self.buckets = patience, buckets
+        # Every announcement that was its employee's earliest when it was read.
         announcement = "employee_id bigint, bucket int, announced_at timestamp_ntz"
-        self.announced = self.table("announced", announcement, "bucket", _earliest)
+        self.announced = self.table("announced", announcement, partition_by="bucket")
         self.final = self.table("final", _OUTCOME)
         self.held = self.table("held", _OUTCOME, partition_by="bucket")
 
@@ -55,22 +57,20 @@ class EmployeeWait(StreamJob):
 
     def process(self, batch: DataFrame, tag: str) -> None:
         is_shift, is_known = F.col("announced_at").isNull(), F.col("status") == "known"
-        batch = materialize(batch)
-        stored = self.announced.read(self.announced.partitions_of(batch))
+        batch, buckets = with_partitions(batch, "bucket")
+        stored = self.announced.read(buckets)
         stored = stored.join(batch.select("employee_id").distinct(), "employee_id", "left_semi")
         news = batch.where(~is_shift).select(*stored.columns)
         announced = materialize(_earliest(stored.union(news)))
         # News that set the earliest time, which a repeated batch finds again.
-        changed = materialize(announced.join(news, stored.columns, "left_semi"))
+        changed, buckets = with_partitions(announced.join(news, stored.columns, "semi"), "bucket")
         self.announced.append(changed, tag)
 
         arrived = self._decide(batch.where(is_shift), announced)
         self.final.append(arrived.where(is_known), tag)
 
-        earlier = self.held.read(self.held.partitions_of(changed))
-        affected = earlier.join(changed, "employee_id", "left_semi")
-        revised = materialize(self._decide(affected, changed))
-        buckets = self.held.partitions_of(revised)
+        affected = self.held.read(buckets).join(changed, "employee_id", "left_semi")
+        revised, buckets = with_partitions(self._decide(affected, changed), "bucket")
         others = self.held.read(buckets).join(changed, "employee_id", "left_anti")
         held = union_all([revised, others, arrived.where(~is_known)])
         self.held.replace_partitions(buckets, held, tag)

@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiftbook import schemas
-from shiftbook.functions.clock import HOUR, WEEK, period_of, timestamp_of
+from shiftbook.functions.clock import HOUR, WEEK, moment_of, period_of, timestamp_of
 from shiftbook.functions.hours import REGULAR_SHIFT, excess
 from shiftbook.functions.values import or_zero, sums
 from shiftbook.operators.intervals import fuse
 from shiftbook.shifts import worked_shifts
+from shiftbook.sources.namespace import Target
 from shiftbook.sources.scratch import materialize
-from shiftbook.streaming.job import EMPLOYEE_BUCKETS, StreamJob, employee_bucket
+from shiftbook.streaming.job import EMPLOYEE_BUCKETS, StreamJob, employee_bucket, with_partitions
 
 LONGEST_BREAK = 2 * HOUR
 YEARLY_OVERTIME_LIMIT = 150 * HOUR
@@ -26,16 +27,23 @@ class DutySessions(StreamJob):
 
     A late shift may fuse sessions of any age. Spark's ``session_window`` would either drop it or
     rewrite every session in every batch, and would hold a shared badge in one task. Here a batch
-    reads only the weeks around its shifts, and cancels each fused session by a negative row.
+    reads only the weeks around its shifts, and rewrites those in which it replaces a session. With
+    more ``buckets``, each week of the table ``sessions`` is split further by employee.
     """
 
     inputs = (schemas.WORKTIMES,)
 
-    def __init__(self, spark: SparkSession, target: str, gap: int = LONGEST_BREAK):
+    def __init__(
+        self, spark: SparkSession, target: Target, gap: int = LONGEST_BREAK, buckets: int = 1
+    ):
         super().__init__(spark, target)
-        self.gap = gap
-        columns = ", ".join(f"{name} bigint" for name in (*_SESSION, "week", *_MEASURES))
-        self.sessions = self.table("sessions", columns, "week", _net_sessions)
+        self.gap, self.buckets = gap, buckets
+        self.sessions = self.table(
+            "sessions",
+            "employee_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
+            "shift_count bigint, seconds bigint, part bigint",
+            partition_by="part",
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return worked_shifts(stream).select(*_SESSION, F.lit(1).alias("shift_count"), "seconds")
@@ -44,35 +52,45 @@ class DutySessions(StreamJob):
         batch = materialize(batch)
         since, until = F.col("start") - self.gap, F.col("stop") + self.gap
         weeks = F.sequence(period_of(since, WEEK), period_of(until, WEEK) + 1)
-        reach = materialize(
+        reach, parts = with_partitions(
             batch.withColumn("week", F.explode(F.array_append(weeks, _LONG_SESSIONS)))
-            .groupBy("employee_id", "week")
-            .agg(F.min(since).alias("since"), F.max(until).alias("until"))
+            .groupBy("employee_id", self._part(F.col("week")))
+            .agg(F.min(since).alias("since"), F.max(until).alias("until")),
+            "part",
         )
-        nearby = self.sessions.read(self.sessions.partitions_of(reach))
-        is_reached = (F.col("stop") >= F.col("since")) & (F.col("start") <= F.col("until"))
-        touched = _net_sessions(nearby.join(reach, ["employee_id", "week"]).where(is_reached))
-        touched = materialize(touched.drop("week"))
-
-        fused = fuse(touched.unionByName(batch), ["employee_id"], self.gap, _MEASURES)
-        cancelled = touched.withColumns({name: -F.col(name) for name in _MEASURES})
-        changes = fused.unionByName(cancelled).withColumn("week", _filing_week())
-        self.sessions.append(_net_sessions(changes), tag)
-
-    def result(self) -> DataFrame:
-        return _net_sessions(self.sessions.read()).select(
+        touched, parts = with_partitions(
+            self.sessions.read(parts)
+            .join(reach, ["employee_id", "part"])
+            .withColumn("start", moment_of(F.col("session_start")))
+            .withColumn("stop", moment_of(F.col("session_end")))
+            .where((F.col("stop") >= F.col("since")) & (F.col("start") <= F.col("until")))
+            .select(*batch.columns, "session_start", "part"),
+            "part",
+        )
+        pieces = batch.unionByName(touched.select(*batch.columns))
+        fused = fuse(pieces, ["employee_id"], self.gap, _MEASURES).select(
             "employee_id",
             timestamp_of(F.col("start")).alias("session_start"),
             timestamp_of(F.col("stop")).alias("session_end"),
             *_MEASURES,
+            self._part(_filing_week()),
         )
+        others = self.sessions.read(parts).join(touched, ["employee_id", "session_start"], "anti")
+        self.sessions.replace_partitions(parts, fused.unionByName(others), tag)
+
+    def result(self) -> DataFrame:
+        return self.sessions.read().drop("part")
+
+    def _part(self, week: Column) -> Column:
+        return (week * self.buckets + employee_bucket(self.buckets)).alias("part")
 
 
 class OvertimeAlerts(StreamJob):
     """Raise an alert in the batch that takes an employee's overtime for a year past ``limit``.
 
-    A batch adds to the standing of its employees' years. Overtime is also remembered by date, which
-    is read only where a crossing appears or a late shift can move it earlier.
+    A batch adds to the ``standings`` of its employees' years, and copies those past the limit to
+    the table ``alerts``. It also appends its overtime by date, which is read only where a crossing
+    appears or a late shift can move it earlier.
     """
 
     inputs = (schemas.WORKTIMES,)
@@ -80,22 +98,18 @@ class OvertimeAlerts(StreamJob):
     def __init__(
         self,
         spark: SparkSession,
-        target: str,
+        target: Target,
         limit: int = YEARLY_OVERTIME_LIMIT,
         buckets: int = EMPLOYEE_BUCKETS,
     ):
         super().__init__(spark, target)
         self.limit, self.buckets = limit, buckets
         keys = "part int, employee_id bigint, work_year int"
-        self.days = self.table(
-            "overtime_days", f"{keys}, start_date date, overtime bigint", "part", _by_date
-        )
-        self.standings = self.table(
-            "standings",
-            f"{keys}, year_seconds bigint, crossed_on date, seconds_at_crossing bigint",
-            "part",
-            _latest_standings,
-        )
+        by_date = f"{keys}, start_date date, overtime bigint"
+        by_year = f"{keys}, crossed_on date, seconds_at_crossing bigint, year_seconds bigint"
+        self.days = self.table("overtime_days", by_date, partition_by="part")
+        self.standings = self.table("standings", by_year, partition_by="part")
+        self.alerts = self.table("alerts", by_year, partition_by="part")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         year = F.year("start_date")
@@ -107,27 +121,26 @@ class OvertimeAlerts(StreamJob):
         )
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        days = materialize(_by_date(batch))
+        days, parts = with_partitions(_by_date(batch), "part")
         self.days.append(days, tag)
-        stored = self.standings.read(self.standings.partitions_of(days))
-        before = _latest_standings(stored.join(days, _EMPLOYEE_YEAR, "left_semi"))
-        total = or_zero("year_seconds") + F.col("overtime")
-        is_early = F.coalesce(F.col("earliest") <= F.col("crossed_on"), F.lit(True))
-        standings = materialize(
+        stored = self.standings.read(parts)
+        total = or_zero("year_seconds") + or_zero("overtime")
+        crossed_on = F.col("crossed_on")
+        is_early = F.coalesce(F.col("earliest") <= crossed_on, crossed_on.isNull())
+        years = materialize(
             days.groupBy(*_EMPLOYEE_YEAR)
             .agg(*sums("overtime"), F.min("start_date").alias("earliest"))
-            .join(before, _EMPLOYEE_YEAR, "left")
+            .join(stored, _EMPLOYEE_YEAR, "full")
             .withColumns({"year_seconds": total, "may_move": (total > self.limit) & is_early})
         )
-        settled = standings.where(~F.col("may_move")).select(*stored.columns)
-        moved = self._crossings(standings.where("may_move"))
-        self.standings.append(settled.unionByName(moved), tag)
+        settled = years.where(~F.col("may_move")).select(*stored.columns)
+        standings = materialize(settled.unionByName(self._crossings(years.where("may_move"))))
+        # The standings come last, so a repeated batch starts from the same ones or writes nothing.
+        self.alerts.replace_partitions(parts, standings.where(crossed_on.isNotNull()), tag)
+        self.standings.replace_partitions(parts, standings, tag)
 
     def result(self) -> DataFrame:
-        alerts = _latest_standings(self.standings.read().where(F.col("crossed_on").isNotNull()))
-        return alerts.select(
-            "employee_id", "work_year", "crossed_on", "seconds_at_crossing", "year_seconds"
-        )
+        return self.alerts.read().drop("part")
 
     def _crossings(self, years: DataFrame) -> DataFrame:
         days = self.days.read(self.days.partitions_of(years))
@@ -151,16 +164,5 @@ def _filing_week() -> Column:
     return F.when(is_long, _LONG_SESSIONS).otherwise(period_of(F.col("stop"), WEEK))
 
 
-def _net_sessions(rows: DataFrame) -> DataFrame:
-    net = rows.groupBy(*_SESSION, "week").agg(*sums(*_MEASURES))
-    return net.where(F.col("shift_count") != 0)
-
-
 def _by_date(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*_EMPLOYEE_YEAR, "start_date").agg(*sums("overtime"))
-
-
-def _latest_standings(rows: DataFrame) -> DataFrame:
-    """A year's total only grows, so the largest is the latest."""
-    latest = F.max(F.struct("year_seconds", "crossed_on", "seconds_at_crossing")).alias("latest")
-    return rows.groupBy(*_EMPLOYEE_YEAR).agg(latest).select(*_EMPLOYEE_YEAR, "latest.*")

@@ -1,22 +1,21 @@
 """What all streaming jobs have in common.
 
 Shifts arrive months late and must still count, so no job sets a watermark or drops a row. What a
-job has to remember lives in its own partitioned tables. A batch should cost what it brings, so it
-reads only the partitions that it touches, and as a rule appends its changes. Those are folded into
-the older rows when they are read, and for good when the table is compacted. Each write is tagged
-with the batch's number, so a batch that Spark repeats after a failure has its effect once. Batch
-boundaries, arrival order and restarts therefore never change a result.
+job has to remember lives in its own tables, which hold finished rows that any client can query. A
+batch appends its new rows, and rewrites only the partitions in which it changes one. Each write is
+tagged with the batch's number, so a batch that Spark repeats after a failure has its effect once.
+Batch boundaries, arrival order and restarts therefore never change a result.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from shiftbook.sources.scratch import scratch_scope
+from shiftbook.sources.namespace import Target, namespace_of
+from shiftbook.sources.scratch import materialize_and_measure, scratch_scope
 from shiftbook.sources.tables import Table
 
 # Raise it for a large workforce, but never for a job that has already run.
@@ -25,8 +24,6 @@ EMPLOYEE_BUCKETS = 16
 _IDS_PER_RANGE = 2**14
 _ID_BUCKETS = 4096
 
-Fold = Callable[[DataFrame], DataFrame]
-
 
 def employee_bucket(buckets: int) -> Column:
     """A partition for ``employee_id``."""
@@ -38,6 +35,11 @@ def id_bucket(key: str) -> Column:
     return F.pmod(F.floor(F.col(key) / _IDS_PER_RANGE), _ID_BUCKETS).cast("int")
 
 
+def with_partitions(rows: DataFrame, column: str) -> tuple[DataFrame, list[int]]:
+    """Rows in scratch space, and the partitions that they fall in, noted while they are written."""
+    return materialize_and_measure(rows, F.collect_set(column))
+
+
 class StreamJob(ABC):
     """A job whose tables and checkpoint all live in a folder of its own, ``target``."""
 
@@ -46,15 +48,12 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
-    # Each batch leaves small files, which are merged after this many batches. Every second merge
-    # reaches twice as far back, every fourth four times, so a row is rewritten only log(n) times.
-    batches_per_compaction = 200
-
-    def __init__(self, spark: SparkSession, target: str):
+    def __init__(self, spark: SparkSession, target: Target):
         self.spark = spark
-        self.target = target
-        self.checkpoint = f"{target}/_checkpoint"
-        self._folds: dict[Table, Fold] = {}
+        self.namespace = namespace_of(spark, target)
+        self.target = self.namespace.folder.path
+        self.checkpoint = f"{self.target}/_checkpoint"
+        self.tables: list[Table] = []
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that is declared on the stream itself."""
@@ -89,26 +88,26 @@ class StreamJob(ABC):
         """Process whatever is waiting, then stop."""
         self.start(*streams, every=None).awaitTermination()
 
+    def compact(self) -> None:
+        """Merge the small files that batches have appended. The job must not be running."""
+        for table in self.tables:
+            table.compact()
+
     def table(
         self,
         name: str,
         schema: StructType | str,
         partition_by: str | None = None,
-        fold: Fold = lambda rows: rows,
+        key: str | None = None,
     ) -> Table:
-        """One of the job's tables, created empty if it is new. ``fold`` merges rows of one key."""
-        table = Table(self.spark, f"{self.target}/{name}", partition_by)
-        if not table.exists():
-            table.clear(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
-        self._folds[table] = fold
+        """One of the job's tables, created empty if it is new."""
+        table = Table(self.namespace, name, schema, partition_by, key)
+        table.create()
+        self.tables.append(table)
         return table
 
     def _run_batch(self, batch: DataFrame, number: int) -> None:
+        for table in self.tables:
+            table.recover()
         with scratch_scope():
             self.process(batch, f"batch {number}")
-        merges, since_last = divmod(number + 1, self.batches_per_compaction)
-        if not since_last:
-            # The largest power of two that divides the count. Each earlier merge was a write too.
-            reach = merges & -merges
-            for table, fold in self._folds.items():
-                table.compact(reach * (self.batches_per_compaction + 1) - 1, fold)

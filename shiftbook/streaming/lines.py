@@ -13,11 +13,13 @@ from shiftbook.deliveries.feeds import (
     parse_lines,
     well_formed_lines,
 )
+from shiftbook.operators.lookup import with_keys_of
 from shiftbook.operators.merge import upsert
 from shiftbook.sources.delimited import number_lines, watch_inbox
+from shiftbook.sources.namespace import Target
 from shiftbook.sources.scratch import cached
 from shiftbook.steps import side_by_side
-from shiftbook.streaming.job import StreamJob, id_bucket
+from shiftbook.streaming.job import StreamJob, id_bucket, with_partitions
 from shiftbook.validation.rules import check_shift_rows, is_accepted
 
 _POSITION = "file_id bigint, line_no bigint"
@@ -33,7 +35,7 @@ class LineLanding(StreamJob):
     inputs = (schemas.LINES,)
     position = _POSITION
 
-    def __init__(self, spark: SparkSession, target: str):
+    def __init__(self, spark: SparkSession, target: Target):
         super().__init__(spark, target)
         self.landed = self.table("landed", f"{self.position}, {_FIELDS}")
         self.quarantine = self.table(
@@ -69,24 +71,30 @@ class FileLanding(LineLanding):
 class LatestShifts(StreamJob):
     """Keep the last delivered version of every shift, even if an older one is read later.
 
-    An upsert appends the batch's last version of each id, and reads and rewrites nothing.
+    The table ``current`` has one row per id. A batch looks up its ids, appends the new ones, and
+    rewrites only the buckets in which it corrects a shift.
     """
 
     inputs = (schemas.LINES,)
 
-    def __init__(self, spark: SparkSession, target: str):
+    def __init__(self, spark: SparkSession, target: Target):
         super().__init__(spark, target)
-        schema = f"{_FIELDS}, {_POSITION}, line_count bigint"
-        self.current = self.table("current", schema, fold=_last_versions)
+        schema = f"{_FIELDS}, {_POSITION}, line_count bigint, bucket int"
+        self.current = self.table("current", schema, partition_by="bucket", key="id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return well_formed_lines(stream, WORKTIME_FEED).withColumn("line_count", F.lit(1))
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        self.current.append(_last_versions(batch), tag)
+        arrived, buckets = with_partitions(_last_versions(batch), "bucket")
+        known = with_keys_of(self.current.read(buckets), arrived, "id")
+        known, corrected = with_partitions(known, "bucket")
+        others = self.current.read(corrected).join(known, "id", "left_anti")
+        latest = _last_versions(arrived.unionByName(known))
+        self.current.replace_partitions(corrected, latest.unionByName(others), tag)
 
     def result(self) -> DataFrame:
-        return _last_versions(self.current.read())
+        return self.current.read().drop("bucket")
 
 
 class FirstSightings(StreamJob):
@@ -98,7 +106,7 @@ class FirstSightings(StreamJob):
 
     inputs = (schemas.LINES,)
 
-    def __init__(self, spark: SparkSession, target: str):
+    def __init__(self, spark: SparkSession, target: Target):
         super().__init__(spark, target)
         self.records = self.table("records", f"{_FIELDS}, bucket int", partition_by="bucket")
 
@@ -126,7 +134,7 @@ class RejectionRate(StreamJob):
     inputs = (schemas.LINES,)
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, target: str):
+    def __init__(self, spark: SparkSession, target: Target):
         super().__init__(spark, target)
         self.windows = self.table(
             "windows",
@@ -166,4 +174,5 @@ def _last_versions(rows: DataFrame) -> DataFrame:
         .agg(F.max(version).alias("version"), F.sum("line_count").alias("line_count"))
         .select("*", "version.*")
         .select(*WORKTIME_FEED.fields, "file_id", "line_no", "line_count")
+        .withColumn("bucket", id_bucket("id"))
     )

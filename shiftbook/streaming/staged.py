@@ -10,6 +10,7 @@ from shiftbook.functions.clock import timestamp_of
 from shiftbook.functions.hours import decimal_hours, hours
 from shiftbook.reports.totals import KEYS, MEASURES, add_to_totals, monthly_totals
 from shiftbook.shifts import with_moments, with_month, worked_shifts
+from shiftbook.sources.namespace import Target
 from shiftbook.sources.scratch import cached, materialize
 from shiftbook.steps import side_by_side
 from shiftbook.streaming.job import StreamJob
@@ -22,7 +23,7 @@ class RosterJob(StreamJob):
 
     inputs = (schemas.STAGED_WORKTIMES,)
 
-    def __init__(self, spark: SparkSession, target: str, staged_employees: DataFrame):
+    def __init__(self, spark: SparkSession, target: Target, staged_employees: DataFrame):
         super().__init__(spark, target)
         self.employees = valid_employees(staged_employees)
 
@@ -30,7 +31,7 @@ class RosterJob(StreamJob):
 class ShiftValidation(RosterJob):
     """Append each shift that passes to a clean table, and each violation to a log."""
 
-    def __init__(self, spark: SparkSession, target: str, staged_employees: DataFrame):
+    def __init__(self, spark: SparkSession, target: Target, staged_employees: DataFrame):
         super().__init__(spark, target, staged_employees)
         self.clean = self.table("clean", schemas.WORKTIMES_BY_MONTH, partition_by="month_start")
         self.log = self.table(
@@ -62,7 +63,7 @@ class ShiftValidation(RosterJob):
 class RunningTotals(RosterJob):
     """Keep the hours and overtime of every employee and month current."""
 
-    def __init__(self, spark: SparkSession, target: str, staged_employees: DataFrame):
+    def __init__(self, spark: SparkSession, target: Target, staged_employees: DataFrame):
         super().__init__(spark, target, staged_employees)
         measures = ", ".join(f"{name} bigint" for name in MEASURES)
         self.totals = self.table(

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from shiftbook import schemas
 from shiftbook.deliveries.feeds import WORKTIME_FEED, as_delivered
-from shiftbook.operators.frames import evaluate_once, labelled
+from shiftbook.operators.frames import evaluate_once, labelled, partitions_for
 from shiftbook.operators.ordered import number_rows
-from shiftbook.sources.scratch import cached, materialize
+from shiftbook.sources.scratch import materialize
 from shiftbook.validation.rules import (
     EMPLOYEE,
     RULES,
@@ -23,6 +23,7 @@ from shiftbook.validation.rules import (
 RECORD = ["entity", "record_id"]
 
 _NUMBER = "-?[0-9]+"
+_BYTES_PER_RANGE = 16 << 20
 
 
 def records(employees: DataFrame, worktimes: DataFrame, *columns: str) -> DataFrame:
@@ -63,10 +64,14 @@ def with_messages(violated: DataFrame, key: str) -> DataFrame:
 
 
 def error_log(employees: DataFrame, worktimes: DataFrame, first_id: int = 1) -> DataFrame:
-    """The log of checked employees and shifts, numbered without gaps by entity, record and rule."""
-    with cached(violations(records(employees, worktimes, "employee_id", "rules"))) as entries:
-        # Codes sort in rule order within a record, because R1 never comes with another rule.
-        numbered = number_rows(entries, [*RECORD, "rule_id"], "id", first_id)
+    """The log of checked employees and shifts, numbered without gaps by entity, record and rule.
+
+    Sorting reads the rejected rows twice, so shifts should be stored once they are checked.
+    """
+    entries = violations(records(employees, worktimes, "employee_id", "rules"))
+    ranges = partitions_for(entries, _BYTES_PER_RANGE)
+    # Codes sort in rule order within a record, because R1 never comes with another rule.
+    numbered = number_rows(entries, [*RECORD, "rule_id"], "id", first_id, ranges)
     return with_messages(numbered, "record_id").select(*schemas.ERROR_LOG.names)
 
 

@@ -4,22 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftbook.shifts import with_month
 from shiftbook.sources.dataset import read_staging, read_stored, read_table
-from shiftbook.sources.scratch import scratch_table
+from shiftbook.sources.scratch import materialize, write_scratch
 from shiftbook.validation import impact, log, profile, repair, rules
 
 
 def clean_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the staged employees that pass validation, unchanged."""
     employees = rules.valid_employees(read_table(spark, data_dir, "temp_employees"))
-    return scratch_table(spark, "employees").replace(employees)
+    return write_scratch(employees, "employees")
 
 
 def clean_worktimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the staged shifts that pass validation, with typed dates and uniform times."""
     employees, worktimes = read_staging(spark, data_dir)
     clean = rules.valid_worktimes(worktimes, rules.valid_employees(employees))
-    table = scratch_table(spark, "worktimes", partition_by="month_start")
-    return table.replace(with_month(clean)).drop("month_start")
+    return write_scratch(with_month(clean), "worktimes", "month_start").drop("month_start")
 
 
 def validation_error_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +26,8 @@ def validation_error_log(spark: SparkSession, data_dir: str) -> DataFrame:
     staged_employees, staged_worktimes = read_staging(spark, data_dir)
     employees = rules.check_employees(staged_employees)
     worktimes = rules.check_worktimes(staged_worktimes, rules.accepted(employees))
-    written = scratch_table(spark, "validation_errors").replace(log.error_log(employees, worktimes))
+    rejected = materialize(worktimes.where(~rules.is_accepted()).drop(*rules.TIME_FIELDS))
+    written = write_scratch(log.error_log(employees, rejected), "validation_errors")
     return written.select("id", "rule_id", "record_id", "message")
 
 

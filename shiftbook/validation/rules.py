@@ -99,17 +99,22 @@ def check_shift_rows(staged: DataFrame) -> DataFrame:
     ).select(*staged.columns, "rules")
 
 
-def check_roster(checked_shifts: DataFrame, clean_employees: DataFrame) -> DataFrame:
-    """Reject those of the shifts accepted so far whose employee is not a clean one."""
+def match_roster(checked_shifts: DataFrame, clean_employees: DataFrame) -> DataFrame:
+    """:func:`check_roster`, with ``is_known`` true where the employee was found and else null."""
     known = clean_employees.select("employee_id", F.lit(True).alias("is_known"))
     rules = F.when(is_accepted() & F.col("is_known").isNull(), "R1").otherwise(F.col("rules"))
     return (
         checked_shifts.join(known, "employee_id", "left")
         .withColumn("rules", rules)
-        .select(*checked_shifts.columns)
+        .select(*checked_shifts.columns, "is_known")
     )
 
 
+def check_roster(checked_shifts: DataFrame, clean_employees: DataFrame) -> DataFrame:
+    """Reject those of the shifts accepted so far whose employee is not a clean one."""
+    return match_roster(checked_shifts, clean_employees).drop("is_known")
+
+
 def check_worktimes(staged: DataFrame, clean_employees: DataFrame) -> DataFrame:
     """Staged shifts with all the ``rules`` they violate."""
     return check_roster(check_shift_rows(staged), clean_employees)

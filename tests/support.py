@@ -8,7 +8,7 @@ from contextlib import ExitStack, contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 from unittest.mock import patch
-from urllib.parse import unquote, urlparse
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -59,6 +59,13 @@ def write_delivery(path: Path, rows: Iterable[tuple]) -> str:
     return str(path)
 
 
+def write_parts(folder: Path, *parts: Iterable[tuple]) -> None:
+    """A complete delivery in parts, with the marker that follows the last one."""
+    for number, rows in enumerate(parts):
+        write_delivery(folder / f"part-{number}.csv", rows)
+    (folder / "_SUCCESS").touch()
+
+
 def stored_shift(shift_id: int, employee: int | None, start: datetime | str, hours: float) -> tuple:
     """A row of the clean shift table."""
     start = datetime.fromisoformat(start) if isinstance(start, str) else start
@@ -119,10 +126,10 @@ def crash_before_publishing(table: Table) -> Iterator[None]:
     """Expect the block to die when a table's new rows are written but not yet visible."""
     publish = Table._publish
 
-    def publish_or_crash(self: Table, version) -> None:
-        if self.path == table.path and version.folders:
+    def publish_or_crash(self: Table, draft, tag) -> None:
+        if self.path == table.path:
             raise OSError("simulated crash")
-        publish(self, version)
+        publish(self, draft, tag)
 
     with patch.object(Table, "_publish", publish_or_crash):
         with pytest.raises(Exception, match="simulated crash"):
@@ -158,18 +165,50 @@ def on_every_action(spark: SparkSession, look: Callable[[DataFrame], None]) -> I
 
 @contextmanager
 def rows_moved(spark: SparkSession, folder: Path) -> Iterator[Counter]:
-    """Count the rows of the files below a folder that the block ``read`` and ``wrote``."""
-    moved, before = Counter(), set(folder.rglob("*.parquet"))
+    """Count the rows below a folder that the block's scans ``read``, and that it ``wrote``.
 
-    def rows_in(files: Iterable[Path]) -> int:
-        return sum(pq.read_metadata(file).num_rows for file in files if folder in file.parents)
+    Each scan is run once more on its own, so the count is what is left after Parquet has skipped.
+    """
+    moved, before = Counter(), set(folder.rglob("*.parquet"))
 
     def count_inputs(rows: DataFrame) -> None:
-        moved["read"] += rows_in(Path(unquote(urlparse(uri).path)) for uri in rows.inputFiles())
+        leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+        for scan in map(leaves.apply, range(leaves.size())):
+            if scan.getClass().getSimpleName() != "FileSourceScanExec":
+                continue
+            if str(folder) in scan.relation().location().rootPaths().toString():
+                (scan.executeColumnar() if scan.supportsColumnar() else scan.execute()).count()
+                moved.update(read=scan.metrics().apply("numOutputRows").value())
 
     with on_every_action(spark, count_inputs):
         yield moved
-    moved["wrote"] = rows_in(set(folder.rglob("*.parquet")) - before)
+    written = set(folder.rglob("*.parquet")) - before
+    moved["wrote"] = sum(pq.read_metadata(file).num_rows for file in written)
+
+
+def jobs_of(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many Spark jobs some work starts."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setJobGroup(group, "counted")
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
+def rows_on_disk(folder: Path | str) -> int:
+    """The rows of all the Parquet files below a folder, even hidden ones."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))
+
+
+def assert_clients_see(table: Table, rows: list[tuple]) -> None:
+    """The table's name in SQL and a plain read of its folder must both give exactly these rows."""
+    spark, names = table.spark, table.schema.names
+    for session in (spark, spark.newSession()):
+        assert rows_of(session.table(table.sql_name).select(*names)) == rows
+    assert rows_of(spark.read.schema(table.schema).parquet(table.path).select(*names)) == rows
+    assert rows_on_disk(table.path) == len(rows)
 
 
 def _same(found: object, wanted: object) -> bool:

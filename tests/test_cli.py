@@ -6,7 +6,6 @@ import pytest
 
 from shiftbook.catalog import QUERIES
 from shiftbook.cli import main
-from shiftbook.sources.tables import Table
 from tests import golden
 from tests.support import rows_of, write_delivery
 
@@ -62,7 +61,7 @@ def test_new_files_are_imported_and_appended_to_empty_tables(spark, run, loaded,
         write_delivery(tmp_path / feed / "first.csv", rows)
         run("import-new", tables, feed, tmp_path / feed)
     run("append", tables, "--strict")
-    assert rows_of(Table(spark, f"{tables}/worktimes").read()) == rows_of(loaded.worktimes.read())
+    assert rows_of(spark.read.parquet(f"{tables}/worktimes")) == rows_of(loaded.worktimes.read())
 
 
 def test_rejects_are_recovered_and_files_reconciled(run, warehouse, inboxes, tmp_path):
@@ -73,7 +72,7 @@ def test_rejects_are_recovered_and_files_reconciled(run, warehouse, inboxes, tmp
 
 def test_one_month_of_attendance_is_published(spark, run, loaded, tmp_path):
     run("publish", loaded.root, "attendance", "--to", tmp_path, "--redo", "2023-03-01")
-    published = Table(spark, str(tmp_path)).read()
+    published = spark.read.parquet(str(tmp_path / "attendance"))
     assert rows_of(published.where("NOT absent").select("employee_id", "shift_count")) == [(8, 1)]
 
 
@@ -86,14 +85,20 @@ def test_a_stream_takes_what_has_arrived_and_needs_its_roster(run, loaded, tmp_p
     assert "17.333333" in run(*command, "--roster", tmp_path / "roster")
 
 
-def test_compacting_keeps_the_rows_and_lists_the_old_folders(run, loaded, warehouse):
-    unused = run("compact", warehouse.root, "worktimes").split()
+def test_compacting_keeps_the_rows_and_names_the_folder_of_old_files(run, loaded, warehouse):
+    old_files = set(warehouse.worktimes.read().inputFiles())
+    assert f"{warehouse.root}/_replaced" in run("compact", warehouse.root, "worktimes")
     run("check-keys", warehouse.root)
     assert rows_of(warehouse.worktimes.read()) == rows_of(loaded.worktimes.read())
-    assert unused
-    assert not any(
-        old in name for old in unused for name in warehouse.worktimes.read().inputFiles()
-    )
+    assert not old_files & set(warehouse.worktimes.read().inputFiles())
+
+
+def test_tables_are_queried_in_sql_under_a_chosen_name_until_dropped(spark, run, warehouse):
+    place = [warehouse.root, "--database", "from_the_shell"]
+    assert "1.333332" in run("sql", *place, "FROM overtime_report(1, 2023)")
+    assert spark.table("from_the_shell.worktimes").count() == 10
+    run("drop", *place)
+    assert not spark.catalog.tableExists("from_the_shell.worktimes")
 
 
 def test_a_refused_file_is_named(run, tmp_path):

@@ -18,7 +18,14 @@ from shiftbook.plans.warehouse import Warehouse
 from shiftbook.sources.dataset import read_table
 from shiftbook.sources.delimited import as_archived, read_lines, restore_files
 from tests import golden
-from tests.support import crash_before_publishing, frame, rows_of, settings, write_delivery
+from tests.support import (
+    crash_before_publishing,
+    frame,
+    rows_of,
+    settings,
+    write_delivery,
+    write_parts,
+)
 
 LINES = {
     "2;": (2, "", None),
@@ -91,16 +98,16 @@ def test_hidden_and_empty_deliveries_get_a_verdict(warehouse, tmp_path):
     assert rows_of(warehouse.table("employee_files").read()) == [
         ("_site7.csv", "hidden", 0, "Spark skips the name _site7.csv"),
         ("a.csv", "loaded", 1, None),
-        ("c", "hidden", 1, "Spark skips the name c/.part-1.csv"),
+        ("c", "hidden", 0, "Spark skips the name c/.part-1.csv"),
         ("empty.csv", "loaded", 0, None),
     ]
 
 
-def test_after_a_reset_an_incremental_import_reads_the_files_again(spark, warehouse, tmp_path):
+def test_after_a_reset_an_incremental_import_reads_the_files_again(warehouse, tmp_path):
     write_delivery(tmp_path / "in" / "a.csv", [(1, "Ewa")])
     for _ in range(2):
         warehouse.reset()
-        job = IncrementalImport(spark, warehouse.root, EMPLOYEE_FEED, str(tmp_path / "in"))
+        job = IncrementalImport(warehouse, EMPLOYEE_FEED, str(tmp_path / "in"))
         assert rows_of(job.run()) == [(1, 1, 1, 1)]
 
 
@@ -124,12 +131,15 @@ def test_every_line_meets_its_fate(spark, inboxes, tmp_path):
     assert spark.read.parquet(str(tmp_path / "fates/feed=employee/file_id=b.csv")).count() == 4
 
 
-def test_a_faulty_file_is_refused_whole_and_named(warehouse, tmp_path):
+@pytest.mark.parametrize("files_are_few", [True, False])
+def test_a_faulty_file_is_refused_whole_and_named(warehouse, tmp_path, monkeypatch, files_are_few):
+    if not files_are_few:
+        monkeypatch.setattr("shiftbook.deliveries.admission._FILES_BROADCAST", 1)
+        monkeypatch.setattr("shiftbook.deliveries.admission._FILES_IN_FILTER", 1)
     inbox = tmp_path / "inbox"
     write_delivery(inbox / "a.csv", [(1, "Ewa"), (2, "Jan")])
     write_delivery(inbox / "b.csv", [(3, "Ola"), ("x", "Uma")])
-    write_delivery(inbox / "c" / "part-0.csv", [(4, "Ola")])
-    write_delivery(inbox / "c" / "part-1.csv", [("04", "Uma")])
+    write_parts(inbox / "c", [(4, "Ola")], [("04", "Uma")])
     write_delivery(inbox / "d.csv", [(5, "Ola"), (2, "Jan")])
     write_delivery(inbox / "e.csv", [(3, "Ola")])
 
@@ -151,9 +161,8 @@ def test_a_faulty_file_is_refused_whole_and_named(warehouse, tmp_path):
 @pytest.mark.parametrize("stops_at", ["ledger", "staged"])
 def test_a_stopped_incremental_run_is_finished_without_doubling_rows(spark, tmp_path, stops_at):
     def job():
-        return IncrementalImport(
-            spark, str(tmp_path / "tables"), EMPLOYEE_FEED, str(tmp_path / "in")
-        )
+        warehouse = Warehouse(spark, str(tmp_path / "tables"))
+        return IncrementalImport(warehouse, EMPLOYEE_FEED, str(tmp_path / "in"))
 
     write_delivery(tmp_path / "in" / "b.csv", [(1, "Ewa"), (2, "Jan")])
     with crash_before_publishing(getattr(job(), stops_at)):
@@ -161,7 +170,7 @@ def test_a_stopped_incremental_run_is_finished_without_doubling_rows(spark, tmp_
     write_delivery(tmp_path / "in" / "a.csv", [(2, "Ola")])
     os.utime(write_delivery(tmp_path / "in" / "from long ago.csv", [(3, "Uma")]), (1, 1))
     job().run()
-    assert rows_of(job().result()) == [(1, "Ewa"), (2, "Jan"), (3, "Uma")]
+    assert rows_of(job().staged.read()) == [(1, "Ewa"), (2, "Jan"), (3, "Uma")]
     assert rows_of(job().run()) == [(0, 0, 0, 3)]
 
 

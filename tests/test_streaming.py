@@ -25,7 +25,9 @@ from shiftbook.streaming.staged import RunningTotals, ShiftValidation
 from tests import awkward
 from tests.support import (
     arrow_table,
+    assert_clients_see,
     assert_matches_sql,
+    crash_before_publishing,
     rows_moved,
     rows_of,
     stored_shift,
@@ -88,9 +90,7 @@ def run_in_disorder(spark, data_dir, folder, name):
 
     def job():
         lookups = [read_table(spark, data_dir, table) for table in looked_up]
-        started = kind(spark, str(folder / "target"), *lookups)
-        started.batches_per_compaction = 1
-        return started
+        return kind(spark, str(folder / "target"), *lookups)
 
     def instalment(number):
         return [arrivals.add(rows[number::3]) for arrivals, rows in feeds]
@@ -98,13 +98,14 @@ def run_in_disorder(spark, data_dir, folder, name):
     job().drain(*instalment(0))
     with pytest.raises(StreamingQueryException, match="simulated crash"):
         crash_after_its_batch(job()).drain(*instalment(1))
+    job().compact()
     job().drain(*instalment(2))
     return job()
 
 
 @pytest.fixture(scope="module")
 def finished(spark, folders, tmp_path_factory):
-    """Every job after rows in random order, a crash and two restarts. They run side by side."""
+    """Every job after rows in random order, a crash, a compaction and two restarts."""
     with ThreadPoolExecutor(len(JOBS)) as pool:
         return {
             name: pool.submit(
@@ -119,18 +120,34 @@ def test_disorder_and_a_repeated_batch_change_nothing(finished, folders, name):
     assert_matches_sql(finished[name].result().result(), folders["awkward"], statement(name))
 
 
+@pytest.mark.parametrize(
+    "name, table",
+    [
+        ("stream_upsert_latest_shift", "current"),
+        ("stream_duty_sessions", "sessions"),
+        ("stream_overtime_alerts", "alerts"),
+    ],
+)
+def test_a_plain_read_of_the_table_gives_the_finished_rows(spark, finished, folders, name, table):
+    job = finished[name].result()
+    plain = spark.read.parquet(f"{job.target}/{table}").drop("bucket", "part")
+    assert_matches_sql(plain, folders["awkward"], statement(name))
+    assert_clients_see(getattr(job, table), rows_of(getattr(job, table).read()))
+
+
 def test_every_malformed_line_is_quarantined_once(spark, finished, folders):
     lines = read_table(spark, folders["awkward"], "worktime_lines")
     quarantine = finished["stream_import_worktime_files"].result().quarantine
     assert rows_of(quarantine.read()) == rows_of(malformed_lines(lines, WORKTIME_FEED))
 
 
-def test_the_small_files_of_batches_are_merged_now_and_then(spark, tmp_path):
+def test_the_small_files_of_batches_can_be_merged_between_runs(spark, tmp_path):
     job = LineLanding(spark, str(tmp_path / "target"))
-    job.batches_per_compaction = 2
     lines = Arrivals(spark, tmp_path / "lines", schemas.LINES)
     for file_id in range(5):
         job.drain(lines.add([(file_id, 2, datetime(2023, 1, 10), "5;7")]))
+        if file_id == 3:
+            job.compact()
     assert [row[0] for row in rows_of(job.result())] == list(range(5))
     assert len(job.result().inputFiles()) == 2
 
@@ -170,9 +187,15 @@ def a_year_of_shifts():
     return [stored_shift(0, employee, day, 9) for employee in range(160) for day in days]
 
 
-def test_a_correction_of_one_shift_reads_and_rewrites_no_other(spark, tmp_path):
-    correction = [(2, 2, datetime(2023, 2, 1), "5;8")]
-    assert cost_of_one_more(spark, tmp_path, LatestShifts, [many_lines()], [correction]) == (0, 1)
+def test_a_new_shift_reads_and_rewrites_no_other(spark, tmp_path):
+    new = [(2, 2, datetime(2023, 2, 1), "40000;8")]
+    assert cost_of_one_more(spark, tmp_path, LatestShifts, [many_lines()], [new]) == (0, 1)
+
+
+def test_a_correction_is_found_in_one_page_and_rewrites_one_bucket(spark, tmp_path):
+    correction, page, bucket = [(2, 2, datetime(2023, 2, 1), "5;8")], 2**12, 2**14
+    cost = cost_of_one_more(spark, tmp_path, LatestShifts, [many_lines()], [correction])
+    assert cost == (page + bucket, bucket)
 
 
 @pytest.mark.parametrize("is_announcement, most", [(False, (0, 1)), (True, (8000, 4000))])
@@ -183,16 +206,29 @@ def test_held_lines_are_revisited_only_for_an_announcement(spark, tmp_path, is_a
     assert read <= most[0] and wrote <= most[1]
 
 
-def test_a_late_shift_reads_two_weeks_and_replaces_one_session(spark, tmp_path):
+def test_a_late_shift_searches_two_weeks_and_rewrites_one(spark, tmp_path):
     late = [stored_shift(1, 7, "2022-03-02 18:00:00", 1)]
     cost = cost_of_one_more(spark, tmp_path, DutySessions, [a_year_of_shifts()], [late])
-    assert cost == (14 * 160, 2)
+    assert cost == ((14 + 7) * 160, 7 * 160)
 
 
 def test_overtime_after_the_crossing_reads_no_days(spark, tmp_path):
     latest = [stored_shift(1, 7, "2022-12-01 08:00:00", 9)]
     read, wrote = cost_of_one_more(spark, tmp_path, OvertimeAlerts, [a_year_of_shifts()], [latest])
-    assert 0 < read < 30 and wrote == 2
+    # One day is appended, and one bucket each of the standings and of the alerts is rewritten.
+    assert 0 < read < 30 and wrote == 1 + 2 * read
+
+
+@pytest.mark.parametrize("stops_at", ["days", "alerts", "standings"])
+def test_a_batch_that_stops_between_its_tables_counts_once(spark, tmp_path, stops_at):
+    job = OvertimeAlerts(spark, str(tmp_path / "target"), limit=3600)
+    shifts = Arrivals(spark, tmp_path / "shifts", schemas.WORKTIMES)
+    job.drain(shifts.add([stored_shift(1, 1, "2023-05-01 08:00:00", 10)]))
+    with crash_before_publishing(getattr(job, stops_at)):
+        job.drain(shifts.add([stored_shift(2, 1, "2023-06-01 08:00:00", 9)]))
+    job.drain(shifts.stream)
+    assert rows_of(job.result()) == [(1, 2023, date(2023, 5, 1), 7200, 10800)]
+    assert rows_of(job.standings.read()) == rows_of(job.alerts.read())
 
 
 def test_a_late_shift_fuses_sessions_of_different_months(spark, tmp_path):

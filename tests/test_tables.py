@@ -1,56 +1,99 @@
-"""Tables change all at once or not at all."""
+"""Tables that any client can read, and that a failed write leaves as they were."""
 
+import shutil
 from datetime import date
+from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from shiftbook.sources.locations import Location
+from shiftbook.sources.namespace import Namespace
+from shiftbook.sources.scratch import scratch_scope
 from shiftbook.sources.tables import Table
-from tests.support import crash_before_publishing, frame, rows_of
+from tests.support import (
+    assert_clients_see,
+    crash_before_publishing,
+    frame,
+    rows_of,
+    rows_on_disk,
+)
 
 SCHEMA = "id bigint, month date, note string"
-JANUARY, FEBRUARY = date(2023, 1, 1), date(2023, 2, 1)
+JANUARY, FEBRUARY, MARCH = date(2023, 1, 1), date(2023, 2, 1), date(2023, 3, 1)
 ROWS = [(1, JANUARY, "a"), (2, FEBRUARY, "b"), (3, None, "c")]
 
 
+def notes_in(spark, root):
+    return Table(Namespace(spark, str(root)), "notes", SCHEMA, partition_by="month", key="id")
+
+
+@pytest.fixture
+def root(tmp_path):
+    return tmp_path / "Ewa's 100% ż"
+
+
 @pytest.fixture
-def table(spark, tmp_path):
-    table = Table(spark, str(tmp_path / "a table"), partition_by="month")
+def table(spark, root):
+    table = notes_in(spark, root)
     table.replace(frame(spark, ROWS, SCHEMA))
     return table
 
 
-def test_a_table_that_was_never_finished_does_not_exist(spark, tmp_path):
-    table = Table(spark, str(tmp_path))
+@pytest.fixture
+def inherited(spark, table, root, tmp_path):
+    """The same table as an earlier run would have left it: files that this run did not write."""
+    return notes_in(spark, shutil.copytree(root, tmp_path / "inherited"))
+
+
+def test_a_table_that_was_never_finished_does_not_exist(spark, root):
+    table = notes_in(spark, root)
     with crash_before_publishing(table):
         table.replace(frame(spark, ROWS, SCHEMA))
     assert not table.exists()
+    assert not spark.catalog.tableExists(table.sql_name)
     with pytest.raises(FileNotFoundError):
         table.read()
 
 
-def test_a_failed_write_leaves_the_old_rows(table):
+def test_a_failed_write_leaves_the_old_rows_and_none_of_its_own(table, root):
     failing = table.read().withColumn(
         "note", F.when(F.col("id") == 2, F.raise_error("lost")).otherwise("x")
     )
     with pytest.raises(Exception, match="lost"):
         table.replace(failing)
-    assert rows_of(table.read()) == ROWS
+    assert_clients_see(table, ROWS)
+    assert [path.name for path in root.iterdir()] == ["notes"]
 
 
-def test_a_reader_keeps_the_version_that_it_opened(table):
-    opened = table.read()
-    table.clear(opened.schema)
-    assert rows_of(opened) == ROWS
-    assert rows_of(table.read()) == []
-    assert table.read().dtypes == opened.dtypes
+def test_a_draft_is_measured_and_stays_unseen_until_published(spark, table):
+    with scratch_scope():
+        draft = table.draft(frame(spark, [(4, MARCH, "d")], SCHEMA), last=F.max("id"))
+        assert draft.metrics == {"rows": 1, "last": 4}
+        assert_clients_see(table, ROWS)
+        draft.publish()
+    assert_clients_see(table, [(4, MARCH, "d")])
+    assert rows_of(spark.sql(f"SHOW PARTITIONS {table.sql_name}")) == [("month=2023-03-01",)]
 
 
 def test_partitions_are_replaced_or_emptied_alone(spark, table):
+    untouched = table.read([FEBRUARY]).inputFiles()
     table.replace_partitions([JANUARY, None], frame(spark, [(4, JANUARY, "d")], SCHEMA))
-    assert rows_of(table.read()) == [(2, FEBRUARY, "b"), (4, JANUARY, "d")]
+    assert_clients_see(table, [(2, FEBRUARY, "b"), (4, JANUARY, "d")])
     assert rows_of(table.read([FEBRUARY])) == [(2, FEBRUARY, "b")]
+    assert table.read([FEBRUARY]).inputFiles() == untouched
+
+
+def test_a_session_that_has_read_a_table_sees_later_writes(spark, root):
+    table = Table(Namespace(spark, str(root)), "plain", SCHEMA)
+    table.create()
+    assert_clients_see(table, [])
+    for last in (1, 2):
+        table.append(frame(spark, ROWS[last - 1 : last], SCHEMA))
+        assert_clients_see(table, ROWS[:last])
+    table.replace(table.read().where("id = 2"))
+    assert_clients_see(table, ROWS[1:2])
 
 
 def test_a_tagged_append_takes_effect_once_even_across_a_compaction(spark, table):
@@ -62,34 +105,90 @@ def test_a_tagged_append_takes_effect_once_even_across_a_compaction(spark, table
     assert len(table.read().inputFiles()) == 3
 
 
-def test_a_table_remembers_its_layout_and_finds_its_latest_version(spark, table):
-    reopened, schema = Table(spark, table.path), table.read().schema
-    for number in range(20):
-        reopened.clear(schema, tag=str(number))
-        assert table.tag() == str(number)
-    reopened.append(frame(spark, ROWS, SCHEMA))
-    assert rows_of(table.read([FEBRUARY])) == [ROWS[1]]
-
+def test_a_write_by_many_tasks_leaves_one_file_for_each_small_partition(spark, table):
+    assert len(table.replace(frame(spark, ROWS * 50, SCHEMA).repartition(8)).inputFiles()) == 3
 
-def test_unused_folders_are_named_and_left_alone(spark, table):
-    table.replace_partitions([JANUARY], frame(spark, [(4, JANUARY, "d")], SCHEMA))
-    (unused,) = map(Path, table.unused_folders())
-    assert unused.name == "month=2023-01-01"
-    assert unused.parent.name.startswith("write=1-")
-    assert unused.exists()
 
+def test_a_stop_at_any_rename_loses_and_doubles_no_row(spark, table, root, tmp_path, monkeypatch):
+    new, move = [(4, JANUARY, "d"), (5, FEBRUARY, "e")], Location.move_to
 
-def test_a_write_by_many_tasks_leaves_one_file_for_each_small_partition(spark, table):
-    assert len(table.replace(frame(spark, ROWS * 50, SCHEMA).repartition(8)).inputFiles()) == 3
+    def write(target):
+        target.replace_partitions([JANUARY], frame(spark, new, SCHEMA), "batch 1")
 
+    def move_or_crash(source, target):
+        if next(renames) == fatal:
+            raise OSError("simulated crash")
+        move(source, target)
 
-def test_a_second_writer_is_noticed(spark, table, monkeypatch):
-    publish = table._publish
+    for fatal in range(5):
+        renames, folder = count(), shutil.copytree(root, tmp_path / f"stopped{fatal}")
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="simulated crash"):
+            patch.setattr(Location, "move_to", move_or_crash)
+            write(notes_in(spark, folder))
+        restarted = notes_in(spark, shutil.copytree(folder, tmp_path / f"restarted{fatal}"))
+        if fatal:
+            with pytest.raises(OSError, match="being published"):
+                restarted.read()
+        write(restarted)
+        assert rows_of(spark.table(restarted.sql_name).to(table.schema)) == [*ROWS[1:], *new]
 
-    def publish_after_a_rival(version):
-        Table(spark, table.path).clear(table.read().schema)
-        publish(version)
 
-    monkeypatch.setattr(table, "_publish", publish_after_a_rival)
+def test_a_second_writer_is_noticed(spark, table, root):
+    draft = table.draft(frame(spark, ROWS, SCHEMA), partitions=[])
+    (root / "_incoming_notes").mkdir()
     with pytest.raises(FileExistsError):
-        table.append(frame(spark, ROWS, SCHEMA))
+        draft.publish()
+
+
+def test_a_drop_removes_every_row_that_this_run_ever_wrote(spark, table, root):
+    (root / "keep.txt").write_text("not a table")
+    table.replace_partitions([JANUARY], frame(spark, [(4, JANUARY, "d")], SCHEMA), "batch 1")
+    table.compact()
+    assert spark.catalog.getTable(table.sql_name).tableType == "MANAGED"
+    for _ in range(2):
+        table.drop()
+        assert not spark.catalog.tableExists(table.sql_name)
+        assert [path.name for path in root.iterdir()] == ["keep.txt"]
+
+
+def test_the_table_of_an_earlier_run_is_attached_as_it_is(inherited):
+    inherited.register()
+    assert_clients_see(inherited, ROWS)
+
+
+def test_files_of_an_earlier_run_are_set_aside_and_never_deleted(spark, inherited):
+    root = Path(inherited.path).parent
+    for note in "de":
+        inherited.replace_partitions([JANUARY], frame(spark, [(4, JANUARY, note)], SCHEMA))
+    assert_clients_see(inherited, [*ROWS[1:], (4, JANUARY, "e")])
+    assert rows_on_disk(root / "_replaced") == 1
+    inherited.drop()
+    assert not inherited.exists() and not spark.catalog.tableExists(inherited.sql_name)
+    assert rows_on_disk(root / "_replaced") == 4
+    everything = spark.read.schema(SCHEMA).option("recursiveFileLookup", True).parquet(str(root))
+    assert everything.isEmpty()
+
+
+def test_a_strangers_file_in_a_table_outlives_the_drop(table, root):
+    (root / "notes" / "_remarks.txt").write_text("mine")
+    table.drop()
+    assert [path.read_text() for path in root.rglob("_remarks.txt")] == ["mine"]
+
+
+def test_a_folder_that_is_no_table_is_left_alone(spark, root):
+    (root / "notes").mkdir(parents=True)
+    (root / "notes" / "staff.csv").write_text("mine")
+    table = notes_in(spark, root)
+    for change in (table.drop, table.create, lambda: table.replace(frame(spark, ROWS, SCHEMA))):
+        with pytest.raises(FileExistsError, match="other than a finished table"):
+            change()
+    assert [path.name for path in root.rglob("*")] == ["notes", "staff.csv"]
+
+
+def test_one_database_name_cannot_stand_for_two_folders(spark, table, tmp_path):
+    namesake = Table(Namespace(spark, str(tmp_path), table.namespace.name), "notes", SCHEMA)
+    with pytest.raises(FileExistsError, match="another folder"):
+        namesake.drop()
+    assert rows_of(table.read()) == ROWS
+    with pytest.raises(ValueError):
+        Namespace(spark, str(tmp_path), "a; DROP TABLE b")

@@ -41,8 +41,8 @@ _INDEX = (
     "shard_start long, n_tokens long"
 )
 _IDS_DRAWN_PER_SHARD = 32
-_SHORT_TEXT_BYTES = 8192
-_LEAST_SAMPLES = 32
+_SLICE_BYTES = 2048
+_LEAST_SAMPLES = 8
 _TOKENS_PER_READ = 1 << 20
 
 
@@ -53,20 +53,24 @@ def write_token_store(
     end_id: int,
     *,
     dictionary_bytes: int = 112_640,
-    training_docs: int = 4000,
+    training_bytes: int = 12 << 20,
     docs_per_shard: int = 200_000,
     level: int = 3,
 ) -> "TokenStore":
     """Encode the whole ``text`` of each ``doc_id`` into a new folder that all executors can reach.
 
-    The dictionary is trained on at most ``training_docs`` short documents; every document is
-    stored. A null or empty text is just ``end_id``. Repeated rows are stored repeatedly, and rows
-    without an id come first. No rows give an empty store, and other columns are ignored.
+    The dictionary is trained on at most ``training_bytes`` of ids, in slices from all over some
+    documents of any length; every document is stored whole. A null or empty text is just
+    ``end_id``. Repeated rows are stored repeatedly, rows of one id in the order of their frames,
+    and rows without an id first. No rows give an empty store, and other columns are ignored.
     """
     spark = docs.sparkSession
     if Location(spark, folder).names():
         raise FileExistsError(folder)
     root = Location(spark, folder).uri()
+    # PyArrow does not get the session's credentials, so it must show early that it has access.
+    files, shard_folder = _shard_folder(root)
+    files.create_dir(shard_folder)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     encoder = share_encoder(spark, tokenizer_path, end_id)
     largest_id = max(end_id, *Tokenizer.from_file(tokenizer_path).get_vocab().values())
@@ -75,9 +79,9 @@ def write_token_store(
     count = docs.count()
     shards = max(shuffle_partitions(docs), math.ceil(count / docs_per_shard))
     bounds = _shard_bounds(_drawn(docs, count, _IDS_DRAWN_PER_SHARD * shards), shards)
-    is_short = F.octet_length("text").between(1, _SHORT_TEXT_BYTES)
-    sample = _drawn(docs, count, training_docs).where(is_short).limit(training_docs)
-    dictionary = _train(sample, encoder, id_type, dictionary_bytes, level)
+    slices = max(training_bytes // _SLICE_BYTES, 1)
+    sample, slices_each = _drawn(docs, count, slices).limit(slices), max(slices // (count or 1), 1)
+    dictionary = _train(sample, slices_each, encoder, id_type, dictionary_bytes, level)
 
     compress = partial(_compress, encoder, id_type, dictionary, level, bounds)
     (
@@ -158,12 +162,21 @@ def _serialize(encoder: Encoder, texts: pa.Array, id_type: str) -> list[np.ndarr
 
 
 def _train(
-    sample: DataFrame, encoder: Callable[[], Encoder], id_type: str, size: int, level: int
+    sample: DataFrame,
+    slices_each: int,
+    encoder: Callable[[], Encoder],
+    id_type: str,
+    size: int,
+    level: int,
 ) -> bytes:
+    def slices_of(ids: bytes) -> list[bytes]:
+        step = _SLICE_BYTES * math.ceil(len(ids) / _SLICE_BYTES / slices_each)
+        return [ids[start : start + _SLICE_BYTES] for start in range(0, len(ids), step)]
+
     def serialized(chunks: Batches) -> Batches:
         for chunk in chunks:
             arrays = _serialize(encoder(), chunk["text"], id_type)
-            yield pa.record_batch({"ids": [array.tobytes() for array in arrays]})
+            yield pa.record_batch({"ids": [one for ids in arrays for one in slices_of(bytes(ids))]})
 
     rows = map_texts(sample, serialized, "ids binary").collect()
     arrays = sorted({bytes(row.ids) for row in rows})
@@ -205,7 +218,6 @@ def _write_shard(root: str, batches: Batches) -> Batches:
     files, path = _shard_folder(root)
     for shard, parts in groupby(batches, key=lambda batch: batch["shard"][0].as_py()):
         name, tokens = f"{shard:06d}-{uuid4().hex}.bin", 0
-        files.create_dir(path)
         with files.open_output_stream(f"{path}/{name}") as file:
             for batch in parts:
                 frames = batch["frame"].to_pylist()

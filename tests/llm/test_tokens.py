@@ -90,6 +90,23 @@ def test_one_document_needs_only_the_dictionary_and_its_own_bytes(stored):
         store.ids_of(12345)
 
 
+@pytest.mark.parametrize("count, length", [(300, 1500), (2, 100_000)])
+def test_long_texts_get_a_dictionary_that_shrinks_their_frames(spark, tmp_path, count, length):
+    texts = [text(seed, length) for seed in range(count)]
+    store = write_token_store(documents(spark, texts), str(tmp_path), tokenizer_file(BYTES), 2)
+    plain = np.array(ids_of(tokenizer(BYTES), texts[1], 2), "<u2").tobytes()
+    assert store.index().where("doc_id = 1").first().byte_length < len(zstandard.compress(plain))
+
+
+def test_texts_of_one_id_are_stored_in_one_order_however_they_arrive(spark, tmp_path):
+    rows, stored = [(7, text(seed, 5 + seed), None) for seed in range(4)], []
+    for name, given in (("forwards", rows), ("backwards", rows[::-1])):
+        docs, folder = frame(spark, given, DOCUMENTS), str(tmp_path / name)
+        store = write_token_store(docs, folder, tokenizer_file(BYTES), 2)
+        stored.append(rows_of(store.read().select("start", "ids")))
+    assert stored[0] == stored[1] and len(stored[0]) == 4
+
+
 def test_a_store_is_never_overwritten_nor_read_with_another_dictionary(spark, tmp_path):
     docs, path = documents(spark, ["too few to train on"]), tokenizer_file(BYTES)
     store = write_token_store(docs, str(tmp_path), path, end_id=70_000)

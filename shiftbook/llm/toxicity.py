@@ -6,8 +6,6 @@ screens all terms of the labelled texts, the regression sees the telling ones, a
 pass without a shuffle.
 """
 
-import math
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -49,8 +47,9 @@ class SeverityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row, the expected and the median grade, and the chance of one above 0.
 
-        A null or empty text scores as one without any known term. Repeated rows and null ids are
-        scored like any other, and other columns are ignored.
+        A null or empty text scores as one without any known term, and a very long one is read
+        whole. Repeated rows and null ids are scored like any other, other columns are ignored, and
+        an empty table gives no rows.
         """
         return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), self._score, _SCORES)
 
@@ -89,17 +88,27 @@ class Examples:
         used = np.flatnonzero(weights)
         return SeverityModel(self.terms.take(used), weights[used], thresholds, grades)
 
-    def graded_by_abuse(self, steps: Sequence[int] = (4, 6), odds: float = 10) -> "Examples":
-        """Refine yes-or-no labels into grades, for texts that were only flagged.
+    def graded_by_abuse(self, grades: int = 3) -> "Examples":
+        """Refine yes-or-no labels into up to ``grades`` grades. Given grades are left as they are.
 
-        A term is abusive if it multiplies the odds of a flag by ``odds``. Flagged texts have grade
-        1, and one more for each of the ``steps`` that their number of abusive terms reaches.
+        A first model learns how much each term raises the odds of a flag, and a text's abuse is the
+        sum over its terms. The flagged texts are cut at quantiles of that, so the grades are of
+        about equal size however many labels there are. Texts of equal abuse share a grade.
         """
         is_flagged = self.grades > 0
-        model = replace(self, grades=is_flagged.astype(int)).fit()
-        abusive = pc.is_in(self.terms, model.terms.filter(model.weights >= math.log(odds)))
-        counts = self.rows.times(np.asarray(abusive, dtype=float))
-        return replace(self, grades=is_flagged * (1 + np.searchsorted(steps, counts, "right")))
+        if len(np.unique(self.grades[is_flagged])) != 1:
+            return self
+        model = self.fit()
+        weights = np.zeros(len(self.terms))
+        weights[pc.index_in(model.terms, value_set=self.terms).to_numpy()] = model.weights
+        abuse = self.rows.times(np.maximum(weights, 0))
+        levels, counts = np.unique(abuse[is_flagged], return_counts=True)
+        shares_below, steps = dict(zip(levels[1:], counts.cumsum() / counts.sum())), []
+        for grade in range(1, min(grades, len(levels))):
+            steps.append(min(shares_below, key=lambda at: abs(shares_below[at] - grade / grades)))
+            del shares_below[steps[-1]]
+        reached = np.searchsorted(sorted(steps), abuse, "right")
+        return replace(self, grades=is_flagged * (1 + reached))
 
 
 def labelled_examples(
@@ -108,14 +117,13 @@ def labelled_examples(
     grade: str,
     *,
     max_labelled: int = 50_000,
-    max_terms: int = 2000,
     least_evidence: float = 4.0,
 ) -> Examples:
     """Examples from a seeded sample of at most ``max_labelled`` labels, where grade 0 is harmless.
 
     Null grades are no labels. Of several for one id or one text the highest counts, and copies of a
-    text are one example. Features are the ``max_terms`` terms that are most clearly commoner in
-    some grade, by at least ``least_evidence`` standard errors.
+    text are one example. Features are all the terms that are commoner in some grade by at least
+    ``least_evidence`` standard errors, for which every labelled row counts, copy or not.
     """
     graded = labels.groupBy("doc_id").agg(F.max(F.col(grade).cast("int")).alias("grade")).dropna()
     sample = materialize(graded.orderBy(F.xxhash64("doc_id")).limit(max_labelled))
@@ -132,9 +140,10 @@ def labelled_examples(
         .groupBy("term")
         .agg(F.array_max(F.array(F.lit(0), *map(excess_in, sizes))).alias("evidence"))
         .where(F.col("evidence") >= least_evidence)
-        .orderBy(F.desc("evidence"), "term")
+        .toArrow()
+        .sort_by([("evidence", "descending"), ("term", "ascending")])
     )
-    terms = pa.array([row.term for row in telling.limit(max_terms).collect()], pa.string())
+    terms = telling["term"].combine_chunks().cast(pa.string())
 
     def with_features(chunks: Batches) -> Batches:
         for chunk in chunks:

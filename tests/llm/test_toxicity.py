@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shiftbook.llm import queries
 from shiftbook.llm.ordinal import SparseRows, fit_cumulative_link
 from shiftbook.llm.toxicity import labelled_examples
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, text, with_clashes
@@ -24,6 +25,49 @@ def test_weights_and_thresholds_of_a_known_model_are_recovered():
     assert np.concatenate(found) == pytest.approx([*weights, *thresholds], abs=0.1)
 
 
+def test_the_fit_equals_a_plain_dense_descent_on_the_same_likelihood():
+    dice, l1, l2 = np.random.default_rng(1), 0.5, 0.02
+    held = dice.random((200, 4)) < 0.4
+    ranks = np.searchsorted([0.5, 2], held @ [2, 1, 0, -1] + dice.logistic(size=len(held)))
+
+    def loss(values):
+        edges = np.concatenate(([-np.inf], values[4:], [np.inf]))
+        below, up_to = (1 / (1 + np.exp(held @ values[:4] - edges[ranks + at])) for at in (0, 1))
+        return -np.log(up_to - below).sum() + l2 / 2 * values[:4] @ values[:4]
+
+    values, rate = np.array([0, 0, 0, 0, 0, 1.0]), 0.005
+    for _ in range(1500):
+        slopes = [(loss(values + step) - loss(values - step)) / 2e-6 for step in np.eye(6) * 1e-6]
+        values -= rate * np.array(slopes)
+        values[:4] = np.sign(values[:4]) * np.maximum(np.abs(values[:4]) - rate * l1, 0)
+    found = fit_cumulative_link(SparseRows(*held.nonzero(), held.shape), ranks, l1, l2, 200)
+    assert np.concatenate(found) == pytest.approx(values, abs=0.01)
+
+
+def test_from_mere_flags_severity_rises_with_the_abuse(spark):
+    dice, insults = random.Random(2), ["zub", "wug", "graxx", "snurf", "blorp", "fnord"]
+    counts = dice.choices([0, 1, 3, 5], [9, 1, 1, 1], k=600)
+    texts = [" ".join([text(i, 20), *dice.sample(insults, n)]) for i, n in enumerate(counts)]
+    labels = frame(spark, [(i, min(n, 1)) for i, n in enumerate(counts)], LABELS)
+    graded = labelled_examples(documents(spark, texts), labels, "severity").graded_by_abuse()
+    assert graded.graded_by_abuse() is graded
+    planted = documents(spark, [" ".join(insults[:n]) for n in (0, 1, 3, 5)])
+    severities = [row[1] for row in rows_of(graded.fit().score(planted))]
+    assert severities == pytest.approx([0, 1, 2, 3], abs=0.4)
+
+
+def test_no_telling_term_is_dropped_for_their_number(spark):
+    abuse = " ".join(f"z{number}" for number in range(3000))
+    docs = documents(spark, [abuse, abuse, *(text(seed, 5) for seed in range(60))])
+    labels = frame(spark, [(i, int(i < 2)) for i in range(62)], LABELS)
+    assert len(labelled_examples(docs, labels, "severity").terms) == 3000
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_the_query_has_several_thresholds_on_few_labels(spark, scale):
+    assert len(queries.toxicity_severity(spark, sample_data(scale)).first().grade_probabilities) > 2
+
+
 def test_unseen_texts_get_their_grades(spark):
     dice = random.Random(0)
     grades = dice.choices([0, 1, 2, 5], [7, 1, 1, 1], k=1500)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shiftbook.functions.values import or_zero
 from shiftbook.llm.text import or_empty
 from shiftbook.operators.frames import union_all
-from shiftbook.operators.ordered import sum_before
+from shiftbook.operators.ordered import max_before, sum_before
 from shiftbook.sources.scratch import materialize
 
 _LAST_TURN = 2**63 - 1
@@ -32,6 +32,8 @@ class ChatTemplate:
     end: str = "<|im_end|>"
     after_end: str = "\n"
     learnt_role: str = "assistant"
+    prompt_role: str = "user"
+    system_role: str = "system"
 
 
 def format_conversations(
@@ -41,13 +43,17 @@ def format_conversations(
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. The
     result has ``conv_id``, ``part``, ``n_turns``, ``n_copies``, ``text`` and ``learnt_spans``, the
-    ranges of code points that count for the loss. A conversation goes on in a further part after
-    every ``turns_per_part`` turns. Of equal conversations, the one with the smallest id stands for
-    all.
+    ranges of code points that count for the loss. Of equal conversations, the one with the smallest
+    id stands for all.
+
+    A conversation goes on in a further part at the first prompt after every ``turns_per_part``
+    turns, and each part repeats an opening system turn. Only where a whole part's worth of turns
+    passes without a prompt is it cut elsewhere.
 
     Only the order of turn numbers matters. Null comes last, ties are broken by content, and a
     repeated row counts once. A null text is empty, a null role is "unknown", and rows without a
     conversation are left out. Markers of the template inside a message are defused with a space.
+    An empty table gives no rows.
     """
     role, text = F.coalesce("role", F.lit("unknown")), or_empty("text")
     messages = turns.where(F.col("conv_id").isNotNull()).select(
@@ -64,8 +70,7 @@ def format_conversations(
     if not lengthy.isEmpty():
         long = messages.join(lengthy, "conv_id", "left_semi")
         rolled.append(materialize(_rolled(long, sum_before)))
-        part = F.expr(f"position div {turns_per_part:d}")
-        in_parts.append(long.join(rolled[-1], _MESSAGE_KEYS).withColumn("part", part))
+        in_parts.append(long.join(_parts(rolled[-1], template, turns_per_part), _MESSAGE_KEYS))
     maximal = _maximal(union_all(rolled))
     return union_all(_render(own.join(maximal, "conv_id"), template) for own in in_parts)
 
@@ -80,7 +85,7 @@ def _sum_in_one_task(
 
 def _rolled(messages: DataFrame, running_sum: Callable[..., DataFrame]) -> DataFrame:
     """Each distinct turn's ``position``, its own hash ``step`` and the ``rolled`` one before it."""
-    turns = messages.select(_MESSAGE_KEYS).distinct()
+    turns = messages.select(*_MESSAGE_KEYS, "role").distinct()
     placed = running_sum(turns, ["conv_id"], _MESSAGE_KEYS[1:], F.lit(1), "position")
     # A step has 84 bits, so that billions of them still add up within a decimal.
     high = F.xxhash64("position", "message").cast("decimal(19,0)")
@@ -89,6 +94,19 @@ def _rolled(messages: DataFrame, running_sum: Callable[..., DataFrame]) -> DataF
     return running_sum(steps, ["conv_id"], ["position"], F.col("step"), "rolled")
 
 
+def _parts(turns: DataFrame, template: ChatTemplate, turns_per_part: int) -> DataFrame:
+    """The ``part`` of each placed turn. An opening system turn is in all of them."""
+    stretch, role = F.floor(F.col("position") / turns_per_part), F.col("role")
+    opened = F.when(role == template.prompt_role, stretch)
+    turns = max_before(turns, ["conv_id"], ["position"], opened, "opened")
+    opened = F.coalesce(opened, "opened", stretch)
+    turns = materialize(turns.withColumn("part", F.greatest(opened, stretch - 1)))
+    is_opening = (F.col("position") == 0) & (role == template.system_role)
+    later_parts = turns.select("conv_id", "part").where(F.col("part") > 0).distinct()
+    repeated = turns.where(is_opening).drop("part").join(later_parts, "conv_id")
+    return turns.unionByName(repeated).select(*_MESSAGE_KEYS, "part")
+
+
 def _maximal(turns: DataFrame) -> DataFrame:
     """The ``conv_id`` and ``n_copies`` of each conversation whose hash is no proper prefix's."""
     prefixes = turns.select(F.col("position").alias("length"), "rolled").distinct()

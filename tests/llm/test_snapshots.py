@@ -3,9 +3,12 @@
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
+
+from shiftbook.llm import queries
 from shiftbook.llm.snapshots import ChatTemplate, format_conversations
 from tests.llm.corpus import with_clashes
-from tests.support import MANY_PARTITIONS, frame, plan_of, rows_of, settings
+from tests.support import MANY_PARTITIONS, frame, plan_of, rows_of, sample_data, settings
 
 TURNS = "conv_id long, turn long, role string, text string"
 
@@ -63,5 +66,28 @@ def test_a_very_long_conversation_absorbs_its_snapshots_and_comes_in_parts(spark
     assert [own for row in parts for own in learnt(row)] == [f"{own};" for own in said]
 
 
+def test_every_part_opens_with_the_system_turn_and_a_prompt(spark):
+    roles = ["system", *["user", "assistant"] * 3, "tool", "assistant", "user", "assistant"]
+    turns = frame(spark, [(1, turn, role, str(turn)) for turn, role in enumerate(roles)], TURNS)
+    with settings(spark, MANY_PARTITIONS):
+        parts = sorted(format_conversations(turns, ChatTemplate("", "", "", " "), 4).collect())
+    assert [row.text.split() for row in parts] == [
+        ["system0", "user1", "assistant2", "user3", "assistant4"],
+        ["system0", "user5", "assistant6", "tool7", "assistant8"],
+        ["system0", "user9", "assistant10"],
+    ]
+
+
+def test_the_query_renders_every_conversation_of_the_table(spark):
+    folder, logs = sample_data("sf0.01"), {}
+    for conv_id, _, role, said in rows_of(pq.read_table(f"{folder}/conversations.parquet")):
+        logs[conv_id] = logs.get(conv_id, "") + f"<|im_start|>{role}\n{said}<|im_end|>\n"
+    own = set(logs.values())
+    maximal = [log for log in own if not any(other.startswith(log) for other in own - {log})]
+    found = queries.maximal_conversations(spark, folder).collect()
+    assert sorted(row.text for row in found) == sorted(maximal)
+    assert all(row.text == logs[row.conv_id] for row in found)
+
+
 def test_no_turns_give_no_conversations(spark):
     assert format_conversations(frame(spark, [], TURNS)).count() == 0

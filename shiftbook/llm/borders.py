@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftbook.llm.batches import offsets_of
+from shiftbook.sources.scratch import materialize
 
 _TRADES = "pattern array<string>, ticket long, new_ticket long, new_before long"
 _DISTINCT_SUMS = 1 << 20
@@ -22,16 +23,16 @@ def trades_at_cuts(queue: DataFrame, cuts: DataFrame, reach: int) -> DataFrame:
     """The ``new_ticket`` and ``new_before`` of the ``reach`` documents on either side of a cut.
 
     ``queue`` has ``pattern``, ``ticket``, ``rank``, a positive ``size`` and the sizes ``before``.
-    ``cuts`` has ``pattern`` and ``cut``, a place inside that queue, and must fit a broadcast.
+    ``cuts`` has ``pattern`` and ``cut``, a place inside that queue.
     """
     is_cut = F.col("cut").between(F.col("before"), F.col("before") + F.col("size") - 1)
     cut_documents = (
-        queue.join(F.broadcast(cuts), "pattern")
+        queue.join(cuts, "pattern")
         .where(is_cut)
         .select("pattern", "cut", F.col("rank").alias("cut_rank"))
     )
     is_near = (F.col("rank") - F.col("cut_rank")).between(-reach, reach - 1)
-    nearby = queue.join(F.broadcast(cut_documents), "pattern").where(is_near)
+    nearby = queue.join(materialize(cut_documents), "pattern").where(is_near)
     return nearby.groupBy("pattern").applyInArrow(lambda rows: _trade(rows, reach), _TRADES)
 
 

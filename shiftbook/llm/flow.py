@@ -1,4 +1,4 @@
-"""The small planning problems of mixing: capped quotas, and the cheapest way to fill them."""
+"""The cheapest way to fill the quotas of sources that share documents."""
 
 from collections import defaultdict, deque
 from collections.abc import Hashable, Mapping
@@ -7,21 +7,6 @@ Source = Hashable
 Pattern = tuple[Source, ...]
 
 
-def capped_targets(
-    sizes: Mapping[Source, int], weights: Mapping[Source, float], total: float, max_repeats: int
-) -> dict[Source, float]:
-    """Share a total by weight. What exceeds ``max_repeats`` times a size goes to the others."""
-    targets = dict.fromkeys(sizes, 0.0)
-    wanted = sorted((s for s in sizes if weights[s] > 0), key=lambda s: sizes[s] / weights[s])
-    weight_left = sum(weights[source] for source in wanted)
-    for source in wanted:
-        share = total * weights[source] / max(weight_left, weights[source])
-        targets[source] = float(min(max_repeats * sizes[source], share))
-        total -= targets[source]
-        weight_left -= weights[source]
-    return targets
-
-
 def route(
     capacities: Mapping[Pattern, int], quotas: Mapping[Source, int], max_repeats: int, steps: int
 ) -> dict[Pattern, dict[Source, int]]:

@@ -15,6 +15,9 @@ from shiftbook.llm.text import lines, or_empty, word_count
 from shiftbook.operators.frames import evaluate_once
 from shiftbook.sources.scratch import materialize
 
+_DOCUMENT = ["spread", "host", "content"]
+_LINE = ["host", "line"]
+
 
 @dataclass(frozen=True)
 class QualityLimits:
@@ -24,6 +27,10 @@ class QualityLimits:
     caller may also ask that more than the share ``line_share`` of them do. A document is depleted
     if over ``lost_percent`` of its words go that way. It fails the base rules with under
     ``min_words`` words, or over ``repeat_percent`` of them in repeated windows.
+
+    Near copies of one article make each other's lines frequent, and all end up depleted. With
+    ``spare_articles``, depleted documents that lose the same longest line are a family, and its
+    longest member loses only the lines that are still frequent when each family counts once.
     """
 
     line_docs: int = 4
@@ -31,6 +38,7 @@ class QualityLimits:
     lost_percent: int = 50
     min_words: int = 50
     repeat_percent: int = 50
+    spare_articles: bool = False
 
 
 def apply_quality_rules(
@@ -40,7 +48,8 @@ def apply_quality_rules(
 
     Documents are distinct by their text, so that copies do not turn each other into boilerplate;
     repeated rows get the same verdict each. Null is a host like any other. A null or empty text has
-    no words and fails the base rules. Other columns are passed on, unless a result has their name.
+    no words and fails the base rules, and a very long one is judged whole. Other columns are passed
+    on, unless a result has their name. An empty table gives no rows.
     """
     rows = set_aside(
         docs,
@@ -50,7 +59,7 @@ def apply_quality_rules(
         F.xxhash64(or_empty("text")).alias("content"),
     )
     removals = _frequent_lines(rows, limits)
-    judged = with_measures(rows).drop("text").join(removals, ["spread", "host", "content"], "left")
+    judged = with_measures(rows).drop("text").join(removals, _DOCUMENT, "left")
 
     removed = F.coalesce("removed", F.array())
     lost = F.aggregate(removed, F.lit(0).cast("long"), lambda total, line: total + line["words"])
@@ -71,15 +80,17 @@ def apply_quality_rules(
 
 
 def normalised(line: Column) -> Column:
-    """A line without the differences of case, spacing and numbers, such as dates and counters."""
-    spaced = F.regexp_replace(F.lower(line), r"\s{2,}|[\x09-\x0D]", " ")
-    return F.trim(F.regexp_replace(spaced, "[0-9]+", "0"))
+    """A line without the differences of case, spacing and numbers, such as dates and counters.
+
+    A line that has no letter keeps its numbers, since they are all that it says.
+    """
+    spaced = F.trim(F.regexp_replace(F.lower(line), r"\s{2,}|[\x09-\x0D]", " "))
+    return F.when(line.rlike(r"\p{L}"), F.regexp_replace(spaced, "[0-9]+", "0")).otherwise(spaced)
 
 
 def _frequent_lines(rows: DataFrame, limits: QualityLimits) -> DataFrame:
     """The place and the word count of each line to remove, for the documents that have any."""
-    keys = ("spread", "host", "content")
-    every_line = rows.select(*keys, F.posexplode(lines("text")).alias("place", "line"))
+    every_line = rows.select(*_DOCUMENT, F.posexplode(lines("text")).alias("place", "line"))
     hashed = materialize(
         evaluate_once(every_line, words=word_count("line"))
         .where(F.col("words") > 0)
@@ -95,12 +106,32 @@ def _frequent_lines(rows: DataFrame, limits: QualityLimits) -> DataFrame:
         shared = shared.join(materialize(hosts), "host").where(
             F.col("line_docs") > limits.line_share * F.col("host_docs")
         )
-    frequent = materialize(shared.select("host", "line"))
-    return (
-        hashed.join(frequent, ["host", "line"], "left_semi")
-        .groupBy(*keys)
-        .agg(F.collect_set(F.struct("place", "words")).alias("removed"))
+    frequent = hashed.join(materialize(shared.select(*_LINE)), _LINE, "left_semi")
+    if limits.spare_articles:
+        frequent = _without_articles(materialize(frequent), hashed, limits)
+    removed = F.collect_set(F.struct("place", "words")).alias("removed")
+    return frequent.groupBy(*_DOCUMENT).agg(removed)
+
+
+def _without_articles(frequent: DataFrame, hashed: DataFrame, limits: QualityLimits) -> DataFrame:
+    """The frequent lines of documents, except those that the spared one of a family keeps."""
+    longest_line = F.max(F.struct("words", "line"))["line"].alias("family")
+    members = materialize(
+        frequent.groupBy(*_DOCUMENT)
+        .agg(F.sum("words").alias("lost"), longest_line)
+        .join(hashed.groupBy(*_DOCUMENT).agg(F.sum("words").alias("size")), _DOCUMENT)
+        .where(100 * F.col("lost") > limits.lost_percent * F.col("size"))
+    )
+    longest = F.max(F.struct("size", "spread", "content")).alias("longest")
+    spared = materialize(members.groupBy("host", "family").agg(longest).select("host", "longest.*"))
+    own_lines = materialize(
+        frequent.join(members, _DOCUMENT, "left")
+        .groupBy(*_LINE)
+        .agg(F.countDistinct(F.coalesce("family", "content")).alias("holders"))
+        .where(F.col("holders") <= limits.line_docs)
     )
+    staying = frequent.join(spared, _DOCUMENT, "left_semi").join(own_lines, _LINE, "left_semi")
+    return frequent.join(staying, [*_DOCUMENT, "place"], "left_anti")
 
 
 def _without_lines(text: Column, places: Column) -> Column:

@@ -6,25 +6,30 @@ can. A pattern's documents then queue in a seeded order, pass after pass, and ea
 next stretch of the queue. Near the end of a stretch, documents trade tickets so that it has its
 planned length. What remains is a few ticket ranges and trades for each pattern, so that choosing
 documents shuffles no text.
+
+A source that shares no document is a network of a single arc, whose flow is simply its quota. Spark
+settles any number of those, such as the hosts of a crawl, and only overlapping sources are solved
+in one process.
 """
 
-from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import accumulate, cycle
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shiftbook.functions.values import or_zero
 from shiftbook.llm.borders import trades_at_cuts
-from shiftbook.llm.flow import Pattern, capped_targets, route
+from shiftbook.llm.flow import route
 from shiftbook.llm.passthrough import restore, set_aside
 from shiftbook.llm.text import word_count
 from shiftbook.operators.ordered import number_rows, sum_before
-from shiftbook.sources.scratch import materialize
+from shiftbook.sources.scratch import materialize, materialize_and_measure
 
-Weights = Mapping[str | None, float]
+# A weight for each source, or weights that are dealt in turn to the sources by code point.
+Weights = Mapping[str | None, float] | Sequence[float]
 
 _STRETCHES = pa.schema(
     {
@@ -37,28 +42,25 @@ _STRETCHES = pa.schema(
 )
 
 
-def repeating_weights(*weights: float) -> Callable[[Sequence[str | None]], Weights]:
-    """Deal weights in turn to the sources, which come by code point with null last."""
-    return lambda sources: dict(zip(sources, cycle(weights)))
-
-
 @dataclass(frozen=True)
 class Mix:
-    """A solved mix. ``ranges`` holds each pattern's trades and the tickets that quotas draw."""
+    """A solved mix.
+
+    ``summary`` has each source as ``quota``, with its ``source_size`` and its ``target``.
+    ``ranges`` holds each pattern's trades and the tickets that quotas draw.
+    """
 
-    source_sizes: dict[str | None, int]
-    targets: dict[str | None, float]
-    flow: dict[Pattern, dict[str | None, int]]
+    summary: DataFrame
     ranges: DataFrame
     sources: str
     seed: int
 
     def draw(self, docs: DataFrame) -> DataFrame:
-        """Add ``quotas``, which names a source for each time that the mix takes the document."""
+        """Add or replace ``quotas``, which names a source for each time that a row is taken."""
         ticket = F.coalesce(F.try_element_at("trades", F.col("ticket")), "ticket")
         drawn = F.filter("ranges", lambda own: ticket.between(own["lowest"], own["highest"]))
         queued = set_aside(docs, *_queue_keys(docs, self.sources, self.seed))
-        placed = queued.join(F.broadcast(self.ranges), "pattern", "left")
+        placed = queued.join(self.ranges, "pattern", "left")
         return restore(placed, quotas=F.coalesce(drawn["quota"], F.array()))
 
     def select(self, docs: DataFrame) -> DataFrame:
@@ -67,19 +69,10 @@ class Mix:
         drawn = replace(self, sources="sources").draw(keyed)
         return restore(drawn.withColumn("quota", F.explode("quotas")))
 
-    def summary(self) -> DataFrame:
-        """Each source as ``quota``, with its ``source_size`` and its ``target``."""
-        columns = {
-            "quota": pa.array(list(self.targets), pa.string()),
-            "source_size": pa.array([self.source_sizes[s] for s in self.targets], pa.int64()),
-            "target": pa.array(list(self.targets.values()), pa.float64()),
-        }
-        return self.ranges.sparkSession.createDataFrame(pa.table(columns))
-
 
 def plan_mix(
     docs: DataFrame,
-    weights: Weights | Callable[[Sequence[str | None]], Weights],
+    weights: Weights,
     *,
     sources: str = "source",
     size: Column | None = None,
@@ -92,34 +85,84 @@ def plan_mix(
 ) -> Mix:
     """Plan a mix of ``share`` times the corpus, with no document over ``max_repeats`` times.
 
-    The column ``sources`` holds one name or an array of them; null is a source, and an empty array
-    belongs to none. ``size`` defaults to the words of ``text``, and null counts as 0. A source
-    without a weight gets nothing. Each stretch comes as near to its planned length as the ``reach``
-    documents on either side of its end allow. Repeated rows all count and are drawn together. The
-    flow is solved in one process, so patterns with over ``max_memberships`` names in all are
-    refused; nothing is dropped to stay below that.
+    The column ``sources`` holds one name or an array of them; null is a source, the last in turn,
+    and an empty array belongs to none. ``size`` defaults to the words of the whole ``text``, and
+    null counts as 0. A source without a weight gets nothing. Documents are never cut, so each
+    stretch comes as near to its planned length as the ``reach`` documents on either side of its end
+    allow. Repeated rows all count and are drawn together, and an empty table gives an empty mix.
+    Overlapping patterns with over ``max_memberships`` names in all are refused.
     """
     size = word_count("text") if size is None else F.greatest(size.cast("long"), F.lit(0))
     sized = docs.select(*_queue_keys(docs, sources, seed), size.alias("size"))
     tickets = materialize(sized.groupBy("pattern", "ticket").agg(F.sum("size").alias("size")))
+    patterns, widest = materialize_and_measure(
+        tickets.groupBy("pattern").agg(F.sum("size").alias("length")), F.max(F.size("pattern"))
+    )
+    members = patterns.withColumn("quota", F.explode("pattern"))
+    sizes = members.groupBy("quota").agg(
+        F.sum("length").alias("source_size"), F.max(F.size("pattern") > 1).alias("overlaps")
+    )
+    (total,) = patterns.agg(or_zero(F.sum("length"))).first()
+    summary = capped_targets(_weighted(sizes, weights), share * total, max_repeats)
+
+    flow = summary.where(~F.col("overlaps")).select(
+        F.array("quota").alias("pattern"),
+        "quota",
+        F.lit(0).cast("long").alias("first"),
+        F.bround("target").cast("long").alias("last"),
+        F.col("source_size").alias("length"),
+    )
+    if (widest or 0) > 1:
+        shared = summary.where("overlaps").select(F.col("quota").alias("source"), "target")
+        arcs = members.join(shared, F.col("quota").eqNullSafe(F.col("source")))
+        flow = flow.unionByName(_routed(arcs, max_repeats, cost_steps, max_memberships))
+    ranges = _ticket_ranges(tickets, materialize(_in_passes(flow)), reach)
+    return Mix(summary.select("quota", "source_size", "target"), ranges, sources, seed)
 
-    found = tickets.groupBy("pattern").sum("size").limit(max_memberships + 1).collect()
-    if sum(max(1, len(pattern)) for pattern, _ in found) > max_memberships:
-        raise ValueError(f"The patterns of sources hold over {max_memberships} names.")
-    found.sort(key=lambda row: [_by_code_point(source) for source in row.pattern])
-    capacities = {tuple(pattern): total for pattern, total in found}
-    sizes = Counter()
-    for pattern, total in capacities.items():
-        sizes.update(dict.fromkeys(pattern, total))
-    sizes = {source: sizes[source] for source in sorted(sizes, key=_by_code_point)}
-
-    weights = weights(list(sizes)) if callable(weights) else weights
-    budget = share * sum(capacities.values())
-    targets = capped_targets(sizes, {s: weights.get(s, 0) for s in sizes}, budget, max_repeats)
-    quotas = {source: round(target) for source, target in targets.items()}
-    flow = route(capacities, quotas, max_repeats, cost_steps)
-    stretches = docs.sparkSession.createDataFrame(_stretches(capacities, flow))
-    return Mix(sizes, targets, flow, _ticket_ranges(tickets, stretches, reach), sources, seed)
+
+def capped_targets(sources: DataFrame, total: float, max_repeats: int) -> DataFrame:
+    """Add each source's ``target``, its share of a total by ``weight``.
+
+    What exceeds ``max_repeats`` times its ``source_size`` goes to the others, pass after pass,
+    until no further source is above its cap. Each pass returns three numbers.
+    """
+    cap, weight = F.col("source_size").cast("double") * max_repeats, F.col("weight")
+    level, capped = 0.0, None
+    while True:
+        is_capped = cap <= level * weight
+        count, taken, open_weight = sources.agg(
+            F.count_if(is_capped), F.sum(F.when(is_capped, cap)), F.sum(F.when(~is_capped, weight))
+        ).first()
+        if count == capped or not open_weight:
+            return sources.withColumn("target", F.least(cap, level * weight))
+        level, capped = max(level, (total - (taken or 0)) / open_weight), count
+
+
+def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
+    if isinstance(weights, Mapping):
+        names, values = pa.array([*weights], pa.string()), [*map(float, weights.values())]
+        given = sources.sparkSession.createDataFrame(pa.table({"name": names, "weight": values}))
+        weighted = sources.join(given, F.col("quota").eqNullSafe(F.col("name")), "left")
+        return materialize(weighted.withColumn("weight", F.greatest("weight", F.lit(0.0))))
+    sources = materialize(sources.withColumn("is_last", F.isnull("quota")))
+    in_turn = number_rows(sources, ["is_last", "quota"], "turn", first=0)
+    return in_turn.withColumn("weight", F.lit([*map(float, weights)])[F.col("turn") % len(weights)])
+
+
+def _routed(arcs: DataFrame, max_repeats: int, cost_steps: int, most: int) -> DataFrame:
+    """The flow of the overlapping sources: the words of its patterns that each quota takes."""
+    found = arcs.limit(most + 1).collect()
+    if len(found) > most:
+        raise ValueError(f"The patterns of overlapping sources hold over {most} names.")
+    found.sort(key=lambda arc: [_by_code_point(source) for source in arc.pattern])
+    capacities = {tuple(arc.pattern): arc.length for arc in found}
+    quotas = {arc.quota: round(arc.target) for arc in found}
+    stretches = []
+    for pattern, amounts in route(capacities, quotas, max_repeats, cost_steps).items():
+        for (quota, amount), last in zip(amounts.items(), accumulate(amounts.values())):
+            values = (list(pattern), quota, last - amount, last, capacities[pattern])
+            stretches.append(dict(zip(_STRETCHES.names, values)))
+    return arcs.sparkSession.createDataFrame(pa.Table.from_pylist(stretches, _STRETCHES))
 
 
 def _by_code_point(source: str | None) -> tuple[bool, str]:
@@ -133,19 +176,15 @@ def _queue_keys(docs: DataFrame, sources: str, seed: int) -> tuple[Column, Colum
     return pattern.alias("pattern"), F.xxhash64(F.lit(seed), "doc_id").alias("ticket")
 
 
-def _stretches(
-    capacities: dict[Pattern, int], flow: dict[Pattern, dict[str | None, int]]
-) -> pa.Table:
+def _in_passes(flow: DataFrame) -> DataFrame:
     """The words that each quota takes in each pass over a pattern's queue of ``length`` words."""
-    stretches = []
-    for pattern, amounts in flow.items():
-        length = capacities[pattern]
-        for (quota, amount), last in zip(amounts.items(), accumulate(amounts.values())):
-            first = last - amount
-            for read in range(first // length * length, last, length):
-                values = (list(pattern), quota, first - read, last - read, length)
-                stretches.append(dict(zip(_STRETCHES.names, values)))
-    return pa.Table.from_pylist(stretches, _STRETCHES)
+    first, last, length, read = map(F.col, ("first", "last", "length", "read"))
+    return (
+        flow.where(last > first)
+        .withColumn("read", F.explode(F.sequence(first - first % length, last - 1, length)))
+        .withColumns({"first": first - read, "last": last - read})
+        .drop("read")
+    )
 
 
 def _ticket_ranges(tickets: DataFrame, stretches: DataFrame, reach: int) -> DataFrame:
@@ -161,7 +200,7 @@ def _ticket_ranges(tickets: DataFrame, stretches: DataFrame, reach: int) -> Data
     moved = trades.where(F.col("ticket") != F.col("new_ticket")).groupBy("pattern").agg(traded)
     return materialize(
         queue.join(trades, ["pattern", "ticket"], "left")
-        .join(F.broadcast(stretches), "pattern")
+        .join(stretches, "pattern")
         .where((F.col("first") <= middle) & (middle < F.col("last")))
         .groupBy(*_STRETCHES.names)
         .agg(F.min(ticket).alias("lowest"), F.max(ticket).alias("highest"))

@@ -63,7 +63,8 @@ def near_duplicate_groups(docs: DataFrame, matching: Matching = Matching()) -> D
 
     A null or wordless text has no shingles and is linked with nothing. Rows that share an id are
     one document, with the largest size and the smallest group among its texts. Rows without
-    an id are left out, and other columns are ignored.
+    an id are left out, and other columns are ignored. A very long text is compared by all its
+    shingles, and an empty table gives no rows.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
     signed = materialize(map_texts(docs, partial(_signatures, matching), _SIGNATURES))

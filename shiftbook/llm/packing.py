@@ -41,7 +41,8 @@ def pack_documents(
     ``ids`` are little-endian unsigned 32-bit integers, not yet padded. Every id of every document
     lies in exactly one piece. A null or empty text is just ``end_id``, repeated rows are packed
     repeatedly, a null id is passed on, and other columns are ignored. A task that runs again packs
-    alike: it takes its rows in a fixed, scrambled order, which also keeps repeats apart.
+    alike: it takes its rows in a fixed, scrambled order, which also keeps repeats apart. A very
+    long text spans many sequences, and an empty table gives none.
     """
     if capacity < 1 or classes < 1 or not 0 <= slack <= 1:
         raise ValueError("Capacity and classes must be positive, and slack a share.")

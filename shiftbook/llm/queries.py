@@ -84,10 +84,14 @@ def line_frequency_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_quality_rules(docs).drop("text", "source", "clean_text")
 
 
-def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List everything that looks like a credential, and whether the forest takes it for one."""
+def secret_findings(spark: SparkSession, data_dir: str, reviewed: str | None = None) -> DataFrame:
+    """List everything that looks like a credential, and whether the forest takes it for one.
+
+    ``reviewed`` names a table of labelled findings in the data folder, if there is one.
+    """
     docs = read_documents(spark, data_dir)
-    return starter_scanner(docs).findings(docs)
+    findings = read_table(spark, data_dir, reviewed) if reviewed else None
+    return starter_scanner(docs, findings).findings(docs)
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +108,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     copies = F.size("quotas")
     return (
         mix.draw(sized)
-        .join(F.broadcast(mix.summary()), F.col("source").eqNullSafe(F.col("quota")))
+        .join(mix.summary, F.col("source").eqNullSafe(F.col("quota")))
         .withColumns({"taken": copies * F.col("size"), "copies": copies})
         .select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
     )

@@ -30,14 +30,27 @@ _ASSIGNED = (
 _INTRODUCED = ("the access token is %s", "use the secret %s", "with API key %s")
 _NAMED = ("commit %s", "sha256 %s", "checksum: %s", "request id %s", "etag %s")
 _ALONE = ("%s",)
-_ARMOURED = ("-----BEGIN PRIVATE KEY-----\n%s\n-----END PRIVATE KEY-----",)
+_QUOTED = ('password = "%s"', "passphrase: '%s'", '"secret": "%s"', "DB_PWD='%s'")
+_CAPTIONS = ('key: "%s"', '"author": "%s"', "keywords = '%s'")
+_ARMOURED = (
+    "-----BEGIN PRIVATE KEY-----\n%s\n-----END PRIVATE KEY-----",
+    "-----BEGIN RSA PRIVATE KEY-----\n%s\n-----END RSA PRIVATE KEY-----",
+    "-----BEGIN PGP PRIVATE KEY BLOCK-----\n\n%s\n-----END PGP PRIVATE KEY BLOCK-----",
+)
+_KEY_HEADERS = ("", "", "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,", "Version: 2\n\n")
 _ANY_PATHS = ("", "web", "forum/thread", "src/main.py", "notes.txt", "wiki", "mail", "lib/io.c")
 
 
-def starter_scanner(docs: DataFrame) -> SecretScanner:
-    """A scanner that knows the starter findings and the common words of these documents."""
+def starter_scanner(docs: DataFrame, reviewed: DataFrame | None = None) -> SecretScanner:
+    """A scanner that knows the starter findings and the common words of these documents.
+
+    It also learns from any ``reviewed`` rows of ``candidates`` that were given ``is_secret``.
+    """
     dictionary = common_words(docs)
-    return train_scanner(starter_findings(docs.sparkSession, dictionary), dictionary)
+    findings = starter_findings(docs.sparkSession, dictionary).drop("doc_id")
+    if reviewed is not None:
+        findings = findings.union(reviewed.select(*findings.columns))
+    return train_scanner(findings, dictionary)
 
 
 def starter_findings(
@@ -94,11 +107,20 @@ class _Dice:
     def alphanumeric(self, low: int, high: int) -> Column:
         return self.base64(low, high, r"\W")
 
+    def phrase(self) -> Column:
+        """Two to six words, of which some are in no dictionary."""
+        words = (self.one_of(self.word(), self.base64(2, 8, "[^a-z]")) for _ in range(6))
+        return F.array_join(F.slice(F.array(*words), 1, self.number(2, 6)), " ")
+
 
 def _secrets(dice: _Dice) -> list[tuple[Sequence[str], Column]]:
     issuers = ("ghp_", "xoxb-", "sk_live_", "AIza", "glpat-")
     signed = (F.concat(F.lit("eyJ"), dice.alphanumeric(20, 60)), dice.alphanumeric(30, 43))
     anywhere = (*_ASSIGNED, *_INTRODUCED, *_ALONE * 8)
+    marks = (dice.text(";,; !#(@$") for _ in range(3))
+    punctuated = F.concat(*(part for mark in marks for part in (dice.alphanumeric(2, 7), mark)))
+    phrase = dice.phrase()
+    key = F.repeat(F.concat(dice.base64(64, 64), F.lit("\n")), dice.number(0, 9))
     return [
         (_ASSIGNED, dice.hexadecimal(12, 32)),
         (_ASSIGNED + _INTRODUCED, dice.hexadecimal(32, 64)),
@@ -110,7 +132,9 @@ def _secrets(dice: _Dice) -> list[tuple[Sequence[str], Column]]:
         (anywhere, F.concat(dice.text(issuers), dice.alphanumeric(20, 40))),
         (anywhere, F.concat(F.lit("AKIA"), F.upper(dice.alphanumeric(16, 16)))),
         (anywhere, F.concat_ws(".", *signed)),
-        (_ARMOURED, F.concat_ws("\n", *(dice.base64(64, 64) for _ in range(3)))),
+        (_ARMOURED, F.concat(dice.text(_KEY_HEADERS), key, dice.base64(40, 64))),
+        (_QUOTED, F.concat(dice.one_of(F.lit(""), dice.word()), punctuated, dice.base64(0, 5))),
+        (_QUOTED, F.concat(dice.one_of(phrase, F.initcap(phrase)), dice.text(("", "", " 42!")))),
     ]
 
 
@@ -119,6 +143,7 @@ def _look_alikes(dice: _Dice) -> list[tuple[Sequence[str], Column]]:
     references = ("${%s_%s}", "<%s-%s>", "{{%s.%s}}", "$%s_%s", "[%s%s]", "%s.%s()", "%s.%s")
     unique_id = F.concat_ws("-", *(dice.hexadecimal(size, size) for size in (8, 4, 4, 4, 12)))
     digits = F.translate(dice.hexadecimal(16, 24), "abcdef", "135790")
+    stand_ins = ("[%s]", "<%s key>", " + %s + ", "... %s ...", "paste %s key")
     filler = F.repeat(dice.text("x*0X."), dice.number(8, 36))
     return [
         (_ASSIGNED, dice.joined(("_", "-", ""), name, other)),
@@ -132,4 +157,7 @@ def _look_alikes(dice: _Dice) -> list[tuple[Sequence[str], Column]]:
         (_NAMED + _ALONE * 9, digits),
         (_NAMED + _ALONE, dice.base64(24, 80)),
         (_ALONE, dice.joined("-_/", name, dice.word(), other, dice.number(1, 2030))),
+        (_QUOTED, F.concat_ws(" ", F.initcap(dice.base64(3, 7, "[^a-z]")), name, other)),
+        (_CAPTIONS, dice.phrase()),
+        (_ARMOURED + _QUOTED, F.printf(dice.text(stand_ins), dice.one_of(name, F.upper(name)))),
     ]

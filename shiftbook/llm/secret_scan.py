@@ -15,18 +15,30 @@ from shiftbook.llm.forest import Forest, train_forest
 from shiftbook.llm.passthrough import given, restore, set_aside
 from shiftbook.llm.text import or_empty
 from shiftbook.operators.frames import evaluate_once
-from shiftbook.sources.scratch import materialize
+from shiftbook.sources.namespace import sql_text
+from shiftbook.sources.scratch import materialize, materialize_and_measure
 
 _SECRET_NAME = r"(?i:(?=[acpkst])(?:pass(?:word|wd|phrase)|pwd|secret|token|key|credential|auth))"
-_ASSIGNMENT = _SECRET_NAME + r"""\w{0,20}+["']?[ \t]{0,3}+(?::=|=>|[:=])[ \t]{0,3}+["']?+"""
+_ASSIGNMENT = _SECRET_NAME + r"""\w{0,20}+["']?[ \t]{0,3}+(?::=|=>|[:=])[ \t]{0,3}+["'`]?+"""
 # How the keys of some well-known services begin, as their own documentation states.
 _ISSUER = r"(?:AKIA|ASIA|AIza|gh[opsu]_|github_pat_|glpat-|xox[abps]-|[rs]k_live_|npm_|eyJ)"
 
+# An armoured key is all that lies between its BEGIN and END lines, headers and checksum included.
+# One that is cut off has no END, and reaches as far as its headers and its Base64 go.
+_BEGIN, _END = "----[- ]BEGIN ", "----[- ]END "
+_ARMOURED = rf"(?:[^\s-]++|(?!{_BEGIN}|{_END})-|\s++(?!{_END}))++(?=\s*+{_END})"
+_CUT_OFF = r"(?:[\w-]++: [^\n]*+\s++)*+[A-Za-z0-9+/=\s\\]{32,}+"
+# A quoted value reaches to its closing quote, whatever it holds, if that is on the same line.
+_QUOTED = "|".join(rf"(?<={mark})(?:[^{mark}\\\n]|\\.){{6,}}+(?={mark})" for mark in "\"'`")
+
 # For each kind of candidate, what leads up to the value, and the value.
 KINDS = {
-    "private_key": (r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*+", r"[A-Za-z0-9+/=\s\\]{32,}+"),
+    "private_key": (
+        rf"{_BEGIN}[A-Z0-9 ]{{0,20}}PRIVATE KEY(?: BLOCK)?[- ]----\s*+",
+        f"(?:{_ARMOURED}|{_CUT_OFF})",
+    ),
     "bearer": (r"(?i:(?:authorization: )?bearer) ", r"[\w.+/=~-]{12,}+"),
-    "assignment": (_ASSIGNMENT, r"""[^\s"'`,;]{6,}+"""),
+    "assignment": (_ASSIGNMENT, rf"""(?:{_QUOTED}|[^\s"'`,;]{{6,}}+)"""),
     "url": (r"://[^\s:/@]{1,64}+:", r"[^\s@/]{3,256}+(?=@)"),
     "bare": (
         "",
@@ -39,6 +51,7 @@ _LEAD = "^(?:" + "|".join(lead for lead, _ in KINDS.values()) + ")"
 _CONTEXT = 40
 
 _HARMLESS_WORD = r"(?i)(?<![a-z])(?:sha\d*|md5|hash|digest|checksum|commit|etag|u?u?id|example)\b"
+_PASSWORD_NAME = r"(?i)pass|pwd|secret"
 _SAMPLE_PATH = r"(?i)test|example|sample|fixture|mock|docs?\b|readme"
 _SETTINGS_PATH = r"(?i)\benv\b|conf|setting|secret|credential|deploy|prod"
 
@@ -48,14 +61,15 @@ PLACEHOLDER_WORDS = (
     "none null password placeholder redacted replace request required sample secret self settings "
     "string test token undefined user value your"
 ).split()
+_PLACEHOLDER = rf"(?i)(?<![a-z])(?:{'|'.join(PLACEHOLDER_WORDS)})(?![a-z])"
 
 
 @dataclass(frozen=True)
 class SecretScanner:
     """A trained forest with its dictionary. From ``threshold`` on, a candidate is a secret.
 
-    A null or empty text has no candidates, and a null path says nothing. Repeated rows and null ids
-    are scanned like any other.
+    A null or empty text has no candidates, and a null path says nothing. Very long texts, repeated
+    rows and null ids are scanned like any other, and an empty table gives no rows.
     """
 
     forest: Forest
@@ -90,7 +104,10 @@ class SecretScanner:
         )
 
     def redact(self, docs: DataFrame, path: str = "source", mask: str = "[REDACTED]") -> DataFrame:
-        """Every row with its secrets masked in ``text`` and counted in ``n_secrets``."""
+        """Every row with its secrets masked in ``text`` and counted in ``n_secrets``.
+
+        Other columns are passed on, except that the count replaces one of its own name.
+        """
 
         def written(found: Column, index: Column) -> Column:
             is_secret = F.col("chances")[index] >= self.threshold
@@ -102,8 +119,7 @@ class SecretScanner:
         return restore(self._judged(docs, path), text=text, n_secrets=count.cast("long"))
 
     def _judged(self, docs: DataFrame, path: str) -> DataFrame:
-        features = F.transform("candidates", lambda found: _features(found, self.dictionary))
-        rows = evaluate_once(_cut(docs, path), features=features)
+        rows = evaluate_once(_cut(docs, path), features=_all_features(self.dictionary))
         return evaluate_once(rows, chances=self.forest.probabilities("features"))
 
 
@@ -126,20 +142,24 @@ def train_scanner(
     names = ("value", "lead", "before", "after", "path")
     found = F.struct(*(or_empty(name).alias(name) for name in names))
     examples = materialize(
-        findings.where(F.col("is_secret").isNotNull()).select(
-            _features(found, dictionary).alias("features"), F.col("is_secret").alias("label")
-        )
+        findings.select(F.array(found).alias("candidates"), F.col("is_secret").alias("label"))
+        .dropna(subset="label")
+        .select(_all_features(dictionary)[0].alias("features"), "label")
     )
     if examples.isEmpty():
         raise ValueError("There are no labelled findings to learn from.")
     return SecretScanner(train_forest(examples, trees, depth, seed), dictionary)
 
 
-def common_words(docs: DataFrame, size: int = 1000) -> list[str]:
-    """A dictionary in the corpus's own languages: its commonest words of 4 to 20 letters."""
+def common_words(docs: DataFrame, one_in: int = 10_000) -> list[str]:
+    """A dictionary in the corpus's own languages, of lower-case words of 4 to 20 letters.
+
+    It has every such word that makes up at least ``one_in`` of them, and so no more than that many.
+    """
     found = F.regexp_extract_all("text", F.lit(r"(?<!\S)\p{Ll}{4,20}+(?!\S)"), 0)
     counts = docs.select(F.explode(found).alias("word")).groupBy("word").count()
-    return [row.word for row in counts.orderBy(F.desc("count"), "word").limit(size).collect()]
+    counts, total = materialize_and_measure(counts, F.sum("count"))
+    return sorted(row.word for row in counts.where(F.col("count") * one_in >= total).collect())
 
 
 def _cut(docs: DataFrame, path: str) -> DataFrame:
@@ -174,15 +194,22 @@ def _running_totals(values: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), last_power), values, doubled)
 
 
-def _features(found: Column, dictionary: Sequence[str]) -> Column:
+def _all_features(dictionary: Sequence[str]) -> Column:
+    """The features of each of a row's ``candidates``."""
+    known = sorted({word[i : i + 4] for word in dictionary for i in range(len(word) - 3)})
+    # Written as SQL, the long list reaches Spark in a single call.
+    quads = r"regexp_extract_all(lower(found.value), r'(?=(\p{L}{4}))', 1)"
+    count = f"size(filter({quads}, quad -> quad IN ({', '.join(map(sql_text, known))})))"
+    return F.zip_with("candidates", F.expr(f"transform(candidates, found -> {count})"), _features)
+
+
+def _features(found: Column, known_quads: Column) -> Column:
     value, lead, path = found["value"], found["lead"], found["path"]
     length = F.greatest(F.length(value), F.lit(1))
 
     def per_character(pattern: str) -> Column:
         return F.regexp_count(value, F.lit(pattern)) / length
 
-    known = sorted({word[i : i + 4] for word in dictionary for i in range(len(word) - 3)})
-    quads = F.regexp_extract_all(F.lower(value), F.lit(r"(?=(\p{L}{4}))"), 1)
     characters = F.array_distinct(F.regexp_extract_all(value, F.lit("."), 0))
     features = {
         "length": length,
@@ -192,10 +219,14 @@ def _features(found: Column, dictionary: Sequence[str]) -> Column:
         "digits": per_character("[0-9]"),
         "separators": per_character("[-_./]"),
         "variety": F.size(characters) / F.least(length, F.lit(16)),
-        "dictionary coverage": F.size(F.filter(quads, lambda quad: quad.isin(known))) / length,
+        "dictionary coverage": known_quads / length,
         "known issuer": value.rlike(f"^{_ISSUER}"),
-        "reference": value.rlike(r"^[$<{\[%]|\("),
+        "reference": value.rlike(r"^[$<{\[%]|^ ?[+,] |[a-z]\(.*\)$|\($"),
+        "words": F.regexp_count(value, F.lit(r"\S+")),
+        "placeholder word": value.rlike(_PLACEHOLDER),
         "has a lead": lead != "",
+        "armoured length": F.when(lead.startswith("----"), length).otherwise(0),
+        "named as a password": lead.rlike(_PASSWORD_NAME),
         "secret word before": F.concat(found["before"], lead).rlike(rf"(?i)bearer|{_SECRET_NAME}"),
         "harmless word before": found["before"].rlike(_HARMLESS_WORD),
         "harmless word after": found["after"].rlike(_HARMLESS_WORD),

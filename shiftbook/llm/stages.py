@@ -7,20 +7,24 @@ changes a text, it brings ``n_chars`` up to date.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftbook.llm.line_frequency import apply_quality_rules
-from shiftbook.llm.mixing import plan_mix, repeating_weights
+from shiftbook.llm.line_frequency import QualityLimits, apply_quality_rules
+from shiftbook.llm.mixing import plan_mix
 from shiftbook.llm.near_duplicates import drop_near_duplicates
 from shiftbook.llm.packing import pack_documents, pieces_of
 from shiftbook.llm.passthrough import given, restore, set_aside
 from shiftbook.llm.secret_examples import starter_scanner
 from shiftbook.llm.tokenizer import tokenizer_file
 
-SOURCE_WEIGHTS = repeating_weights(5, 2, 1)
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove boilerplate lines, and drop documents that are null, short, repetitive or depleted."""
-    judged = apply_quality_rules(set_aside(docs, "doc_id", "text", "source"))
+    """Remove boilerplate lines, and drop documents that are null, short, repetitive or depleted.
+
+    Of the near copies of one article, which would deplete each other, at least one stays.
+    """
+    rows = set_aside(docs, "doc_id", "text", "source")
+    judged = apply_quality_rules(rows, QualityLimits(spare_articles=True))
     return _with_text(judged.where("kept"), F.col("clean_text"))
 
 

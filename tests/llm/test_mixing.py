@@ -10,17 +10,23 @@ from pyspark.sql import functions as F
 
 from shiftbook.llm import queries
 from shiftbook.llm.borders import nearest_subset
-from shiftbook.llm.flow import capped_targets, route
-from shiftbook.llm.mixing import plan_mix, repeating_weights
+from shiftbook.llm.flow import route
+from shiftbook.llm.mixing import capped_targets, plan_mix
 from tests.llm.corpus import DOCUMENTS, text, with_clashes
 from tests.support import MANY_PARTITIONS, frame, rows_of, sample_data, settings
 
 
-def test_an_excess_is_shared_again_until_no_target_is_above_its_cap():
+def by_source(summary, column):
+    return dict(rows_of(summary.select("quota", column)))
+
+
+def test_an_excess_is_shared_again_until_no_target_is_above_its_cap(spark):
     sizes = {"tiny": 10, "small": 100, "large": 890, "empty": 0, "unwanted": 5}
     weights = {"tiny": 5, "small": 2, "large": 1, "empty": 5, "unwanted": 0}
     expected = {"tiny": 30, "small": 300, "large": 670, "empty": 0, "unwanted": 0}
-    assert capped_targets(sizes, weights, 1000, 3) == pytest.approx(expected)
+    rows = [(name, size, float(weights[name])) for name, size in sizes.items()]
+    sources = frame(spark, rows, "quota string, source_size long, weight double")
+    assert by_source(capped_targets(sources, 1000, 3), "target") == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("seed", range(12))
@@ -60,19 +66,35 @@ def test_shared_documents_go_to_the_quota_that_would_otherwise_repeat(spark):
 def test_odd_rows_are_mixed_by_seed_and_keep_their_columns(spark):
     rows = [(i, text(i, 10), ["é", "Z", None, "a"][min(i % 8, 3)]) for i in range(400)]
     rows += [rows[0], (None, text(1, 10), "Z"), (500, None, "wordless"), (501, "", "a")]
-    docs, weights = with_clashes(frame(spark, rows, DOCUMENTS)), repeating_weights(5, 2, 1)
+    docs, weights = with_clashes(frame(spark, rows, DOCUMENTS)), (5, 2, 1)
     mix = plan_mix(docs, weights)
-    assert mix.source_sizes == {"Z": 510, "a": 2500, "wordless": 0, "é": 510, None: 500}
-    assert list(mix.targets.values()) == pytest.approx([4020 * w / 14 for w in (5, 2, 0, 5, 2)])
+    sizes, targets = (by_source(mix.summary, column) for column in ("source_size", "target"))
+    assert sizes == {"Z": 510, "a": 2500, "wordless": 0, "é": 510, None: 500}
+    assert list(targets.values()) == pytest.approx([4020 * w / 14 for w in (5, 2, 0, 5, 2)])
     mixed = mix.select(docs)
     assert mixed.columns == docs.columns
     taken = Counter(row.source for row in mixed.collect() if row.text)
-    assert all(abs(10 * taken[source] - target) <= 10 for source, target in mix.targets.items())
+    assert all(abs(10 * taken[source] - target) <= 10 for source, target in targets.items())
     assert rows_of(plan_mix(docs.repartition(5), weights).select(docs)) == rows_of(mixed)
     assert rows_of(plan_mix(docs, weights, seed=1).select(docs)) != rows_of(mixed)
     assert plan_mix(docs.limit(0), weights).select(docs).count() == 0
+    overlapping = docs.withColumn("source", F.array("source", F.lit("all")))
     with pytest.raises(ValueError, match="over 4 names"):
-        plan_mix(docs, weights, max_memberships=4)
+        plan_mix(overlapping, weights, max_memberships=4)
+
+
+def test_any_number_of_separate_sources_is_mixed(spark):
+    docs = spark.range(100_001).selectExpr("id AS doc_id", "format_string('%06d', id) AS source")
+    drawn = plan_mix(docs, (2, 1, 0), size=F.lit(10)).draw(docs)
+    copies = drawn.groupBy(F.col("doc_id") % 3, F.size("quotas")).count()
+    assert rows_of(copies) == [(0, 2, 33_334), (1, 1, 33_334), (2, 0, 33_333)]
+
+
+def test_a_very_long_text_counts_and_is_taken_whole(spark):
+    docs = frame(spark, [(1, text(1, 200_000), "a"), (2, text(2, 100_000), "b")], DOCUMENTS)
+    mix = plan_mix(docs, {"a": 1, "b": 1}, share=4 / 3)
+    assert by_source(mix.summary, "source_size") == {"a": 200_000, "b": 100_000}
+    assert rows_of(mix.select(docs)) == [rows_of(docs)[at] for at in (0, 1, 1)]
 
 
 @pytest.mark.parametrize("largest", [5, 3000, 10**12])
@@ -95,7 +117,7 @@ def test_quotas_that_share_documents_are_each_met_and_repeat_evenly(spark, docum
         mix = plan_mix(docs, weights, sources="tags", size=F.col("n"), share=1.9, reach=reach)
     drawn = mix.draw(docs).where("n > 0").collect()
     assert {len(row.quotas) for row in drawn} == {1, 2}
-    for quota, target in mix.targets.items():
+    for quota, target in by_source(mix.summary, "target").items():
         assert abs(sum(row.n * row.quotas.count(quota) for row in drawn) - target) <= 1
 
 

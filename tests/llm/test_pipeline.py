@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from shiftbook.llm import queries
 from shiftbook.sources.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, text, with_clashes
-from tests.support import frame
+from tests.support import frame, rows_of, sample_data
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -50,6 +51,28 @@ def test_a_stage_takes_odd_rows_and_passes_other_columns_on(spark, name, stage):
     assert {value for row in result.collect() for value in row[5:]} == {"mine"}
 
 
+def test_packing_takes_odd_rows(spark):
+    docs = corpus(spark, {**dict(enumerate(ODD_TEXTS)), 20: text(1, 20_000), None: text(2, 60)})
+    _, pack = corpus_pipeline.STAGES[-1]
+    pieces = pack(spark, with_clashes(docs.union(docs)), "unused").collect()
+    begun = [piece for piece in pieces if piece.start == 0]
+    assert Counter(piece.doc_id for piece in begun) == {row.doc_id: 2 for row in docs.collect()}
+    assert sum(piece.length for piece in pieces) == sum(piece.doc_tokens for piece in begun)
+
+
+@pytest.mark.parametrize("run", [corpus_pipeline.run, queries.harmonic_packing])
+def test_a_whole_table_ends_in_gapless_sequences(spark, run):
+    pieces = run(spark, sample_data("sf0.001"))
+    filled, tokens = Counter(), 0
+    for sequence, offset, length, start, whole in rows_of(
+        pieces.select("sequence_id", "offset", "length", "start", "doc_tokens")
+    ):
+        assert offset == filled[sequence] and offset + length <= 2048
+        filled[sequence] += length
+        tokens += whole * (start == 0)
+    assert filled.total() == tokens > 0
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path):
     corpus(spark, {}).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

@@ -31,6 +31,7 @@ def extent_of(table: Table) -> Extent:
 
 def extent_query(table: Table) -> DataFrame:
     """The query behind :func:`extent_of`, in a session of its own so the caller's is unchanged."""
+    table.require_readable()
     spark = _side_session(table.spark)
     # File system options, such as credentials, may have been set on the caller's session only.
     access = {name: value for name, value in table.spark.conf.getAll.items() if name[:3] == "fs."}

@@ -72,13 +72,17 @@ class Table:
         note = self._folder / _TAG
         return note.read_text() if note.exists() else None
 
-    def read(self, partitions: Iterable | None = None) -> DataFrame:
-        """The rows of the table as it is now, or of some of its partitions."""
+    def require_readable(self) -> None:
+        """Fail unless the table exists and is not in the middle of being published."""
         if self._incoming.exists():
             raise OSError(f"{self.path} is being published. If its job has stopped, run it again.")
         if not self.exists():
             raise FileNotFoundError(f"No table has been written to {self.path}.")
         self._require_table()
+
+    def read(self, partitions: Iterable | None = None) -> DataFrame:
+        """The rows of the table as it is now, or of some of its partitions."""
+        self.require_readable()
         folders = [self._folder]
         if partitions is not None:
             folders = [self._folder / name for name in self._folder_names(partitions)]

@@ -31,7 +31,7 @@ def notes_in(spark, root):
 
 @pytest.fixture
 def root(tmp_path):
-    return tmp_path / "Ewa's 100% ż"
+    return tmp_path / "Ewa's 100%25 ż"
 
 
 @pytest.fixture

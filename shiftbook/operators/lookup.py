@@ -7,7 +7,7 @@ the pages that those ranges touch.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Every scanned row is tested against the ranges, so more of them would cost more than they save.
@@ -18,7 +18,7 @@ _MOST_BLOCKS = 4096
 
 def with_keys_of(stored: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The stored rows whose integer ``key`` occurs in ``keys``, which should be cheap to read."""
-    nearby = stored.where(_in_any(F.col(key), covering_ranges(keys, key)))
+    nearby = stored.where(_in_any(f"`{key}`", covering_ranges(keys, key)))
     return nearby.join(keys.select(key), key, "left_semi").select(*stored.columns)
 
 
@@ -45,10 +45,11 @@ def _blocks(rows: DataFrame, key: str, bits: int = 8) -> list[tuple[int, int]]:
     return [(low, high) for _, low, high in found]
 
 
-def _in_any(key: Column, ranges: Sequence[tuple[int, int]]) -> Column:
-    """Nested like a binary search, so a row meets only a few of the comparisons."""
+def _in_any(key: str, ranges: Sequence[tuple[int, int]]) -> str:
+    """SQL that is nested like a binary search, so a row meets only a few of the comparisons."""
     if len(ranges) <= 1:
-        return key.between(*ranges[0]) if ranges else F.lit(False)
-    lower, upper = ranges[: len(ranges) // 2], ranges[len(ranges) // 2 :]
-    border = upper[0][0]
-    return ((key < border) & _in_any(key, lower)) | ((key >= border) & _in_any(key, upper))
+        return "{0} >= {1} AND {0} <= {2}".format(key, *ranges[0]) if ranges else "false"
+    middle = len(ranges) // 2
+    lower, upper = _in_any(key, ranges[:middle]), _in_any(key, ranges[middle:])
+    border = ranges[middle][0]
+    return f"({key} < {border} AND {lower} OR {key} >= {border} AND {upper})"

@@ -37,6 +37,11 @@ ANY_FILE_AGE = "36500d"
 
 # Without a line separator of its own, the reader would also end a line at a lone CR.
 _TEXT_OPTIONS = {"recursiveFileLookup": True, "lineSep": "\n"}
+# On a local disk Hadoop puts a checksum file beside each file, which a real delivery does not have.
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
 _ORIGIN = ("path", "split", "modified_at")
 _HIDDEN = re.compile(r"\.|_[^=]*\Z")
 
@@ -200,6 +205,7 @@ def restore_files(
         .sortWithinPartitions(*layout, "place")
         .select(*layout, "raw_line")
         .write.mode("append")
+        .options(**_WITHOUT_CHECKSUM_FILES)
         .partitionBy(*layout)
         .text(inbox, lineSep=LINE_END)
     )

@@ -1,9 +1,10 @@
 """Nearest neighbours by inner product: inverted lists, each read by an adaptive dimension scan.
 
 Neither the vectors nor the queries are broadcast. A list is stored in pages, and consecutive pages
-fill a shelf. A query travels once to each shelf that holds any of its lists. Shelves and batches of
-queries are of bounded size, and a task scans one shelf for one batch. A list that holds a third of
-all vectors is simply more shelves.
+fill a shelf. A query travels once to each shelf that holds any of its lists, so shelves are as
+large as they can be: one for each shuffle partition, until that outgrows a task's memory. A task
+rotates one shelf into column blocks and scans it for a bounded batch of queries. A list that holds
+a third of all vectors is simply more shelves.
 """
 
 import math
@@ -30,9 +31,9 @@ from shiftbook.llm.dimension_scan import (
 from shiftbook.operators.frames import shuffle_partitions
 from shiftbook.sources.scratch import materialize
 
-_PAGES = "shelf long, list int, ids array<long>, value_type string, original binary, blocks binary"
+_PAGES = "shelf long, list int, ids array<long>, value_type string, original binary"
 _MATCHES = "query_id long, vec_id long, score double"
-_PAGES_PER_SHELF = 2
+_VALUES_PER_SHELF = 1 << 23
 _ROWS_PER_STEP = 1024
 _TRAINING_PASSES = 10
 _TRAINING_VECTORS_PER_LIST = 8
@@ -59,7 +60,7 @@ class Layout:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Every usable vector, in pages of column blocks."""
+    """Every usable vector, stored once, in the pages of its list."""
 
     layout: Layout
     list_sizes: np.ndarray
@@ -182,11 +183,13 @@ def build_index(
     def nearest_list(embeddings: pa.Array) -> pa.Array:
         return pa.array(layout.closeness(embeddings).argmax(axis=1), pa.int32())
 
-    listed = materialize(_extended(vectors, nearest_list, "list", "int"))
+    listed = _extended(vectors, nearest_list, "list", "int")
     sizes = _list_sizes(listed, len(layout.centroids))
-    shelf_vectors, own = _PAGES_PER_SHELF * page_vectors, F.col("list")
+    fitting = min(count // shuffle_partitions(vectors), _VALUES_PER_SHELF // dimensions)
+    shelf_vectors, own = (fitting // page_vectors + 1) * page_vectors, F.col("list")
     # The lists lie one after the other, and a vector takes any place in its own.
-    place = _by_list(offsets_of(sizes))[own] + F.pmod(F.xxhash64("vec_id"), _by_list(sizes)[own])
+    room = _by_list(np.maximum(sizes, 1))[own]
+    place = _by_list(offsets_of(sizes))[own] + F.pmod(F.xxhash64("vec_id"), room)
     pages = (
         listed.withColumn("page", F.floor(place / page_vectors))
         .withColumn("shelf", F.floor(place / shelf_vectors))
@@ -260,29 +263,27 @@ def _to_page(rows: pa.Table, layout: Layout) -> pa.Table:
     original = _matrix(rows["embedding"], len(layout.rotation))
     ids = rows["vec_id"].to_numpy()
     order = np.lexsort((original @ layout.rotation[:, 0], ids))
-    page = layout.vectors(rows.take(order[np.unique(ids[order], return_index=True)[1]]))
+    distinct = order[np.unique(ids[order], return_index=True)[1]]
     # Vectors that came in single precision lose nothing when they are stored in it.
     value_type = "<f4" if rows["embedding"].type.value_type == pa.float32() else "<f8"
     return pa.table(
         {
             "shelf": rows["shelf"][:1],
             "list": rows["list"][:1],
-            "ids": [page.ids],
+            "ids": [ids[distinct]],
             "value_type": [value_type],
-            "original": [page.original.astype(value_type).tobytes()],
-            "blocks": [page.blocks.tobytes()],
+            "original": [original[distinct].astype(value_type).tobytes()],
         }
     )
 
 
 def _opened(pages: pa.Table | pa.RecordBatch, layout: Layout) -> Iterator[tuple[int, Vectors]]:
-    """The list and the vectors of each page."""
+    """The list and the vectors of each page. Rotating them here halves what is stored and sent."""
     for row in range(len(pages)):
         ids = pages["ids"][row].values.to_numpy()
         stored = np.frombuffer(pages["original"][row].as_buffer(), pages["value_type"][row].as_py())
-        blocks = np.frombuffer(pages["blocks"][row].as_buffer(), np.float32)
         original = stored.astype(float).reshape(len(ids), -1)
-        page = Vectors(ids, original, blocks.reshape(-1, len(ids), layout.block_width))
+        page = Vectors(ids, original, column_blocks(original, layout.rotation, layout.block_width))
         yield pages["list"][row].as_py(), page
 
 

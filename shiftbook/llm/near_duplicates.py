@@ -172,7 +172,8 @@ def _tiles_across_blocks(
     """Tiles in which every outsider that could still be linked meets every possible partner.
 
     Documents of one ``label`` are known to be connected. A link to another label needs enough
-    shingles that occur under several labels, which is an exact bound on the intersection.
+    shingles that occur under several labels, which is an exact bound on the intersection. How many
+    are enough rises with the partner's size, and no partner is smaller than the crowd's smallest.
     """
     joined = links.where(F.col("root") == F.col("leader")).select("leader", "doc_id", "root")
     labels = links.groupBy("doc_id").agg(F.min("root").alias("label"))
@@ -192,6 +193,11 @@ def _tiles_across_blocks(
             100 * F.col("count") >= matching.percent * F.col("n_shingles")
         )
     )
+    smallest = materialize(hopeful.groupBy("leader").agg(F.min("n_shingles").alias("smallest")))
+    least_union = F.col("n_shingles") + F.col("smallest") - F.col("count")
+    hopeful = hopeful.join(smallest, "leader").where(
+        100 * F.col("count") >= matching.percent * least_union
+    )
 
     outside = F.col("outside")
     shapes = hopeful.groupBy("leader").agg(

@@ -94,6 +94,20 @@ def test_a_crowd_of_copies_and_a_shared_passage_cost_a_few_places_each(spark, mo
     assert sum(places) < 6 * len(texts)
 
 
+def test_pages_of_one_template_equal_all_pairs_and_few_cross_blocks(spark, monkeypatch):
+    base, crossing, compare = prose(1, 150), [], near_duplicates._compare
+    texts = [edited(base, seed, 5 if seed % 20 else 2) for seed in range(600)]
+
+    def counted(tiles, *rest):
+        crossing.append(tiles.select("doc_id").distinct().count())
+        return compare(tiles, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_compare", counted)
+    found = near_duplicate_groups(documents(spark, texts), Matching(block_shingles=50_000))
+    assert rows_of(found) == by_all_pairs(texts)
+    assert crossing[1] < len(texts) / 3
+
+
 def test_dropping_keeps_one_whole_row_of_each_group(spark):
     rows = [(7, text(1, 60), "a"), (3, text(1, 58), "b"), (3, text(1, 58), "b"), (None, "x", None)]
     rows += [(8, None, None), (9, None, None), (-1, "", "c"), (-1, text(2, 9), "c")]

@@ -9,7 +9,7 @@ import math
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,7 +54,7 @@ def absence_chances(
             F.bool_and(ago > 0).alias("absent"),
         )
         .where(F.col("gap") <= ACTIVE_DAYS)
-    ).withColumn("features", array_to_vector("features"))
+    )
     last_work_date = F.date_sub(cutoff_day, "gap").alias("last_work_date")
     predicted = _predict(examples.where(asked > 0), examples.where(asked == 0))
     return predicted.select("employee_id", last_work_date, "probability", "absent")
@@ -87,8 +87,13 @@ def _predict(training: DataFrame, questions: DataFrame) -> DataFrame:
     examples, absences = training.agg(F.count("*"), F.count_if("absent")).first()
     if absences in (0, examples):
         return questions.withColumn("probability", F.lit((absences + 1) / (examples + 2)))
-    labelled = training.withColumn("label", F.col("absent").cast("double"))
+    labelled = training.select(
+        array_to_vector("features").alias("features"), F.col("absent").cast("double").alias("label")
+    )
     model = LogisticRegression(regParam=0.001, family="binomial").fit(labelled)
+    # The model holds on to the session, which Spark 4.1 cannot send to tasks once it has observed
+    # any metrics. So only the coefficients go, as an expression.
+    terms = (F.col("features")[at] * float(weight) for at, weight in enumerate(model.coefficients))
+    probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
     # Further digits would only reflect the order in which tasks added up their gradients.
-    probability = F.round(vector_to_array("probability")[1], 6)
-    return model.transform(questions).withColumn("probability", probability)
+    return questions.withColumn("probability", F.round(probability, 6))

@@ -17,6 +17,7 @@ from shiftbook.models.orphans import suggest_owners
 from shiftbook.models.patterns import work_patterns
 from shiftbook.shifts import LONGEST_REAL_SHIFT, worked_shifts
 from shiftbook.sources.dataset import read_shifts, read_staging, read_table
+from shiftbook.sources.scratch import materialize_and_measure
 from tests.support import as_staged, frame, rows_of, sample_data, stored_shift
 
 CUTOFF = date(2023, 3, 1)
@@ -111,6 +112,8 @@ def test_absence_is_predicted_well_and_without_a_look_ahead(worktimes):
 
 
 def test_a_silent_regular_is_likelier_gone_than_a_casual_silent_for_as_long(spark):
+    # Predicting must also work in a session in which a load has observed metrics.
+    materialize_and_measure(spark.range(1), F.count("*"))
     def every(days, employee, last_ago):
         starts = (datetime(2023, 3, 1, 8) - timedelta(ago) for ago in range(last_ago, 400, days))
         return [stored_shift(0, employee, start, 8) for start in starts]

@@ -123,7 +123,8 @@ def labelled_examples(
 
     Null grades are no labels. Of several for one id or one text the highest counts, and copies of a
     text are one example. Features are all the terms that are commoner in some grade by at least
-    ``least_evidence`` standard errors, for which every labelled row counts, copy or not.
+    ``least_evidence`` standard errors, for which every labelled row counts, copy or not. A single
+    row is no evidence.
     """
     graded = labels.groupBy("doc_id").agg(F.max(F.col(grade).cast("int")).alias("grade")).dropna()
     sample = materialize(graded.orderBy(F.xxhash64("doc_id")).limit(max_labelled))
@@ -133,7 +134,8 @@ def labelled_examples(
     def excess_in(own: int) -> Column:
         share, holders = sizes[own] / (sum(sizes.values()) + 1), F.sum("texts")
         inside = F.sum(F.when(F.col("grade") == own, F.col("texts")))
-        return (inside - share * holders) / F.sqrt(share * (1 - share) * holders)
+        excess = (inside - share * holders) / F.sqrt(share * (1 - share) * holders)
+        return F.when(holders > 1, excess)
 
     telling = (
         map_texts(texts, _term_totals, "term string, grade int, texts long")

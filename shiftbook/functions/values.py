@@ -21,6 +21,11 @@ def bit(place: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
 
 
+def decoded_path(uri: Column) -> Column:
+    """Part of a file's URI as its name is really spelt. A plus sign there is no blank."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def lower_median(column: str) -> Column:
     """The exact lower median, as a double. Its memory grows with the number of distinct values."""
     return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {column})")

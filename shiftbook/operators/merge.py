@@ -1,4 +1,4 @@
-"""Merging rows into a table while rewriting only the partitions that they touch."""
+"""Merging rows into a table while rewriting only the files or partitions that they touch."""
 
 from collections.abc import Callable, Sequence
 
@@ -42,16 +42,14 @@ def rows_removed(changes: DataFrame) -> DataFrame:
 def draft_changes(table: Table, changes: DataFrame) -> Draft:
     """Draft a result of :func:`compare`. A row may move from one partition to another.
 
-    Only partitions that lose a row are rewritten, and a table without partitions only if it does.
-    New rows elsewhere just add files.
+    Only the files that lose a row are rewritten, so a correction costs one file however large its
+    month is. New rows just add files. The names collected are among those that Spark has listed.
     """
-    added, removed = rows_added(changes), rows_removed(changes)
-    if table.partition_by:
-        partitions = table.partitions_of(removed)
-    else:
-        partitions = [] if removed.isEmpty() else None
-    kept = table.read(partitions).join(removed.select(table.key), table.key, "left_anti")
-    return table.draft(kept.unionByName(added), partitions)
+    removed = rows_removed(changes).select(table.key)
+    holders = with_keys_of(table.read_keys(), removed, table.key)
+    files = [row.file for row in holders.select("file").distinct().collect()]
+    kept = table.read_files(files).join(removed, table.key, "left_anti")
+    return table.draft(kept.unionByName(rows_added(changes)), partitions=[], files=files)
 
 
 def combine_into(

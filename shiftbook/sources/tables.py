@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shiftbook.functions.values import decoded_path
 from shiftbook.operators.frames import no_rows
 from shiftbook.sources.locations import Location, OwnFiles, TemporaryFolder, literal_path
 from shiftbook.sources.namespace import Namespace, sql_text
@@ -27,6 +28,8 @@ REPLACED = "_replaced"
 # Marks a table that a write has filled, and a drafted partition that stands for the whole of one.
 _COMPLETE = "_SUCCESS"
 _TAG = "_tag"
+# In a draft, an empty file with this ending stands for a file that is to leave the table.
+_GONE = ".gone"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # A lookup by key reads whole Parquet pages, so tables with a key get short ones.
@@ -86,10 +89,17 @@ class Table:
         folders = [self._folder]
         if partitions is not None:
             folders = [self._folder / name for name in self._folder_names(partitions)]
-        if not (paths := [literal_path(folder.path) for folder in folders if folder.exists()]):
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(*self.schema.names)
+        return self._scan(folder.path for folder in folders if folder.exists())
+
+    def read_keys(self) -> DataFrame:
+        """Every row's key, and the ``file`` that holds it, named from the table's folder down."""
+        uri = F.substring_index("_metadata.file_path", "/", -2 if self.partition_by else -1)
+        return self.read().select(self.key, decoded_path(uri).alias("file"))
+
+    def read_files(self, files: Iterable[str]) -> DataFrame:
+        """The rows of some of the files that :meth:`read_keys` names."""
+        self.require_readable()
+        return self._scan(f"{self.path}/{file}" for file in files)
 
     def partitions_of(self, rows: DataFrame) -> list[str | None]:
         """The partitions that some rows fall in: one value per folder, however many the rows."""
@@ -161,13 +171,17 @@ class Table:
             self.draft(self.read().hint("rebalance")).publish(self.tag())
 
     def draft(
-        self, rows: DataFrame, partitions: Iterable | None = None, **metrics: Column
+        self,
+        rows: DataFrame,
+        partitions: Iterable | None = None,
+        files: Iterable[str] = (),
+        **metrics: Column,
     ) -> "Draft":
         """Write rows where no reader sees them yet, measuring them on the way.
 
-        Once published they replace the given ``partitions``, which may be none, or else the whole
-        table. ``metrics`` are aggregates of the rows. A draft that is not published goes with the
-        enclosing scratch scope.
+        Once published they replace the given ``partitions``, which may be none, and ``files``, or
+        else the whole table. ``metrics`` are aggregates of the rows. A draft that is not published
+        goes with the enclosing scratch scope.
         """
         self.recover()
         layout = [self.partition_by] if self.partition_by else []
@@ -179,7 +193,13 @@ class Table:
         options = {"parquet.page.row.count.limit": _ROWS_PER_PAGE} if self.key else {}
         rows.write.options(**options).parquet(folder.path, "append", layout or None)
         replaced = None if partitions is None else self._folder_names(partitions)
-        return Draft(self, folder, replaced, observed.get)
+        return Draft(self, folder, replaced, list(files), observed.get)
+
+    def _scan(self, paths: Iterable[str]) -> DataFrame:
+        if not (patterns := [*map(literal_path, paths)]):
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*patterns).select(*self.schema.names)
 
     def _publish(self, draft: "Draft", tag: str | None) -> None:
         """One rename commits the draft. From then on, any writer can finish moving it in."""
@@ -191,6 +211,8 @@ class Table:
                 draft.folder.discard(name)
             for name in draft.replaced:
                 (draft.folder / name / _COMPLETE).touch()
+            for name in draft.replaced_files:
+                (draft.folder / f"{name}{_GONE}").touch()
         if tag is not None:
             (draft.folder / _TAG).create_text(tag)
         draft.folder.move_to(self._incoming)
@@ -209,7 +231,10 @@ class Table:
         """Files and complete folders replace their namesakes; other folders add to them."""
         if new.is_folder() and old.exists() and not (new / _COMPLETE).exists():
             for name in new.names():
-                self._merge(new / name, old / name)
+                if name.endswith(_GONE):
+                    self._take_out(old / name.removesuffix(_GONE))
+                else:
+                    self._merge(new / name, old / name)
         else:
             self._take_out(old)
             _own_files.move(new, old)
@@ -253,6 +278,7 @@ class Draft:
     table: Table
     folder: TemporaryFolder
     replaced: list[str] | None
+    replaced_files: list[str]
     metrics: dict
 
     def publish(self, tag: str | None = None) -> None:

@@ -2,17 +2,31 @@
 
 import random
 from pathlib import Path
+from unittest.mock import DEFAULT, patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from shiftbook import schemas
 from shiftbook.operators.lookup import covering_ranges, with_keys_of
+from shiftbook.operators.merge import compare, draft_changes
 from shiftbook.plans.updates import append_delivery, merge_delivery
 from shiftbook.plans.warehouse import Warehouse
+from shiftbook.shifts import with_month
 from shiftbook.sources.footers import extent_of, extent_query
 from shiftbook.sources.scratch import materialize
-from tests.support import as_staged, frame, plan_of, rows_moved, rows_of, stored_shift
+from shiftbook.sources.tables import REPLACED
+from tests.support import (
+    arrow_table,
+    as_staged,
+    frame,
+    plan_of,
+    rows_moved,
+    rows_of,
+    rows_on_disk,
+    stored_shift,
+)
 
 HISTORY = 600_000
 PAGE = 4096
@@ -53,6 +67,42 @@ def test_eight_rows_scan_a_few_pages_and_no_old_message(spark, long_history, tak
     assert extent_of(long_history.validation_errors) == (HISTORY + 1, HISTORY)
 
 
+def test_a_correction_rewrites_only_the_files_that_hold_its_rows(spark, long_history):
+    later = [stored_shift(HISTORY + n, 7, "2022-03-10 08:00:00", 8) for n in range(100)]
+    long_history.worktimes.append(with_month(frame(spark, later, schemas.WORKTIMES)))
+    long_history.employees.append(frame(spark, [(HISTORY, "Jan")], schemas.EMPLOYEES))
+    corrected = stored_shift(HISTORY + 3, 7, "2022-04-01 08:00:00", 9)
+    roster = frame(spark, [(7, "Ewa"), (HISTORY, "Janusz")], schemas.EMPLOYEES)
+    shifts = frame(spark, [as_staged(corrected)], schemas.STAGED_WORKTIMES)
+    with rows_moved(spark, Path(long_history.root)) as moved:
+        merge_delivery(long_history, roster, shifts)
+    assert moved["wrote"] == len(later) + 1 and moved["read"] <= 3 * PAGE
+
+    stored = spark.table(long_history.worktimes.sql_name).drop("month_start")
+    assert rows_of(stored.where(F.col("id") >= HISTORY)) == [*later[:3], corrected, *later[4:]]
+    assert stored.count() == HISTORY + len(later)
+    names = spark.table(long_history.employees.sql_name).groupBy("full_name").count()
+    assert rows_of(names) == [("Ewa", HISTORY), ("Janusz", 1)]
+
+
+@pytest.mark.parametrize("steps_done", [0, 1])
+def test_a_stopped_rewrite_of_a_file_is_finished_by_the_next_writer(spark, tmp_path, steps_done):
+    table = Warehouse(spark, str(tmp_path)).employees
+    table.replace(frame(spark, [(1, "Ewa")], schemas.EMPLOYEES))
+    by_hand = Path(table.path) / "added by hand +1 [a].parquet"
+    pq.write_table(arrow_table([(2, "Jan"), (3, "Ola")], schemas.EMPLOYEES), by_hand)
+    renamed = frame(spark, [(2, "Janusz")], schemas.EMPLOYEES)
+    draft = draft_changes(table, materialize(compare(table.read(), renamed, table.key)))
+
+    steps = [*[DEFAULT] * steps_done, OSError("simulated crash")]
+    with patch.object(table, "_take_out", wraps=table._take_out, side_effect=steps):
+        with pytest.raises(OSError, match="simulated crash"):
+            draft.publish()
+    table.recover()
+    assert rows_of(spark.table(table.sql_name)) == [(1, "Ewa"), (2, "Janusz"), (3, "Ola")]
+    assert rows_on_disk(tmp_path / REPLACED) == 2
+
+
 def test_an_extent_comes_from_footers_and_leaves_the_session_alone(spark, loaded, tmp_path):
     before = spark.conf.getAll
     for table in (loaded.worktimes, loaded.validation_errors):

@@ -22,18 +22,12 @@ from shiftbook.operators.frames import few_rows
 from shiftbook.operators.ordered import number_rows
 from shiftbook.plans.warehouse import Warehouse
 from shiftbook.schemas import LINES
-from shiftbook.sources.delimited import (
-    Delivery,
-    as_rows,
-    list_deliveries,
-    number_lines,
-    read_lines,
-    watch_inbox,
-)
+from shiftbook.sources.delimited import Delivery, as_rows, list_deliveries, read_lines
 from shiftbook.sources.footers import extent_of
 from shiftbook.sources.namespace import Target
 from shiftbook.sources.scratch import scratch_scope
 from shiftbook.sources.tables import Table
+from shiftbook.streaming.inbox import FOLDER_LEDGER, WatchedInbox
 from shiftbook.streaming.job import StreamJob
 
 _RUN_SUMMARY = "files_read bigint, files_loaded bigint, rows_added bigint, rows_after bigint"
@@ -137,19 +131,19 @@ class IncrementalImport:
 class DeliveryRecord(StreamJob):
     """Keep every line of a growing inbox, loadable or not, in the table ``<feed>_lines``.
 
-    Files are numbered on in the order of arrival. A time of modification is read
-    as a wall-clock time in the session's zone.
+    Files are numbered on in the order of arrival, and a folder of parts is one file once it holds
+    its marker. A time of modification is read as a wall-clock time in the session's zone.
     """
 
     def __init__(self, spark: SparkSession, target: Target, feed: Feed, inbox: str):
         super().__init__(spark, target)
-        self.inbox = inbox
         self.checkpoint += f"_{feed.lines_table}"
         schema = f"{LINES.toDDL()}, file_name string"
         self.lines = self.table(feed.lines_table, schema, key="file_id")
+        self.inbox = WatchedInbox(inbox, self.table(f"{feed.name}_folders", FOLDER_LEDGER))
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        lines = number_lines(batch, self.inbox).withColumnRenamed("file_id", "file_name")
+        lines = self.inbox.lines(batch, tag).withColumnRenamed("file_id", "file_name")
         arrival = F.max("received_at").alias("received_at")
         last_id = extent_of(self.lines).last_key or 0
         files = lines.groupBy("file_name").agg(arrival)
@@ -163,4 +157,4 @@ class DeliveryRecord(StreamJob):
 
     def run(self) -> None:
         """Record whatever is new."""
-        self.drain(watch_inbox(self.spark, self.inbox))
+        self.drain(self.inbox.stream())

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shiftbook.functions.values import decoded_path
 from shiftbook.operators.frames import shuffle_partitions
 from shiftbook.operators.ordered import sum_before
 from shiftbook.sources.locations import Location, literal_path
@@ -87,6 +88,14 @@ def list_deliveries(spark: SparkSession, inbox: str) -> list[Delivery]:
     return sorted(deliveries.values())
 
 
+def list_folders_of_parts(spark: SparkSession, inbox: str) -> list[Delivery]:
+    """The deliveries that need a marker of their own, which :func:`watch_files` leaves out."""
+    entries = Location(spark, inbox).entries()
+    if not (names := {name for name in entries if entries[name] and "=" not in name}):
+        return []
+    return [one for one in list_deliveries(spark, inbox) if one.file_id in names]
+
+
 def as_rows(spark: SparkSession, deliveries: Sequence[Delivery]) -> DataFrame:
     """A list of deliveries as a DataFrame."""
     schema = pa.schema([(name, pa.string()) for name in Delivery._fields])
@@ -104,6 +113,13 @@ def read_lines(
     Their markers were seen before their parts are listed here, so no part can be missed. ``parse``
     is applied once, before the lines are stored to be numbered.
     """
+    return number_lines(parse(read_text(spark, inbox, deliveries)), inbox)
+
+
+def read_text(
+    spark: SparkSession, inbox: str, deliveries: Sequence[Delivery] | None = None
+) -> DataFrame:
+    """The text that :func:`read_lines` scans, before :func:`number_lines` has placed it."""
     require_inbox(spark, inbox)
     paths = [inbox]
     if deliveries is not None:
@@ -111,16 +127,18 @@ def read_lines(
         names = [delivery.file_id for delivery in deliveries if not delivery.obstacle]
         paths = [f"{inbox}/{name}" if is_folder else inbox for name in names]
     reader = spark.read.schema("value string").options(**_TEXT_OPTIONS)
-    return number_lines(parse(_with_origin(reader.text([*map(literal_path, paths)]))), inbox)
+    return _with_origin(reader.text([*map(literal_path, paths)]))
 
 
-def watch_inbox(spark: SparkSession, inbox: str) -> DataFrame:
-    """A stream of the text of new files. Pass each batch to :func:`number_lines`.
+def watch_files(spark: SparkSession, inbox: str) -> DataFrame:
+    """A stream of the text of new deliveries, other than folders that need a marker of their own.
 
-    A stream takes each part as it comes and never sees a marker, so move folders in whole.
+    Pass each batch to :func:`number_lines`.
     """
-    reader = spark.readStream.options(**_TEXT_OPTIONS, maxFileAge=ANY_FILE_AGE)
-    return _with_origin(reader.text(inbox))
+    uri, folder = F.col("_metadata.file_path"), Location(spark, inbox)
+    is_single_file = F.size(_names_in(uri)) <= folder.depth() + 1
+    text = spark.readStream.options(**_TEXT_OPTIONS, maxFileAge=ANY_FILE_AGE).text(inbox)
+    return _with_origin(text.where(is_single_file | _delivery_name(uri, folder).contains("=")))
 
 
 def number_lines(text: DataFrame, inbox: str) -> DataFrame:
@@ -259,7 +277,10 @@ def _arrival(uri: Column, modified_at: Column) -> Column:
     return F.coalesce(stated, modified_at.cast("timestamp_ntz"))
 
 
+def _names_in(uri: Column) -> Column:
+    return F.split(F.regexp_replace(uri, r"\A[^/]*(?://[^/]*)?/", ""), "/")
+
+
 def _delivery_name(uri: Column, inbox: Location) -> Column:
-    names = F.split(F.regexp_replace(uri, r"\A[^/]*(?://[^/]*)?/", ""), "/")
-    name = F.coalesce(F.get(names, inbox.depth()), F.element_at(names, -1))
-    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    names = _names_in(uri)
+    return decoded_path(F.coalesce(F.get(names, inbox.depth()), F.element_at(names, -1)))

@@ -15,10 +15,10 @@ from shiftbook.deliveries.feeds import (
 )
 from shiftbook.operators.lookup import with_keys_of
 from shiftbook.operators.merge import upsert
-from shiftbook.sources.delimited import number_lines, watch_inbox
 from shiftbook.sources.namespace import Target
 from shiftbook.sources.scratch import cached
 from shiftbook.steps import side_by_side
+from shiftbook.streaming.inbox import FOLDER_LEDGER, WatchedInbox
 from shiftbook.streaming.job import StreamJob, id_bucket, with_partitions
 from shiftbook.validation.rules import check_shift_rows, is_accepted
 
@@ -55,17 +55,25 @@ class LineLanding(StreamJob):
 
 
 class FileLanding(LineLanding):
-    """The same for files as senders deliver them to an inbox. ``file_id`` is a delivery's name."""
+    """The same for files as senders deliver them to an inbox. ``file_id`` is a delivery's name.
+
+    A folder of parts lands once it holds its marker, with its lines numbered through all parts.
+    """
 
     position = "file_id string, line_no bigint"
 
+    def __init__(self, spark: SparkSession, target: Target):
+        super().__init__(spark, target)
+        self.folders = self.table("folders", FOLDER_LEDGER)
+
     def watch(self, *folders: str) -> list[DataFrame]:
         """The text of the deliveries that arrive in one inbox."""
-        (self._inbox,) = folders
-        return [watch_inbox(self.spark, self._inbox)]
+        (inbox,) = folders
+        self.inbox = WatchedInbox(inbox, self.folders)
+        return [self.inbox.stream()]
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        super().process(number_lines(batch, self._inbox), tag)
+        super().process(self.inbox.lines(batch, tag), tag)
 
 
 class LatestShifts(StreamJob):

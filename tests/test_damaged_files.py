@@ -4,7 +4,13 @@ import pytest
 
 from shiftbook.deliveries.admission import RefusedFilesError
 from shiftbook.deliveries.feeds import EMPLOYEE_FEED
-from shiftbook.plans.staging import IncrementalImport, import_files, line_table, verdict_table
+from shiftbook.plans.staging import (
+    DeliveryRecord,
+    IncrementalImport,
+    import_files,
+    line_table,
+    verdict_table,
+)
 from shiftbook.plans.warehouse import Warehouse
 from shiftbook.sources.delimited import Delivery, list_deliveries, read_lines
 from shiftbook.streaming.lines import FileLanding
@@ -116,6 +122,20 @@ def test_parts_that_arrive_between_runs_load_whole_or_not_at_all(target, inbox,
     assert job.staged.read().count() == (2 if verdict == "loaded" else 0)
 
 
+def test_parts_that_arrive_between_runs_are_recorded_as_one_file(spark, inbox, tmp_path):
+    job = DeliveryRecord(spark, str(tmp_path / "tables"), EMPLOYEE_FEED, str(inbox))
+    write_delivery(inbox / "week" / "part-0.csv", [(1, "Ewa")])
+    job.run()
+    assert job.result().isEmpty()
+    write_parts(inbox / "week", [(1, "Ewa")], [(2, "Jan")])
+    job.run()
+    assert rows_of(job.result().drop("received_at")) == [
+        (1, 1, "header", "week"),
+        (1, 2, "1;Ewa", "week"),
+        (1, 3, "2;Jan", "week"),
+    ]
+
+
 def test_a_marker_in_the_inbox_counts_only_for_the_partitions_of_its_job(spark, inbox):
     for folder in ("by_hand", "site=7", "with_summary"):
         write_delivery(inbox / folder / "part-0.csv", [])

@@ -168,6 +168,26 @@ def test_delivered_files_are_landed_as_they_arrive(spark, tmp_path):
     assert rows_of(job.quarantine.read()) == [("a.csv", 3, "id", "conversion", "x;7")]
 
 
+def test_a_folder_of_parts_lands_whole_and_once_after_its_marker(spark, tmp_path):
+    def land(prepare=lambda job: job):
+        job = prepare(FileLanding(spark, str(tmp_path / "target")))
+        job.drain(*job.watch(str(tmp_path / "in")))
+        return [row[:3] for row in rows_of(job.result())], job.inbox.waiting()
+
+    # The file contents are made up for the test.
+    week, single = tmp_path / "in" / "week", ("a.csv", 2, 1)
+    write_delivery(tmp_path / "in" / "a.csv", [(1, 7)])
+    write_delivery(week / "part-1.csv", [(3, 7)])
+    assert land() == ([single], [("week", "incomplete", "it has no _SUCCESS yet")])
+
+    write_delivery(week / "part-0.csv", [(2, 7)])
+    with pytest.raises(StreamingQueryException, match="simulated crash"):
+        land(crash_after_its_batch)
+    # The marker comes alone, and while a batch that has written its tables waits to be repeated.
+    (week / "_SUCCESS").touch()
+    assert land() == land() == ([single, ("week", 2, 2), ("week", 3, 3)], [])
+
+
 def cost_of_one_more(spark, folder, kind, history, latest):
     """The rows of its own tables that a job reads and writes for a tiny batch after a large one."""
     job = kind(spark, str(folder / "target"))

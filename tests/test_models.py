@@ -282,8 +282,8 @@ def first_choices_of_a_crew(spark, hours):
     return {owners[row.id]: row.suggested_employee_id for row in found.where("place = 1").collect()}
 
 
-def test_each_orphan_of_a_crowd_meets_its_best_candidate_in_any_block(spark, monkeypatch):
-    monkeypatch.setattr("shiftbook.models.orphans.ROWS_PER_BLOCK", 7)
+def test_each_orphan_of_a_crowd_meets_its_best_candidate_in_any_cell(spark, monkeypatch):
+    monkeypatch.setattr("shiftbook.operators.best_matches.TOP_CELLS", 7)
     hours = {1000 + n: 8 + 7 * n / 3600 for n in range(80)}
     assert first_choices_of_a_crew(spark, hours) == {employee: employee for employee in hours}
 

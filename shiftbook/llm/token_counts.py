@@ -9,7 +9,7 @@ pre-tokens, so what they happen to hold changes the speed and never a count.
 import json
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sized
 from functools import partial
 from pathlib import Path
 from typing import NamedTuple
@@ -23,6 +23,7 @@ from tokenizers import Tokenizer
 
 from shiftbook.llm.batches import Batches, bytes_of, map_texts, offsets_of
 from shiftbook.llm.pretokens import PreTokenizer, cuts_by_character_class
+from shiftbook.llm.word_pieces import WordCutter, drops_white_space, leads_with_blanks, word_lengths
 
 TABLE_ENTRIES = 1 << 16
 SAMPLED_DOCUMENTS = 8192
@@ -50,24 +51,30 @@ def count_tokens(
     Counts are those of the library for a ``tokenizers`` file (``.json``) or a ``sentencepiece`` one
     (``.model``), with nothing added, cut off or padded. A special token in a text counts as one.
     The broadcast table takes under 70 bytes for each of its ``table_entries``; which pre-tokens are
-    frequent is judged from about ``sampled_documents`` texts. A tokenizer that is not a plain
-    byte-level one has other pre-tokens, and gets whole texts instead.
+    frequent is judged from about ``sampled_documents`` texts. A tokenizer that is neither a plain
+    byte-level one nor known to work word by word gets whole texts instead.
 
     A null text is an empty one, and a very long one is counted whole. Repeated rows and null ids
     each keep their row, other columns are ignored, and an empty table gives no rows.
     """
     docs, definition = docs.select("doc_id", "text"), Path(tokenizer_path).read_bytes()
     is_json, table = not tokenizer_path.endswith(".model"), None
-    if is_json and cuts_by_character_class(json.loads(definition)):
-        frequent = frequent_pretokens(docs, table_entries, sampled_documents)
-        lengths = encoded_lengths(_tokenizer(definition), frequent.to_pylist())
+    if cutter := _cutter_for(definition, is_json):
+        frequent = frequent_pretokens(docs, table_entries, sampled_documents, cutter)
+        if cutter is WordCutter:
+            lengths = word_lengths(_encoder(definition, is_json), frequent.to_pylist())
+        else:
+            lengths = encoded_lengths(_tokenizer(definition), frequent.to_pylist())
         table = tuple(LengthTable.of(frequent, lengths))
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition, "table": table})
 
     def new_counter(definition: bytes, table: tuple | None) -> Callable[[pa.Array], np.ndarray]:
-        if table is None:
-            return _whole_text_counter(definition, is_json)
-        return TwoTierCounter(_tokenizer(definition), LengthTable(*table), cache_entries).count
+        if cutter is PreTokenizer:
+            return TwoTierCounter(_tokenizer(definition), LengthTable(*table), cache_entries).count
+        encode = _encoder(definition, is_json)
+        if cutter is WordCutter:
+            return WordCounter(encode, LengthTable(*table), cache_entries).count
+        return lambda texts: np.array([len(encode(text)) for text in texts.to_pylist()], np.int64)
 
     def count(batches: Batches) -> Batches:
         # A worker keeps a broadcast value between tasks, and with it the counter and its cache.
@@ -82,7 +89,9 @@ def count_tokens(
     return map_texts(docs, count, f"doc_id {docs.dtypes[0][1]}, n_bytes long, n_tokens long")
 
 
-def frequent_pretokens(docs: DataFrame, most: int, sampled_documents: int) -> pa.StringArray:
+def frequent_pretokens(
+    docs: DataFrame, most: int, sampled_documents: int, new_cutter: type = PreTokenizer
+) -> pa.StringArray:
     """The commonest short pre-tokens of a sample. A few tasks each send back their ``most``."""
 
     def commonest(counts: pa.Table) -> pa.Table:
@@ -90,7 +99,7 @@ def frequent_pretokens(docs: DataFrame, most: int, sampled_documents: int) -> pa
         return totals.rename_columns(["piece", "n"]).sort_by([("n", "descending")]).slice(0, most)
 
     def tally(batches: Batches) -> Batches:
-        cutter, tallies = PreTokenizer(), []
+        cutter, tallies = new_cutter(), []
         for batch in batches:
             pieces, _ = cutter.cut(batch["text"].fill_null("").cast(pa.string()))
             short = pieces.filter(pc.less_equal(pc.binary_length(pieces), _KEY_BYTES))
@@ -164,35 +173,30 @@ class LengthTable(NamedTuple):
         return low, high, (mixed >> 65 - len(self.lengths).bit_length()).astype(np.int64)
 
 
-class TwoTierCounter:
-    """Counts tokens through a shared table, and through a cache of its own for the misses."""
+class _TwoTiers:
+    """Lengths of pre-tokens from a shared table, and from a cache of its own for the misses."""
 
-    def __init__(self, tokenizer: Tokenizer, table: LengthTable, cache_entries: int):
-        self._tokenizer, self._table, self._cutter = tokenizer, table, PreTokenizer()
+    def __init__(
+        self, measure: Callable[[list[str]], np.ndarray], table: LengthTable, cache_entries: int
+    ):
+        self._measure, self._table = measure, table
         self._recent, self._older, self._cache_entries = {}, {}, cache_entries
-        specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        self._special = "|".join(map(re.escape, sorted(specials, key=len, reverse=True)))
         self.encoded = 0
 
-    def count(self, texts: pa.StringArray) -> np.ndarray:
-        """The number of tokens of each non-null text."""
-        stretches, firsts = texts, np.arange(len(texts) + 1)
-        if self._special:
-            split = pc.split_pattern_regex(texts, self._special)
-            stretches, firsts = split.flatten(), offsets_of(split.value_lengths().to_numpy())
-        pieces, offsets = self._cutter.cut(stretches)
+    def _sums(self, pieces: pa.StringArray, offsets: np.ndarray) -> np.ndarray:
+        """The number of tokens of each stretch of the pieces."""
         lengths = self._table.look_up(pieces)
         missed = np.flatnonzero(lengths == 0)
         coded = pieces.take(missed).dictionary_encode()
         lengths[missed] = self._cached(coded.dictionary)[coded.indices.to_numpy()]
-        return np.diff(offsets_of(lengths)[offsets[firsts]]) + np.diff(firsts) - 1
+        return np.diff(offsets_of(lengths)[offsets])
 
     def _cached(self, distinct: pa.StringArray) -> np.ndarray:
         """Two generations take turns, so a piece is forgotten only if it has long been unused."""
         pieces, recent, older = distinct.to_numpy(zero_copy_only=False), self._recent, self._older
         lengths = np.array([recent.get(piece) or older.get(piece, 0) for piece in pieces], np.int64)
         new = np.flatnonzero(lengths == 0)
-        lengths[new] = encoded_lengths(self._tokenizer, pieces[new].tolist())
+        lengths[new] = self._measure(pieces[new].tolist())
         self.encoded += len(new)
         is_short = pc.binary_length(distinct).to_numpy() <= _LONGEST_CACHED
         recent.update(zip(pieces[is_short], lengths[is_short].tolist(), strict=True))
@@ -201,6 +205,45 @@ class TwoTierCounter:
         return lengths
 
 
+class TwoTierCounter(_TwoTiers):
+    """Counts the tokens of a plain byte-level tokenizer."""
+
+    def __init__(self, tokenizer: Tokenizer, table: LengthTable, cache_entries: int):
+        super().__init__(partial(encoded_lengths, tokenizer), table, cache_entries)
+        specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self._special = "|".join(map(re.escape, sorted(specials, key=len, reverse=True)))
+        self._cutter = PreTokenizer()
+
+    def count(self, texts: pa.StringArray) -> np.ndarray:
+        """The number of tokens of each non-null text."""
+        stretches, firsts = texts, np.arange(len(texts) + 1)
+        if self._special:
+            split = pc.split_pattern_regex(texts, self._special)
+            stretches, firsts = split.flatten(), offsets_of(split.value_lengths().to_numpy())
+        pieces, offsets = self._cutter.cut(stretches)
+        return self._sums(pieces, offsets[firsts]) + np.diff(firsts) - 1
+
+
+class WordCounter(_TwoTiers):
+    """Counts the tokens of a tokenizer that works word by word."""
+
+    def __init__(self, encode: Callable[[str], Sized], table: LengthTable, cache_entries: int):
+        super().__init__(partial(word_lengths, encode), table, cache_entries)
+
+    def count(self, texts: pa.StringArray) -> np.ndarray:
+        """The number of tokens of each non-null text."""
+        return self._sums(*WordCutter().cut(texts))
+
+
+def _cutter_for(definition: bytes, is_json: bool) -> type | None:
+    if not is_json:
+        model = SentencePieceProcessor(model_proto=definition)
+        return WordCutter if leads_with_blanks(model) else None
+    if cuts_by_character_class(parsed := json.loads(definition)):
+        return PreTokenizer
+    return WordCutter if drops_white_space(parsed) else None
+
+
 def _tokenizer(definition: bytes) -> Tokenizer:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_buffer(definition)
@@ -209,9 +252,7 @@ def _tokenizer(definition: bytes) -> Tokenizer:
     return tokenizer
 
 
-def _whole_text_counter(definition: bytes, is_json: bool) -> Callable[[pa.Array], np.ndarray]:
+def _encoder(definition: bytes, is_json: bool) -> Callable[[str], Sized]:
     if is_json:
-        encode = partial(_tokenizer(definition).encode, add_special_tokens=False)
-    else:
-        encode = SentencePieceProcessor(model_proto=definition).encode
-    return lambda texts: np.array([len(encode(text)) for text in texts.to_pylist()], np.int64)
+        return partial(_tokenizer(definition).encode, add_special_tokens=False)
+    return SentencePieceProcessor(model_proto=definition).encode

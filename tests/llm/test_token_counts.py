@@ -1,6 +1,8 @@
 """Token counts against the tokenizer libraries on whole texts. All texts are made up."""
 
+import json
 import random
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +16,13 @@ from shiftbook.llm.pretokens import PreTokenizer
 from shiftbook.llm.token_counts import (
     LengthTable,
     TwoTierCounter,
+    WordCounter,
     count_tokens,
     encoded_lengths,
     frequent_pretokens,
 )
 from shiftbook.llm.tokenizer import tokenizer_file
+from shiftbook.llm.word_pieces import drops_white_space, leads_with_blanks, word_lengths
 from tests.llm.corpus import ODD_TEXTS, documents, text, with_clashes
 from tests.support import frame, plan_of, rows_of, sample_data
 
@@ -72,6 +76,35 @@ def test_no_mix_of_awkward_characters_changes_a_count(frequent, cache_entries):
         assert counter.count(pa.array(texts)[1:]).tolist() == [*map(count, texts[1:])]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "piece_bpe_32k.model"])
+def test_counting_word_by_word_gives_the_count_of_the_whole_text(name):
+    dice, count, frequent = random.Random(name), library_counter(name), [" the", " ", " a"]
+
+    def encode(content):
+        return range(count(content))
+
+    table = LengthTable.of(pa.array(frequent), word_lengths(encode, frequent))
+    counter = WordCounter(encode, table, cache_entries=300)
+    assert counter.count(pa.array(["", ""])).tolist() == [0, 0]
+    counter.count(pa.array(["the rare a rare the"]))
+    assert counter.encoded == 1
+
+    pieces = [*AWKWARD_PIECES, *"   \u2581\u2581\u03a3\u0130\xc1", " " * 17, "<s>"]
+    texts = ["".join(dice.choices(pieces, k=dice.randrange(14))) for _ in range(10_000)]
+    assert counter.count(pa.array(texts)[1:]).tolist() == [*map(count, texts[1:])]
+
+
+def test_only_tokenizers_that_keep_words_apart_are_counted_by_word(spark, tmp_path):
+    model = SentencePieceProcessor(model_file=tokenizer_file("piece_bpe_32k.model"))
+    definition = json.loads(Path(tokenizer_file("word_bpe_49k.json")).read_bytes())
+    assert leads_with_blanks(model) and drops_white_space(definition)
+
+    with_phrase = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    with_phrase.add_tokens(["night shift"])
+    with_phrase.save(path := str(tmp_path / "phrases.json"))
+    assert count_tokens(documents(spark, ["a night shift"]), path).first().n_tokens == 2
+
+
 def test_texts_are_cut_into_the_pretokens_of_the_library():
     pieces, offsets = PreTokenizer().cut(pa.array(["Née  12.5,x\n\n y ", "", "z"]))
     assert pieces.to_pylist() == ["Née", " ", " 12", ".", "5", ",", "x", "\n\n", " y", " ", "z"]

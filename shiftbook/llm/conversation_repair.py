@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shiftbook.functions.values import or_zero
 from shiftbook.llm.batches import Batches, map_texts
 from shiftbook.llm.edit_lattice import (
     BLANK,
@@ -42,6 +43,8 @@ TURNS_PER_PART = 1024
 
 _LEGAL_NEIGHBOURS = {("s", "u"), ("u", "a"), ("a", "u")}
 _COUNTS = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
+_FAULTS = {"blank": BLANK, "duplicate": DUPLICATE, "truncated": TRUNCATED}
+_MOST_GAPS = 2**63 - 1
 _REPORTS_PER_BATCH = 4096
 
 # What the search says about one part. A step is a turn of the repaired part: where it comes from
@@ -105,12 +108,13 @@ class Repair:
         ``duplicate`` and ``truncated`` the faults; ``illegal`` the neighbours whose roles may not
         follow each other. ``audit`` has the initials of the edits, which together come to ``cost``.
         ``repaired_sha256`` is the hash of the repaired lines ``role:text``. A hash cannot be split,
-        so the parts of a long conversation stream through one task for it, a few at a time.
+        so the parts of a long conversation stream through one task for it, a few at a time. The
+        texts of all others never leave the JVM.
         """
-        reports = [_report(_described(self.short))]
+        reports = [_report_of_wholes(_described(self.short))]
         if self.long is not None:
             parts = _described(self.long).repartition("conv_id")
-            reports.append(_report(parts.sortWithinPartitions("conv_id", "part")))
+            reports.append(_report_of_parts(parts.sortWithinPartitions("conv_id", "part")))
         return union_all(reports)
 
 
@@ -203,7 +207,25 @@ def _described(parts: DataFrame) -> DataFrame:
     return parts.select("conv_id", "part", "letters", "plan.audit", "plan.cost", numbers, text)
 
 
-def _report(parts: DataFrame) -> DataFrame:
+def _report_of_wholes(conversations: DataFrame) -> DataFrame:
+    """Sum up described conversations that are one part each."""
+    span = F.array_max("numbers").cast("decimal(20,0)") - F.array_min("numbers") + 1
+    legal = "|".join(f"{first}(?=.{second})" for first, second in sorted(_LEGAL_NEIGHBOURS))
+    counts = {
+        "gaps": F.least(or_zero(span - F.size(F.array_distinct("numbers"))), F.lit(_MOST_GAPS)),
+        **{name: F.regexp_count("letters", F.lit(fault)) for name, fault in _FAULTS.items()},
+        "illegal": F.length("letters") / 2 - 1 - F.regexp_count("letters", F.lit(legal)),
+        "cost": F.col("cost"),
+    }
+    return conversations.select(
+        "conv_id",
+        *(counts[name].cast("long").alias(name) for name in _COUNTS),
+        "audit",
+        F.sha2("text", 256).alias("repaired_sha256"),
+    )
+
+
+def _report_of_parts(parts: DataFrame) -> DataFrame:
     """Sum up described parts, among which those of one conversation come together and in order."""
 
     def report(batches: Batches) -> Batches:
@@ -229,12 +251,12 @@ def _sum_up(parts: Iterable[dict]) -> dict:
         numbers, initials = numbers[-1:] + part["numbers"], initials[-1:] + letters[::2]
         counts["gaps"] += sum(max(later - earlier - 1, 0) for earlier, later in pairwise(numbers))
         counts["illegal"] += sum(pair not in _LEGAL_NEIGHBOURS for pair in pairwise(initials))
-        for name, fault in (("blank", BLANK), ("duplicate", DUPLICATE), ("truncated", TRUNCATED)):
+        for name, fault in _FAULTS.items():
             counts[name] += letters.count(fault)
         counts["cost"] += part["cost"]
         audits.append(part["audit"])
         if part["text"]:
             digest.update((separator + part["text"]).encode())
             separator = "\n"
-    counts["gaps"] = min(counts["gaps"], 2**63 - 1)
+    counts["gaps"] = min(counts["gaps"], _MOST_GAPS)
     return {**counts, "audit": "".join(audits), "repaired_sha256": digest.hexdigest()}

@@ -18,10 +18,16 @@ SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "64m",
     # Listing a few hundred folders directly is quicker than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
-    # Keep the generated code of long jobs from one batch or pass to the next.
+    # Keep the generated code of long jobs from one batch or pass to the next. It is shared only
+    # under one class name and one class loader, and an isolated stream would get a new loader.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # The jobs run unattended, and recording call sites slows the building of their plans.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Sorts and aggregates take memory in these steps, and not 64 MB for a handful of rows.
+    "spark.buffer.pageSize": "4m",
+    # The jobs run unattended, and recording call sites and formatting plans slows them.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -70,17 +70,19 @@ def list_deliveries(spark: SparkSession, inbox: str) -> list[Delivery]:
     """
     require_inbox(spark, inbox)
     folder = Location(spark, inbox)
-    entries = folder.entries()
-    suspects = folder.matches("{[._]*,*/[._]*,*/*/[._]*}") if folder.is_folder() else entries
+    names = folder.names()
+    if folder.is_folder():
+        suspects = folder.matches("{[._]*,*/[._]*,*/*/[._]*}")
+    else:
+        suspects = dict.fromkeys(names, False)
 
     def is_marked(name: str) -> bool:
         by_its_job = "=" in name and COMPLETION_MARKER in suspects
         return by_its_job or f"{name}/{COMPLETION_MARKER}" in suspects
 
-    deliveries = {name: Delivery(name) for name in entries if not _HIDDEN.match(name)}
-    for name in deliveries:
-        if entries[name] and not is_marked(name):
-            deliveries[name] = Delivery(name, "incomplete", f"it has no {COMPLETION_MARKER} yet")
+    deliveries = {name: Delivery(name) for name in names if not _HIDDEN.match(name)}
+    for name in folder.folder_names(lambda name: name in deliveries and not is_marked(name)):
+        deliveries[name] = Delivery(name, "incomplete", f"it has no {COMPLETION_MARKER} yet")
     for path, is_empty in suspects.items():
         name, last = path.partition("/")[0], path.rpartition("/")[2]
         if _HIDDEN.match(last) and not is_empty and last != COMPLETION_MARKER:
@@ -90,8 +92,7 @@ def list_deliveries(spark: SparkSession, inbox: str) -> list[Delivery]:
 
 def list_folders_of_parts(spark: SparkSession, inbox: str) -> list[Delivery]:
     """The deliveries that need a marker of their own, which :func:`watch_files` leaves out."""
-    entries = Location(spark, inbox).entries()
-    if not (names := {name for name in entries if entries[name] and "=" not in name}):
+    if not (names := Location(spark, inbox).folder_names(lambda name: "=" not in name)):
         return []
     return [one for one in list_deliveries(spark, inbox) if one.file_id in names]
 

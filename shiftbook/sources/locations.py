@@ -1,6 +1,7 @@
 """Paths on whatever file system Spark is configured for: local, HDFS or an object store."""
 
 import re
+from collections.abc import Callable, Iterable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -15,15 +16,15 @@ class Location:
     """A file or folder, reached through Hadoop with the credentials of the session."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self.path, self._jvm = path, spark._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
         child = object.__new__(Location)
         child.path = f"{self.path.rstrip('/')}/{name}"
-        child._new_path, child._files = self._new_path, self._files
+        child._jvm, child._new_path, child._files = self._jvm, self._new_path, self._files
         child._path = self._new_path(child.path)
         return child
 
@@ -54,14 +55,13 @@ class Location:
 
     def names(self) -> list[str]:
         """The names directly inside this folder; none if it is missing."""
-        if not self.exists():
-            return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
+        return self._names_of(self._files.listStatus(self._path)) if self.exists() else []
 
-    def entries(self) -> dict[str, bool]:
-        """The names directly inside this folder, and whether each is a folder itself."""
+    def folder_names(self, is_wanted: Callable[[str], bool]) -> set[str]:
+        """The wanted names directly inside this folder that are folders themselves."""
         listed = self._files.listStatus(self._path)
-        return {entry.getPath().getName(): entry.isDirectory() for entry in listed}
+        names = enumerate(self._names_of(listed))
+        return {name for at, name in names if is_wanted(name) and listed[at].isDirectory()}
 
     def walk(self) -> set[str]:
         """The full paths of this file or folder and of everything below it."""
@@ -120,6 +120,12 @@ class Location:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise FileExistsError(f"{self.path} cannot be moved to {target.path}.")
 
+    def _names_of(self, listed: object) -> list[str]:
+        """The names of a listing, fetched from the JVM in one piece and not one by one."""
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(listed)
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [path.rpartition("/")[2] for path in joined.split("\0") if path]
+
 
 class TemporaryFolder(Location):
     """A new, uniquely named folder inside ``parent``, which goes when the application ends."""
@@ -143,26 +149,38 @@ class OwnFiles:
     """The files that this run has made. Apart from temporary folders, it deletes no others."""
 
     def __init__(self) -> None:
-        self._paths: set[str] = set()
+        self._paths_in: dict[str, set[str]] = {}
 
     def add(self, made: Location) -> None:
         """Note a folder that this run has just made, with everything in it."""
-        self._paths |= made.walk()
+        self._note(made.walk())
 
     def move(self, source: Location, target: Location) -> None:
-        """Rename a file or folder, and follow those of its files that this run made."""
-        own, before, after = source.walk() & self._paths, source.full_path(), target.full_path()
+        """Rename a file or folder, and follow what this run made of it without listing it again."""
+        before, after = source.full_path(), target.full_path()
         source.move_to(target)
-        self._paths -= own
-        self._paths |= {after + path.removeprefix(before) for path in own}
+        self._note(after + path.removeprefix(before) for path in self._take(before))
 
     def forget(self, place: Location) -> bool:
         """Stop following a file or folder, and tell whether this run made all of it."""
         paths = place.walk()
-        is_own = paths <= self._paths
-        self._paths -= paths
-        return is_own
+        return paths <= set().union(*map(self._take, paths))
 
     def delete(self, place: Location) -> bool:
         """Delete a file or folder if this run made all of it, and tell whether it did."""
         return self.forget(place) and place._files.delete(place._path, True)
+
+    def _note(self, paths: Iterable[str]) -> None:
+        for path in paths:
+            self._paths_in.setdefault(path.rpartition("/")[0], set()).add(path)
+
+    def _take(self, path: str) -> set[str]:
+        """Strike off a path and the noted ones below it, and return those that were noted."""
+        neighbours = self._paths_in.get(path.rpartition("/")[0], set())
+        taken, unvisited = neighbours & {path}, [path]
+        neighbours.discard(path)
+        while unvisited:
+            inside = self._paths_in.pop(unvisited.pop(), set())
+            taken |= inside
+            unvisited += inside
+        return taken

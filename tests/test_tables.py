@@ -175,6 +175,18 @@ def test_a_strangers_file_in_a_table_outlives_the_drop(table, root):
     assert [path.read_text() for path in root.rglob("_remarks.txt")] == ["mine"]
 
 
+def test_a_listing_keeps_odd_names_and_tells_folders_from_files(spark, tmp_path):
+    files, folders = {"a, b.csv", "50% {x}", "żółć\n"}, {"week 1", "_week=2"}
+    for name in files:
+        (tmp_path / name).touch()
+    for name in folders:
+        (tmp_path / name).mkdir()
+    place = Location(spark, str(tmp_path))
+    assert set(place.names()) == files | folders
+    assert place.folder_names(lambda name: "=" not in name) == {"week 1"}
+    assert (place / "week 1").names() == (place / "missing").names() == []
+
+
 def test_a_folder_that_is_no_table_is_left_alone(spark, root):
     (root / "notes").mkdir(parents=True)
     (root / "notes" / "staff.csv").write_text("mine")

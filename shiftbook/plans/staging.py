@@ -3,6 +3,7 @@
 from collections import Counter
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,14 @@ from shiftbook.streaming.job import StreamJob
 _RUN_SUMMARY = "files_read bigint, files_loaded bigint, rows_added bigint, rows_after bigint"
 
 
+class ScannedInbox(NamedTuple):
+    """The deliveries of a feed, and their split lines in scratch space."""
+
+    feed: Feed
+    deliveries: list[Delivery]
+    lines: DataFrame
+
+
 def import_files(
     warehouse: Warehouse, feed: Feed, inbox: str, strict: bool = False, report_lines: bool = False
 ) -> DataFrame:
@@ -42,10 +51,24 @@ def import_files(
     ``report_lines`` every data line's to ``<feed>_file_lines``. With ``strict``, one delivery that
     is refused or incomplete fails the import and leaves the staging table as it was.
     """
-    spark, verdicts = warehouse.spark, verdict_table(warehouse, feed)
+    with scratch_scope():
+        stage(warehouse, scan_inbox(warehouse.spark, feed, inbox), strict, report_lines)
+    return warehouse.table(feed.staging_table).read()
+
+
+def scan_inbox(spark: SparkSession, feed: Feed, inbox: str) -> ScannedInbox:
+    """The first half of :func:`import_files`, which reads the files and touches no table."""
     deliveries = list_deliveries(spark, inbox)
+    return ScannedInbox(feed, deliveries, read_split_lines(spark, feed, inbox, deliveries))
+
+
+def stage(
+    warehouse: Warehouse, scanned: ScannedInbox, strict: bool = False, report_lines: bool = False
+) -> None:
+    """The second half of :func:`import_files`, which judges the files and writes the tables."""
+    feed, deliveries, lines = scanned
+    verdicts = verdict_table(warehouse, feed)
     with scratch_scope():
-        lines = read_split_lines(spark, feed, inbox, deliveries)
         decided = verdicts.draft(file_verdicts(lines, feed, deliveries), refused=refused_files())
         line_table(warehouse, feed).drop()
         decided.publish()
@@ -55,7 +78,7 @@ def import_files(
         if strict and refused != []:
             require_all_loaded(verdicts)
         staged = warehouse.table(feed.staging_table)
-        return staged.replace(admitted_rows(lines, feed, recorded, refused))
+        staged.draft(admitted_rows(lines, feed, recorded, refused)).publish()
 
 
 def read_split_lines(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shiftbook import schemas
-from shiftbook.operators.frames import labelled
+from shiftbook.operators.frames import few_rows, labelled
 from shiftbook.operators.keys import broken_keys, dangling_keys, require_none
 from shiftbook.reports.table_functions import create_report_functions
 from shiftbook.shifts import with_month
@@ -168,13 +168,15 @@ class Warehouse:
 
     def summary(self, *names: str) -> DataFrame:
         """The row count and the range and sum of the keys of the named tables, or of all five."""
-        keys = {name: self.table(name).read() for name in names or SCHEMAS}
+        keys = {
+            name: self.table(name).read().selectExpr(f"{SCHEMAS[name].names[0]} AS key", "true")
+            for name in names or SCHEMAS
+        }
         # One more row for each table keeps the empty ones in the result.
-        filler = self.spark.range(1, numPartitions=1).select(F.lit(None), F.lit(False))
-        for name, rows in keys.items():
-            keys[name] = rows.select(rows[0], F.lit(True)).union(filler).toDF("key", "is_row")
+        fillers = [(name, None, False) for name in keys]
         return (
-            labelled("table_name", keys)
+            few_rows(self.spark, fillers, "table_name string, key bigint, is_row boolean")
+            .union(labelled("table_name", keys))
             .groupBy("table_name")
             .agg(
                 F.count_if("is_row").alias("row_count"),

@@ -1,6 +1,6 @@
 """Merging rows into a table while rewriting only the files or partitions that they touch."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,15 +39,23 @@ def rows_removed(changes: DataFrame) -> DataFrame:
     return changes.where(F.col("action") == "updated").select("previous.*")
 
 
+def files_holding(table: Table, keys: DataFrame, partitions: Iterable | None = None) -> list[str]:
+    """The files of a table, or of some of its partitions, that hold any of these keys.
+
+    The names collected are among those that Spark has listed for the scan.
+    """
+    holders = with_keys_of(table.read_keys(partitions), keys, table.key)
+    return [row.file for row in holders.select("file").distinct().collect()]
+
+
 def draft_changes(table: Table, changes: DataFrame) -> Draft:
     """Draft a result of :func:`compare`. A row may move from one partition to another.
 
     Only the files that lose a row are rewritten, so a correction costs one file however large its
-    month is. New rows just add files. The names collected are among those that Spark has listed.
+    month is. New rows just add files.
     """
     removed = rows_removed(changes).select(table.key)
-    holders = with_keys_of(table.read_keys(), removed, table.key)
-    files = [row.file for row in holders.select("file").distinct().collect()]
+    files = files_holding(table, removed)
     kept = table.read_files(files).join(removed, table.key, "left_anti")
     return table.draft(kept.unionByName(rows_added(changes)), partitions=[], files=files)
 

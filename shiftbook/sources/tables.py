@@ -85,16 +85,14 @@ class Table:
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The rows of the table as it is now, or of some of its partitions."""
-        self.require_readable()
-        folders = [self._folder]
-        if partitions is not None:
-            folders = [self._folder / name for name in self._folder_names(partitions)]
-        return self._scan(folder.path for folder in folders if folder.exists())
+        return self._scan(self._paths_of(partitions))
 
-    def read_keys(self) -> DataFrame:
+    def read_keys(self, partitions: Iterable | None = None) -> DataFrame:
         """Every row's key, and the ``file`` that holds it, named from the table's folder down."""
-        uri = F.substring_index("_metadata.file_path", "/", -2 if self.partition_by else -1)
-        return self.read().select(self.key, decoded_path(uri).alias("file"))
+        paths = self._paths_of(partitions)
+        uri = F.col("_metadata.file_path") if paths else F.lit("")
+        name = decoded_path(F.substring_index(uri, "/", -2 if self.partition_by else -1))
+        return self._scan(paths).select(self.key, name.alias("file"))
 
     def read_files(self, files: Iterable[str]) -> DataFrame:
         """The rows of some of the files that :meth:`read_keys` names."""
@@ -159,10 +157,11 @@ class Table:
         self, partitions: Iterable, rows: DataFrame, tag: str | None = None
     ) -> None:
         """Take some partitions out and put ``rows`` in; the files of others are untouched."""
-        self.recover()
-        if tag is None or tag != self.tag():
-            with scratch_scope():
-                self.draft(rows, partitions).publish(tag)
+        self._write_once(rows, partitions, (), tag)
+
+    def replace_files(self, files: Iterable[str], rows: DataFrame, tag: str | None = None) -> None:
+        """Take out some of the files that :meth:`read_keys` names, and put ``rows`` in."""
+        self._write_once(rows, [], files, tag)
 
     def compact(self) -> None:
         """Rewrite the small files that appends have left as few large ones."""
@@ -195,6 +194,21 @@ class Table:
         replaced = None if partitions is None else self._folder_names(partitions)
         return Draft(self, folder, replaced, list(files), observed.get)
 
+    def _write_once(
+        self, rows: DataFrame, partitions: Iterable, files: Iterable[str], tag: str | None
+    ) -> None:
+        self.recover()
+        if tag is None or tag != self.tag():
+            with scratch_scope():
+                self.draft(rows, partitions, files).publish(tag)
+
+    def _paths_of(self, partitions: Iterable | None) -> list[str]:
+        self.require_readable()
+        if partitions is None:
+            return [self.path]
+        folders = (self._folder / name for name in self._folder_names(partitions))
+        return [folder.path for folder in folders if folder.exists()]
+
     def _scan(self, paths: Iterable[str]) -> DataFrame:
         if not (patterns := [*map(literal_path, paths)]):
             return no_rows(self.spark, self.schema)

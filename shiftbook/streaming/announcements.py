@@ -1,20 +1,23 @@
 """Shifts that arrive before their employee does."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftbook import schemas
 from shiftbook.deliveries.feeds import EMPLOYEE_FEED, WORKTIME_FEED, well_formed_lines
-from shiftbook.operators.frames import union_all
+from shiftbook.operators.merge import files_holding
 from shiftbook.sources.namespace import Target
 from shiftbook.sources.scratch import materialize
+from shiftbook.steps import side_by_side
 from shiftbook.streaming.job import EMPLOYEE_BUCKETS, StreamJob, employee_bucket, with_partitions
 from shiftbook.validation.rules import valid_employees
 
 PATIENCE = timedelta(days=14)
 
+_EMPLOYEE = ["employee_id", "bucket"]
 _LINE = ["file_id", "line_no", "id", "employee_id"]
 _OUTCOME = (
     "file_id bigint, line_no bigint, id bigint, employee_id bigint, status string, "
@@ -27,8 +30,9 @@ class EmployeeWait(StreamJob):
 
     Start it on a stream of employee lines and one of shift lines. A line whose employee was
     ``known`` on arrival is final. All others, ``waited`` or still ``unmatched``, are kept apart,
-    because an announcement that is read later may yet release them, or release them sooner. They
-    are revisited only for the employees whose earliest announcement a batch changes.
+    because an announcement that is read later may yet release them, or release them sooner. A
+    batch rewrites only the files that hold a line of an employee whose earliest announcement it
+    changes, so the lines held for others in earlier batches cost it nothing to write.
     """
 
     inputs = (schemas.LINES, schemas.LINES)
@@ -46,7 +50,7 @@ class EmployeeWait(StreamJob):
         announcement = "employee_id bigint, bucket int, announced_at timestamp_ntz"
         self.announced = self.table("announced", announcement, partition_by="bucket")
         self.final = self.table("final", _OUTCOME)
-        self.held = self.table("held", _OUTCOME, partition_by="bucket")
+        self.held = self.table("held", _OUTCOME, partition_by="bucket", key="employee_id")
 
     def prepare(self, employee_lines: DataFrame, worktime_lines: DataFrame) -> DataFrame:
         roster = valid_employees(well_formed_lines(employee_lines, EMPLOYEE_FEED))
@@ -64,39 +68,42 @@ class EmployeeWait(StreamJob):
         announced = materialize(_earliest(stored.union(news)))
         # News that set the earliest time, which a repeated batch finds again.
         changed, buckets = with_partitions(announced.join(news, stored.columns, "semi"), "bucket")
-        self.announced.append(changed, tag)
-
-        arrived = self._decide(batch.where(is_shift), announced)
-        self.final.append(arrived.where(is_known), tag)
-
-        affected = self.held.read(buckets).join(changed, "employee_id", "left_semi")
-        revised, buckets = with_partitions(self._decide(affected, changed), "bucket")
-        others = self.held.read(buckets).join(changed, "employee_id", "left_anti")
-        held = union_all([revised, others, arrived.where(~is_known)])
-        self.held.replace_partitions(buckets, held, tag)
+        arrived = self._decide(
+            batch.where(is_shift).drop("announced_at").join(announced, _EMPLOYEE, "left")
+        )
+        side_by_side(
+            self.spark,
+            partial(self.announced.append, changed, tag),
+            partial(self.final.append, arrived.where(is_known), tag),
+            partial(self._hold, arrived.where(~is_known), changed, buckets, tag),
+        )
 
     def result(self) -> DataFrame:
         lines = self.final.read().unionByName(self.held.read())
         return lines.select(*_LINE, "status", "released_at")
 
-    def _decide(self, lines: DataFrame, announced: DataFrame) -> DataFrame:
-        """The outcome of shift lines, given the earliest announcement of their employees."""
+    def _hold(self, arrived: DataFrame, changed: DataFrame, buckets: list[int], tag: str) -> None:
+        """Add lines to the held ones, and decide again on those of the ``changed`` employees."""
+        files = files_holding(self.held, changed, buckets) if buckets else []
+        lines = self.held.read_files(files).join(changed, _EMPLOYEE, "left")
+        # For the other lines of those files, the time of release leads to the outcome they have.
+        lines = lines.withColumn("announced_at", F.coalesce("announced_at", "released_at"))
+        self.held.replace_files(files, arrived.unionByName(self._decide(lines)), tag)
+
+    def _decide(self, lines: DataFrame) -> DataFrame:
+        """The outcome of shift lines, given when their employees were first announced, if ever."""
         announced_at, received_at = F.col("announced_at"), F.col("received_at")
         in_time = announced_at <= received_at + self.patience
         status = F.when(announced_at <= received_at, "known").when(in_time, "waited")
-        return (
-            lines.drop("announced_at")
-            .join(announced, ["employee_id", "bucket"], "left")
-            .select(
-                *_LINE,
-                status.otherwise("unmatched").alias("status"),
-                F.when(in_time, F.greatest(announced_at, received_at)).alias("released_at"),
-                received_at,
-                "bucket",
-            )
+        return lines.select(
+            *_LINE,
+            status.otherwise("unmatched").alias("status"),
+            F.when(in_time, F.greatest(announced_at, received_at)).alias("released_at"),
+            received_at,
+            "bucket",
         )
 
 
 def _earliest(announcements: DataFrame) -> DataFrame:
     earliest = F.min("announced_at").alias("announced_at")
-    return announcements.groupBy("employee_id", "bucket").agg(earliest)
+    return announcements.groupBy(*_EMPLOYEE).agg(earliest)

@@ -226,6 +226,28 @@ def test_held_lines_are_revisited_only_for_an_announcement(spark, tmp_path, is_a
     assert read <= most[0] and wrote <= most[1]
 
 
+def test_a_release_rewrites_only_the_file_that_holds_the_line(spark, tmp_path):
+    job = EmployeeWait(spark, str(tmp_path / "target"), buckets=1)
+    roster, shifts = (
+        Arrivals(spark, tmp_path / name, schemas.LINES) for name in ("roster", "shifts")
+    )
+    monday, tuesday, friday = (datetime(2023, 2, day) for day in (6, 7, 10))
+    newcomers = [(2, line, monday, f"5;{900 + line}") for line in (2, 3, 4)]
+    job.drain(roster.add([]), shifts.add(many_lines()))
+    job.drain(roster.add([(3, 2, tuesday, "902;Ewa")]), shifts.add(newcomers))
+    with rows_moved(spark, tmp_path / "target" / "held") as moved:
+        with crash_before_publishing(job.held):
+            job.drain(roster.add([(4, 2, friday, "903;Jan")]), shifts.stream)
+        job.drain(roster.stream, shifts.stream)
+    outcomes = job.result().where("file_id = 2").select("employee_id", "status", "released_at")
+    assert rows_of(outcomes) == [
+        (902, "waited", tuesday),
+        (903, "waited", friday),
+        (904, "unmatched", None),
+    ]
+    assert (moved["wrote"], job.result().count()) == (3, 40_003)
+
+
 def test_a_late_shift_searches_two_weeks_and_rewrites_one(spark, tmp_path):
     late = [stored_shift(1, 7, "2022-03-02 18:00:00", 1)]
     cost = cost_of_one_more(spark, tmp_path, DutySessions, [a_year_of_shifts()], [late])

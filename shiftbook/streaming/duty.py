@@ -1,5 +1,7 @@
 """Jobs on streams of clean shifts."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +12,8 @@ from shiftbook.functions.values import or_zero, sums
 from shiftbook.operators.intervals import fuse
 from shiftbook.shifts import worked_shifts
 from shiftbook.sources.namespace import Target
-from shiftbook.sources.scratch import materialize
+from shiftbook.sources.scratch import materialize, materialize_and_measure
+from shiftbook.steps import side_by_side
 from shiftbook.streaming.job import EMPLOYEE_BUCKETS, StreamJob, employee_bucket, with_partitions
 
 LONGEST_BREAK = 2 * HOUR
@@ -121,29 +124,43 @@ class OvertimeAlerts(StreamJob):
         )
 
     def process(self, batch: DataFrame, tag: str) -> None:
+        # The standings come last, so a repeated batch starts from the same ones or is done already.
+        if self.standings.tag() == tag:
+            return
         days, parts = with_partitions(_by_date(batch), "part")
-        self.days.append(days, tag)
-        stored = self.standings.read(parts)
+        _, (years, moving_parts) = side_by_side(
+            self.spark, partial(self.days.append, days, tag), partial(self._years, days, parts)
+        )
+        standings = years.where(~F.col("may_move")).select(*self.standings.schema.names)
+        if moving_parts:
+            crossings = self._crossings(years.where("may_move"), moving_parts)
+            standings = standings.unionByName(materialize(crossings))
+        drafts = side_by_side(
+            self.spark,
+            partial(self.alerts.draft, standings.dropna(subset="crossed_on"), parts),
+            partial(self.standings.draft, standings, parts),
+        )
+        for draft in drafts:
+            draft.publish(tag)
+
+    def result(self) -> DataFrame:
+        return self.alerts.read().drop("part")
+
+    def _years(self, days: DataFrame, parts: list[int]) -> tuple[DataFrame, list[int]]:
+        """The standings with new days added, and the parts in which a crossing ``may_move``."""
         total = or_zero("year_seconds") + or_zero("overtime")
         crossed_on = F.col("crossed_on")
         is_early = F.coalesce(F.col("earliest") <= crossed_on, crossed_on.isNull())
-        years = materialize(
+        return materialize_and_measure(
             days.groupBy(*_EMPLOYEE_YEAR)
             .agg(*sums("overtime"), F.min("start_date").alias("earliest"))
-            .join(stored, _EMPLOYEE_YEAR, "full")
-            .withColumns({"year_seconds": total, "may_move": (total > self.limit) & is_early})
+            .join(self.standings.read(parts), _EMPLOYEE_YEAR, "full")
+            .withColumns({"year_seconds": total, "may_move": (total > self.limit) & is_early}),
+            F.collect_set(F.when(F.col("may_move"), F.col("part"))),
         )
-        settled = years.where(~F.col("may_move")).select(*stored.columns)
-        standings = materialize(settled.unionByName(self._crossings(years.where("may_move"))))
-        # The standings come last, so a repeated batch starts from the same ones or writes nothing.
-        self.alerts.replace_partitions(parts, standings.where(crossed_on.isNotNull()), tag)
-        self.standings.replace_partitions(parts, standings, tag)
-
-    def result(self) -> DataFrame:
-        return self.alerts.read().drop("part")
 
-    def _crossings(self, years: DataFrame) -> DataFrame:
-        days = self.days.read(self.days.partitions_of(years))
+    def _crossings(self, years: DataFrame, parts: list[int]) -> DataFrame:
+        days = self.days.read(parts)
         so_far = F.sum("overtime").over(Window.partitionBy(*_EMPLOYEE_YEAR).orderBy("start_date"))
         return (
             _by_date(days.join(years, _EMPLOYEE_YEAR, "left_semi"))

@@ -18,10 +18,15 @@ _MOST_BLOCKS = 4096
 
 def with_keys_of(stored: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The stored rows whose integer ``key`` occurs in ``keys``, which should be cheap to read."""
-    nearby = stored.where(_in_any(f"`{key}`", covering_ranges(keys, key)))
+    nearby = near_keys_of(stored, keys, key)
     return nearby.join(keys.select(key), key, "left_semi").select(*stored.columns)
 
 
+def near_keys_of(stored: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows of :func:`with_keys_of` and some of their neighbours, found without a join."""
+    return stored.where(_in_any(f"`{key}`", covering_ranges(keys, key)))
+
+
 def covering_ranges(rows: DataFrame, key: str, most: int = MOST_RANGES) -> list[tuple[int, int]]:
     """At most ``most`` ascending, inclusive ranges that hold every non-null key.
 

@@ -44,7 +44,7 @@ def files_holding(table: Table, keys: DataFrame, partitions: Iterable | None = N
 
     The names collected are among those that Spark has listed for the scan.
     """
-    holders = with_keys_of(table.read_keys(partitions), keys, table.key)
+    holders = with_keys_of(table.read_with_files(partitions), keys, table.key)
     return [row.file for row in holders.select("file").distinct().collect()]
 
 

@@ -11,13 +11,13 @@ Replaced or dropped files are deleted if this run wrote them. Any others are mov
 
 from collections.abc import Iterable, Set
 from dataclasses import dataclass
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shiftbook.functions.values import decoded_path
 from shiftbook.operators.frames import no_rows
 from shiftbook.sources.locations import Location, OwnFiles, TemporaryFolder, literal_path
 from shiftbook.sources.namespace import Namespace, sql_text
@@ -87,17 +87,17 @@ class Table:
         """The rows of the table as it is now, or of some of its partitions."""
         return self._scan(self._paths_of(partitions))
 
-    def read_keys(self, partitions: Iterable | None = None) -> DataFrame:
-        """Every row's key, and the ``file`` that holds it, named from the table's folder down."""
+    def read_with_files(self, partitions: Iterable | None = None) -> DataFrame:
+        """:meth:`read`, with each row's ``file`` as a URI relative to the table's folder."""
         paths = self._paths_of(partitions)
         uri = F.col("_metadata.file_path") if paths else F.lit("")
-        name = decoded_path(F.substring_index(uri, "/", -2 if self.partition_by else -1))
-        return self._scan(paths).select(self.key, name.alias("file"))
+        file = F.substring_index(uri, "/", -2 if self.partition_by else -1)
+        return self._scan(paths).select(*self.schema.names, file.alias("file"))
 
     def read_files(self, files: Iterable[str]) -> DataFrame:
-        """The rows of some of the files that :meth:`read_keys` names."""
+        """The rows of some of the files that :meth:`read_with_files` names."""
         self.require_readable()
-        return self._scan(f"{self.path}/{file}" for file in files)
+        return self._scan(f"{self.path}/{unquote(file)}" for file in files)
 
     def partitions_of(self, rows: DataFrame) -> list[str | None]:
         """The partitions that some rows fall in: one value per folder, however many the rows."""
@@ -160,7 +160,7 @@ class Table:
         self._write_once(rows, partitions, (), tag)
 
     def replace_files(self, files: Iterable[str], rows: DataFrame, tag: str | None = None) -> None:
-        """Take out some of the files that :meth:`read_keys` names, and put ``rows`` in."""
+        """Take out some of the files that :meth:`read_with_files` names, and put ``rows`` in."""
         self._write_once(rows, [], files, tag)
 
     def compact(self) -> None:
@@ -192,7 +192,7 @@ class Table:
         options = {"parquet.page.row.count.limit": _ROWS_PER_PAGE} if self.key else {}
         rows.write.options(**options).parquet(folder.path, "append", layout or None)
         replaced = None if partitions is None else self._folder_names(partitions)
-        return Draft(self, folder, replaced, list(files), observed.get)
+        return Draft(self, folder, replaced, [*map(unquote, files)], observed.get)
 
     def _write_once(
         self, rows: DataFrame, partitions: Iterable, files: Iterable[str], tag: str | None

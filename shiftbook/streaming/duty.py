@@ -30,8 +30,8 @@ class DutySessions(StreamJob):
 
     A late shift may fuse sessions of any age. Spark's ``session_window`` would either drop it or
     rewrite every session in every batch, and would hold a shared badge in one task. Here a batch
-    reads only the weeks around its shifts, and rewrites those in which it replaces a session. With
-    more ``buckets``, each week of the table ``sessions`` is split further by employee.
+    reads only the weeks around its shifts, and rewrites the files in which it replaces a session.
+    With more ``buckets``, each week of the table ``sessions`` is split further by employee.
     """
 
     inputs = (schemas.WORKTIMES,)
@@ -61,14 +61,14 @@ class DutySessions(StreamJob):
             .agg(F.min(since).alias("since"), F.max(until).alias("until")),
             "part",
         )
-        touched, parts = with_partitions(
-            self.sessions.read(parts)
+        touched, files = materialize_and_measure(
+            self.sessions.read_with_files(parts)
             .join(reach, ["employee_id", "part"])
             .withColumn("start", moment_of(F.col("session_start")))
             .withColumn("stop", moment_of(F.col("session_end")))
             .where((F.col("stop") >= F.col("since")) & (F.col("start") <= F.col("until")))
-            .select(*batch.columns, "session_start", "part"),
-            "part",
+            .select(*batch.columns, "session_start", "file"),
+            F.collect_set("file"),
         )
         pieces = batch.unionByName(touched.select(*batch.columns))
         fused = fuse(pieces, ["employee_id"], self.gap, _MEASURES).select(
@@ -78,8 +78,9 @@ class DutySessions(StreamJob):
             *_MEASURES,
             self._part(_filing_week()),
         )
-        others = self.sessions.read(parts).join(touched, ["employee_id", "session_start"], "anti")
-        self.sessions.replace_partitions(parts, fused.unionByName(others), tag)
+        stored = self.sessions.read_files(files)
+        others = stored.join(touched, ["employee_id", "session_start"], "left_anti")
+        self.sessions.replace_files(files, fused.unionByName(others), tag)
 
     def result(self) -> DataFrame:
         return self.sessions.read().drop("part")

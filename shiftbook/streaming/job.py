@@ -2,9 +2,9 @@
 
 Shifts arrive months late and must still count, so no job sets a watermark or drops a row. What a
 job has to remember lives in its own tables, which hold finished rows that any client can query. A
-batch appends its new rows, and rewrites only the partitions in which it changes one. Each write is
-tagged with the batch's number, so a batch that Spark repeats after a failure has its effect once.
-Batch boundaries, arrival order and restarts therefore never change a result.
+batch appends its new rows, and rewrites only the files or partitions in which it changes one. Each
+write is tagged with the batch's number, so a batch that Spark repeats after a failure has its
+effect once. Batch boundaries, arrival order and restarts therefore never change a result.
 """
 
 from abc import ABC, abstractmethod

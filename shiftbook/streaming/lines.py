@@ -13,8 +13,8 @@ from shiftbook.deliveries.feeds import (
     parse_lines,
     well_formed_lines,
 )
-from shiftbook.operators.lookup import with_keys_of
-from shiftbook.operators.merge import upsert
+from shiftbook.operators.lookup import near_keys_of
+from shiftbook.operators.merge import files_holding, upsert
 from shiftbook.sources.namespace import Target
 from shiftbook.sources.scratch import cached
 from shiftbook.steps import side_by_side
@@ -80,7 +80,7 @@ class LatestShifts(StreamJob):
     """Keep the last delivered version of every shift, even if an older one is read later.
 
     The table ``current`` has one row per id. A batch looks up its ids, appends the new ones, and
-    rewrites only the buckets in which it corrects a shift.
+    rewrites only the files in which it corrects a shift, however large their buckets have grown.
     """
 
     inputs = (schemas.LINES,)
@@ -94,12 +94,10 @@ class LatestShifts(StreamJob):
         return well_formed_lines(stream, WORKTIME_FEED).withColumn("line_count", F.lit(1))
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        arrived, buckets = with_partitions(_last_versions(batch), "bucket")
-        known = with_keys_of(self.current.read(buckets), arrived, "id")
-        known, corrected = with_partitions(known, "bucket")
-        others = self.current.read(corrected).join(known, "id", "left_anti")
-        latest = _last_versions(arrived.unionByName(known))
-        self.current.replace_partitions(corrected, latest.unionByName(others), tag)
+        latest, buckets = with_partitions(_last_versions(batch), "bucket")
+        if files := files_holding(self.current, latest, buckets):
+            latest = _last_versions(latest.unionByName(self.current.read_files(files)))
+        self.current.replace_files(files, latest, tag)
 
     def result(self) -> DataFrame:
         return self.current.read().drop("bucket")
@@ -109,25 +107,26 @@ class FirstSightings(StreamJob):
     """Pass on each distinct shift record once, however often and however late it is sent again.
 
     The output table is the memory. Unlike a streaming ``dropDuplicates``, this keeps no second
-    copy of every record in the state store, and merges copies before they are shuffled.
+    copy of every record in the state store, and merges copies before they are shuffled. A batch
+    reads only the pages of the memory that lie around its ids.
     """
 
     inputs = (schemas.LINES,)
 
     def __init__(self, spark: SparkSession, target: Target):
         super().__init__(spark, target)
-        self.records = self.table("records", f"{_FIELDS}, bucket int", partition_by="bucket")
+        schema = f"{_FIELDS}, bucket int"
+        self.records = self.table("records", schema, partition_by="bucket", key="id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         lines = well_formed_lines(stream, WORKTIME_FEED)
         return lines.select(*WORKTIME_FEED.fields, id_bucket("id").alias("bucket"))
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        with cached(batch):
-            arrived = batch.distinct()
-            stored = self.records.read(self.records.partitions_of(batch))
-            seen = stored.join(arrived, batch.columns, "left_semi")
-            self.records.append(arrived.join(seen, batch.columns, "left_anti"), tag)
+        arrived, buckets = with_partitions(batch.distinct(), "bucket")
+        nearby = near_keys_of(self.records.read(buckets), arrived, "id")
+        seen = nearby.join(arrived, WORKTIME_FEED.fields, "left_semi")
+        self.records.append(arrived.join(seen, WORKTIME_FEED.fields, "left_anti"), tag)
 
     def result(self) -> DataFrame:
         return self.records.read().drop("bucket")

@@ -218,6 +218,23 @@ def test_a_correction_is_found_in_one_page_and_rewrites_one_bucket(spark, tmp_pa
     assert cost == (page + bucket, bucket)
 
 
+def test_a_correction_spares_the_other_files_of_its_bucket(spark, tmp_path):
+    job = LatestShifts(spark, str(tmp_path / "target"))
+    lines = Arrivals(spark, tmp_path / "lines", schemas.LINES)
+    job.drain(lines.add(many_lines()))
+    job.drain(lines.add([(2, 2, datetime(2023, 2, 1), "40000;8")]))
+    with rows_moved(spark, tmp_path / "target") as moved:
+        job.drain(lines.add([(3, 2, datetime(2023, 2, 2), "40000;9")]))
+    assert (moved["wrote"], job.result().count()) == (1, 40_001)
+    corrected = job.result().where("id = 40000").select("employee_id", "file_id", "line_count")
+    assert rows_of(corrected) == [(9, 3, 2)]
+
+
+def test_a_resent_line_is_recognised_from_one_page(spark, tmp_path):
+    resent = [(2, 2, datetime(2023, 2, 1), "5;5")]
+    assert cost_of_one_more(spark, tmp_path, FirstSightings, [many_lines()], [resent]) == (2**12, 0)
+
+
 @pytest.mark.parametrize("is_announcement, most", [(False, (0, 1)), (True, (8000, 4000))])
 def test_held_lines_are_revisited_only_for_an_announcement(spark, tmp_path, is_announcement, most):
     line = (2, 2, datetime(2023, 1, 11))

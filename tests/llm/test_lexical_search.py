@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,6 +14,7 @@ import pytest
 from shiftbook.llm import queries
 from shiftbook.llm.lexical_search import LexicalIndex, build_lexical_index
 from shiftbook.llm.strata import Bm25, Queries, Search, Segment
+from shiftbook.statements import statement
 from tests.llm.corpus import ODD_TEXTS, documents, text, with_clashes
 from tests.support import frame, on_every_action, plan_of, rows_of, sample_data, settings
 
@@ -56,6 +58,17 @@ def test_every_item_gets_what_scoring_all_documents_gives(spark):
     assert rows_of(found) == brute_force(docs, items)
 
 
+def test_the_query_equals_its_definition(spark):
+    folder = sample_data("sf0.01")
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark"):
+            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        expected = connection.sql(statement("ranked_search")).to_arrow_table()
+    found = queries.ranked_search(spark, folder).toArrow()
+    assert found.schema.types == expected.schema.types
+    assert rows_of(found) == rows_of(expected)
+
+
 @pytest.mark.parametrize("k, k1, b, block_bytes", [(3, 12, 25, 1 << 20), (50, 20, 100, 700)])
 def test_odd_texts_ties_and_repeats_in_any_blocks(spark, tmp_path, k, k1, b, block_bytes):
     texts = [*ODD_TEXTS, *["One-two, ONE_2"] * 30, text(1, 300_000), "one " * 70_000, "x" * 10**6]

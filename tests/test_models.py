@@ -18,7 +18,7 @@ from shiftbook.models.patterns import work_patterns
 from shiftbook.shifts import LONGEST_REAL_SHIFT, worked_shifts
 from shiftbook.sources.dataset import read_shifts, read_staging, read_table
 from shiftbook.sources.scratch import materialize_and_measure
-from tests.support import as_staged, frame, rows_of, sample_data, stored_shift
+from tests.support import as_staged, frame, rows_of, rows_on_disk, sample_data, stored_shift
 
 CUTOFF = date(2023, 3, 1)
 BEFORE_CUTOFF = "start_date < DATE '2023-03-01'"
@@ -293,6 +293,25 @@ def test_a_crew_larger_than_a_shortlist_is_spread_over_all_its_members(spark):
     assert sorted(first_choices_of_a_crew(spark, hours).values()) == list(hours)
 
 
+def test_candidates_are_not_stored_once_for_each_free_day(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shiftbook.sources.scratch.shared_folder", lambda _: str(tmp_path))
+    people = range(1000, 5000)
+    roster = frame(spark, [(employee, "Ewa") for employee in people], schemas.EMPLOYEES)
+    known = [stored_shift(n, n, "2023-01-31 08:00:00", 7 + n / 3600) for n in people]
+    staged = [as_staged(stored_shift(n, None, datetime(2023, 1, n, 8), 8)) for n in range(1, 31)]
+    orphans = frame(spark, staged, schemas.STAGED_WORKTIMES)
+    found = suggest_owners(roster, orphans, with_odd_rows(spark, known), suggestions=1)
+    assert rows_of(found.select("id", "suggested_employee_id")) == [(n, 3600) for n in range(1, 31)]
+    assert max(map(rows_on_disk, tmp_path.iterdir())) < 2 * len(people)
+
+
+def test_equal_orphans_share_their_offers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shiftbook.sources.scratch.shared_folder", lambda _: str(tmp_path))
+    hours = dict.fromkeys(range(1000, 1200), 8)
+    assert sorted(first_choices_of_a_crew(spark, hours).values()) == list(hours)
+    assert max(map(rows_on_disk, tmp_path.iterdir())) < len(hours) ** 2 / 4
+
+
 @pytest.mark.parametrize("scale, share", [("sf0.01", 0.65), ("sf0.1", 0.4)])
 def test_hidden_owners_are_often_among_the_suggestions(spark, scale, share):
     roster, staged = read_staging(spark, sample_data(scale))

@@ -7,6 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# About 400,000 shifts. Sorted or grouped, they take some twenty times their size on disk.
+STORED_BYTES_PER_TASK = 4 << 20
+
+_UNKNOWN_SIZE = 2**63 - 1
+
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is computed once per row.
@@ -51,6 +56,27 @@ def partitions_for(rows: DataFrame, bytes_each: int) -> int:
     return min(estimate // bytes_each + 1, shuffle_partitions(rows))
 
 
+def source_bytes(rows: DataFrame) -> int | None:
+    """The size of the tables that rows are read from, if Spark knows it."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(sources.apply(at).stats().sizeInBytes()) for at in range(sources.size()))
+    return size if size < _UNKNOWN_SIZE else None
+
+
+def shuffle_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Bring equal keys together in tasks that grow in number with the input, and not in size.
+
+    This goes before a grouping that leaves nearly as many rows as it takes. Spark would otherwise
+    hold all the groups of a split in the task that scans it, and save nothing by that. Groupings
+    and windows that include these keys need no further shuffle.
+    """
+    size = source_bytes(rows)
+    if size is None:
+        return rows.repartition(shuffle_partitions(rows), *keys)
+    fewest = min(shuffle_partitions(rows), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(max(size // STORED_BYTES_PER_TASK + 1, fewest), *keys)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that Spark knows to be empty while it plans."""
     columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]

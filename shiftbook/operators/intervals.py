@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shiftbook.functions.clock import WEEK, period_of
 from shiftbook.functions.values import or_zero, sums
+from shiftbook.operators.frames import shuffle_by
 from shiftbook.sources.scratch import materialize
 
 BLOCK = WEEK
@@ -40,7 +41,8 @@ def timeline(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
     is_first = (F.col("piece_start") == F.col("start")).cast("int")
     ends = F.stack(F.lit(2), "piece_start", F.lit(1), is_first, "piece_stop", F.lit(-1), F.lit(0))
     return (
-        pieces.select(*keys, ends.alias("at", "change", "opened"))
+        shuffle_by(pieces, *keys)
+        .select(*keys, ends.alias("at", "change", "opened"))
         .groupBy(*keys, "at")
         .agg(*sums("change", "opened"))
         .withColumn("running", F.sum("change").over(_rows_up_to(keys, "at", 0)))

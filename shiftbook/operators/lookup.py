@@ -16,15 +16,19 @@ MOST_RANGES = 64
 _MOST_BLOCKS = 4096
 
 
-def with_keys_of(stored: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+def with_keys_of(
+    stored: DataFrame, keys: DataFrame, key: str, ranges: int = MOST_RANGES
+) -> DataFrame:
     """The stored rows whose integer ``key`` occurs in ``keys``, which should be cheap to read."""
-    nearby = near_keys_of(stored, keys, key)
+    nearby = near_keys_of(stored, keys, key, ranges)
     return nearby.join(keys.select(key), key, "left_semi").select(*stored.columns)
 
 
-def near_keys_of(stored: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+def near_keys_of(
+    stored: DataFrame, keys: DataFrame, key: str, ranges: int = MOST_RANGES
+) -> DataFrame:
     """The rows of :func:`with_keys_of` and some of their neighbours, found without a join."""
-    return stored.where(_in_any(f"`{key}`", covering_ranges(keys, key)))
+    return stored.where(_in_any(f"`{key}`", covering_ranges(keys, key, ranges)))
 
 
 def covering_ranges(rows: DataFrame, key: str, most: int = MOST_RANGES) -> list[tuple[int, int]]:

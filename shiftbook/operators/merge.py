@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftbook.operators.lookup import with_keys_of
+from shiftbook.operators.sieve import KeySieve
 from shiftbook.sources.scratch import materialize
 from shiftbook.sources.tables import Draft, Table
 
@@ -15,7 +16,8 @@ def compare(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
 
     The action is ``inserted``, ``updated`` or ``unchanged``. A null differs from any value. The
     stored rows are narrowed to the incoming keys first, so a small delivery scans only the pages
-    around its keys and shuffles none of the history.
+    around its keys and shuffles none of the history. A large one shuffles little more of it than
+    the rows that it names.
     """
     incoming = materialize(incoming)
     whole_row = F.struct(*incoming.columns)
@@ -24,7 +26,7 @@ def compare(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
         .when(F.col("previous").eqNullSafe(whole_row), "unchanged")
         .otherwise("updated")
     )
-    touched = with_keys_of(stored, materialize(incoming.select(key)), key)
+    touched = KeySieve(materialize(incoming.select(key)), key).matching(stored)
     previous = touched.select(key, whole_row.alias("previous"))
     return incoming.join(previous, key, "left").withColumn("action", action)
 
@@ -44,8 +46,7 @@ def files_holding(table: Table, keys: DataFrame, partitions: Iterable | None = N
 
     The names collected are among those that Spark has listed for the scan.
     """
-    holders = with_keys_of(table.read_with_files(partitions), keys, table.key)
-    return [row.file for row in holders.select("file").distinct().collect()]
+    return _files_of(with_keys_of(table.read_with_files(partitions), keys, table.key))
 
 
 def draft_changes(table: Table, changes: DataFrame) -> Draft:
@@ -55,8 +56,9 @@ def draft_changes(table: Table, changes: DataFrame) -> Draft:
     month is. New rows just add files.
     """
     removed = rows_removed(changes).select(table.key)
-    files = files_holding(table, removed)
-    kept = table.read_files(files).join(removed, table.key, "left_anti")
+    sieve = KeySieve(removed, table.key)
+    files = _files_of(sieve.matching(table.read_with_files()))
+    kept = sieve.join(table.read_files(files), "left_anti")
     return table.draft(kept.unionByName(rows_added(changes)), partitions=[], files=files)
 
 
@@ -78,3 +80,7 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
         return new.unionByName(stored.join(new.select(*keys), list(keys), "left_anti"))
 
     combine_into(table, rows, overwrite)
+
+
+def _files_of(rows: DataFrame) -> list[str]:
+    return [row.file for row in rows.select("file").distinct().collect()]

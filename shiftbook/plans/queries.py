@@ -17,6 +17,7 @@ from shiftbook.deliveries.feeds import EMPLOYEE_FEED, FEEDS, WORKTIME_FEED
 from shiftbook.functions.clock import timestamp_literal
 from shiftbook.operators.frames import labelled, union_all
 from shiftbook.operators.merge import compare
+from shiftbook.operators.sieve import KeySieve
 from shiftbook.plans import archive, export, load, reconcile, recovery, staging, updates
 from shiftbook.plans.trial import restore_inbox, restore_inboxes, stored_tables, trial_warehouse
 from shiftbook.reports.totals import monthly_totals, restate
@@ -175,10 +176,10 @@ def upsert_worktimes(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, (employees, worktimes) = trial_warehouse(spark), read_staging(spark, data_dir)
     stored = read_table(spark, data_dir, "stored_worktimes")
     warehouse.adopt(employees=valid_employees(employees), worktimes=stored)
-    changes = updates.merge_worktimes(warehouse, employees, worktimes)
+    actions = updates.merge_worktimes(warehouse, employees, worktimes).select("id", "action")
     return (
-        warehouse.worktimes.read()
-        .join(changes.select("id", "action"), "id", "left")
+        KeySieve(actions, "id")
+        .join(warehouse.worktimes.read(), "left")
         .select(*schemas.WORKTIMES.names, "action")
         .fillna({"action": "kept"})
     )

@@ -3,11 +3,12 @@
 Every function takes the result of :func:`shiftbook.shifts.worked_shifts`.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from shiftbook.functions.clock import HOUR
 from shiftbook.functions.hours import REGULAR_SHIFT
+from shiftbook.operators.frames import shuffle_by
 from shiftbook.operators.intervals import overlaps
 from shiftbook.operators.ordered import first_rows
 from shiftbook.shifts import with_month
@@ -17,6 +18,8 @@ SHIFTS_FOR_A_HABIT = 10
 LEAST_UNUSUAL_DIFFERENCE = 4 * HOUR
 UNUSUAL_SPREADS = 5
 
+_PARTS_PER_GROUP = 32
+
 
 def double_entries(shifts: DataFrame) -> DataFrame:
     """Every copy of a shift but the one with the smallest id, which is ``kept_id``."""
@@ -46,8 +49,11 @@ def unusual_lengths(shifts: DataFrame) -> DataFrame:
     """
     difference = F.abs(F.col("seconds") - F.col("median_seconds"))
     lengths = (
-        shifts.groupBy("employee_id", "seconds")
+        _grouped_in_parts(shifts, "employee_id", "seconds")
         .count()
+        .transform(shuffle_by, "employee_id")
+        .groupBy("employee_id", "seconds")
+        .agg(F.sum("count").alias("count"))
         .withColumn("total", F.sum("count").over(Window.partitionBy("employee_id")))
         .where(F.col("total") >= SHIFTS_FOR_A_HABIT)
     )
@@ -82,6 +88,12 @@ def stratified_sample(shifts: DataFrame, size: int, seed: int) -> DataFrame:
     )
 
 
+def _grouped_in_parts(shifts: DataFrame, *keys: str) -> GroupedData:
+    """Group in tasks of even size. A group comes in parts, so that a huge one is shared out too."""
+    parts = shifts.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(_PARTS_PER_GROUP)))
+    return shuffle_by(parts, *keys, "part").groupBy(*keys, "part")
+
+
 def _with_median(lengths: DataFrame, value: Column, name: str) -> DataFrame:
     employee = Window.partitionBy("employee_id")
     is_past_half = F.col("reached") * 2 >= F.col("total")

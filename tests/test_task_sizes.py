@@ -47,3 +47,7 @@ def assert_tasks_multiply(spark, job):
 @pytest.mark.parametrize("job", [entries.overlapping, coverage.daily_peaks])
 def test_timelines(spark, job):
     assert_tasks_multiply(spark, job)
+
+
+def test_unusual_lengths(spark):
+    assert_tasks_multiply(spark, entries.unusual_lengths)

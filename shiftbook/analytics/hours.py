@@ -12,6 +12,7 @@ from shiftbook.functions.clock import DAY, HOUR, WEEK, date_of, period_of, times
 from shiftbook.functions.hours import REGULAR_SHIFT, excess
 from shiftbook.functions.values import sums
 from shiftbook.operators.chains import chained_windows
+from shiftbook.operators.frames import shuffle_by
 from shiftbook.operators.intervals import cut
 from shiftbook.reports.totals import monthly_totals
 from shiftbook.shifts import with_month
@@ -92,9 +93,11 @@ def overtime_three_ways(shifts: DataFrame) -> DataFrame:
     """Per employee and week, overtime counted by shift, by start date and by week."""
     seconds = F.col("seconds")
     return (
-        shifts.groupBy("employee_id", "start_date")
+        shifts.withColumn("week_start", week_of("start_date"))
+        .transform(shuffle_by, "employee_id", "week_start")
+        .groupBy("employee_id", "week_start", "start_date")
         .agg(F.sum(seconds).alias("seconds"), F.sum(excess(seconds)).alias("by_shift"))
-        .groupBy("employee_id", week_of("start_date").alias("week_start"))
+        .groupBy("employee_id", "week_start")
         .agg(
             F.sum(seconds).alias("seconds"),
             F.sum("by_shift").alias("shift_overtime_seconds"),

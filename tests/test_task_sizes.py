@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from shiftbook.analytics import coverage
+from shiftbook.analytics import coverage, hours
 from shiftbook.audits import entries
 from shiftbook.shifts import worked_shifts
 from shiftbook.sources.scratch import materialize
@@ -51,3 +51,7 @@ def test_timelines(spark, job):
 
 def test_unusual_lengths(spark):
     assert_tasks_multiply(spark, entries.unusual_lengths)
+
+
+def test_overtime_three_ways(spark):
+    assert_tasks_multiply(spark, hours.overtime_three_ways)

@@ -25,8 +25,11 @@ def double_entries(shifts: DataFrame) -> DataFrame:
     """Every copy of a shift but the one with the smallest id, which is ``kept_id``."""
     same_shift = ["employee_id", "start", "stop"]
     copied = (
-        shifts.groupBy(*same_shift)
+        _grouped_in_parts(shifts, *same_shift)
         .agg(F.min("id").alias("kept_id"), F.count("*").alias("copies"))
+        .transform(shuffle_by, *same_shift)
+        .groupBy(*same_shift)
+        .agg(F.min("kept_id").alias("kept_id"), F.sum("copies").alias("copies"))
         .where(F.col("copies") > 1)
     )
     return (

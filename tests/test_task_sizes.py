@@ -55,3 +55,7 @@ def test_unusual_lengths(spark):
 
 def test_overtime_three_ways(spark):
     assert_tasks_multiply(spark, hours.overtime_three_ways)
+
+
+def test_double_entries(spark):
+    assert_tasks_multiply(spark, entries.double_entries)

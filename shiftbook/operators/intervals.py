@@ -58,7 +58,8 @@ def covered_seconds(intervals: DataFrame, keys: Sequence[str], block: int = BLOC
     )
     reached = F.max("stop").over(_rows_up_to(in_block, "start", -1))
     return (
-        pieces.groupBy(*in_block, "start")
+        shuffle_by(pieces, *in_block)
+        .groupBy(*in_block, "start")
         .agg(F.max(stop).alias("stop"), F.sum(stop - start).alias("gross"))
         .withColumn("net", F.greatest(stop - F.greatest(start, reached), F.lit(0)))
         .groupBy(*keys)
@@ -80,6 +81,7 @@ def short_gaps(
     own_start = F.when(start >= F.col("block") * block, start).alias("gap_end")
     return (
         _spread(intervals.where(start < stop), stop + below, block, "block")
+        .transform(shuffle_by, *in_block)
         .groupBy(*in_block, own_start)
         .agg(F.max(stop).alias("stop"), *after)
         .withColumn("gap_start", F.max(stop).over(_rows_up_to(in_block, "gap_end", -1)))

@@ -59,3 +59,8 @@ def test_overtime_three_ways(spark):
 
 def test_double_entries(spark):
     assert_tasks_multiply(spark, entries.double_entries)
+
+
+@pytest.mark.parametrize("job", [coverage.short_rests, coverage.net_hours])
+def test_gaps_and_covered_time(spark, job):
+    assert_tasks_multiply(spark, job)

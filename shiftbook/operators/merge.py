@@ -5,30 +5,44 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftbook.operators.lookup import with_keys_of
-from shiftbook.operators.sieve import KeySieve
+from shiftbook.operators.lookup import near_keys_of, with_keys_of
+from shiftbook.operators.sieve import RANGES, KeySieve, are_few
 from shiftbook.sources.scratch import materialize
 from shiftbook.sources.tables import Draft, Table
 
 
-def compare(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+def compare(
+    stored: DataFrame, incoming: DataFrame, key: str, is_materialized: bool = False
+) -> DataFrame:
     """Each incoming row with the ``previous`` row of its key, if any, and the ``action`` it takes.
 
     The action is ``inserted``, ``updated`` or ``unchanged``. A null differs from any value. The
     stored rows are narrowed to the incoming keys first, so a small delivery scans only the pages
     around its keys and shuffles none of the history. A large one shuffles little more of it than
-    the rows that it names.
+    the rows that it names, and its rows beyond the last stored key are new without any join.
+
+    The incoming rows are read several times, so they go to scratch space first, unless
+    ``is_materialized`` says that they come from there.
     """
-    incoming = materialize(incoming)
+    incoming = incoming if is_materialized else materialize(incoming)
     whole_row = F.struct(*incoming.columns)
     action = (
         F.when(F.col("previous").isNull(), "inserted")
         .when(F.col("previous").eqNullSafe(whole_row), "unchanged")
         .otherwise("updated")
     )
-    touched = KeySieve(materialize(incoming.select(key)), key).matching(stored)
-    previous = touched.select(key, whole_row.alias("previous"))
-    return incoming.join(previous, key, "left").withColumn("action", action)
+
+    def with_previous(rows: DataFrame) -> DataFrame:
+        touched = KeySieve(materialize(rows.select(key)), key).matching(stored)
+        return rows.join(touched.select(key, whole_row.alias("previous")), key, "left")
+
+    if are_few(incoming):
+        return with_previous(incoming).withColumn("action", action)
+    (last_key,) = near_keys_of(stored, incoming, key, RANGES).agg(F.max(key)).first()
+    may_be_stored = F.coalesce(F.col(key) <= F.lit(last_key), F.lit(False))
+    paired = with_previous(incoming.where(may_be_stored))
+    new = incoming.where(~may_be_stored)
+    return paired.unionByName(new, allowMissingColumns=True).withColumn("action", action)
 
 
 def rows_added(changes: DataFrame) -> DataFrame:

@@ -21,7 +21,13 @@ _WORDS_PER_LINE = 16
 # 32 MB of bits. Beyond some 27 million keys, more rows without a partner take the join.
 _MOST_LINES = 2**18
 # So many keys leave few gaps worth skipping, and testing many ranges slows the scan.
-_RANGES = 8
+RANGES = 8
+
+
+def are_few(rows: DataFrame) -> bool:
+    """Whether rows are known to come from tables so small that their keys need no filter."""
+    size = source_bytes(rows)
+    return size is not None and size <= FEW_BYTES
 
 
 class KeySieve:
@@ -29,8 +35,7 @@ class KeySieve:
 
     def __init__(self, keys: DataFrame, key: str):
         self._keys, self._key, self._lines = keys, key, None
-        size = source_bytes(keys)
-        if size is not None and size <= FEW_BYTES:
+        if are_few(keys):
             return
         count = min(keys.count() * _BITS_PER_KEY // (64 * _WORDS_PER_LINE) + 1, _MOST_LINES)
         line, word, mask = _place_of(F.col(key), count)
@@ -44,7 +49,7 @@ class KeySieve:
         if self._lines is None:
             return with_keys_of(rows, self._keys, self._key)
         likely = rows.join(self._lines, self._passes, "left_semi")
-        return with_keys_of(likely, self._keys, self._key, _RANGES)
+        return with_keys_of(likely, self._keys, self._key, RANGES)
 
     def join(self, rows: DataFrame, how: str) -> DataFrame:
         """The ``left`` or ``left_anti`` join of rows to those that the sieve was made from."""

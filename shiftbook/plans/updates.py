@@ -75,10 +75,11 @@ def merge_delivery(
     if _is_finished(warehouse, tag):
         return no_rows(warehouse.spark, _ACTIONS)
     employees, worktimes = check_delivery(staged_employees, staged_worktimes)
+    valid_shifts = with_month(accepted(worktimes))
     roster_changes, shift_changes, messages = side_by_side(
         warehouse.spark,
         partial(_changes, warehouse.employees, accepted(employees)),
-        partial(_changes, warehouse.worktimes, with_month(accepted(worktimes))),
+        partial(_changes, warehouse.worktimes, valid_shifts, is_materialized=True),
         partial(_next_messages, warehouse, employees, worktimes),
     )
     with scratch_scope():
@@ -162,8 +163,8 @@ def _append(
     return {draft.table.name: draft.metrics["rows"] for draft in drafts}
 
 
-def _changes(table: Table, incoming: DataFrame) -> DataFrame:
-    return materialize(compare(table.read(), incoming, table.key))
+def _changes(table: Table, incoming: DataFrame, is_materialized: bool = False) -> DataFrame:
+    return materialize(compare(table.read(), incoming, table.key, is_materialized))
 
 
 def _next_messages(warehouse: Warehouse, employees: DataFrame, worktimes: DataFrame) -> DataFrame:

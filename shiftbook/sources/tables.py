@@ -32,8 +32,13 @@ _TAG = "_tag"
 _GONE = ".gone"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# A lookup by key reads whole Parquet pages, so tables with a key get short ones.
-_ROWS_PER_PAGE = 4096
+_KEYED_FILES = {
+    # A lookup by key reads whole Parquet pages, so they are short.
+    "parquet.page.row.count.limit": 4096,
+    # A dictionary that outgrows the processor's cache, as one of times of day does, slows every
+    # value that is written or read. Beyond this many bytes, Parquet writes the values themselves.
+    "parquet.dictionary.page.size": 64 << 10,
+}
 
 _own_files = OwnFiles()
 
@@ -189,7 +194,7 @@ class Table:
         rows = rows.hint("rebalance", *layout) if layout else rows
         rows = rows.observe(observed, F.count("*").alias("rows"), *measures).to(self.schema)
         rows = rows.sortWithinPartitions(*layout, self.key) if self.key else rows
-        options = {"parquet.page.row.count.limit": _ROWS_PER_PAGE} if self.key else {}
+        options = _KEYED_FILES if self.key else {}
         rows.write.options(**options).parquet(folder.path, "append", layout or None)
         replaced = None if partitions is None else self._folder_names(partitions)
         return Draft(self, folder, replaced, [*map(unquote, files)], observed.get)

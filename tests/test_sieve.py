@@ -9,7 +9,7 @@ from shiftbook.plans.queries import upsert_worktimes
 from shiftbook.plans.warehouse import Warehouse
 from shiftbook.sources.scratch import materialize
 from shiftbook.statements import statement
-from tests.support import assert_matches_sql, frame, rows_of, settings
+from tests.support import assert_matches_sql, frame, on_every_action, rows_of, settings
 
 
 @pytest.fixture(autouse=True)
@@ -50,6 +50,35 @@ def test_scattered_corrections_leave_most_of_the_history_unshuffled(spark, tmp_p
     assert rows_of(table.read().groupBy("full_name").count()) == [("Ewa", 49_500), ("Jan", 500)]
 
 
+def test_rows_beyond_the_last_stored_key_are_not_shuffled(spark):
+    people = spark.range(20_000).withColumn("name", F.lit("Ewa"))
+    stored = materialize(people.where("id < 100"))
+    as_if_huge = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
+    with settings(spark, as_if_huge):
+        changes = compare(stored, people, "id").select("action")
+        assert sorted(changes.collect()) == [("inserted",)] * 19_900 + [("unchanged",)] * 100
+        assert rows_shuffled(changes._jdf.queryExecution().executedPlan()) <= 300
+
+
+@pytest.mark.parametrize("stored_keys", [[], [None, -3, 5, 5], [-(2**63), 2**63 - 1]])
+def test_a_large_delivery_is_compared_exactly_wherever_its_keys_lie(spark, stored_keys):
+    keys, schema = [None, -(2**63), -3, 4, 5, 5, 6, 2**63 - 1], "number long, id long"
+    stored = frame(spark, enumerate(stored_keys), schema)
+    incoming = frame(spark, enumerate(keys), schema)
+    previous = stored.select("id", F.struct("number", "id").alias("previous"))
+    found = compare(stored, incoming, "id").drop("action").collect()
+    expected = incoming.join(previous, "id", "left").collect()
+    assert sorted(map(str, found)) == sorted(map(str, expected))
+
+
+def test_rows_from_scratch_space_are_not_written_there_again(spark):
+    people, written = materialize(spark.range(10).withColumn("name", F.lit("Ewa"))), []
+    with on_every_action(spark, lambda rows: written.extend(rows.columns)):
+        changes = compare(people.where("id < 4"), people, "id", is_materialized=True)
+    assert "name" not in written
+    assert rows_of(changes.groupBy("action").count()) == [("inserted", 6), ("unchanged", 4)]
+
+
 def test_a_sieved_upsert_matches_its_definition(spark, folders):
     folder = folders["awkward"]
     assert_matches_sql(upsert_worktimes(spark, folder), folder, statement("upsert_worktimes"))

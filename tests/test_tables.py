@@ -5,6 +5,7 @@ from datetime import date
 from itertools import count
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,6 +110,15 @@ def test_a_write_by_many_tasks_leaves_one_file_for_each_small_partition(spark, t
     assert len(table.replace(frame(spark, ROWS * 50, SCHEMA).repartition(8)).inputFiles()) == 3
 
 
+def test_a_column_of_many_different_values_gets_no_large_dictionary(spark, root):
+    note = F.md5(F.expr("string(id div 4)")).alias("note")
+    rows = spark.range(40_000).select("id", F.lit(JANUARY).alias("month"), note)
+    assert rows_of(notes_in(spark, root).replace(rows)) == rows_of(rows)
+    (file,) = root.rglob("*.parquet")
+    notes = pq.read_metadata(file).row_group(0).column(1)
+    assert 0 < notes.data_page_offset - notes.dictionary_page_offset <= 64 << 10
+
+
 def test_a_stop_at_any_rename_loses_and_doubles_no_row(spark, table, root, tmp_path, monkeypatch):
     new, move = [(4, JANUARY, "d"), (5, FEBRUARY, "e")], Location.move_to
 
